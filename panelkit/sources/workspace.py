@@ -1,0 +1,39 @@
+"""The shared folder, named in ``spark.checkpoint.dir``, where jobs keep what must outlive an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from panelkit.errors import OutputError
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(SETTING, None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise OutputError(f"set {SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelkit-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, for a result that is read several times."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def materialize_counting(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, evaluating the aggregates ``metrics`` in the same pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return stored, observation.get
