@@ -36,12 +36,16 @@ def clean_state(name: Column, prefixes: Sequence[str] = STATE_PREFIXES) -> Colum
     return F.when(is_clean, name).otherwise(title_case(bare))
 
 
-def clean_sex(label: Column) -> Column:
-    """``Male``, ``Female`` or ``Both`` for a known spelling; any other label capitalised."""
+def known_sex(label: Column) -> Column:
+    """``Male``, ``Female`` or ``Both`` for a known spelling, and otherwise null."""
     word = folded(label)
     return (
         F.when(word.isin(*MALE_SPELLINGS), MALE)
         .when(word.isin(*FEMALE_SPELLINGS), FEMALE)
-        .when(contains_any(word, BOTH_MARKERS), BOTH)
-        .otherwise(title_case(word))
+        .when(word.rlike("|".join(BOTH_MARKERS)), BOTH)
     )
+
+
+def clean_sex(label: Column) -> Column:
+    """The :func:`known_sex`, or else the label folded and capitalised."""
+    return F.coalesce(known_sex(label), title_case(folded(label)))

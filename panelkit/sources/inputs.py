@@ -1,14 +1,14 @@
 """Find a job's inputs and open them, whether they are Parquet, headed CSV or catalog tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelkit.errors import InputError
 from panelkit.sources import files
 from panelkit.sources.csv_tables import read_csv
+from panelkit.sources.schemas import SCHEMAS, ddl
 
 Location = str | DataFrame
 
@@ -86,32 +86,34 @@ def read_table(spark: SparkSession, location: Location) -> DataFrame:
     return read_csv(spark, location) if is_csv(spark, location) else spark.read.parquet(location)
 
 
-def read_input(spark: SparkSession, inputs: Inputs | str, name: str, needs: Sequence[str] = ()) -> DataFrame:
-    """Open the input ``name`` as it is stored. Stops if it lacks one of the columns it ``needs``."""
-    table = read_table(spark, locate(spark, inputs, name))
-    require_columns(table, needs, name)
-    return table
+def read_input(spark: SparkSession, inputs: Inputs | str, name: str) -> DataFrame:
+    """Open the input ``name`` as it is stored."""
+    return read_table(spark, locate(spark, inputs, name))
 
 
-def require_columns(table: DataFrame, names: Sequence[str], what: str) -> None:
-    """Stop unless the table has all these columns, spelled exactly so."""
-    missing = [name for name in names if name not in table.columns]
+def read_declared(spark: SparkSession, inputs: Inputs | str, name: str) -> DataFrame:
+    """Open the input ``name`` with exactly the columns and types that are declared for it."""
+    return conform(read_input(spark, inputs, name), SCHEMAS[name], name)
+
+
+def conform(table: DataFrame, columns: Mapping[str, str], what: str) -> DataFrame:
+    """The table's ``columns``, cast to their types. Stops if one is missing."""
+    missing = [name for name in columns if name not in table.columns]
     if missing:
         raise InputError(f"the {what} table lacks the columns {missing}; it has {table.columns}")
+    return table.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
 
 
 def read_targets(spark: SparkSession, inputs: Inputs | str, states: Sequence[str] | None = None) -> DataFrame:
     """The states wanted in the panels (``state``, ``list_order``): ``states`` if given, else the table."""
-    if states is not None:
-        listed = [(state, place) for place, state in enumerate(dict.fromkeys(states))]
-        return spark.createDataFrame(listed, "state string, list_order long")
-    table = read_input(spark, inputs, "targets", needs=("state", "list_order"))
-    return table.select("state", F.col("list_order").cast("long"))
+    if states is None:
+        return read_declared(spark, inputs, "targets")
+    return spark.createDataFrame([(state, place) for place, state in enumerate(dict.fromkeys(states))], ddl("targets"))
 
 
 def read_aliases(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The analyst's renamings: for each ``alias_name`` found in the data, the ``state`` to use instead."""
-    return read_input(spark, inputs, "aliases", needs=("alias_name", "state")).select("alias_name", "state")
+    return read_declared(spark, inputs, "aliases")
 
 
 def _is_present(spark: SparkSession, location: Location) -> bool:

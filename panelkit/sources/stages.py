@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.errors import InputError
 from panelkit.sources import files
-from panelkit.sources.inputs import Location, is_path, read_table, require_columns
+from panelkit.sources.inputs import Location, conform, is_path, read_table
 from panelkit.sources.outputs import SUCCESS_MARKER, write_table
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,7 @@ def read_stage(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
     """The ``columns`` (names and types) of a stored stage. Stops if it is missing, unfinished or lacks one."""
     if not files.is_file(spark, path) and not files.exists(spark, f"{path}/{SUCCESS_MARKER}"):
         raise InputError(f"there is no finished stage at {path}")
-    stage = read_table(spark, path)
-    require_columns(stage, list(columns), "stage")
-    return stage.select(*(F.col(name).cast(data_type) for name, data_type in columns.items()))
+    return conform(read_table(spark, path), columns, "stage")
 
 
 def _fingerprint(spark: SparkSession, paths: Sequence[str], settings: object) -> str:
