@@ -31,21 +31,25 @@ def clean_state(name: Column, prefixes: Sequence[str] = STATE_PREFIXES) -> Colum
 
     ``WP dije-loda`` gives ``Dije-Loda``. A name that is visibly clean, as most are, skips the work.
     """
-    is_clean = name.rlike(_CAPITALISED_WORDS) & ~contains_any(F.lower(name), prefixes)
+    # Within capitalised words, only a prefix's first letter can be of either case.
+    is_clean = name.rlike(_CAPITALISED_WORDS) & ~contains_any(name, (prefix.title()[1:] for prefix in prefixes))
     bare = reduce(F.replace, map(F.lit, prefixes), folded(name))
     return F.when(is_clean, name).otherwise(title_case(bare))
 
 
 def known_sex(label: Column) -> Column:
     """``Male``, ``Female`` or ``Both`` for a known spelling, and otherwise null."""
-    word = folded(label)
-    return (
-        F.when(word.isin(*MALE_SPELLINGS), MALE)
-        .when(word.isin(*FEMALE_SPELLINGS), FEMALE)
-        .when(word.rlike("|".join(BOTH_MARKERS)), BOTH)
-    )
+    return F.coalesce(_sex_spelled(label), _sex_spelled(folded(label)))
 
 
 def clean_sex(label: Column) -> Column:
     """The :func:`known_sex`, or else the label folded and capitalised."""
     return F.coalesce(known_sex(label), title_case(folded(label)))
+
+
+def _sex_spelled(word: Column) -> Column:
+    return (
+        F.when(word.isin(*MALE_SPELLINGS), MALE)
+        .when(word.isin(*FEMALE_SPELLINGS), FEMALE)
+        .when(contains_any(word, BOTH_MARKERS), BOTH)
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelkit.functions.text import trimmed
+
 FOUR_DIGITS = r"^[0-9]{4}\z"
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -15,7 +17,7 @@ def _matching(text: Column, pattern: str) -> Column:
 
     Spark's casts alone are too generous: they take ``12d`` for a number and ``2005`` for a day.
     """
-    return F.nullif(F.regexp_extract(text, rf"(?U)^\s*+({pattern})\s*+\z", 1), F.lit(""))
+    return F.when(text.rlike(rf"(?U)^\s*{pattern}\s*\z"), trimmed(text))
 
 
 def year_of(date: Column) -> Column:

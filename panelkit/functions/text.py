@@ -12,7 +12,7 @@ WHITE_SPACE = " \t\n\v\f\r" + "".join(
 def trimmed(text: Column) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
     # Most labels start and end in visible ASCII, which is far cheaper to see than to trim.
-    is_tight = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    is_tight = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
     return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
@@ -23,7 +23,8 @@ def folded(text: Column) -> Column:
 
 def folds_to(text: Column, label: str) -> Column:
     """Whether the folded text equals ``label``, folding only the rows that need it."""
-    return (text == label) | (F.lower(text).contains(label) & (folded(text) == label))
+    may_fold = text.startswith(label[0]) | text.startswith(label[0].upper()) | ~_starts_visibly(text)
+    return (text == label) | (may_fold & (folded(text) == label))
 
 
 def is_blank(text: Column) -> Column:
@@ -38,3 +39,7 @@ def title_case(text: Column) -> Column:
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+
+
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.layouts import ONE_RUN_BUILD, STUDENT_BUILD
 from panelkit.operators.allocation import SplitMode, SplitRule
-from panelkit.operators.grid import grid_order, in_grid_order
+from panelkit.operators.grid import GRID_KEY, grid_order, in_grid_order
 from panelkit.operators.panels import gapless_panel, observed_panel, one_run_panel
 from panelkit.operators.quality import completeness, first_rows, lacking, state_year_totals
 from panelkit.operators.tally import apply_aliases, overall_rows, tally
+from panelkit.session import in_parallel
 from panelkit.sources.inputs import Inputs, read_aliases, read_targets
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
@@ -49,8 +50,15 @@ def student_panel(
 def publish_observed_panel(out: JobOutput, tallies: DataFrame, targets: DataFrame, years: range) -> DataFrame:
     """Build the four-source panel from partial sums, export it in key order and report on it."""
     panel = materialize(observed_panel(tallies, targets, years))
-    out.csv(panel.orderBy(*PANEL_KEY), out.job, bom=True)
-    out.report(**completeness(panel, targets, years).first().asDict(), first_rows=first_rows(panel, PANEL_KEY, 10))
+    summary, sample, _ = in_parallel(
+        out.spark,
+        [
+            completeness(panel, targets, years).first,
+            lambda: first_rows(panel, PANEL_KEY, 10),
+            lambda: out.csv(panel.orderBy(*PANEL_KEY), out.job, bom=True),
+        ],
+    )
+    out.report(**summary.asDict(), first_rows=sample)
     return panel
 
 
@@ -73,12 +81,17 @@ def complete_panel(
     out = JobOutput(spark, "complete_panel", output)
     targets = read_targets(spark, inputs, states)
     panel = materialize(_one_run_panel(spark, inputs, targets, years, split=split, fallback_ratio=fallback_ratio))
-    out.csv(in_grid_order(panel), out.job, bom=True)
-    out.csv(state_year_totals(panel).orderBy(*STATE_YEAR), "panel_diagnostics")
-    summary = completeness(panel, targets, years).first()
+    summary, unpopulated, *_ = in_parallel(
+        spark,
+        [
+            completeness(panel, targets, years).first,
+            lambda: first_rows(lacking(panel, "population").select(*GRID_KEY, "sex"), grid_order(), 20),
+            lambda: out.csv(in_grid_order(panel), out.job, bom=True),
+            lambda: out.csv(state_year_totals(panel).orderBy(*STATE_YEAR), "panel_diagnostics"),
+        ],
+    )
     if summary.below_minimum:
         log.warning("the panel has only %d rows, fewer than %d", summary.actual_rows, MINIMUM_PANEL_ROWS)
-    unpopulated = first_rows(lacking(panel, "population").select("list_order", *PANEL_KEY), grid_order(), 20)
     out.report(**summary.asDict(), first_without_population=unpopulated)
     return panel.drop("list_order")
 

@@ -1,6 +1,7 @@
 """Checks of the raw sources themselves: faulty rows, repeats, inconsistent subtotals and profiles."""
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from panelkit.operators.profile import profile_columns
 from panelkit.operators.reshape import unfold, union_all
 from panelkit.operators.tally import cell_rows, tally
 from panelkit.operators.validation import split_faulty
+from panelkit.session import in_parallel
 from panelkit.sources.inputs import TABLE_NAMES, Inputs, read_input
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources, read_typed
@@ -30,9 +32,10 @@ def cube_row_validation(spark: SparkSession, inputs: Inputs | str, output: str |
     """
     out = JobOutput(spark, "cube_row_validation", output)
     verdicts = {cube: split_faulty(read_input(spark, inputs, cube), cube, PUBLISHED[cube]) for cube in CUBES}
-    for cube, (valid, _) in verdicts.items():
-        out.table(valid, f"valid/{TABLE_NAMES[cube]}")
-    return out.table(union_all(faulty for _, faulty in verdicts.values()), "faulty_rows")
+    tables = {"faulty_rows": union_all(faulty for _, faulty in verdicts.values())}
+    tables |= {f"valid/{TABLE_NAMES[cube]}": valid for cube, (valid, _) in verdicts.items()}
+    quarantine, *_ = in_parallel(spark, [partial(out.table, rows, name) for name, rows in tables.items()])
+    return quarantine
 
 
 def repeated_cells(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

@@ -1,9 +1,19 @@
 """A Spark session with the settings that suit these jobs. The jobs also run in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These can be set only while a session starts.
+STARTUP_SETTINGS = {
+    # The jobs share most of their generated code; keeping it spares compiling and warming it up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression triples the calls that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RUNTIME_DEFAULTS = {
     # A cube row takes two or three bytes in Parquet, so Spark's smallest split of 4 MB is
     # over a million rows. A lower floor lets a mid-sized cube use every core.
@@ -19,10 +29,17 @@ RUNTIME_DEFAULTS = {
 
 
 def build_session(name: str = "panelkit", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. What the cluster or ``settings`` configure wins over the defaults."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    """Get or create a session. What the cluster or ``settings`` configure wins over the runtime defaults."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.conf.getAll
     for key, value in RUNTIME_DEFAULTS.items():
         if key not in configured:
             spark.conf.set(key, value)
     return spark
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

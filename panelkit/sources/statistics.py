@@ -1,12 +1,14 @@
 """Open the population, birth, death and enrolment tables as one table of source rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.layouts import LOOSE, Layouts
 from panelkit.operators.reshape import union_all
 from panelkit.operators.roles import cube_rows, infer_types, student_rows
+from panelkit.session import in_parallel
 from panelkit.sources.csv_tables import UNTYPED
 from panelkit.sources.inputs import Inputs, read_input
 from panelkit.vocabulary import STUDENTS
@@ -30,7 +32,7 @@ def read_sources(
             return student_rows(table, years)
         return cube_rows(table, source, layouts[source], years)
 
-    return union_all(map(rows, sources))
+    return union_all(in_parallel(spark, [partial(rows, source) for source in sources]))
 
 
 def read_typed(spark: SparkSession, inputs: Inputs | str, source: str) -> DataFrame:
