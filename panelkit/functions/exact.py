@@ -5,8 +5,6 @@ a zero test, a tie or a truncation depend on the order in which tasks finish. So
 a decimal with six places, and becomes a double again only when it is published.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,17 +28,23 @@ def or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
-def exact_sum(value: Column) -> Column:
-    """Aggregate doubles into an amount; null if all are null.
-
-    Whole parts and millionths are summed as two longs, which makes a scan about twice as fast
-    as summing decimals does.
-    """
+def to_parts(value: Column) -> tuple[Column, Column]:
+    """A double's whole part and its millionths. Summing these two longs is far faster than summing decimals."""
     whole = value.cast("long")
     millionths = F.when(F.abs(value) < 1e9, F.rint((value - whole) * _MILLION).cast("long")).otherwise(
         ((to_amount(value) - whole) * _MILLION).cast("long")
     )
-    return to_amount(F.sum(whole) + F.sum(millionths) * F.lit(Decimal("0.000001")))
+    return whole, millionths
+
+
+def from_parts(whole: Column, millionths: Column) -> Column:
+    """The amount that sums of :func:`to_parts` stand for."""
+    return to_amount(whole + millionths * F.expr("0.000001BD"))
+
+
+def exact_sum(value: Column) -> Column:
+    """Aggregate doubles into an amount; null if all are null."""
+    return from_parts(*map(F.sum, to_parts(value)))
 
 
 def in_millionths(amount: Column) -> Column:

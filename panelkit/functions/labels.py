@@ -1,5 +1,6 @@
 """The clean forms of state and sex labels."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
@@ -8,17 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import folded, title_case
-from panelkit.vocabulary import (
-    BOTH,
-    BOTH_MARKERS,
-    FEMALE,
-    FEMALE_SPELLINGS,
-    MALE,
-    MALE_SPELLINGS,
-    STATE_PREFIXES,
-)
+from panelkit.vocabulary import BOTH, BOTH_MARKERS, FEMALE, FEMALE_SPELLINGS, MALE, MALE_SPELLINGS, STATE_PREFIXES
 
-_CAPITALISED_WORDS = r"^[A-Z][a-z]*(?:[ '-][A-Z][a-z]*)*+\z"
+# A name that is clean but for padding and one leading prefix. The group is its clean form.
+_WORD = r"[A-ZÀ-ÖØ-Þ]\p{Ll}*"
+_ANY_PREFIX = "(?i:" + "|".join(map(re.escape, STATE_PREFIXES)) + ")"
+_NOT_AFTER_PREFIX = "".join(f"(?<!(?i:{re.escape(prefix)}))" for prefix in STATE_PREFIXES)
+_NEARLY_CLEAN = rf"^\s*{_ANY_PREFIX}?+({_WORD}(?:[ '-]{_NOT_AFTER_PREFIX}{_WORD})*+)\s*\z"
 
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
@@ -26,15 +23,18 @@ def contains_any(text: Column, words: Iterable[str]) -> Column:
     return reduce(or_, map(text.contains, words), F.lit(False))
 
 
-def clean_state(name: Column, prefixes: Sequence[str] = STATE_PREFIXES) -> Column:
-    """Fold a state's name, delete ``prefixes`` wherever they stand, and capitalise its words.
+def canonical_name(name: Column, prefixes: Sequence[str]) -> Column:
+    """Fold a name, delete ``prefixes`` in turn wherever they stand, and capitalise its words."""
+    return title_case(reduce(F.replace, map(F.lit, prefixes), folded(name)))
 
-    ``WP dije-loda`` gives ``Dije-Loda``. A name that is visibly clean, as most are, skips the work.
+
+def clean_state(name: Column) -> Column:
+    """A state's :func:`canonical_name`: ``WP dije-loda`` gives ``Dije-Loda``.
+
+    Most names hold their clean form as it is, and cutting it out takes a fraction of the time.
     """
-    # Within capitalised words, only a prefix's first letter can be of either case.
-    is_clean = name.rlike(_CAPITALISED_WORDS) & ~contains_any(name, (prefix.title()[1:] for prefix in prefixes))
-    bare = reduce(F.replace, map(F.lit, prefixes), folded(name))
-    return F.when(is_clean, name).otherwise(title_case(bare))
+    cut_out = F.nullif(F.regexp_extract(name, _NEARLY_CLEAN, 1), F.lit(""))
+    return F.coalesce(cut_out, canonical_name(name, STATE_PREFIXES))
 
 
 def known_sex(label: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.functions.text import trimmed
+from panelkit.functions.text import WHITE_SPACE
 
 FOUR_DIGITS = r"^[0-9]{4}\z"
 
@@ -17,7 +17,8 @@ def _matching(text: Column, pattern: str) -> Column:
 
     Spark's casts alone are too generous: they take ``12d`` for a number and ``2005`` for a day.
     """
-    return F.when(text.rlike(rf"(?U)^\s*{pattern}\s*\z"), trimmed(text))
+    is_padded = text.rlike(rf"(?U)^\s*{pattern}\s*\z")
+    return F.when(text.rlike(rf"^{pattern}\z"), text).when(is_padded, F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def year_of(date: Column) -> Column:
@@ -32,7 +33,9 @@ def finite(number: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """A finite number written in digits with an optional sign, decimal point and exponent."""
-    return finite(_matching(text, _NUMBER).try_cast("double"))
+    # Unlike a condition on the number, removing the infinities from an array parses the text only once.
+    parsed = F.array(_matching(text, _NUMBER).try_cast("double"))
+    return F.get(F.array_remove(F.array_remove(parsed, float("inf")), float("-inf")), 0)
 
 
 def to_integer(text: Column) -> Column:
@@ -45,12 +48,9 @@ def to_year(number: Column) -> Column:
     return F.when(number.between(1, 9999) & (number % 1 == 0), number.cast("int"))
 
 
-def age_band(label: Column) -> Column:
-    """The ``first`` and ``last`` age of a band such as ``15-64``; an open one (``65+``) ends at infinity."""
-    first = _band_part(label, r"^([0-9]{1,3})(?:-[0-9]{1,3}|\+)\z")
-    last = F.coalesce(_band_part(label, r"-([0-9]{1,3})\z"), F.lit(float("inf")))
-    return F.when(first <= last, F.struct(first.alias("first"), last.alias("last")))
-
-
-def _band_part(label: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(label, pattern, 1), F.lit("")).cast("double")
+def age_band(label: Column) -> tuple[Column, Column]:
+    """The first and the last age of a band such as ``15-64``; an open one (``65+``) ends at infinity."""
+    is_closed, is_open = label.rlike(r"^[0-9]{1,3}-[0-9]{1,3}\z"), label.rlike(r"^[0-9]{1,3}\+\z")
+    first = F.when(is_closed, F.substring_index(label, "-", 1)).when(is_open, F.substring_index(label, "+", 1))
+    last = F.when(is_closed, F.substring_index(label, "-", -1).cast("int")).when(is_open, float("inf"))
+    return first.cast("int"), last

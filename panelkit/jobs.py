@@ -6,19 +6,61 @@ from panelkit.models.imputation import death_count_imputation
 from panelkit.models.male_share import male_share_model
 from panelkit.models.projection import cohort_population_projection
 from panelkit.plans.exports import cube_csv_round_trip, ordered_population_export
-from panelkit.plans.file_checks import count_column_detection, count_rule_conflicts, delivery_validation, file_column_types, file_records, file_transcoding, year_column_detection
+from panelkit.plans.file_checks import (
+    count_column_detection,
+    count_rule_conflicts,
+    delivery_validation,
+    file_column_types,
+    file_records,
+    file_transcoding,
+    year_column_detection,
+)
 from panelkit.plans.indicators import age_structure, cohort_enrolment, ethnicity_panel, panel_rollup, sex_gap_indicators
 from panelkit.plans.ingest import cube_file_ingest, delivered_student_panel, student_file_ingest
-from panelkit.plans.labels import alias_chain_resolution, alias_suggestions, sex_label_map, state_coverage, state_label_map
-from panelkit.plans.panel_checks import dropped_rows_report, grid_coverage, missing_population_keys, overcount_reconciliation, panel_quality_summary, panel_version_diff, year_gaps
-from panelkit.plans.panels import complete_panel, complete_panel_unsplit, corrected_panel, panel_diagnostics, student_panel
+from panelkit.plans.labels import (
+    alias_chain_resolution,
+    alias_suggestions,
+    sex_label_map,
+    state_coverage,
+    state_label_map,
+)
+from panelkit.plans.panel_checks import (
+    dropped_rows_report,
+    grid_coverage,
+    missing_population_keys,
+    overcount_reconciliation,
+    panel_quality_summary,
+    panel_version_diff,
+    year_gaps,
+)
+from panelkit.plans.panels import (
+    complete_panel,
+    complete_panel_unsplit,
+    corrected_panel,
+    panel_diagnostics,
+    student_panel,
+)
 from panelkit.plans.repairs import cube_rebuild, population_interpolation, raked_population
 from panelkit.plans.revisions import revised_rates_refresh, revision_history, revision_upsert
-from panelkit.plans.source_checks import approx_distinct_keys, cube_row_validation, national_student_check, repeated_cells, source_profile, subtotal_mismatches
+from panelkit.plans.source_checks import (
+    approx_distinct_keys,
+    cube_row_validation,
+    national_student_check,
+    repeated_cells,
+    source_profile,
+    subtotal_mismatches,
+)
 from panelkit.plans.splits import allocation_modes, both_totals_split, district_student_allocation, sex_weights
 from panelkit.plans.staged import clean_population, merge_vital_events, staged_panel, staged_source_sums
 from panelkit.plans.totals import corrected_vital_rates, merge_fanout, population_totals, vital_rates
-from panelkit.plans.trends import approx_rate_quantiles, growth_components, rate_outliers, rate_trend_forecast, rolling_vital_rates, top_states_by_rate
+from panelkit.plans.trends import (
+    approx_rate_quantiles,
+    growth_components,
+    rate_outliers,
+    rate_trend_forecast,
+    rolling_vital_rates,
+    top_states_by_rate,
+)
 from panelkit.streaming.cubes import stream_birth_allocation, stream_clean_population, stream_natural_increase
 from panelkit.streaming.feeds import stream_delivery_register, stream_latest_revisions, stream_revision_activity
 

@@ -49,18 +49,24 @@ def state_profile_clusters(spark: SparkSession, inputs: Inputs | str, *, cluster
 def _find_centres(points: DataFrame, size: int, clusters: int) -> list[Centre]:
     """Centres in ascending order, each nearest to some point."""
     # k-means draws its first centres by position, so the layout must follow from the data alone.
-    weighted = points.groupBy("point").count().repartition(size // POINTS_PER_TASK + 1, "point").sortWithinPartitions("point")
+    weighted = (
+        points.groupBy("point").count().repartition(size // POINTS_PER_TASK + 1, "point").sortWithinPartitions("point")
+    )
     weighted, counts = materialize_counting(weighted, distinct=F.count("*"))
     if counts["distinct"] <= clusters:
         return sorted(tuple(row.point) for row in weighted.collect())
     examples = weighted.select(array_to_vector(F.col("point")).alias("features"), "count")
     for seed in SEEDS:
-        model = KMeans(k=clusters, weightCol="count", seed=seed, initSteps=1 + seed, tol=1e-6, maxIter=300).fit(examples)
+        model = (
+            KMeans(k=clusters, weightCol="count", seed=seed, initSteps=1 + seed, tol=1e-6, maxIter=300).fit(examples)
+        )
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 
 
 def _nearest(position: list[Column], centres: list[Centre]) -> Column:
-    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(position, centre)) for centre in centres)).cast("array<double>")
+    distances = F.array(
+        *(sum((axis - at) ** 2 for axis, at in zip(position, centre)) for centre in centres)
+    ).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -40,7 +40,12 @@ def advance(batches: Iterator[pd.DataFrame], horizon: int) -> Iterator[pd.DataFr
             survivors = _a_year_older(people - deaths)
             migrants = survivors * migration
             people = survivors + migrants + births
-            flows = {"population": people / POPULATION_UNIT, "live_births": births, "deaths": deaths, "net_migration": migrants}
+            flows = {
+                "population": people / POPULATION_UNIT,
+                "live_births": births,
+                "deaths": deaths,
+                "net_migration": migrants,
+            }
             yield _labels(states, step).assign(**{name: (flow @ membership.T).ravel() for name, flow in flows.items()})
 
 

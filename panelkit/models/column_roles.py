@@ -36,16 +36,22 @@ def column_role_model(spark: SparkSession, inputs: Inputs | str, output: str | N
     """
     is_known = F.col("known_role").isNotNull()
     is_example = is_known & ~F.col("is_held_out")
-    columns, counts = materialize_counting(describe_columns(read_deliveries(spark, inputs)), examples=F.count_if(is_example))
+    columns, counts = materialize_counting(
+        describe_columns(read_deliveries(spark, inputs)), examples=F.count_if(is_example)
+    )
     if counts["examples"]:
         columns = columns.withColumn("features", array_to_vector(F.col("features")))
         label = F.array_position(F.lit(list(ROLES)), F.col("known_role")) - 1
-        forest = RandomForestClassifier(numTrees=24, maxDepth=7, seed=1).fit(columns.where(is_example).withColumn("label", label))
+        forest = RandomForestClassifier(numTrees=24, maxDepth=7, seed=1).fit(
+            columns.where(is_example).withColumn("label", label)
+        )
         columns = forest.transform(columns.where(~is_example)).withColumn("odds", vector_to_array(F.col("probability")))
     else:
         columns = columns.withColumn("odds", F.lit(None).cast("array<double>"))
     is_right = F.when(is_known, F.col("known_role").eqNullSafe(F.col("proposed_role")).cast("double"))
-    proposals, score = materialize_counting(_propose(columns), held_out_columns=F.count(is_right), accuracy=F.avg(is_right))
+    proposals, score = materialize_counting(
+        _propose(columns), held_out_columns=F.count(is_right), accuracy=F.avg(is_right)
+    )
     JobOutput(spark, "column_role_model", output).report(training_columns=counts["examples"], **score)
     return proposals.where(F.col("status") != ACCEPTED).drop("known_role")
 
@@ -98,7 +104,9 @@ def _features() -> list[Column]:
     """How full and how varied a column is, and what its distinct entries look like on average."""
 
     def mean(values: str, measure: Callable[[Column], Column]) -> Column:
-        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.coalesce(measure(value).cast("double"), F.lit(0.0)))
+        total = F.aggregate(
+            values, F.lit(0.0), lambda so_far, value: so_far + F.coalesce(measure(value).cast("double"), F.lit(0.0))
+        )
         return F.try_divide(total, F.size(values))
 
     return [

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.rates import guarded_rate
-from panelkit.operators.ages import AGE_GROUPS, age_group_sums
-from panelkit.operators.tally import headlines
+from panelkit.operators.ages import AGE_GROUPS, figures_with_ages
+from panelkit.operators.tally import headline
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize, materialize_counting
+from panelkit.sources.workspace import materialize_counting
 from panelkit.vocabulary import DEATHS, POPULATION, STATE_YEAR
 
 HELD_OUT_EVERY = 5
@@ -63,19 +63,20 @@ def death_count_imputation(spark: SparkSession, inputs: Inputs | str, output: st
 
 def _features(rows: DataFrame) -> DataFrame:
     """One row per populated state-year. Held-out deaths reach no column but ``deaths``."""
-    groups = age_group_sums(rows.where(F.col("source") == POPULATION)).dropna().where(F.least(*AGE_GROUPS) >= 0)
-    everybody = F.sum(F.col("children") + F.col("working_age") + F.col("seniors"))
-    shares = groups.groupBy(*STATE_YEAR).agg(
-        *(guarded_rate(F.sum(group), everybody).alias(f"{group}_share") for group in ("children", "seniors"))
-    )
+    groups = {group: headline(group) for group in AGE_GROUPS}
+    everybody = F.when(F.least(*groups.values()) >= 0, sum(groups.values()))
     population, is_held_out = F.col("population"), F.col("year") % HELD_OUT_EVERY == 0
     usual = F.col("usual_population")
     is_plausible = population.between(usual / MISPRINT_FACTOR, usual * MISPRINT_FACTOR)
     return (
-        headlines(rows, [POPULATION, DEATHS])
+        figures_with_ages(rows, [POPULATION, DEATHS])
+        .select(
+            *STATE_YEAR,
+            *(headline(source).cast("double").alias(source) for source in (POPULATION, DEATHS)),
+            *(guarded_rate(groups[group], everybody).alias(f"{group}_share") for group in ("children", "seniors")),
+            is_held_out.alias("is_held_out"),
+        )
         .where(population > 0)
-        .select(*STATE_YEAR, population.cast("double"), F.col("deaths").cast("double"), is_held_out.alias("is_held_out"))
-        .join(shares, list(STATE_YEAR), "left")
         .withColumn("known_deaths", F.when(~is_held_out, F.col("deaths")))
         .withColumn("usual_population", _nearby_median(population))
         .withColumn("exposure", F.when(is_plausible, population).otherwise(usual))
@@ -85,7 +86,9 @@ def _features(rows: DataFrame) -> DataFrame:
 
 def _regression(table: DataFrame, features: list[Column]) -> Column:
     """The fitted log rate, as an expression."""
-    examples = table.where("log_rate IS NOT NULL").select("log_rate", array_to_vector(F.array(*features)).alias("features"))
+    examples = table.where("log_rate IS NOT NULL").select(
+        "log_rate", array_to_vector(F.array(*features)).alias("features")
+    )
     model = LinearRegression(labelCol="log_rate", solver="normal", regParam=0.01).fit(examples)
     terms = (feature * round(float(weight), _PLACES) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(round(model.intercept, _PLACES)))

@@ -54,6 +54,8 @@ def _male_share(source: str) -> Column:
 def _fit(training: DataFrame) -> Column:
     """The maximum-likelihood curve, as an expression in ``population_share``."""
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-8, maxIter=100)
-    model = regression.fit(training.select("label", "weight", array_to_vector(F.array("population_share")).alias("features")))
+    model = regression.fit(
+        training.select("label", "weight", array_to_vector(F.array("population_share")).alias("features"))
+    )
     log_odds = F.col("population_share") * float(model.coefficients[0]) + model.intercept
     return 1 / (1 + F.exp(-log_odds))

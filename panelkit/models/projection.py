@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.rates import rate
 from panelkit.models import cohorts
-from panelkit.operators.ages import AGE_GROUPS, age_group_sums
-from panelkit.operators.tally import headlines
+from panelkit.operators.ages import AGE_GROUPS, figures_with_ages
+from panelkit.operators.tally import amount, headline
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.workspace import materialize_counting
-from panelkit.vocabulary import BOTH, CUBES, FALLBACK_SEX_RATIO, POPULATION, POPULATION_UNIT, SEXES, STATE_YEAR
+from panelkit.vocabulary import BOTH, CUBES, POPULATION_UNIT, SEXES, STATE_YEAR
 
 # A state's rates are the medians of its last this many years.
 RECENT_YEARS = 10
@@ -40,7 +40,9 @@ def cohort_population_projection(spark: SparkSession, inputs: Inputs | str, *, h
     without a rate of its own takes the median state's.
     """
     rows = read_sources(spark, inputs, CUBES)
-    states, typical = materialize_counting(_starting_points(rows), **{name: F.percentile_approx(name, 0.5) for name in RATES})
+    states, typical = materialize_counting(
+        _starting_points(rows), **{name: F.percentile_approx(name, 0.5) for name in RATES}
+    )
     states = states.fillna({name: typical[name] or 0.0 for name in RATES})
     # The code travels with the tasks, so the executors don't need the library installed.
     cloudpickle.register_pickle_by_value(cohorts)
@@ -51,30 +53,33 @@ def _starting_points(rows: DataFrame) -> DataFrame:
     """Per state: ``base_year``, the ``pyramid`` of that year (sex by age group) and yearly rates per person."""
 
     def cell(sex: str, group: str) -> Column:
-        own, both = (F.max(F.when((F.col("sex") == label) & (F.col(group) >= 0), F.col(group).cast("double"))) for label in (sex, BOTH))
-        return F.coalesce(own, both / 2)
+        own, both = (amount(group, label).cast("double") for label in (sex, BOTH))
+        return F.when(own >= 0, own).when(both >= 0, both / 2)
 
-    pyramids = (
-        age_group_sums(rows.where(F.col("source") == POPULATION))
-        .groupBy(*STATE_YEAR)
-        .agg(F.array(*(cell(sex, group) for sex in SEXES for group in AGE_GROUPS)).alias("pyramid"))
-        .withColumn("persons", F.aggregate("pyramid", F.lit(0.0), lambda total, part: total + part))
-        .where("persons > 0")
+    table = figures_with_ages(rows, CUBES).select(
+        *STATE_YEAR,
+        *(headline(source).cast("double").alias(source) for source in CUBES),
+        F.array(*(cell(sex, group) for sex in SEXES for group in AGE_GROUPS)).alias("pyramid"),
+    )
+    table = table.withColumns(
+        {
+            "persons": F.aggregate("pyramid", F.lit(0.0), lambda total, part: total + part),
+            "population": F.when(F.col("population") > 0, F.col("population")),
+        }
     )
-    population, state = F.col("population").cast("double"), Window.partitionBy("state")
+    population, state = F.col("population"), Window.partitionBy("state")
     birth_rate, death_rate = (
-        F.when(F.col(source) >= 0, rate(F.col(source), population, 1 / POPULATION_UNIT)) for source in ("births", "deaths")
+        F.when(
+            F.col(source) >= 0, rate(F.col(source), population, 1 / POPULATION_UNIT)
+        ) for source in ("births", "deaths")
     )
     growth = F.max(population).over(state.orderBy("year").rangeBetween(1, 1)) / population - 1
     is_recent = F.col("year") > F.max("year").over(state) - RECENT_YEARS
     yearly = dict(zip(RATES, (birth_rate, death_rate, growth - birth_rate + death_rate)))
     is_consistent = F.coalesce(F.abs(F.col("persons") / population - 1) <= BASE_TOLERANCE, F.lit(False))
-    candidate = F.when(F.isnotnull("pyramid"), F.struct(is_consistent, F.col("year").alias("base_year"), "pyramid"))
+    candidate = F.when(F.col("persons") > 0, F.struct(is_consistent, F.col("year").alias("base_year"), "pyramid"))
     return (
-        headlines(rows, CUBES)
-        .where("population > 0")
-        .join(pyramids, list(STATE_YEAR), "full")
-        .withColumns({name: F.when(is_recent, value) for name, value in yearly.items()})
+        table.withColumns({name: F.when(is_recent, value) for name, value in yearly.items()})
         .groupBy("state")
         .agg(F.max(candidate).alias("base"), *(F.median(name).alias(name) for name in RATES))
         .where("base IS NOT NULL")

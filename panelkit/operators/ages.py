@@ -1,29 +1,29 @@
 """Bring the age bands of census years and of other years to three common groups."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.parsing import age_band
-from panelkit.functions.text import folds_to
+from panelkit.operators.cleaning import clean_labels, slice_totals
 from panelkit.operators.reshape import with_costly_columns
-from panelkit.operators.tally import slice_totals, tally
-from panelkit.vocabulary import KNOWN_SEXES, OVERALL, PANEL_KEY
+from panelkit.operators.tally import plain_sums
+from panelkit.vocabulary import OVERALL, POPULATION
 
 # The first and the last age of each group.
 AGE_GROUPS = {"children": (0, 14), "working_age": (15, 64), "seniors": (65, float("inf"))}
 
 
-def age_group_sums(rows: DataFrame) -> DataFrame:
-    """The population of each age group per state, year and known sex; null where a group has no rows.
+def figures_with_ages(rows: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
+    """A state-year table with the figures of ``sources``, and each age group's population as if it were one more.
 
     A band counts toward a group only if it lies wholly inside it.
     """
-    rows = slice_totals(rows.where("value IS NOT NULL"), ethnicity=OVERALL).where(~folds_to(F.col("age"), OVERALL))
-    tallies = tally(rows, [*PANEL_KEY, "age"]).where(F.col("sex").isin(*KNOWN_SEXES))
-    banded = with_costly_columns(tallies, band=age_band(F.col("age")))
-
-    def group_sum(first: float, last: float) -> Column:
-        return F.sum(F.when((F.col("band.first") >= first) & (F.col("band.last") <= last), F.col("amount")))
-
-    sums = banded.groupBy(*PANEL_KEY).agg(*(group_sum(*ages).alias(group) for group, ages in AGE_GROUPS.items()))
-    return sums.dropna(how="all", subset=list(AGE_GROUPS))
+    rows = clean_labels(slice_totals(rows.where("value IS NOT NULL"), ethnicity=OVERALL), ["age"])
+    rows = with_costly_columns(rows, **dict(zip(("first_age", "last_age"), age_band(F.col("age")))))
+    source = F.when(F.col("age") == OVERALL, F.col("source"))
+    for group, (first, last) in AGE_GROUPS.items():
+        is_inside = (F.col("first_age") >= first) & F.col("last_age").between(F.col("first_age"), last)
+        source = source.when((F.col("source") == POPULATION) & is_inside, group)
+    return plain_sums(rows.withColumn("source", source), [*sources, *AGE_GROUPS])

@@ -17,7 +17,9 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     has a shuffle on both sides, which lets Spark split a name that many chains run into.
     """
     names_itself = F.col("alias_name") == F.col("state")
-    paths = aliases.select("alias_name", "state", (~names_itself).cast("long").alias("hops"), names_itself.alias("ended"))
+    paths = aliases.select(
+        "alias_name", "state", (~names_itself).cast("long").alias("hops"), names_itself.alias("ended")
+    )
     still_open = None
     while True:
         paths, counts = materialize_counting(_jump(paths), open=F.count_if(~F.col("ended")))

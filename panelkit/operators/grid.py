@@ -20,18 +20,15 @@ def in_years(years: range) -> Column:
     return F.col("year").between(*_ends(years))
 
 
-def year_list(years: range) -> Column:
-    """``years`` as an array."""
-    return F.sequence(*map(F.lit, _ends(years)))
+def complete_grid(targets: DataFrame, years: range, *tables: DataFrame) -> DataFrame:
+    """Exactly one row per target state and year, with its ``list_order`` and the columns of ``tables`` or nulls.
 
-
-def complete_grid(table: DataFrame, targets: DataFrame, years: range) -> DataFrame:
-    """Exactly one row per target state and year, with the columns of ``table`` or nulls.
-
-    ``table`` has at most one row per state and year. The result carries the state's ``list_order``.
+    Each table has at most one row per state and year.
     """
-    grid = targets.withColumn("year", F.explode(year_list(years)))
-    return grid.join(table.where(in_years(years)), list(STATE_YEAR), "left")
+    grid = targets.withColumn("year", F.explode(F.sequence(*map(F.lit, _ends(years)))))
+    for table in tables:
+        grid = grid.join(table.where(in_years(years)), list(STATE_YEAR), "left")
+    return grid
 
 
 def within_grid(table: DataFrame, targets: DataFrame, years: range) -> DataFrame:

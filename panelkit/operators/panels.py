@@ -6,21 +6,18 @@ from pyspark.sql import functions as F
 from panelkit.functions.exact import or_zero, to_amount, to_count
 from panelkit.functions.rates import guarded_rate, rate
 from panelkit.operators.allocation import SplitMode, SplitRule, allocate_totals
-from panelkit.operators.grid import complete_grid, per_sex, within_grid
+from panelkit.operators.cleaning import clean_labels, slice_totals
+from panelkit.operators.grid import per_sex
 from panelkit.operators.hot_keys import left_join_all
-from panelkit.operators.reshape import union_all
-from panelkit.operators.tally import amount, by_state_year, clean_labels, slice_totals
+from panelkit.operators.tally import amount, amount_name
 from panelkit.vocabulary import (
     BIRTHS,
-    CUBES,
     DEATHS,
     FALLBACK_SEX_RATIO,
     MEASURE_NAMES,
     OVERALL,
-    PANEL_KEY,
-    PANEL_YEARS,
     POPULATION,
-    SOURCES,
+    SEXES,
     STATE_YEAR,
     STUDENTS,
     VITAL_EVENTS,
@@ -58,71 +55,41 @@ def join_vital_totals(population: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def population_grid(
-    tallies: DataFrame, targets: DataFrame, years: range = PANEL_YEARS, *, fill_zero: bool = True
-) -> DataFrame:
-    """The exact ``population`` of every grid entry; one without rows has 0, or null without ``fill_zero``."""
-    table = complete_grid(by_state_year(tallies, [POPULATION]), targets, years)
-    entries = per_sex(table, lambda sex: {"population": amount(POPULATION, sex)})
-    return entries.withColumn("population", or_zero(F.col("population"))) if fill_zero else entries
+def one_run_rule(split: bool = True, fallback_ratio: float = FALLBACK_SEX_RATIO) -> SplitRule:
+    """How the one-run build splits. The two-stage build follows the default :class:`SplitRule`."""
+    mode = SplitMode.ADD if split else SplitMode.OFF
+    return SplitRule(mode, fallback_ratio, empty_share=ONE_RUN_EMPTY_SHARE, whole_rest=True)
+
+
+def fill_population(grid: DataFrame) -> DataFrame:
+    """A state-year table in which a sex without population rows has 0, and so a weight, in place of null."""
+    return grid.withColumns({amount_name(POPULATION, sex): or_zero(amount(POPULATION, sex)) for sex in SEXES})
+
+
+def population_panel(grid: DataFrame) -> DataFrame:
+    """The exact ``population`` of each sex in each row of a completed state-year table."""
+    return per_sex(grid, lambda sex: {"population": amount(POPULATION, sex)})
 
 
-def gapless_panel(
-    tallies: DataFrame,
-    targets: DataFrame,
-    years: range = PANEL_YEARS,
-    rule: SplitRule = SplitRule(),
-    population_unit: float = 1,
-) -> DataFrame:
-    """Population, births, deaths, rates and natural increase for every grid entry, with its ``list_order``.
+def gapless_panel(grid: DataFrame, rule: SplitRule = SplitRule(), population_unit: float = 1) -> DataFrame:
+    """Population, births, deaths, rates and natural increase for each sex of a completed state-year table.
 
     ``population_unit`` is the number of persons that a population of 1 stands for in the rates.
     """
-    table = allocate_totals(complete_grid(by_state_year(tallies, CUBES), targets, years), VITAL_EVENTS, rule)
-    counts = per_sex(table, lambda sex: _measures(sex, VITAL_EVENTS))
+    counts = per_sex(allocate_totals(grid, VITAL_EVENTS, rule), lambda sex: _measures(sex, VITAL_EVENTS))
     increase = F.col("live_births") - F.col("deaths")
     return counts.withColumns(_rates(population_unit) | {"natural_increase": increase})
 
 
-def one_run_panel(
-    tallies: DataFrame,
-    targets: DataFrame,
-    years: range = PANEL_YEARS,
-    *,
-    split: bool = True,
-    fallback_ratio: float = FALLBACK_SEX_RATIO,
-) -> DataFrame:
-    """The gapless panel straight from the three cubes. A sex without population rows has no weight."""
-    mode = SplitMode.ADD if split else SplitMode.OFF
-    rule = SplitRule(mode, fallback_ratio, empty_share=ONE_RUN_EMPTY_SHARE, whole_rest=True)
-    return gapless_panel(tallies, targets, years, rule)
-
-
-def two_stage_panel(
-    clean: DataFrame,
-    event_tallies: DataFrame,
-    targets: DataFrame,
-    years: range = PANEL_YEARS,
-    *,
-    fallback_ratio: float = FALLBACK_SEX_RATIO,
-) -> DataFrame:
-    """The gapless panel on a :func:`population_grid`. A sex without population rows has a weight of 0."""
-    population = clean.select(
-        F.lit(POPULATION).alias("source"), *PANEL_KEY, or_zero(to_amount(F.col("population"))).alias("amount")
-    )
-    rule = SplitRule(SplitMode.ADD, fallback_ratio)
-    return gapless_panel(union_all([population, event_tallies]), targets, years, rule)
-
-
-def observed_panel(tallies: DataFrame, targets: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
-    """All four sources and the rates, for the grid entries that have population rows. Nothing is split."""
-    table = within_grid(by_state_year(tallies, SOURCES), targets, years)
+def observed_panel(table: DataFrame) -> DataFrame:
+    """All four sources and the rates, for each sex of a state-year table that has population. Nothing is split."""
 
     def columns(sex: str) -> dict[str, Column]:
         is_observed = amount(POPULATION, sex).isNotNull()
         return _measures(sex, (BIRTHS, DEATHS, STUDENTS)) | {"is_observed": is_observed}
 
-    return per_sex(table, columns, keep=STATE_YEAR).where("is_observed").drop("is_observed").withColumns(_rates(1))
+    observed = per_sex(table, columns, keep=STATE_YEAR).where("is_observed")
+    return observed.drop("is_observed").withColumns(_rates(1))
 
 
 def _measures(sex: str, counted: tuple[str, ...]) -> dict[str, Column]:

@@ -64,6 +64,11 @@ def _entries(header: Header, column_ids: list[int]) -> DataFrame:
             real = header.number(place)
         else:
             text = header.text(place)
-        return F.struct(F.lit(column_ids[place]).alias("column_id"), text.alias("text"), integer.alias("integer"), real.alias("real"))
+        return F.struct(
+            F.lit(column_ids[place]).alias("column_id"),
+            text.alias("text"),
+            integer.alias("integer"),
+            real.alias("real"),
+        )
 
     return header.table.select(F.inline(F.array(*map(entry, header.places))))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.hot_keys import with_group_aggregates
@@ -50,7 +50,9 @@ def _rake_in_batches(sums: DataFrame, keys: Sequence[str], dimensions: tuple[str
         values = cells.field("value").to_numpy()
         labels = [cells.field(name).dictionary_encode() for name in dimensions]
         # A line is one row, or one column, of one table.
-        lines = [np.unique(table_no * len(cells) + label.indices.to_numpy(), return_inverse=True)[1] for label in labels]
+        lines = [
+            np.unique(table_no * len(cells) + label.indices.to_numpy(), return_inverse=True)[1] for label in labels
+        ]
         is_total = [label.indices.to_numpy() == label.dictionary.index(OVERALL).as_py() for label in labels]
         margins = [np.bincount(line, values * crosswise) for line, crosswise in zip(lines, reversed(is_total))]
         fitted = np.where(is_total[0] | is_total[1], 0.0, values)

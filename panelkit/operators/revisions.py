@@ -4,14 +4,15 @@ A revision gives a cell's new value, or withdraws the cell. Revisions arrive lat
 than once, so the one that counts is chosen by its time of issue and its id, never by its arrival.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import exact_sum, or_zero, to_amount
 from panelkit.functions.parsing import finite
+from panelkit.operators.cleaning import cell_rows, clean_labels, overall_rows
 from panelkit.operators.hot_keys import number_within
 from panelkit.operators.reshape import union_all
-from panelkit.operators.tally import by_state_year, cell_rows, clean_labels, headline, overall_rows, tally
+from panelkit.operators.tally import by_state_year, headline, tally
 from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import OVERALL, PANEL_KEY, STATE_YEAR, VITAL_EVENTS
 
@@ -57,7 +58,11 @@ def unrevised_cells(rows: DataFrame) -> DataFrame:
     """The cells of birth and death source rows, each summed, in the shape of revisions that never came."""
     cells = cell_rows(rows).groupBy(*REVISED_KEY).agg(or_zero(exact_sum(F.col("value"))).cast("double").alias("amount"))
     return cells.withColumns(
-        {"revision_id": F.lit(None).cast("long"), "issued_at": F.lit(None).cast("timestamp_ntz"), "withdrawn": F.lit(False)}
+        {
+            "revision_id": F.lit(None).cast("long"),
+            "issued_at": F.lit(None).cast("timestamp_ntz"),
+            "withdrawn": F.lit(False),
+        }
     )
 
 
@@ -88,7 +93,9 @@ def revised_headlines(rows: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def versions(revisions: DataFrame) -> DataFrame:
     """Every distinct revision with its ``version_no`` in its cell, its period of validity and its change."""
-    numbered = number_within(revisions.distinct(), REVISED_KEY, PRECEDENCE, "version_no", neighbours=["issued_at", "amount"])
+    numbered = number_within(
+        revisions.distinct(), REVISED_KEY, PRECEDENCE, "version_no", neighbours=["issued_at", "amount"]
+    )
     change = to_amount(F.col("amount")) - to_amount(F.col("previous.amount"))
     return numbered.select(
         "revision_id",

@@ -18,7 +18,7 @@ from panelkit.errors import InputError
 from panelkit.functions.parsing import FOUR_DIGITS, finite, to_integer, to_number, to_year
 from panelkit.layouts import BY_CONTENT, BY_DATE, BY_NAME, BY_YEAR, STUDENT_ROLES, Layout
 from panelkit.sources.csv_tables import UNTYPED
-from panelkit.vocabulary import BOTH, OVERALL, POPULATION, STUDENTS
+from panelkit.vocabulary import BOTH, OVERALL, STUDENTS
 
 log = logging.getLogger(__name__)
 

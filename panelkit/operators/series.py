@@ -63,6 +63,8 @@ def year_runs(years: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         years.withColumn("run", run)
         .groupBy(*keys, "run")
-        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").cast("int").alias("years"))
+        .agg(
+            F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").cast("int").alias("years")
+        )
         .drop("run")
     )

@@ -1,4 +1,4 @@
-"""Clean the labels of source rows and sum them.
+"""Sum source rows by their clean labels.
 
 A cube holds subtotals beside their detail, so there are two ways to add it up:
 
@@ -6,117 +6,123 @@ A cube holds subtotals beside their detail, so there are two ways to add it up:
 * a *figure* takes only the rows that have a value and are overall in age and ethnicity.
 
 The *headline* of a state and year is its both-sexes figure, or failing that the sum of those by sex.
+
+Rows are always summed under their labels as spelled, then cleaned, then summed again. So cleaning runs
+once per spelling and not once per row, and a state that holds most of the rows has shrunk before the
+first shuffle. Most jobs work on a *state-year table*: one row per state and year, with an
+:func:`amount` for each source and sex. It lines all sources up side by side without a join.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import exact_sum, or_zero
-from panelkit.functions.labels import clean_sex, clean_state
-from panelkit.functions.parsing import year_of
-from panelkit.functions.text import folded, folds_to
-from panelkit.operators.reshape import unfold, with_costly_columns
-from panelkit.vocabulary import BOTH, CELL_KEY, FEMALE, KNOWN_SEXES, MALE, OVERALL, PANEL_KEY, POPULATION, STATE_YEAR, VITAL_EVENTS
+from panelkit.functions.exact import exact_sum, from_parts, or_zero, to_parts
+from panelkit.functions.labels import known_sex
+from panelkit.operators.cleaning import apply_aliases, clean_labels, overall_rows
+from panelkit.operators.reshape import unfold
+from panelkit.vocabulary import BOTH, FEMALE, KNOWN_SEXES, MALE, PANEL_KEY, POPULATION, STATE_YEAR, VITAL_EVENTS
 
 # The stand-in for births or deaths in a table that has a row for each.
 EVENTS = "events"
 
-_READINGS = {
-    "state": clean_state,
-    "district": lambda district: F.coalesce(district, F.lit("")),
-    "year": lambda year: F.coalesce(year, year_of(F.col("date"))),
-    "sex": clean_sex,
-    "age": folded,
-    "ethnicity": folded,
-}
-
 
-def clean_labels(rows: DataFrame, labels: Sequence[str] = CELL_KEY) -> DataFrame:
-    """Replace ``labels`` of source rows by their clean readings. One that can't be read is null."""
-    return with_costly_columns(rows, **{label: _READINGS[label](F.col(label)) for label in labels})
+def tally(
+    rows: DataFrame, labels: Sequence[str] = PANEL_KEY, *, flags: Sequence[str] = (), keep_unreadable: bool = False
+) -> DataFrame:
+    """Partial sums in long form: ``source``, the clean ``labels``, ``flags``, ``row_count`` and ``amount``.
 
+    Several spellings can share a clean key, so callers add the partial sums up. A sum of only nulls is 0.
+    Rows that lack a label are left out, unless ``keep_unreadable`` is set.
+    """
+    sums = rows.groupBy("source", *_spellings(labels), *flags).agg(
+        F.count("*").alias("row_count"), or_zero(exact_sum(F.col("value"))).alias("amount")
+    )
+    cleaned = clean_labels(sums, labels).drop("date")
+    return cleaned if keep_unreadable else cleaned.dropna(subset=list(labels))
 
-def cell_rows(rows: DataFrame) -> DataFrame:
-    """The source rows that belong to a cell of their cube, with all labels clean."""
-    return clean_labels(rows).dropna(subset=list(CELL_KEY)).drop("date")
 
+def tally_by_sex(
+    rows: DataFrame, sources: Sequence[str], labels: Sequence[str] = STATE_YEAR, *, flags: Sequence[str] = ()
+) -> DataFrame:
+    """Partial sums in wide form: the clean ``labels``, ``flags``, and columns for each source and known sex.
 
-def slice_totals(rows: DataFrame, **total_labels: str) -> DataFrame:
-    """The rows in which each given dimension carries its total label, in any case and padding."""
-    for dimension, label in total_labels.items():
-        rows = rows.where(folds_to(F.col(dimension), label))
-    return rows
+    Callers add them up with :func:`summed` and :func:`counted`. Rows that lack a label or a sex are left out.
+    """
+    whole, millionths = to_parts(F.col("value"))
+    parts = rows.where("sex IS NOT NULL").withColumns(
+        {"sex": known_sex(F.col("sex")), "whole": or_zero(whole), "millionths": or_zero(millionths), "rows": F.lit(1)}
+    )
+    sums = [
+        F.expr(f"sum({part}) FILTER (WHERE source = '{source}' AND sex = '{sex}') AS {amount_name(source, sex)}_{part}")
+        for source, sex, part in product(sources, KNOWN_SEXES, ("whole", "millionths", "rows"))
+    ]
+    spelled = parts.groupBy(*_spellings(labels), *flags).agg(*sums)
+    return clean_labels(spelled, labels).dropna(subset=list(labels)).drop("date")
 
 
-def is_overall() -> Column:
-    """Whether a source row counts toward figures."""
-    return F.col("value").isNotNull() & folds_to(F.col("age"), OVERALL) & folds_to(F.col("ethnicity"), OVERALL)
+def summed(source: str, sex: str, where: str = "true") -> Column:
+    """Aggregate :func:`tally_by_sex` rows to one source's amount for a sex: null without rows, 0 without values."""
+    name = amount_name(source, sex)
+    return from_parts(*(F.expr(f"sum({name}_{part}) FILTER (WHERE {where})") for part in ("whole", "millionths")))
 
 
-def overall_rows(rows: DataFrame) -> DataFrame:
-    """The source rows that count toward figures."""
-    return rows.where(is_overall())
+def counted(source: str, sex: str) -> Column:
+    """Aggregate :func:`tally_by_sex` rows to one source's number of rows for a sex."""
+    return or_zero(F.sum(f"{amount_name(source, sex)}_rows"))
 
 
-def tally(
-    rows: DataFrame, labels: Sequence[str] = PANEL_KEY, *, flags: Sequence[str] = (), keep_unreadable: bool = False
+def plain_sums(
+    rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None, labels: Sequence[str] = STATE_YEAR
 ) -> DataFrame:
-    """Partial sums of source rows: ``source``, the clean ``labels``, ``row_count`` and ``amount``.
+    """The plain sums of source rows as a state-year table, or as its like for other ``labels``."""
+    partial_sums = tally_by_sex(rows, sources, labels)
+    if aliases is not None:
+        partial_sums = apply_aliases(partial_sums, aliases)
+    amounts = (summed(*pair).alias(amount_name(*pair)) for pair in product(sources, KNOWN_SEXES))
+    return partial_sums.groupBy(*labels).agg(*amounts)
 
-    Rows are summed under their labels as spelled and cleaned afterwards. So the cleaning runs once per
-    spelling and not once per row, and a state that holds most of the rows has shrunk before the first
-    shuffle. Several spellings can share a clean key: callers add the partial sums up.
 
-    A sum of only nulls is 0. Rows that lack a label are left out, unless ``keep_unreadable`` is set.
-    ``flags`` are further columns to keep the sums apart by.
-    """
-    spellings = [*labels, "date"] if "year" in labels else labels
-    sums = rows.groupBy("source", *spellings, *flags).agg(
-        F.count("*").alias("row_count"), or_zero(exact_sum(F.col("value"))).alias("amount")
-    )
-    cleaned = clean_labels(sums, labels).drop("date")
-    return cleaned if keep_unreadable else cleaned.dropna(subset=list(labels))
+def figures(rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None) -> DataFrame:
+    """The figures of source rows as a state-year table."""
+    return plain_sums(overall_rows(rows), sources, aliases)
 
 
-def apply_aliases(tallies: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Replace each clean state that has an alias, once; chains aren't followed."""
-    renamings = aliases.select(F.col("alias_name").alias("state"), F.col("state").alias("new_name"))
-    return tallies.join(renamings, "state", "left").withColumn("state", F.coalesce("new_name", "state")).drop("new_name")
+def headlines(rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None) -> DataFrame:
+    """``state``, ``year`` and, under each source's name, its headline or null."""
+    table = figures(rows, sources, aliases)
+    return table.select(*STATE_YEAR, *(headline(source).alias(source) for source in sources))
+
+
+def by_state_year(amounts: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """The state-year table of rows that have a ``source``, an ``amount`` and a clean state, year and sex."""
+    sums = [
+        F.expr(f"sum(amount) FILTER (WHERE source = '{source}' AND sex = '{sex}') AS {amount_name(source, sex)}")
+        for source, sex in product(sources, KNOWN_SEXES)
+    ]
+    return amounts.groupBy(*STATE_YEAR).agg(*sums)
 
 
 def amount_name(source: str, sex: str) -> str:
-    """The name of a source's column for one sex in a :func:`by_state_year` table."""
+    """The name of a source's column for one sex in a state-year table."""
     return f"{source}_{sex.lower()}"
 
 
 def amount(source: str, sex: str) -> Column:
-    """A source's amount for one sex in a :func:`by_state_year` table; null if it has no rows."""
+    """A source's amount for one sex in a state-year table; null if it has no rows."""
     return F.col(amount_name(source, sex))
 
 
 def headline(source: str) -> Column:
-    """A source's both-sexes amount in a :func:`by_state_year` table, or else the sum of those by sex."""
+    """A source's both-sexes amount in a state-year table, or else the sum of those by sex."""
     male, female = amount(source, MALE), amount(source, FEMALE)
     return F.coalesce(amount(source, BOTH), male + female, male, female)
 
 
-def by_state_year(tallies: DataFrame, sources: Sequence[str], keys: Sequence[str] = STATE_YEAR) -> DataFrame:
-    """One row per state and year (or other ``keys``), with an :func:`amount` for each source and sex.
-
-    One aggregation lines all sources up side by side, in place of a join for each.
-    """
-    sums = [
-        F.expr(f"sum(amount) FILTER (WHERE source = '{source}' AND sex = '{sex}') AS {amount_name(source, sex)}")
-        for source in sources
-        for sex in KNOWN_SEXES
-    ]
-    return tallies.groupBy(*keys).agg(*sums)
-
-
 def per_event(table: DataFrame) -> DataFrame:
-    """A births row and a deaths row for each row of a :func:`by_state_year` table of the three cubes.
+    """A births row and a deaths row for each row of a state-year table of the three cubes.
 
     ``source`` tells which it is, and its amounts go by the name :data:`EVENTS`, beside the population's.
     """
@@ -128,19 +134,12 @@ def per_event(table: DataFrame) -> DataFrame:
     return unfold(table, keep, "source", VITAL_EVENTS, columns)
 
 
-def plain_sums(rows: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """The plain sums of source rows, as a :func:`by_state_year` table."""
-    return by_state_year(tally(rows), sources)
-
-
-def figures(rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None) -> DataFrame:
-    """The figures of source rows, as a :func:`by_state_year` table."""
-    tallies = tally(overall_rows(rows))
-    return by_state_year(tallies if aliases is None else apply_aliases(tallies, aliases), sources)
+def set_apart(rows: DataFrame, condition: Column, kind: str) -> DataFrame:
+    """Let the rows that meet ``condition`` be summed as a source of their own, named ``<source>_<kind>``."""
+    return rows.withColumn(
+        "source", F.when(condition, F.concat("source", F.lit(f"_{kind}"))).otherwise(F.col("source"))
+    )
 
 
-def headlines(rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None) -> DataFrame:
-    """``state``, ``year`` and, under each source's name, its headline or null."""
-    return figures(rows, sources, aliases).select(
-        *STATE_YEAR, *(headline(source).alias(source) for source in sources)
-    )
+def _spellings(labels: Sequence[str]) -> list[str]:
+    return [*labels, "date"] if "year" in labels else list(labels)

@@ -1,4 +1,4 @@
-"""Row-level rules for the raw cubes."""
+"""Rules that the rows and the subtotals of a raw cube should keep."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,13 @@ from panelkit.functions.labels import clean_sex
 from panelkit.functions.parsing import year_of
 from panelkit.functions.text import is_blank
 from panelkit.layouts import Layout
-from panelkit.operators.reshape import with_costly_columns
+from panelkit.operators.reshape import unfold, with_costly_columns
 from panelkit.operators.roles import Header, cube_columns
-from panelkit.vocabulary import KNOWN_SEXES, POPULATION
+from panelkit.operators.tally import counted, summed, tally_by_sex
+from panelkit.vocabulary import BOTH, KNOWN_SEXES, OVERALL, POPULATION, STATE_YEAR
+
+# The source name under which all cubes share one set of columns.
+_ANY = "any"
 
 
 def fault_rules() -> dict[str, Column]:
@@ -48,3 +52,47 @@ def split_faulty(cube: DataFrame, source: str, layout: Layout) -> tuple[DataFram
         F.split("faults", " ").alias("faults"),
     )
     return valid, faulty
+
+
+def subtotal_groups(rows: DataFrame) -> DataFrame:
+    """Each subtotal's ``total`` beside the ``members_sum`` that it should equal, and their ``row_count``.
+
+    There is a row for each ``dimension`` and each group of rows that agree in the other dimensions. Either
+    sum is null if the group has no such rows. The sexes travel side by side, which leaves a third as many
+    rows to regroup.
+    """
+    valued = rows.where("value IS NOT NULL").withColumnRenamed("source", "cube").withColumn("source", F.lit(_ANY))
+    cells = tally_by_sex(valued, [_ANY], [*STATE_YEAR, "age", "ethnicity"], flags=["cube"])
+    dimension = F.col("dimension")
+    checked_label = F.when(dimension == "age", F.col("age")).when(dimension == "ethnicity", F.col("ethnicity"))
+    group_labels = (
+        F.when(dimension == name, OVERALL).otherwise(F.col(name)).alias(name) for name in ("age", "ethnicity")
+    )
+
+    def sums(sex: str) -> Column:
+        return F.struct(
+            summed(_ANY, sex, where="is_total").alias("total"),
+            summed(_ANY, sex, where="NOT is_total").alias("members"),
+            counted(_ANY, sex).alias("rows"),
+        )
+
+    groups = (
+        cells.withColumn("dimension", F.explode(F.lit(["sex", "age", "ethnicity"])))
+        .where((F.col("cube") == POPULATION) | (dimension != "age"))
+        .withColumn("is_total", checked_label.eqNullSafe(OVERALL))
+        .groupBy(F.col("cube").alias("source"), "dimension", *STATE_YEAR, *group_labels)
+        .agg(*(sums(sex).alias(sex) for sex in KNOWN_SEXES))
+    )
+    males, females, both = map(F.col, KNOWN_SEXES)
+    by_sex = F.coalesce(males.members + females.members, males.members, females.members)
+    across_sexes = F.struct(
+        both.members.alias("total"), by_sex.alias("members"), (males.rows + females.rows + both.rows).alias("rows")
+    )
+    groups = groups.withColumn(BOTH, F.when(dimension == "sex", across_sexes).otherwise(both))
+
+    def columns(sex: str) -> dict[str, Column]:
+        group = F.col(sex)
+        labels = {name: F.col(name) for name in ("age", "ethnicity")}
+        return labels | {"total": group.total, "members_sum": group.members, "row_count": group.rows}
+
+    return unfold(groups, ["source", "dimension", *STATE_YEAR], "sex", KNOWN_SEXES, columns)

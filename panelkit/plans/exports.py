@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.parsing import finite
+from panelkit.operators.grid import complete_grid
 from panelkit.operators.hot_keys import number_within
-from panelkit.operators.panels import population_grid
-from panelkit.operators.tally import tally
+from panelkit.operators.panels import population_panel
+from panelkit.operators.tally import plain_sums
 from panelkit.sources.csv_tables import read_export
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput
@@ -44,11 +45,11 @@ def ordered_population_export(
     """
     ranked = number_within(read_targets(spark, inputs, states), [], ["list_order", "state"], "place")
     targets = ranked.select("state", (F.col("place") - 1).alias("list_order"))
-    tallies = tally(read_sources(spark, inputs, [POPULATION], years=years))
+    sums = plain_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION])
     years_before = F.col("list_order") * len(years) + F.col("year") - years.start
     line_no = years_before * len(SEXES) + F.array_position(F.lit(list(SEXES)), F.col("sex"))
     lines = materialize(
-        population_grid(tallies, targets, years, fill_zero=False).select(
+        population_panel(complete_grid(targets, years, sums)).select(
             line_no.alias("line_no"), *PANEL_KEY, F.col("population").cast("double")
         )
     )

@@ -1,13 +1,11 @@
 """Look inside the delivered CSV files: their encodings, records, column types and column roles."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.csv_text import LATIN_1, UTF_8, decoded, is_utf8, starts_with_mark
-from panelkit.functions.parsing import to_integer, to_number, year_of
-from panelkit.layouts import LOOSE, ONE_RUN_BUILD, STAGED_BUILD
+from panelkit.functions.parsing import to_integer, to_number, to_year, year_of
+from panelkit.layouts import BY_DATE, LOOSE, ONE_RUN_BUILD, STAGED_BUILD
 from panelkit.operators.delivered_files import (
     ACCEPTED,
     assess_files,
@@ -19,7 +17,6 @@ from panelkit.operators.delivered_files import (
     is_readable,
     name_at,
     parse_files,
-    period,
     sound_files,
     verdict,
     year_choice,
@@ -31,8 +28,6 @@ from panelkit.sources.outputs import JobOutput
 from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import CUBES, VITAL_EVENTS
 
-log = logging.getLogger(__name__)
-
 
 def file_transcoding(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
     """Decode every file, as UTF-8 or else Latin-1, and store its text as UTF-8 under its id.
@@ -59,7 +54,9 @@ def file_records(spark: SparkSession, inputs: Inputs | str, output: str | None =
     out = JobOutput(spark, "file_records", output)
     broken = out.table(files.where("defect IS NOT NULL").drop("header", "records"), "broken_files").count()
     out.report(broken_files=broken)
-    records = files.select("file_id", F.array_size("header").alias("width"), F.posexplode("records").alias("place", "record"))
+    records = files.select(
+        "file_id", F.array_size("header").alias("width"), F.posexplode("records").alias("place", "record")
+    )
     fields = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda place: field(F.col("record"), place))
     return records.select("file_id", (F.col("place") + 1).cast("long").alias("record_no"), fields.alias("fields"))
 
@@ -86,13 +83,11 @@ def file_column_types(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 def year_column_detection(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the column that gives the year in each sound cube file, and the years that it holds."""
     choice = F.col("choice")
-
-    def year(record: Column) -> Column:
-        found = period(record, choice)
-        return F.coalesce(found["year"], year_of(found["date"]))
-
+    years = F.when(choice.rule == BY_DATE, F.transform(fields_at(choice.place), year_of)).otherwise(
+        F.transform(F.transform(fields_at(choice.place), to_number), to_year)
+    )
     files = with_costly_columns(_sound_files(spark, inputs, CUBES), choice=by_dataset(LOOSE, year_choice))
-    return with_costly_columns(files, years=F.transform("records", year)).select(
+    return with_costly_columns(files, years=years).select(
         "file_id",
         F.coalesce(choice.rule, F.lit("none")).alias("found_by"),
         name_at(choice.place).alias("year_column"),

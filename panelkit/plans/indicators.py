@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.rates import guarded_rate, rate, vital_measures
-from panelkit.functions.text import folds_to
-from panelkit.operators.ages import AGE_GROUPS, age_group_sums
+from panelkit.operators.ages import AGE_GROUPS, figures_with_ages
 from panelkit.operators.allocation import is_reported_by_sex
+from panelkit.operators.cleaning import slice_detail, slice_totals
 from panelkit.operators.grid import per_sex, within_grid
+from panelkit.operators.reshape import unfold
 from panelkit.operators.series import full_years
-from panelkit.operators.tally import amount, by_state_year, figures, headline, headlines, slice_totals, tally
+from panelkit.operators.tally import amount, figures, headline, headlines, plain_sums
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.statistics import read_sources
 from panelkit.vocabulary import (
@@ -50,16 +51,18 @@ def panel_rollup(
         .cube(*STATE_YEAR)
         .agg(level.alias("level"), F.count("*").alias("state_years"), *(F.sum(cube).alias(cube) for cube in CUBES))
     )
-    return sums.where("state_years > 0").select("level", *STATE_YEAR, "state_years", *vital_measures(*map(F.col, CUBES)))
+    return sums.where("state_years > 0").select(
+        "level", *STATE_YEAR, "state_years", *vital_measures(*map(F.col, CUBES))
+    )
 
 
 def ethnicity_panel(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Build the panel by ethnic group instead of by sex, with true birth and death rates."""
     rows = slice_totals(read_sources(spark, inputs, CUBES).where("value IS NOT NULL"), age=OVERALL)
-    tallies = tally(rows.where(~folds_to(F.col("ethnicity"), OVERALL)), [*PANEL_KEY, "ethnicity"])
     keys = [*STATE_YEAR, "ethnicity"]
-    table = by_state_year(tallies.where(F.col("sex").isin(*KNOWN_SEXES)), CUBES, keys)
-    return table.select(*keys, *vital_measures(*map(headline, CUBES)))
+    table = plain_sums(slice_detail(rows, "ethnicity"), CUBES, labels=keys)
+    amounts = table.select(*keys, *(headline(cube).alias(cube) for cube in CUBES)).dropna(how="all", subset=list(CUBES))
+    return amounts.select(*keys, *vital_measures(*map(F.col, CUBES)))
 
 
 def sex_gap_indicators(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
@@ -83,9 +86,12 @@ def sex_gap_indicators(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
 def age_structure(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Reduce differing age bands to children, working ages and seniors, with the dependency ratio."""
-    groups = age_group_sums(read_sources(spark, inputs, [POPULATION]))
+    table = figures_with_ages(slice_detail(read_sources(spark, inputs, [POPULATION]), "age"))
+    groups = unfold(
+        table, STATE_YEAR, "sex", KNOWN_SEXES, lambda sex: {group: amount(group, sex) for group in AGE_GROUPS}
+    )
     dependency_ratio = guarded_rate(F.col("children") + F.col("seniors"), F.col("working_age"), 100)
-    return groups.select(
+    return groups.dropna(how="all", subset=list(AGE_GROUPS)).select(
         *PANEL_KEY, *(F.col(group).cast("double") for group in AGE_GROUPS), dependency_ratio.alias("dependency_ratio")
     )
 
@@ -99,10 +105,15 @@ def cohort_enrolment(spark: SparkSession, inputs: Inputs | str, *, nation: str =
     table = figures(read_sources(spark, inputs, sources), sources).where(F.col("state") != nation)
     series = per_sex(table, lambda sex: {source: amount(source, sex) for source in sources}, keep=STATE_YEAR)
     birth_years = (
-        Window.partitionBy("state", "sex").orderBy(F.col("year").cast("long")).rangeBetween(-PRIMARY_AGES[-1], -PRIMARY_AGES[0])
+        Window.partitionBy("state", "sex").orderBy(F.col("year").cast("long")).rangeBetween(
+            -PRIMARY_AGES[-1], -PRIMARY_AGES[0]
+        )
     )
     cohorts = series.withColumns(
-        {"cohort_years": F.count(BIRTHS).over(birth_years).cast("int"), "cohort_births": F.sum(BIRTHS).over(birth_years)}
+        {
+            "cohort_years": F.count(BIRTHS).over(birth_years).cast("int"),
+            "cohort_births": F.sum(BIRTHS).over(birth_years),
+        }
     )
     pupils, born = F.col(STUDENTS), F.col("cohort_births")
     return cohorts.where(pupils.isNotNull()).select(

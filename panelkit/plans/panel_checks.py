@@ -1,27 +1,41 @@
 """Reports on what the panels miss, drop, count twice or disagree on."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import or_zero
+from panelkit.functions.exact import or_zero, to_count
 from panelkit.functions.rates import rate
 from panelkit.layouts import ONE_RUN_BUILD, STUDENT_BUILD
-from panelkit.operators.grid import GRID_KEY, complete_grid, in_years, per_sex
-from panelkit.operators.panels import observed_panel, one_run_panel, population_grid, two_stage_panel
+from panelkit.operators.allocation import allocate_totals
+from panelkit.operators.cleaning import is_overall
+from panelkit.operators.grid import complete_grid, in_years, per_sex
+from panelkit.operators.panels import fill_population, gapless_panel, observed_panel, one_run_rule, population_panel
 from panelkit.operators.quality import completeness, first_in_grid, lacking
 from panelkit.operators.reshape import unfold, union_all
 from panelkit.operators.series import year_runs
-from panelkit.operators.tally import amount, by_state_year, headlines, is_overall, tally
+from panelkit.operators.tally import (
+    EVENTS,
+    amount,
+    amount_name,
+    headline,
+    headlines,
+    per_event,
+    plain_sums,
+    set_apart,
+    tally,
+)
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.workspace import materialize, materialize_counting
 from panelkit.vocabulary import (
+    BIRTHS,
     BOTH,
     CUBES,
-    FEMALE,
-    MALE,
+    DEATHS,
+    KNOWN_SEXES,
     MEASURE_NAMES,
     PANEL_KEY,
     PANEL_YEARS,
@@ -29,7 +43,6 @@ from panelkit.vocabulary import (
     SEXES,
     SOURCES,
     STATE_YEAR,
-    VITAL_EVENTS,
 )
 
 
@@ -41,11 +54,9 @@ def grid_coverage(
     A source is ``present``, adds up to ``zero``, has only ``blank`` values, has a both-sexes row but
     none for this sex (``total_only``), or is ``absent``.
     """
-    rows = read_sources(spark, inputs, SOURCES, years=years)
-    # Rows without a value are summed as a source of their own, which tells blank from zero.
+    rows = set_apart(read_sources(spark, inputs, SOURCES, years=years), F.col("value").isNull(), "blank")
     blanks = {source: f"{source}_blank" for source in SOURCES}
-    source = F.when(F.col("value").isNull(), F.concat("source", F.lit("_blank"))).otherwise(F.col("source"))
-    table = by_state_year(tally(rows.withColumn("source", source)), [*SOURCES, *blanks.values()])
+    table = plain_sums(rows, [*SOURCES, *blanks.values()])
 
     def status(source: str, sex: str) -> Column:
         return (
@@ -56,7 +67,7 @@ def grid_coverage(
             .otherwise("absent")
         )
 
-    grid = complete_grid(table, read_targets(spark, inputs, states), years)
+    grid = complete_grid(read_targets(spark, inputs, states), years, table)
     return per_sex(grid, lambda sex: {f"{source}_status": status(source, sex) for source in SOURCES}, keep=STATE_YEAR)
 
 
@@ -65,11 +76,11 @@ def panel_quality_summary(
 ) -> DataFrame:
     """Report expected and actual rows, and the zero counts, of the student panel and the complete panel."""
     targets = read_targets(spark, inputs, states)
-    tallies = materialize(tally(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years)).where(in_years(years)))
-    panels = {"student_panel": observed_panel, "complete_panel": one_run_panel}
+    sums = plain_sums(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years), SOURCES)
+    grid = materialize(complete_grid(targets, years, sums))
+    panels = {"student_panel": observed_panel(grid), "complete_panel": gapless_panel(grid, one_run_rule())}
     return union_all(
-        completeness(build(tallies, targets, years), targets, years).select(F.lit(name).alias("panel"), "*")
-        for name, build in panels.items()
+        completeness(panel, targets, years).select(F.lit(name).alias("panel"), "*") for name, panel in panels.items()
     )
 
 
@@ -82,8 +93,8 @@ def missing_population_keys(
     count: int = 20,
 ) -> DataFrame:
     """List the first ``count`` panel keys that have no population, and say how many there are in all."""
-    tallies = tally(read_sources(spark, inputs, [POPULATION], years=years))
-    missing = lacking(population_grid(tallies, read_targets(spark, inputs, states), years), "population")
+    sums = plain_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION])
+    missing = lacking(population_panel(complete_grid(read_targets(spark, inputs, states), years, sums)), "population")
     missing, totals = materialize_counting(missing.drop("population"), entries=F.count("*"))
     return first_in_grid(missing, count).select(
         "place", *PANEL_KEY, F.lit(totals["entries"]).cast("long").alias("missing_total")
@@ -117,26 +128,22 @@ def year_gaps(
 ) -> DataFrame:
     """Find the runs of consecutive years for which a wanted state has no headline in a source."""
     table = headlines(read_sources(spark, inputs, SOURCES, years=years), SOURCES)
-    grid = complete_grid(table, read_targets(spark, inputs, states), years)
+    grid = complete_grid(read_targets(spark, inputs, states), years, table)
     entries = unfold(grid, STATE_YEAR, "source", SOURCES, lambda source: {"is_gap": F.col(source).isNull()})
     return year_runs(entries.where("is_gap"), ["source", "state"])
 
 
 def overcount_reconciliation(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Measure how far the panels' plain sums exceed the headlines; a complete cube gives a factor of about 4."""
-    rows = read_sources(spark, inputs, CUBES).withColumn("is_overall", is_overall())
-    sex, part = F.col("sex"), F.col("amount")
-    overall_part = F.when(F.col("is_overall"), part)
-    is_summed = sex.isin(*SEXES) | ((sex == BOTH) & (F.col("source") != POPULATION))
-    sums = (
-        tally(rows, flags=["is_overall"])
-        .groupBy("source", *STATE_YEAR)
-        .agg(
-            F.coalesce(F.sum(F.when(sex == BOTH, overall_part)), F.sum(F.when(sex.isin(*SEXES), overall_part))).alias("headline"),
-            or_zero(F.sum(F.when(is_summed, part))).alias("summed"),
-        )
-    )
+    rows = set_apart(read_sources(spark, inputs, CUBES), is_overall(), "overall")
+    table = plain_sums(rows, [*CUBES, *(f"{cube}_overall" for cube in CUBES)])
+
+    def columns(cube: str) -> dict[str, Column]:
+        parts = product([cube, f"{cube}_overall"], SEXES if cube == POPULATION else KNOWN_SEXES)
+        return {"headline": headline(f"{cube}_overall"), "summed": sum(or_zero(amount(*part)) for part in parts)}
+
     published, summed = F.col("headline"), F.col("summed")
+    sums = unfold(table, STATE_YEAR, "source", CUBES, columns)
     return sums.where(published.isNotNull()).select(
         "source",
         *STATE_YEAR,
@@ -155,17 +162,15 @@ def panel_version_diff(
     Both are built from the same sums. For differences that come from reading different columns, see
     :func:`panelkit.plans.file_checks.count_rule_conflicts`.
     """
-    targets = read_targets(spark, inputs, states)
-    tallies = materialize(tally(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years)).where(in_years(years)))
-    is_population = F.col("source") == POPULATION
-    clean = population_grid(tallies.where(is_population), targets, years)
-    measures = [MEASURE_NAMES[source] for source in VITAL_EVENTS]
-    one_run = one_run_panel(tallies, targets, years).select(*PANEL_KEY, F.struct(*measures).alias("one_run"))
-    staged = two_stage_panel(clean, tallies.where(~is_population), targets, years)
-    both = one_run.join(staged.select(*PANEL_KEY, F.struct(*measures).alias("staged")), list(PANEL_KEY))
-
-    def counts(measure: str) -> dict[str, Column]:
-        old, new = F.col("one_run")[measure], F.col("staged")[measure]
-        return {"one_run_count": old, "staged_count": new, "difference": new - old}
-
-    return unfold(both, PANEL_KEY, "measure", measures, counts).where("difference != 0")
+    sums = plain_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES)
+    grid = per_event(complete_grid(read_targets(spark, inputs, states), years, sums))
+    # The staged build splits a copy of the amounts, so the two are compared within a row and need no join.
+    grid = grid.withColumns({amount_name("staged", sex): amount(EVENTS, sex) for sex in KNOWN_SEXES})
+    grid = allocate_totals(fill_population(allocate_totals(grid, [EVENTS], one_run_rule())), ["staged"])
+    measure = F.when(F.col("source") == BIRTHS, MEASURE_NAMES[BIRTHS]).otherwise(MEASURE_NAMES[DEATHS])
+
+    def counts(sex: str) -> dict[str, Column]:
+        old, new = to_count(amount(EVENTS, sex)), to_count(amount("staged", sex))
+        return {"measure": measure, "one_run_count": old, "staged_count": new, "difference": new - old}
+
+    return per_sex(grid, counts, keep=STATE_YEAR).where("difference != 0")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.layouts import ONE_RUN_BUILD, STUDENT_BUILD
 from panelkit.operators.allocation import SplitMode, SplitRule
-from panelkit.operators.grid import GRID_KEY, grid_order, in_grid_order
-from panelkit.operators.panels import gapless_panel, observed_panel, one_run_panel
+from panelkit.operators.grid import GRID_KEY, complete_grid, grid_order, in_grid_order, within_grid
+from panelkit.operators.panels import gapless_panel, observed_panel, one_run_rule
 from panelkit.operators.quality import completeness, first_rows, lacking, state_year_totals
-from panelkit.operators.tally import apply_aliases, overall_rows, tally
+from panelkit.operators.tally import figures, plain_sums
 from panelkit.session import in_parallel
 from panelkit.sources.inputs import Inputs, read_aliases, read_targets
 from panelkit.sources.outputs import JobOutput
@@ -43,13 +43,13 @@ def student_panel(
     All measures are plain sums. Gaps aren't filled and both-sexes rows aren't split.
     """
     targets = read_targets(spark, inputs, states)
-    tallies = tally(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years))
-    return publish_observed_panel(JobOutput(spark, "student_panel", output), tallies, targets, years)
+    sums = plain_sums(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years), SOURCES)
+    return publish_observed_panel(JobOutput(spark, "student_panel", output), sums, targets, years)
 
 
-def publish_observed_panel(out: JobOutput, tallies: DataFrame, targets: DataFrame, years: range) -> DataFrame:
-    """Build the four-source panel from partial sums, export it in key order and report on it."""
-    panel = materialize(observed_panel(tallies, targets, years))
+def publish_observed_panel(out: JobOutput, sums: DataFrame, targets: DataFrame, years: range) -> DataFrame:
+    """Build the four-source panel from a state-year table, export it in key order and report on it."""
+    panel = materialize(observed_panel(within_grid(sums, targets, years)))
     summary, sample, _ = in_parallel(
         out.spark,
         [
@@ -80,7 +80,7 @@ def complete_panel(
     """
     out = JobOutput(spark, "complete_panel", output)
     targets = read_targets(spark, inputs, states)
-    panel = materialize(_one_run_panel(spark, inputs, targets, years, split=split, fallback_ratio=fallback_ratio))
+    panel = materialize(_one_run_panel(spark, inputs, targets, years, one_run_rule(split, fallback_ratio)))
     summary, unpopulated, *_ = in_parallel(
         spark,
         [
@@ -105,7 +105,7 @@ def complete_panel_unsplit(
     years: range = PANEL_YEARS,
 ) -> DataFrame:
     """Build the gapless panel from only the births and deaths that are reported by sex."""
-    panel = _one_run_panel(spark, inputs, read_targets(spark, inputs, states), years, split=False)
+    panel = _one_run_panel(spark, inputs, read_targets(spark, inputs, states), years, one_run_rule(split=False))
     return publish_grid(JobOutput(spark, "complete_panel_unsplit", output), materialize(panel))
 
 
@@ -118,7 +118,7 @@ def panel_diagnostics(
     years: range = PANEL_YEARS,
 ) -> DataFrame:
     """Export the complete panel's totals per state and year, without the panel itself."""
-    panel = _one_run_panel(spark, inputs, read_targets(spark, inputs, states), years)
+    panel = _one_run_panel(spark, inputs, read_targets(spark, inputs, states), years, one_run_rule())
     totals = materialize(state_year_totals(panel))
     out = JobOutput(spark, "panel_diagnostics", output)
     out.report(rows=out.csv(totals.orderBy(*STATE_YEAR), out.job))
@@ -144,10 +144,10 @@ def corrected_panel(
     the number of persons that a population of 1 stands for.
     """
     rows = read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years)
-    tallies = tally(rows if count_subtotals else overall_rows(rows))
-    if use_aliases:
-        tallies = apply_aliases(tallies, read_aliases(spark, inputs))
-    panel = gapless_panel(tallies, read_targets(spark, inputs, states), years, SplitRule(split_mode), population_unit)
+    aliases = read_aliases(spark, inputs) if use_aliases else None
+    sums = plain_sums(rows, CUBES, aliases) if count_subtotals else figures(rows, CUBES, aliases)
+    grid = complete_grid(read_targets(spark, inputs, states), years, sums)
+    panel = gapless_panel(grid, SplitRule(split_mode), population_unit)
     return publish_grid(JobOutput(spark, "corrected_panel", output), materialize(panel))
 
 
@@ -157,5 +157,8 @@ def publish_grid(out: JobOutput, panel: DataFrame) -> DataFrame:
     return panel.drop("list_order")
 
 
-def _one_run_panel(spark: SparkSession, inputs: Inputs | str, targets: DataFrame, years: range, **split) -> DataFrame:
-    return one_run_panel(tally(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years)), targets, years, **split)
+def _one_run_panel(
+    spark: SparkSession, inputs: Inputs | str, targets: DataFrame, years: range, rule: SplitRule
+) -> DataFrame:
+    sums = plain_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES)
+    return gapless_panel(complete_grid(targets, years, sums), rule)

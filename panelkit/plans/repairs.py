@@ -1,34 +1,47 @@
 """Repairs of the population: consistent subtotals, detail that fits its margins, and filled gaps."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import exact_sum, or_zero
-from panelkit.functions.text import folds_to
-from panelkit.operators.grid import in_years, per_sex, year_list
+from panelkit.operators.cleaning import cell_rows, slice_detail
+from panelkit.operators.grid import complete_grid, per_sex
 from panelkit.operators.raking import SWEEPS, rake
+from panelkit.operators.reshape import unfold
 from panelkit.operators.series import interpolate
-from panelkit.operators.tally import amount, cell_rows, figures
+from panelkit.operators.tally import amount, counted, figures, summed, tally_by_sex
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.statistics import read_sources
-from panelkit.vocabulary import OVERALL, PANEL_KEY, PANEL_YEARS, POPULATION, SEXES, STATE_YEAR, TOTAL_LABELS
+from panelkit.vocabulary import BOTH, KNOWN_SEXES, OVERALL, PANEL_KEY, PANEL_YEARS, POPULATION, SEXES, STATE_YEAR
 
 
 def cube_rebuild(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Rebuild every subtotal of the population cube from its detail rows, with districts added up."""
-    rows = read_sources(spark, inputs, [POPULATION])
-    rows = rows.where(~folds_to(F.col("age"), OVERALL) & ~folds_to(F.col("ethnicity"), OVERALL))
-    detail = cell_rows(rows).where(F.col("sex").isin(*SEXES))
-    subsets = [subset for size in range(len(TOTAL_LABELS) + 1) for subset in combinations(TOTAL_LABELS, size)]
-    return (
-        detail.groupingSets([[*STATE_YEAR, *subset] for subset in subsets], *STATE_YEAR, *TOTAL_LABELS)
-        .agg(or_zero(exact_sum(F.col("value"))).cast("double").alias("population"), F.count("*").alias("detail_rows"))
-        .fillna(TOTAL_LABELS)
+    labels = [*STATE_YEAR, "age", "ethnicity"]
+    rows = slice_detail(read_sources(spark, inputs, [POPULATION]), "age", "ethnicity")
+    levels = [[*STATE_YEAR, *kept] for kept in ([], ["age"], ["ethnicity"], ["age", "ethnicity"])]
+    cube = (
+        tally_by_sex(rows, [POPULATION], labels)
+        .groupingSets(levels, *labels)
+        .agg(
+            *(or_zero(summed(POPULATION, sex)).alias(f"{sex}_population") for sex in SEXES),
+            *(counted(POPULATION, sex).alias(f"{sex}_rows") for sex in SEXES),
+        )
+        .fillna(OVERALL, ["age", "ethnicity"])
     )
 
+    def columns(label: str) -> dict[str, Column]:
+        sexes = SEXES if label == BOTH else [label]
+        return {
+            "population": sum(F.col(f"{sex}_population") for sex in sexes).cast("double"),
+            "detail_rows": sum(F.col(f"{sex}_rows") for sex in sexes),
+        }
+
+    rebuilt = unfold(cube, labels, "sex", KNOWN_SEXES, columns).where("detail_rows > 0")
+    return rebuilt.select(*PANEL_KEY, "age", "ethnicity", "population", "detail_rows")
+
 
 def raked_population(spark: SparkSession, inputs: Inputs | str, *, sweeps: int = SWEEPS) -> DataFrame:
     """Adjust each state's age by ethnicity detail so that it fits both sets of published subtotals."""
@@ -51,7 +64,7 @@ def population_interpolation(
     A year is known if its figure is above 0. Known years outside the panel serve as neighbours too.
     """
     targets = read_targets(spark, inputs, states)
-    grid = targets.select("state", F.explode(year_list(years)).alias("year"), F.lit(True).alias("is_wanted"))
+    grid = complete_grid(targets, years).select(*STATE_YEAR, F.lit(True).alias("is_wanted"))
     table = figures(read_sources(spark, inputs, [POPULATION]), [POPULATION])
     series = per_sex(
         table.join(grid, list(STATE_YEAR), "full"),

@@ -1,7 +1,5 @@
 """Apply the feed of corrections to stored counts and rates, and keep their history."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,12 @@ from panelkit.operators.revisions import (
     usable_revisions,
     versions,
 )
-from panelkit.operators.tally import by_state_year, headline, headlines, overall_rows, tally
+from panelkit.operators.tally import headlines
 from panelkit.sources.inputs import Inputs, read_declared
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.versioned import KeyedTable
-from panelkit.sources.workspace import materialize
-from panelkit.vocabulary import CUBES, OVERALL, PANEL_KEY, STATE_YEAR, VITAL_EVENTS
+from panelkit.vocabulary import CUBES, STATE_YEAR, VITAL_EVENTS
 
 
 def revision_upsert(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
@@ -51,7 +48,9 @@ def revised_rates_refresh(spark: SparkSession, inputs: Inputs | str, output: str
         unrevised = headlines(rows, CUBES).where("population IS NOT NULL")
         table.upsert(_rates(unrevised.withColumn("first_published", _counts())))
     events = rows.where(F.col("source").isin(*VITAL_EVENTS))
-    published = table.read().select(*STATE_YEAR, "population", "first_published", F.array("live_births", "deaths").alias("published"))
+    published = table.read().select(
+        *STATE_YEAR, "population", "first_published", F.array("live_births", "deaths").alias("published")
+    )
     refreshed = published.join(revised_headlines(events, revisions), list(STATE_YEAR))
     table.upsert(_rates(refreshed.where(_counts() != F.col("published"))))
     return table.read().drop("first_published")
@@ -70,7 +69,9 @@ def _counts() -> Column:
 
 def _rates(table: DataFrame) -> DataFrame:
     is_changed = _counts() != F.col("first_published")
-    rates = table.select(*STATE_YEAR, *vital_measures(*map(F.col, CUBES)), is_changed.alias("is_changed"), "first_published")
+    rates = table.select(
+        *STATE_YEAR, *vital_measures(*map(F.col, CUBES)), is_changed.alias("is_changed"), "first_published"
+    )
     return rates.drop("natural_increase")
 
 

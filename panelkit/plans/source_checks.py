@@ -6,17 +6,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import exact_sum
 from panelkit.layouts import PUBLISHED
+from panelkit.operators.cleaning import cell_rows
 from panelkit.operators.profile import profile_columns
-from panelkit.operators.reshape import unfold, union_all
-from panelkit.operators.tally import cell_rows, tally
-from panelkit.operators.validation import split_faulty
+from panelkit.operators.reshape import union_all
+from panelkit.operators.tally import tally
+from panelkit.operators.validation import split_faulty, subtotal_groups
 from panelkit.session import in_parallel
 from panelkit.sources.inputs import TABLE_NAMES, Inputs, read_input
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources, read_typed
-from panelkit.vocabulary import CELL_KEY, CUBES, KNOWN_SEXES, NATION, POPULATION, SOURCES, STATE_YEAR, STUDENTS, TOTAL_LABELS
+from panelkit.vocabulary import CELL_KEY, CUBES, NATION, POPULATION, SOURCES, STUDENTS
 
 # Population is published to one decimal, so rounding can move each row by this much.
 ROUNDING_ALLOWANCE = Decimal("0.05")
@@ -54,29 +54,11 @@ def subtotal_mismatches(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
     Births and deaths must agree exactly, and population within what the rounding of its rows explains.
     """
-    rows = read_sources(spark, inputs, CUBES).where("value IS NOT NULL")
-    cells = cell_rows(rows).where(F.col("sex").isin(*KNOWN_SEXES))
-
-    def group_of(dimension: str) -> dict[str, Column]:
-        labels = {name: F.lit(label) if name == dimension else F.col(name) for name, label in TOTAL_LABELS.items()}
-        return labels | {"is_total": F.col(dimension) == TOTAL_LABELS[dimension]}
-
-    is_population = F.col("source") == POPULATION
-    value, is_total = F.col("value"), F.col("is_total")
-    groups = (
-        unfold(cells, ["source", *STATE_YEAR, "value"], "dimension", TOTAL_LABELS, group_of)
-        .where(is_population | (F.col("dimension") != "age"))
-        .groupBy("source", "dimension", *STATE_YEAR, *TOTAL_LABELS)
-        .agg(
-            exact_sum(F.when(is_total, value)).alias("total"),
-            exact_sum(F.when(~is_total, value)).alias("members_sum"),
-            F.count("*").alias("row_count"),
-        )
-    )
     total, members_sum = F.col("total"), F.col("members_sum")
-    allowance = F.when(is_population, F.col("row_count") * F.lit(ROUNDING_ALLOWANCE)).otherwise(0)
+    allowance = F.when(F.col("source") == POPULATION, F.col("row_count") * F.lit(ROUNDING_ALLOWANCE)).otherwise(0)
     return (
-        groups.where(F.abs(total - members_sum) > allowance)
+        subtotal_groups(read_sources(spark, inputs, CUBES))
+        .where(F.abs(total - members_sum) > allowance)
         .withColumns({"total": total.cast("double"), "members_sum": members_sum.cast("double")})
         .drop("row_count")
     )
@@ -115,5 +97,9 @@ def approx_distinct_keys(spark: SparkSession, inputs: Inputs | str) -> DataFrame
     return (
         cell_rows(read_sources(spark, inputs, CUBES))
         .groupBy("source", "year")
-        .agg(F.count("*").alias("row_count"), estimate("state").alias("approx_states"), estimate(*CELL_KEY).alias("approx_cells"))
+        .agg(
+            F.count("*").alias("row_count"),
+            estimate("state").alias("approx_states"),
+            estimate(*CELL_KEY).alias("approx_cells"),
+        )
     )

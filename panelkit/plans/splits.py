@@ -13,10 +13,12 @@ from panelkit.operators.allocation import (
     split_totals,
     with_male_share,
 )
+from panelkit.operators.cleaning import overall_rows
 from panelkit.operators.grid import per_sex
-from panelkit.operators.tally import EVENTS, amount, figures, headline, overall_rows, per_event, plain_sums, tally
+from panelkit.operators.tally import EVENTS, amount, figures, headline, per_event, plain_sums, tally
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
+from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import (
     BOTH,
     CUBES,
@@ -87,6 +89,6 @@ def district_student_allocation(spark: SparkSession, inputs: Inputs | str) -> Da
         )
         .where("weight > 0 OR total IS NOT NULL")
     )
-    return apportion(members, PANEL_KEY, "district").select(
+    return apportion(materialize(members), PANEL_KEY, "district").select(
         *PANEL_KEY, "district", F.col("weight").cast("double"), F.col("allocated").alias("students")
     )

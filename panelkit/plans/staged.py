@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import AMOUNT
+from panelkit.functions.exact import AMOUNT, or_zero
 from panelkit.layouts import STAGED_BUILD
-from panelkit.operators.panels import population_grid, two_stage_panel
-from panelkit.operators.tally import is_overall, tally
+from panelkit.operators.allocation import SplitRule
+from panelkit.operators.cleaning import is_overall
+from panelkit.operators.grid import complete_grid
+from panelkit.operators.panels import fill_population, gapless_panel, population_panel
+from panelkit.operators.tally import by_state_year, plain_sums, tally
 from panelkit.plans.panels import publish_grid
 from panelkit.sources.inputs import Inputs, locate, read_targets
 from panelkit.sources.outputs import JobOutput, replace_partitions
@@ -58,9 +61,10 @@ def merge_vital_events(
     """
     out = JobOutput(spark, "staged_panel", output)
     clean = read_stage(spark, stage or out.path(STAGE_NAME), STAGE_COLUMNS)
-    events = tally(read_sources(spark, inputs, VITAL_EVENTS, STAGED_BUILD, years))
-    panel = two_stage_panel(clean, events, read_targets(spark, inputs, states), years, fallback_ratio=fallback_ratio)
-    return publish_grid(out, materialize(panel))
+    clean = clean.withColumns({"source": F.lit(POPULATION), "amount": or_zero(F.col("population"))})
+    events = plain_sums(read_sources(spark, inputs, VITAL_EVENTS, STAGED_BUILD, years), VITAL_EVENTS)
+    grid = complete_grid(read_targets(spark, inputs, states), years, by_state_year(clean, [POPULATION]), events)
+    return publish_grid(out, materialize(gapless_panel(grid, SplitRule(fallback_ratio=fallback_ratio))))
 
 
 def staged_panel(
@@ -110,8 +114,9 @@ def _stage_population(
     spark: SparkSession, inputs: Inputs | str, path: str, states: Sequence[str] | None, years: range, fill_zero: bool
 ) -> DataFrame:
     def build() -> DataFrame:
-        tallies = tally(read_sources(spark, inputs, [POPULATION], STAGED_BUILD, years))
-        return population_grid(tallies, read_targets(spark, inputs, states), years, fill_zero=fill_zero)
+        sums = plain_sums(read_sources(spark, inputs, [POPULATION], STAGED_BUILD, years), [POPULATION])
+        grid = complete_grid(read_targets(spark, inputs, states), years, sums)
+        return population_panel(fill_population(grid) if fill_zero else grid)
 
     read = [POPULATION, "targets"] if states is None else [POPULATION]
     return run_stage(

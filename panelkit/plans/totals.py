@@ -19,7 +19,15 @@ from panelkit.sources.outputs import JobOutput
 from panelkit.sources.stages import run_stage
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.workspace import materialize
-from panelkit.vocabulary import CUBES, PANEL_YEARS, POPULATION, POPULATION_UNIT, ROW_COUNT_NAMES, STATE_YEAR, VITAL_EVENTS
+from panelkit.vocabulary import (
+    CUBES,
+    PANEL_YEARS,
+    POPULATION,
+    POPULATION_UNIT,
+    ROW_COUNT_NAMES,
+    STATE_YEAR,
+    VITAL_EVENTS,
+)
 
 
 def population_totals(

@@ -1,6 +1,13 @@
 """The declared schemas of the inputs that are read as streams or have fixed columns."""
 
-_EVENT_CUBE = {"state": "string", "date": "string", "sex": "string", "ethnicity": "string", "abs": "double", "district": "string"}
+_EVENT_CUBE = {
+    "state": "string",
+    "date": "string",
+    "sex": "string",
+    "ethnicity": "string",
+    "abs": "double",
+    "district": "string",
+}
 
 SCHEMAS = {
     "population": {

@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from panelkit.functions.exact import exact_sum, or_zero, to_amount
 from panelkit.layouts import PUBLISHED
 from panelkit.operators.allocation import SplitMode, allocated, is_reported_by_sex, split_totals
-from panelkit.operators.grid import in_years, per_sex, within_grid, year_list
+from panelkit.operators.cleaning import clean_labels, overall_rows
+from panelkit.operators.grid import complete_grid, in_years, per_sex, within_grid
 from panelkit.operators.reshape import union_all
 from panelkit.operators.roles import cube_rows
-from panelkit.operators.tally import by_state_year, clean_labels, figures, headline, overall_rows
+from panelkit.operators.tally import by_state_year, figures, headline
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.workspace import materialize
 from panelkit.streaming.runner import maintain, stream_table
-from panelkit.vocabulary import BIRTHS, DEATHS, KNOWN_SEXES, PANEL_KEY, PANEL_YEARS, POPULATION, SEXES, STATE_YEAR, VITAL_EVENTS
+from panelkit.vocabulary import (
+    BIRTHS,
+    DEATHS,
+    KNOWN_SEXES,
+    PANEL_KEY,
+    PANEL_YEARS,
+    POPULATION,
+    SEXES,
+    STATE_YEAR,
+    VITAL_EVENTS,
+)
 
 
 def stream_clean_population(
@@ -32,7 +43,7 @@ def stream_clean_population(
 ) -> DataFrame:
     """Keep the gapless population table current. It starts as a grid of zeros, for fixed states and years."""
     targets = read_targets(spark, inputs, states)
-    grid = targets.select("state", F.explode(year_list(years)).alias("year"))
+    grid = complete_grid(targets, years)
     zeros = per_sex(grid, lambda _: {"population": F.lit(0.0), "row_count": F.lit(0).cast("long")}, keep=STATE_YEAR)
     sums = (
         _keyed(_stream_rows(spark, inputs, [POPULATION], files_per_batch), SEXES)
@@ -65,14 +76,19 @@ def stream_birth_allocation(
     population = materialize(figures(read_sources(spark, inputs, [POPULATION]), [POPULATION]))
 
     def births(sex: str) -> dict[str, Column]:
-        return {"live_births": allocated(BIRTHS, sex, SplitMode.FILL).cast("double"), "is_estimate": ~is_reported_by_sex(BIRTHS)}
+        return {
+            "live_births": allocated(BIRTHS, sex, SplitMode.FILL).cast("double"),
+            "is_estimate": ~is_reported_by_sex(BIRTHS),
+        }
 
     def allocate(changed: DataFrame) -> DataFrame:
         weighed = changed.join(population, list(STATE_YEAR), "left")
         return per_sex(split_totals(weighed, [BIRTHS]), births, keep=STATE_YEAR)
 
     running = _running_figures(_stream_rows(spark, inputs, [BIRTHS], files_per_batch), [BIRTHS])
-    return maintain(JobOutput(spark, "stream_birth_allocation", output), running, PANEL_KEY, finish=allocate, every=every)
+    return maintain(
+        JobOutput(spark, "stream_birth_allocation", output), running, PANEL_KEY, finish=allocate, every=every
+    )
 
 
 def stream_natural_increase(
@@ -98,8 +114,12 @@ def stream_natural_increase(
     return maintain(JobOutput(spark, "stream_natural_increase", output), increase, STATE_YEAR, every=every)
 
 
-def _stream_rows(spark: SparkSession, inputs: Inputs | str, cubes: Sequence[str], files_per_batch: int | None) -> DataFrame:
-    return union_all(cube_rows(stream_table(spark, inputs, cube, files_per_batch), cube, PUBLISHED[cube]) for cube in cubes)
+def _stream_rows(
+    spark: SparkSession, inputs: Inputs | str, cubes: Sequence[str], files_per_batch: int | None
+) -> DataFrame:
+    return union_all(
+        cube_rows(stream_table(spark, inputs, cube, files_per_batch), cube, PUBLISHED[cube]) for cube in cubes
+    )
 
 
 def _keyed(rows: DataFrame, sexes: Sequence[str]) -> DataFrame:

@@ -42,7 +42,13 @@ def stream_revision_activity(
     """Count the revisions, withdrawals and unusable messages of each day of issue, every id once."""
     activity = (
         clean_revisions(stream_table(spark, inputs, "revisions", files_per_batch))
-        .select("revision_id", F.col("source").alias("dataset"), F.to_date("issued_at").alias("issue_day"), "withdrawn", "is_usable")
+        .select(
+            "revision_id",
+            F.col("source").alias("dataset"),
+            F.to_date("issued_at").alias("issue_day"),
+            "withdrawn",
+            "is_usable",
+        )
         .dropDuplicates(["revision_id"])
         .groupBy("dataset", "issue_day")
         .agg(
@@ -51,7 +57,9 @@ def stream_revision_activity(
             F.count_if(~F.col("is_usable")).alias("unusable"),
         )
     )
-    return maintain(JobOutput(spark, "stream_revision_activity", output), activity, ["dataset", "issue_day"], every=every)
+    return maintain(
+        JobOutput(spark, "stream_revision_activity", output), activity, ["dataset", "issue_day"], every=every
+    )
 
 
 def stream_delivery_register(
@@ -71,11 +79,17 @@ def stream_delivery_register(
     deliveries = stream_table(spark, inputs, "deliveries", files_per_batch)
     register = (
         parse_files(deliveries.withColumn("checksum", F.sha2("content", 256)))
-        .select(*keys, F.struct("received_at", "file_id").alias("arrival"), F.array_size("records").cast("long").alias("records"))
+        .select(
+            *keys,
+            F.struct("received_at", "file_id").alias("arrival"),
+            F.array_size("records").cast("long").alias("records"),
+        )
         .groupBy(*keys)
         .agg(F.min("arrival").alias("first"), F.count("*").alias("copies"), F.max("records").alias("records"))
         .select(
-            "first.file_id", "dataset", "first.received_at", "copies", F.isnotnull("records").alias("is_sound"), "records", "checksum"
+            "first.file_id", "dataset", "first.received_at", "copies", F.isnotnull("records").alias(
+                "is_sound"
+            ), "records", "checksum"
         )
     )
     return maintain(JobOutput(spark, "stream_delivery_register", output), register, keys, every=every).drop("checksum")

@@ -18,9 +18,6 @@ KNOWN_SEXES = (MALE, FEMALE, BOTH)
 # The label of a subtotal over all ages or all ethnic groups.
 OVERALL = "overall"
 
-# The dimensions in which a cube has subtotals, and the clean label of the subtotal in each.
-TOTAL_LABELS = {"sex": BOTH, "age": OVERALL, "ethnicity": OVERALL}
-
 # The "state" under which the enrolment table reports its national totals.
 NATION = "Federation"
 

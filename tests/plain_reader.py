@@ -82,7 +82,9 @@ def clean_sex(label: str | None) -> str | None:
     if label is None:
         return None
     patterns = {"Male": "male|m|lelaki|l", "Female": "female|f|perempuan|p", "Both": "(?s).*(both|total).*"}
-    return next((sex for sex, pattern in patterns.items() if re.fullmatch(pattern, fold(label))), capitalise(fold(label)))
+    return next(
+        (sex for sex, pattern in patterns.items() if re.fullmatch(pattern, fold(label))), capitalise(fold(label))
+    )
 
 
 @dataclass
@@ -159,7 +161,12 @@ class File:
 
     def student_roles(self) -> dict[str, int] | None:
         """None if two columns fit one role."""
-        patterns = {"year": ".*year.*", "sex": "sex|gender", "state": ".*state.*", "students": ".*(student|number|count|value).*"}
+        patterns = {
+            "year": ".*year.*",
+            "sex": "sex|gender",
+            "state": ".*state.*",
+            "students": ".*(student|number|count|value).*",
+        }
         roles = [
             next((role for role, pattern in patterns.items() if re.fullmatch(pattern, name.lower(), re.DOTALL)), None)
             for name in self.header
@@ -177,7 +184,12 @@ class File:
         if not self.is_sound:
             return "broken"
         if self.dataset != "students":
-            found = ["state" in self.header, self.year_column()[0] != "none", "sex" in self.header, self.count_column()[0] != "none"]
+            found = [
+                "state" in self.header,
+                self.year_column()[0] != "none",
+                "sex" in self.header,
+                self.count_column()[0] != "none",
+            ]
         elif (roles := self.student_roles()) is None:
             return "ambiguous"
         else:
