@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # Six places is the scale that Spark never reduces when a decimal result outgrows 38 digits.
 AMOUNT = "decimal(38,6)"
 _MILLION = 1_000_000
+_BILLION = 1_000_000_000
 
 
 def to_amount(value: Column) -> Column:
@@ -31,7 +32,7 @@ def or_zero(amount: Column) -> Column:
 def to_parts(value: Column) -> tuple[Column, Column]:
     """A double's whole part and its millionths. Summing these two longs is far faster than summing decimals."""
     whole = value.cast("long")
-    millionths = F.when(F.abs(value) < 1e9, F.rint((value - whole) * _MILLION).cast("long")).otherwise(
+    millionths = F.when(F.abs(value) < _BILLION, F.rint((value - whole) * _MILLION).cast("long")).otherwise(
         ((to_amount(value) - whole) * _MILLION).cast("long")
     )
     return whole, millionths
@@ -65,6 +66,16 @@ def divide_half_even(dividend: Column, divisor: Column) -> Column:
     return quotient + F.when(goes_outward, F.signum(remainder).cast("long")).otherwise(0)
 
 
+def share_half_even(total: Column, part: Column, whole: Column) -> Column:
+    """``total * part / whole`` rounded half to even, for whole numbers ``part`` and ``whole`` > 0.
+
+    The product can outgrow a decimal, so the high and the low digits of ``part`` are divided in turn.
+    """
+    high, low = divide(part, F.lit(_BILLION))
+    billions, rest = divide(total * high, whole)
+    return billions * _BILLION + divide_half_even(rest * _BILLION + total * low, whole)
+
+
 def ratio_order(numerator: Column, denominator: Column) -> Column:
     """A key that sorts ratios of amounts as exact fractions would; ``denominator`` > 0.
 

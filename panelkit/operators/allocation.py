@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import divide, divide_half_even, in_millionths, or_zero, to_amount
+from panelkit.functions.exact import divide, in_millionths, or_zero, share_half_even, to_amount
 from panelkit.operators.hot_keys import number_within, with_group_aggregates
 from panelkit.operators.tally import amount, amount_name
 from panelkit.vocabulary import BOTH, FALLBACK_SEX_RATIO, FEMALE, MALE, POPULATION, SEXES
@@ -76,7 +76,7 @@ def split_totals(table: DataFrame, sources: Sequence[str], rule: SplitRule = Spl
         total = or_zero(amount(source, BOTH))
         rest = total - portion(source, MALE)
         males[_portion_name(source, MALE)] = to_amount(
-            divide_half_even(total * F.col("share_part"), F.col("share_whole"))
+            share_half_even(total, F.col("share_part"), F.col("share_whole"))
         )
         females[_portion_name(source, FEMALE)] = to_amount(rest.cast("long")) if rule.whole_rest else rest
     return with_male_share(table, rule).withColumns(males).withColumns(females)

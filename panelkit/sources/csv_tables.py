@@ -3,6 +3,7 @@
 For many small files that each have a layout of their own, see :mod:`panelkit.sources.deliveries`.
 """
 
+import csv
 from functools import reduce
 from urllib.parse import unquote
 
@@ -17,6 +18,7 @@ from panelkit.functions.csv_text import LATIN_1, UTF_8, null_if_missing
 UNTYPED = "untyped"
 
 _CHECKSUM_RANGE = 2**32
+_MAX_HEADER_LINES = 1000
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -76,10 +78,7 @@ def _group_by_dialect(spark: SparkSession, path: str) -> list[Row]:
 def _read_alike(spark: SparkSession, group: Row) -> tuple[list[str], DataFrame]:
     """The header and the records of files of one dialect. A record longer than the header stops the job."""
     paths = [_literal_path(uri) for uri in group.files]
-    first_record = _reader(spark, group.encoding, group.multiline).csv(paths[0]).first()
-    if first_record is None:
-        raise InputError(f"{paths[0]} has no header")
-    header = [name or "" for name in first_record]
+    header = _read_header(spark, paths[0], group.encoding)
     schema = _text_schema(len(header) + 1)
     records = _reader(spark, group.encoding, group.multiline).csv(paths, schema, header=True)
     surplus = records[len(header)]
@@ -87,6 +86,12 @@ def _read_alike(spark: SparkSession, group: Row) -> tuple[list[str], DataFrame]:
     return header, records.where(F.assert_true(surplus.isNull(), complaint).isNull()).drop(surplus)
 
 
+def _read_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
+    """A file's column names as spelled. Spark's reader would rename those that differ only in case."""
+    lines = spark.read.text(path).where("value != ''").select(F.col("value").cast("binary")).head(_MAX_HEADER_LINES)
+    return next(csv.reader(line.decode(encoding) + "\n" for (line,) in lines))
+
+
 def _reader(spark: SparkSession, encoding: str, multiline: bool) -> DataFrameReader:
     return spark.read.options(encoding=encoding, multiLine=multiline, escape='"')
 
