@@ -38,6 +38,11 @@ def to_number(text: Column) -> Column:
     return F.get(F.array_remove(F.array_remove(parsed, float("inf")), float("-inf")), 0)
 
 
+def is_readable(text: Column) -> Column:
+    """Whether the text is a number or null, as every field of a numeric column is."""
+    return text.isNull() | to_number(text).isNotNull()
+
+
 def to_integer(text: Column) -> Column:
     """A 64-bit integer written in digits with an optional sign."""
     return _matching(text, _INTEGER).try_cast("long")

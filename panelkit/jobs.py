@@ -9,13 +9,21 @@ from panelkit.plans.exports import cube_csv_round_trip, ordered_population_expor
 from panelkit.plans.file_checks import (
     count_column_detection,
     count_rule_conflicts,
+    delivery_overlaps,
     delivery_validation,
     file_column_types,
     file_records,
     file_transcoding,
     year_column_detection,
 )
-from panelkit.plans.indicators import age_structure, cohort_enrolment, ethnicity_panel, panel_rollup, sex_gap_indicators
+from panelkit.plans.indicators import (
+    age_structure,
+    cohort_enrolment,
+    district_vital_rates,
+    ethnicity_panel,
+    panel_rollup,
+    sex_gap_indicators,
+)
 from panelkit.plans.ingest import cube_file_ingest, delivered_student_panel, student_file_ingest
 from panelkit.plans.labels import (
     alias_chain_resolution,
@@ -41,7 +49,7 @@ from panelkit.plans.panels import (
     student_panel,
 )
 from panelkit.plans.repairs import cube_rebuild, population_interpolation, raked_population
-from panelkit.plans.revisions import revised_rates_refresh, revision_history, revision_upsert
+from panelkit.plans.revisions import revised_rates_refresh, revision_history, revision_impact, revision_upsert
 from panelkit.plans.source_checks import (
     approx_distinct_keys,
     cube_row_validation,
@@ -50,7 +58,13 @@ from panelkit.plans.source_checks import (
     source_profile,
     subtotal_mismatches,
 )
-from panelkit.plans.splits import allocation_modes, both_totals_split, district_student_allocation, sex_weights
+from panelkit.plans.splits import (
+    allocation_modes,
+    both_totals_split,
+    district_student_allocation,
+    sex_weights,
+    split_backtest,
+)
 from panelkit.plans.staged import clean_population, merge_vital_events, staged_panel, staged_source_sums
 from panelkit.plans.totals import corrected_vital_rates, merge_fanout, population_totals, vital_rates
 from panelkit.plans.trends import (
@@ -88,8 +102,10 @@ __all__ = [
     "cube_row_validation",
     "death_count_imputation",
     "delivered_student_panel",
+    "delivery_overlaps",
     "delivery_validation",
     "district_student_allocation",
+    "district_vital_rates",
     "dropped_rows_report",
     "ethnicity_panel",
     "file_column_types",
@@ -116,12 +132,14 @@ __all__ = [
     "repeated_cells",
     "revised_rates_refresh",
     "revision_history",
+    "revision_impact",
     "revision_upsert",
     "rolling_vital_rates",
     "sex_gap_indicators",
     "sex_label_map",
     "sex_weights",
     "source_profile",
+    "split_backtest",
     "staged_panel",
     "staged_source_sums",
     "state_coverage",

@@ -11,10 +11,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions.file_roles import is_count_name, name_at, year_rule
 from panelkit.functions.labels import known_sex
 from panelkit.functions.parsing import to_number, year_of
 from panelkit.layouts import BY_CONTENT, LOOSE
-from panelkit.operators.delivered_files import ACCEPTED, assess_files, file_columns, name_at
+from panelkit.operators.delivered_files import ACCEPTED, assess_files, file_columns, role_place
 from panelkit.operators.reshape import with_costly_columns
 from panelkit.sources.deliveries import read_deliveries
 from panelkit.sources.inputs import Inputs
@@ -22,7 +23,8 @@ from panelkit.sources.outputs import JobOutput
 from panelkit.sources.workspace import materialize_counting
 from panelkit.vocabulary import OVERALL, STUDENTS
 
-ROLES = ("other", "state", "year", "sex", "count")
+OTHER = "other"
+ROLES = (OTHER, "state", "year", "sex", "count")
 
 # One in this many known files is kept out of the fit, to measure the model on.
 HELD_OUT_EVERY = 5
@@ -65,7 +67,7 @@ def describe_columns(deliveries: DataFrame) -> DataFrame:
     columns = file_columns(files).withColumn("known_role", F.when(F.col("status") == ACCEPTED, _known_role()))
     columns = columns.where((F.col("status") != ACCEPTED) | F.col("known_role").isNotNull())
     columns = with_costly_columns(columns, entries=F.array_distinct(F.array_compact("fields")))
-    columns = with_costly_columns(columns, numbers=F.transform("entries", lambda text: to_number(text)))
+    columns = with_costly_columns(columns, numbers=F.transform("entries", to_number))
     return columns.select(
         "file_id",
         "status",
@@ -77,27 +79,19 @@ def describe_columns(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _count_names() -> list[str]:
-    return sorted({name for layout in LOOSE.values() for name in layout.count_names})
-
-
 def _is_known_by_name() -> Column:
     """Whether names settled all roles of a file. The rules that go by content are often wrong."""
-    count_name = name_at(F.col("roles.amount"))
-    is_named = F.when(F.col("dataset") == STUDENTS, count_name.isNotNull()).otherwise(count_name.isin(_count_names()))
-    return is_named & (F.col("year_choice.rule") != BY_CONTENT) & (F.size("records") > 0)
+    count_name = name_at(role_place("count"))
+    is_named = F.when(F.col("dataset") == STUDENTS, count_name.isNotNull()).otherwise(is_count_name(count_name, LOOSE))
+    return is_named & (year_rule(role_place("year")) != BY_CONTENT) & (F.size("records") > 0)
 
 
 def _known_role() -> Column:
     """A column's role under the rules; null for a second year or count column, which merely lost to the first."""
-    place, name = F.col("place"), F.col("column_name")
-    return (
-        F.when(place == F.col("roles.state"), "state")
-        .when(place == F.col("year_choice.place"), "year")
-        .when(place == F.col("roles.sex"), "sex")
-        .when(place == F.col("roles.amount"), "count")
-        .when(~F.lower(name).contains("year") & ~name.isin(_count_names()), "other")
-    )
+    name = F.col("column_name")
+    is_runner_up = F.lower(name).contains("year") | is_count_name(name, LOOSE).eqNullSafe(True)
+    chosen = (F.when(F.col("place") == role_place(role), role) for role in ROLES if role != OTHER)
+    return F.coalesce(*chosen, F.when(~is_runner_up, OTHER))
 
 
 def _features() -> list[Column]:
@@ -136,7 +130,7 @@ def _propose(columns: DataFrame) -> DataFrame:
         "status",
         "column_no",
         "column_name",
-        F.when(wins, likeliest).otherwise(ROLES[0]).alias("proposed_role"),
-        F.when(wins, F.array_max("odds")).otherwise(F.get("odds", 0)).alias("confidence"),
+        F.when(wins, likeliest).otherwise(OTHER).alias("proposed_role"),
+        F.when(wins, F.array_max("odds")).otherwise(F.get("odds", ROLES.index(OTHER))).alias("confidence"),
         "known_role",
     )

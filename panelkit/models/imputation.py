@@ -43,12 +43,16 @@ def death_count_imputation(spark: SparkSession, inputs: Inputs | str, output: st
     """
     table, summary = materialize_counting(
         _features(read_sources(spark, inputs, [POPULATION, DEATHS])),
-        examples=F.count("log_rate"),
+        highest=F.max("log_rate"),
         flat_rate=guarded_rate(F.sum("known_deaths"), F.sum(F.when(F.isnotnull("known_deaths"), F.col("population")))),
         **{name: F.avg(name) for name in FEATURES},
     )
     centred = [F.coalesce(F.col(name) - round(summary[name] or 0, _PLACES), F.lit(0.0)) for name in FEATURES]
-    general = _regression(table, centred) if summary["examples"] else F.lit(log(DEFAULT_DEATH_RATE))
+    if summary["highest"] is None:
+        general = F.lit(log(DEFAULT_DEATH_RATE))
+    else:
+        # A trend carried to a far-off year must not outrun every rate that was ever seen.
+        general = F.least(_regression(table, centred), F.lit(summary["highest"]))
     residual = F.col("log_rate") - general
     local = F.coalesce(_nearby_median(residual), F.median(residual).over(Window.partitionBy("state")), F.lit(0.0))
     predictions, errors = materialize_counting(

@@ -23,11 +23,11 @@ def in_years(years: range) -> Column:
 def complete_grid(targets: DataFrame, years: range, *tables: DataFrame) -> DataFrame:
     """Exactly one row per target state and year, with its ``list_order`` and the columns of ``tables`` or nulls.
 
-    Each table has at most one row per state and year.
+    Each table has at most one row per state and year, and is joined in the partitions that it was summed in.
     """
     grid = targets.withColumn("year", F.explode(F.sequence(*map(F.lit, _ends(years)))))
     for table in tables:
-        grid = grid.join(table.where(in_years(years)), list(STATE_YEAR), "left")
+        grid = grid.join(table.where(in_years(years)).hint("merge"), list(STATE_YEAR), "left")
     return grid
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
 
 from panelkit.errors import InputError
-from panelkit.functions.parsing import FOUR_DIGITS, finite, to_integer, to_number, to_year
+from panelkit.functions.parsing import FOUR_DIGITS, finite, is_readable, to_integer, to_number, to_year
 from panelkit.layouts import BY_CONTENT, BY_DATE, BY_NAME, BY_YEAR, STUDENT_ROLES, Layout
 from panelkit.sources.csv_tables import UNTYPED
 from panelkit.vocabulary import BOTH, OVERALL, STUDENTS
@@ -209,4 +209,4 @@ def _has_four_digits(text: Column) -> Column:
 
 
 def _is_numeric(text: Column) -> Column:
-    return F.bool_and(text.isNull() | to_number(text).isNotNull())
+    return F.bool_and(is_readable(text))

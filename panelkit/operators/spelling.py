@@ -1,95 +1,115 @@
-"""Find all pairs of names within two edits of each other, without comparing every pair.
-
-Each name gives *signatures*, chosen so that two names within two edits are sure to share one. The
-names are joined on their signatures, and only the pairs that meet are measured.
-
-* A short name's signatures are all that remains of it after deleting up to two characters. Names that
-  share one differ in at most four places, however much text they have in common with other names.
-* A long name has too many of those. It is cut into pieces, of which two edits can damage only two,
-  and its signatures are what remains after leaving out any two pieces.
+"""Find the nearest name within two edits, exactly, without ever forming pairs of names.
+
+1. *Narrow.* A name is cut into pieces, of which two edits can damage only two. Leaving any two out gives a
+   *context* that a near name must share, and a short *residue* that holds the edits. Contexts that occur
+   on one side only are dropped.
+2. *Match.* A wanted residue is edited in every way up to twice, with a wildcard for each new character,
+   and a candidate's residue has up to two characters masked by the wildcard. Equal patterns prove the
+   distance. So only the best candidate of each pattern need be kept, however many names look alike.
 """
 
-from itertools import combinations
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.sources.workspace import materialize
+
 MAX_EDITS = 2
-LONGEST_SHORT_NAME = 40
-PIECES = 8
 
+# Names are compared in lower case, which leaves the capitals free as marks. The joint between the two
+# pieces of a residue is too long for two edits to remove, so no character can pass from one to the other.
+_WILDCARD = "X"
+_JOINT = "ABC"
 
-def near_pairs(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The distinct pairs of a ``name`` in ``wanted`` and a ``candidate`` within two edits, with their ``distance``.
+# What each kind of edit puts in, and how many characters it takes out.
+_INSERT, _DELETE, _REPLACE = (_WILDCARD, 0), ("", 1), (_WILDCARD, 1)
 
-    An edit inserts, deletes or replaces one code point. Case is ignored. Both tables hold each name once.
-    """
-    wanted = wanted.select("name", F.lower("name").alias("text"))
-    is_short = F.length("text") <= LONGEST_SHORT_NAME
-    wanted_signatures = _deletion_signatures(wanted.where(is_short), "name").union(
-        _piece_signatures(wanted.where(~is_short).withColumn("cut_for", F.length("text")), "name", shifts=[0])
-    )
 
-    # A candidate is looked at once for each length of wanted name that is within its reach.
-    lengths = wanted.select(F.length("text").alias("cut_for")).distinct()
-    reach = F.sequence(F.length("text") - MAX_EDITS, F.length("text") + MAX_EDITS)
-    candidates = (
-        candidates.select("candidate", F.lower("candidate").alias("text"))
-        .withColumn("cut_for", F.explode(reach))
-        .join(lengths, "cut_for", "left_semi")
-    )
-    for_short = F.col("cut_for") <= LONGEST_SHORT_NAME
-    candidate_signatures = _deletion_signatures(candidates.where(for_short).drop("cut_for").distinct(), "candidate").union(
-        _piece_signatures(candidates.where(~for_short), "candidate", shifts=list(range(-MAX_EDITS, MAX_EDITS + 1)))
-    )
+def nearest_names(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each ``name`` in ``wanted`` that has one, the nearest ``candidate`` within two edits and its ``distance``.
 
-    distance = F.levenshtein(F.lower("name"), F.lower("candidate"), MAX_EDITS)
+    An edit inserts, deletes or replaces one code point; case is ignored. Of equally near candidates, the
+    one with the greatest ``weight`` wins, and then the first.
+    """
+    wanted = wanted.select("name", F.lower("name").alias("text")).withColumn("size", F.length("text"))
+    wanted_cuts = _cuts(wanted.withColumn("shift", F.lit(0)), "name")
+    candidate_cuts = _cuts(_alignments(candidates, wanted.select("size").distinct()), "standing")
+    shared = materialize(wanted_cuts.select("context").intersect(candidate_cuts.select("context").distinct()))
+    best = (
+        _patterns(candidate_cuts.join(shared, "context", "left_semi"), [_REPLACE])
+        .groupBy("context", "pattern")
+        .agg(F.min("standing").alias("standing"))
+    )
     return (
-        candidate_signatures.join(wanted_signatures.hint("merge"), "signature")
-        .select("name", "candidate", distance.alias("distance"))
-        .where("distance >= 0")
-        .distinct()
+        _patterns(wanted_cuts.join(shared, "context", "left_semi"), [_INSERT, _DELETE, _REPLACE])
+        .join(best.hint("merge"), ["context", "pattern"])
+        .groupBy("name")
+        .agg(F.min(F.struct("edits", "standing")).alias("nearest"))
+        .select("name", "nearest.standing.candidate", F.col("nearest.edits").alias("distance"))
     )
 
 
-def _deletion_signatures(names: DataFrame, name: str) -> DataFrame:
-    """A signature for every two places of the text. The two places past its end delete nothing."""
-    last_place = F.length("text") + 1
-    first, second = F.col("first"), F.col("second")
+def _alignments(candidates: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each candidate once for every ``size`` of wanted name in reach and every ``shift`` that edits can cause."""
+    changes = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
+    standing = F.struct((-F.col("weight")).alias("rarity"), "candidate")
     return (
-        names.withColumn("first", F.explode(F.sequence(F.lit(0), last_place - 1)))
-        .withColumn("second", F.explode(F.sequence(first + 1, last_place)))
-        .select(name, F.xxhash64(_without((first, first + 1), (second, second + 1))).alias("signature"))
+        candidates.select(standing.alias("standing"), F.lower("candidate").alias("text"), changes.alias("growth"))
+        .withColumn("size", F.length("text") - F.col("growth"))
+        .join(materialize(sizes), "size", "left_semi")
+        .withColumn("shift", changes)
+        .where(F.abs("shift") + F.abs(F.col("growth") - F.col("shift")) <= MAX_EDITS)
     )
 
 
-def _piece_signatures(names: DataFrame, name: str, shifts: list[int]) -> DataFrame:
-    """A signature for every two pieces of the text, cut as a text of length ``cut_for`` would be.
+def _cuts(texts: DataFrame, owner: str) -> DataFrame:
+    """The ``context`` and ``residue`` for every two pieces of a text, cut as one of length ``size`` would be.
 
-    The first piece left out is longer by one of ``shifts``, and the second makes up the difference in length.
+    The first piece left out is longer by ``shift``, and the second makes up the difference in length. With
+    about the square root of the length in pieces, neither contexts nor residues grow fast in a long name.
     """
-    choices = F.lit([list(pair) for pair in combinations(range(PIECES), 2)])
-    pieces, shift, growth = F.col("pieces"), F.col("shift"), F.length("text") - F.col("cut_for")
+    text, size, shift = F.col("text"), F.col("size"), F.col("shift")
+    pieces, first, second = F.col("pieces"), F.col("first"), F.col("second")
 
     def start(piece: Column) -> Column:
-        return F.floor(piece * F.col("cut_for") / PIECES).cast("int")
+        return F.floor(piece * size / pieces).cast("int")
 
-    rest = _without(
-        (start(pieces[0]), start(pieces[0] + 1) + shift), (start(pieces[1]) + shift, start(pieces[1] + 1) + growth)
-    )
+    growth = F.length(text) - size
+    edges = [F.lit(0), start(first), start(first + 1) + shift, start(second) + shift, start(second + 1) + growth]
+    spans = list(pairwise([*edges, F.length(text)]))
+    head, first_piece, middle, second_piece, tail = (F.substr(text, begin + 1, end - begin) for begin, end in spans)
     return (
-        names.withColumn("shift", F.explode(F.lit(shifts)))
-        .where(F.abs(shift) + F.abs(growth - shift) <= MAX_EDITS)
-        .withColumn("pieces", F.explode(choices))
-        .select(name, F.xxhash64("cut_for", pieces, rest).alias("signature"))
+        texts.hint("rebalance", owner)
+        .withColumn("pieces", F.floor(F.sqrt(size)) + 2)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), pieces - 2)))
+        .withColumn("second", F.explode(F.sequence(first + 1, pieces - 1)))
+        .where(F.least(*(end - begin for begin, end in spans)) >= 0)
+        .select(
+            owner,
+            F.xxhash64(size, first, second, head, middle, tail).alias("context"),
+            F.concat(first_piece, F.lit(_JOINT), second_piece).alias("residue"),
+        )
     )
 
 
-def _without(first: tuple[Column, Column], second: tuple[Column, Column]) -> Column:
-    """The text less two spans, each given by its start and its end, counted from 0 and the end not included."""
-    text = F.col("text")
-    return F.concat(
-        F.substr(text, F.lit(1), first[0]),
-        F.substr(text, first[1] + 1, second[0] - first[1]),
-        F.substr(text, second[1] + 1),
-    )
+def _patterns(cuts: DataFrame, kinds: Sequence[tuple[str, int]]) -> DataFrame:
+    """Every ``pattern`` that up to two edits of these kinds make of a residue, and the number of ``edits``."""
+    pattern, edits = F.col("pattern"), F.col("edits")
+
+    def outcome(text: Column, count: Column, place: Column) -> Column:
+        return F.struct(text.alias("pattern"), count.alias("edits"), place.alias("place"))
+
+    def edited(put_in: str, taken_out: int) -> Column:
+        """One more edit, at or after the place of the last."""
+        last_place = F.length(pattern) + 1 - taken_out
+        places = F.when(F.col("place") <= last_place, F.sequence(F.col("place"), last_place)).otherwise(F.array())
+        return F.transform(places, lambda at: outcome(F.overlay(pattern, F.lit(put_in), at, taken_out), edits + 1, at))
+
+    kept = [name for name in cuts.columns if name != "residue"]
+    patterns = cuts.select(*kept, F.col("residue").alias("pattern"), F.lit(0).alias("edits"), F.lit(1).alias("place"))
+    left_alone = F.array(outcome(pattern, edits, F.lit(None)))
+    for _ in range(MAX_EDITS):
+        patterns = patterns.select(*kept, F.inline(F.concat(left_alone, *(edited(*kind) for kind in kinds))))
+    return patterns.drop("place")

@@ -4,29 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.csv_text import LATIN_1, UTF_8, decoded, is_utf8, starts_with_mark
-from panelkit.functions.parsing import to_integer, to_number, to_year, year_of
+from panelkit.functions.exact import AMOUNT, or_zero, to_amount
+from panelkit.functions.file_roles import count_place, field, fields_at, is_count_name, name_at, year_place, year_rule
+from panelkit.functions.parsing import is_readable, to_integer, to_number, to_year, year_of
 from panelkit.layouts import BY_DATE, LOOSE, ONE_RUN_BUILD, STAGED_BUILD
 from panelkit.operators.delivered_files import (
     ACCEPTED,
     assess_files,
-    by_dataset,
-    count_choice,
-    field,
-    fields_at,
     file_columns,
-    is_readable,
-    name_at,
     parse_files,
     sound_files,
+    unpack_files,
     verdict,
-    year_choice,
 )
 from panelkit.operators.reshape import with_costly_columns
+from panelkit.operators.tally import tally
 from panelkit.sources.deliveries import read_deliveries
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.workspace import materialize
-from panelkit.vocabulary import CUBES, VITAL_EVENTS
+from panelkit.vocabulary import CUBES, STATE_YEAR, VITAL_EVENTS
 
 
 def file_transcoding(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
@@ -82,16 +79,16 @@ def file_column_types(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
 def year_column_detection(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the column that gives the year in each sound cube file, and the years that it holds."""
-    choice = F.col("choice")
-    years = F.when(choice.rule == BY_DATE, F.transform(fields_at(choice.place), year_of)).otherwise(
-        F.transform(F.transform(fields_at(choice.place), to_number), to_year)
-    )
-    files = with_costly_columns(_sound_files(spark, inputs, CUBES), choice=by_dataset(LOOSE, year_choice))
-    return with_costly_columns(files, years=years).select(
+    place = F.col("place")
+    from_dates = F.transform(fields_at(place), year_of)
+    from_numbers = F.transform(_numbers_at(place), to_year)
+    files = with_costly_columns(_sound_files(spark, inputs, CUBES), place=year_place())
+    files = with_costly_columns(files, years=F.when(year_rule(place) == BY_DATE, from_dates).otherwise(from_numbers))
+    return files.select(
         "file_id",
-        F.coalesce(choice.rule, F.lit("none")).alias("found_by"),
-        name_at(choice.place).alias("year_column"),
-        _filled("years").alias("dated_records"),
+        F.coalesce(year_rule(place), F.lit("none")).alias("found_by"),
+        name_at(place).alias("year_column"),
+        or_zero(_filled("years")).alias("dated_records"),
         F.array_min("years").alias("first_year"),
         F.array_max("years").alias("last_year"),
     )
@@ -99,15 +96,16 @@ def year_column_detection(spark: SparkSession, inputs: Inputs | str) -> DataFram
 
 def count_column_detection(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the count column of each sound cube file, and show how much of it is readable."""
-    choice = F.col("choice")
-    files = with_costly_columns(_sound_files(spark, inputs, CUBES), choice=by_dataset(LOOSE, count_choice))
-    return with_costly_columns(files, numbers=_numbers_at(choice.place)).select(
+    place = F.col("place")
+    found_by = F.when(place.isNull(), "none").when(is_count_name(name_at(place), LOOSE), "name").otherwise("type")
+    files = with_costly_columns(_sound_files(spark, inputs, CUBES), place=count_place(LOOSE))
+    return with_costly_columns(files, numbers=_numbers_at(place)).select(
         "file_id",
-        F.coalesce(choice.rule, F.lit("none")).alias("found_by"),
-        name_at(choice.place).alias("count_column"),
+        found_by.alias("found_by"),
+        name_at(place).alias("count_column"),
         _filled("numbers").alias("number_fields"),
-        (_filled(fields_at(choice.place)) - _filled("numbers")).alias("junk_fields"),
-        _total("numbers").alias("total"),
+        (_filled(fields_at(place)) - _filled("numbers")).alias("junk_fields"),
+        _total(F.col("numbers")).alias("total"),
     )
 
 
@@ -116,8 +114,8 @@ def count_rule_conflicts(spark: SparkSession, inputs: Inputs | str) -> DataFrame
     one_run, staged = F.col("one_run"), F.col("staged")
     files = with_costly_columns(
         _sound_files(spark, inputs, VITAL_EVENTS).where(F.size("records") > 0),
-        one_run=by_dataset(ONE_RUN_BUILD, count_choice).place,
-        staged=by_dataset(STAGED_BUILD, count_choice).place,
+        one_run=count_place(ONE_RUN_BUILD),
+        staged=count_place(STAGED_BUILD),
     )
     return files.where(~name_at(one_run).eqNullSafe(name_at(staged))).select(
         "file_id",
@@ -136,6 +134,32 @@ def delivery_validation(spark: SparkSession, inputs: Inputs | str, output: str |
     return verdicts.select("file_id", "status", records.alias("records"))
 
 
+def delivery_overlaps(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Find the states and years that several accepted files of one dataset cover, and that a panel would add up.
+
+    ``surplus`` is what the files other than the latest contribute. ``is_conflict`` tells files with
+    different sums from a file that was merely sent again.
+    """
+    rows = unpack_files(assess_files(read_deliveries(spark, inputs)))
+    file_sums = (
+        tally(rows, STATE_YEAR, flags=["file_id", "received_at"])
+        .groupBy(F.col("source").alias("dataset"), *STATE_YEAR, "file_id", "received_at")
+        .agg(F.sum("amount").alias("total"))
+    )
+    latest = F.max(F.struct("received_at", "file_id", "total"))
+    return (
+        file_sums.groupBy("dataset", *STATE_YEAR)
+        .agg(
+            F.count("*").alias("files"),
+            latest.file_id.alias("latest_file_id"),
+            latest.total.cast("double").alias("latest_total"),
+            (F.sum("total") - latest.total).cast("double").alias("surplus"),
+            (F.min("total") != F.max("total")).alias("is_conflict"),
+        )
+        .where("files > 1")
+    )
+
+
 def _sound_files(spark: SparkSession, inputs: Inputs | str, datasets: tuple[str, ...]) -> DataFrame:
     return sound_files(read_deliveries(spark, inputs).where(F.col("dataset").isin(*datasets)))
 
@@ -148,5 +172,8 @@ def _filled(values: Column | str) -> Column:
     return F.array_size(F.array_compact(values)).cast("long")
 
 
-def _total(numbers: Column | str) -> Column:
-    return F.aggregate(F.array_compact(numbers), F.lit(0.0), lambda total, number: total + number)
+def _total(numbers: Column) -> Column:
+    """The sum of an array, skipping nulls: exact, unless a number is too large for a decimal."""
+    numbers = F.array_compact(numbers)
+    exact = F.aggregate(numbers, to_amount(F.lit(0)), lambda total, number: F.try_add(total, number.try_cast(AMOUNT)))
+    return F.coalesce(exact.cast("double"), F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.rates import guarded_rate, rate, vital_measures
 from panelkit.operators.ages import AGE_GROUPS, figures_with_ages
 from panelkit.operators.allocation import is_reported_by_sex
-from panelkit.operators.cleaning import slice_detail, slice_totals
+from panelkit.operators.cleaning import overall_rows, slice_detail, slice_totals
 from panelkit.operators.grid import per_sex, within_grid
 from panelkit.operators.reshape import unfold
 from panelkit.operators.series import full_years
@@ -59,10 +59,12 @@ def panel_rollup(
 def ethnicity_panel(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Build the panel by ethnic group instead of by sex, with true birth and death rates."""
     rows = slice_totals(read_sources(spark, inputs, CUBES).where("value IS NOT NULL"), age=OVERALL)
-    keys = [*STATE_YEAR, "ethnicity"]
-    table = plain_sums(slice_detail(rows, "ethnicity"), CUBES, labels=keys)
-    amounts = table.select(*keys, *(headline(cube).alias(cube) for cube in CUBES)).dropna(how="all", subset=list(CUBES))
-    return amounts.select(*keys, *vital_measures(*map(F.col, CUBES)))
+    return _rates_by(slice_detail(rows, "ethnicity"), "ethnicity")
+
+
+def district_vital_rates(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Give true birth and death rates for each district that sends cubes of its own."""
+    return _rates_by(overall_rows(read_sources(spark, inputs, CUBES).where("district != ''")), "district")
 
 
 def sex_gap_indicators(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
@@ -123,3 +125,10 @@ def cohort_enrolment(spark: SparkSession, inputs: Inputs | str, *, nation: str =
         born.cast("double"),
         F.when(F.col("cohort_years") == len(PRIMARY_AGES), guarded_rate(pupils, born)).alias("enrolment_ratio"),
     )
+
+
+def _rates_by(rows: DataFrame, label: str) -> DataFrame:
+    """Headlines and rates for every state, year and ``label`` that has a headline in any cube."""
+    keys = [*STATE_YEAR, label]
+    amounts = plain_sums(rows, CUBES, labels=keys).select(*keys, *(headline(cube).alias(cube) for cube in CUBES))
+    return amounts.dropna(how="all", subset=list(CUBES)).select(*keys, *vital_measures(*map(F.col, CUBES)))

@@ -9,7 +9,7 @@ from panelkit.functions.exact import or_zero
 from panelkit.operators.chains import resolve_chains
 from panelkit.operators.hot_keys import with_group_aggregates
 from panelkit.operators.reshape import union_all
-from panelkit.operators.spelling import near_pairs
+from panelkit.operators.spelling import nearest_names
 from panelkit.operators.tally import tally
 from panelkit.sources.inputs import Inputs, read_aliases, read_targets
 from panelkit.sources.statistics import read_sources
@@ -64,16 +64,8 @@ def alias_suggestions(spark: SparkSession, inputs: Inputs | str, *, states: Sequ
     """
     names = materialize(_state_names(spark, inputs, [POPULATION], states))
     unmatched = names.where("population_rows = 0").select(F.col("state").alias("name"))
-    candidates = names.where("NOT is_target").select(F.col("state").alias("candidate"), "population_rows")
-    nearest = (
-        near_pairs(unmatched, candidates)
-        .join(candidates, "candidate")
-        .groupBy("name")
-        .agg(F.min(F.struct("distance", -F.col("population_rows"), "candidate")).alias("best"))
-    )
-    return unmatched.join(nearest, "name", "left").select(
-        F.col("name").alias("state"), F.col("best.candidate").alias("suggestion"), "best.distance"
-    )
+    candidates = names.where("NOT is_target").select("state", "population_rows").toDF("candidate", "weight")
+    return unmatched.join(nearest_names(unmatched, candidates), "name", "left").toDF("state", "suggestion", "distance")
 
 
 def alias_chain_resolution(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

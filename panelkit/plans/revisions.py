@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.exact import or_zero
 from panelkit.functions.rates import vital_measures
+from panelkit.operators.reshape import unfold
 from panelkit.operators.revisions import (
     REVISED_KEY,
     newer_than_stored,
@@ -62,6 +64,37 @@ def revision_history(spark: SparkSession, inputs: Inputs | str, output: str | No
     return JobOutput(spark, "revision_history", output).table(history, "revision_history")
 
 
+def revision_impact(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Show how far the corrections would move each year's births and deaths, before any table is changed.
+
+    ``net_change`` is what the sum of all headlines moves by; ``gross_change`` doesn't let ups and downs cancel.
+    """
+    rows = read_sources(spark, inputs, VITAL_EVENTS)
+    revised = revised_headlines(rows, _usable_revisions(spark, inputs))
+    revised = revised.select(*STATE_YEAR, F.struct(*VITAL_EVENTS).alias("revised"))
+    table = headlines(rows, VITAL_EVENTS).join(revised, list(STATE_YEAR), "full")
+
+    def versions_of(source: str) -> dict[str, Column]:
+        return {
+            "before": F.col(source),
+            "after": F.when(F.isnull("revised"), F.col(source)).otherwise(F.col("revised")[source]),
+        }
+
+    before, after = F.col("before"), F.col("after")
+    change = or_zero(after) - or_zero(before)
+    return (
+        unfold(table, ["year"], "source", VITAL_EVENTS, versions_of)
+        .dropna(how="all", subset=["before", "after"])
+        .groupBy("source", "year")
+        .agg(
+            F.count_if(~before.eqNullSafe(after)).alias("states_changed"),
+            F.sum(or_zero(before)).cast("double").alias("first_published"),
+            F.sum(change).cast("double").alias("net_change"),
+            F.sum(F.abs(change)).cast("double").alias("gross_change"),
+        )
+    )
+
+
 def _counts() -> Column:
     """Births and deaths as one value. Inside an array, null equals null and differs from a number."""
     return F.array(*VITAL_EVENTS).cast("array<double>")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.exact import to_amount
 from panelkit.functions.rates import rate
 from panelkit.operators.allocation import (
     SplitMode,
@@ -15,7 +16,7 @@ from panelkit.operators.allocation import (
 )
 from panelkit.operators.cleaning import overall_rows
 from panelkit.operators.grid import per_sex
-from panelkit.operators.tally import EVENTS, amount, figures, headline, per_event, plain_sums, tally
+from panelkit.operators.tally import EVENTS, amount, amount_name, figures, headline, per_event, plain_sums, tally
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.workspace import materialize
@@ -75,6 +76,33 @@ def allocation_modes(
     )
 
 
+def split_backtest(
+    spark: SparkSession, inputs: Inputs | str, *, fallback_ratio: float = FALLBACK_SEX_RATIO
+) -> DataFrame:
+    """Measure how well totals are split, on the returns that give both sexes and so need no splitting.
+
+    Each is added up and split again, once by population and once by ``fallback_ratio``. The report
+    gives, per source and year, how many of the ``persons`` each way assigns to the wrong sex.
+    """
+    males, females = amount(EVENTS, MALE), amount(EVENTS, FEMALE)
+    returns = per_event(figures(read_sources(spark, inputs, CUBES), CUBES)).where((males >= 0) & (females >= 0))
+    misplaced = F.abs(portion(EVENTS, MALE) - males)
+    return (
+        returns.withColumn(amount_name(EVENTS, BOTH), males + females)
+        .transform(split_totals, [EVENTS])
+        .where("NOT is_fallback")
+        .withColumns({"by_population": misplaced, amount_name(POPULATION, MALE): to_amount(F.lit(None))})
+        .transform(split_totals, [EVENTS], SplitRule(fallback_ratio=fallback_ratio))
+        .groupBy("source", "year")
+        .agg(
+            F.count("*").alias("states"),
+            F.sum(amount(EVENTS, BOTH)).cast("double").alias("persons"),
+            F.sum("by_population").cast("double").alias("misplaced_by_population"),
+            F.sum(misplaced).cast("double").alias("misplaced_by_ratio"),
+        )
+    )
+
+
 def district_student_allocation(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Share each state's pupils among its districts by population, in whole persons that add up exactly."""
     is_pupils = F.col("source") == STUDENTS

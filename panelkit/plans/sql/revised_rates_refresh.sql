@@ -1,21 +1,9 @@
--- Rebuilds all rates from the revised cubes.
--- uses: overall_rows, latest_revisions, vital_years
-WITH revised_rows AS (
-    SELECT source, state, year, sex, value
-    FROM overall_rows ANTI JOIN latest_revisions USING (source, state, district, year, sex, ethnicity)
-    UNION ALL
-    SELECT source, state, year, sex, amount FROM latest_revisions WHERE NOT withdrawn AND ethnicity = 'overall'
-), revised AS (
-    SELECT source, state, year, coalesce(sum(value) FILTER (sex = 'Both'), sum(value)) AS headline
-    FROM revised_rows
-    WHERE sex IN ('Male', 'Female', 'Both')
-    GROUP BY ALL
-)
+-- uses: revised_headlines, vital_years
 SELECT state, year, v.population::DOUBLE AS population, b.headline::DOUBLE AS live_births,
     d.headline::DOUBLE AS deaths,
     CASE WHEN v.population > 0 THEN b.headline::DOUBLE / v.population::DOUBLE END AS birth_rate,
     CASE WHEN v.population > 0 THEN d.headline::DOUBLE / v.population::DOUBLE END AS death_rate,
     (b.headline IS DISTINCT FROM v.births) OR (d.headline IS DISTINCT FROM v.deaths) AS is_changed
 FROM vital_years v
-LEFT JOIN (FROM revised WHERE source = 'births') b USING (state, year)
-LEFT JOIN (FROM revised WHERE source = 'deaths') d USING (state, year)
+LEFT JOIN (FROM revised_headlines WHERE source = 'births') b USING (state, year)
+LEFT JOIN (FROM revised_headlines WHERE source = 'deaths') d USING (state, year)

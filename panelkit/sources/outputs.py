@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.errors import OutputError
-from panelkit.functions.csv_text import BYTE_ORDER_MARK
+from panelkit.functions.csv_text import BYTE_ORDER_MARK, UTF_8
 from panelkit.sources import files
 from panelkit.sources.workspace import fresh_folder, materialize
 
@@ -73,8 +73,8 @@ def _partition_folder(values: Mapping[str, object]) -> str:
     return "/".join(f"{name}={value}" for name, value in values.items())
 
 
-def write_csv(df: DataFrame, path: str, *, bom: bool = False) -> int:
-    """Overwrite a folder of UTF-8 CSV files, each with a header and with nulls empty; return the row count.
+def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = UTF_8) -> int:
+    """Overwrite a folder of CSV files, each with a header and with nulls empty; return the row count.
 
     Files in name order hold the rows in the order of ``df``. With ``bom`` every file starts with a
     byte order mark, without which spreadsheets misread accents.
@@ -82,9 +82,11 @@ def write_csv(df: DataFrame, path: str, *, bom: bool = False) -> int:
     if bom:
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
     written = Observation()
-    overwriter(df.observe(written, F.count("*").alias("rows")), path).option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(
+    df = df.observe(written, F.count("*").alias("rows"))
+    overwriter(df, path).option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(
         path,
         header=True,
+        encoding=encoding,
         escape='"',
         emptyValue="",
         lineSep="\n",
@@ -114,7 +116,7 @@ class JobOutput:
         return write_table(df, self.path(name))
 
     def csv(self, df: DataFrame, name: str, *, bom: bool = False) -> int:
-        """Export ``df`` as CSV and return its row count."""
+        """Export ``df`` as UTF-8 CSV and return its row count."""
         return write_csv(df, self.path(name), bom=bom)
 
     def report(self, **facts) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.delivered_files import parse_files
+from panelkit.operators.hot_keys import MAX_SALTS
 from panelkit.operators.revisions import EVENT_CELL, PRECEDENCE, clean_revisions, usable_revisions
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.outputs import JobOutput
@@ -23,7 +24,7 @@ def stream_latest_revisions(
     latest = (
         usable_revisions(stream_table(spark, inputs, "revisions", files_per_batch))
         .withColumnRenamed("source", "dataset")
-        .dropDuplicates(["revision_id"])
+        .transform(_without_resends)
         .groupBy(*keys)
         .agg(F.max(F.struct(*PRECEDENCE, "withdrawn", "amount")).alias("latest"), F.count("*").alias("revisions"))
         .select(*keys, "latest.revision_id", "latest.issued_at", "latest.withdrawn", "latest.amount", "revisions")
@@ -49,7 +50,7 @@ def stream_revision_activity(
             "withdrawn",
             "is_usable",
         )
-        .dropDuplicates(["revision_id"])
+        .transform(_without_resends)
         .groupBy("dataset", "issue_day")
         .agg(
             F.count("*").alias("revisions"),
@@ -93,3 +94,13 @@ def stream_delivery_register(
         )
     )
     return maintain(JobOutput(spark, "stream_delivery_register", output), register, keys, every=every).drop("checksum")
+
+
+def _without_resends(revisions: DataFrame) -> DataFrame:
+    """Each revision the first time it arrives.
+
+    A stream drops duplicates only after its shuffle, so a message that is resent in a storm would flood
+    one task. Copies are therefore thinned out under a salt first.
+    """
+    salted = revisions.withColumn("salt", F.spark_partition_id() % MAX_SALTS)
+    return salted.dropDuplicates(["revision_id", "salt"]).drop("salt").dropDuplicates(["revision_id"])

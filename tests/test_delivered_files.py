@@ -10,7 +10,7 @@ import pytest
 
 from panelkit import jobs
 from panelkit.layouts import ONE_RUN_BUILD
-from panelkit.vocabulary import CUBES, VITAL_EVENTS
+from panelkit.vocabulary import CUBES, SOURCES, VITAL_EVENTS
 from tests.plain_reader import File, number, read_files
 from tests.support import assert_same_rows, run_sql
 
@@ -28,6 +28,10 @@ def accepted(files, datasets):
     return [file for file in files if file.status == "accepted" and file.dataset in datasets]
 
 
+def records_of(file):
+    return file.cube_records() if file.dataset in CUBES else file.student_records()
+
+
 def numbers_at(file, at):
     return [value for value in map(number, file.columns[at]) if value is not None]
 
@@ -130,8 +134,8 @@ def test_student_ingest(spark, data_folder, files):
 
 def test_delivered_student_panel(spark, data_folder, files):
     sums = defaultdict(lambda: defaultdict(Decimal))
-    for file in accepted(files, [*CUBES, "students"]):
-        for state, year, sex, *_, amount in file.cube_records() if file.dataset in CUBES else file.student_records():
+    for file in accepted(files, SOURCES):
+        for state, year, sex, *_, amount in records_of(file):
             sums[state, year, sex][file.dataset] += Decimal(str(amount or 0))
 
     def row(key):
@@ -145,6 +149,20 @@ def test_delivered_student_panel(spark, data_folder, files):
     assert_same_rows(jobs.delivered_student_panel(spark, data_folder), expected)
 
 
+def test_delivery_overlaps(spark, data_folder, files):
+    sums = defaultdict(lambda: defaultdict(Decimal))
+    for file in accepted(files, SOURCES):
+        for state, year, *_, amount in records_of(file):
+            sums[file.dataset, state, year][file.received_at, file.file_id] += Decimal(str(amount or 0))
+    expected = []
+    for key, totals in sums.items():
+        if None not in key and len(totals) > 1:
+            (_, file_id), latest = max(totals.items())
+            surplus = sum(totals.values()) - latest
+            expected.append((*key, len(totals), file_id, float(latest), float(surplus), len(set(totals.values())) > 1))
+    assert_same_rows(jobs.delivery_overlaps(spark, data_folder), expected)
+
+
 def test_delivery_register(spark, data_folder, files):
     copies = defaultdict(list)
     for file in sorted(files, key=lambda file: (file.received_at, file.file_id)):

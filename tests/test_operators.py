@@ -14,7 +14,7 @@ from panelkit.operators.allocation import SplitMode, SplitRule, allocate_totals,
 from panelkit.operators.chains import resolve_chains
 from panelkit.operators.hot_keys import left_join_all, number_within, with_group_aggregates
 from panelkit.operators.panels import one_run_rule
-from panelkit.operators.spelling import LONGEST_SHORT_NAME, near_pairs
+from panelkit.operators.spelling import nearest_names
 from tests.support import assert_same_rows, settings
 
 
@@ -151,21 +151,31 @@ def edit_distance(first: str, second: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("lengths", [range(7), range(LONGEST_SHORT_NAME - 2, LONGEST_SHORT_NAME + 4), [83]])
-def test_no_near_pair_is_overlooked(spark, lengths):
+@pytest.mark.parametrize("lengths", [range(6), range(6, 20), [35, 36, 83]])
+def test_the_nearest_name_is_never_overlooked(spark, lengths):
     draw = random.Random(7)
-    letters = "abé\N{DESERT ISLAND}"
+    letters = "abx\N{DESERT ISLAND}"
 
     def edited(name: str) -> str:
-        for _ in range(draw.randint(0, 3)):
+        for _ in range(draw.randint(0, 4)):
             place = draw.choice([0, len(name), *draw.choices(range(len(name) + 1), k=6)])
             name = name[:place] + draw.choice(["", "", *letters]) + name[place + draw.randint(0, 1) :]
         return name.upper()
 
-    wanted = sorted({"".join(draw.choices(letters, k=length)) for length in lengths})
-    candidates = sorted({edited(name) for name in wanted for _ in range(400 // len(wanted))})
-    distances = [(name, other, edit_distance(name, other.lower())) for name in wanted for other in candidates]
-    found = near_pairs(
-        spark.createDataFrame(zip(wanted), "name string"), spark.createDataFrame(zip(candidates), "candidate string")
-    )
-    assert_same_rows(found, [pair for pair in distances if pair[2] <= 2])
+    weights = {"".join(draw.choices(letters, k=length)): draw.randint(1, 2) for length in [*lengths, *lengths]}
+    wanted = {edited(name) for name in weights for _ in range(600 // len(weights))}
+    expected = []
+    for name in wanted:
+        in_reach = [other for other in weights if abs(len(other) - len(name)) <= 2]
+        ranked = sorted((edit_distance(name.lower(), other), -weights[other], other) for other in in_reach)
+        expected += [(name, other, distance) for distance, _, other in ranked[:1] if distance <= 2]
+    candidates = spark.createDataFrame(weights.items(), "candidate string, weight long")
+    assert_same_rows(nearest_names(spark.createDataFrame(zip(wanted), "name string"), candidates), expected)
+
+
+def test_names_that_all_look_alike_are_matched_without_pairing_them(spark):
+    stem = "Autonomous Region Of The Upper Valley Number "
+    numbered = spark.range(1000, 2000).select(F.concat(F.lit(stem), "id").alias("name"), "id")
+    candidates = numbered.where("id >= 1010").toDF("candidate", "weight")
+    found = nearest_names(numbered.where("id < 1010"), candidates)
+    assert_same_rows(found, [(f"{stem}100{digit}", f"{stem}190{digit}", 1) for digit in range(10)])
