@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, show = getattr(jobs, options.pop("job")), options.pop("show")
-    inputs = Inputs(options.pop("data"), **{name: options.pop(name) for name in TABLE_NAMES})
+    inputs = Inputs(options.pop("data"), **{name: options.pop(name) for name in [*TABLE_NAMES, "date_formats"]})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelkit").setLevel(logging.INFO)
     spark = build_session(f"panelkit {job.__name__}")
@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         inputs.add_argument("--data", metavar="FOLDER", help="holds the inputs that aren't given one by one")
         for input_name, table in TABLE_NAMES.items():
             inputs.add_argument(f"--{input_name}", metavar="PATH", help=f"in place of FOLDER/{table}")
+        inputs.add_argument("--date-formats", nargs="+", default=(), metavar="PATTERN", help="besides yyyy-MM-dd")
     return parser
 
 

@@ -32,10 +32,10 @@ def or_zero(amount: Column) -> Column:
 def to_parts(value: Column) -> tuple[Column, Column]:
     """A double's whole part and its millionths. Summing these two longs is far faster than summing decimals."""
     whole = value.cast("long")
-    millionths = F.when(F.abs(value) < _BILLION, F.rint((value - whole) * _MILLION).cast("long")).otherwise(
-        ((to_amount(value) - whole) * _MILLION).cast("long")
-    )
-    return whole, millionths
+    # The binary fraction of a large double no longer rounds to the digits that it prints with.
+    as_stored = F.rint((value - whole) * _MILLION).cast("long")
+    as_printed = ((to_amount(value) - whole) * _MILLION).cast("long")
+    return whole, F.when(F.abs(value) < _BILLION, as_stored).otherwise(as_printed)
 
 
 def from_parts(whole: Column, millionths: Column) -> Column:

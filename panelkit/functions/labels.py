@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.functions.text import folded, title_case
+from panelkit.functions.text import folded, stripped, title_case
 from panelkit.vocabulary import BOTH, BOTH_MARKERS, FEMALE, FEMALE_SPELLINGS, MALE, MALE_SPELLINGS, STATE_PREFIXES
 
 # A name that is clean but for padding and one leading prefix. The group is its clean form.
@@ -39,7 +39,7 @@ def clean_state(name: Column) -> Column:
 
 def known_sex(label: Column) -> Column:
     """``Male``, ``Female`` or ``Both`` for a known spelling, and otherwise null."""
-    return F.coalesce(_sex_spelled(label), _sex_spelled(folded(label)))
+    return F.coalesce(_sex_spelled(label), _sex_spelled(F.lower(stripped(label))))
 
 
 def clean_sex(label: Column) -> Column:

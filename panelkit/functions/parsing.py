@@ -1,9 +1,11 @@
 """Years, numbers and age bands from text. What can't be read is null, in ANSI mode too."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.functions.text import WHITE_SPACE
+from panelkit.functions.text import stripped, trimmed
 
 FOUR_DIGITS = r"^[0-9]{4}\z"
 
@@ -17,8 +19,7 @@ def _matching(text: Column, pattern: str) -> Column:
 
     Spark's casts alone are too generous: they take ``12d`` for a number and ``2005`` for a day.
     """
-    is_padded = text.rlike(rf"(?U)^\s*{pattern}\s*\z")
-    return F.when(text.rlike(rf"^{pattern}\z"), text).when(is_padded, F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(trimmed(text).rlike(rf"^{pattern}\z"), trimmed(text))
 
 
 def year_of(date: Column) -> Column:
@@ -26,6 +27,11 @@ def year_of(date: Column) -> Column:
     return F.year(_matching(date, _DAY).try_cast("date"))
 
 
+def year_in_formats(date: Column, formats: Sequence[str]) -> Column:
+    """The year of a day written in the first of Spark's date patterns ``formats`` that fits."""
+    return F.coalesce(*(F.year(F.try_to_date(stripped(date), pattern)) for pattern in formats), F.lit(None))
+
+
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
     return F.when(F.abs(number) < float("inf"), number)

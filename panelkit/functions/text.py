@@ -9,11 +9,15 @@ WHITE_SPACE = " \t\n\v\f\r" + "".join(
 )
 
 
-def trimmed(text: Column) -> Column:
+def stripped(text: Column) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
-    # Most labels start and end in visible ASCII, which is far cheaper to see than to trim.
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def trimmed(text: Column) -> Column:
+    """The text :func:`stripped`, for a column in which most texts visibly need no stripping."""
     is_tight = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
-    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(is_tight, text).otherwise(stripped(text))
 
 
 def folded(text: Column) -> Column:
@@ -24,7 +28,7 @@ def folded(text: Column) -> Column:
 def folds_to(text: Column, label: str) -> Column:
     """Whether the folded text equals ``label``, folding only the rows that need it."""
     may_fold = text.startswith(label[0]) | text.startswith(label[0].upper()) | ~_starts_visibly(text)
-    return (text == label) | (may_fold & (folded(text) == label))
+    return (text == label) | (may_fold & (F.lower(stripped(text)) == label))
 
 
 def is_blank(text: Column) -> Column:

@@ -19,7 +19,8 @@ class Layout:
     """How to read one cube.
 
     The count is the first of ``count_names`` that the table has. Failing that, and if ``count_by_type``
-    allows, it is the first numeric column whose lower-cased name doesn't match ``never_count``.
+    allows, it is the first numeric column whose lower-cased name doesn't match ``never_count``. The table
+    must have the columns it ``needs``, and may write its dates in ``date_formats`` besides ``yyyy-MM-dd``.
     """
 
     year_rules: tuple[str, ...]
@@ -27,6 +28,7 @@ class Layout:
     count_by_type: bool = True
     never_count: str | None = "year"
     needs: tuple[str, ...] = ("state", "sex")
+    date_formats: tuple[str, ...] = ()
 
 
 Layouts = Mapping[str, Layout]

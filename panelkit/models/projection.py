@@ -17,7 +17,17 @@ from panelkit.operators.tally import amount, headline
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.workspace import materialize_counting
-from panelkit.vocabulary import BOTH, CUBES, POPULATION_UNIT, SEXES, STATE_YEAR
+from panelkit.vocabulary import (
+    BIRTHS,
+    BOTH,
+    CUBES,
+    DEATHS,
+    POPULATION,
+    POPULATION_UNIT,
+    SEXES,
+    STATE_YEAR,
+    VITAL_EVENTS,
+)
 
 # A state's rates are the medians of its last this many years.
 RECENT_YEARS = 10
@@ -50,38 +60,38 @@ def cohort_population_projection(spark: SparkSession, inputs: Inputs | str, *, h
 
 
 def _starting_points(rows: DataFrame) -> DataFrame:
-    """Per state: ``base_year``, the ``pyramid`` of that year (sex by age group) and yearly rates per person."""
+    """Per state: its ``base_year``, the ``pyramid`` of that year, and its recent yearly rates per person."""
+    population, state = F.col("population"), Window.partitionBy("state")
 
-    def cell(sex: str, group: str) -> Column:
-        own, both = (amount(group, label).cast("double") for label in (sex, BOTH))
-        return F.when(own >= 0, own).when(both >= 0, both / 2)
+    def per_person(source: str) -> Column:
+        return F.when(F.col(source) >= 0, rate(F.col(source), population, 1 / POPULATION_UNIT))
 
-    table = figures_with_ages(rows, CUBES).select(
-        *STATE_YEAR,
-        *(headline(source).cast("double").alias(source) for source in CUBES),
-        F.array(*(cell(sex, group) for sex in SEXES for group in AGE_GROUPS)).alias("pyramid"),
-    )
-    table = table.withColumns(
-        {
-            "persons": F.aggregate("pyramid", F.lit(0.0), lambda total, part: total + part),
-            "population": F.when(F.col("population") > 0, F.col("population")),
-        }
-    )
-    population, state = F.col("population"), Window.partitionBy("state")
-    birth_rate, death_rate = (
-        F.when(
-            F.col(source) >= 0, rate(F.col(source), population, 1 / POPULATION_UNIT)
-        ) for source in ("births", "deaths")
-    )
     growth = F.max(population).over(state.orderBy("year").rangeBetween(1, 1)) / population - 1
+    yearly = (per_person(BIRTHS), per_person(DEATHS), growth - per_person(BIRTHS) + per_person(DEATHS))
     is_recent = F.col("year") > F.max("year").over(state) - RECENT_YEARS
-    yearly = dict(zip(RATES, (birth_rate, death_rate, growth - birth_rate + death_rate)))
-    is_consistent = F.coalesce(F.abs(F.col("persons") / population - 1) <= BASE_TOLERANCE, F.lit(False))
+    is_consistent = (F.abs(F.col("persons") / population - 1) <= BASE_TOLERANCE).eqNullSafe(True)
     candidate = F.when(F.col("persons") > 0, F.struct(is_consistent, F.col("year").alias("base_year"), "pyramid"))
     return (
-        table.withColumns({name: F.when(is_recent, value) for name, value in yearly.items()})
+        _pyramids(rows)
+        .withColumns({name: F.when(is_recent, value) for name, value in zip(RATES, yearly)})
         .groupBy("state")
         .agg(F.max(candidate).alias("base"), *(F.median(name).alias(name) for name in RATES))
         .where("base IS NOT NULL")
         .select("state", "base.base_year", "base.pyramid", *RATES)
     )
+
+
+def _pyramids(rows: DataFrame) -> DataFrame:
+    """Per state and year: its headlines, its ``pyramid`` by sex and age group, and the pyramid's ``persons``."""
+
+    def cell(sex: str, group: str) -> Column:
+        own, both = (amount(group, label).cast("double") for label in (sex, BOTH))
+        return F.when(own >= 0, own).when(both >= 0, both / 2)
+
+    table = figures_with_ages(rows, CUBES).select(
+        *STATE_YEAR,
+        F.when(headline(POPULATION) > 0, headline(POPULATION).cast("double")).alias(POPULATION),
+        *(headline(source).alias(source) for source in VITAL_EVENTS),
+        F.array(*(cell(sex, group) for sex in SEXES for group in AGE_GROUPS)).alias("pyramid"),
+    )
+    return table.withColumn("persons", F.aggregate("pyramid", F.lit(0.0), lambda total, part: total + part))

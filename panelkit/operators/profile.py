@@ -37,12 +37,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length("text")).alias("max_length"),
         )
     )
-    catalogue = entries.sparkSession.createDataFrame(
-        [
-            (column_ids[source, place], source, header.names[place], header.is_a(place, NumericType))
-            for source, header, place in columns
-        ],
-        "column_id int, source string, column_name string, is_number boolean",
+    facts = zip(*((source, header.names[place], header.is_a(place, NumericType)) for source, header, place in columns))
+    catalogue = (
+        entries.sparkSession.range(len(columns), numPartitions=1)
+        .select("id", *(F.lit(list(fact))[F.col("id").cast("int")] for fact in facts))
+        .toDF("column_id", "source", "column_name", "is_number")
     )
     return catalogue.join(statistics, "column_id", "left").select(
         "source",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
 
 from panelkit.errors import InputError
-from panelkit.functions.parsing import FOUR_DIGITS, finite, is_readable, to_integer, to_number, to_year
+from panelkit.functions.parsing import FOUR_DIGITS, finite, is_readable, to_integer, to_number, to_year, year_in_formats
 from panelkit.layouts import BY_CONTENT, BY_DATE, BY_NAME, BY_YEAR, STUDENT_ROLES, Layout
 from panelkit.sources.csv_tables import UNTYPED
 from panelkit.vocabulary import BOTH, OVERALL, STUDENTS
@@ -114,11 +114,11 @@ def infer_types(table: DataFrame) -> DataFrame:
     """
     header = Header(table)
     texts = [header.text(place) for place in header.places]
-    kinds = header.table.agg(
-        *(F.when(F.bool_and(to_integer(t).isNotNull()), "long").when(_is_numeric(t), "double") for t in texts)
-    ).first()
-    parsers = {"long": to_integer, "double": to_number}
-    typed = (parsers[kind](text) if kind else text for kind, text in zip(kinds, texts))
+    # The first parser that each field needs; a column takes the last that any of its fields does.
+    parsers = [to_integer, to_number, lambda text: text]
+    needs = (F.when(~is_readable(text), 2).when(to_integer(text).isNull(), 1).otherwise(0) for text in texts)
+    choices = header.table.agg(*(F.coalesce(F.max(need), F.lit(2)) for need in needs)).first()
+    typed = (parsers[choice](text) for choice, text in zip(choices, texts))
     return header.table.select(*typed).toDF(*header.names)
 
 
@@ -134,7 +134,7 @@ def cube_columns(header: Header, source: str, layout: Layout) -> tuple[list[Colu
         F.lit(source).alias("source"),
         header.text(header.named("state")).alias("state"),
         header.text(header.named("district")).alias("district"),
-        *_period(header, year_place, rule),
+        *_period(header, year_place, rule, layout.date_formats),
         header.text(header.named("sex")).alias("sex"),
         header.text(header.named("age"), OVERALL).alias("age"),
         header.text(header.named("ethnicity"), OVERALL).alias("ethnicity"),
@@ -174,13 +174,13 @@ def student_rows(table: DataFrame, years: range | None = None) -> DataFrame:
     )
 
 
-def _period(header: Header, place: int, rule: str) -> tuple[Column, Column]:
+def _period(header: Header, place: int, rule: str, date_formats: Sequence[str] = ()) -> tuple[Column, Column]:
     """The ``date`` and ``year`` columns of source rows."""
     text_date, year = F.lit(None), F.lit(None)
     if header.is_a(place, DateType, TimestampType, TimestampNTZType):
         year = F.year(header.column(place))
     elif rule == BY_DATE:
-        text_date = header.column(place)
+        text_date, year = header.column(place), year_in_formats(header.text(place), date_formats)
     elif header.is_a(place, IntegralType):
         year = header.column(place)
     else:

@@ -22,7 +22,7 @@ def fault_rules() -> dict[str, Column]:
     return {
         "no_state": is_blank(F.col("state")),
         "no_date": date.isNull() & year.isNull(),
-        "bad_date": date.isNotNull() & year_of(date).isNull(),
+        "bad_date": date.isNotNull() & F.coalesce(year, year_of(date)).isNull(),
         "bad_sex": F.col("sex").isNull() | ~clean_sex(F.col("sex")).isin(*KNOWN_SEXES),
         "no_age": is_blank(F.col("age")),
         "no_ethnicity": is_blank(F.col("ethnicity")),

@@ -20,13 +20,10 @@ from panelkit.vocabulary import KNOWN_SEXES, POPULATION, ROW_COUNT_NAMES, SOURCE
 def state_label_map(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """List every spelling of a state with its clean form and row count, and mark each state's usual one."""
     rows = read_sources(spark, inputs, SOURCES).withColumn("spelling", F.col("state"))
-    spellings = (
-        tally(rows, ["state"], flags=["spelling"]).groupBy("spelling", "state").agg(
-            F.sum("row_count").alias("row_count")
-        )
-    )
+    by_source = tally(rows, ["state"], flags=["spelling"])
+    spellings = materialize(by_source.groupBy("spelling", "state").agg(F.sum("row_count").alias("row_count")))
     standing = F.struct((-F.col("row_count")).alias("rarity"), "spelling")
-    return with_group_aggregates(materialize(spellings), ["state"], "spelling", {"usual": (F.min, standing)}).select(
+    return with_group_aggregates(spellings, ["state"], "spelling", {"usual": (F.min, standing)}).select(
         "spelling", "state", "row_count", (F.col("usual.spelling") == F.col("spelling")).alias("is_usual")
     )
 

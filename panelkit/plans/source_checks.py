@@ -15,7 +15,7 @@ from panelkit.operators.validation import split_faulty, subtotal_groups
 from panelkit.session import in_parallel
 from panelkit.sources.inputs import TABLE_NAMES, Inputs, read_input
 from panelkit.sources.outputs import JobOutput
-from panelkit.sources.statistics import read_sources, read_typed
+from panelkit.sources.statistics import layout_for, read_sources, read_typed
 from panelkit.vocabulary import CELL_KEY, CUBES, NATION, POPULATION, SOURCES, STUDENTS
 
 # Population is published to one decimal, so rounding can move each row by this much.
@@ -31,7 +31,9 @@ def cube_row_validation(spark: SparkSession, inputs: Inputs | str, output: str |
     The valid rows are stored unchanged under ``valid``, which other jobs can take as their data folder.
     """
     out = JobOutput(spark, "cube_row_validation", output)
-    verdicts = {cube: split_faulty(read_input(spark, inputs, cube), cube, PUBLISHED[cube]) for cube in CUBES}
+    verdicts = {
+        cube: split_faulty(read_input(spark, inputs, cube), cube, layout_for(inputs, PUBLISHED[cube])) for cube in CUBES
+    }
     tables = {"faulty_rows": union_all(faulty for _, faulty in verdicts.values())}
     tables |= {f"valid/{TABLE_NAMES[cube]}": valid for cube, (valid, _) in verdicts.items()}
     quarantine, *_ = in_parallel(spark, [partial(out.table, rows, name) for name, rows in tables.items()])

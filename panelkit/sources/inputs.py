@@ -36,6 +36,9 @@ class Inputs:
     Each is a path to Parquet or headed CSV, a catalog table written ``table:name``, or a DataFrame.
     One that isn't given is looked for in ``folder`` under its usual name. Every job also accepts a
     plain path in place of ``Inputs(folder)``.
+
+    ``date_formats`` are Spark patterns, such as ``dd/MM/yyyy``, in which the batch jobs also accept the
+    cubes' dates. ``yyyy-MM-dd`` is always understood.
     """
 
     folder: str | None = None
@@ -47,6 +50,12 @@ class Inputs:
     aliases: Location | None = None
     revisions: Location | None = None
     deliveries: Location | None = None
+    date_formats: Sequence[str] = ()
+
+
+def as_inputs(inputs: Inputs | str) -> Inputs:
+    """The :class:`Inputs` that a job's argument stands for."""
+    return inputs if isinstance(inputs, Inputs) else Inputs(str(inputs))
 
 
 def is_path(location: Location) -> bool:
@@ -62,8 +71,7 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 def locate(spark: SparkSession, inputs: Inputs | str, name: str) -> Location:
     """Where the input ``name`` is. Stops if it is nowhere."""
-    if not isinstance(inputs, Inputs):
-        inputs = Inputs(str(inputs))
+    inputs = as_inputs(inputs)
     given = getattr(inputs, name)
     if given is None and inputs.folder is None:
         raise InputError(f"no {name} input and no data folder were given")

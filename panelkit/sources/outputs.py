@@ -29,15 +29,24 @@ def writer(df: DataFrame) -> DataFrameWriter:
 
 
 def overwriter(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result at ``path``, after making sure that nothing else is there."""
+    """A writer that may replace this library's own earlier result at ``path``, and nothing else.
+
+    A hidden note beside the folder, written before its first use, says that the folder is the library's.
+    """
     spark = df.sparkSession
-    if files.exists(spark, path):
-        strangers = files.count_matches(spark, f"{path}/*") - files.count_matches(spark, f"{path}/{_SPARK_OUTPUT}")
-        if strangers or files.is_file(spark, path):
-            raise OutputError(f"{path} holds something other than an earlier result; choose another output")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    claim = f"{parent}{slash}.{name}.panelkit"
+    if not files.exists(spark, path):
+        files.write_note(spark, claim, "")
+    elif not files.exists(spark, claim) or not _holds_only_spark_output(spark, path):
+        raise OutputError(f"{path} holds something other than an earlier result; choose another output")
     return writer(df).mode("overwrite")
 
 
+def _holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    return files.count_matches(spark, f"{path}/*") == files.count_matches(spark, f"{path}/{_SPARK_OUTPUT}")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return what was stored."""
     overwriter(df, path).parquet(path)
@@ -51,26 +60,29 @@ def replace_partitions(
 
     Returns the whole table. Partition values must be plain words or numbers, and few enough to list.
     """
-    spark = df.sparkSession
     for column, values in only.items():
         df = df.where(F.col(column).isin(list(values)))
+    rows = materialize(df) if only else df
+    table = overwriter(rows.hint("rebalance", *partition_by), path).partitionBy(*partition_by)
+    table.option("partitionOverwriteMode", "dynamic" if only else "static").parquet(path)
     if only:
-        df = materialize(df)
-    overwriter(df.hint("rebalance", *partition_by), path).option(
-        "partitionOverwriteMode", "dynamic" if only else "static"
-    ).parquet(path, partitionBy=list(partition_by))
-    if only:
-        # A dynamic overwrite leaves a partition as it was if there are no new rows for it.
-        written = {_partition_folder(row.asDict()) for row in df.select(*partition_by).distinct().collect()}
-        choices = {name: "{" + ",".join(map(str, only[name])) + "}" if name in only else "*" for name in partition_by}
-        for folder in files.matches(spark, f"{path}/{_partition_folder(choices)}"):
-            if not folder.endswith(tuple(written)):
-                write_table(df.drop(*partition_by).limit(0), folder)
-    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+        _empty_stale_partitions(rows, path, partition_by, only)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def _empty_stale_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], only: Mapping[str, Sequence[int | str]]
+) -> None:
+    """Empty the chosen partitions that got no new rows, which a dynamic overwrite leaves as they were."""
+    written = tuple(_partition_folder(row.asDict()) for row in rows.select(*partition_by).distinct().collect())
+    chosen = {name: "{" + ",".join(map(str, only[name])) + "}" if name in only else "*" for name in partition_by}
+    for folder in files.matches(rows.sparkSession, path + _partition_folder(chosen)):
+        if not folder.endswith(written):
+            rows.drop(*partition_by).limit(0).write.parquet(folder, mode="overwrite")
 
 
 def _partition_folder(values: Mapping[str, object]) -> str:
-    return "/".join(f"{name}={value}" for name, value in values.items())
+    return "".join(f"/{name}={value}" for name, value in values.items())
 
 
 def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = UTF_8) -> int:

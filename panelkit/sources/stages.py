@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from panelkit.errors import InputError
 from panelkit.sources import files
 from panelkit.sources.inputs import Location, conform, is_path, read_table
-from panelkit.sources.outputs import SUCCESS_MARKER, write_table
+from panelkit.sources.outputs import SUCCESS_MARKER
+from panelkit.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -23,25 +25,29 @@ def run_stage(
     made_from: Sequence[Location],
     settings: object,
 ) -> DataFrame:
-    """Store ``build()`` at ``path`` and read it back, unless an earlier run has finished the same stage.
+    """Store ``build()`` as the next version of the stage at ``path``, unless the last is the same; read it back.
 
-    A stage counts as the same if the files it is ``made_from`` and its ``settings`` haven't changed.
-    That can't be known of a DataFrame or a catalog table, so a stage made from one is always rebuilt.
+    It counts as the same if the files it is ``made_from`` and its ``settings`` haven't changed. That can't be
+    known of a DataFrame or a catalog table, so a stage made from one is always rebuilt.
     """
-    if not all(map(is_path, made_from)):
-        return write_table(build(), path)
-    marker = f"{path}/_MADE_FROM_{_fingerprint(spark, made_from, settings)}"
-    if files.exists(spark, marker):
-        log.info("reusing the finished stage %s", path)
-        return spark.read.parquet(path)
-    stored = write_table(build(), path)
-    files.write_note(spark, marker, f"{list(made_from)}\n{settings}\n")
-    return stored
+    stage = VersionedFolder(spark, path)
+    fingerprint = _fingerprint(spark, made_from, settings) if all(map(is_path, made_from)) else uuid.uuid4().hex
+    if stage.exists() and stage.versions[-1].endswith(fingerprint):
+        log.info("reusing the finished stage %s", stage.versions[-1])
+    else:
+        stage.commit(build(), fingerprint)
+    return spark.read.parquet(stage.versions[-1])
 
 
 def read_stage(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """The ``columns`` (names and types) of a stored stage. Stops if it is missing, unfinished or lacks one."""
-    if not files.is_file(spark, path) and not files.exists(spark, f"{path}/{SUCCESS_MARKER}"):
+    """The ``columns`` (names and types) of a stage's last version, or of an export or a single file in its place.
+
+    Stops if it is missing or unfinished, or lacks a column.
+    """
+    stage = VersionedFolder(spark, path)
+    if stage.exists():
+        path = stage.versions[-1]
+    elif not files.is_file(spark, path) and not files.exists(spark, f"{path}/{SUCCESS_MARKER}"):
         raise InputError(f"there is no finished stage at {path}")
     return conform(read_table(spark, path), columns, "stage")
 

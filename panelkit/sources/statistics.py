@@ -1,16 +1,17 @@
 """Open the population, birth, death and enrolment tables as one table of source rows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.layouts import LOOSE, Layouts
+from panelkit.layouts import LOOSE, Layout, Layouts
 from panelkit.operators.reshape import union_all
 from panelkit.operators.roles import cube_rows, infer_types, student_rows
 from panelkit.session import in_parallel
 from panelkit.sources.csv_tables import UNTYPED
-from panelkit.sources.inputs import Inputs, read_input
+from panelkit.sources.inputs import Inputs, as_inputs, read_input
 from panelkit.vocabulary import STUDENTS
 
 
@@ -30,11 +31,16 @@ def read_sources(
         table = read_input(spark, inputs, source)
         if source == STUDENTS:
             return student_rows(table, years)
-        return cube_rows(table, source, layouts[source], years)
+        return cube_rows(table, source, layout_for(inputs, layouts[source]), years)
 
     return union_all(in_parallel(spark, [partial(rows, source) for source in sources]))
 
 
+def layout_for(inputs: Inputs | str, layout: Layout) -> Layout:
+    """A build's layout, with the date formats that these inputs use."""
+    return replace(layout, date_formats=tuple(as_inputs(inputs).date_formats))
+
+
 def read_typed(spark: SparkSession, inputs: Inputs | str, source: str) -> DataFrame:
     """One source with all its own columns; those of a CSV table get the types that their content shows."""
     table = read_input(spark, inputs, source)

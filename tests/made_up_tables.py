@@ -72,9 +72,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return draw.choice(VALUES) if draw.random() < 0.6 else round(draw.uniform(1, 400), draw.choice([0, 1, 3]))
 
     def cube_row(*ages: str | None) -> tuple:
-        return draw.choice(STATES), date(), draw.choice(SEXES), *ages, draw.choice(
-            ETHNICITIES
-        ), value(), draw.choice(DISTRICTS)
+        labels = draw.choice(STATES), date(), draw.choice(SEXES), *ages, draw.choice(ETHNICITIES)
+        return *labels, value(), draw.choice(DISTRICTS)
 
     def student_row() -> tuple:
         pupils = draw.choice([None, 0, -3, 1, 7, draw.randrange(1000), draw.randrange(1000)])

@@ -197,9 +197,8 @@ def test_roles_are_found_under_headers_never_seen(spark, sample_data, tmp_path):
 
 def test_projected_population_changes_by_its_components(spark, data_folder):
     projection = jobs.cohort_population_projection(spark, data_folder, horizon=4).toPandas()
-    assert not projection.isna().any(axis=None) and (
-        projection[["population", "live_births", "deaths"]] >= 0
-    ).all(axis=None)
+    assert not projection.isna().any(axis=None)
+    assert (projection[["population", "live_births", "deaths"]] >= 0).all(axis=None)
     assert (projection.groupby("state").size() == 4 * 2 * 3).all()
     for _, series in projection.groupby(["state", "sex"]):
         years = series.groupby("year").sum(numeric_only=True)

@@ -12,6 +12,7 @@ from panelkit.operators.cleaning import clean_labels
 from panelkit.operators.roles import cube_rows, infer_types, student_rows
 from panelkit.sources.csv_tables import read_csv
 from panelkit.sources.outputs import write_csv
+from tests.made_up_tables import write_tables
 from tests.support import assert_matches_sql, physical_plan, settings
 
 
@@ -137,6 +138,14 @@ def test_the_years_reach_the_scan_of_a_typed_date(spark, tmp_path):
     assert sorted(row.year for row in rows.collect()) == [2000, 2001]
 
 
+def test_other_date_formats_are_read_on_request(spark, tmp_path):
+    days = ["2001-01-01", " 31/12/2002", "2003-01-01 08:00", "31/02/2004", "1/1/2005 and more"]
+    folder = write_tables(tmp_path, population=[("Alta", day, "both", "overall", "overall", 1.0) for day in days])
+    inputs = Inputs(folder, date_formats=["dd/MM/yyyy", "yyyy-MM-dd HH:mm"])
+    assert sorted(row.year for row in jobs.population_totals(spark, inputs).collect()) == [2001, 2002, 2003]
+    assert {row.date for row in jobs.cube_row_validation(spark, inputs).collect()} == set(days[3:])
+
+
 def test_a_catalog_table_as_input(spark, awkward_folder):
     spark.read.parquet(f"{awkward_folder}/population_cube.parquet").createOrReplaceTempView("residents")
     assert_matches_sql(jobs.sex_weights(spark, Inputs(population="table:residents")), awkward_folder, "sex_weights")

@@ -62,9 +62,8 @@ def test_complete_panel_writes_diagnostics_and_reports_gaps(spark, awkward_folde
     assert (
         diagnostics == sorted({(*key[:2], None) for key in GRID}) and marks(tmp_path / "panel_diagnostics") == {False}
     )
-    report, missing = read_report(tmp_path, "complete_panel"), run_sql(
-        awkward_folder, "missing_population_keys"
-    ).fetchall()
+    report = read_report(tmp_path, "complete_panel")
+    missing = run_sql(awkward_folder, "missing_population_keys").fetchall()
     assert report["expected_rows"] == report["actual_rows"] == len(GRID)
     assert report["zero_population_rows"] == missing[0][-1]
     assert keys_of(report["first_without_population"]) == [row[1:4] for row in sorted(missing)]
@@ -138,9 +137,8 @@ def test_an_unreadable_date_stops_a_strict_run(spark, undated_folder, tmp_path,
 def test_every_cube_row_is_either_valid_or_quarantined(spark, awkward_folder, tmp_path):
     faulty = dict(jobs.cube_row_validation(spark, awkward_folder, str(tmp_path)).groupBy("source").count().collect())
     for source, table in {"population": "population_cube", "births": "birth_cube", "deaths": "death_cube"}.items():
-        valid, raw = spark.read.parquet(str(tmp_path / "valid" / table)), spark.read.parquet(
-            f"{awkward_folder}/{table}.parquet"
-        )
+        valid = spark.read.parquet(str(tmp_path / "valid" / table))
+        raw = spark.read.parquet(f"{awkward_folder}/{table}.parquet")
         assert valid.schema == raw.schema and valid.exceptAll(raw).isEmpty()
         assert valid.count() + faulty[source] == len(awkward_tables()[source])
     assert jobs.cube_row_validation(spark, str(tmp_path / "valid")).isEmpty()
@@ -163,13 +161,20 @@ def test_files_that_cannot_be_used_are_set_aside(spark, awkward_folder, tmp_path
 
 def test_a_folder_with_other_content_is_never_overwritten(spark, awkward_folder, tmp_path):
     notes = tmp_path / "population_totals" / "notes.txt"
-    notes.parent.mkdir()
+    jobs.population_totals(spark, awkward_folder, str(tmp_path))
     notes.write_text("keep")
     with pytest.raises(OutputError):
         jobs.population_totals(spark, awkward_folder, str(tmp_path))
     assert notes.read_text() == "keep"
 
 
+def test_a_table_that_someone_else_wrote_is_never_overwritten(spark, awkward_folder, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "population_cube"))
+    with pytest.raises(OutputError):
+        jobs.cube_csv_round_trip(spark, awkward_folder, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "population_cube")).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_needs_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
