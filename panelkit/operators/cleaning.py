@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.labels import clean_sex, clean_state
+from panelkit.functions.labels import clean_sex, clean_state, known_sex
 from panelkit.functions.parsing import year_of
 from panelkit.functions.text import folded, folds_to
 from panelkit.operators.reshape import with_costly_columns
@@ -45,6 +45,11 @@ def slice_detail(rows: DataFrame, *dimensions: str) -> DataFrame:
     return rows
 
 
+def of_sexes(rows: DataFrame, sexes: Sequence[str]) -> DataFrame:
+    """The source rows whose sex reads as one of these known ones; they stay as spelled."""
+    return rows.where(known_sex(F.col("sex")).isin(*sexes))
+
+
 def is_overall() -> Column:
     """Whether a source row has a value and is a total over all ages and ethnic groups."""
     return F.col("value").isNotNull() & folds_to(F.col("age"), OVERALL) & folds_to(F.col("ethnicity"), OVERALL)

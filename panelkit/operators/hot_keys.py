@@ -22,6 +22,11 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 10_000
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over all shuffle partitions before they multiply; going by their size, Spark would merge them."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def with_group_aggregates(
     df: DataFrame,
     keys: Sequence[str],

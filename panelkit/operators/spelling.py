@@ -14,6 +14,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.hot_keys import spread
 from panelkit.sources.workspace import materialize
 
 MAX_EDITS = 2
@@ -81,7 +82,7 @@ def _cuts(texts: DataFrame, owner: str) -> DataFrame:
     spans = list(pairwise([*edges, F.length(text)]))
     head, first_piece, middle, second_piece, tail = (F.substr(text, begin + 1, end - begin) for begin, end in spans)
     return (
-        texts.hint("rebalance", owner)
+        spread(texts, owner)
         .withColumn("pieces", F.floor(F.sqrt(size)) + 2)
         .withColumn("first", F.explode(F.sequence(F.lit(0), pieces - 2)))
         .withColumn("second", F.explode(F.sequence(first + 1, pieces - 1)))
@@ -108,7 +109,8 @@ def _patterns(cuts: DataFrame, kinds: Sequence[tuple[str, int]]) -> DataFrame:
         return F.transform(places, lambda at: outcome(F.overlay(pattern, F.lit(put_in), at, taken_out), edits + 1, at))
 
     kept = [name for name in cuts.columns if name != "residue"]
-    patterns = cuts.select(*kept, F.col("residue").alias("pattern"), F.lit(0).alias("edits"), F.lit(1).alias("place"))
+    unedited = {"pattern": F.col("residue"), "edits": F.lit(0), "place": F.lit(1)}
+    patterns = spread(cuts, *kept).withColumns(unedited)
     left_alone = F.array(outcome(pattern, edits, F.lit(None)))
     for _ in range(MAX_EDITS):
         patterns = patterns.select(*kept, F.inline(F.concat(left_alone, *(edited(*kind) for kind in kinds))))

@@ -30,15 +30,20 @@ EVENTS = "events"
 
 
 def tally(
-    rows: DataFrame, labels: Sequence[str] = PANEL_KEY, *, flags: Sequence[str] = (), keep_unreadable: bool = False
+    rows: DataFrame,
+    labels: Sequence[str] = PANEL_KEY,
+    *,
+    flags: Sequence[str] = (),
+    extras: Sequence[Column] = (),
+    keep_unreadable: bool = False,
 ) -> DataFrame:
     """Partial sums in long form: ``source``, the clean ``labels``, ``flags``, ``row_count`` and ``amount``.
 
-    Several spellings can share a clean key, so callers add the partial sums up. A sum of only nulls is 0.
-    Rows that lack a label are left out, unless ``keep_unreadable`` is set.
+    Several spellings can share a clean key, so callers add the partial sums up, along with any aggregates in
+    ``extras``. A sum of only nulls is 0. Rows that lack a label are left out, unless ``keep_unreadable`` is set.
     """
     sums = rows.groupBy("source", *_spellings(labels), *flags).agg(
-        F.count("*").alias("row_count"), or_zero(exact_sum(F.col("value"))).alias("amount")
+        F.count("*").alias("row_count"), or_zero(exact_sum(F.col("value"))).alias("amount"), *extras
     )
     cleaned = clean_labels(sums, labels).drop("date")
     return cleaned if keep_unreadable else cleaned.dropna(subset=list(labels))
@@ -51,13 +56,15 @@ def tally_by_sex(
 
     Callers add them up with :func:`summed` and :func:`counted`. Rows that lack a label or a sex are left out.
     """
-    whole, millionths = to_parts(F.col("value"))
-    parts = rows.where("sex IS NOT NULL").withColumns(
-        {"sex": known_sex(F.col("sex")), "whole": or_zero(whole), "millionths": or_zero(millionths), "rows": F.lit(1)}
-    )
+    whole, millionths = map(or_zero, to_parts(F.col("value")))
+    terms = {"whole": whole, "millionths": millionths, "rows": F.lit(1)}
+    # Every sum looks at every row, so a row's source and sex are turned into one number first.
+    slot = _index_in(sources, F.col("source")) * len(KNOWN_SEXES) + _index_in(KNOWN_SEXES, F.col("sex"))
+    parts = rows.where("sex IS NOT NULL").withColumn("sex", known_sex(F.col("sex"))).withColumns(terms | {"slot": slot})
     sums = [
-        F.expr(f"sum({part}) FILTER (WHERE source = '{source}' AND sex = '{sex}') AS {amount_name(source, sex)}_{part}")
-        for source, sex, part in product(sources, KNOWN_SEXES, ("whole", "millionths", "rows"))
+        F.expr(f"sum({term}) FILTER (WHERE slot = {number}) AS {amount_name(source, sex)}_{term}")
+        for number, (source, sex) in enumerate(product(sources, KNOWN_SEXES))
+        for term in terms
     ]
     spelled = parts.groupBy(*_spellings(labels), *flags).agg(*sums)
     return clean_labels(spelled, labels).dropna(subset=list(labels)).drop("date")
@@ -143,3 +150,7 @@ def set_apart(rows: DataFrame, condition: Column, kind: str) -> DataFrame:
 
 def _spellings(labels: Sequence[str]) -> list[str]:
     return [*labels, "date"] if "year" in labels else list(labels)
+
+
+def _index_in(names: Sequence[str], name: Column) -> Column:
+    return F.coalesce(*(F.when(name == candidate, index) for index, candidate in enumerate(names)))

@@ -10,7 +10,7 @@ from panelkit.layouts import Layout
 from panelkit.operators.reshape import unfold, with_costly_columns
 from panelkit.operators.roles import Header, cube_columns
 from panelkit.operators.tally import counted, summed, tally_by_sex
-from panelkit.vocabulary import BOTH, KNOWN_SEXES, OVERALL, POPULATION, STATE_YEAR
+from panelkit.vocabulary import BOTH, DETAIL_LABELS, KNOWN_SEXES, OVERALL, POPULATION, STATE_YEAR
 
 # The source name under which all cubes share one set of columns.
 _ANY = "any"
@@ -58,16 +58,35 @@ def subtotal_groups(rows: DataFrame) -> DataFrame:
     """Each subtotal's ``total`` beside the ``members_sum`` that it should equal, and their ``row_count``.
 
     There is a row for each ``dimension`` and each group of rows that agree in the other dimensions. Either
-    sum is null if the group has no such rows. The sexes travel side by side, which leaves a third as many
-    rows to regroup.
+    sum is null if the group has no such rows.
+    """
+    males, females, both = map(F.col, KNOWN_SEXES)
+    across_sexes = F.struct(
+        both.members.alias("total"),
+        F.coalesce(males.members + females.members, males.members, females.members).alias("members"),
+        (males.rows + females.rows + both.rows).alias("rows"),
+    )
+    groups = _groups_by_sex(rows).withColumn(BOTH, F.when(F.col("dimension") == "sex", across_sexes).otherwise(both))
+
+    def columns(sex: str) -> dict[str, Column]:
+        group = F.col(sex)
+        labels = {name: F.col(name) for name in DETAIL_LABELS}
+        return labels | {"total": group.total, "members_sum": group.members, "row_count": group.rows}
+
+    return unfold(groups, ["source", "dimension", *STATE_YEAR], "sex", KNOWN_SEXES, columns)
+
+
+def _groups_by_sex(rows: DataFrame) -> DataFrame:
+    """The groups of each dimension, with a struct of ``total``, ``members`` and ``rows`` for each sex.
+
+    The sexes travel side by side, which leaves a third as many rows to regroup. Once its districts are pooled,
+    a state-year is a small cube, so it is shuffled once and regrouped three ways where it lands.
     """
     valued = rows.where("value IS NOT NULL").withColumnRenamed("source", "cube").withColumn("source", F.lit(_ANY))
-    cells = tally_by_sex(valued, [_ANY], [*STATE_YEAR, "age", "ethnicity"], flags=["cube"])
+    cells = tally_by_sex(valued, [_ANY], [*STATE_YEAR, *DETAIL_LABELS], flags=["cube"]).repartition(*STATE_YEAR)
     dimension = F.col("dimension")
-    checked_label = F.when(dimension == "age", F.col("age")).when(dimension == "ethnicity", F.col("ethnicity"))
-    group_labels = (
-        F.when(dimension == name, OVERALL).otherwise(F.col(name)).alias(name) for name in ("age", "ethnicity")
-    )
+    checked_label = F.coalesce(*(F.when(dimension == name, F.col(name)) for name in DETAIL_LABELS))
+    group_labels = (F.when(dimension == name, OVERALL).otherwise(F.col(name)).alias(name) for name in DETAIL_LABELS)
 
     def sums(sex: str) -> Column:
         return F.struct(
@@ -76,23 +95,10 @@ def subtotal_groups(rows: DataFrame) -> DataFrame:
             counted(_ANY, sex).alias("rows"),
         )
 
-    groups = (
-        cells.withColumn("dimension", F.explode(F.lit(["sex", "age", "ethnicity"])))
+    return (
+        cells.withColumn("dimension", F.explode(F.lit(["sex", *DETAIL_LABELS])))
         .where((F.col("cube") == POPULATION) | (dimension != "age"))
         .withColumn("is_total", checked_label.eqNullSafe(OVERALL))
         .groupBy(F.col("cube").alias("source"), "dimension", *STATE_YEAR, *group_labels)
         .agg(*(sums(sex).alias(sex) for sex in KNOWN_SEXES))
     )
-    males, females, both = map(F.col, KNOWN_SEXES)
-    by_sex = F.coalesce(males.members + females.members, males.members, females.members)
-    across_sexes = F.struct(
-        both.members.alias("total"), by_sex.alias("members"), (males.rows + females.rows + both.rows).alias("rows")
-    )
-    groups = groups.withColumn(BOTH, F.when(dimension == "sex", across_sexes).otherwise(both))
-
-    def columns(sex: str) -> dict[str, Column]:
-        group = F.col(sex)
-        labels = {name: F.col(name) for name in ("age", "ethnicity")}
-        return labels | {"total": group.total, "members_sum": group.members, "row_count": group.rows}
-
-    return unfold(groups, ["source", "dimension", *STATE_YEAR], "sex", KNOWN_SEXES, columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import exact_sum, or_zero
-from panelkit.operators.cleaning import cell_rows, slice_detail
+from panelkit.operators.cleaning import cell_rows, of_sexes, slice_detail
 from panelkit.operators.grid import complete_grid, per_sex
 from panelkit.operators.raking import SWEEPS, rake
 from panelkit.operators.reshape import unfold
@@ -14,22 +14,33 @@ from panelkit.operators.series import interpolate
 from panelkit.operators.tally import amount, counted, figures, summed, tally_by_sex
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.statistics import read_sources
-from panelkit.vocabulary import BOTH, KNOWN_SEXES, OVERALL, PANEL_KEY, PANEL_YEARS, POPULATION, SEXES, STATE_YEAR
+from panelkit.vocabulary import (
+    BOTH,
+    DETAIL_LABELS,
+    KNOWN_SEXES,
+    OVERALL,
+    PANEL_KEY,
+    PANEL_YEARS,
+    POPULATION,
+    SEXES,
+    STATE_YEAR,
+)
 
 
 def cube_rebuild(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
-    """Rebuild every subtotal of the population cube from its detail rows, with districts added up."""
-    labels = [*STATE_YEAR, "age", "ethnicity"]
-    rows = slice_detail(read_sources(spark, inputs, [POPULATION]), "age", "ethnicity")
-    levels = [[*STATE_YEAR, *kept] for kept in ([], ["age"], ["ethnicity"], ["age", "ethnicity"])]
-    cube = (
-        tally_by_sex(rows, [POPULATION], labels)
-        .groupingSets(levels, *labels)
-        .agg(
-            *(or_zero(summed(POPULATION, sex)).alias(f"{sex}_population") for sex in SEXES),
-            *(counted(POPULATION, sex).alias(f"{sex}_rows") for sex in SEXES),
-        )
-        .fillna(OVERALL, ["age", "ethnicity"])
+    """Rebuild every subtotal of the population cube from its detail rows, with districts added up.
+
+    Spark's own ``cube`` would shuffle each row eight times over. Here a state-year's pooled detail is shuffled
+    once, and its subtotals are formed where it lands.
+    """
+    labels = [*STATE_YEAR, *DETAIL_LABELS]
+    rows = slice_detail(read_sources(spark, inputs, [POPULATION]), *DETAIL_LABELS)
+    cells = tally_by_sex(rows, [POPULATION], labels).repartition(*STATE_YEAR)
+    for label in DETAIL_LABELS:
+        cells = cells.withColumn(label, F.explode(F.array(label, F.lit(OVERALL))))
+    cube = cells.groupBy(*labels).agg(
+        *(or_zero(summed(POPULATION, sex)).alias(f"{sex}_population") for sex in SEXES),
+        *(counted(POPULATION, sex).alias(f"{sex}_rows") for sex in SEXES),
     )
 
     def columns(label: str) -> dict[str, Column]:
@@ -40,20 +51,18 @@ def cube_rebuild(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
         }
 
     rebuilt = unfold(cube, labels, "sex", KNOWN_SEXES, columns).where("detail_rows > 0")
-    return rebuilt.select(*PANEL_KEY, "age", "ethnicity", "population", "detail_rows")
+    return rebuilt.select(*PANEL_KEY, *DETAIL_LABELS, "population", "detail_rows")
 
 
 def raked_population(spark: SparkSession, inputs: Inputs | str, *, sweeps: int = SWEEPS) -> DataFrame:
     """Adjust each state's age by ethnicity detail so that it fits both sets of published subtotals."""
-    dimensions = ("age", "ethnicity")
     sums = (
-        cell_rows(read_sources(spark, inputs, [POPULATION]))
-        .where(F.col("sex").isin(*SEXES))
-        .groupBy(*PANEL_KEY, *dimensions)
+        cell_rows(of_sexes(read_sources(spark, inputs, [POPULATION]), SEXES))
+        .groupBy(*PANEL_KEY, *DETAIL_LABELS)
         .agg(exact_sum(F.col("value")).cast("double").alias("value"))
         .where("value > 0")
     )
-    return rake(sums, PANEL_KEY, dimensions, sweeps).withColumnRenamed("value", "population")
+    return rake(sums, PANEL_KEY, DETAIL_LABELS, sweeps).withColumnRenamed("value", "population")
 
 
 def population_interpolation(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import AMOUNT, or_zero
+from panelkit.functions.exact import AMOUNT, exact_sum, or_zero
 from panelkit.layouts import STAGED_BUILD
 from panelkit.operators.allocation import SplitRule
 from panelkit.operators.cleaning import is_overall
@@ -96,14 +96,15 @@ def staged_source_sums(
     write commits, so running again after a stop leaves no partial or doubled rows.
     """
     span = range(min(only_years), max(only_years) + 1) if only_years else None
-    rows = read_sources(spark, inputs, SOURCES, years=span).withColumn("is_overall", is_overall())
+    figure = exact_sum(F.col("overall_value")).alias("figure")
+    rows = read_sources(spark, inputs, SOURCES, years=span)
     sums = (
-        tally(rows, flags=["is_overall"])
+        tally(rows.withColumn("overall_value", F.when(is_overall(), F.col("value"))), extras=[figure])
         .groupBy("source", *PANEL_KEY)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum("amount").cast("double").alias("total"),
-            F.sum(F.when(F.col("is_overall"), F.col("amount"))).cast("double").alias("figure"),
+            F.sum("figure").cast("double").alias("figure"),
         )
     )
     path = JobOutput(spark, "staged_source_sums", output).path("source_sums")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.exact import exact_sum, or_zero, to_amount
 from panelkit.layouts import PUBLISHED
 from panelkit.operators.allocation import SplitMode, allocated, is_reported_by_sex, split_totals
-from panelkit.operators.cleaning import clean_labels, overall_rows
+from panelkit.operators.cleaning import clean_labels, of_sexes, overall_rows
 from panelkit.operators.grid import complete_grid, in_years, per_sex, within_grid
 from panelkit.operators.reshape import union_all
 from panelkit.operators.roles import cube_rows
@@ -124,7 +124,7 @@ def _stream_rows(
 
 def _keyed(rows: DataFrame, sexes: Sequence[str]) -> DataFrame:
     """A stream can aggregate only once, so its labels are cleaned row by row."""
-    return clean_labels(rows, PANEL_KEY).dropna(subset=list(STATE_YEAR)).where(F.col("sex").isin(*sexes))
+    return clean_labels(of_sexes(rows, sexes), PANEL_KEY).dropna(subset=list(STATE_YEAR))
 
 
 def _running_figures(rows: DataFrame, sources: Sequence[str]) -> DataFrame:

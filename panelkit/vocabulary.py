@@ -23,6 +23,7 @@ NATION = "Federation"
 
 STATE_YEAR = ("state", "year")
 PANEL_KEY = ("state", "year", "sex")
+DETAIL_LABELS = ("age", "ethnicity")
 CELL_KEY = ("state", "district", "year", "sex", "age", "ethnicity")
 
 PANEL_YEARS = range(2000, 2020)

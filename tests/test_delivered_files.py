@@ -12,7 +12,7 @@ from panelkit import jobs
 from panelkit.layouts import ONE_RUN_BUILD
 from panelkit.vocabulary import CUBES, SOURCES, VITAL_EVENTS
 from tests.plain_reader import File, number, read_files
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings
 
 
 @pytest.fixture(scope="session")
@@ -172,3 +172,10 @@ def test_delivery_register(spark, data_folder, files):
         for first, *others in copies.values()
     ]
     assert_same_rows(jobs.stream_delivery_register(spark, data_folder), expected)
+
+
+@pytest.mark.parametrize("job", [jobs.cube_file_ingest, jobs.count_column_detection, jobs.delivery_validation])
+def test_ansi_mode_makes_no_difference(spark, awkward_folder, job):
+    expected = job(spark, awkward_folder).collect()
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert_same_rows(job(spark, awkward_folder), expected)

@@ -29,6 +29,8 @@ def as_if_large(spark):
         ("grid_coverage", 5, 3),
         ("panel_version_diff", 4, 3),
         ("repeated_cells", 3, 1),
+        ("subtotal_mismatches", 3, 2),
+        ("cube_rebuild", 1, 2),
         ("approx_distinct_keys", 3, 1),
         ("rate_outliers", 3, 3),
     ],
