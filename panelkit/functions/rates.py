@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelkit.functions.exact import in_millionths
 from panelkit.vocabulary import POPULATION_UNIT
 
 
@@ -11,6 +12,11 @@ def rate(count: Column, base: Column, per: float = 1.0) -> Column:
     return F.try_divide(count.cast("double"), base.cast("double")) * per
 
 
+def nearest_ratio(numerator: Column, denominator: Column) -> Column:
+    """The double nearest to a ratio of amounts. Whole numbers are divided, so equal ratios are equal doubles."""
+    return rate(in_millionths(numerator), in_millionths(denominator))
+
+
 def guarded_rate(count: Column, base: Column, per: float = 1.0) -> Column:
     """Like :func:`rate`, but null unless ``base`` is above 0."""
     return F.when(base > 0, rate(count, base, per))

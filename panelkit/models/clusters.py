@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.rates import rate
+from panelkit.functions.rates import nearest_ratio
 from panelkit.operators.series import MINIMUM_SERIES_YEARS, full_years
 from panelkit.operators.tally import headlines
 from panelkit.sources.inputs import Inputs
@@ -15,6 +15,8 @@ from panelkit.vocabulary import CUBES
 
 RATES = ("birth_rate", "death_rate")
 POINTS_PER_TASK = 500_000
+
+# A start can leave a cluster empty, most often beside an extreme state; then the next one is tried.
 SEEDS = range(1, 21)
 
 Centre = tuple[float, ...]
@@ -31,8 +33,8 @@ def state_profile_clusters(spark: SparkSession, inputs: Inputs | str, *, cluster
         full_years(headlines(read_sources(spark, inputs, CUBES), CUBES))
         .groupBy("state")
         .agg(
-            F.median(rate(F.col("births"), population)).alias("birth_rate"),
-            F.median(rate(F.col("deaths"), population)).alias("death_rate"),
+            F.median(nearest_ratio(F.col("births"), population)).alias("birth_rate"),
+            F.median(nearest_ratio(F.col("deaths"), population)).alias("death_rate"),
             F.count("*").alias("years"),
         )
         .where(F.col("years") >= MINIMUM_SERIES_YEARS)
@@ -49,18 +51,15 @@ def state_profile_clusters(spark: SparkSession, inputs: Inputs | str, *, cluster
 def _find_centres(points: DataFrame, size: int, clusters: int) -> list[Centre]:
     """Centres in ascending order, each nearest to some point."""
     # k-means draws its first centres by position, so the layout must follow from the data alone.
-    weighted = (
-        points.groupBy("point").count().repartition(size // POINTS_PER_TASK + 1, "point").sortWithinPartitions("point")
-    )
-    weighted, counts = materialize_counting(weighted, distinct=F.count("*"))
+    weighted = points.repartition(size // POINTS_PER_TASK + 1, "point").groupBy("point").count()
+    weighted, counts = materialize_counting(weighted.sortWithinPartitions("point"), distinct=F.count("*"))
     if counts["distinct"] <= clusters:
         return sorted(tuple(row.point) for row in weighted.collect())
     examples = weighted.select(array_to_vector(F.col("point")).alias("features"), "count")
     for seed in SEEDS:
-        model = (
-            KMeans(k=clusters, weightCol="count", seed=seed, initSteps=1 + seed, tol=1e-6, maxIter=300).fit(examples)
-        )
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        k_means = KMeans(k=clusters, weightCol="count", seed=seed, initSteps=1 + seed, tol=1e-6, maxIter=300)
+        model = k_means.fit(examples)
+        if sum(map(bool, model.summary.clusterSizes)) == clusters:
             break
     return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 

@@ -5,8 +5,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import in_millionths
-from panelkit.functions.rates import rate
+from panelkit.functions.rates import nearest_ratio
 from panelkit.operators.tally import EVENTS, amount, figures, per_event
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
@@ -46,9 +45,9 @@ def male_share_model(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
 
 def _male_share(source: str) -> Column:
-    """Null unless both sexes are above 0. Whole numbers are divided, so equal shares are equal doubles."""
+    """Null unless both sexes are above 0."""
     males, females = amount(source, MALE), amount(source, FEMALE)
-    return F.when((males > 0) & (females > 0), rate(in_millionths(males), in_millionths(males + females)))
+    return F.when((males > 0) & (females > 0), nearest_ratio(males, males + females))
 
 
 def _fit(training: DataFrame) -> Column:

@@ -6,13 +6,13 @@ results while spreading a large group over many.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from operator import mul
+from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.reshape import union_all
-from panelkit.sources.workspace import materialize
+from panelkit.sources.workspace import materialize, materialize_counting
 
 # The most pieces that one group is cut into.
 MAX_SALTS = 4096
@@ -93,7 +93,7 @@ def _handover(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], neig
 
 
 def left_join_all(
-    base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int = 2_000_000
+    base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int = 250_000
 ) -> DataFrame:
     """Left-join ``others`` to ``base``, where a key may repeat on every side and so multiply rows.
 
@@ -102,21 +102,29 @@ def left_join_all(
     are dealt by position, so they should be stored tables.
     """
     keys = list(keys)
-    hot_keys = F.broadcast(_hot_keys([base, *others], keys, rows_per_task))
-
-    def salted(table: DataFrame, side: int) -> DataFrame:
+    sides = [table.dropna(subset=keys) for table in (base, *others)]
+    hot_keys, found = materialize_counting(_hot_keys(sides, keys, rows_per_task), keys=F.count("*"))
+    if found["keys"]:
+        joined = _salted_left_joins(sides, keys, F.broadcast(hot_keys))
+    else:
+        joined = reduce(lambda left, right: left.join(right, keys, "left"), sides)
+    # Rows with a null key match nothing, and would all be shuffled to the same task to find that out.
+    return union_all([joined, base.where(reduce(or_, map(F.isnull, keys)))])
+
+
+def _salted_left_joins(sides: Sequence[DataFrame], keys: list[str], hot_keys: DataFrame) -> DataFrame:
+    def salted(side: int) -> DataFrame:
         salts = (
             F.when(F.col("dealt_side") == side, F.array(F.pmod(F.xxhash64("row_id"), "salts")))
             .when(F.col("dealt_side") != side, F.sequence(F.lit(0), F.col("salts") - 1))
-            .when(_lacks_any(keys), F.array(F.pmod(F.xxhash64("row_id"), F.lit(MAX_SALTS))))
             .otherwise(F.array(F.lit(0)))
         )
-        numbered = table.withColumn("row_id", F.monotonically_increasing_id())
+        numbered = sides[side].withColumn("row_id", F.monotonically_increasing_id())
         return numbered.join(hot_keys, keys, "left").withColumn("salt", F.explode(salts)).drop("row_id", "salts")
 
-    joined = salted(base, 0)
-    for side, other in enumerate(others, start=1):
-        matches = salted(other, side).drop("dealt_side").withColumn("is_match", F.lit(True))
+    joined = spread(salted(0), *keys, "salt")
+    for side in range(1, len(sides)):
+        matches = salted(side).drop("dealt_side").withColumn("is_match", F.lit(True))
         # A salt that the dealing happened to leave empty is not a missing match.
         is_real = F.col("is_match") | ~F.col("dealt_side").eqNullSafe(side)
         joined = joined.join(matches, [*keys, "salt"], "left").where(is_real).drop("is_match")
@@ -130,8 +138,7 @@ def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_task: in
     size = F.col("sizes")
     joined_rows = reduce(mul, (F.greatest(size[side], F.lit(1.0)) for side in range(len(sides))))
     return (
-        tagged.dropna(subset=keys)
-        .groupBy(*keys)
+        tagged.groupBy(*keys)
         .agg(sizes.alias("sizes"))
         .where(joined_rows > rows_per_task)
         .orderBy(joined_rows.desc(), *keys)
@@ -142,7 +149,3 @@ def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_task: in
             F.ceil(F.least(joined_rows / rows_per_task, F.array_max(size), F.lit(MAX_SALTS))).alias("salts"),
         )
     )
-
-
-def _lacks_any(keys: Sequence[str]) -> Column:
-    return F.array_contains(F.array(*map(F.isnull, keys)), True)

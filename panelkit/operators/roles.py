@@ -108,7 +108,7 @@ def find_student_roles(header: Header) -> dict[str, int]:
 
 
 def infer_types(table: DataFrame) -> DataFrame:
-    """Give the text columns of a CSV table their types, judging by every row in one scan.
+    """Give the text columns of a CSV table their types, going by every row in one scan.
 
     A column is long if it holds only integers, double if it holds only numbers and nulls, and else text.
     """

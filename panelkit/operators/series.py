@@ -9,7 +9,7 @@ from panelkit.functions.rates import rate
 from panelkit.operators.reshape import unfold
 from panelkit.vocabulary import POPULATION, STATE_YEAR, VITAL_EVENTS
 
-# The fewest years from which a state's typical rate or trend is judged.
+# The fewest years from which a state's typical rate or trend is taken.
 MINIMUM_SERIES_YEARS = 5
 
 

@@ -19,10 +19,10 @@ from panelkit.sources.workspace import materialize
 
 MAX_EDITS = 2
 
-# Names are compared in lower case, which leaves the capitals free as marks. The joint between the two
-# pieces of a residue is too long for two edits to remove, so no character can pass from one to the other.
+# Names are compared in lower case, which leaves the capitals free as marks. The joint keeps the two pieces
+# of a residue apart, so that no character can pass from one to the other.
 _WILDCARD = "X"
-_JOINT = "ABC"
+_JOINT = "J"
 
 # What each kind of edit puts in, and how many characters it takes out.
 _INSERT, _DELETE, _REPLACE = (_WILDCARD, 0), ("", 1), (_WILDCARD, 1)
@@ -40,12 +40,12 @@ def nearest_names(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
     shared = materialize(wanted_cuts.select("context").intersect(candidate_cuts.select("context").distinct()))
     best = (
         _patterns(candidate_cuts.join(shared, "context", "left_semi"), [_REPLACE])
-        .groupBy("context", "pattern")
+        .groupBy("pattern", "context")
         .agg(F.min("standing").alias("standing"))
     )
     return (
         _patterns(wanted_cuts.join(shared, "context", "left_semi"), [_INSERT, _DELETE, _REPLACE])
-        .join(best.hint("merge"), ["context", "pattern"])
+        .join(best.hint("merge"), ["pattern", "context"])
         .groupBy("name")
         .agg(F.min(F.struct("edits", "standing")).alias("nearest"))
         .select("name", "nearest.standing.candidate", F.col("nearest.edits").alias("distance"))
@@ -96,7 +96,7 @@ def _cuts(texts: DataFrame, owner: str) -> DataFrame:
 
 
 def _patterns(cuts: DataFrame, kinds: Sequence[tuple[str, int]]) -> DataFrame:
-    """Every ``pattern`` that up to two edits of these kinds make of a residue, and the number of ``edits``."""
+    """Every ``pattern`` (hashed) that up to two edits of these kinds make of a residue, and the number of ``edits``."""
     pattern, edits = F.col("pattern"), F.col("edits")
 
     def outcome(text: Column, count: Column, place: Column) -> Column:
@@ -114,4 +114,5 @@ def _patterns(cuts: DataFrame, kinds: Sequence[tuple[str, int]]) -> DataFrame:
     left_alone = F.array(outcome(pattern, edits, F.lit(None)))
     for _ in range(MAX_EDITS):
         patterns = patterns.select(*kept, F.inline(F.concat(left_alone, *(edited(*kind) for kind in kinds))))
-    return patterns.drop("place")
+        patterns = patterns.where(pattern.contains(_JOINT))
+    return patterns.select(*kept, F.xxhash64("context", pattern).alias("pattern"), edits)

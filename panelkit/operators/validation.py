@@ -38,9 +38,9 @@ def split_faulty(cube: DataFrame, source: str, layout: Layout) -> tuple[DataFram
     columns, _ = cube_columns(header, source, layout)
     # Joined into text, the list stays within generated code; an array without nulls would not.
     faults = F.concat_ws(" ", *(F.when(applies, fault) for fault, applies in fault_rules().items()))
-    judged = with_costly_columns(header.table.select("*", *columns), faults=faults)
-    valid = judged.where("faults = ''").select(header.table.columns).toDF(*header.names)
-    faulty = judged.where("faults != ''").select(
+    checked = with_costly_columns(header.table.select("*", *columns), faults=faults)
+    valid = checked.where("faults = ''").select(header.table.columns).toDF(*header.names)
+    faulty = checked.where("faults != ''").select(
         "source",
         "state",
         "district",

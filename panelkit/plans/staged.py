@@ -13,7 +13,7 @@ from panelkit.operators.grid import complete_grid
 from panelkit.operators.panels import fill_population, gapless_panel, population_panel
 from panelkit.operators.tally import by_state_year, plain_sums, tally
 from panelkit.plans.panels import publish_grid
-from panelkit.sources.inputs import Inputs, locate, read_targets
+from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput, replace_partitions
 from panelkit.sources.stages import read_stage, run_stage
 from panelkit.sources.statistics import read_sources
@@ -119,11 +119,11 @@ def _stage_population(
         grid = complete_grid(read_targets(spark, inputs, states), years, sums)
         return population_panel(fill_population(grid) if fill_zero else grid)
 
-    read = [POPULATION, "targets"] if states is None else [POPULATION]
     return run_stage(
         spark,
+        inputs,
         path,
         build,
-        made_from=[locate(spark, inputs, name) for name in read],
+        made_from=[POPULATION, "targets"] if states is None else [POPULATION],
         settings={"states": states and list(states), "years": years, "fill_zero": fill_zero},
     )

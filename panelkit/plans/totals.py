@@ -1,7 +1,7 @@
 """Population, births, deaths and their rates per state and year, from the cubes' published totals."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import mul
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,9 @@ from panelkit.operators.grid import in_years
 from panelkit.operators.panels import grand_totals, join_vital_totals
 from panelkit.operators.quality import first_rows
 from panelkit.operators.tally import headlines
-from panelkit.sources.inputs import Inputs, locate, read_aliases
-from panelkit.sources.outputs import JobOutput
+from panelkit.session import in_parallel
+from panelkit.sources.inputs import Inputs, read_aliases
+from panelkit.sources.outputs import JobOutput, write_table
 from panelkit.sources.stages import run_stage
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.workspace import materialize
@@ -67,12 +68,13 @@ def vital_rates(
     out = JobOutput(spark, "vital_rates", output)
     population = run_stage(
         spark,
+        inputs,
         stage or out.path("population_stage"),
         lambda: _extract_population(spark, inputs, out, years, strict),
-        made_from=[locate(spark, inputs, POPULATION)],
+        made_from=[POPULATION],
         settings={"years": years, "strict": strict},
     )
-    events = _dated_totals(spark, inputs, VITAL_EVENTS, years, strict, quarantine=(out, "undated_events"))
+    events = _dated_totals(spark, inputs, VITAL_EVENTS, years, strict, out.path("undated_events"))
     rates = materialize(join_vital_totals(population, events))
     _export(out, rates, sample_size=10)
     return rates
@@ -116,29 +118,24 @@ def merge_fanout(spark: SparkSession, inputs: Inputs | str, *, years: range = PA
 def _extract_population(
     spark: SparkSession, inputs: Inputs | str, out: JobOutput, years: range, strict: bool
 ) -> DataFrame:
-    totals = _dated_totals(spark, inputs, [POPULATION], years, strict, quarantine=(out, "undated_population"))
+    totals = _dated_totals(spark, inputs, [POPULATION], years, strict, out.path("undated_population"))
     return totals.select(*STATE_YEAR, F.col("value").alias("population"))
 
 
 def _dated_totals(
-    spark: SparkSession,
-    inputs: Inputs | str,
-    sources: Sequence[str],
-    years: range,
-    strict: bool,
-    quarantine: tuple[JobOutput, str],
+    spark: SparkSession, inputs: Inputs | str, sources: Sequence[str], years: range, strict: bool, quarantine: str
 ) -> DataFrame:
     """The grand totals of ``years``. The cubes are scanned once for these and for the undated ones."""
     totals = grand_totals(read_sources(spark, inputs, sources, PUBLISHED))
     totals = materialize(totals.where(in_years(years) | F.col("year").isNull()))
-    out, name = quarantine
-    undated = out.table(totals.where("year IS NULL").drop("year"), name)
+    undated = write_table(totals.where("year IS NULL").drop("year"), quarantine)
     if strict and (unreadable := undated.where("date IS NOT NULL").first()):
-        raise InputError(f"unreadable {unreadable.source} date {unreadable.date!r}; see {out.path(name)} for all")
+        raise InputError(f"unreadable {unreadable.source} date {unreadable.date!r}; see {quarantine} for all")
     return totals.where("year IS NOT NULL")
 
 
 def _export(out: JobOutput, table: DataFrame, sample_size: int) -> None:
-    rows = out.csv(table, out.job)
-    sample = first_rows(table, [F.asc_nulls_last(name) for name in table.columns], sample_size)
+    order = [F.asc_nulls_last(name) for name in table.columns]
+    actions = [partial(out.csv, table, out.job), partial(first_rows, table, order, sample_size)]
+    rows, sample = in_parallel(out.spark, actions)
     out.report(rows=rows, columns=len(table.columns), first_rows=sample)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.errors import InputError
 from panelkit.sources import files
-from panelkit.sources.inputs import Location, conform, is_path, read_table
+from panelkit.sources.inputs import Inputs, as_inputs, conform, is_path, locate, read_table
 from panelkit.sources.outputs import SUCCESS_MARKER
 from panelkit.sources.versioned import VersionedFolder
 
@@ -19,19 +19,19 @@ log = logging.getLogger(__name__)
 
 def run_stage(
     spark: SparkSession,
+    inputs: Inputs | str,
     path: str,
     build: Callable[[], DataFrame],
     *,
-    made_from: Sequence[Location],
-    settings: object,
+    made_from: Sequence[str],
+    settings: Mapping[str, object],
 ) -> DataFrame:
     """Store ``build()`` as the next version of the stage at ``path``, unless the last is the same; read it back.
 
-    It counts as the same if the files it is ``made_from`` and its ``settings`` haven't changed. That can't be
-    known of a DataFrame or a catalog table, so a stage made from one is always rebuilt.
+    It counts as the same if the files of the inputs it is ``made_from`` and its ``settings`` haven't changed.
     """
     stage = VersionedFolder(spark, path)
-    fingerprint = _fingerprint(spark, made_from, settings) if all(map(is_path, made_from)) else uuid.uuid4().hex
+    fingerprint = _fingerprint(spark, as_inputs(inputs), made_from, settings)
     if stage.exists() and stage.versions[-1].endswith(fingerprint):
         log.info("reusing the finished stage %s", stage.versions[-1])
     else:
@@ -52,8 +52,14 @@ def read_stage(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
     return conform(read_table(spark, path), columns, "stage")
 
 
-def _fingerprint(spark: SparkSession, paths: Sequence[str], settings: object) -> str:
-    """A digest of the settings and of the name, size and time of every file; no content is read."""
-    listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+def _fingerprint(spark: SparkSession, inputs: Inputs, names: Sequence[str], settings: Mapping[str, object]) -> str:
+    """A digest of the settings and of the name, size and time of every input file; no content is read.
+
+    Whether a DataFrame or a catalog table has changed can't be told, so its fingerprint never repeats.
+    """
+    locations = [locate(spark, inputs, name) for name in names]
+    if not all(map(is_path, locations)):
+        return uuid.uuid4().hex
+    listing = spark.read.load(locations, format="binaryFile", recursiveFileLookup=True)
     digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(repr((digest, settings)).encode()).hexdigest()[:24]
+    return hashlib.sha256(repr((digest, list(inputs.date_formats), settings)).encode()).hexdigest()[:24]

@@ -99,10 +99,9 @@ def test_salted_joins_equal_plain_ones(spark, many_partitions, rows_per_task):
     assert_same_rows(left_join_all(base, others, ["key"], rows_per_task), expected)
 
 
-def test_copies_of_one_row_are_joined_by_several_tasks(spark, many_partitions):
+def test_copies_of_one_row_are_joined_by_several_tasks(spark):
     one, copies = (spark.range(size).selectExpr("CAST(id < 0 AS string) AS key") for size in (1, 4000))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        tasks = left_join_all(one, [copies], ["key"], rows_per_task=100).select(F.spark_partition_id()).collect()
+    tasks = left_join_all(one, [copies], ["key"], rows_per_task=100).select(F.spark_partition_id()).collect()
     assert len(tasks) == 4000 and max(Counter(tasks).values()) < 1500
 
 

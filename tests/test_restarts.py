@@ -2,6 +2,8 @@
 
 import logging
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -205,3 +207,22 @@ def test_a_stream_resumes_without_losing_or_recounting_rows(spark, awkward_folde
         job(spark, inputs, output)
     deliver(2)
     assert_same_rows(job(spark, inputs, output, files_per_batch=1), job(spark, awkward_folder))
+
+
+def test_a_running_stream_takes_in_new_files(spark, awkward_folder, tmp_path):
+    first, *later = shuffled_thirds("revisions")
+    write_table(tmp_path / "feed" / "first.parquet", "revisions", first)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_revision_activity, spark, Inputs(revisions=str(tmp_path / "feed")), every=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, rows in enumerate(later):
+                write_table(tmp_path / "upload", "revisions", rows)
+                (tmp_path / "upload").rename(tmp_path / "feed" / f"{number}.parquet")
+            while sum(batch.numInputRows for batch in query.recentProgress) < len(awkward_tables()["revisions"]):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), awkward_folder, "stream_revision_activity")
