@@ -16,7 +16,7 @@ def stripped(text: Column) -> Column:
 
 def trimmed(text: Column) -> Column:
     """The text :func:`stripped`, for a column in which most texts visibly need no stripping."""
-    is_tight = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    is_tight = starts_visibly(text) & starts_visibly(F.substring(text, -1, 1))
     return F.when(is_tight, text).otherwise(stripped(text))
 
 
@@ -27,7 +27,7 @@ def folded(text: Column) -> Column:
 
 def folds_to(text: Column, label: str) -> Column:
     """Whether the folded text equals ``label``, folding only the rows that need it."""
-    may_fold = text.startswith(label[0]) | text.startswith(label[0].upper()) | ~_starts_visibly(text)
+    may_fold = text.startswith(label[0]) | text.startswith(label[0].upper()) | ~starts_visibly(text)
     return (text == label) | (may_fold & (F.lower(stripped(text)) == label))
 
 
@@ -45,5 +45,6 @@ def title_case(text: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
-def _starts_visibly(text: Column) -> Column:
+def starts_visibly(text: Column) -> Column:
+    """True only of a text that starts in visible ASCII, and so has no leading white space."""
     return text.between("!", "~")

@@ -8,20 +8,23 @@ with ``year`` null, so that it can be parsed once per distinct spelling later.
 import logging
 import re
 from collections.abc import Callable, Sequence
-from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from panelkit.errors import InputError
 from panelkit.functions.parsing import FOUR_DIGITS, finite, is_readable, to_integer, to_number, to_year, year_in_formats
+from panelkit.functions.text import starts_visibly
 from panelkit.layouts import BY_CONTENT, BY_DATE, BY_NAME, BY_YEAR, STUDENT_ROLES, Layout
 from panelkit.sources.csv_tables import UNTYPED
 from panelkit.vocabulary import BOTH, OVERALL, STUDENTS
 
 log = logging.getLogger(__name__)
 
+_DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
+
 
 class Header:
     """A table's columns by place. Spark matches names regardless of case; the rules here must not."""
@@ -66,8 +69,15 @@ class Header:
         return to_number(self.text(place))
 
 
-def find_year_column(header: Header, rules: Sequence[str]) -> tuple[str, int] | None:
-    """The first of ``rules`` that finds a year column, and that column's place."""
+class YearColumn(NamedTuple):
+    """The place of a table's year column, and the rule that found it."""
+
+    rule: str
+    place: int
+
+
+def find_year_column(header: Header, rules: Sequence[str]) -> YearColumn | None:
+    """The year column under the first of ``rules`` that finds one."""
     finders = {
         BY_DATE: lambda: header.named("date"),
         BY_YEAR: lambda: header.named("year"),
@@ -76,7 +86,7 @@ def find_year_column(header: Header, rules: Sequence[str]) -> tuple[str, int] |
     }
     for rule in rules:
         if (place := finders[rule]()) is not None:
-            return rule, place
+            return YearColumn(rule, place)
     return None
 
 
@@ -102,8 +112,7 @@ def find_student_roles(header: Header) -> dict[str, int]:
         if places:
             roles[role] = places[0]
     if "year" not in roles and (found := find_year_column(header, [BY_CONTENT])):
-        _, year_place = found
-        roles = {role: place for role, place in roles.items() if place != year_place} | {"year": year_place}
+        roles = {role: place for role, place in roles.items() if place != found.place} | {"year": found.place}
     return roles
 
 
@@ -122,35 +131,34 @@ def infer_types(table: DataFrame) -> DataFrame:
     return header.table.select(*typed).toDF(*header.names)
 
 
-def cube_columns(header: Header, source: str, layout: Layout) -> tuple[list[Column], int]:
-    """The columns that turn a cube into source rows, and the place of its year. Stops if one isn't found."""
+def cube_columns(header: Header, source: str, layout: Layout) -> tuple[list[Column], YearColumn]:
+    """The columns that turn a cube into source rows, and where its year is. Stops if one isn't found."""
     year = find_year_column(header, layout.year_rules)
     count_place = find_count_column(header, layout)
     found = {name: header.named(name) for name in layout.needs} | {"year": year, "count": count_place}
     _require(found, header, source)
-    rule, year_place = year
-    log.info("%s: year from %r, count from %r", source, header.names[year_place], header.names[count_place])
+    log.info("%s: year from %r, count from %r", source, header.names[year.place], header.names[count_place])
     columns = [
         F.lit(source).alias("source"),
         header.text(header.named("state")).alias("state"),
         header.text(header.named("district")).alias("district"),
-        *_period(header, year_place, rule, layout.date_formats),
+        *_period(header, year, layout.date_formats),
         header.text(header.named("sex")).alias("sex"),
         header.text(header.named("age"), OVERALL).alias("age"),
         header.text(header.named("ethnicity"), OVERALL).alias("ethnicity"),
         header.number(count_place).alias("value"),
     ]
-    return columns, year_place
+    return columns, year
 
 
 def cube_rows(table: DataFrame, source: str, layout: Layout, years: range | None = None) -> DataFrame:
     """A population, birth or death cube as source rows. A dimension that it lacks reads as overall.
 
-    ``years`` lets the scan skip other years where the year column is typed; it may leave some in.
+    ``years`` lets the scan skip rows of other years; it may leave some in.
     """
     header = Header(table)
-    columns, year_place = cube_columns(header, source, layout)
-    return _within(header, year_place, years).select(*columns)
+    columns, year = cube_columns(header, source, layout)
+    return _within(header, year, None if layout.date_formats else years).select(*columns)
 
 
 def student_rows(table: DataFrame, years: range | None = None) -> DataFrame:
@@ -162,11 +170,12 @@ def student_rows(table: DataFrame, years: range | None = None) -> DataFrame:
     _require({role: roles.get(role) for role in needed}, header, STUDENTS)
     if not has_count:
         log.warning("the students table has no count column among %s; counting 0", header.names)
-    return _within(header, roles["year"], years).select(
+    year = YearColumn(BY_YEAR, roles["year"])
+    return _within(header, year, years).select(
         F.lit(STUDENTS).alias("source"),
         header.text(roles["state"]).alias("state"),
         header.text(None).alias("district"),
-        *_period(header, roles["year"], BY_YEAR),
+        *_period(header, year),
         header.text(roles.get("sex"), BOTH).alias("sex"),
         F.lit(OVERALL).alias("age"),
         F.lit(OVERALL).alias("ethnicity"),
@@ -174,27 +183,32 @@ def student_rows(table: DataFrame, years: range | None = None) -> DataFrame:
     )
 
 
-def _period(header: Header, place: int, rule: str, date_formats: Sequence[str] = ()) -> tuple[Column, Column]:
+def _period(header: Header, found: YearColumn, date_formats: Sequence[str] = ()) -> tuple[Column, Column]:
     """The ``date`` and ``year`` columns of source rows."""
-    text_date, year = F.lit(None), F.lit(None)
-    if header.is_a(place, DateType, TimestampType, TimestampNTZType):
-        year = F.year(header.column(place))
-    elif rule == BY_DATE:
-        text_date, year = header.column(place), year_in_formats(header.text(place), date_formats)
-    elif header.is_a(place, IntegralType):
-        year = header.column(place)
+    column, text_date = header.column(found.place), F.lit(None)
+    if header.is_a(found.place, *_DATE_TYPES):
+        year = F.year(column)
+    elif found.rule == BY_DATE:
+        text_date, year = column, year_in_formats(header.text(found.place), date_formats)
+    elif header.is_a(found.place, IntegralType):
+        year = column
     else:
-        year = to_year(header.number(place))
+        year = to_year(header.number(found.place))
     return text_date.cast("string").alias("date"), year.try_cast("int").alias("year")
 
 
-def _within(header: Header, place: int, years: range | None) -> DataFrame:
-    """The table, under a range filter that Parquet can use if the year column's type allows one."""
-    column = header.column(place)
-    if years and header.is_a(place, IntegralType):
-        return header.table.where(column.between(min(years), max(years)))
-    if years and header.is_a(place, DateType, TimestampType, TimestampNTZType):
-        return header.table.where((column >= date(min(years), 1, 1)) & (column < date(max(years) + 1, 1, 1)))
+def _within(header: Header, found: YearColumn, years: range | None) -> DataFrame:
+    """The table under a filter that keeps all rows of ``years`` and that Parquet can skip row groups by."""
+    if not years:
+        return header.table
+    column, first, last = header.column(found.place), min(years), max(years)
+    if header.is_a(found.place, *_DATE_TYPES):
+        start, end = (F.make_date(F.lit(year), F.lit(1), F.lit(1)) for year in (first, last + 1))
+        return header.table.where((column >= start) & (column < end))
+    if found.rule == BY_DATE and header.is_a(found.place, StringType):
+        return header.table.where(column.between(f"{first:04}-", f"{min(last, 9999):04}.") | ~starts_visibly(column))
+    if header.is_a(found.place, IntegralType):
+        return header.table.where(column.between(first, last))
     return header.table
 
 

@@ -52,6 +52,11 @@ def test_plain_sums_read_only_the_columns_they_need(spark, awkward_folder, as_if
     assert "ReadSchema: struct<state:string,date:string,sex:string,population:double>" in plan
 
 
+def test_the_years_reach_the_scan_of_text_dates(spark, awkward_folder, as_if_large):
+    plan = physical_plan(jobs.panel_rollup(spark, awkward_folder, years=range(2005, 2008)))
+    assert plan.count("And(GreaterThanOrEqual(date,2005-),LessThanOrEqual(date,2007.))") == 3
+
+
 def test_leaders_are_picked_before_the_shuffle(spark, awkward_folder):
     assert re.search("WindowGroupLimit .*Partial", physical_plan(jobs.top_states_by_rate(spark, awkward_folder)))
 
