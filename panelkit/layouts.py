@@ -9,6 +9,9 @@ from dataclasses import dataclass, replace
 
 from panelkit.vocabulary import BIRTHS, CUBES, DEATHS, POPULATION
 
+# Column metadata that marks text from a file, whose type is still to be found from its content.
+UNTYPED = "untyped"
+
 # The ways to find a year column: named "date"; named "year"; the first whose name contains
 # "year"; the first in which some field is four digits.
 BY_DATE, BY_YEAR, BY_NAME, BY_CONTENT = "date", "year", "name", "content"

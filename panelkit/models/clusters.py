@@ -10,8 +10,8 @@ from panelkit.operators.series import MINIMUM_SERIES_YEARS, full_years
 from panelkit.operators.tally import headlines
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize_counting
 from panelkit.vocabulary import CUBES
+from panelkit.workspace import materialize_counting
 
 RATES = ("birth_rate", "death_rate")
 POINTS_PER_TASK = 500_000

@@ -20,8 +20,8 @@ from panelkit.operators.reshape import with_costly_columns
 from panelkit.sources.deliveries import read_deliveries
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.outputs import JobOutput
-from panelkit.sources.workspace import materialize_counting
 from panelkit.vocabulary import OVERALL, STUDENTS
+from panelkit.workspace import materialize_counting
 
 OTHER = "other"
 ROLES = (OTHER, "state", "year", "sex", "count")
@@ -34,7 +34,7 @@ def column_role_model(spark: SparkSession, inputs: Inputs | str, output: str | N
     """Give every column of each sound but rejected file a ``proposed_role`` and the model's ``confidence`` in it.
 
     A role goes to at most one column of a file; the rest are ``other``. The report gives the share of
-    held-out columns whose known role the model finds. Without any known file there are no proposals.
+    held-out columns whose known role the model finds. Without any known file the proposals are null.
     """
     is_known = F.col("known_role").isNotNull()
     is_example = is_known & ~F.col("is_held_out")

@@ -18,8 +18,8 @@ from panelkit.operators.tally import headline
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize_counting
 from panelkit.vocabulary import DEATHS, POPULATION, STATE_YEAR
+from panelkit.workspace import materialize_counting
 
 HELD_OUT_EVERY = 5
 NEARBY_YEARS = 4

@@ -9,8 +9,8 @@ from panelkit.functions.rates import nearest_ratio
 from panelkit.operators.tally import EVENTS, amount, figures, per_event
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize_counting
 from panelkit.vocabulary import CUBES, FEMALE, MALE, POPULATION, STATE_YEAR, VITAL_EVENTS
+from panelkit.workspace import materialize_counting
 
 
 def male_share_model(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

@@ -16,7 +16,6 @@ from panelkit.operators.ages import AGE_GROUPS, figures_with_ages
 from panelkit.operators.tally import amount, headline
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize_counting
 from panelkit.vocabulary import (
     BIRTHS,
     BOTH,
@@ -28,6 +27,7 @@ from panelkit.vocabulary import (
     STATE_YEAR,
     VITAL_EVENTS,
 )
+from panelkit.workspace import materialize_counting
 
 # A state's rates are the medians of its last this many years.
 RECENT_YEARS = 10

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.sources.workspace import materialize_counting
+from panelkit.workspace import materialize_counting
 
 
 def resolve_chains(aliases: DataFrame) -> DataFrame:

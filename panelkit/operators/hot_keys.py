@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.reshape import union_all
-from panelkit.sources.workspace import materialize, materialize_counting
+from panelkit.workspace import materialize, materialize_counting
 
 # The most pieces that one group is cut into.
 MAX_SALTS = 4096

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.hot_keys import with_group_aggregates
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import OVERALL
+from panelkit.workspace import materialize
 
 SWEEPS = 10
 LARGEST_LOCAL_TABLE = 10_000

@@ -13,8 +13,8 @@ from panelkit.operators.cleaning import cell_rows, clean_labels, overall_rows
 from panelkit.operators.hot_keys import number_within
 from panelkit.operators.reshape import union_all
 from panelkit.operators.tally import by_state_year, headline, tally
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import OVERALL, PANEL_KEY, STATE_YEAR, VITAL_EVENTS
+from panelkit.workspace import materialize
 
 EVENT_CELL = ("state", "district", "year", "sex", "ethnicity")
 REVISED_KEY = ("source", *EVENT_CELL)

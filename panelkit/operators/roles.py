@@ -17,8 +17,7 @@ from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, T
 from panelkit.errors import InputError
 from panelkit.functions.parsing import FOUR_DIGITS, finite, is_readable, to_integer, to_number, to_year, year_in_formats
 from panelkit.functions.text import starts_visibly
-from panelkit.layouts import BY_CONTENT, BY_DATE, BY_NAME, BY_YEAR, STUDENT_ROLES, Layout
-from panelkit.sources.csv_tables import UNTYPED
+from panelkit.layouts import BY_CONTENT, BY_DATE, BY_NAME, BY_YEAR, STUDENT_ROLES, UNTYPED, Layout
 from panelkit.vocabulary import BOTH, OVERALL, STUDENTS
 
 log = logging.getLogger(__name__)

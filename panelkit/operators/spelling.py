@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.hot_keys import spread
-from panelkit.sources.workspace import materialize
+from panelkit.workspace import materialize
 
 MAX_EDITS = 2
 

@@ -14,8 +14,8 @@ from panelkit.sources.csv_tables import read_export
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources, read_typed
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import PANEL_KEY, PANEL_YEARS, POPULATION, SEXES
+from panelkit.workspace import materialize
 
 
 def cube_csv_round_trip(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:

@@ -22,8 +22,8 @@ from panelkit.operators.tally import tally
 from panelkit.sources.deliveries import read_deliveries
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.outputs import JobOutput
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import CUBES, STATE_YEAR, VITAL_EVENTS
+from panelkit.workspace import materialize
 
 
 def file_transcoding(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:

@@ -13,8 +13,8 @@ from panelkit.operators.spelling import nearest_names
 from panelkit.operators.tally import tally
 from panelkit.sources.inputs import Inputs, read_aliases, read_targets
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import KNOWN_SEXES, POPULATION, ROW_COUNT_NAMES, SOURCES
+from panelkit.workspace import materialize
 
 
 def state_label_map(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

@@ -29,7 +29,6 @@ from panelkit.operators.tally import (
 )
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize, materialize_counting
 from panelkit.vocabulary import (
     BIRTHS,
     BOTH,
@@ -44,6 +43,7 @@ from panelkit.vocabulary import (
     SOURCES,
     STATE_YEAR,
 )
+from panelkit.workspace import materialize, materialize_counting
 
 
 def grid_coverage(

@@ -15,7 +15,6 @@ from panelkit.session import in_parallel
 from panelkit.sources.inputs import Inputs, read_aliases, read_targets
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import (
     CUBES,
     FALLBACK_SEX_RATIO,
@@ -26,6 +25,7 @@ from panelkit.vocabulary import (
     SOURCES,
     STATE_YEAR,
 )
+from panelkit.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -19,7 +19,6 @@ from panelkit.operators.grid import per_sex
 from panelkit.operators.tally import EVENTS, amount, amount_name, figures, headline, per_event, plain_sums, tally
 from panelkit.sources.inputs import Inputs
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import (
     BOTH,
     CUBES,
@@ -32,6 +31,7 @@ from panelkit.vocabulary import (
     STATE_YEAR,
     STUDENTS,
 )
+from panelkit.workspace import materialize
 
 
 def sex_weights(spark: SparkSession, inputs: Inputs | str, *, fallback_ratio: float = FALLBACK_SEX_RATIO) -> DataFrame:

@@ -17,8 +17,8 @@ from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput, replace_partitions
 from panelkit.sources.stages import read_stage, run_stage
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import FALLBACK_SEX_RATIO, PANEL_KEY, PANEL_YEARS, POPULATION, SOURCES, VITAL_EVENTS
+from panelkit.workspace import materialize
 
 STAGE_NAME = "clean_population_stage"
 STAGE_COLUMNS = {"state": "string", "year": "int", "sex": "string", "population": AMOUNT}

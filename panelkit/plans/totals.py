@@ -19,7 +19,6 @@ from panelkit.sources.inputs import Inputs, read_aliases
 from panelkit.sources.outputs import JobOutput, write_table
 from panelkit.sources.stages import run_stage
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize
 from panelkit.vocabulary import (
     CUBES,
     PANEL_YEARS,
@@ -29,6 +28,7 @@ from panelkit.vocabulary import (
     STATE_YEAR,
     VITAL_EVENTS,
 )
+from panelkit.workspace import materialize
 
 
 def population_totals(

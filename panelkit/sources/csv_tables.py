@@ -13,9 +13,7 @@ from pyspark.sql.types import StructType
 
 from panelkit.errors import InputError
 from panelkit.functions.csv_text import LATIN_1, UTF_8, null_if_missing
-
-# Column metadata that marks text from a file, whose type is still to be found from its content.
-UNTYPED = "untyped"
+from panelkit.layouts import UNTYPED
 
 _CHECKSUM_RANGE = 2**32
 _MAX_HEADER_LINES = 1000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.errors import OutputError
 from panelkit.functions.csv_text import BYTE_ORDER_MARK, UTF_8
 from panelkit.sources import files
-from panelkit.sources.workspace import fresh_folder, materialize
+from panelkit.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,11 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.layouts import LOOSE, Layout, Layouts
+from panelkit.layouts import LOOSE, UNTYPED, Layout, Layouts
 from panelkit.operators.reshape import union_all
 from panelkit.operators.roles import cube_rows, infer_types, student_rows
 from panelkit.session import in_parallel
-from panelkit.sources.csv_tables import UNTYPED
 from panelkit.sources.inputs import Inputs, as_inputs, read_input
 from panelkit.vocabulary import STUDENTS
 

@@ -16,7 +16,6 @@ from panelkit.operators.tally import by_state_year, figures, headline
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
-from panelkit.sources.workspace import materialize
 from panelkit.streaming.runner import maintain, stream_table
 from panelkit.vocabulary import (
     BIRTHS,
@@ -29,6 +28,7 @@ from panelkit.vocabulary import (
     STATE_YEAR,
     VITAL_EVENTS,
 )
+from panelkit.workspace import materialize
 
 
 def stream_clean_population(

@@ -94,6 +94,9 @@ def test_male_share_maximises_the_likelihood(spark, data_folder):
             for row in found
             if row.is_training and row.source == source
         ]
+        if not training:
+            assert {row.predicted_share for row in found if row.source == source} == {None}
+            continue
         males, females, share, predicted = np.array(training).T
         for weight in (1, share):
             assert (weight * predicted * (males + females)).sum() == pytest.approx((weight * males).sum(), rel=1e-9)

@@ -2,6 +2,7 @@
 
 import logging
 from codecs import BOM_UTF8
+from operator import itemgetter
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from panelkit import InputError, Inputs, OutputError, jobs
 from panelkit.cli import main
 from panelkit.operators.allocation import SplitMode
-from panelkit.sources.workspace import shared_folder
+from panelkit.workspace import shared_folder
 from tests.made_up_tables import TARGETS, awkward_tables, write_tables
 from tests.plain_reader import read_files
 from tests.support import assert_same_rows, csv_parts, read_csv_export, read_report, run_sql, settings
@@ -186,9 +187,7 @@ def test_the_command_line_runs_a_build(spark, awkward_folder, tmp_path):
     options = ["--states", "Alta", "Bora Selm", "--years", "2001-2003", "--no-split"]
     assert main(["complete_panel", "--data", awkward_folder, "--output", str(tmp_path), *options]) == 0
     expected = jobs.complete_panel_unsplit(spark, awkward_folder, states=["Alta", "Bora Selm"], years=range(2001, 2004))
-    found = [
-        (*key, record["deaths"]) for record in read_csv_export(tmp_path / "complete_panel") for key in keys_of([record])
-    ]
+    found = map(itemgetter("state", "year", "sex", "deaths"), read_csv_export(tmp_path / "complete_panel"))
     assert_same_rows(found, [(row.state, str(row.year), row.sex, str(row.deaths)) for row in expected.collect()])
 
 
