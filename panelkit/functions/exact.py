@@ -2,26 +2,60 @@
 
 Published values are decimals that happen to be stored as doubles. Summing them as doubles would make
 a zero test, a tie or a truncation depend on the order in which tasks finish. So a sum is an *amount*,
-a decimal with six places, and becomes a double again only when it is published.
+a decimal, and becomes a double again only when it is published.
+
+An amount has 17 places, which is all that a double of 0.1 or more can print, and holds every 64-bit integer.
+A sum beyond :data:`LARGEST` is only marked. A job that goes on to use it stops with the error :data:`TOO_LARGE`.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Six places is the scale that Spark never reduces when a decimal result outgrows 38 digits.
-AMOUNT = "decimal(38,6)"
+# One digit short of Spark's 38, so that adding two amounts loses no place.
+AMOUNT = "decimal(37,17)"
+LARGEST = 25 * 10**18
+TOO_LARGE = "AMOUNT_TOO_LARGE"
+
+_PLACES = 17
+_WHOLE = "decimal(38,0)"
 _MILLION = 1_000_000
 _BILLION = 1_000_000_000
 
 
+class Parts(NamedTuple):
+    """A value, or a sum of values, in the parts that it is summed in.
+
+    An *ordinary* value, below a billion and of at most six places, is two longs, which add up far faster than
+    decimals. Any other value is all in ``wide``, and its ``magnitude`` tells whether such values fit an amount.
+    """
+
+    whole: Column
+    millionths: Column
+    wide: Column
+    magnitude: Column
+
+
 def to_amount(value: Column) -> Column:
-    """The decimal that a number prints as."""
-    return value.cast(AMOUNT)
+    """The decimal that a number prints as. Stops the job if it is too large."""
+    return checked(F.when(F.abs(value) >= float(LARGEST), _decimal(LARGEST)).otherwise(_printed(value)).cast(AMOUNT))
+
+
+def checked(amount: Column) -> Column:
+    """The amount, unless it is marked as too large: then the job stops, in ANSI mode or not."""
+    return F.when(amount >= _decimal(LARGEST), _stop(f"a sum is beyond {LARGEST:.1e}")).otherwise(amount)
+
+
+def to_whole(amount: Column) -> Column:
+    """An amount truncated toward zero, as a long. Stops the job if no long holds it."""
+    return F.when(F.abs(amount) >= _decimal(2**63), _stop("a count is beyond 64 bits")).otherwise(amount.cast("long"))
 
 
 def to_count(amount: Column) -> Column:
     """An amount as whole persons: truncated toward zero, and 0 if absent."""
-    return or_zero(amount).cast("long")
+    return or_zero(to_whole(amount))
 
 
 def or_zero(amount: Column) -> Column:
@@ -29,28 +63,58 @@ def or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
-def to_parts(value: Column) -> tuple[Column, Column]:
-    """A double's whole part and its millionths. Summing these two longs is far faster than summing decimals."""
-    whole = value.cast("long")
-    # The binary fraction of a large double no longer rounds to the digits that it prints with.
-    as_stored = F.rint((value - whole) * _MILLION).cast("long")
-    as_printed = ((to_amount(value) - whole) * _MILLION).cast("long")
-    return whole, F.when(F.abs(value) < _BILLION, as_stored).otherwise(as_printed)
+def is_wide(value: Column) -> Column:
+    """Whether a double is not an ordinary value; see :class:`Parts`."""
+    return (F.abs(value) >= _BILLION) | (F.rint(value * _MILLION) / _MILLION != value)
+
+
+def to_parts(value: Column, integer: Column | None = None) -> Parts:
+    """The parts of a double. Where ``integer`` isn't null, it is the long that the double only comes close to."""
+    ordinary = F.when(is_wide(value), 0.0).otherwise(value)
+    printed = _printed(value) if integer is None else F.coalesce(integer.cast(AMOUNT), _printed(value))
+    return Parts(
+        ordinary.cast("long"),
+        F.rint(ordinary * _MILLION).cast("long") % _MILLION,
+        F.when(is_wide(value), printed),
+        F.when(is_wide(value), F.abs(value)),
+    )
+
 
+def from_parts(sums: Parts) -> Column:
+    """The amount that sums of :func:`to_parts` stand for, not yet :func:`checked`."""
+    ordinary = sums.whole + sums.millionths * _decimal("0.000001")
+    return (
+        F.when(sums.magnitude.isNull(), ordinary.cast(AMOUNT))
+        .when(sums.magnitude >= float(LARGEST), _decimal(LARGEST).cast(AMOUNT))
+        .otherwise((ordinary.cast(AMOUNT) + sums.wide.cast(AMOUNT)).cast(AMOUNT))
+    )
 
-def from_parts(whole: Column, millionths: Column) -> Column:
-    """The amount that sums of :func:`to_parts` stand for."""
-    return to_amount(whole + millionths * F.expr("0.000001BD"))
 
+def unchecked_sum(value: Column, integer: Column | None = None) -> Column:
+    """Like :func:`exact_sum`, for sums of which only some are going to be used, and :func:`checked` then."""
+    whole, millionths, wide, magnitude = to_parts(value, integer)
+    return from_parts(Parts(F.sum(whole), F.sum(millionths), F.try_sum(wide), F.sum(magnitude)))
 
-def exact_sum(value: Column) -> Column:
+
+def exact_sum(value: Column, integer: Column | None = None) -> Column:
     """Aggregate doubles into an amount; null if all are null."""
-    return from_parts(*map(F.sum, to_parts(value)))
+    return checked(unchecked_sum(value, integer))
+
 
+def array_total(numbers: Column) -> Column:
+    """The sum of an array of doubles, as a double; nulls are skipped.
+
+    Numbers are added exactly, but for any that an amount can't hold. Those are carried beside it as a double.
+    """
 
-def in_millionths(amount: Column) -> Column:
-    """An amount as a whole number, by which another can be multiplied without rounding."""
-    return (amount * _MILLION).cast("decimal(32,0)")
+    def add(totals: Column, number: Column) -> Column:
+        printed = number.try_cast(AMOUNT)
+        exact = F.when(printed.cast("double") == number, (totals.exact + printed).try_cast(AMOUNT))
+        carried = totals.withField("carried", totals.carried + number)
+        return F.when(exact.isNull(), carried).otherwise(totals.withField("exact", exact))
+
+    start = F.struct(F.lit(0), F.lit(0)).cast(f"struct<exact {AMOUNT}, carried double>")
+    return F.aggregate(F.array_compact(numbers), start, add, lambda sums: sums.exact.cast("double") + sums.carried)
 
 
 def divide(dividend: Column, divisor: Column) -> tuple[Column, Column]:
@@ -58,22 +122,46 @@ def divide(dividend: Column, divisor: Column) -> tuple[Column, Column]:
     return F.call_function("div", dividend, divisor), dividend % divisor
 
 
-def divide_half_even(dividend: Column, divisor: Column) -> Column:
-    """The whole number nearest to ``dividend / divisor``, a tie going to the even one; ``divisor`` > 0."""
-    quotient, remainder = divide(dividend, divisor)
-    excess = F.abs(remainder) * 2 - divisor
-    goes_outward = (excess > 0) | ((excess == 0) & (quotient % 2 != 0))
-    return quotient + F.when(goes_outward, F.signum(remainder).cast("long")).otherwise(0)
+def multiply_divide(factor: Column, part: Column, whole: Column) -> Column:
+    """The ``quotient`` of ``factor * part / whole``, and a ``remainder`` that sorts as the fraction left over does.
+
+    ``factor`` is a whole number, the others are amounts, and none is negative. The product can outgrow a
+    decimal, so this is a long division that brings down one digit of ``factor`` at a time.
+    """
+
+    def bring_down(so_far: Column, digit: Column) -> Column:
+        more, remainder = divide(so_far.remainder * 10 + so_far.part * digit.cast("decimal(1,0)"), so_far.whole)
+        return so_far.withField("quotient", so_far.quotient * 10 + more).withField("remainder", remainder)
+
+    zero = F.lit(0).cast(_WHOLE)
+    start = F.struct(zero, zero, _in_least_units(part), _in_least_units(whole))
+    fields = ", ".join(f"{name} {_WHOLE}" for name in ("quotient", "remainder", "part", "whole"))
+    return F.aggregate(F.split(factor.cast("string"), ""), start.cast(f"struct<{fields}>"), bring_down)
 
 
 def share_half_even(total: Column, part: Column, whole: Column) -> Column:
-    """``total * part / whole`` rounded half to even, for whole numbers ``part`` and ``whole`` > 0.
+    """The amount ``total * part / whole``, rounded to a whole number with ties to even; ``whole`` > 0.
 
-    The product can outgrow a decimal, so the high and the low digits of ``part`` are divided in turn.
+    Doubles decide where their error can't reach a tie, and exact division everywhere else.
     """
-    high, low = divide(part, F.lit(_BILLION))
-    billions, rest = divide(total * high, whole)
-    return billions * _BILLION + divide_half_even(rest * _BILLION + total * low, whole)
+
+    def nearest(division: Column) -> Column:
+        twice, two = division.quotient * 2 + F.signum(division.remainder).cast("int"), _decimal(2 * 10**_PLACES)
+        below = ((twice - twice % two) / two).cast(_WHOLE)
+        return below + (twice % two + below % 2 > _decimal(10**_PLACES)).cast("int")
+
+    def rounded(terms: Column) -> Column:
+        estimate = terms.total.cast("double") * terms.part.cast("double") / terms.whole.cast("double")
+        is_clear = 0.5 - F.abs(estimate - F.rint(estimate)) > F.abs(estimate) * 1e-14
+        division = multiply_divide(_in_least_units(F.abs(terms.total)), F.abs(terms.part), terms.whole)
+        exact = _let(division, nearest) * F.signum(estimate).cast("int")
+        return (
+            F.when(is_clear, F.rint(estimate).cast("long").cast(AMOUNT))
+            .when(F.abs(estimate) >= float(LARGEST), _stop(f"a share is beyond {LARGEST:.1e}"))
+            .otherwise(exact.cast(AMOUNT))
+        )
+
+    return _let(F.struct(total.alias("total"), part.alias("part"), whole.alias("whole")), rounded)
 
 
 def ratio_order(numerator: Column, denominator: Column) -> Column:
@@ -87,3 +175,29 @@ def ratio_order(numerator: Column, denominator: Column) -> Column:
         places.append(quotient)
         numerator = remainder * 10**18
     return F.array(*places)
+
+
+def _printed(value: Column) -> Column:
+    """A double as an amount, or null. One too small for the last place counts as one of it, and so is never zero."""
+    least = _decimal(f"1E-{_PLACES}")
+    is_minute = F.abs(value) < 10.0**-_PLACES
+    return F.when(is_minute, F.signum(value).cast("decimal(1,0)") * least).otherwise(value.try_cast(AMOUNT))
+
+
+def _in_least_units(amount: Column) -> Column:
+    """An amount of at least 0 as a whole number of its last place."""
+    units = _decimal(10**_PLACES)
+    return F.floor(amount) * units + (amount % _decimal(1) * units).cast(_WHOLE)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _decimal(number: int | str) -> Column:
+    return F.expr(f"{number}BD")
+
+
+def _stop(reason: str) -> Column:
+    return F.raise_error(f"[{TOO_LARGE}] {reason}")

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import in_millionths
 from panelkit.vocabulary import POPULATION_UNIT
 
 
@@ -13,8 +12,8 @@ def rate(count: Column, base: Column, per: float = 1.0) -> Column:
 
 
 def nearest_ratio(numerator: Column, denominator: Column) -> Column:
-    """The double nearest to a ratio of amounts. Whole numbers are divided, so equal ratios are equal doubles."""
-    return rate(in_millionths(numerator), in_millionths(denominator))
+    """The double nearest to a ratio of amounts. Millionths are divided, so equal ratios are equal doubles."""
+    return rate(numerator * 1_000_000, denominator * 1_000_000)
 
 
 def guarded_rate(count: Column, base: Column, per: float = 1.0) -> Column:

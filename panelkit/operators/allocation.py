@@ -8,10 +8,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import divide, in_millionths, or_zero, share_half_even, to_amount
+from panelkit.functions.exact import AMOUNT, multiply_divide, or_zero, share_half_even
 from panelkit.operators.hot_keys import number_within, with_group_aggregates
+from panelkit.operators.reshape import with_costly_columns
 from panelkit.operators.tally import amount, amount_name
 from panelkit.vocabulary import BOTH, FALLBACK_SEX_RATIO, FEMALE, MALE, POPULATION, SEXES
+from panelkit.workspace import materialize
 
 
 class SplitMode(StrEnum):
@@ -50,7 +52,7 @@ def with_male_share(table: DataFrame, rule: SplitRule = SplitRule()) -> DataFram
     empty = absent if rule.empty_share is None else Fraction(str(rule.empty_share))
 
     def term(weight: Column, if_empty: int, if_absent: int) -> Column:
-        return F.when(persons > 0, in_millionths(weight)).when(persons <= 0, if_empty).otherwise(if_absent)
+        return F.when(persons > 0, weight.cast(AMOUNT)).when(persons <= 0, if_empty).otherwise(if_absent)
 
     return table.withColumns(
         {
@@ -75,10 +77,8 @@ def split_totals(table: DataFrame, sources: Sequence[str], rule: SplitRule = Spl
     for source in sources:
         total = or_zero(amount(source, BOTH))
         rest = total - portion(source, MALE)
-        males[_portion_name(source, MALE)] = to_amount(
-            share_half_even(total, F.col("share_part"), F.col("share_whole"))
-        )
-        females[_portion_name(source, FEMALE)] = to_amount(rest.cast("long")) if rule.whole_rest else rest
+        males[_portion_name(source, MALE)] = share_half_even(total, F.col("share_part"), F.col("share_whole"))
+        females[_portion_name(source, FEMALE)] = (rest - rest % 1 if rule.whole_rest else rest).cast(AMOUNT)
     return with_male_share(table, rule).withColumns(males).withColumns(females)
 
 
@@ -113,14 +113,18 @@ def apportion(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame
     remainders go to the ``member`` that sorts first. No group has to fit into one task.
     """
     sums = {"group_total": (F.max, "total"), "group_weight": (F.sum, "weight")}
-    floor, remainder = divide(F.col("weight") * F.col("group_total"), F.col("group_weight"))
-    quotas = (
-        with_group_aggregates(members, keys, member, sums)
-        .where("weight IS NOT NULL AND group_total >= 0")
-        .withColumns({"floor": floor, "shortfall": F.col("group_weight") - remainder})
+    shared = with_group_aggregates(members, keys, member, sums).where("weight IS NOT NULL AND group_total >= 0")
+    quota = multiply_divide(F.col("group_total"), F.col("weight"), F.col("group_weight"))
+    quotas = with_costly_columns(shared, quota=quota).select(
+        *keys,
+        member,
+        "weight",
+        "group_total",
+        F.col("quota.quotient").cast("long").alias("floor"),
+        (0 - F.col("quota.remainder")).alias("shortfall"),
     )
+    quotas = with_group_aggregates(materialize(quotas), keys, member, {"handed_out": (F.sum, "floor")})
     queue = number_within(quotas, keys, ["shortfall", member], "place")
-    queue = with_group_aggregates(queue, keys, member, {"handed_out": (F.sum, "floor")})
     gets_one_more = F.col("place") <= F.col("group_total") - F.col("handed_out")
     return queue.select(*keys, member, "weight", (F.col("floor") + gets_one_more.cast("long")).alias("allocated"))
 

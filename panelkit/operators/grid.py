@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.reshape import unfold
+from panelkit.operators.tally import check_amounts
 from panelkit.vocabulary import MALE, SEXES, STATE_YEAR
 
 GRID_KEY = ("list_order", *STATE_YEAR)
@@ -27,13 +28,13 @@ def complete_grid(targets: DataFrame, years: range, *tables: DataFrame) -> DataF
     """
     grid = targets.withColumn("year", F.explode(F.sequence(*map(F.lit, _ends(years)))))
     for table in tables:
-        grid = grid.join(table.where(in_years(years)).hint("merge"), list(STATE_YEAR), "left")
-    return grid
+        grid = grid.join(table.where(in_years(years)), list(STATE_YEAR), "left")
+    return check_amounts(grid)
 
 
 def within_grid(table: DataFrame, targets: DataFrame, years: range) -> DataFrame:
     """The rows of ``table`` whose state and year are wanted. No rows are added."""
-    return table.where(in_years(years)).join(targets, "state", "left_semi")
+    return check_amounts(table.where(in_years(years)).join(targets, "state", "left_semi"))
 
 
 def per_sex(

@@ -2,7 +2,8 @@
 
 *Source rows* have the columns ``source``, ``state``, ``district``, ``date``, ``year``, ``sex``, ``age``,
 ``ethnicity`` and ``value``. Labels are still as spelled. A date written as text stays in ``date``,
-with ``year`` null, so that it can be parsed once per distinct spelling later.
+with ``year`` null, so that it can be parsed once per distinct spelling later. A count with more digits than
+the double ``value`` holds is also in ``integer``.
 """
 
 import logging
@@ -24,6 +25,9 @@ log = logging.getLogger(__name__)
 
 _DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 
+# A double holds every integer of up to this many digits.
+_DOUBLE_DIGITS = 15
+
 
 class Header:
     """A table's columns by place. Spark matches names regardless of case; the rules here must not."""
@@ -67,6 +71,16 @@ class Header:
             return finite(self.column(place).cast("double"))
         return to_number(self.text(place))
 
+    def count(self, place: int | None) -> list[Column]:
+        """The column at ``place`` as the ``value`` and ``integer`` of source rows; 0 if there is no such column."""
+        if place is None:
+            return [F.lit(0.0).alias("value"), F.lit(None).cast("long").alias("integer")]
+        if self.is_a(place, StringType):
+            integer = F.when(F.octet_length(self.column(place)) > _DOUBLE_DIGITS, to_integer(self.column(place)))
+        else:
+            integer = self.column(place) if self.is_a(place, IntegralType) else F.lit(None)
+        return [self.number(place).alias("value"), integer.cast("long").alias("integer")]
+
 
 class YearColumn(NamedTuple):
     """The place of a table's year column, and the rule that found it."""
@@ -145,7 +159,7 @@ def cube_columns(header: Header, source: str, layout: Layout) -> tuple[list[Colu
         header.text(header.named("sex")).alias("sex"),
         header.text(header.named("age"), OVERALL).alias("age"),
         header.text(header.named("ethnicity"), OVERALL).alias("ethnicity"),
-        header.number(count_place).alias("value"),
+        *header.count(count_place),
     ]
     return columns, year
 
@@ -178,7 +192,7 @@ def student_rows(table: DataFrame, years: range | None = None) -> DataFrame:
         header.text(roles.get("sex"), BOTH).alias("sex"),
         F.lit(OVERALL).alias("age"),
         F.lit(OVERALL).alias("ethnicity"),
-        (header.number(roles["students"]) if has_count else F.lit(0.0)).alias("value"),
+        *header.count(roles.get("students")),
     )
 
 

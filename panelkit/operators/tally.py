@@ -11,6 +11,9 @@ Rows are always summed under their labels as spelled, then cleaned, then summed
 once per spelling and not once per row, and a state that holds most of the rows has shrunk before the
 first shuffle. Most jobs work on a *state-year table*: one row per state and year, with an
 :func:`amount` for each source and sex. It lines all sources up side by side without a join.
+
+Sums made ``for_grid`` are checked for their size only by :mod:`panelkit.operators.grid`, after it has dropped the
+states and years that aren't wanted. So junk outside a panel can't stop it.
 """
 
 from collections.abc import Sequence
@@ -19,7 +22,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import exact_sum, from_parts, or_zero, to_parts
+from panelkit.functions.exact import AMOUNT, Parts, checked, from_parts, or_zero, to_parts, unchecked_sum
 from panelkit.functions.labels import known_sex
 from panelkit.operators.cleaning import apply_aliases, clean_labels, overall_rows
 from panelkit.operators.reshape import unfold
@@ -36,6 +39,7 @@ def tally(
     flags: Sequence[str] = (),
     extras: Sequence[Column] = (),
     keep_unreadable: bool = False,
+    for_grid: bool = False,
 ) -> DataFrame:
     """Partial sums in long form: ``source``, the clean ``labels``, ``flags``, ``row_count`` and ``amount``.
 
@@ -43,10 +47,16 @@ def tally(
     ``extras``. A sum of only nulls is 0. Rows that lack a label are left out, unless ``keep_unreadable`` is set.
     """
     sums = rows.groupBy("source", *_spellings(labels), *flags).agg(
-        F.count("*").alias("row_count"), or_zero(exact_sum(F.col("value"))).alias("amount"), *extras
+        F.count("*").alias("row_count"), or_zero(unchecked_sum(*_value(rows))).alias("amount"), *extras
     )
     cleaned = clean_labels(sums, labels).drop("date")
-    return cleaned if keep_unreadable else cleaned.dropna(subset=list(labels))
+    kept = cleaned if keep_unreadable else cleaned.dropna(subset=list(labels))
+    return kept if for_grid else check_amounts(kept)
+
+
+def check_amounts(table: DataFrame) -> DataFrame:
+    """The table, with every amount that is used from here on :func:`~panelkit.functions.exact.checked`."""
+    return table.withColumns({name: checked(F.col(name)) for name, kind in table.dtypes if kind == AMOUNT})
 
 
 def tally_by_sex(
@@ -56,8 +66,8 @@ def tally_by_sex(
 
     Callers add them up with :func:`summed` and :func:`counted`. Rows that lack a label or a sex are left out.
     """
-    whole, millionths = map(or_zero, to_parts(F.col("value")))
-    terms = {"whole": whole, "millionths": millionths, "rows": F.lit(1)}
+    whole, millionths, wide, magnitude = to_parts(*_value(rows))
+    terms = {"whole": or_zero(whole), "millionths": or_zero(millionths), "rows": F.lit(1)}
     # Every sum looks at every row, so a row's source and sex are turned into one number first.
     slot = _index_in(sources, F.col("source")) * len(KNOWN_SEXES) + _index_in(KNOWN_SEXES, F.col("sex"))
     parts = rows.where("sex IS NOT NULL").withColumn("sex", known_sex(F.col("sex"))).withColumns(terms | {"slot": slot})
@@ -66,14 +76,23 @@ def tally_by_sex(
         for number, (source, sex) in enumerate(product(sources, KNOWN_SEXES))
         for term in terms
     ]
-    spelled = parts.groupBy(*_spellings(labels), *flags).agg(*sums)
+    # Wide values are rare, so they get rows of their own instead of two more columns for each source and sex.
+    wide_of = F.when(magnitude.isNotNull(), F.concat_ws("_", "source", F.lower("sex"))).alias("wide_of")
+    spelled = parts.groupBy(*_spellings(labels), *flags, wide_of).agg(
+        *sums, F.try_sum(wide).alias("wide"), F.sum(magnitude).alias("magnitude")
+    )
     return clean_labels(spelled, labels).dropna(subset=list(labels)).drop("date")
 
 
 def summed(source: str, sex: str, where: str = "true") -> Column:
-    """Aggregate :func:`tally_by_sex` rows to one source's amount for a sex: null without rows, 0 without values."""
+    """Aggregate :func:`tally_by_sex` rows to one source's amount for a sex: null without rows, 0 without values.
+
+    The amount is not yet checked for its size.
+    """
     name = amount_name(source, sex)
-    return from_parts(*(F.expr(f"sum({name}_{part}) FILTER (WHERE {where})") for part in ("whole", "millionths")))
+    ordinary = (f"sum({name}_{part}) FILTER (WHERE {where})" for part in ("whole", "millionths"))
+    wide = (f"{total} FILTER (WHERE wide_of = '{name}' AND {where})" for total in ("try_sum(wide)", "sum(magnitude)"))
+    return from_parts(Parts(*map(F.expr, (*ordinary, *wide))))
 
 
 def counted(source: str, sex: str) -> Column:
@@ -82,31 +101,45 @@ def counted(source: str, sex: str) -> Column:
 
 
 def plain_sums(
-    rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None, labels: Sequence[str] = STATE_YEAR
+    rows: DataFrame,
+    sources: Sequence[str],
+    aliases: DataFrame | None = None,
+    labels: Sequence[str] = STATE_YEAR,
+    *,
+    for_grid: bool = False,
 ) -> DataFrame:
     """The plain sums of source rows as a state-year table, or as its like for other ``labels``."""
     partial_sums = tally_by_sex(rows, sources, labels)
     if aliases is not None:
         partial_sums = apply_aliases(partial_sums, aliases)
     amounts = (summed(*pair).alias(amount_name(*pair)) for pair in product(sources, KNOWN_SEXES))
-    return partial_sums.groupBy(*labels).agg(*amounts)
+    table = partial_sums.groupBy(*labels).agg(*amounts)
+    return table if for_grid else check_amounts(table)
 
 
-def figures(rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None) -> DataFrame:
+def figures(
+    rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None, *, for_grid: bool = False
+) -> DataFrame:
     """The figures of source rows as a state-year table."""
-    return plain_sums(overall_rows(rows), sources, aliases)
+    return plain_sums(overall_rows(rows), sources, aliases, for_grid=for_grid)
 
 
 def headlines(rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None) -> DataFrame:
     """``state``, ``year`` and, under each source's name, its headline or null."""
-    table = figures(rows, sources, aliases)
+    return headlines_of(figures(rows, sources, aliases), sources)
+
+
+def headlines_of(table: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """The :func:`headlines` of a state-year table."""
     return table.select(*STATE_YEAR, *(headline(source).alias(source) for source in sources))
 
 
 def by_state_year(amounts: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The state-year table of rows that have a ``source``, an ``amount`` and a clean state, year and sex."""
     sums = [
-        F.expr(f"sum(amount) FILTER (WHERE source = '{source}' AND sex = '{sex}') AS {amount_name(source, sex)}")
+        F.expr(f"sum(amount) FILTER (WHERE source = '{source}' AND sex = '{sex}')")
+        .cast(AMOUNT)
+        .alias(amount_name(source, sex))
         for source, sex in product(sources, KNOWN_SEXES)
     ]
     return amounts.groupBy(*STATE_YEAR).agg(*sums)
@@ -125,7 +158,7 @@ def amount(source: str, sex: str) -> Column:
 def headline(source: str) -> Column:
     """A source's both-sexes amount in a state-year table, or else the sum of those by sex."""
     male, female = amount(source, MALE), amount(source, FEMALE)
-    return F.coalesce(amount(source, BOTH), male + female, male, female)
+    return F.coalesce(amount(source, BOTH), (male + female).cast(AMOUNT), male, female)
 
 
 def per_event(table: DataFrame) -> DataFrame:
@@ -148,6 +181,10 @@ def set_apart(rows: DataFrame, condition: Column, kind: str) -> DataFrame:
     )
 
 
+def _value(rows: DataFrame) -> tuple[Column, Column | None]:
+    return F.col("value"), F.col("integer") if "integer" in rows.columns else None
+
+
 def _spellings(labels: Sequence[str]) -> list[str]:
     return [*labels, "date"] if "year" in labels else list(labels)
 

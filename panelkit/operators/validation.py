@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.exact import checked
 from panelkit.functions.labels import clean_sex
 from panelkit.functions.parsing import year_of
 from panelkit.functions.text import is_blank
@@ -90,8 +91,8 @@ def _groups_by_sex(rows: DataFrame) -> DataFrame:
 
     def sums(sex: str) -> Column:
         return F.struct(
-            summed(_ANY, sex, where="is_total").alias("total"),
-            summed(_ANY, sex, where="NOT is_total").alias("members"),
+            checked(summed(_ANY, sex, where="is_total")).alias("total"),
+            checked(summed(_ANY, sex, where="NOT is_total")).alias("members"),
             counted(_ANY, sex).alias("rows"),
         )
 

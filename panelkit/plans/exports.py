@@ -45,7 +45,7 @@ def ordered_population_export(
     """
     ranked = number_within(read_targets(spark, inputs, states), [], ["list_order", "state"], "place")
     targets = ranked.select("state", (F.col("place") - 1).alias("list_order"))
-    sums = plain_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION])
+    sums = plain_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION], for_grid=True)
     years_before = F.col("list_order") * len(years) + F.col("year") - years.start
     line_no = years_before * len(SEXES) + F.array_position(F.lit(list(SEXES)), F.col("sex"))
     lines = materialize(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.csv_text import LATIN_1, UTF_8, decoded, is_utf8, starts_with_mark
-from panelkit.functions.exact import AMOUNT, or_zero, to_amount
+from panelkit.functions.exact import array_total, or_zero
 from panelkit.functions.file_roles import count_place, field, fields_at, is_count_name, name_at, year_place, year_rule
 from panelkit.functions.parsing import is_readable, to_integer, to_number, to_year, year_of
 from panelkit.layouts import BY_DATE, LOOSE, ONE_RUN_BUILD, STAGED_BUILD
@@ -105,7 +105,7 @@ def count_column_detection(spark: SparkSession, inputs: Inputs | str) -> DataFra
         name_at(place).alias("count_column"),
         _filled("numbers").alias("number_fields"),
         (_filled(fields_at(place)) - _filled("numbers")).alias("junk_fields"),
-        _total(F.col("numbers")).alias("total"),
+        array_total(F.col("numbers")).alias("total"),
     )
 
 
@@ -121,8 +121,8 @@ def count_rule_conflicts(spark: SparkSession, inputs: Inputs | str) -> DataFrame
         "file_id",
         name_at(one_run).alias("one_run_column"),
         name_at(staged).alias("staged_column"),
-        _total(_numbers_at(one_run)).alias("one_run_total"),
-        _total(_numbers_at(staged)).alias("staged_total"),
+        array_total(_numbers_at(one_run)).alias("one_run_total"),
+        array_total(_numbers_at(staged)).alias("staged_total"),
     )
 
 
@@ -170,10 +170,3 @@ def _numbers_at(place: Column) -> Column:
 
 def _filled(values: Column | str) -> Column:
     return F.array_size(F.array_compact(values)).cast("long")
-
-
-def _total(numbers: Column) -> Column:
-    """The sum of an array, skipping nulls: exact, unless a number is too large for a decimal."""
-    numbers = F.array_compact(numbers)
-    exact = F.aggregate(numbers, to_amount(F.lit(0)), lambda total, number: F.try_add(total, number.try_cast(AMOUNT)))
-    return F.coalesce(exact.cast("double"), F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions.exact import to_whole
 from panelkit.functions.rates import guarded_rate, rate, vital_measures
 from panelkit.operators.ages import AGE_GROUPS, figures_with_ages
 from panelkit.operators.allocation import is_reported_by_sex
@@ -12,7 +13,7 @@ from panelkit.operators.cleaning import overall_rows, slice_detail, slice_totals
 from panelkit.operators.grid import per_sex, within_grid
 from panelkit.operators.reshape import unfold
 from panelkit.operators.series import full_years
-from panelkit.operators.tally import amount, figures, headline, headlines, plain_sums
+from panelkit.operators.tally import amount, figures, headline, headlines_of, plain_sums
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.statistics import read_sources
 from panelkit.vocabulary import (
@@ -44,10 +45,10 @@ def panel_rollup(
     Only state-years with all three headlines count, so every level adds up to the same totals. Rates
     are ratios of the sums, never means of rates.
     """
-    table = full_years(headlines(read_sources(spark, inputs, CUBES, years=years), CUBES))
+    table = figures(read_sources(spark, inputs, CUBES, years=years), CUBES, for_grid=True)
     level = F.lit(["state_year", "state", "year", "all"])[F.grouping_id()]
     sums = (
-        within_grid(table, read_targets(spark, inputs, states), years)
+        full_years(headlines_of(within_grid(table, read_targets(spark, inputs, states), years), CUBES))
         .cube(*STATE_YEAR)
         .agg(level.alias("level"), F.count("*").alias("state_years"), *(F.sum(cube).alias(cube) for cube in CUBES))
     )
@@ -120,7 +121,7 @@ def cohort_enrolment(spark: SparkSession, inputs: Inputs | str, *, nation: str =
     pupils, born = F.col(STUDENTS), F.col("cohort_births")
     return cohorts.where(pupils.isNotNull()).select(
         *PANEL_KEY,
-        pupils.cast("long"),
+        to_whole(pupils).alias(STUDENTS),
         "cohort_years",
         born.cast("double"),
         F.when(F.col("cohort_years") == len(PRIMARY_AGES), guarded_rate(pupils, born)).alias("enrolment_ratio"),

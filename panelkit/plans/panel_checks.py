@@ -20,8 +20,9 @@ from panelkit.operators.tally import (
     EVENTS,
     amount,
     amount_name,
+    figures,
     headline,
-    headlines,
+    headlines_of,
     per_event,
     plain_sums,
     set_apart,
@@ -56,7 +57,8 @@ def grid_coverage(
     """
     rows = set_apart(read_sources(spark, inputs, SOURCES, years=years), F.col("value").isNull(), "blank")
     blanks = {source: f"{source}_blank" for source in SOURCES}
-    table = plain_sums(rows, [*SOURCES, *blanks.values()])
+    sums = plain_sums(rows, [*SOURCES, *blanks.values()], for_grid=True)
+    signs = sums.withColumns({name: F.signum(name) for name in sums.drop(*STATE_YEAR).columns})
 
     def status(source: str, sex: str) -> Column:
         return (
@@ -67,7 +69,7 @@ def grid_coverage(
             .otherwise("absent")
         )
 
-    grid = complete_grid(read_targets(spark, inputs, states), years, table)
+    grid = complete_grid(read_targets(spark, inputs, states), years, signs)
     return per_sex(grid, lambda sex: {f"{source}_status": status(source, sex) for source in SOURCES}, keep=STATE_YEAR)
 
 
@@ -76,7 +78,7 @@ def panel_quality_summary(
 ) -> DataFrame:
     """Report expected and actual rows, and the zero counts, of the student panel and the complete panel."""
     targets = read_targets(spark, inputs, states)
-    sums = plain_sums(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years), SOURCES)
+    sums = plain_sums(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years), SOURCES, for_grid=True)
     grid = materialize(complete_grid(targets, years, sums))
     panels = {"student_panel": observed_panel(grid), "complete_panel": gapless_panel(grid, one_run_rule())}
     return union_all(
@@ -93,7 +95,7 @@ def missing_population_keys(
     count: int = 20,
 ) -> DataFrame:
     """List the first ``count`` panel keys that have no population, and say how many there are in all."""
-    sums = plain_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION])
+    sums = plain_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION], for_grid=True)
     missing = lacking(population_panel(complete_grid(read_targets(spark, inputs, states), years, sums)), "population")
     missing, totals = materialize_counting(missing.drop("population"), entries=F.count("*"))
     return first_in_grid(missing, count).select(
@@ -127,8 +129,8 @@ def year_gaps(
     spark: SparkSession, inputs: Inputs | str, *, states: Sequence[str] | None = None, years: range = PANEL_YEARS
 ) -> DataFrame:
     """Find the runs of consecutive years for which a wanted state has no headline in a source."""
-    table = headlines(read_sources(spark, inputs, SOURCES, years=years), SOURCES)
-    grid = complete_grid(read_targets(spark, inputs, states), years, table)
+    table = figures(read_sources(spark, inputs, SOURCES, years=years), SOURCES, for_grid=True)
+    grid = headlines_of(complete_grid(read_targets(spark, inputs, states), years, table), SOURCES)
     entries = unfold(grid, STATE_YEAR, "source", SOURCES, lambda source: {"is_gap": F.col(source).isNull()})
     return year_runs(entries.where("is_gap"), ["source", "state"])
 
@@ -162,7 +164,7 @@ def panel_version_diff(
     Both are built from the same sums. For differences that come from reading different columns, see
     :func:`panelkit.plans.file_checks.count_rule_conflicts`.
     """
-    sums = plain_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES)
+    sums = plain_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES, for_grid=True)
     grid = per_event(complete_grid(read_targets(spark, inputs, states), years, sums))
     # The staged build splits a copy of the amounts, so the two are compared within a row and need no join.
     grid = grid.withColumns({amount_name("staged", sex): amount(EVENTS, sex) for sex in KNOWN_SEXES})

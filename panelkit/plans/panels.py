@@ -43,13 +43,14 @@ def student_panel(
     All measures are plain sums. Gaps aren't filled and both-sexes rows aren't split.
     """
     targets = read_targets(spark, inputs, states)
-    sums = plain_sums(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years), SOURCES)
-    return publish_observed_panel(JobOutput(spark, "student_panel", output), sums, targets, years)
+    sums = plain_sums(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years), SOURCES, for_grid=True)
+    out = JobOutput(spark, "student_panel", output)
+    return publish_observed_panel(out, within_grid(sums, targets, years), targets, years)
 
 
 def publish_observed_panel(out: JobOutput, sums: DataFrame, targets: DataFrame, years: range) -> DataFrame:
-    """Build the four-source panel from a state-year table, export it in key order and report on it."""
-    panel = materialize(observed_panel(within_grid(sums, targets, years)))
+    """Build the four-source panel from the wanted state-years, export it in key order and report on it."""
+    panel = materialize(observed_panel(sums))
     summary, sample, _ = in_parallel(
         out.spark,
         [
@@ -145,7 +146,7 @@ def corrected_panel(
     """
     rows = read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years)
     aliases = read_aliases(spark, inputs) if use_aliases else None
-    sums = plain_sums(rows, CUBES, aliases) if count_subtotals else figures(rows, CUBES, aliases)
+    sums = (plain_sums if count_subtotals else figures)(rows, CUBES, aliases, for_grid=True)
     grid = complete_grid(read_targets(spark, inputs, states), years, sums)
     panel = gapless_panel(grid, SplitRule(split_mode), population_unit)
     return publish_grid(JobOutput(spark, "corrected_panel", output), materialize(panel))
@@ -160,5 +161,5 @@ def publish_grid(out: JobOutput, panel: DataFrame) -> DataFrame:
 def _one_run_panel(
     spark: SparkSession, inputs: Inputs | str, targets: DataFrame, years: range, rule: SplitRule
 ) -> DataFrame:
-    sums = plain_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES)
+    sums = plain_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES, for_grid=True)
     return gapless_panel(complete_grid(targets, years, sums), rule)

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import exact_sum, or_zero
-from panelkit.operators.cleaning import cell_rows, of_sexes, slice_detail
+from panelkit.functions.exact import checked, or_zero
+from panelkit.operators.cleaning import slice_detail
 from panelkit.operators.grid import complete_grid, per_sex
 from panelkit.operators.raking import SWEEPS, rake
 from panelkit.operators.reshape import unfold
 from panelkit.operators.series import interpolate
-from panelkit.operators.tally import amount, counted, figures, summed, tally_by_sex
+from panelkit.operators.tally import amount, counted, figures, plain_sums, summed, tally_by_sex
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.statistics import read_sources
 from panelkit.vocabulary import (
@@ -39,7 +39,7 @@ def cube_rebuild(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     for label in DETAIL_LABELS:
         cells = cells.withColumn(label, F.explode(F.array(label, F.lit(OVERALL))))
     cube = cells.groupBy(*labels).agg(
-        *(or_zero(summed(POPULATION, sex)).alias(f"{sex}_population") for sex in SEXES),
+        *(or_zero(checked(summed(POPULATION, sex))).alias(f"{sex}_population") for sex in SEXES),
         *(counted(POPULATION, sex).alias(f"{sex}_rows") for sex in SEXES),
     )
 
@@ -56,12 +56,9 @@ def cube_rebuild(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
 def raked_population(spark: SparkSession, inputs: Inputs | str, *, sweeps: int = SWEEPS) -> DataFrame:
     """Adjust each state's age by ethnicity detail so that it fits both sets of published subtotals."""
-    sums = (
-        cell_rows(of_sexes(read_sources(spark, inputs, [POPULATION]), SEXES))
-        .groupBy(*PANEL_KEY, *DETAIL_LABELS)
-        .agg(exact_sum(F.col("value")).cast("double").alias("value"))
-        .where("value > 0")
-    )
+    labels = [*STATE_YEAR, *DETAIL_LABELS]
+    cells = plain_sums(read_sources(spark, inputs, [POPULATION]), [POPULATION], labels=labels)
+    sums = per_sex(cells, lambda sex: {"value": amount(POPULATION, sex).cast("double")}, labels).where("value > 0")
     return rake(sums, PANEL_KEY, DETAIL_LABELS, sweeps).withColumnRenamed("value", "population")
 
 

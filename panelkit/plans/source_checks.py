@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.exact import to_whole
 from panelkit.layouts import PUBLISHED
 from panelkit.operators.cleaning import cell_rows
 from panelkit.operators.profile import profile_columns
@@ -69,12 +70,12 @@ def subtotal_mismatches(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 def national_student_check(spark: SparkSession, inputs: Inputs | str, *, nation: str = NATION) -> DataFrame:
     """Check the enrolment table's national totals, reported as the state ``nation``, against its states."""
     tallies = tally(read_sources(spark, inputs, [STUDENTS]).where("value IS NOT NULL"))
-    is_national, pupils = F.col("state") == nation, F.col("amount").cast("long")
+    is_national, pupils = F.col("state") == nation, F.col("amount")
     return (
         tallies.groupBy("year", "sex")
         .agg(
-            F.sum(F.when(is_national, pupils)).alias("national"),
-            F.sum(F.when(~is_national, pupils)).alias("states_sum"),
+            to_whole(F.sum(F.when(is_national, pupils))).alias("national"),
+            to_whole(F.sum(F.when(~is_national, pupils))).alias("states_sum"),
             F.count_distinct(F.when(~is_national, F.col("state"))).alias("states"),
         )
         .withColumn("difference", F.col("national") - F.col("states_sum"))

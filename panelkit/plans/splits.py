@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import to_amount
+from panelkit.functions.exact import AMOUNT, to_whole
 from panelkit.functions.rates import rate
 from panelkit.operators.allocation import (
     SplitMode,
@@ -91,7 +91,7 @@ def split_backtest(
         returns.withColumn(amount_name(EVENTS, BOTH), males + females)
         .transform(split_totals, [EVENTS])
         .where("NOT is_fallback")
-        .withColumns({"by_population": misplaced, amount_name(POPULATION, MALE): to_amount(F.lit(None))})
+        .withColumns({"by_population": misplaced, amount_name(POPULATION, MALE): F.lit(None).cast(AMOUNT)})
         .transform(split_totals, [EVENTS], SplitRule(fallback_ratio=fallback_ratio))
         .groupBy("source", "year")
         .agg(
@@ -113,7 +113,7 @@ def district_student_allocation(spark: SparkSession, inputs: Inputs | str) -> Da
         .groupBy(*PANEL_KEY, "district")
         .agg(
             F.sum(F.when(~is_pupils, F.col("amount"))).alias("weight"),
-            F.sum(F.when(is_pupils, F.col("amount"))).cast("long").alias("total"),
+            to_whole(F.sum(F.when(is_pupils, F.col("amount")))).alias("total"),
         )
         .where("weight > 0 OR total IS NOT NULL")
     )

@@ -62,7 +62,7 @@ def merge_vital_events(
     out = JobOutput(spark, "staged_panel", output)
     clean = read_stage(spark, stage or out.path(STAGE_NAME), STAGE_COLUMNS)
     clean = clean.withColumns({"source": F.lit(POPULATION), "amount": or_zero(F.col("population"))})
-    events = plain_sums(read_sources(spark, inputs, VITAL_EVENTS, STAGED_BUILD, years), VITAL_EVENTS)
+    events = plain_sums(read_sources(spark, inputs, VITAL_EVENTS, STAGED_BUILD, years), VITAL_EVENTS, for_grid=True)
     grid = complete_grid(read_targets(spark, inputs, states), years, by_state_year(clean, [POPULATION]), events)
     return publish_grid(out, materialize(gapless_panel(grid, SplitRule(fallback_ratio=fallback_ratio))))
 
@@ -96,7 +96,7 @@ def staged_source_sums(
     write commits, so running again after a stop leaves no partial or doubled rows.
     """
     span = range(min(only_years), max(only_years) + 1) if only_years else None
-    figure = exact_sum(F.col("overall_value")).alias("figure")
+    figure = exact_sum(F.col("overall_value"), F.col("integer")).alias("figure")
     rows = read_sources(spark, inputs, SOURCES, years=span)
     sums = (
         tally(rows.withColumn("overall_value", F.when(is_overall(), F.col("value"))), extras=[figure])
@@ -115,7 +115,7 @@ def _stage_population(
     spark: SparkSession, inputs: Inputs | str, path: str, states: Sequence[str] | None, years: range, fill_zero: bool
 ) -> DataFrame:
     def build() -> DataFrame:
-        sums = plain_sums(read_sources(spark, inputs, [POPULATION], STAGED_BUILD, years), [POPULATION])
+        sums = plain_sums(read_sources(spark, inputs, [POPULATION], STAGED_BUILD, years), [POPULATION], for_grid=True)
         grid = complete_grid(read_targets(spark, inputs, states), years, sums)
         return population_panel(fill_population(grid) if fill_zero else grid)
 

@@ -9,7 +9,7 @@ from panelkit.functions.exact import exact_sum, or_zero, to_amount
 from panelkit.layouts import PUBLISHED
 from panelkit.operators.allocation import SplitMode, allocated, is_reported_by_sex, split_totals
 from panelkit.operators.cleaning import clean_labels, of_sexes, overall_rows
-from panelkit.operators.grid import complete_grid, in_years, per_sex, within_grid
+from panelkit.operators.grid import complete_grid, per_sex, within_grid
 from panelkit.operators.reshape import union_all
 from panelkit.operators.roles import cube_rows
 from panelkit.operators.tally import by_state_year, figures, headline
@@ -46,19 +46,11 @@ def stream_clean_population(
     grid = complete_grid(targets, years)
     zeros = per_sex(grid, lambda _: {"population": F.lit(0.0), "row_count": F.lit(0).cast("long")}, keep=STATE_YEAR)
     sums = (
-        _keyed(_stream_rows(spark, inputs, [POPULATION], files_per_batch), SEXES)
-        .where(in_years(years))
+        within_grid(_keyed(_stream_rows(spark, inputs, [POPULATION], files_per_batch), SEXES), targets, years)
         .groupBy(*PANEL_KEY)
         .agg(or_zero(exact_sum(F.col("value"))).cast("double").alias("population"), F.count("*").alias("row_count"))
     )
-    return maintain(
-        JobOutput(spark, "stream_clean_population", output),
-        sums,
-        PANEL_KEY,
-        finish=lambda changed: within_grid(changed, targets, years),
-        start_with=zeros,
-        every=every,
-    )
+    return maintain(JobOutput(spark, "stream_clean_population", output), sums, PANEL_KEY, start_with=zeros, every=every)
 
 
 def stream_birth_allocation(
