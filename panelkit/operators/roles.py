@@ -9,6 +9,7 @@ the double ``value`` holds is also in ``integer``.
 import logging
 import re
 from collections.abc import Callable, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,7 @@ class Header:
         self.names = table.columns
         self.places = range(len(self.names))
         self.table = table.toDF(*(f"column_{place}" for place in self.places))
+        self._answers: dict[tuple, bool | None] = {}
 
     def column(self, place: int) -> Column:
         """The column at ``place``."""
@@ -50,12 +52,16 @@ class Header:
         """The places of the columns whose lower-cased name matches ``pattern``."""
         return [place for place in self.places if re.search(pattern, self.names[place].lower())]
 
+    def look_at(self, *questions: tuple[int, Callable[[Column], Column]]) -> None:
+        """Find out in one scan, for each place and aggregate that is new, whether it holds of that column's text."""
+        if new := [question for question in questions if question not in self._answers]:
+            answers = self.table.agg(*(holds(self.text(place)) for place, holds in new)).first()
+            self._answers.update(zip(new, answers))
+
     def where_content(self, places: Sequence[int], holds: Callable[[Column], Column]) -> list[int]:
-        """The ``places`` of whose text the aggregate ``holds`` is true, found in one scan."""
-        if not places:
-            return []
-        verdicts = self.table.agg(*(holds(self.text(place)) for place in places)).first()
-        return [place for place, verdict in zip(places, verdicts) if verdict]
+        """The ``places`` of whose text the aggregate ``holds`` is true."""
+        self.look_at(*((place, holds) for place in places))
+        return [place for place in places if self._answers[place, holds]]
 
     def is_a(self, place: int, *types: type) -> bool:
         """Whether the column at ``place`` has one of these Spark types."""
@@ -146,6 +152,9 @@ def infer_types(table: DataFrame) -> DataFrame:
 
 def cube_columns(header: Header, source: str, layout: Layout) -> tuple[list[Column], YearColumn]:
     """The columns that turn a cube into source rows, and where its year is. Stops if one isn't found."""
+    by_name = [rule for rule in layout.year_rules if rule != BY_CONTENT]
+    if not find_year_column(header, by_name) and header.named(*layout.count_names) is None:
+        header.look_at(*product(header.places, (_has_four_digits, _is_numeric)))
     year = find_year_column(header, layout.year_rules)
     count_place = find_count_column(header, layout)
     found = {name: header.named(name) for name in layout.needs} | {"year": year, "count": count_place}

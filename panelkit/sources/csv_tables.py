@@ -1,101 +1,87 @@
-"""Read large tables kept as headed CSV with Spark's own reader.
+"""Read large tables kept as headed CSV.
 
 For many small files that each have a layout of their own, see :mod:`panelkit.sources.deliveries`.
 """
 
 import csv
-from functools import reduce
+from itertools import accumulate
+from operator import xor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.errors import InputError
-from panelkit.functions.csv_text import LATIN_1, UTF_8, null_if_missing
+from panelkit.functions.csv_text import is_well_quoted, null_if_missing, split_fields
 from panelkit.layouts import UNTYPED
-
-_CHECKSUM_RANGE = 2**32
-_MAX_HEADER_LINES = 1000
+from panelkit.operators.reshape import with_costly_columns
+from panelkit.sources.csv_records import Survey, read_lines, read_records, survey_files
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, folder or glob as text columns, with missing-value tokens turned into nulls.
 
-    Each file is read as UTF-8 if all of it is valid UTF-8, and otherwise as Latin-1. All files must
-    have the same header. Names are kept exactly, even where they differ only in case.
-    """
-    parts = [_read_alike(spark, group) for group in _group_by_dialect(spark, path)]
-    if not parts:
-        raise InputError(f"{path} has no header")
-    headers = {tuple(header) for header, _ in parts}
-    if len(headers) > 1:
-        raise InputError(f"the files in {path} have different headers: {sorted(headers)}")
-    table = reduce(DataFrame.union, (records for _, records in parts))
-    fields = (null_if_missing(F.col(name)).alias(name, metadata={UNTYPED: True}) for name in table.columns)
-    return table.select(*fields).toDF(*headers.pop())
-
-
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a folder that :func:`panelkit.sources.outputs.write_csv` wrote from rows of ``schema``."""
-    table = _reader(spark, UTF_8, multiline=True).csv(path, _text_schema(len(schema)), header=True)
-    fields = (null_if_missing(table[place]).cast(field.dataType) for place, field in enumerate(schema))
-    return table.select(*fields).toDF(*schema.names)
-
-
-def _group_by_dialect(spark: SparkSession, path: str) -> list[Row]:
-    """Scan the files once and group their names by encoding, header line and use of quoted line breaks.
-
-    Spark would silently replace bytes that aren't UTF-8, and it can't split a file that it reads in
-    multi-line mode, so only the files that need that mode get it.
+    Each file is read as UTF-8 if all of it is valid UTF-8, and otherwise as Latin-1. Names are kept exactly,
+    even where they differ only in case. The job stops, naming the file, at a header unlike the others, a quote
+    that is unclosed or out of place, or a record that is longer than the header.
     """
-    line = F.col("value")
-    lines = spark.read.text(path).select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        (F.monotonically_increasing_id() % 2**31).alias("line_no"),
+    survey = survey_files(spark, path)
+    header = _common_header(spark, survey)
+    record, fields, is_header = F.col("record"), F.col("fields"), F.col("is_header")
+    records = with_costly_columns(
+        read_records(spark, survey), fields=F.when(is_well_quoted(record), split_fields(record))
     )
-    # The least of these is the header's checksum. A number, unlike the line itself, aggregates without a sort.
-    numbered_checksum = F.when(F.col("in_first_split"), F.col("line_no") * _CHECKSUM_RANGE + F.crc32(line))
-    has_open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return (
-        lines.where(line != "")
-        .groupBy("file")
-        .agg(
-            F.when(F.bool_and(F.is_valid_utf8(line)), UTF_8).otherwise(LATIN_1).alias("encoding"),
-            F.bool_or(has_open_quote).alias("multiline"),
-            (F.min(numbered_checksum) % _CHECKSUM_RANGE).alias("header_checksum"),
-        )
-        .groupBy("encoding", "multiline", "header_checksum")
-        .agg(F.collect_list("file").alias("files"))
-        .collect()
+    complaint = (
+        F.when(fields.isNull(), "a quote is out of place in ")
+        .when(is_header & (fields != F.lit(header)), "there are different headers, as in ")
+        .when(F.size(fields) > len(header), "a record is longer than the header of ")
     )
+    is_data = F.when(complaint.isNull(), ~is_header).otherwise(F.raise_error(F.concat(complaint, "file")))
+    columns = (
+        null_if_missing(F.get(fields, place)).alias(f"field_{place}", metadata={UNTYPED: True})
+        for place in range(len(header))
+    )
+    return records.where(is_data).select(*columns).toDF(*header)
 
 
-def _read_alike(spark: SparkSession, group: Row) -> tuple[list[str], DataFrame]:
-    """The header and the records of files of one dialect. A record longer than the header stops the job."""
-    paths = [_literal_path(uri) for uri in group.files]
-    header = _read_header(spark, paths[0], group.encoding)
-    schema = _text_schema(len(header) + 1)
-    records = _reader(spark, group.encoding, group.multiline).csv(paths, schema, header=True)
-    surplus = records[len(header)]
-    complaint = F.concat(F.lit("a record is longer than the header of "), F.col("_metadata.file_path"))
-    return header, records.where(F.assert_true(surplus.isNull(), complaint).isNull()).drop(surplus)
-
-
-def _read_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
-    """A file's column names as spelled. Spark's reader would rename those that differ only in case."""
-    lines = spark.read.text(path).where("value != ''").select(F.col("value").cast("binary")).head(_MAX_HEADER_LINES)
-    return next(csv.reader(line.decode(encoding) + "\n" for (line,) in lines))
-
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back a folder that :func:`panelkit.sources.outputs.write_csv` wrote from rows of ``schema``.
 
-def _reader(spark: SparkSession, encoding: str, multiline: bool) -> DataFrameReader:
-    return spark.read.options(encoding=encoding, multiLine=multiline, escape='"')
+    Its files are sound and of bounded size, so Spark's own reader can take each in one piece.
+    """
+    texts = ", ".join(f"field_{place} string" for place in range(len(schema)))
+    table = spark.read.csv(path, texts, header=True, multiLine=True, escape='"')
+    fields = (null_if_missing(table[place]).cast(field.dataType) for place, field in enumerate(schema))
+    return table.select(*fields).toDF(*schema.names)
 
 
-def _text_schema(width: int) -> str:
-    return ", ".join(f"field_{place} string" for place in range(width))
+def _common_header(spark: SparkSession, survey: Survey) -> list[str]:
+    """The header of one file. One file that starts differently is compared now, and the rest as they are read."""
+    opening = F.struct("checksum", "encoding", "file")
+    first, last = survey.splits.where("header_id IS NOT NULL").agg(F.min(opening), F.max(opening)).first()
+    if first is None:
+        raise InputError(f"{survey.path} has no header")
+    header = _read_header(spark, first.file, first.encoding)
+    if last.checksum != first.checksum and (other := _read_header(spark, last.file, last.encoding)) != header:
+        raise InputError(f"{first.file} and {last.file} have different headers: {header} and {other}")
+    return header
+
+
+def _read_header(spark: SparkSession, file: str, encoding: str) -> list[str]:
+    """A file's column names as spelled, over however many lines they run."""
+    lines = read_lines(spark, _literal_path(file)).select(F.col("line").cast("binary"), "toggles")
+    wanted = 16
+    while True:
+        head = lines.head(wanted)
+        texts = [row.line.decode(encoding) + "\n" for row in head]
+        inside = accumulate((row.toggles for row in head), xor)
+        if len(head) < wanted or any(text.strip("\r\n") and not is_open for text, is_open in zip(texts, inside)):
+            try:
+                return next(filter(None, csv.reader(texts)))
+            except csv.Error as error:
+                raise InputError(f"the header of {file} can't be read: {error}") from error
+        wanted *= 8
 
 
 def _literal_path(uri: str) -> str:

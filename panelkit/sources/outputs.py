@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# A CSV file with quoted line breaks is read by one task, so no file may grow with the table.
+# Most readers take a CSV file with quoted line breaks in one piece, so no file may grow with the table.
 ROWS_PER_CSV_FILE = 2_000_000
 
 # The names that Spark gives to data files, partition folders and markers.

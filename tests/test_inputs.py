@@ -1,19 +1,23 @@
 """Finding inputs, reading CSV tables and binding their columns. The files are made up, the damaged ones too."""
 
+import csv
 import logging
+import random
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit import InputError, Inputs, jobs
 from panelkit.layouts import LOOSE, ONE_RUN_BUILD, STAGED_BUILD, STUDENT_BUILD
 from panelkit.operators.cleaning import clean_labels
 from panelkit.operators.roles import cube_rows, infer_types, student_rows
+from panelkit.sources import csv_records
 from panelkit.sources.csv_tables import read_csv
 from panelkit.sources.outputs import write_csv
 from tests.made_up_tables import write_tables
-from tests.support import assert_matches_sql, physical_plan, settings
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings
 
 
 @pytest.fixture
@@ -43,6 +47,44 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, table):
         assert found.groupBy("state").count().collect() == [("Alta, Upper", 10_000)]
 
 
+@pytest.mark.parametrize("max_broadcast", [csv_records.MAX_BROADCAST_SPLITS, 0])
+def test_large_files_with_quoted_line_breaks_are_split(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_SPLITS", max_broadcast)
+    generator = random.Random(0)
+    notes = ["plain", "é, too", 'a "b"\n\nc', "x\r\n1,2\ny", '\n"\n', "long\n" * 3000]
+    records = [(str(number), *generator.choices(notes, [300, 100, 100, 100, 100, 1], k=2)) for number in range(3000)]
+    for encoding, line_end in {"utf-8-sig": "\n", "latin-1": "\r\n"}.items():
+        with (tmp_path / f"{encoding}.csv").open("w", encoding=encoding, newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("n", "first\nnote", "second"), *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7k", "spark.sql.adaptive.enabled": "false"}):
+        found = read_csv(spark, str(tmp_path))
+        assert found.columns == ["n", "first\nnote", "second"]
+        assert found.select(F.spark_partition_id()).distinct().count() >= 8
+        assert_same_rows(found, records * 2)
+
+
+@pytest.mark.parametrize(
+    "records, complaint",
+    [
+        ('1,"2\n3,4\n5,6\n', "never closed"),
+        ('1,2"\n' + "3,4\n" * 500 + '5,6"\n', "out of place"),
+        ('1,"2"x\n', "out of place"),
+        ("1,2,,9\n", "longer than the header"),
+        ("1,2,\n", "longer than the header"),
+    ],
+    ids=["unclosed", "two strays", "after a quote", "surplus value", "surplus comma"],
+)
+def test_a_broken_file_stops_the_job_and_is_named(table, records, complaint):
+    with pytest.raises(Exception, match=f"{complaint} .*table.csv"):
+        table(f"a,b\n{records}").select("a").count()
+
+
+def test_a_header_of_many_lines_and_a_record_that_equals_it(table):
+    name = "line\n" * 1500
+    found = table(f'"{name}",b\n' * 2)
+    assert found.columns == [name, "b"] and found.collect() == [(name, "b")]
+
+
 def test_files_with_different_headers_stop_the_job(spark, tmp_path):
     (tmp_path / "a.csv").write_text("state,n\nAlta,1\n")
     (tmp_path / "b.csv").write_text("n,state\n1,Alta\n")
