@@ -1,6 +1,7 @@
 """Look at folders and keep small notes on any file system that Spark can reach. Nothing here deletes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -32,6 +33,32 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many names the absolute form of ``path`` has."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).depth()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in and below a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def count_listed(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan, the empty ones included."""
+    return len(scan._jdf.inputFiles())
+
+
+def listed(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, written as its binary file reader writes it."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    unescaped = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(table.toDF(), spark).select(F.regexp_replace(unescaped, "^([^/]*:)///", "$1/").alias("path"))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     file_system, hadoop_path = _resolve(spark, path)

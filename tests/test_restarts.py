@@ -1,5 +1,7 @@
 """Jobs that are stopped, run again, or fed their input in pieces end with the same tables."""
 
+import bz2
+import gzip
 import logging
 import random
 import time
@@ -107,11 +109,11 @@ def test_no_file_is_loaded_twice(spark, awkward_folder, tmp_path, job, kind):
     expected = job(spark, awkward_folder).collect()
     for _ in range(2):
         assert_same_rows(job(spark, awkward_folder, str(tmp_path)), expected)
-    datasets = ["students"] if kind == "student" else ["population", "births", "deaths"]
+    of_the_other_job = ["students"] if kind == "cube" else ["population", "births", "deaths"]
     rejected = [
         (file.file_id, file.status)
         for file in read_files(awkward_folder)
-        if file.dataset in datasets and file.status != "accepted"
+        if file.dataset not in of_the_other_job and file.status != "accepted"
     ]
     assert_same_rows(spark.read.parquet(str(tmp_path / f"rejected_{kind}_files")).select("file_id", "status"), rejected)
 
@@ -137,6 +139,38 @@ def test_files_are_loaded_from_folders(spark, tmp_path, caplog):
     assert "no count column" in caplog.text
 
 
+def test_every_file_of_a_folder_is_loaded_or_quarantined(spark, tmp_path):
+    # Made-up deliveries, some of them damaged on purpose.
+    cube, pupils = b"state,year,sex,value\nAlta,2001,m,5\n", b"State,Year,Sex,Students\nAlta,2001,m,5\n"
+    deliveries = {
+        "2024/births/a.csv": (cube, "births", "accepted"),
+        "2024/students/student_population.csv": (pupils, "students", "accepted"),
+        "2024/deaths/stillbirth_deaths.csv": (cube, "deaths", "accepted"),
+        "2024/deaths/late/x.csv.gz": (gzip.compress(cube), "deaths", "accepted"),
+        "2024/misc/population.CSV.bz2": (bz2.compress(cube), "population", "accepted"),
+        "2024/Population/é+y 100%.Csv": (cube, "population", "accepted"),
+        "2024/births/empty é+1.csv": (b"", "births", "broken"),
+        "2024/births/empty.csv.gz": (b"", "births", "broken"),
+        "2024/births/cut.csv.gz": (gzip.compress(cube)[:20], "births", "broken"),
+        "2024/births/sheet.xlsx": (cube, "births", "broken"),
+        "2024/births/deaths.csv": (cube, "births or deaths", "unknown_dataset"),
+        "2024/misc/births-and-deaths.csv": (cube, "births or deaths", "unknown_dataset"),
+        "2024/misc/stillbirths.csv": (cube, "unknown", "unknown_dataset"),
+    }
+    inbox, output = tmp_path / "population office" / "in", tmp_path / "out"
+    for name, (content, *_) in deliveries.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(content)
+    inputs = Inputs(deliveries=str(inbox))
+    expected = [(name.rpartition("/")[2], dataset, status) for name, (_, dataset, status) in deliveries.items()]
+
+    assert_same_rows(jobs.delivery_validation(spark, inputs).select("status"), [row[2:] for row in expected])
+    loaded = jobs.cube_file_ingest(spark, inputs, str(output))
+    assert sorted(row.dataset for row in loaded.collect()) == ["births", "deaths", "deaths", "population", "population"]
+    quarantine = spark.read.parquet(str(output / "rejected_cube_files")).select("file_name", "dataset", "status")
+    assert_same_rows(quarantine, [row for row in expected if row[2] != "accepted"])
+
+
 def test_revisions_merge_in_any_order_and_after_a_stop(spark, awkward_folder, tmp_path):
     output = str(tmp_path / "out")
     for number, rows in enumerate(shuffled_thirds("revisions")):
