@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.errors import InputError
 from panelkit.functions.rates import nearest_ratio
 from panelkit.operators.series import MINIMUM_SERIES_YEARS, full_years
 from panelkit.operators.tally import headlines
@@ -60,8 +61,8 @@ def _find_centres(points: DataFrame, size: int, clusters: int) -> list[Centre]:
         k_means = KMeans(k=clusters, weightCol="count", seed=seed, initSteps=1 + seed, tol=1e-6, maxIter=300)
         model = k_means.fit(examples)
         if sum(map(bool, model.summary.clusterSizes)) == clusters:
-            break
-    return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
+            return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
+    raise InputError(f"none of {len(SEEDS)} starts found {clusters} types among the states; ask for fewer")
 
 
 def _nearest(position: list[Column], centres: list[Centre]) -> Column:

@@ -18,22 +18,20 @@ from panelkit.vocabulary import FALLBACK_SEX_RATIO, POPULATION_UNIT, SEXES
 AGES = np.arange(101)
 CHILDBEARING_AGES = slice(15, 50)
 
-# Implied migration beyond this share of the population a year comes from faulty returns.
-MIGRATION_LIMIT = 0.05
 
-
-def advance(batches: Iterator[pd.DataFrame], horizon: int) -> Iterator[pd.DataFrame]:
-    """Advance a batch of states year by year. Arrays are indexed by state, sex and age, and count persons."""
+def advance(batches: Iterator[pd.DataFrame], years: range) -> Iterator[pd.DataFrame]:
+    """Advance states from their base years through ``years``. Arrays count persons by state, sex and age."""
     membership = np.array([(first <= AGES) & (AGES <= last) for first, last in AGE_GROUPS.values()], dtype=float)
     newborn_shares = np.array([FALLBACK_SEX_RATIO, 100]) / (FALLBACK_SEX_RATIO + 100)
-    for states in filter(len, batches):
+    for base_year, states in (group for batch in batches for group in batch.groupby("base_year")):
         people = _single_ages(np.stack(states.pyramid) * POPULATION_UNIT, membership)
         everybody = people.sum(axis=(1, 2))
-        frailty = states.death_rate.to_numpy() * everybody / (people * _standard_risk()).sum(axis=(1, 2))
+        frailty = _ratio(states.death_rate.to_numpy() * everybody, (people * _standard_risk()).sum(axis=(1, 2)))
         risk = np.minimum(frailty[:, None, None] * _standard_risk(), 1)
-        fertility = states.birth_rate.to_numpy() * everybody / np.maximum(_mothers(people), 0.1 * everybody)
-        migration = states.migration_rate.clip(-MIGRATION_LIMIT, MIGRATION_LIMIT).to_numpy()[:, None, None]
-        for step in range(1, horizon + 1):
+        fertility = _ratio(states.birth_rate.to_numpy() * everybody, _mothers(people))
+        # No more can leave than there are.
+        migration = np.maximum(states.migration_rate.to_numpy(), -1)[:, None, None]
+        for year in range(min(base_year + 1, years.start), years.stop):
             births = np.zeros_like(people)
             births[:, :, 0] = np.outer(fertility * _mothers(people), newborn_shares)
             deaths = people * risk
@@ -46,7 +44,13 @@ def advance(batches: Iterator[pd.DataFrame], horizon: int) -> Iterator[pd.DataFr
                 "deaths": deaths,
                 "net_migration": migrants,
             }
-            yield _labels(states, step).assign(**{name: (flow @ membership.T).ravel() for name, flow in flows.items()})
+            if year in years:
+                by_group = {name: (flow @ membership.T).ravel() for name, flow in flows.items()}
+                yield _labels(states).assign(year=year, **by_group)
+
+
+def _ratio(events: np.ndarray, exposed: np.ndarray) -> np.ndarray:
+    return np.divide(events, exposed, out=np.zeros_like(events), where=exposed > 0)
 
 
 def _standard_risk() -> np.ndarray:
@@ -73,8 +77,7 @@ def _a_year_older(people: np.ndarray) -> np.ndarray:
     return older
 
 
-def _labels(states: pd.DataFrame, step: int) -> pd.DataFrame:
-    """The key columns of one projected year, in the order of the arrays."""
-    index = pd.MultiIndex.from_product([states.state, SEXES, list(AGE_GROUPS)], names=["state", "sex", "age_group"])
-    base_year = np.repeat(states.base_year.to_numpy(), len(SEXES) * len(AGE_GROUPS))
-    return index.to_frame(index=False).assign(base_year=base_year, year=base_year + step)
+def _labels(states: pd.DataFrame) -> pd.DataFrame:
+    """The columns that all projected years share, in the order of the arrays."""
+    cells = pd.MultiIndex.from_product([SEXES, list(AGE_GROUPS)], names=["sex", "age_group"]).to_frame(index=False)
+    return states[["state", "base_year", "is_base_filled", "is_rate_filled"]].merge(cells, how="cross")

@@ -25,8 +25,8 @@ HELD_OUT_EVERY = 5
 NEARBY_YEARS = 4
 FEATURES = ("year", "children_share", "seniors_share")
 
-# A population this many times above or below that of the nearby years is taken for a misprint.
-MISPRINT_FACTOR = 1.5
+# The trend over the years levels off on this time scale, so that a stray date in a far century stays finite.
+TREND_YEARS = 100
 
 # Deaths per 1000 persons, for when there is nothing at all to learn from.
 DEFAULT_DEATH_RATE = 7.0
@@ -35,24 +35,24 @@ DEFAULT_DEATH_RATE = 7.0
 _PLACES = 6
 
 
-def death_count_imputation(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
+def death_count_imputation(
+    spark: SparkSession, inputs: Inputs | str, output: str | None = None, *, misprint_factor: float | None = None
+) -> DataFrame:
     """Predict the deaths of every state and year that has a population.
 
     The deaths of every fifth year are held out of the fit. The report gives the median relative error on
-    them, for the model and for one flat death rate.
+    them, for the model and for one flat death rate. With ``misprint_factor``, a population that many times above
+    or below that of the nearby years is taken for a misprint, and theirs is used.
     """
     table, summary = materialize_counting(
-        _features(read_sources(spark, inputs, [POPULATION, DEATHS])),
-        highest=F.max("log_rate"),
+        _features(read_sources(spark, inputs, [POPULATION, DEATHS]), misprint_factor),
+        examples=F.count("log_rate"),
         flat_rate=guarded_rate(F.sum("known_deaths"), F.sum(F.when(F.isnotnull("known_deaths"), F.col("population")))),
         **{name: F.avg(name) for name in FEATURES},
     )
-    centred = [F.coalesce(F.col(name) - round(summary[name] or 0, _PLACES), F.lit(0.0)) for name in FEATURES]
-    if summary["highest"] is None:
-        general = F.lit(log(DEFAULT_DEATH_RATE))
-    else:
-        # A trend carried to a far-off year must not outrun every rate that was ever seen.
-        general = F.least(_regression(table, centred), F.lit(summary["highest"]))
+    years, *shares = (F.coalesce(F.col(name) - round(summary[name] or 0, _PLACES), F.lit(0.0)) for name in FEATURES)
+    centred = [F.tanh(years / TREND_YEARS) * TREND_YEARS, *shares]
+    general = _regression(table, centred) if summary["examples"] else F.lit(log(DEFAULT_DEATH_RATE))
     residual = F.col("log_rate") - general
     local = F.coalesce(_nearby_median(residual), F.median(residual).over(Window.partitionBy("state")), F.lit(0.0))
     predictions, errors = materialize_counting(
@@ -65,13 +65,13 @@ def death_count_imputation(spark: SparkSession, inputs: Inputs | str, output: st
     return predictions.select(*STATE_YEAR, "deaths", "is_held_out", "predicted_deaths")
 
 
-def _features(rows: DataFrame) -> DataFrame:
+def _features(rows: DataFrame, misprint_factor: float | None) -> DataFrame:
     """One row per populated state-year. Held-out deaths reach no column but ``deaths``."""
     groups = {group: headline(group) for group in AGE_GROUPS}
     everybody = F.when(F.least(*groups.values()) >= 0, sum(groups.values()))
     population, is_held_out = F.col("population"), F.col("year") % HELD_OUT_EVERY == 0
     usual = F.col("usual_population")
-    is_plausible = population.between(usual / MISPRINT_FACTOR, usual * MISPRINT_FACTOR)
+    is_plausible = F.abs(F.log(population / usual)) <= log(misprint_factor) if misprint_factor else F.lit(True)
     return (
         figures_with_ages(rows, [POPULATION, DEATHS])
         .select(

@@ -1,6 +1,6 @@
 """Project each state's population by age and sex with the cohort-component method.
 
-Spark reduces the cubes to one row per state: its population in a base year and its recent rates of birth,
+Spark reduces the cubes to one row per state: its population in a base year and its usual rates of birth,
 death and migration. Each task then advances its states with :mod:`panelkit.models.cohorts`.
 """
 
@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.rates import rate
+from panelkit.functions.rates import guarded_rate, rate
 from panelkit.models import cohorts
 from panelkit.operators.ages import AGE_GROUPS, figures_with_ages
 from panelkit.operators.tally import amount, headline
@@ -29,60 +29,105 @@ from panelkit.vocabulary import (
 )
 from panelkit.workspace import materialize_counting
 
-# A state's rates are the medians of its last this many years.
-RECENT_YEARS = 10
-
 # A year whose age groups differ from its headline by more than this share is a base of last resort.
 BASE_TOLERANCE = 0.05
 
 RATES = ("birth_rate", "death_rate", "migration_rate")
+CELLS = {f"{sex.lower()}_{group}": (sex, group) for sex in SEXES for group in AGE_GROUPS}
 _SCHEMA = (
-    "state string, base_year int, year int, sex string, age_group string, "
-    "population double, live_births double, deaths double, net_migration double"
+    "state string, base_year int, year int, sex string, age_group string, population double, live_births double, "
+    "deaths double, net_migration double, is_base_filled boolean, is_rate_filled boolean"
 )
 
 
-def cohort_population_projection(spark: SparkSession, inputs: Inputs | str, *, horizon: int = 10) -> DataFrame:
-    """Project every state that has an age structure for ``horizon`` years beyond its base year.
+def cohort_population_projection(
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    horizon: int = 10,
+    present_year: int | None = None,
+    recent_years: int | None = None,
+    migration_limit: float | None = None,
+) -> DataFrame:
+    """Project every state that has a population into the ``horizon`` years after ``present_year``.
 
     There is a row per state, year, sex and age group. ``population`` is in thousands. ``live_births``,
-    ``deaths`` and ``net_migration`` are the persons by which it changed since the year before. A state
-    without a rate of its own takes the median state's.
+    ``deaths`` and ``net_migration`` are the persons by which it changed since the year before.
+
+    ``present_year`` is by default the end of the longest run of years in the data. A state whose ``base_year`` is
+    earlier is first carried forward to it. A sex or age group that the base year lacks gets its share in the
+    state's other years, or else in the median state (``is_base_filled``). A state without a rate of its own
+    takes the median state's (``is_rate_filled``). Rates are medians over all of a state's years, or over its last
+    ``recent_years``. ``migration_limit`` bounds yearly migration to that share of the population.
     """
-    rows = read_sources(spark, inputs, CUBES)
+    pyramids, found = materialize_counting(_pyramids(read_sources(spark, inputs, CUBES)), years=F.collect_set("year"))
+    present_year = present_year or _end_of_longest_run(found["years"])
+    shares = [f"{cell}_share" for cell in CELLS]
     states, typical = materialize_counting(
-        _starting_points(rows), **{name: F.percentile_approx(name, 0.5) for name in RATES}
+        _starting_points(pyramids, present_year, recent_years),
+        **{name: F.percentile_approx(name, 0.5) for name in (*RATES, *shares)},
     )
-    states = states.fillna({name: typical[name] or 0.0 for name in RATES})
+    flags = {
+        "is_base_filled": F.exists(F.array(*CELLS), F.isnull),
+        "is_rate_filled": F.exists(F.array(*RATES), F.isnull),
+    }
+    fillers = {name: typical[name] or 0.0 for name in RATES} | {name: typical[name] or 1.0 for name in shares}
+    states = states.withColumns(flags).fillna(fillers)
+    if migration_limit is not None:
+        limited = F.least(F.greatest("migration_rate", F.lit(-migration_limit)), F.lit(migration_limit))
+        states = states.withColumn("migration_rate", limited)
     # The code travels with the tasks, so the executors don't need the library installed.
     cloudpickle.register_pickle_by_value(cohorts)
-    return states.mapInPandas(partial(cohorts.advance, horizon=horizon), _SCHEMA)
+    advance = partial(cohorts.advance, years=range(present_year + 1, present_year + horizon + 1))
+    return states.select("state", "base_year", _filled_pyramid(), *RATES, *flags).mapInPandas(advance, _SCHEMA)
+
+
+def _end_of_longest_run(years: list[int]) -> int:
+    """The last of the most consecutive years. A stray date far in the future doesn't move it."""
+    run_lengths = {0: 0}
+    for year in sorted(years):
+        run_lengths[year] = run_lengths.get(year - 1, 0) + 1
+    return max(run_lengths, key=lambda year: (run_lengths[year], year))
 
 
-def _starting_points(rows: DataFrame) -> DataFrame:
-    """Per state: its ``base_year``, the ``pyramid`` of that year, and its recent yearly rates per person."""
-    population, state = F.col("population"), Window.partitionBy("state")
+def _starting_points(pyramids: DataFrame, present_year: int, recent_years: int | None) -> DataFrame:
+    """Per state: its ``base_year`` with that year's cells, each cell's usual share, and its yearly rates per person."""
+    population, persons, year = F.col("population"), F.col("persons"), F.col("year")
+    state = Window.partitionBy("state")
 
     def per_person(source: str) -> Column:
         return F.when(F.col(source) >= 0, rate(F.col(source), population, 1 / POPULATION_UNIT))
 
     growth = F.max(population).over(state.orderBy("year").rangeBetween(1, 1)) / population - 1
     yearly = (per_person(BIRTHS), per_person(DEATHS), growth - per_person(BIRTHS) + per_person(DEATHS))
-    is_recent = F.col("year") > F.max("year").over(state) - RECENT_YEARS
-    is_consistent = (F.abs(F.col("persons") / population - 1) <= BASE_TOLERANCE).eqNullSafe(True)
-    candidate = F.when(F.col("persons") > 0, F.struct(is_consistent, F.col("year").alias("base_year"), "pyramid"))
+    is_recent = year > F.max(year).over(state) - recent_years if recent_years else F.lit(True)
+    merits = (year <= present_year, F.abs(persons / population - 1) <= BASE_TOLERANCE, persons > 0)
+    candidate = F.struct(*(merit.eqNullSafe(True) for merit in merits), year.alias("base_year"), population, *CELLS)
+    usual = {name: F.median(name) for name in RATES}
+    usual |= {f"{cell}_share": F.median(guarded_rate(F.col(cell), persons)) for cell in CELLS}
     return (
-        _pyramids(rows)
-        .withColumns({name: F.when(is_recent, value) for name, value in zip(RATES, yearly)})
+        pyramids.withColumns({name: F.when(is_recent, value) for name, value in zip(RATES, yearly)})
         .groupBy("state")
-        .agg(F.max(candidate).alias("base"), *(F.median(name).alias(name) for name in RATES))
-        .where("base IS NOT NULL")
-        .select("state", "base.base_year", "base.pyramid", *RATES)
+        .agg(F.max(candidate).alias("base"), *(value.alias(name) for name, value in usual.items()))
+        .select("state", *(f"base.{name}" for name in ("base_year", "population", *CELLS)), *usual)
+    )
+
+
+def _filled_pyramid() -> Column:
+    """The base year's cells. One that is absent is in proportion to the others, or without any to the headline."""
+    pairs = [(F.col(cell), F.col(f"{cell}_share")) for cell in CELLS]
+    known = sum(F.coalesce(cell, F.lit(0.0)) for cell, _ in pairs)
+    known_share = sum(F.when(cell.isNotNull(), share).otherwise(0.0) for cell, share in pairs)
+    scale = F.coalesce(
+        F.when(known > 0, guarded_rate(known, known_share)),
+        guarded_rate(F.col("population"), sum(share for _, share in pairs)),
+        F.lit(0.0),
     )
+    return F.array(*(F.coalesce(cell, share * scale) for cell, share in pairs)).alias("pyramid")
 
 
 def _pyramids(rows: DataFrame) -> DataFrame:
-    """Per state and year: its headlines, its ``pyramid`` by sex and age group, and the pyramid's ``persons``."""
+    """Per populated state-year: its headlines, its :data:`CELLS`, and their sum in ``persons`` if none is absent."""
 
     def cell(sex: str, group: str) -> Column:
         own, both = (amount(group, label).cast("double") for label in (sex, BOTH))
@@ -91,7 +136,7 @@ def _pyramids(rows: DataFrame) -> DataFrame:
     table = figures_with_ages(rows, CUBES).select(
         *STATE_YEAR,
         F.when(headline(POPULATION) > 0, headline(POPULATION).cast("double")).alias(POPULATION),
-        *(headline(source).alias(source) for source in VITAL_EVENTS),
-        F.array(*(cell(sex, group) for sex in SEXES for group in AGE_GROUPS)).alias("pyramid"),
+        *(headline(source).cast("double").alias(source) for source in VITAL_EVENTS),
+        *(cell(*labels).alias(name) for name, labels in CELLS.items()),
     )
-    return table.withColumn("persons", F.aggregate("pyramid", F.lit(0.0), lambda total, part: total + part))
+    return table.where(F.greatest(POPULATION, *CELLS) > 0).withColumn("persons", sum(map(F.col, CELLS)))

@@ -209,6 +209,20 @@ def test_projected_population_changes_by_its_components(spark, data_folder):
         assert np.allclose(np.diff(years.population) * 1000, change[1:])
 
 
+def test_every_populated_state_is_projected_into_the_same_years(spark, tmp_path):
+    def cube(state, years, sexes=("male", "female"), ages=("0-14", "15-64", "65+")):
+        sizes = {"0-14": 2.0, "15-64": 7.0, "65+": 1.0, "overall": 10.0}
+        return [(state, f"{y}-01-01", sex, age, "overall", sizes[age]) for y in years for sex in sexes for age in ages]
+
+    every_year = range(2000, 2020)
+    population = cube("Whole", every_year) + cube("Stopped", range(2000, 2005)) + cube("Whole", [9999])
+    population += cube("Males", every_year, sexes=["male"]) + cube("Ageless", every_year, ages=["overall"])
+    projection = jobs.cohort_population_projection(spark, write_tables(tmp_path, population=population), horizon=2)
+    totals = projection.groupBy("state", "base_year", "is_base_filled", "is_rate_filled", "year").sum("population")
+    bases = [("Whole", 2019, False), ("Stopped", 2004, False), ("Males", 2019, True), ("Ageless", 2019, True)]
+    assert_same_rows(totals, [(*base, True, year, 20.0) for base in bases for year in (2020, 2021)])
+
+
 def test_a_projection_foresees_held_out_years_better_than_standing_still(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     tables = {"population": "population_cube", "births": "birth_cube", "deaths": "death_cube"}
