@@ -1,6 +1,6 @@
 """Population, births, deaths and their rates per state and year, from the cubes' published totals."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import mul
 
@@ -15,9 +15,10 @@ from panelkit.operators.panels import grand_totals, join_vital_totals
 from panelkit.operators.quality import first_rows
 from panelkit.operators.tally import headlines
 from panelkit.session import in_parallel
-from panelkit.sources.inputs import Inputs, read_aliases
+from panelkit.sources import files
+from panelkit.sources.inputs import Inputs, has_input, read_aliases
 from panelkit.sources.outputs import JobOutput, write_table
-from panelkit.sources.stages import run_stage
+from panelkit.sources.stages import is_export, read_stage, run_stage
 from panelkit.sources.statistics import read_sources
 from panelkit.vocabulary import (
     CUBES,
@@ -30,23 +31,28 @@ from panelkit.vocabulary import (
 )
 from panelkit.workspace import materialize
 
+STAGE_NAME = "population_stage"
+STAGE_COLUMNS = {"state": "string", "year": "int", "population": "double"}
+
 
 def population_totals(
     spark: SparkSession,
     inputs: Inputs | str,
     output: str | None = None,
     *,
+    stage: str | None = None,
     years: range = PANEL_YEARS,
     strict: bool = False,
 ) -> DataFrame:
-    """Extract each state's published total population and export it.
+    """Extract each state's published total population, export it, and store it at ``stage`` for the rates.
 
     Every grand-total row of the cube gives a row, with its state as spelled; nothing is summed. Rows
     without a readable date go to a quarantine, and with ``strict`` an unreadable date stops the job.
     """
     out = JobOutput(spark, "population_totals", output)
     totals = _extract_population(spark, inputs, out, years, strict)
-    _export(out, totals, sample_size=5)
+    store = partial(_stage_totals, spark, inputs, stage or out.path(STAGE_NAME), lambda: totals, years, strict)
+    in_parallel(spark, [store, partial(_export, out, totals, sample_size=5)])
     return totals
 
 
@@ -62,18 +68,19 @@ def vital_rates(
     """Attach total births and deaths to the population totals, and derive rates and natural increase.
 
     States match as spelled, repeated keys multiply, and population counts as stored, in thousands;
-    :func:`corrected_vital_rates` has none of these quirks. The population totals are kept at ``stage``,
-    from which a second run on the same input starts.
+    :func:`corrected_vital_rates` has none of these quirks.
+
+    The totals are at ``stage``, by default where :func:`population_totals` stores them in the same ``output``.
+    Its CSV export will do as well. The population cube is needed only if there are no totals yet; if it is
+    there and has changed, a stored stage is made anew.
     """
     out = JobOutput(spark, "vital_rates", output)
-    population = run_stage(
-        spark,
-        inputs,
-        stage or out.path("population_stage"),
-        lambda: _extract_population(spark, inputs, out, years, strict),
-        made_from=[POPULATION],
-        settings={"years": years, "strict": strict},
-    )
+    stage = stage or out.path(STAGE_NAME)
+    if files.exists(spark, stage) and (is_export(spark, stage) or not has_input(spark, inputs, POPULATION)):
+        population = read_stage(spark, stage, STAGE_COLUMNS).where(in_years(years))
+    else:
+        extract = partial(_extract_population, spark, inputs, out, years, strict)
+        population = _stage_totals(spark, inputs, stage, extract, years, strict)
     events = _dated_totals(spark, inputs, VITAL_EVENTS, years, strict, out.path("undated_events"))
     rates = materialize(join_vital_totals(population, events))
     _export(out, rates, sample_size=10)
@@ -115,6 +122,13 @@ def merge_fanout(spark: SparkSession, inputs: Inputs | str, *, years: range = PA
     return counts.where((population > 0) & ~is_one_to_one).withColumn("merged_rows", merged_rows)
 
 
+def _stage_totals(
+    spark: SparkSession, inputs: Inputs | str, path: str, build: Callable[[], DataFrame], years: range, strict: bool
+) -> DataFrame:
+    settings = {"years": sorted(set(years)), "strict": strict}
+    return run_stage(spark, inputs, path, build, made_from=[POPULATION], settings=settings)
+
+
 def _extract_population(
     spark: SparkSession, inputs: Inputs | str, out: JobOutput, years: range, strict: bool
 ) -> DataFrame:

@@ -71,20 +71,20 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 def locate(spark: SparkSession, inputs: Inputs | str, name: str) -> Location:
     """Where the input ``name`` is. Stops if it is nowhere."""
-    inputs = as_inputs(inputs)
-    given = getattr(inputs, name)
-    if given is None and inputs.folder is None:
+    candidates = _candidates(as_inputs(inputs), name)
+    if not candidates:
         raise InputError(f"no {name} input and no data folder were given")
-    if given is None:
-        candidates = [f"{inputs.folder}/{TABLE_NAMES[name]}{suffix}" for suffix in (".parquet", ".csv", "")]
-    else:
-        candidates = [given]
     for candidate in candidates:
         if _is_present(spark, candidate):
             return candidate
     raise InputError(f"the {name} input is missing: {' or '.join(candidates)}")
 
 
+def has_input(spark: SparkSession, inputs: Inputs | str, name: str) -> bool:
+    """Whether :func:`locate` would find the input ``name``."""
+    return any(_is_present(spark, candidate) for candidate in _candidates(as_inputs(inputs), name))
+
+
 def read_table(spark: SparkSession, location: Location) -> DataFrame:
     """Open the table at ``location``."""
     if isinstance(location, DataFrame):
@@ -124,6 +124,13 @@ def read_aliases(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     return read_declared(spark, inputs, "aliases")
 
 
+def _candidates(inputs: Inputs, name: str) -> list[Location]:
+    if (given := getattr(inputs, name)) is not None:
+        return [given]
+    suffixes = () if inputs.folder is None else (".parquet", ".csv", "")
+    return [f"{inputs.folder}/{TABLE_NAMES[name]}{suffix}" for suffix in suffixes]
+
+
 def _is_present(spark: SparkSession, location: Location) -> bool:
     if is_path(location):
         return files.count_matches(spark, location) > 0

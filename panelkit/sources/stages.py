@@ -47,11 +47,16 @@ def read_stage(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
     stage = VersionedFolder(spark, path)
     if stage.exists():
         path = stage.versions[-1]
-    elif not files.is_file(spark, path) and not files.exists(spark, f"{path}/{SUCCESS_MARKER}"):
+    elif not is_export(spark, path):
         raise InputError(f"there is no finished stage at {path}")
     return conform(read_table(spark, path), columns, "stage")
 
 
+def is_export(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file or a finished export, and not a folder of versions."""
+    return files.is_file(spark, path) or files.exists(spark, f"{path}/{SUCCESS_MARKER}")
+
+
 def _fingerprint(spark: SparkSession, inputs: Inputs, names: Sequence[str], settings: Mapping[str, object]) -> str:
     """A digest of the settings and of the name, size and time of every input file; no content is read.
 

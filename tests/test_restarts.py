@@ -73,6 +73,16 @@ def test_a_stage_is_rebuilt_when_its_input_or_settings_change(spark, tmp_path):
     assert population(fill_zero=False) == [None, 2.5]
 
 
+def test_the_rates_start_from_stored_totals_without_the_cube(spark, sample_data, tmp_path):
+    folder, output = str(sample_data / "sf0.001"), str(tmp_path)
+    events = Inputs(births=f"{folder}/birth_cube.parquet", deaths=f"{folder}/death_cube.parquet")
+    with pytest.raises(InputError, match="no population input"):
+        jobs.vital_rates(spark, events, output)
+    jobs.population_totals(spark, folder, output)
+    assert_matches_sql(jobs.vital_rates(spark, events, output), folder, "vital_rates")
+    assert_matches_sql(jobs.vital_rates(spark, events, stage=f"{output}/population_totals"), folder, "vital_rates")
+
+
 def test_the_stages_run_one_by_one(spark, sample_data, tmp_path):
     folder, output = str(sample_data / "sf0.001"), str(tmp_path)
     with pytest.raises(InputError, match="no finished stage"):
