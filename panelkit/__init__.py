@@ -3,5 +3,6 @@
 from panelkit.errors import InputError, OutputError, PanelkitError
 from panelkit.session import build_session
 from panelkit.sources.inputs import Inputs
+from panelkit.vocabulary import Spellings
 
-__all__ = ["InputError", "Inputs", "OutputError", "PanelkitError", "build_session"]
+__all__ = ["InputError", "Inputs", "OutputError", "PanelkitError", "Spellings", "build_session"]

@@ -14,13 +14,19 @@ from panelkit.errors import PanelkitError
 from panelkit.session import build_session
 from panelkit.sources.inputs import TABLE_NAMES, Inputs
 from panelkit.sources.outputs import JobOutput
+from panelkit.vocabulary import SOURCES, Spellings
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, show = getattr(jobs, options.pop("job")), options.pop("show")
-    inputs = Inputs(options.pop("data"), **{name: options.pop(name) for name in [*TABLE_NAMES, "date_formats"]})
+    inputs = Inputs(
+        options.pop("data"),
+        **{name: options.pop(name) for name in [*TABLE_NAMES, "date_formats"]},
+        **{name: dict(options.pop(name)) for name in ("year_columns", "count_columns")},
+        spellings=Spellings(*map(options.pop, Spellings._fields)),
+    )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelkit").setLevel(logging.INFO)
     spark = build_session(f"panelkit {job.__name__}")
@@ -40,15 +46,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def year_range(text: str) -> range:
-    """The years of ``2000-2019``, both ends included, or the single year of ``2005``."""
-    first, _, last = text.partition("-")
-    years = range(int(first), int(last or first) + 1)
-    if not years:
-        raise argparse.ArgumentTypeError(f"{text} ends before it starts")
+def year_list(text: str) -> list[int]:
+    """The years of ``2005``, of ``2000-2019`` with both ends, or of a list such as ``1991,2000-2004,2010``."""
+    years: list[int] = []
+    for span in text.split(","):
+        first, _, last = span.partition("-")
+        if int(last or first) < int(first):
+            raise argparse.ArgumentTypeError(f"{span} ends before it starts")
+        years += range(int(first), int(last or first) + 1)
     return years
 
 
+def named_column(text: str) -> tuple[str, str]:
+    """The source and the column of ``births=abs``."""
+    source, _, name = text.partition("=")
+    if source not in SOURCES or not name:
+        raise argparse.ArgumentTypeError(f"{text} isn't SOURCE=NAME with one of {', '.join(SOURCES)}")
+    return source, name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelkit", description="Build and check demographic panels on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -62,17 +78,28 @@ def _parser() -> argparse.ArgumentParser:
         inputs.add_argument("--data", metavar="FOLDER", help="holds the inputs that aren't given one by one")
         for input_name, table in TABLE_NAMES.items():
             inputs.add_argument(f"--{input_name}", metavar="PATH", help=f"in place of FOLDER/{table}")
-        inputs.add_argument("--date-formats", nargs="+", default=(), metavar="PATTERN", help="besides yyyy-MM-dd")
+        _add_reading_options(command)
     return parser
 
 
+def _add_reading_options(command: argparse.ArgumentParser) -> None:
+    reading = command.add_argument_group("reading", "how the inputs are written")
+    reading.add_argument("--date-formats", nargs="+", default=(), metavar="PATTERN", help="besides yyyy-MM-dd")
+    for flag in ("--year-columns", "--count-columns"):
+        reading.add_argument(flag, nargs="+", default=(), type=named_column, metavar="SOURCE=NAME")
+    for name, words in Spellings()._asdict().items():
+        flag = "--" + name.replace("_", "-")
+        reading.add_argument(flag, nargs="*", default=words, metavar="TEXT", help=f"default: {list(words)}")
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             default = parameter.default
             shown = f"{default[0]}-{default[-1]}" if isinstance(default, range) else default
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=default, help=f"default: {shown}", **_how_to_parse(parameter.annotation))
+            parsing = {"type": year_list} if parameter.name == "years" else _how_to_parse(parameter.annotation)
+            command.add_argument(flag, default=default, help=f"default: {shown}", **parsing)
 
 
 def _how_to_parse(annotation: type) -> dict:
@@ -84,4 +111,4 @@ def _how_to_parse(annotation: type) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if issubclass(annotation, Enum):
         return {"type": annotation, "choices": list(annotation)}
-    return {"type": year_range if annotation is range else annotation}
+    return {"type": annotation}

@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import folded, stripped, title_case
-from panelkit.vocabulary import BOTH, BOTH_MARKERS, FEMALE, FEMALE_SPELLINGS, MALE, MALE_SPELLINGS, STATE_PREFIXES
+from panelkit.vocabulary import BOTH, FEMALE, MALE, STATE_PREFIXES, Spellings
 
-# A name that is clean but for padding and one leading prefix. The group is its clean form.
+# A name that is clean but for padding and one of the usual prefixes in front. The group is its clean form.
 _WORD = r"[A-ZÀ-ÖØ-Þ]\p{Ll}*"
 _ANY_PREFIX = "(?i:" + "|".join(map(re.escape, STATE_PREFIXES)) + ")"
 _NOT_AFTER_PREFIX = "".join(f"(?<!(?i:{re.escape(prefix)}))" for prefix in STATE_PREFIXES)
@@ -28,28 +28,34 @@ def canonical_name(name: Column, prefixes: Sequence[str]) -> Column:
     return title_case(reduce(F.replace, map(F.lit, prefixes), folded(name)))
 
 
-def clean_state(name: Column) -> Column:
+def clean_state(name: Column, spellings: Spellings = Spellings()) -> Column:
     """A state's :func:`canonical_name`: ``WP dije-loda`` gives ``Dije-Loda``.
 
     Most names hold their clean form as it is, and cutting it out takes a fraction of the time.
     """
+    prefixes = tuple(_lowered(spellings.state_prefixes))
     cut_out = F.nullif(F.regexp_extract(name, _NEARLY_CLEAN, 1), F.lit(""))
-    return F.coalesce(cut_out, canonical_name(name, STATE_PREFIXES))
+    cleaned = canonical_name(name, prefixes)
+    return F.coalesce(cut_out, cleaned) if prefixes == STATE_PREFIXES else cleaned
 
 
-def known_sex(label: Column) -> Column:
+def known_sex(label: Column, spellings: Spellings = Spellings()) -> Column:
     """``Male``, ``Female`` or ``Both`` for a known spelling, and otherwise null."""
-    return F.coalesce(_sex_spelled(label), _sex_spelled(F.lower(stripped(label))))
+    return F.coalesce(_sex_spelled(label, spellings), _sex_spelled(F.lower(stripped(label)), spellings))
 
 
-def clean_sex(label: Column) -> Column:
+def clean_sex(label: Column, spellings: Spellings = Spellings()) -> Column:
     """The :func:`known_sex`, or else the label folded and capitalised."""
-    return F.coalesce(known_sex(label), title_case(folded(label)))
+    return F.coalesce(known_sex(label, spellings), title_case(folded(label)))
 
 
-def _sex_spelled(word: Column) -> Column:
+def _sex_spelled(word: Column, spellings: Spellings) -> Column:
     return (
-        F.when(word.isin(*MALE_SPELLINGS), MALE)
-        .when(word.isin(*FEMALE_SPELLINGS), FEMALE)
-        .when(contains_any(word, BOTH_MARKERS), BOTH)
+        F.when(word.isin(_lowered(spellings.male_spellings)), MALE)
+        .when(word.isin(_lowered(spellings.female_spellings)), FEMALE)
+        .when(contains_any(word, _lowered(spellings.both_markers)), BOTH)
     )
+
+
+def _lowered(words: Iterable[str]) -> list[str]:
+    return [word.lower() for word in words]

@@ -13,8 +13,8 @@ from panelkit.vocabulary import BIRTHS, CUBES, DEATHS, POPULATION
 UNTYPED = "untyped"
 
 # The ways to find a year column: named "date"; named "year"; the first whose name contains
-# "year"; the first in which some field is four digits.
-BY_DATE, BY_YEAR, BY_NAME, BY_CONTENT = "date", "year", "name", "content"
+# "year"; the first in which some field is four digits; the one that the user names, of dates or of years.
+BY_DATE, BY_YEAR, BY_NAME, BY_CONTENT, AS_TOLD = "date", "year", "name", "content", "told"
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,7 @@ class Layout:
     The count is the first of ``count_names`` that the table has. Failing that, and if ``count_by_type``
     allows, it is the first numeric column whose lower-cased name doesn't match ``never_count``. The table
     must have the columns it ``needs``, and may write its dates in ``date_formats`` besides ``yyyy-MM-dd``.
+    A ``year_name`` takes the place of the ``year_rules``.
     """
 
     year_rules: tuple[str, ...]
@@ -32,6 +33,7 @@ class Layout:
     never_count: str | None = "year"
     needs: tuple[str, ...] = ("state", "sex")
     date_formats: tuple[str, ...] = ()
+    year_name: str | None = None
 
 
 Layouts = Mapping[str, Layout]

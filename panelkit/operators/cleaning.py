@@ -1,5 +1,6 @@
 """Read the labels of source rows cleanly, and pick the subtotal rows out of a cube."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +10,37 @@ from panelkit.functions.labels import clean_sex, clean_state, known_sex
 from panelkit.functions.parsing import year_of
 from panelkit.functions.text import folded, folds_to
 from panelkit.operators.reshape import with_costly_columns
-from panelkit.vocabulary import CELL_KEY, OVERALL
+from panelkit.vocabulary import CELL_KEY, OVERALL, Spellings
 
-_READINGS = {
-    "state": clean_state,
-    "district": lambda district: F.coalesce(district, F.lit("")),
-    "year": lambda year: F.coalesce(year, year_of(F.col("date"))),
-    "sex": clean_sex,
-    "age": folded,
-    "ethnicity": folded,
-}
+# The column metadata in which rows carry their word lists through aggregations to where they are cleaned.
+_SPELLINGS = "spellings"
+
+
+def with_spellings(rows: DataFrame, spellings: Spellings) -> DataFrame:
+    """Have the ``state`` and ``sex`` of these rows read by other word lists than the usual ones."""
+    if spellings == Spellings():
+        return rows
+    metadata = {_SPELLINGS: json.dumps(spellings)}
+    return rows.withMetadata("state", metadata).withMetadata("sex", metadata)
+
+
+def spellings_of(rows: DataFrame) -> Spellings:
+    """The word lists that the labels of these rows are to be read by."""
+    carried = (field.metadata[_SPELLINGS] for field in rows.schema if _SPELLINGS in field.metadata)
+    return Spellings(*json.loads(next(carried, "[]")))
 
 
 def clean_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Replace ``labels`` of source rows by their clean readings. One that can't be read is null."""
-    return with_costly_columns(rows, **{label: _READINGS[label](F.col(label)) for label in labels})
+    readings = {
+        "state": lambda state: clean_state(state, spellings_of(rows)),
+        "district": lambda district: F.coalesce(district, F.lit("")),
+        "year": lambda year: F.coalesce(year, year_of(F.col("date"))),
+        "sex": lambda sex: clean_sex(sex, spellings_of(rows)),
+        "age": folded,
+        "ethnicity": folded,
+    }
+    return with_costly_columns(rows, **{label: readings[label](F.col(label)) for label in labels})
 
 
 def cell_rows(rows: DataFrame) -> DataFrame:
@@ -47,7 +64,7 @@ def slice_detail(rows: DataFrame, *dimensions: str) -> DataFrame:
 
 def of_sexes(rows: DataFrame, sexes: Sequence[str]) -> DataFrame:
     """The source rows whose sex reads as one of these known ones; they stay as spelled."""
-    return rows.where(known_sex(F.col("sex")).isin(*sexes))
+    return rows.where(known_sex(F.col("sex"), spellings_of(rows)).isin(*sexes))
 
 
 def is_overall() -> Column:

@@ -16,23 +16,28 @@ from panelkit.vocabulary import MALE, SEXES, STATE_YEAR
 GRID_KEY = ("list_order", *STATE_YEAR)
 
 
-def in_years(years: range) -> Column:
+def in_years(years: Sequence[int]) -> Column:
     """Whether a row's ``year`` is one of ``years``."""
-    return F.col("year").between(*_ends(years))
+    return F.expr(f"year IN ({_listed(years)})")
 
 
-def complete_grid(targets: DataFrame, years: range, *tables: DataFrame) -> DataFrame:
+def year_list(years: Sequence[int]) -> Column:
+    """The distinct ``years`` as an ascending array."""
+    return F.expr(f"array({_listed(years)})")
+
+
+def complete_grid(targets: DataFrame, years: Sequence[int], *tables: DataFrame) -> DataFrame:
     """Exactly one row per target state and year, with its ``list_order`` and the columns of ``tables`` or nulls.
 
     Each table has at most one row per state and year, and is joined in the partitions that it was summed in.
     """
-    grid = targets.withColumn("year", F.explode(F.sequence(*map(F.lit, _ends(years)))))
+    grid = targets.withColumn("year", F.explode(year_list(years)))
     for table in tables:
         grid = grid.join(table.where(in_years(years)), list(STATE_YEAR), "left")
     return check_amounts(grid)
 
 
-def within_grid(table: DataFrame, targets: DataFrame, years: range) -> DataFrame:
+def within_grid(table: DataFrame, targets: DataFrame, years: Sequence[int]) -> DataFrame:
     """The rows of ``table`` whose state and year are wanted. No rows are added."""
     return check_amounts(table.where(in_years(years)).join(targets, "state", "left_semi"))
 
@@ -54,7 +59,7 @@ def in_grid_order(panel: DataFrame) -> DataFrame:
     return panel.orderBy(grid_order()).drop("list_order")
 
 
-def _ends(years: range) -> tuple[int, int]:
-    if not years or years.step != 1:
-        raise ValueError(f"the years must be consecutive and at least one, not {years}")
-    return years[0], years[-1]
+def _listed(years: Sequence[int]) -> str:
+    if not years:
+        raise ValueError("a panel needs at least one year")
+    return ", ".join(f"{year:d}" for year in sorted(set(years)))

@@ -22,10 +22,10 @@ def state_year_totals(panel: DataFrame) -> DataFrame:
 
 
 def completeness(
-    panel: DataFrame, targets: DataFrame, years: range, minimum: int = MINIMUM_PANEL_ROWS
+    panel: DataFrame, targets: DataFrame, years: Sequence[int], minimum: int = MINIMUM_PANEL_ROWS
 ) -> DataFrame:
     """One row that sets a panel's size against its grid's and counts its zeros."""
-    entries = targets.select(F.lit(len(years) * len(SEXES)).alias("entries"))
+    entries = targets.select(F.lit(len(set(years)) * len(SEXES)).alias("entries"))
     actual_rows = F.count("sex")
     return union_all([panel, entries]).agg(
         or_zero(F.sum("entries")).alias("expected_rows"),

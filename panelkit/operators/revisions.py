@@ -4,16 +4,18 @@ A revision gives a cell's new value, or withdraws the cell. Revisions arrive lat
 than once, so the one that counts is chosen by its time of issue and its id, never by its arrival.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import exact_sum, or_zero, to_amount
-from panelkit.functions.parsing import finite
-from panelkit.operators.cleaning import cell_rows, clean_labels, overall_rows
+from panelkit.functions.parsing import finite, year_in_formats
+from panelkit.operators.cleaning import cell_rows, clean_labels, overall_rows, with_spellings
 from panelkit.operators.hot_keys import number_within
 from panelkit.operators.reshape import union_all
 from panelkit.operators.tally import by_state_year, headline, tally
-from panelkit.vocabulary import OVERALL, PANEL_KEY, STATE_YEAR, VITAL_EVENTS
+from panelkit.vocabulary import OVERALL, PANEL_KEY, STATE_YEAR, VITAL_EVENTS, Spellings
 from panelkit.workspace import materialize
 
 EVENT_CELL = ("state", "district", "year", "sex", "ethnicity")
@@ -21,7 +23,7 @@ REVISED_KEY = ("source", *EVENT_CELL)
 PRECEDENCE = ("issued_at", "revision_id")
 
 
-def clean_revisions(feed: DataFrame) -> DataFrame:
+def clean_revisions(feed: DataFrame, date_formats: Sequence[str], spellings: Spellings) -> DataFrame:
     """The feed with its cells read cleanly, its ``amount`` (null if withdrawn) and ``is_usable``.
 
     A revision is usable if it is for births or deaths, names a whole cell, and is withdrawn or has a value.
@@ -34,18 +36,18 @@ def clean_revisions(feed: DataFrame) -> DataFrame:
         "state",
         "district",
         "date",
-        F.lit(None).cast("int").alias("year"),
+        year_in_formats(F.col("date"), date_formats).cast("int").alias("year"),
         "sex",
         "ethnicity",
     )
     has_cell = F.expr(" AND ".join(f"{label} IS NOT NULL" for label in EVENT_CELL))
     is_usable = F.col("source").isin(*VITAL_EVENTS) & has_cell & (F.col("withdrawn") | F.col("amount").isNotNull())
-    return clean_labels(rows, EVENT_CELL).drop("date").withColumn("is_usable", is_usable)
+    return clean_labels(with_spellings(rows, spellings), EVENT_CELL).drop("date").withColumn("is_usable", is_usable)
 
 
-def usable_revisions(feed: DataFrame) -> DataFrame:
+def usable_revisions(feed: DataFrame, date_formats: Sequence[str], spellings: Spellings) -> DataFrame:
     """The usable :func:`clean_revisions`. Resent ones are still there."""
-    return clean_revisions(feed).where("is_usable").drop("is_usable")
+    return clean_revisions(feed, date_formats, spellings).where("is_usable").drop("is_usable")
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, T
 from panelkit.errors import InputError
 from panelkit.functions.parsing import FOUR_DIGITS, finite, is_readable, to_integer, to_number, to_year, year_in_formats
 from panelkit.functions.text import starts_visibly
-from panelkit.layouts import BY_CONTENT, BY_DATE, BY_NAME, BY_YEAR, STUDENT_ROLES, UNTYPED, Layout
+from panelkit.layouts import AS_TOLD, BY_CONTENT, BY_DATE, BY_NAME, BY_YEAR, STUDENT_ROLES, UNTYPED, Layout
 from panelkit.vocabulary import BOTH, OVERALL, STUDENTS
 
 log = logging.getLogger(__name__)
@@ -121,11 +121,12 @@ def find_count_column(header: Header, layout: Layout) -> int | None:
     return min(typed + header.where_content(untyped, _is_numeric), default=None)
 
 
-def find_student_roles(header: Header) -> dict[str, int]:
-    """The places of the year, sex, state and students columns of an enrolment table, as far as found."""
-    roles: dict[str, int] = {}
+def find_student_roles(header: Header, **told: str | None) -> dict[str, int]:
+    """The places of the year, sex, state and students columns of an enrolment table, as ``told`` or as found."""
+    roles = {role: header.named(name) for role, name in told.items() if name is not None}
+    _require(roles, header, STUDENTS)
     for role, pattern in STUDENT_ROLES.items():
-        places = [place for place in header.matching(pattern) if place not in roles.values()]
+        places = [place for place in header.matching(pattern) if role not in roles and place not in roles.values()]
         if len(places) > 1:
             raise InputError(f"the students table has rival {role} columns: {[header.names[p] for p in places]}")
         if places:
@@ -152,10 +153,7 @@ def infer_types(table: DataFrame) -> DataFrame:
 
 def cube_columns(header: Header, source: str, layout: Layout) -> tuple[list[Column], YearColumn]:
     """The columns that turn a cube into source rows, and where its year is. Stops if one isn't found."""
-    by_name = [rule for rule in layout.year_rules if rule != BY_CONTENT]
-    if not find_year_column(header, by_name) and header.named(*layout.count_names) is None:
-        header.look_at(*product(header.places, (_has_four_digits, _is_numeric)))
-    year = find_year_column(header, layout.year_rules)
+    year = _cube_year(header, layout)
     count_place = find_count_column(header, layout)
     found = {name: header.named(name) for name in layout.needs} | {"year": year, "count": count_place}
     _require(found, header, source)
@@ -173,7 +171,7 @@ def cube_columns(header: Header, source: str, layout: Layout) -> tuple[list[Colu
     return columns, year
 
 
-def cube_rows(table: DataFrame, source: str, layout: Layout, years: range | None = None) -> DataFrame:
+def cube_rows(table: DataFrame, source: str, layout: Layout, years: Sequence[int] | None = None) -> DataFrame:
     """A population, birth or death cube as source rows. A dimension that it lacks reads as overall.
 
     ``years`` lets the scan skip rows of other years; it may leave some in.
@@ -183,10 +181,12 @@ def cube_rows(table: DataFrame, source: str, layout: Layout, years: range | None
     return _within(header, year, None if layout.date_formats else years).select(*columns)
 
 
-def student_rows(table: DataFrame, years: range | None = None) -> DataFrame:
+def student_rows(
+    table: DataFrame, years: Sequence[int] | None = None, year_name: str | None = None, count_name: str | None = None
+) -> DataFrame:
     """An enrolment table as source rows. Without a count it reads as 0 pupils, of both sexes if need be."""
     header = Header(table)
-    roles = find_student_roles(header)
+    roles = find_student_roles(header, year=year_name, students=count_name)
     has_count = "students" in roles
     needed = ("state", "year", "sex") if has_count else ("state", "year")
     _require({role: roles.get(role) for role in needed}, header, STUDENTS)
@@ -205,6 +205,16 @@ def student_rows(table: DataFrame, years: range | None = None) -> DataFrame:
     )
 
 
+def _cube_year(header: Header, layout: Layout) -> YearColumn | None:
+    """Where a cube's year is. If year and count both have to be found by content, one scan serves the two."""
+    if layout.year_name is not None:
+        return YearColumn(AS_TOLD, header.named(layout.year_name)) if layout.year_name in header.names else None
+    by_name = [rule for rule in layout.year_rules if rule != BY_CONTENT]
+    if not find_year_column(header, by_name) and header.named(*layout.count_names) is None:
+        header.look_at(*product(header.places, (_has_four_digits, _is_numeric)))
+    return find_year_column(header, layout.year_rules)
+
+
 def _period(header: Header, found: YearColumn, date_formats: Sequence[str] = ()) -> tuple[Column, Column]:
     """The ``date`` and ``year`` columns of source rows."""
     column, text_date = header.column(found.place), F.lit(None)
@@ -214,12 +224,15 @@ def _period(header: Header, found: YearColumn, date_formats: Sequence[str] = ())
         text_date, year = column, year_in_formats(header.text(found.place), date_formats)
     elif header.is_a(found.place, IntegralType):
         year = column
+    elif found.rule == AS_TOLD:
+        in_formats = year_in_formats(header.text(found.place), date_formats)
+        text_date, year = column, F.coalesce(to_year(header.number(found.place)), in_formats)
     else:
         year = to_year(header.number(found.place))
     return text_date.cast("string").alias("date"), year.try_cast("int").alias("year")
 
 
-def _within(header: Header, found: YearColumn, years: range | None) -> DataFrame:
+def _within(header: Header, found: YearColumn, years: Sequence[int] | None) -> DataFrame:
     """The table under a filter that keeps all rows of ``years`` and that Parquet can skip row groups by."""
     if not years:
         return header.table

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.exact import AMOUNT, Parts, checked, from_parts, or_zero, to_parts, unchecked_sum
 from panelkit.functions.labels import known_sex
-from panelkit.operators.cleaning import apply_aliases, clean_labels, overall_rows
+from panelkit.operators.cleaning import apply_aliases, clean_labels, overall_rows, spellings_of
 from panelkit.operators.reshape import unfold
 from panelkit.vocabulary import BOTH, FEMALE, KNOWN_SEXES, MALE, PANEL_KEY, POPULATION, STATE_YEAR, VITAL_EVENTS
 
@@ -70,7 +70,8 @@ def tally_by_sex(
     terms = {"whole": or_zero(whole), "millionths": or_zero(millionths), "rows": F.lit(1)}
     # Every sum looks at every row, so a row's source and sex are turned into one number first.
     slot = _index_in(sources, F.col("source")) * len(KNOWN_SEXES) + _index_in(KNOWN_SEXES, F.col("sex"))
-    parts = rows.where("sex IS NOT NULL").withColumn("sex", known_sex(F.col("sex"))).withColumns(terms | {"slot": slot})
+    sexed = rows.where("sex IS NOT NULL").withColumn("sex", known_sex(F.col("sex"), spellings_of(rows)))
+    parts = sexed.withColumns(terms | {"slot": slot})
     sums = [
         F.expr(f"sum({term}) FILTER (WHERE slot = {number}) AS {amount_name(source, sex)}_{term}")
         for number, (source, sex) in enumerate(product(sources, KNOWN_SEXES))

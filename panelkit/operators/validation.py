@@ -11,20 +11,20 @@ from panelkit.layouts import Layout
 from panelkit.operators.reshape import unfold, with_costly_columns
 from panelkit.operators.roles import Header, cube_columns
 from panelkit.operators.tally import counted, summed, tally_by_sex
-from panelkit.vocabulary import BOTH, DETAIL_LABELS, KNOWN_SEXES, OVERALL, POPULATION, STATE_YEAR
+from panelkit.vocabulary import BOTH, DETAIL_LABELS, KNOWN_SEXES, OVERALL, POPULATION, STATE_YEAR, Spellings
 
 # The source name under which all cubes share one set of columns.
 _ANY = "any"
 
 
-def fault_rules() -> dict[str, Column]:
+def fault_rules(spellings: Spellings) -> dict[str, Column]:
     """Each fault that a source row can have, and the condition for it, in the order they are reported."""
     date, year, value = F.col("date"), F.col("year"), F.col("value")
     return {
         "no_state": is_blank(F.col("state")),
         "no_date": date.isNull() & year.isNull(),
         "bad_date": date.isNotNull() & F.coalesce(year, year_of(date)).isNull(),
-        "bad_sex": F.col("sex").isNull() | ~clean_sex(F.col("sex")).isin(*KNOWN_SEXES),
+        "bad_sex": F.col("sex").isNull() | ~clean_sex(F.col("sex"), spellings).isin(*KNOWN_SEXES),
         "no_age": is_blank(F.col("age")),
         "no_ethnicity": is_blank(F.col("ethnicity")),
         "no_value": value.isNull(),
@@ -33,12 +33,12 @@ def fault_rules() -> dict[str, Column]:
     }
 
 
-def split_faulty(cube: DataFrame, source: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
+def split_faulty(cube: DataFrame, source: str, layout: Layout, spellings: Spellings) -> tuple[DataFrame, DataFrame]:
     """A cube's valid rows, unchanged, and its faulty rows as spelled, with the list of their ``faults``."""
     header = Header(cube)
     columns, _ = cube_columns(header, source, layout)
     # Joined into text, the list stays within generated code; an array without nulls would not.
-    faults = F.concat_ws(" ", *(F.when(applies, fault) for fault, applies in fault_rules().items()))
+    faults = F.concat_ws(" ", *(F.when(applies, fault) for fault, applies in fault_rules(spellings).items()))
     checked = with_costly_columns(header.table.select("*", *columns), faults=faults)
     valid = checked.where("faults = ''").select(header.table.columns).toDF(*header.names)
     faulty = checked.where("faults != ''").select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.parsing import finite
-from panelkit.operators.grid import complete_grid
+from panelkit.operators.grid import complete_grid, year_list
 from panelkit.operators.hot_keys import number_within
 from panelkit.operators.panels import population_panel
 from panelkit.operators.tally import plain_sums
@@ -37,7 +37,7 @@ def ordered_population_export(
     output: str | None = None,
     *,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Export the gapless population table in the analyst's order, with line numbers and gaps left empty.
 
@@ -46,7 +46,7 @@ def ordered_population_export(
     ranked = number_within(read_targets(spark, inputs, states), [], ["list_order", "state"], "place")
     targets = ranked.select("state", (F.col("place") - 1).alias("list_order"))
     sums = plain_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION], for_grid=True)
-    years_before = F.col("list_order") * len(years) + F.col("year") - years.start
+    years_before = F.col("list_order") * len(set(years)) + F.array_position(year_list(years), F.col("year")) - 1
     line_no = years_before * len(SEXES) + F.array_position(F.lit(list(SEXES)), F.col("sex"))
     lines = materialize(
         population_panel(complete_grid(targets, years, sums)).select(

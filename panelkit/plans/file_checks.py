@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.csv_text import LATIN_1, UTF_8, decoded, is_utf8, starts_with_mark
 from panelkit.functions.exact import array_total, or_zero
 from panelkit.functions.file_roles import count_place, field, fields_at, is_count_name, name_at, year_place, year_rule
-from panelkit.functions.parsing import is_readable, to_integer, to_number, to_year, year_of
+from panelkit.functions.parsing import is_readable, to_integer, to_number, to_year, year_in_formats, year_of
 from panelkit.layouts import BY_DATE, LOOSE, ONE_RUN_BUILD, STAGED_BUILD
 from panelkit.operators.delivered_files import (
     ACCEPTED,
@@ -20,7 +20,7 @@ from panelkit.operators.delivered_files import (
 from panelkit.operators.reshape import with_costly_columns
 from panelkit.operators.tally import tally
 from panelkit.sources.deliveries import read_deliveries
-from panelkit.sources.inputs import Inputs
+from panelkit.sources.inputs import Inputs, as_inputs
 from panelkit.sources.outputs import JobOutput
 from panelkit.vocabulary import CUBES, STATE_YEAR, VITAL_EVENTS
 from panelkit.workspace import materialize
@@ -80,7 +80,8 @@ def file_column_types(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 def year_column_detection(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the column that gives the year in each sound cube file, and the years that it holds."""
     place = F.col("place")
-    from_dates = F.transform(fields_at(place), year_of)
+    formats = as_inputs(inputs).date_formats
+    from_dates = F.transform(fields_at(place), lambda date: F.coalesce(year_in_formats(date, formats), year_of(date)))
     from_numbers = F.transform(_numbers_at(place), to_year)
     files = with_costly_columns(_sound_files(spark, inputs, CUBES), place=year_place())
     files = with_costly_columns(files, years=F.when(year_rule(place) == BY_DATE, from_dates).otherwise(from_numbers))
@@ -140,7 +141,8 @@ def delivery_overlaps(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     ``surplus`` is what the files other than the latest contribute. ``is_conflict`` tells files with
     different sums from a file that was merely sent again.
     """
-    rows = unpack_files(assess_files(read_deliveries(spark, inputs)))
+    inputs = as_inputs(inputs)
+    rows = unpack_files(assess_files(read_deliveries(spark, inputs)), inputs.date_formats, inputs.spellings)
     file_sums = (
         tally(rows, STATE_YEAR, flags=["file_id", "received_at"])
         .groupBy(F.col("source").alias("dataset"), *STATE_YEAR, "file_id", "received_at")

@@ -38,7 +38,11 @@ PRIMARY_AGES = range(7, 13)
 
 
 def panel_rollup(
-    spark: SparkSession, inputs: Inputs | str, *, states: Sequence[str] | None = None, years: range = PANEL_YEARS
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Give totals and true rates per state and year, per state, per year and overall.
 

@@ -48,7 +48,11 @@ from panelkit.workspace import materialize, materialize_counting
 
 
 def grid_coverage(
-    spark: SparkSession, inputs: Inputs | str, *, states: Sequence[str] | None = None, years: range = PANEL_YEARS
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Show for every panel key which sources really have data, telling a true zero from a gap.
 
@@ -74,7 +78,11 @@ def grid_coverage(
 
 
 def panel_quality_summary(
-    spark: SparkSession, inputs: Inputs | str, *, states: Sequence[str] | None = None, years: range = PANEL_YEARS
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Report expected and actual rows, and the zero counts, of the student panel and the complete panel."""
     targets = read_targets(spark, inputs, states)
@@ -91,7 +99,7 @@ def missing_population_keys(
     inputs: Inputs | str,
     *,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     count: int = 20,
 ) -> DataFrame:
     """List the first ``count`` panel keys that have no population, and say how many there are in all."""
@@ -104,7 +112,11 @@ def missing_population_keys(
 
 
 def dropped_rows_report(
-    spark: SparkSession, inputs: Inputs | str, *, states: Sequence[str] | None = None, years: range = PANEL_YEARS
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Account for every source row: how much passes the state, year and sex filters, and why the rest doesn't."""
     tallies = tally(read_sources(spark, inputs, SOURCES), keep_unreadable=True)
@@ -126,7 +138,11 @@ def dropped_rows_report(
 
 
 def year_gaps(
-    spark: SparkSession, inputs: Inputs | str, *, states: Sequence[str] | None = None, years: range = PANEL_YEARS
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Find the runs of consecutive years for which a wanted state has no headline in a source."""
     table = figures(read_sources(spark, inputs, SOURCES, years=years), SOURCES, for_grid=True)
@@ -157,7 +173,11 @@ def overcount_reconciliation(spark: SparkSession, inputs: Inputs | str) -> DataF
 
 
 def panel_version_diff(
-    spark: SparkSession, inputs: Inputs | str, *, states: Sequence[str] | None = None, years: range = PANEL_YEARS
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """List the counts on which the one-run and the two-stage panel disagree because they split differently.
 

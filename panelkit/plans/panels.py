@@ -36,7 +36,7 @@ def student_panel(
     output: str | None = None,
     *,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Build the panel of population, births, deaths and pupils on the keys that the population has.
 
@@ -48,7 +48,7 @@ def student_panel(
     return publish_observed_panel(out, within_grid(sums, targets, years), targets, years)
 
 
-def publish_observed_panel(out: JobOutput, sums: DataFrame, targets: DataFrame, years: range) -> DataFrame:
+def publish_observed_panel(out: JobOutput, sums: DataFrame, targets: DataFrame, years: Sequence[int]) -> DataFrame:
     """Build the four-source panel from the wanted state-years, export it in key order and report on it."""
     panel = materialize(observed_panel(sums))
     summary, sample, _ = in_parallel(
@@ -69,7 +69,7 @@ def complete_panel(
     output: str | None = None,
     *,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     split: bool = True,
     fallback_ratio: float = FALLBACK_SEX_RATIO,
 ) -> DataFrame:
@@ -103,7 +103,7 @@ def complete_panel_unsplit(
     output: str | None = None,
     *,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Build the gapless panel from only the births and deaths that are reported by sex."""
     panel = _one_run_panel(spark, inputs, read_targets(spark, inputs, states), years, one_run_rule(split=False))
@@ -116,7 +116,7 @@ def panel_diagnostics(
     output: str | None = None,
     *,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Export the complete panel's totals per state and year, without the panel itself."""
     panel = _one_run_panel(spark, inputs, read_targets(spark, inputs, states), years, one_run_rule())
@@ -132,7 +132,7 @@ def corrected_panel(
     output: str | None = None,
     *,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     count_subtotals: bool = False,
     use_aliases: bool = True,
     split_mode: SplitMode = SplitMode.FILL,
@@ -159,7 +159,7 @@ def publish_grid(out: JobOutput, panel: DataFrame) -> DataFrame:
 
 
 def _one_run_panel(
-    spark: SparkSession, inputs: Inputs | str, targets: DataFrame, years: range, rule: SplitRule
+    spark: SparkSession, inputs: Inputs | str, targets: DataFrame, years: Sequence[int], rule: SplitRule
 ) -> DataFrame:
     sums = plain_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES, for_grid=True)
     return gapless_panel(complete_grid(targets, years, sums), rule)

@@ -63,7 +63,11 @@ def raked_population(spark: SparkSession, inputs: Inputs | str, *, sweeps: int =
 
 
 def population_interpolation(
-    spark: SparkSession, inputs: Inputs | str, *, states: Sequence[str] | None = None, years: range = PANEL_YEARS
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = PANEL_YEARS,
 ) -> DataFrame:
     """Fill the gaps in the population panel from neighbouring years instead of with zero.
 

@@ -15,7 +15,7 @@ from panelkit.operators.revisions import (
     versions,
 )
 from panelkit.operators.tally import headlines
-from panelkit.sources.inputs import Inputs, read_declared
+from panelkit.sources.inputs import Inputs, as_inputs, read_declared
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.versioned import KeyedTable
@@ -109,4 +109,5 @@ def _rates(table: DataFrame) -> DataFrame:
 
 
 def _usable_revisions(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
-    return usable_revisions(read_declared(spark, inputs, "revisions"))
+    inputs = as_inputs(inputs)
+    return usable_revisions(read_declared(spark, inputs, "revisions"), inputs.date_formats, inputs.spellings)

@@ -14,7 +14,7 @@ from panelkit.operators.reshape import union_all
 from panelkit.operators.tally import tally
 from panelkit.operators.validation import split_faulty, subtotal_groups
 from panelkit.session import in_parallel
-from panelkit.sources.inputs import TABLE_NAMES, Inputs, read_input
+from panelkit.sources.inputs import TABLE_NAMES, Inputs, as_inputs, read_input
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import layout_for, read_sources, read_typed
 from panelkit.vocabulary import CELL_KEY, CUBES, NATION, POPULATION, SOURCES, STUDENTS
@@ -32,8 +32,10 @@ def cube_row_validation(spark: SparkSession, inputs: Inputs | str, output: str |
     The valid rows are stored unchanged under ``valid``, which other jobs can take as their data folder.
     """
     out = JobOutput(spark, "cube_row_validation", output)
+    spellings = as_inputs(inputs).spellings
     verdicts = {
-        cube: split_faulty(read_input(spark, inputs, cube), cube, layout_for(inputs, PUBLISHED[cube])) for cube in CUBES
+        cube: split_faulty(read_input(spark, inputs, cube), cube, layout_for(inputs, cube, PUBLISHED), spellings)
+        for cube in CUBES
     }
     tables = {"faulty_rows": union_all(faulty for _, faulty in verdicts.values())}
     tables |= {f"valid/{TABLE_NAMES[cube]}": valid for cube, (valid, _) in verdicts.items()}

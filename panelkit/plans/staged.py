@@ -31,7 +31,7 @@ def clean_population(
     *,
     stage: str | None = None,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     fill_zero: bool = True,
 ) -> DataFrame:
     """Stage one: sum the population cube into a gapless state, year and sex table; store and export it.
@@ -50,7 +50,7 @@ def merge_vital_events(
     *,
     stage: str | None = None,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     fallback_ratio: float = FALLBACK_SEX_RATIO,
 ) -> DataFrame:
     """Stage two: add births and deaths to the stored clean population and publish the gapless panel.
@@ -74,7 +74,7 @@ def staged_panel(
     *,
     stage: str | None = None,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     fallback_ratio: float = FALLBACK_SEX_RATIO,
 ) -> DataFrame:
     """Run both stages in order. A finished stage one is not redone while its inputs stay the same."""
@@ -95,9 +95,8 @@ def staged_source_sums(
     ``only_years``, these years are replaced and the others kept. Files become visible only when the
     write commits, so running again after a stop leaves no partial or doubled rows.
     """
-    span = range(min(only_years), max(only_years) + 1) if only_years else None
     figure = exact_sum(F.col("overall_value"), F.col("integer")).alias("figure")
-    rows = read_sources(spark, inputs, SOURCES, years=span)
+    rows = read_sources(spark, inputs, SOURCES, years=only_years)
     sums = (
         tally(rows.withColumn("overall_value", F.when(is_overall(), F.col("value"))), extras=[figure])
         .groupBy("source", *PANEL_KEY)
@@ -112,7 +111,12 @@ def staged_source_sums(
 
 
 def _stage_population(
-    spark: SparkSession, inputs: Inputs | str, path: str, states: Sequence[str] | None, years: range, fill_zero: bool
+    spark: SparkSession,
+    inputs: Inputs | str,
+    path: str,
+    states: Sequence[str] | None,
+    years: Sequence[int],
+    fill_zero: bool,
 ) -> DataFrame:
     def build() -> DataFrame:
         sums = plain_sums(read_sources(spark, inputs, [POPULATION], STAGED_BUILD, years), [POPULATION], for_grid=True)
@@ -125,5 +129,5 @@ def _stage_population(
         path,
         build,
         made_from=[POPULATION, "targets"] if states is None else [POPULATION],
-        settings={"states": states and list(states), "years": years, "fill_zero": fill_zero},
+        settings={"states": states and list(states), "years": sorted(set(years)), "fill_zero": fill_zero},
     )

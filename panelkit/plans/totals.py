@@ -41,7 +41,7 @@ def population_totals(
     output: str | None = None,
     *,
     stage: str | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     strict: bool = False,
 ) -> DataFrame:
     """Extract each state's published total population, export it, and store it at ``stage`` for the rates.
@@ -62,7 +62,7 @@ def vital_rates(
     output: str | None = None,
     *,
     stage: str | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     strict: bool = False,
 ) -> DataFrame:
     """Attach total births and deaths to the population totals, and derive rates and natural increase.
@@ -108,7 +108,7 @@ def corrected_vital_rates(
     return rates
 
 
-def merge_fanout(spark: SparkSession, inputs: Inputs | str, *, years: range = PANEL_YEARS) -> DataFrame:
+def merge_fanout(spark: SparkSession, inputs: Inputs | str, *, years: Sequence[int] = PANEL_YEARS) -> DataFrame:
     """Find the keys at which :func:`vital_rates` would multiply rows or miss a match, without running it."""
     totals = grand_totals(read_sources(spark, inputs, CUBES, PUBLISHED, years))
     counts = (
@@ -123,21 +123,31 @@ def merge_fanout(spark: SparkSession, inputs: Inputs | str, *, years: range = PA
 
 
 def _stage_totals(
-    spark: SparkSession, inputs: Inputs | str, path: str, build: Callable[[], DataFrame], years: range, strict: bool
+    spark: SparkSession,
+    inputs: Inputs | str,
+    path: str,
+    build: Callable[[], DataFrame],
+    years: Sequence[int],
+    strict: bool,
 ) -> DataFrame:
     settings = {"years": sorted(set(years)), "strict": strict}
     return run_stage(spark, inputs, path, build, made_from=[POPULATION], settings=settings)
 
 
 def _extract_population(
-    spark: SparkSession, inputs: Inputs | str, out: JobOutput, years: range, strict: bool
+    spark: SparkSession, inputs: Inputs | str, out: JobOutput, years: Sequence[int], strict: bool
 ) -> DataFrame:
     totals = _dated_totals(spark, inputs, [POPULATION], years, strict, out.path("undated_population"))
     return totals.select(*STATE_YEAR, F.col("value").alias("population"))
 
 
 def _dated_totals(
-    spark: SparkSession, inputs: Inputs | str, sources: Sequence[str], years: range, strict: bool, quarantine: str
+    spark: SparkSession,
+    inputs: Inputs | str,
+    sources: Sequence[str],
+    years: Sequence[int],
+    strict: bool,
+    quarantine: str,
 ) -> DataFrame:
     """The grand totals of ``years``. The cubes are scanned once for these and for the undated ones."""
     totals = grand_totals(read_sources(spark, inputs, sources, PUBLISHED))

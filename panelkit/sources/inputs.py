@@ -1,7 +1,7 @@
 """Find a job's inputs and open them, whether they are Parquet, headed CSV or catalog tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from panelkit.errors import InputError
 from panelkit.sources import files
 from panelkit.sources.csv_tables import read_csv
 from panelkit.sources.schemas import SCHEMAS, ddl
+from panelkit.vocabulary import Spellings
 
 Location = str | DataFrame
 
@@ -37,8 +38,10 @@ class Inputs:
     One that isn't given is looked for in ``folder`` under its usual name. Every job also accepts a
     plain path in place of ``Inputs(folder)``.
 
-    ``date_formats`` are Spark patterns, such as ``dd/MM/yyyy``, in which the batch jobs also accept the
-    cubes' dates. ``yyyy-MM-dd`` is always understood.
+    ``date_formats`` are Spark patterns, such as ``dd/MM/yyyy``, in which the dates of cubes and revisions are
+    also accepted; ``yyyy-MM-dd`` is always understood. ``year_columns`` and ``count_columns`` name a source table's
+    columns outright, as in ``{"births": "abs"}``, in place of the rules that look for them. ``spellings`` holds
+    the state prefixes and the words for the sexes.
     """
 
     folder: str | None = None
@@ -51,6 +54,9 @@ class Inputs:
     revisions: Location | None = None
     deliveries: Location | None = None
     date_formats: Sequence[str] = ()
+    year_columns: Mapping[str, str] = field(default_factory=dict)
+    count_columns: Mapping[str, str] = field(default_factory=dict)
+    spellings: Spellings = Spellings()
 
 
 def as_inputs(inputs: Inputs | str) -> Inputs:

@@ -1,6 +1,7 @@
 """Stored intermediate results, from which a stopped job restarts."""
 
 import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -67,4 +68,6 @@ def _fingerprint(spark: SparkSession, inputs: Inputs, names: Sequence[str], sett
         return uuid.uuid4().hex
     listing = spark.read.load(locations, format="binaryFile", recursiveFileLookup=True)
     digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(repr((digest, list(inputs.date_formats), settings)).encode()).hexdigest()[:24]
+    columns = [(inputs.year_columns.get(name), inputs.count_columns.get(name)) for name in names]
+    described = json.dumps([digest, inputs.date_formats, columns, inputs.spellings, settings])
+    return hashlib.sha256(described.encode()).hexdigest()[:24]

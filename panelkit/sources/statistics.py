@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.layouts import LOOSE, UNTYPED, Layout, Layouts
+from panelkit.operators.cleaning import with_spellings
 from panelkit.operators.reshape import union_all
 from panelkit.operators.roles import cube_rows, infer_types, student_rows
 from panelkit.session import in_parallel
@@ -19,25 +20,31 @@ def read_sources(
     inputs: Inputs | str,
     sources: Sequence[str],
     layouts: Layouts = LOOSE,
-    years: range | None = None,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
     """All rows of ``sources``, labels as spelled, in the shape that :mod:`panelkit.operators.roles` defines.
 
     ``years`` tells the scans which years the caller is going to keep.
     """
+    inputs = as_inputs(inputs)
 
     def rows(source: str) -> DataFrame:
         table = read_input(spark, inputs, source)
         if source == STUDENTS:
-            return student_rows(table, years)
-        return cube_rows(table, source, layout_for(inputs, layouts[source]), years)
+            return student_rows(table, years, inputs.year_columns.get(source), inputs.count_columns.get(source))
+        return cube_rows(table, source, layout_for(inputs, source, layouts), years)
 
-    return union_all(in_parallel(spark, [partial(rows, source) for source in sources]))
+    tables = in_parallel(spark, [partial(rows, source) for source in sources])
+    return with_spellings(union_all(tables), inputs.spellings)
 
 
-def layout_for(inputs: Inputs | str, layout: Layout) -> Layout:
-    """A build's layout, with the date formats that these inputs use."""
-    return replace(layout, date_formats=tuple(as_inputs(inputs).date_formats))
+def layout_for(inputs: Inputs | str, cube: str, layouts: Layouts) -> Layout:
+    """A build's layout of one cube, with the date formats and the column names that these inputs give."""
+    inputs = as_inputs(inputs)
+    layout = replace(layouts[cube], date_formats=tuple(inputs.date_formats), year_name=inputs.year_columns.get(cube))
+    if cube in inputs.count_columns:
+        return replace(layout, count_names=(inputs.count_columns[cube],), count_by_type=False)
+    return layout
 
 
 def read_typed(spark: SparkSession, inputs: Inputs | str, source: str) -> DataFrame:

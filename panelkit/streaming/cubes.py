@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.errors import InputError
 from panelkit.functions.exact import exact_sum, or_zero, to_amount
 from panelkit.layouts import PUBLISHED
 from panelkit.operators.allocation import SplitMode, allocated, is_reported_by_sex, split_totals
-from panelkit.operators.cleaning import clean_labels, of_sexes, overall_rows
+from panelkit.operators.cleaning import clean_labels, of_sexes, overall_rows, with_spellings
 from panelkit.operators.grid import complete_grid, per_sex, within_grid
 from panelkit.operators.reshape import union_all
 from panelkit.operators.roles import cube_rows
 from panelkit.operators.tally import by_state_year, figures, headline
-from panelkit.sources.inputs import Inputs, read_targets
+from panelkit.sources.inputs import Inputs, as_inputs, read_targets
 from panelkit.sources.outputs import JobOutput
-from panelkit.sources.statistics import read_sources
+from panelkit.sources.statistics import layout_for, read_sources
 from panelkit.streaming.runner import maintain, stream_table
 from panelkit.vocabulary import (
     BIRTHS,
@@ -37,7 +38,7 @@ def stream_clean_population(
     output: str | None = None,
     *,
     states: Sequence[str] | None = None,
-    years: range = PANEL_YEARS,
+    years: Sequence[int] = PANEL_YEARS,
     files_per_batch: int | None = None,
     every: int | None = None,
 ) -> DataFrame:
@@ -109,9 +110,14 @@ def stream_natural_increase(
 def _stream_rows(
     spark: SparkSession, inputs: Inputs | str, cubes: Sequence[str], files_per_batch: int | None
 ) -> DataFrame:
-    return union_all(
-        cube_rows(stream_table(spark, inputs, cube, files_per_batch), cube, PUBLISHED[cube]) for cube in cubes
+    inputs = as_inputs(inputs)
+    if inputs.year_columns or inputs.count_columns:
+        raise InputError("a stream has declared columns, so its year and count columns can't be named")
+    streams = (
+        cube_rows(stream_table(spark, inputs, cube, files_per_batch), cube, layout_for(inputs, cube, PUBLISHED))
+        for cube in cubes
     )
+    return with_spellings(union_all(streams), inputs.spellings)
 
 
 def _keyed(rows: DataFrame, sexes: Sequence[str]) -> DataFrame:

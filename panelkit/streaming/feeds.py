@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.delivered_files import parse_files
 from panelkit.operators.hot_keys import MAX_SALTS
-from panelkit.operators.revisions import EVENT_CELL, PRECEDENCE, clean_revisions, usable_revisions
-from panelkit.sources.inputs import Inputs
+from panelkit.operators.revisions import EVENT_CELL, PRECEDENCE, clean_revisions
+from panelkit.sources.inputs import Inputs, as_inputs
 from panelkit.sources.outputs import JobOutput
 from panelkit.streaming.runner import maintain, stream_table
 
@@ -22,7 +22,8 @@ def stream_latest_revisions(
     """Keep each cell's latest revision and its number of revisions, despite late and resent messages."""
     keys = ["dataset", *EVENT_CELL]
     latest = (
-        usable_revisions(stream_table(spark, inputs, "revisions", files_per_batch))
+        _revisions(spark, inputs, files_per_batch)
+        .where("is_usable")
         .withColumnRenamed("source", "dataset")
         .transform(_without_resends)
         .groupBy(*keys)
@@ -42,7 +43,7 @@ def stream_revision_activity(
 ) -> DataFrame:
     """Count the revisions, withdrawals and unusable messages of each day of issue, every id once."""
     activity = (
-        clean_revisions(stream_table(spark, inputs, "revisions", files_per_batch))
+        _revisions(spark, inputs, files_per_batch)
         .select(
             "revision_id",
             F.col("source").alias("dataset"),
@@ -87,15 +88,18 @@ def stream_delivery_register(
         )
         .groupBy(*keys)
         .agg(F.min("arrival").alias("first"), F.count("*").alias("copies"), F.max("records").alias("records"))
-        .select(
-            "first.file_id", "dataset", "first.received_at", "copies", F.isnotnull("records").alias(
-                "is_sound"
-            ), "records", "checksum"
-        )
+        .withColumn("is_sound", F.isnotnull("records"))
+        .select("first.file_id", "dataset", "first.received_at", "copies", "is_sound", "records", "checksum")
     )
     return maintain(JobOutput(spark, "stream_delivery_register", output), register, keys, every=every).drop("checksum")
 
 
+def _revisions(spark: SparkSession, inputs: Inputs | str, files_per_batch: int | None) -> DataFrame:
+    inputs = as_inputs(inputs)
+    feed = stream_table(spark, inputs, "revisions", files_per_batch)
+    return clean_revisions(feed, inputs.date_formats, inputs.spellings)
+
+
 def _without_resends(revisions: DataFrame) -> DataFrame:
     """Each revision the first time it arrives.
 

@@ -1,5 +1,8 @@
 """The labels, word lists and defaults that all jobs share."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 POPULATION, BIRTHS, DEATHS, STUDENTS = "population", "births", "deaths", "students"
 VITAL_EVENTS = (BIRTHS, DEATHS)
 CUBES = (POPULATION, BIRTHS, DEATHS)
@@ -45,6 +48,16 @@ MALE_SPELLINGS = ("male", "m", "lelaki", "l")
 FEMALE_SPELLINGS = ("female", "f", "perempuan", "p")
 BOTH_MARKERS = ("both", "total")
 
+
+class Spellings(NamedTuple):
+    """The word lists by which state and sex labels are read. Case doesn't matter."""
+
+    state_prefixes: Sequence[str] = STATE_PREFIXES
+    male_spellings: Sequence[str] = MALE_SPELLINGS
+    female_spellings: Sequence[str] = FEMALE_SPELLINGS
+    both_markers: Sequence[str] = BOTH_MARKERS
+
+
 # Field contents that spreadsheets and statistics packages write for "no value".
 MISSING_TOKENS = (
     "",
