@@ -13,8 +13,8 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     and ``is_loop`` is true.
 
     Every pass lets each name jump to where its current name has got to, which doubles the distance
-    covered, so a chain of n aliases takes about log2(n) passes. Each pass is checkpointed, and its join
-    has a shuffle on both sides, which lets Spark split a name that many chains run into.
+    covered, so a chain of n aliases takes about log2(n) passes. Each pass is checkpointed and joins only the
+    chains still open, with a shuffle on both sides, which lets Spark split a name that many chains run into.
     """
     names_itself = F.col("alias_name") == F.col("state")
     paths = aliases.select(
@@ -37,9 +37,10 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
 
 def _jump(paths: DataFrame) -> DataFrame:
     onward = paths.toDF("state", "onward_state", "onward_hops", "onward_ended")
-    return paths.join(onward, "state", "left").select(
+    jumped = paths.where("NOT ended").join(onward, "state", "left").select(
         "alias_name",
         F.coalesce("onward_state", "state").alias("state"),
         (F.col("hops") + F.coalesce("onward_hops", F.lit(0))).alias("hops"),
         F.coalesce("onward_ended", F.lit(True)).alias("ended"),
     )
+    return jumped.union(paths.where("ended"))

@@ -14,13 +14,14 @@ from panelkit.functions.parsing import finite, year_in_formats
 from panelkit.operators.cleaning import cell_rows, clean_labels, overall_rows, with_spellings
 from panelkit.operators.hot_keys import number_within
 from panelkit.operators.reshape import union_all
-from panelkit.operators.tally import by_state_year, headline, tally
+from panelkit.operators.tally import by_state_year, headlines_of, tally
 from panelkit.vocabulary import OVERALL, PANEL_KEY, STATE_YEAR, VITAL_EVENTS, Spellings
 from panelkit.workspace import materialize
 
 EVENT_CELL = ("state", "district", "year", "sex", "ethnicity")
 REVISED_KEY = ("source", *EVENT_CELL)
 PRECEDENCE = ("issued_at", "revision_id")
+_DISTRICT_KEY = (*PANEL_KEY, "district")
 
 
 def clean_revisions(feed: DataFrame, date_formats: Sequence[str], spellings: Spellings) -> DataFrame:
@@ -75,22 +76,22 @@ def newer_than_stored(revisions: DataFrame, cells: DataFrame) -> DataFrame:
     return latest_revisions(revisions).join(stored, list(REVISED_KEY), "left").where(is_newer).select(cells.columns)
 
 
-def revised_headlines(rows: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The ``births`` and ``deaths`` headlines, after revision, of just the state-years that revisions touch.
+def overall_cells(rows: DataFrame) -> DataFrame:
+    """Partial sums of the cells that headlines are made of."""
+    return tally(overall_rows(rows), _DISTRICT_KEY)
+
+
+def revised_headlines(cells: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The headlines of :func:`overall_cells` after revision, for just the state-years that revisions touch.
 
     Only a revision of an overall cell can move a headline. It takes the place of all the cell's rows.
     """
-    district_key = [*PANEL_KEY, "district"]
     latest = materialize(latest_revisions(revisions.where(F.col("ethnicity") == OVERALL)))
-    untouched_cells = (
-        tally(overall_rows(rows), district_key)
-        .join(latest.select(*STATE_YEAR).distinct(), list(STATE_YEAR), "left_semi")
-        .join(latest, ["source", *district_key], "left_anti")
-    )
+    in_revised_years = cells.join(latest.select(*STATE_YEAR).distinct(), list(STATE_YEAR), "left_semi")
+    untouched_cells = in_revised_years.join(latest, ["source", *_DISTRICT_KEY], "left_anti")
     # A withdrawal has no amount, but keeps its state-year in the result even if nothing else is left of it.
-    revised_cells = latest.select("source", *district_key, to_amount(F.col("amount")).alias("amount"))
-    table = by_state_year(union_all([untouched_cells, revised_cells]), VITAL_EVENTS)
-    return table.select(*STATE_YEAR, *(headline(source).alias(source) for source in VITAL_EVENTS))
+    revised_cells = latest.select("source", *_DISTRICT_KEY, to_amount(F.col("amount")).alias("amount"))
+    return headlines_of(by_state_year(union_all([untouched_cells, revised_cells]), VITAL_EVENTS), VITAL_EVENTS)
 
 
 def versions(revisions: DataFrame) -> DataFrame:

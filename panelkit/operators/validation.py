@@ -11,7 +11,7 @@ from panelkit.layouts import Layout
 from panelkit.operators.reshape import unfold, with_costly_columns
 from panelkit.operators.roles import Header, cube_columns
 from panelkit.operators.tally import counted, summed, tally_by_sex
-from panelkit.vocabulary import BOTH, DETAIL_LABELS, KNOWN_SEXES, OVERALL, POPULATION, STATE_YEAR, Spellings
+from panelkit.vocabulary import BOTH, DETAIL_LABELS, KNOWN_SEXES, NO_FAULTS, OVERALL, POPULATION, STATE_YEAR, Spellings
 
 # The source name under which all cubes share one set of columns.
 _ANY = "any"
@@ -33,15 +33,22 @@ def fault_rules(spellings: Spellings) -> dict[str, Column]:
     }
 
 
-def split_faulty(cube: DataFrame, source: str, layout: Layout, spellings: Spellings) -> tuple[DataFrame, DataFrame]:
-    """A cube's valid rows, unchanged, and its faulty rows as spelled, with the list of their ``faults``."""
+def with_faults(cube: DataFrame, source: str, layout: Layout, spellings: Spellings) -> DataFrame:
+    """A cube's rows, unchanged, with their ``faults`` joined by hyphens, or :data:`NO_FAULTS`."""
     header = Header(cube)
     columns, _ = cube_columns(header, source, layout)
     # Joined into text, the list stays within generated code; an array without nulls would not.
-    faults = F.concat_ws(" ", *(F.when(applies, fault) for fault, applies in fault_rules(spellings).items()))
-    checked = with_costly_columns(header.table.select("*", *columns), faults=faults)
-    valid = checked.where("faults = ''").select(header.table.columns).toDF(*header.names)
-    faulty = checked.where("faults != ''").select(
+    faults = F.concat_ws("-", *(F.when(applies, fault) for fault, applies in fault_rules(spellings).items()))
+    judged = with_costly_columns(header.table.select("*", *columns), faults=faults)
+    listed = F.when(F.col("faults") == "", NO_FAULTS).otherwise(F.col("faults"))
+    return judged.select(*header.table.columns, listed).toDF(*header.names, "faults")
+
+
+def faulty_rows(judged: DataFrame, source: str, layout: Layout) -> DataFrame:
+    """The rows of a cube :func:`with_faults` that have some, as spelled and with the list of their ``faults``."""
+    header = Header(judged.where(F.col("faults") != NO_FAULTS))
+    columns, _ = cube_columns(header, source, layout)
+    return header.table.select("*", *columns).select(
         "source",
         "state",
         "district",
@@ -50,9 +57,8 @@ def split_faulty(cube: DataFrame, source: str, layout: Layout, spellings: Spelli
         header.text(header.named("age")).alias("age"),
         "ethnicity",
         F.col("value").alias("amount"),
-        F.split("faults", " ").alias("faults"),
+        F.split(header.text(header.named("faults")), "-").alias("faults"),
     )
-    return valid, faulty
 
 
 def subtotal_groups(rows: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def file_records(spark: SparkSession, inputs: Inputs | str, output: str | None =
 
     Broken files don't stop the scan; they are listed with their defects in ``broken_files``.
     """
-    files = parse_files(read_deliveries(spark, inputs))
+    files = materialize(parse_files(read_deliveries(spark, inputs)))
     out = JobOutput(spark, "file_records", output)
     broken = out.table(files.where("defect IS NOT NULL").drop("header", "records"), "broken_files").count()
     out.report(broken_files=broken)

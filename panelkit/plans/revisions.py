@@ -9,17 +9,19 @@ from panelkit.operators.reshape import unfold
 from panelkit.operators.revisions import (
     REVISED_KEY,
     newer_than_stored,
+    overall_cells,
     revised_headlines,
     unrevised_cells,
     usable_revisions,
     versions,
 )
-from panelkit.operators.tally import headlines
+from panelkit.operators.tally import by_state_year, headlines, headlines_of
 from panelkit.sources.inputs import Inputs, as_inputs, read_declared
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.versioned import KeyedTable
 from panelkit.vocabulary import CUBES, STATE_YEAR, VITAL_EVENTS
+from panelkit.workspace import materialize
 
 
 def revision_upsert(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
@@ -53,7 +55,7 @@ def revised_rates_refresh(spark: SparkSession, inputs: Inputs | str, output: str
     published = table.read().select(
         *STATE_YEAR, "population", "first_published", F.array("live_births", "deaths").alias("published")
     )
-    refreshed = published.join(revised_headlines(events, revisions), list(STATE_YEAR))
+    refreshed = published.join(revised_headlines(overall_cells(events), revisions), list(STATE_YEAR))
     table.upsert(_rates(refreshed.where(_counts() != F.col("published"))))
     return table.read().drop("first_published")
 
@@ -69,10 +71,10 @@ def revision_impact(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
     ``net_change`` is what the sum of all headlines moves by; ``gross_change`` doesn't let ups and downs cancel.
     """
-    rows = read_sources(spark, inputs, VITAL_EVENTS)
-    revised = revised_headlines(rows, _usable_revisions(spark, inputs))
+    cells = materialize(overall_cells(read_sources(spark, inputs, VITAL_EVENTS)))
+    revised = revised_headlines(cells, _usable_revisions(spark, inputs))
     revised = revised.select(*STATE_YEAR, F.struct(*VITAL_EVENTS).alias("revised"))
-    table = headlines(rows, VITAL_EVENTS).join(revised, list(STATE_YEAR), "full")
+    table = headlines_of(by_state_year(cells, VITAL_EVENTS), VITAL_EVENTS).join(revised, list(STATE_YEAR), "full")
 
     def versions_of(source: str) -> dict[str, Column]:
         return {

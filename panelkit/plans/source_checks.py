@@ -12,10 +12,10 @@ from panelkit.operators.cleaning import cell_rows
 from panelkit.operators.profile import profile_columns
 from panelkit.operators.reshape import union_all
 from panelkit.operators.tally import tally
-from panelkit.operators.validation import split_faulty, subtotal_groups
+from panelkit.operators.validation import faulty_rows, subtotal_groups, with_faults
 from panelkit.session import in_parallel
 from panelkit.sources.inputs import TABLE_NAMES, Inputs, as_inputs, read_input
-from panelkit.sources.outputs import JobOutput
+from panelkit.sources.outputs import JobOutput, write_table
 from panelkit.sources.statistics import layout_for, read_sources, read_typed
 from panelkit.vocabulary import CELL_KEY, CUBES, NATION, POPULATION, SOURCES, STUDENTS
 
@@ -29,18 +29,17 @@ SKETCH_PRECISION = 15
 def cube_row_validation(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
     """Validate every cube row; quarantine and return the faulty ones, each with all its faults.
 
-    The valid rows are stored unchanged under ``valid``, which other jobs can take as their data folder.
+    Each cube is read and judged once, and stored under ``checked`` with a partition for each list of faults.
+    Other jobs can take ``checked`` as their data folder, and then read only the valid rows.
     """
     out = JobOutput(spark, "cube_row_validation", output)
-    spellings = as_inputs(inputs).spellings
-    verdicts = {
-        cube: split_faulty(read_input(spark, inputs, cube), cube, layout_for(inputs, cube, PUBLISHED), spellings)
-        for cube in CUBES
-    }
-    tables = {"faulty_rows": union_all(faulty for _, faulty in verdicts.values())}
-    tables |= {f"valid/{TABLE_NAMES[cube]}": valid for cube, (valid, _) in verdicts.items()}
-    quarantine, *_ = in_parallel(spark, [partial(out.table, rows, name) for name, rows in tables.items()])
-    return quarantine
+
+    def check(cube: str) -> DataFrame:
+        layout = layout_for(inputs, cube, PUBLISHED)
+        judged = with_faults(read_input(spark, inputs, cube), cube, layout, as_inputs(inputs).spellings)
+        return faulty_rows(write_table(judged, out.path(f"checked/{TABLE_NAMES[cube]}"), ["faults"]), cube, layout)
+
+    return out.table(union_all(in_parallel(spark, [partial(check, cube) for cube in CUBES])), "faulty_rows")
 
 
 def repeated_cells(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

@@ -12,6 +12,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression triples the calls that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes a checkpoint of this session once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 RUNTIME_DEFAULTS = {

@@ -9,7 +9,7 @@ from panelkit.errors import InputError
 from panelkit.sources import files
 from panelkit.sources.csv_tables import read_csv
 from panelkit.sources.schemas import SCHEMAS, ddl
-from panelkit.vocabulary import Spellings
+from panelkit.vocabulary import NO_FAULTS, Spellings
 
 Location = str | DataFrame
 
@@ -133,7 +133,7 @@ def read_aliases(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 def _candidates(inputs: Inputs, name: str) -> list[Location]:
     if (given := getattr(inputs, name)) is not None:
         return [given]
-    suffixes = () if inputs.folder is None else (".parquet", ".csv", "")
+    suffixes = () if inputs.folder is None else (".parquet", ".csv", f"/faults={NO_FAULTS}", "")
     return [f"{inputs.folder}/{TABLE_NAMES[name]}{suffix}" for suffix in suffixes]
 
 

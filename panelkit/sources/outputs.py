@@ -47,9 +47,9 @@ def _holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     return files.count_matches(spark, f"{path}/*") == files.count_matches(spark, f"{path}/{_SPARK_OUTPUT}")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return what was stored."""
-    overwriter(df, path).parquet(path)
+    overwriter(df, path).parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -49,15 +49,18 @@ class LoadedTable(VersionedFolder):
 
     def read(self, part: str, schema: StructType) -> DataFrame:
         """The ``records`` or the ``ledger`` of all loads."""
-        folders = [folder for version in self.versions if files.exists(self.spark, folder := f"{version}/part={part}")]
+        finished = {f"{version.rpartition('/')[2]}/part={part}" for version in self.versions}
+        found = files.matches(self.spark, f"{self.path}/[0-9]*-*/part={part}")
+        folders = (folder for folder in found if "/".join(folder.split("/")[-2:]) in finished)
         return self.spark.read.schema(schema).parquet(*folders)
 
 
 class KeyedTable(VersionedFolder):
     """A table with one row per key, in which an upsert writes only the rows that change.
 
-    It is the last full version overlaid with the changes since. After ``compact_after`` upserts a new
-    full version is written; those before it are never read again and may be archived.
+    It is the last full version overlaid with the changes since. After ``compact_after`` upserts the changes
+    are merged into one version, and only once they are half as large as the table is all of it written anew.
+    Versions before the last full one are never read again and may be archived.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
@@ -68,8 +71,13 @@ class KeyedTable(VersionedFolder):
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, replacing those with the same keys. Keys must be unique and not null."""
         self.commit(rows, "changes" if self.exists() else "full")
-        if len(self._current_versions()) > self.compact_after:
+        full, *since = self._current_versions()
+        if len(since) < self.compact_after:
+            return
+        if 2 * sum(files.total_bytes(self.spark, version) for version in since) >= files.total_bytes(self.spark, full):
             self.commit(self.read(), "full")
+        else:
+            self.commit(self._latest([self.spark.read.parquet(version) for version in since]), "merged")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts don't affect the DataFrame."""
@@ -83,8 +91,9 @@ class KeyedTable(VersionedFolder):
         return changes.unionByName(table.join(changes, self.keys, "left_anti"))
 
     def _current_versions(self) -> list[str]:
-        last_full = max(place for place, version in enumerate(self.versions) if version.endswith("-full"))
-        return self.versions[last_full:]
+        """The last full version, and those after it that no merged one has taken in."""
+        last = {version.rpartition("-")[2]: place for place, version in enumerate(self.versions)}
+        return [self.versions[last["full"]], *self.versions[max(last["full"] + 1, last.get("merged", 0)) :]]
 
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:

@@ -21,6 +21,9 @@ KNOWN_SEXES = (MALE, FEMALE, BOTH)
 # The label of a subtotal over all ages or all ethnic groups.
 OVERALL = "overall"
 
+# What validation lists as the faults of a valid row.
+NO_FAULTS = "none"
+
 # The "state" under which the enrolment table reports its national totals.
 NATION = "Federation"
 

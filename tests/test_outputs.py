@@ -138,11 +138,11 @@ def test_an_unreadable_date_stops_a_strict_run(spark, undated_folder, tmp_path,
 def test_every_cube_row_is_either_valid_or_quarantined(spark, awkward_folder, tmp_path):
     faulty = dict(jobs.cube_row_validation(spark, awkward_folder, str(tmp_path)).groupBy("source").count().collect())
     for source, table in {"population": "population_cube", "births": "birth_cube", "deaths": "death_cube"}.items():
-        valid = spark.read.parquet(str(tmp_path / "valid" / table))
+        valid = spark.read.parquet(str(tmp_path / "checked" / table / "faults=none"))
         raw = spark.read.parquet(f"{awkward_folder}/{table}.parquet")
         assert valid.schema == raw.schema and valid.exceptAll(raw).isEmpty()
         assert valid.count() + faulty[source] == len(awkward_tables()[source])
-    assert jobs.cube_row_validation(spark, str(tmp_path / "valid")).isEmpty()
+    assert jobs.cube_row_validation(spark, str(tmp_path / "checked")).isEmpty()
 
 
 def test_files_that_cannot_be_used_are_set_aside(spark, awkward_folder, tmp_path):

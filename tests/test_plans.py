@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from panelkit import jobs
+from panelkit import Inputs, jobs
 from panelkit.layouts import PUBLISHED
 from panelkit.operators.delivered_files import assess_files, unpack_files
 from panelkit.operators.panels import grand_totals
@@ -33,6 +33,7 @@ def as_if_large(spark):
         ("cube_rebuild", 1, 2),
         ("approx_distinct_keys", 3, 1),
         ("rate_outliers", 3, 3),
+        ("file_records", 0, 0),
     ],
 )
 def test_each_input_is_scanned_once_and_stays_in_the_jvm(spark, awkward_folder, as_if_large, name, scans, shuffles):
@@ -41,6 +42,25 @@ def test_each_input_is_scanned_once_and_stays_in_the_jvm(spark, awkward_folder,
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["cube_row_validation", "revision_impact"])
+def test_a_job_with_several_results_reads_each_row_once(spark, awkward_folder, name):
+    births = spark.read.parquet(f"{awkward_folder}/birth_cube.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    getattr(jobs, name)(spark, Inputs(awkward_folder, births=births.mapInArrow(counting, births.schema))).collect()
+    assert read.value == births.count()
+
+
+def test_ranked_districts_are_not_joined_to_their_own_sums(spark, awkward_folder, as_if_large):
+    plan = physical_plan(jobs.district_student_allocation(spark, awkward_folder))
+    assert plan.count("Exchange") == 6 and "sum(floor" not in plan
+
+
 def test_states_are_cleaned_only_after_the_first_sum(spark, awkward_folder, as_if_large):
     plan = physical_plan(jobs.panel_version_diff(spark, awkward_folder))
     above, _, below = plan.rpartition("Exchange")

@@ -218,6 +218,17 @@ def test_a_keyed_table_is_compacted(spark, tmp_path):
     assert_same_rows(KeyedTable(spark, str(tmp_path), ["id"]).read(), [(key, min(key, 5)) for key in range(8)])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=3)
+    table.upsert(spark.range(50_000).withColumn("step", F.lit(0)))
+    for step in range(1, 7):
+        table.upsert(spark.range(step, step + 2, numPartitions=1).withColumn("step", F.lit(step)))
+    kinds = [version.rpartition("-")[2] for version in table.versions]
+    assert (kinds.count("full"), kinds.count("merged")) == (1, 2)
+    assert_same_rows(table.read().where("step > 0"), [(key, min(key, 6)) for key in range(1, 8)])
+    assert table.read().count() == 50_000
+
+
 @pytest.mark.parametrize(
     "job, streams",
     [
