@@ -81,7 +81,8 @@ def build_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
         lines: F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)),
     }
     split = with_fields(docs, record(**pieces))
-    split = with_fields(split, record(**{phrases: _sorted_phrases(F.col(words))}))
+    split = with_fields(split, record(**{phrases: _hashed_phrases(F.col(words))}))
+    split = with_fields(split, record(**{phrases: _suspect_phrases(F.col(phrases), F.col(words))}))
 
     def characters(pattern: str) -> Column:
         return F.length(body) - F.length(F.regexp_replace(body, pattern, ""))
@@ -149,14 +150,26 @@ def ablate(ledger: DataFrame, policies: Sequence[Policy] = (BASE, PROSE)) -> Dat
     )
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every three-word phrase with its place, equal phrases side by side. The hash only makes comparing cheap."""
+def _hashed_phrases(words: Column) -> Column:
+    """For every three-word phrase a long of its hash and its place, sorted. Longs sort many times faster than text."""
 
-    def phrase(place: Column) -> Column:
-        wording = F.concat_ws(" ", *(F.get(words, place + step) for step in range(3)))
-        return record(hash=F.hash(wording), wording=wording, place=place)
+    def hashed(word: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2)), 32) + place
 
-    return F.when(F.size(words) > 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), phrase)))
+    return F.sort_array(F.slice(F.transform(words, hashed), 1, F.greatest(F.size(words) - 2, F.lit(0))))
+
+
+def _suspect_phrases(hashed: Column, words: Column) -> Column:
+    """The ``wording`` and ``place`` of the phrases that share their hash with another, equal ones side by side."""
+
+    def shares_hash(phrase: Column, rank: Column) -> Column:
+        return F.shiftright(phrase, 32).isin(*(F.shiftright(F.get(hashed, rank + step), 32) for step in (-1, 1)))
+
+    def spelled_out(phrase: Column) -> Column:
+        place = phrase.bitwiseAND(2**32 - 1).cast("int")
+        return record(wording=F.concat_ws(" ", *(F.get(words, place + step) for step in range(3))), place=place)
+
+    return F.sort_array(F.transform(F.filter(hashed, shares_hash), spelled_out))
 
 
 def _words_in_repeats(phrases: Column) -> Column:
@@ -171,4 +184,4 @@ def _words_in_repeats(phrases: Column) -> Column:
     pairs = F.filter(F.sequence(F.lit(1), F.size(phrases) - 1), equals_previous)
     starts = F.array_distinct(F.flatten(F.transform(pairs, places_of_pair)))
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-    return F.when(phrases.isNull(), 0).otherwise(F.size(F.array_distinct(covered)))
+    return F.when(F.size(phrases) > 1, F.size(F.array_distinct(covered))).otherwise(0)
