@@ -6,7 +6,7 @@ searches just those, and the alternatives are stored as small edits of the best
 """
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from operator import itemgetter
 
 import numpy as np
@@ -39,24 +39,28 @@ _SHORT_STRETCH = 48
 _IDS = pa.list_(pa.int32())
 _EDITS = pa.list_(pa.struct([("at", pa.int32()), ("removed", pa.int32()), ("ids", _IDS)]))
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", _EDITS)]))
-_ENCODING = pa.struct(
-    [
-        ("n_tokens", pa.int64()),
-        ("token_ids", _IDS),
-        ("score", pa.float64()),
-        ("alternatives", _ALTERNATIVES),
-        ("round_trip", pa.bool_()),
-    ]
-)
-
-
-def encode_pieces(docs: DataFrame, model_file: str, *, n_best: int = 4, text: str = "text") -> DataFrame:
+_FIELDS = [
+    pa.field("n_tokens", pa.int64()),
+    pa.field("token_ids", _IDS),
+    pa.field("score", pa.float64()),
+    pa.field("alternatives", _ALTERNATIVES),
+    pa.field("round_trip", pa.bool_()),
+    pa.field("library_ids", _IDS),
+]
+
+
+def encode_pieces(
+    docs: DataFrame, model_file: str, *, n_best: int = 4, with_library_ids: bool = False, text: str = "text"
+) -> DataFrame:
     """Append the best segmentation (``n_tokens``, ``token_ids``, ``score``) and the next best as ``alternatives``.
 
     Each of the up to ``n_best`` - 1 alternatives has its ``score`` and the ``edits`` that :func:`alternative_ids`
-    applies. ``round_trip`` says that decoding ``token_ids`` gave the text back. Scores are log-probabilities. A BPE
-    model stores only ranks, which are read as probabilities by Zipf's law; its best path is therefore the likeliest
-    segmentation, and not always the one that its merges give. Ties prefer longer pieces at the end of a word.
+    applies. ``round_trip`` says that decoding ``token_ids`` gave the text back. Scores are log-probabilities, and
+    ties prefer longer pieces at the end of a word.
+
+    A BPE model stores only ranks, which are read as probabilities by Zipf's law. Its likeliest segmentation is not
+    always the one that its greedy merges give, so ``with_library_ids`` also appends ``library_ids``: exactly what
+    the SentencePiece library encodes the text to.
 
     A null text is empty: no ids, score 0, no alternatives. Each row is encoded whole and by itself, so repeated
     rows stay and an empty table gives no rows. Columns with the names of the new ones are replaced.
@@ -64,7 +68,8 @@ def encode_pieces(docs: DataFrame, model_file: str, *, n_best: int = 4, text: st
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     codec = PieceCodec(read_processor(model_file))
-    encode = text_function(lambda texts: codec.encode(texts, n_best), _ENCODING, 2 * SLICE_BYTES)
+    result = pa.struct(_FIELDS if with_library_ids else _FIELDS[:-1])
+    encode = text_function(lambda texts: codec.encode(texts, n_best, with_library_ids), result, 2 * SLICE_BYTES)
     return with_fields(docs, encode(text_or_empty(text)))
 
 
@@ -124,8 +129,10 @@ class PieceCodec:
         spellings[self._unknown] = processor.decode([self._unknown]).encode()
         self._spellings = pa.array([spellings.get(number, b"") for number in numbers], pa.large_binary())
         self._prefix = " " if processor.normalize("a").startswith(_SPACE_MARK) else ""
+        self._processor = processor
+        self._fence = min(set("\t\n\uffff").difference(*pieces))
 
-    def encode(self, texts: pa.Array, n_best: int) -> pa.Array:
+    def encode(self, texts: pa.Array, n_best: int, with_library_ids: bool = False) -> pa.Array:
         """The columns that :func:`encode_pieces` appends, as an array of structs."""
         prefixed = pa.array([self._prefix + text if text else "" for text in texts.to_pylist()], pa.large_string())
         data, text_starts = utf8_buffers(prefixed)
@@ -133,10 +140,8 @@ class PieceCodec:
         stretches, kinds, best = self._score_distinct(binary_array(data, starts))
 
         first_stretch = np.searchsorted(starts, text_starts)
-        counts = best.counts[kinds]
-        first_id = offsets_of(counts)
-        flat = best.ids[ranges(offsets_of(best.counts)[kinds], counts)]
-        ids = pa.ListArray.from_arrays(first_id[first_stretch].astype(np.int32), flat, _IDS)
+        first_id = offsets_of(best.counts[kinds])
+        ids = _ids_by_text(best.ids, best.counts, kinds, first_stretch)
         scores = np.diff(offsets_of(best.scores[kinds])[first_stretch])
 
         paths_of = lru_cache(maxsize=None)(lambda kind: self.lattice.n_best(stretches[kind].as_py().decode(), n_best))
@@ -151,7 +156,9 @@ class PieceCodec:
             pa.array(alternatives, _ALTERNATIVES),
             pc.equal(self.decode(ids), texts.cast(pa.large_binary())),
         ]
-        return pa.StructArray.from_arrays(columns, fields=list(_ENCODING))
+        if with_library_ids:
+            columns.append(self._library_ids(texts, stretches, kinds, first_stretch))
+        return pa.StructArray.from_arrays(columns, fields=_FIELDS[: len(columns)])
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells, without the space that encoding puts in front."""
@@ -162,6 +169,23 @@ class PieceCodec:
         unprefixed = pc.binary_replace_slice(spelled, 0, len(self._prefix), "")
         return pc.if_else(pc.starts_with(spelled, self._prefix), unprefixed, spelled)
 
+    def _library_ids(
+        self, texts: pa.Array, stretches: pa.Array, kinds: np.ndarray, first_stretch: np.ndarray
+    ) -> pa.Array:
+        """No merge crosses a stretch either. Each is encoded behind a character that is in no piece.
+
+        The library reads a space mark inside a text as a space, which moves the stretches: it gets such texts whole.
+        """
+        encode = partial(self._processor.encode, num_threads=1)
+        skipped = len(encode(self._fence))
+        paths = pa.array(encode([self._fence + each for each in stretches.cast(pa.large_string()).to_pylist()]), _IDS)
+        paths = pc.list_slice(paths, skipped)
+        ids = _ids_by_text(paths.flatten().to_numpy(), pc.list_value_length(paths).to_numpy(), kinds, first_stretch)
+        marked = pc.indices_nonzero(pc.match_substring(texts, _SPACE_MARK))
+        rows = np.arange(len(texts))
+        rows[marked.to_numpy()] = len(texts) + np.arange(len(marked))
+        return pa.concat_arrays([ids, pa.array(encode(texts.take(marked).to_pylist()), _IDS)]).take(rows)
+
     def _score_distinct(self, stretches: pa.Array) -> tuple[pa.Array, np.ndarray, BestPaths]:
         """The distinct stretches, which of them each given one is, and their best paths."""
         coded = stretches.dictionary_encode()
@@ -180,6 +204,12 @@ class PieceCodec:
         return distinct, kinds, BestPaths(*map(np.concatenate, zip(*found)))
 
 
+def _ids_by_text(ids: np.ndarray, counts: np.ndarray, kinds: np.ndarray, first_stretch: np.ndarray) -> pa.Array:
+    """Each text's list of ids, given the ``ids`` of the distinct stretches in a row and their ``counts``."""
+    flat = ids[ranges(offsets_of(counts)[kinds], counts[kinds])]
+    return pa.ListArray.from_arrays(offsets_of(counts[kinds])[first_stretch].astype(np.int32), flat, _IDS)
+
+
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     """A unigram model's scores as they are. A BPE model's are whole numbers that only rank the pieces."""
     if (scores != np.rint(scores)).any():

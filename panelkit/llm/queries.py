@@ -85,9 +85,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, folder: str, model_file: str = PIECE_MODEL) -> DataFrame:
-    """The four best segmentations of every document, and whether the best decodes to its text."""
+    """The four best segmentations of every document, whether the best decodes to its text, and the library's own."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return encode_pieces(docs, model_file, n_best=4).drop("text")
+    return encode_pieces(docs, model_file, n_best=4, with_library_ids=True).drop("text")
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:

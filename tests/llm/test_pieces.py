@@ -90,7 +90,8 @@ def test_long_unbroken_stretches_score_as_in_the_library():
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=8).map("".join))
 def test_searching_a_few_stretches_equals_searching_the_whole_lattice(codec, library, text):
-    (row,) = codec.encode(pa.array([text]), 4).to_pylist()
+    (row,) = codec.encode(pa.array([text]), 4, with_library_ids=True).to_pylist()
+    assert row["library_ids"] == library.encode(text)
     scores, paths = zip(*segmentations(row))
     whole = codec.lattice.n_best(f" {text}" if text else "", 4)
     assert scores == pytest.approx([path.score / 1e6 for path in whole]) and paths[0] == list(whole[0].ids)
@@ -104,8 +105,9 @@ def test_the_sample_corpus_decodes_in_the_library(spark, corpus_folder, sample_t
         paths = [ids for _, ids in segmentations(row)]
         assert set(library.decode(paths, num_threads=1)) == {sample_texts[row["doc_id"]]}
         assert row["round_trip"] and row["n_tokens"] == len(paths[0])
+        assert row["library_ids"] == library.encode(sample_texts[row["doc_id"]])
         assert row["last"] == (paths[3] if len(paths) == 4 else None)
-    merged = sum(map(len, library.encode(list(sample_texts.values()))))
+    merged = sum(len(row["library_ids"]) for row in rows)
     assert sum(row["n_tokens"] for row in rows) == pytest.approx(merged, rel=0.05)
 
 
