@@ -20,7 +20,7 @@ RULE_SCHEMA = "host string, path string, verdict string"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
-# The key ranges are placed by a sample of this many URLs for each. It affects their balance, never a verdict.
+# The key ranges are placed by a sample of about this many URLs for each. It affects balance, never a verdict.
 _SAMPLES_PER_RANGE = 20
 
 
@@ -57,7 +57,7 @@ def judge_urls(
     """
     host = F.regexp_replace(url_host(url), r"(?s)^.*@|\.*(:\d*)?\z", "") if bare_hosts else url_host(url)
     requests = pages.select(F.struct("*").alias("page"), host.alias("host"), url_path(url).alias("path")).withColumn(
-        "key", F.concat(_host_key("host"), F.lit("#"), F.hex(F.xxhash64(F.col("page")[page_id], "path") % 0x10000))
+        "key", F.concat(_host_key("host"), F.lit("#"), F.hex(F.xxhash64(F.col("page")[page_id], "path")))
     )
     splitters = _splitters(requests.select("key"), shuffle_partitions(pages))
 
@@ -107,9 +107,10 @@ def _intervals(rules: DataFrame) -> DataFrame:
 
 def _splitters(keys: DataFrame, ranges: int) -> list[str]:
     """Fewer than ``ranges`` keys that cut the URLs into about equal parts."""
-    sample = keys.orderBy(F.xxhash64("key")).limit(ranges * _SAMPLES_PER_RANGE).collect()
-    ordered = sorted(row.key for row in sample)
-    return list(dict.fromkeys(ordered[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
+    one_in = keys.count() // (ranges * _SAMPLES_PER_RANGE) + 1
+    sample = sorted(row.key for row in keys.where(F.xxhash64("key") % one_in == 0).distinct().collect())
+    step = len(sample) // ranges + 1
+    return sample[step::step]
 
 
 class _HostRules:
