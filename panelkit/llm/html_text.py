@@ -20,8 +20,11 @@ from panelkit.llm.frames import text_or_empty
 from panelkit.llm.urls import url_host
 from panelkit.operators.hot_keys import spread
 
-# A host is split over tasks from one part in this many of all pages, so at most this many hosts are broadcast.
-_MAX_SPLIT_HOSTS = 100_000
+# A host is split over tasks from one part in this many of all pages, so at most this many hashes are broadcast.
+_MAX_SPLIT_HOSTS = 1_000_000
+
+# What stands for the hash of its host on a page that has none.
+_NO_HOST = 0
 
 # A cohort is closed early once it has this much HTML.
 _COHORT_CHARS = 4 << 20
@@ -55,7 +58,7 @@ def extract_main_text(
     ignored, and an empty table gives no rows.
     """
     keyed = pages.select(
-        url_host(url).alias("host"),
+        F.when(url_host(url) != "", F.xxhash64(url_host(url))).otherwise(_NO_HOST).alias("host"),
         F.col(page_id).alias("page_id"),
         F.col(url).alias("url"),
         text_or_empty(html).alias("html"),
@@ -76,7 +79,7 @@ def extract_main_text(
 
 def _extract(rows: Iterable[tuple], cohort_pages: int) -> Iterator[tuple]:
     for (host, _), of_host in groupby(rows, itemgetter(0, 1)):
-        for cohort in _cohorts(of_host, cohort_pages) if host else ([row] for row in of_host):
+        for cohort in _cohorts(of_host, cohort_pages) if host != _NO_HOST else ([row] for row in of_host):
             trees = [parse_page(html) for *_, html in cohort]
             wrapper = Wrapper(trees)
             yield from ((page_id, url, wrapper.main_text(tree)) for (_, _, page_id, url, _), tree in zip(cohort, trees))
