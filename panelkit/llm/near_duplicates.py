@@ -38,6 +38,9 @@ _DOCUMENT_WEIGHT = 250
 # About this many documents of a family visit all its blocks first, to tie their components together.
 _SCOUTS = 32
 
+# A task takes at most about this many times as many visitors as its block has residents.
+_SHIFT = 4
+
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
 _LINKS = pa.schema([("node", pa.int64()), ("component", pa.int64())])
 
@@ -168,19 +171,36 @@ def _components(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         return components
 
     split = seats.where("blocks > 1").join(components, "node", "left")
-    split = materialize(split.withColumn("component", F.coalesce("component", "node")))
-    counts = split.groupBy("family", "members", F.col("component").alias("majority")).count()
-    majorities = materialize(counts.where("2 * count > members").select("family", "majority"))
-    strays = split.join(majorities, "family", "left").where("NOT component <=> majority")
+    residents, visitors = _second_meetings(materialize(split.withColumn("component", F.coalesce("component", "node"))))
+    return connected_components(components.union(links(residents, visitors, among_residents=False)))
+
+
+def _second_meetings(seats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Residents and visitors such that any two members of a family meet unless both are in its majority component.
+
+    A block with many visitors is repeated under several numbers, and each copy receives one shift of them.
+    """
+    counts = seats.groupBy("family", "members", F.col("component").alias("majority")).count()
+    majorities = materialize(counts.where("2 * count > members").drop("members"))
+    travelling = 1 - F.coalesce("count", F.lit(0)) / F.col("members")
+    seats = seats.join(majorities, "family", "left").withColumn("shifts", F.ceil(travelling * F.col("blocks") / _SHIFT))
+    seats = seats.where("shifts > 0")
+
+    def in_shift(rows: DataFrame, shift: Column) -> DataFrame:
+        return rows.withColumn("shift", shift).withColumn("block", F.col("block") * F.col("shifts") + F.col("shift"))
+
     # Without a majority everybody travels, and it is enough that one of two documents visits the other.
     reach = F.when(F.col("majority").isNull(), F.col("block")).otherwise(F.col("blocks"))
-    return connected_components(components.union(links(split, _visits(strays, reach), among_residents=False)))
+    return (
+        in_shift(seats, F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))),
+        in_shift(_visits(seats.where("NOT component <=> majority"), reach), F.pmod(F.hash("node"), "shifts")),
+    )
 
 
 def _visits(travellers: DataFrame, reach: Column) -> DataFrame:
     """A row for each traveller and each ``block`` below ``reach`` other than its home."""
     others = F.filter(F.sequence(F.lit(0), reach), lambda block: (block < reach) & (block != F.col("block")))
-    return travellers.withColumn("block", F.explode(others))
+    return spread(travellers.where("blocks > 1"), "node").withColumn("block", F.explode(others))
 
 
 def _compare_blocks(
