@@ -112,7 +112,9 @@ def _element(tag: str, written: str) -> Node:
     if not written or tag == "a" and written.count("=") == 1:
         return Node(tag, tag, tag in _FURNITURE_TAGS)
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(written.lower())}
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    classes = attributes.get("class", "")
+    # A heading's id is usually made from its wording, and its class may well call it a header.
+    names = classes.replace("header", "title") if tag in HEADINGS else f"{classes} {attributes.get('id', '')}"
     worded = [words for name in _TITLE_BLOCK.sub("title", names).split() if (words := re.findall("[a-z]+", name))]
     is_furniture = (
         tag in _FURNITURE_TAGS

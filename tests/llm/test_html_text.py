@@ -49,6 +49,7 @@ def opaque_page(number):
         ("<div class='cookie-bar'>ok?</div><div hidden>h</div><div class='post has-comments'><p>a</div>", "a"),
         ("<form><div role=navigation>m</div><h1>title</h1><p>inside a form</form>", "title\n\ninside a form"),
         ("<section><h1>t</h1><p>most<p>of it</section><section><p>b</section>", "t\n\nmost\n\nof it\n\nb"),
+        ("<h2 id=related-work class=section-header>t</h2><p>a<h2 class=ad>buy</h2>", "t\n\na"),
         ("<nav>only a menu</nav>", ""),
         ("<p>kept<script>never closed", "kept"),
         ("<p>kept<a href='never closed", "kept"),
