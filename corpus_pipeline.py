@@ -5,9 +5,12 @@ return the columns that they were given. A null or empty text has too few words
 repeated row at the second, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit import build_session
 from panelkit.llm.decontamination import drop_contaminated
 from panelkit.llm.frames import stored
 from panelkit.llm.near_duplicates import drop_near_duplicates
@@ -39,8 +42,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its best segmentations."""
-    return encode_pieces(docs, PIECE_MODEL).drop("text")
+    """Replace each text by its best segmentations and the tokenizer library's own."""
+    return encode_pieces(docs, PIECE_MODEL, with_library_ids=True).drop("text")
 
 
 STAGES = [
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
