@@ -20,8 +20,8 @@ from panelkit.llm.cgk import Tolerance
 from panelkit.llm.frames import record, stored, text_or_empty, unused_name, with_fields
 from panelkit.operators.reshape import union_all
 
-# The characters of benchmark text in one block, whose index takes about 80 MB.
-BLOCK_CHARS = 2_000_000
+# The characters of benchmark text in one block, whose index takes about 45 MB.
+BLOCK_CHARS = 8_000_000
 
 # Blocks are put together from this many times as many hash buckets of items.
 _BUCKETS_PER_BLOCK = 64
