@@ -13,15 +13,18 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import map_rows
-from panelkit.llm.frames import text_or_empty
+from panelkit.llm.frames import id_list, text_or_empty
 
 # Strings that common tokenizers and chat templates treat as control tokens.
 CONTROL_STRINGS = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|endoftext|>")
 
+# A task formats the turns of at most this many consecutive numbers of one conversation.
+SECTION_TURNS = 4096
+
 # An escaped character is its code point in hexadecimal, as in \u{3c}.
 _ESCAPE = re.compile(r"\\u\{(10[0-9a-f]{4}|[0-9a-f]{1,5})\}")
 
@@ -114,49 +117,69 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: where the texts of ``trained_roles`` lie in
-    ``formatted``, in code points with the end exclusive. A conversation is one part, numbered 0, unless it is
-    longer than ``part_chars``; then it goes on in further parts of whole turns. Turns are escaped and proven
-    before the shuffle and only joined after it, as a stream, so no task holds a long conversation.
+    Returns ``conv_id``, ``section``, ``part``, ``formatted`` and ``loss_spans``: where the texts of ``trained_roles``
+    lie in ``formatted``, in code points with the end exclusive. An ordinary conversation is one row. An endless one
+    is spread over tasks in sections of :data:`SECTION_TURNS` turn numbers, and a section of more than ``part_chars``
+    goes on in further parts of whole turns. Turns are escaped and proven before the shuffle, and only joined after.
 
-    A null role or text is empty. Turns are ordered by ``turn`` with nulls last, then by role and text, and
-    repeated rows are repeated turns. Rows without ``conv_id`` are one conversation. No rows give no rows.
+    A null role or text is empty. Turns are ordered by ``turn``, then by role and text, and those without a number
+    are a last section, also without one. Repeated rows are repeated turns. Rows without ``conv_id`` are one
+    conversation. No rows give no rows.
     """
 
     def render(roles: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.array(map(template.render, roles.to_pylist(), texts.to_pylist()), pa.string())
 
     def parts(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, conversation in groupby(rows, itemgetter(0)):
-            for part, fragments in enumerate(_bundles(map(itemgetter(1), conversation), part_chars)):
+        for (conv_id, section), of_section in groupby(rows, itemgetter(0, 1)):
+            for part, fragments in enumerate(_bundles(map(itemgetter(2), of_section), part_chars)):
                 formatted = "".join(fragments)
                 parsed = template.parse(formatted)
                 if parsed is None or len(parsed) != len(fragments):
                     raise ValueError(f"the turns of conversation {conv_id} don't parse back once they are joined")
                 spans = [(turn.start, turn.end) for turn in parsed if turn.role in trained_roles]
-                yield conv_id, part, formatted, spans
+                yield conv_id, section, part, formatted, spans
 
     fragment = F.arrow_udf(render, "string")(text_or_empty("role"), text_or_empty("text"))
+    content = F.left("fragment", F.length("fragment") - len(template.closing))
+    keys = ["conv_id", "section"]
     ordered = (
-        turns.select("conv_id", "turn", fragment.alias("fragment"))
-        .repartition("conv_id")
-        .sortWithinPartitions(
-            "conv_id", F.asc_nulls_last("turn"), F.left("fragment", F.length("fragment") - len(template.closing))
-        )
+        turns.select("conv_id", _section().alias("section"), "turn", fragment.alias("fragment"))
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "turn", content)
         .drop("turn")
     )
-    return map_rows(
-        ordered, parts, ["conv_id"], "part int, formatted string, loss_spans array<struct<start: int, end: int>>"
-    )
+    return map_rows(ordered, parts, keys, "part int, formatted string, loss_spans array<struct<start: int, end: int>>")
 
 
-def audit_chats(formatted: DataFrame, template: ChatTemplate = CHATML, *, in_order: bool = False) -> DataFrame:
+def audit_chats(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """Read the output of :func:`format_chats` back into one row of counts and SHA-256 digests per conversation.
 
     ``turns_sha256`` covers role, line feed, text, line feed for each of the ``n_turns``. ``loss_sha256`` covers
-    the ``loss_chars`` under the loss mask, unescaped. ``formatted_chars`` is the length of all parts. Pass
-    ``in_order`` only for a DataFrame that comes straight from :func:`format_chats`; it spares a shuffle.
+    the ``loss_chars`` under the loss mask, unescaped. ``formatted_chars`` is the length of all parts. A digest
+    can't be computed in pieces, so the parts of a conversation stream through one task, one at a time.
     """
+    dealt = formatted.repartition("conv_id")
+    return _read_back(dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part"), template)
+
+
+def format_and_audit(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """:func:`audit_chats` of :func:`format_chats`. Only conversations of several sections are shuffled twice."""
+    sectioned = turns.where(~_section().eqNullSafe(0)).select(F.col("conv_id").alias("sectioned")).distinct()
+    sectioned, n_sectioned = id_list(sectioned)
+    turns, is_sectioned = turns.select("conv_id", "turn", "role", "text"), F.expr("conv_id <=> sectioned")
+    whole = _read_back(format_chats(turns.join(sectioned, is_sectioned, "left_anti"), template), template)
+    if not n_sectioned:
+        return whole
+    return whole.union(audit_chats(format_chats(turns.join(sectioned, is_sectioned, "left_semi"), template), template))
+
+
+def _section() -> Column:
+    return F.floor(F.col("turn") / SECTION_TURNS)
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The audit of formatted rows that have each conversation's parts side by side and in order."""
 
     def digests(rows: Iterable[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter(0)):
@@ -174,8 +197,6 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = CHATML, *, in_ord
                 formatted_chars += len(text)
             yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
 
-    if not in_order:
-        formatted = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return map_rows(
         formatted.select("conv_id", "formatted", "loss_spans"),
         digests,

@@ -6,7 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelkit.llm.chat import CHATML, CONTROL_STRINGS, ChatTemplate, audit_chats, format_chats, unescape
+from panelkit.llm.chat import (
+    CHATML,
+    CONTROL_STRINGS,
+    ChatTemplate,
+    audit_chats,
+    format_and_audit,
+    format_chats,
+    unescape,
+)
 from tests.llm.support import ODD_TEXTS, with_clashing
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -47,22 +55,24 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a b"), (1, 0, "user", "a")]
     rows += [(1, 0, None, None), (None, 0, "assistant", "x"), (None, 0, "assistant", "x")]
     rows += [(2, place, "assistant", text) for place, text in enumerate(ODD_TEXTS)]
-    turns = with_clashing(spark.createDataFrame(rows, SCHEMA), "fragment", "part", "formatted")
-    assert {row.conv_id: tuple(row)[1:5] for row in audit_chats(format_chats(turns), in_order=True).collect()} == {
+    turns = with_clashing(spark.createDataFrame(rows, SCHEMA), "fragment", "section", "sectioned")
+    assert {row.conv_id: tuple(row)[1:5] for row in format_and_audit(turns).collect()} == {
         1: expected_audit([("", ""), ("user", "a"), ("user", "a b"), ("user", "b"), ("user", "last")]),
         None: expected_audit([("assistant", "x")] * 2),
         2: expected_audit([("assistant", text or "") for text in ODD_TEXTS]),
     }
-    assert audit_chats(format_chats(turns.limit(0))).collect() == []
+    assert format_and_audit(turns.limit(0)).collect() == []
 
 
 def test_a_long_conversation_goes_on_in_parts(spark):
     turns = [(("user", "assistant")[place % 2], f"turn {place}") for place in range(12_000)] + [("user", "y" * 300_000)]
     table = spark.createDataFrame([(7, place, *turn) for place, turn in enumerate(turns)], SCHEMA)
     parts = format_chats(table, part_chars=10_000)
-    lengths = [len(row.formatted) for row in parts.orderBy("part").collect()]
+    lengths = [len(row.formatted) for row in parts.orderBy("section", "part").collect()]
     assert len(lengths) > 40 and max(lengths[:-1]) <= 10_000
-    assert tuple(audit_chats(parts.repartition(5)).first()) == (7, *expected_audit(turns), sum(lengths))
+    assert parts.select("section").distinct().count() == 3
+    expected = [(7, *expected_audit(turns), sum(lengths))]
+    assert audit_chats(parts.repartition(5)).collect() == format_and_audit(table).collect() == expected
 
 
 def test_a_template_that_escapes_could_imitate_is_refused():
