@@ -73,7 +73,8 @@ class Header:
 
     def number(self, place: int) -> Column:
         """The column at ``place`` as a finite double; junk is null."""
-        if self.is_a(place, NumericType):
+        # Widened directly, the float 0.1 would become 0.10000000149.
+        if self.is_a(place, NumericType) and self.fields[place].dataType.typeName() != "float":
             return finite(self.column(place).cast("double"))
         return to_number(self.text(place))
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from panelkit import jobs
+from panelkit import Inputs, jobs
 from panelkit.functions.exact import TOO_LARGE
 from tests.made_up_tables import write_tables
 from tests.support import settings
@@ -59,6 +59,11 @@ def test_pupils_never_pass_through_a_double(spark, folder):
     assert (row.states_sum, row.difference) == (2**53 + 1, -1)
 
 
+def test_a_float_stands_for_the_decimal_it_prints_as(spark):
+    cube = spark.createDataFrame([("Alta", DAY, "m", 0.1)] * 3, "state string, date string, sex string, pop float")
+    assert jobs.sex_weights(spark, Inputs(population=cube)).first().male_population == 0.3
+
+
 def test_junk_outside_the_grid_adds_nothing(spark, folder):
     assert males(jobs.clean_population(spark, folder, years=ONLY_2000), "population") == 4e-7
     assert males(jobs.student_panel(spark, folder), "population") == 4e-7
