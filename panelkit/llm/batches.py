@@ -5,13 +5,24 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless its batch size has been chosen.
+
+    By default a batch of documents has tens of megabytes, held outside the heap and again in the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
 
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into index ranges whose ``sizes`` add up to at most ``limit``; a larger item stands alone."""
@@ -28,14 +39,13 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_function(
-    compute: Callable[[pa.Array], pa.Array], result: pa.DataType, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
-    """A column function that applies ``compute`` to arrays of whole texts, about ``slice_bytes`` at a time."""
+def text_function(compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Callable[[Column], Column]:
+    """A column function that applies ``compute`` to arrays of whole texts, about :data:`SLICE_BYTES` at a time."""
+    use_small_batches(SparkSession.active())
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for start, stop in spans_of_size(byte_lengths(texts), slice_bytes):
+            for start, stop in spans_of_size(byte_lengths(texts), SLICE_BYTES):
                 yield compute(texts[start:stop])
 
     return F.arrow_udf(over_texts, from_arrow_type(result))
@@ -45,6 +55,7 @@ def map_rows(
     df: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], kept: Sequence[str], added: str
 ) -> DataFrame:
     """Stream each partition through ``transform``, which yields the ``kept`` columns and then the ``added`` (DDL)."""
+    use_small_batches(df.sparkSession)
     schema = StructType([*(df.schema[name] for name in kept), *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
     return df.mapInArrow(lambda batches: batches_of(transform(rows_of(batches)), arrow_schema), schema)

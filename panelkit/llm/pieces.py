@@ -69,7 +69,7 @@ def encode_pieces(
         raise ValueError("n_best must be at least 1")
     codec = PieceCodec(read_processor(model_file))
     result = pa.struct(_FIELDS if with_library_ids else _FIELDS[:-1])
-    encode = text_function(lambda texts: codec.encode(texts, n_best, with_library_ids), result, 2 * SLICE_BYTES)
+    encode = text_function(lambda texts: codec.encode(texts, n_best, with_library_ids), result)
     return with_fields(docs, encode(text_or_empty(text)))
 
 
