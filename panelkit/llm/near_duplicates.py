@@ -181,7 +181,7 @@ def _second_meetings(seats: DataFrame) -> tuple[DataFrame, DataFrame]:
     A block with many visitors is repeated under several numbers, and each copy receives one shift of them.
     """
     counts = seats.groupBy("family", "members", F.col("component").alias("majority")).count()
-    majorities = materialize(counts.where("2 * count > members").drop("members"))
+    majorities, _ = id_list(counts.where("2 * count > members").drop("members"))
     travelling = 1 - F.coalesce("count", F.lit(0)) / F.col("members")
     seats = seats.join(majorities, "family", "left").withColumn("shifts", F.ceil(travelling * F.col("blocks") / _SHIFT))
     seats = seats.where("shifts > 0")
