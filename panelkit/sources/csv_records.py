@@ -18,11 +18,14 @@ from panelkit.errors import InputError
 from panelkit.functions.csv_text import LATIN_1, UTF_8
 from panelkit.workspace import materialize_counting
 
-# The most splits whose survey is broadcast, at about 60 bytes each. A million splits of 128 MB are 128 TB.
+# The most splits whose survey is broadcast, at about 100 bytes each. A million splits of 128 MB are 128 TB.
 MAX_BROADCAST_SPLITS = 1_000_000
 
 _CHECKSUM_RANGE = 2**32
 
+# Unless this is set, Spark cuts files by the number of executors that it has at the moment.
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 class Survey(NamedTuple):
     """What one scan has found out about the files at ``path``. ``splits`` has a row for each split with lines."""
@@ -49,7 +52,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def survey_files(spark: SparkSession, path: str) -> Survey:
-    """Find each file's encoding and header line, and where its splits cut records. Stops at an unclosed quote."""
+    """Find each file's encoding and header line, and where its splits cut records. Stops at an unclosed quote.
+
+    Later scans must cut the files in the same places, so the session's least number of splits is fixed from now on.
+    """
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     line_id, toggles = F.col("line_id"), F.col("toggles")
     is_filled = ~F.col("line").isin("", "\r")
     # The least of these holds the first line's checksum. A number, unlike the line itself, aggregates without a sort.
@@ -59,6 +67,8 @@ def survey_files(spark: SparkSession, path: str) -> Survey:
         .groupBy("file", "offset", "length")
         .agg(
             F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"),
+            F.min(line_id).alias("first_id"),
+            F.max(line_id).alias("last_id"),
             F.count_if(toggles).alias("toggles"),
             F.min(F.when(toggles, line_id)).alias("first_toggle"),
             F.max(F.when(toggles, line_id)).alias("last_toggle"),
@@ -97,7 +107,9 @@ def survey_files(spark: SparkSession, path: str) -> Survey:
 def read_records(spark: SparkSession, survey: Survey) -> DataFrame:
     """Each decoded ``record`` that isn't empty, with its ``file`` and whether it ``is_header`` there."""
     split = F.xxhash64("file", "offset", "length").alias("split")
-    facts = survey.splits.select(split, "encoding", "header_id", "head_end", "tail_start", "head_record", "tail_record")
+    facts = survey.splits.select(
+        split, "encoding", "first_id", "last_id", "header_id", "head_end", "tail_start", "head_record", "tail_record"
+    )
     lines = read_lines(spark, survey.path).select("*", split)
     if survey.n_splits <= MAX_BROADCAST_SPLITS:
         lines = lines.join(F.broadcast(facts), "split", "left")
@@ -105,11 +117,9 @@ def read_records(spark: SparkSession, survey: Survey) -> DataFrame:
         lines = lines.join(facts.hint("merge"), "split", "left").repartition("split").sortWithinPartitions("line_id")
 
     line, line_id = F.col("line"), F.col("line_id")
-    decoded = (
-        F.when(F.col("encoding") == UTF_8, line)
-        .when(F.col("encoding") == LATIN_1, F.decode(line.cast("binary"), LATIN_1))
-        .otherwise(F.raise_error(F.concat(F.lit("the splits changed between two scans of "), "file")))
-    )
+    decoded = F.when(F.col("encoding") == UTF_8, line).otherwise(F.decode(line.cast("binary"), LATIN_1))
+    changed = F.raise_error(F.concat(F.lit("the files or their splits changed between two scans, at "), "file"))
+    decoded = F.when(line_id.between(F.col("first_id"), F.col("last_id")), decoded).otherwise(changed)
     crossing = F.when(line_id <= F.col("head_end"), F.col("head_record"))
     crossing = crossing.when(line_id >= F.col("tail_start"), F.col("tail_record"))
     lines = lines.withColumns({"line": decoded, "is_header": line_id.eqNullSafe(F.col("header_id"))})

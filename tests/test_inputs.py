@@ -79,6 +79,12 @@ def test_a_broken_file_stops_the_job_and_is_named(table, records, complaint):
         table(f"a,b\n{records}").select("a").count()
 
 
+def test_splits_that_change_between_two_scans_stop_the_job(spark, table):
+    found = table("a,b\n" + "1,2\n" * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7k"}), pytest.raises(Exception, match="splits changed"):
+        found.collect()
+
+
 def test_a_header_of_many_lines_and_a_record_that_equals_it(table):
     name = "line\n" * 1500
     found = table(f'"{name}",b\n' * 2)
