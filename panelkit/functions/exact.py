@@ -9,6 +9,7 @@ A sum beyond :data:`LARGEST` is only marked. A job that goes on to use it stops
 """
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -26,21 +27,21 @@ _BILLION = 1_000_000_000
 
 
 class Parts(NamedTuple):
-    """A value, or a sum of values, in the parts that it is summed in.
+    """A value, or a sum of values, in groups of nine digits, which add up far faster than decimals.
 
-    An *ordinary* value, below a billion and of at most six places, is two longs, which add up far faster than
-    decimals. Any other value is all in ``wide``, and its ``magnitude`` tells whether such values fit an amount.
+    An *ordinary* value, below a billion and of at most six places, is cut up without a decimal, and has null for
+    ``billions`` and ``rest``. ``billions`` is a double, so that a value too large for an amount can be infinity.
     """
 
-    whole: Column
-    millionths: Column
-    wide: Column
-    magnitude: Column
+    billions: Column
+    units: Column
+    billionths: Column
+    rest: Column
 
 
 def to_amount(value: Column) -> Column:
     """The decimal that a number prints as. Stops the job if it is too large."""
-    return checked(F.when(F.abs(value) >= float(LARGEST), _decimal(LARGEST)).otherwise(_printed(value)).cast(AMOUNT))
+    return checked(_printed(value))
 
 
 def checked(amount: Column) -> Column:
@@ -63,37 +64,39 @@ def or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
-def is_wide(value: Column) -> Column:
-    """Whether a double is not an ordinary value; see :class:`Parts`."""
-    return (F.abs(value) >= _BILLION) | (F.rint(value * _MILLION) / _MILLION != value)
+def wide_decimal(value: Column, integer: Column | None = None) -> Column:
+    """The decimal that a double which isn't ordinary prints as, or the long ``integer`` that it comes close to."""
+    printed = _printed(value) if integer is None else F.coalesce(integer.cast(AMOUNT), _printed(value))
+    return F.when((F.abs(value) >= _BILLION) | (F.rint(value * _MILLION) / _MILLION != value), printed)
 
 
-def to_parts(value: Column, integer: Column | None = None) -> Parts:
-    """The parts of a double. Where ``integer`` isn't null, it is the long that the double only comes close to."""
-    ordinary = F.when(is_wide(value), 0.0).otherwise(value)
-    printed = _printed(value) if integer is None else F.coalesce(integer.cast(AMOUNT), _printed(value))
+def to_parts(value: Column, wide: Column) -> Parts:
+    """The parts of a double, given its :func:`wide_decimal`."""
+    is_ordinary = wide.isNull()
+    billionths = F.rint(value * _MILLION).cast("long") % _MILLION * 1000
     return Parts(
-        ordinary.cast("long"),
-        F.rint(ordinary * _MILLION).cast("long") % _MILLION,
-        F.when(is_wide(value), printed),
-        F.when(is_wide(value), F.abs(value)),
+        F.when(wide >= _decimal(LARGEST), float("inf")).otherwise(divide(wide, _decimal(_BILLION))[0]),
+        F.when(is_ordinary, value.cast("long")).otherwise((wide % _decimal(_BILLION)).cast("long")),
+        F.when(is_ordinary, billionths).otherwise((wide % _decimal(1) * _decimal(_BILLION)).cast("long")),
+        (wide % _decimal("1E-9") * _decimal(10**_PLACES)).cast("long"),
     )
 
 
 def from_parts(sums: Parts) -> Column:
     """The amount that sums of :func:`to_parts` stand for, not yet :func:`checked`."""
-    ordinary = sums.whole + sums.millionths * _decimal("0.000001")
+    ordinary = sums.units + sums.billionths * _decimal("1E-9")
+    billions = (sums.billions.cast("decimal(11,0)") * _decimal(_BILLION)).cast(AMOUNT)
+    outer = billions + (sums.rest * _decimal(f"1E-{_PLACES}")).cast(AMOUNT)
     return (
-        F.when(sums.magnitude.isNull(), ordinary.cast(AMOUNT))
-        .when(sums.magnitude >= float(LARGEST), _decimal(LARGEST).cast(AMOUNT))
-        .otherwise((ordinary.cast(AMOUNT) + sums.wide.cast(AMOUNT)).cast(AMOUNT))
+        F.when(sums.billions.isNull(), ordinary.cast(AMOUNT))
+        .when(F.abs(sums.billions) >= LARGEST / _BILLION, _decimal(LARGEST).cast(AMOUNT))
+        .otherwise((ordinary.cast(AMOUNT) + outer.cast(AMOUNT)).cast(AMOUNT))
     )
 
 
 def unchecked_sum(value: Column, integer: Column | None = None) -> Column:
     """Like :func:`exact_sum`, for sums of which only some are going to be used, and :func:`checked` then."""
-    whole, millionths, wide, magnitude = to_parts(value, integer)
-    return from_parts(Parts(F.sum(whole), F.sum(millionths), F.try_sum(wide), F.sum(magnitude)))
+    return from_parts(Parts(*map(F.sum, to_parts(value, wide_decimal(value, integer)))))
 
 
 def exact_sum(value: Column, integer: Column | None = None) -> Column:
@@ -151,7 +154,7 @@ def share_half_even(total: Column, part: Column, whole: Column) -> Column:
         return below + (twice % two + below % 2 > _decimal(10**_PLACES)).cast("int")
 
     def rounded(terms: Column) -> Column:
-        estimate = terms.total.cast("double") * terms.part.cast("double") / terms.whole.cast("double")
+        estimate = terms.estimate
         is_clear = 0.5 - F.abs(estimate - F.rint(estimate)) > F.abs(estimate) * 1e-14
         division = multiply_divide(_in_least_units(F.abs(terms.total)), F.abs(terms.part), terms.whole)
         exact = _let(division, nearest) * F.signum(estimate).cast("int")
@@ -161,7 +164,8 @@ def share_half_even(total: Column, part: Column, whole: Column) -> Column:
             .otherwise(exact.cast(AMOUNT))
         )
 
-    return _let(F.struct(total.alias("total"), part.alias("part"), whole.alias("whole")), rounded)
+    in_doubles = (total.cast("double") * part.cast("double") / whole.cast("double")).alias("estimate")
+    return _let(F.struct(in_doubles, total.alias("total"), part.alias("part"), whole.alias("whole")), rounded)
 
 
 def ratio_order(numerator: Column, denominator: Column) -> Column:
@@ -178,10 +182,12 @@ def ratio_order(numerator: Column, denominator: Column) -> Column:
 
 
 def _printed(value: Column) -> Column:
-    """A double as an amount, or null. One too small for the last place counts as one of it, and so is never zero."""
-    least = _decimal(f"1E-{_PLACES}")
-    is_minute = F.abs(value) < 10.0**-_PLACES
-    return F.when(is_minute, F.signum(value).cast("decimal(1,0)") * least).otherwise(value.try_cast(AMOUNT))
+    """A double as an unchecked amount. One too small for the last place counts as one of it, and so is never zero."""
+    return (
+        F.when(F.abs(value) >= float(LARGEST), _decimal(LARGEST))
+        .when(F.abs(value) < 10.0**-_PLACES, F.signum(value).cast("decimal(1,0)") * _decimal(f"1E-{_PLACES}"))
+        .otherwise(value.cast(AMOUNT))
+    )
 
 
 def _in_least_units(amount: Column) -> Column:
@@ -195,9 +201,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+@cache
 def _decimal(number: int | str) -> Column:
     return F.expr(f"{number}BD")
 
 
+@cache
 def _stop(reason: str) -> Column:
     return F.raise_error(f"[{TOO_LARGE}] {reason}")

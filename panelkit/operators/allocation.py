@@ -73,13 +73,15 @@ def split_totals(table: DataFrame, sources: Sequence[str], rule: SplitRule = Spl
 
     Males get their share of the total, rounded half to even, and females the rest.
     """
-    males, females = {}, {}
-    for source in sources:
-        total = or_zero(amount(source, BOTH))
-        rest = total - portion(source, MALE)
-        males[_portion_name(source, MALE)] = share_half_even(total, F.col("share_part"), F.col("share_whole"))
-        females[_portion_name(source, FEMALE)] = (rest - rest % 1 if rule.whole_rest else rest).cast(AMOUNT)
-    return with_male_share(table, rule).withColumns(males).withColumns(females)
+    totals = [or_zero(amount(source, BOTH)) for source in sources]
+    share = F.col("share_part"), F.col("share_whole")
+    of_males = F.transform(F.array(totals), lambda total: share_half_even(total, *share))
+    portions = {}
+    for place, (source, total) in enumerate(zip(sources, totals)):
+        males = portions[_portion_name(source, MALE)] = F.col("of_males")[place]
+        rest = total - males
+        portions[_portion_name(source, FEMALE)] = (rest - rest % 1 if rule.whole_rest else rest).cast(AMOUNT)
+    return with_costly_columns(with_male_share(table, rule), of_males=of_males).withColumns(portions).drop("of_males")
 
 
 def is_reported_by_sex(source: str) -> Column:
@@ -102,7 +104,8 @@ def allocated(source: str, sex: str, mode: SplitMode) -> Column:
 def allocate_totals(table: DataFrame, sources: Sequence[str], rule: SplitRule = SplitRule()) -> DataFrame:
     """A state-year table in which the amounts by sex of ``sources`` have taken in their both-sexes totals."""
     counts = {amount_name(source, sex): allocated(source, sex, rule.mode) for source in sources for sex in SEXES}
-    return split_totals(table, sources, rule).withColumns(counts).select(table.columns)
+    split = table if rule.mode == SplitMode.OFF else split_totals(table, sources, rule)
+    return split.withColumns(counts).select(table.columns)
 
 
 def apportion(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame:

@@ -30,10 +30,11 @@ def complete_grid(targets: DataFrame, years: Sequence[int], *tables: DataFrame)
     """Exactly one row per target state and year, with its ``list_order`` and the columns of ``tables`` or nulls.
 
     Each table has at most one row per state and year, and is joined in the partitions that it was summed in.
+    Broadcasting it instead would leave all later work to the single task that reads the list of states.
     """
     grid = targets.withColumn("year", F.explode(year_list(years)))
     for table in tables:
-        grid = grid.join(table.where(in_years(years)), list(STATE_YEAR), "left")
+        grid = grid.join(table.where(in_years(years)).hint("merge"), list(STATE_YEAR), "left")
     return check_amounts(grid)
 
 

@@ -22,7 +22,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import AMOUNT, Parts, checked, from_parts, or_zero, to_parts, unchecked_sum
+from panelkit.functions.exact import AMOUNT, Parts, checked, from_parts, or_zero, to_parts, unchecked_sum, wide_decimal
 from panelkit.functions.labels import known_sex
 from panelkit.operators.cleaning import apply_aliases, clean_labels, overall_rows, spellings_of
 from panelkit.operators.reshape import unfold
@@ -66,21 +66,21 @@ def tally_by_sex(
 
     Callers add them up with :func:`summed` and :func:`counted`. Rows that lack a label or a sex are left out.
     """
-    whole, millionths, wide, magnitude = to_parts(*_value(rows))
-    terms = {"whole": or_zero(whole), "millionths": or_zero(millionths), "rows": F.lit(1)}
+    billions, units, billionths, rest = to_parts(F.col("value"), F.col("wide"))
+    terms = {"units": or_zero(units), "billionths": or_zero(billionths), "rows": F.lit(1)}
     # Every sum looks at every row, so a row's source and sex are turned into one number first.
     slot = _index_in(sources, F.col("source")) * len(KNOWN_SEXES) + _index_in(KNOWN_SEXES, F.col("sex"))
     sexed = rows.where("sex IS NOT NULL").withColumn("sex", known_sex(F.col("sex"), spellings_of(rows)))
-    parts = sexed.withColumns(terms | {"slot": slot})
+    parts = sexed.withColumn("wide", wide_decimal(*_value(rows))).withColumns(terms | {"slot": slot})
     sums = [
         F.expr(f"sum({term}) FILTER (WHERE slot = {number}) AS {amount_name(source, sex)}_{term}")
         for number, (source, sex) in enumerate(product(sources, KNOWN_SEXES))
         for term in terms
     ]
     # Wide values are rare, so they get rows of their own instead of two more columns for each source and sex.
-    wide_of = F.when(magnitude.isNotNull(), F.concat_ws("_", "source", F.lower("sex"))).alias("wide_of")
+    wide_of = F.when(F.isnotnull("wide"), F.concat_ws("_", "source", F.lower("sex"))).alias("wide_of")
     spelled = parts.groupBy(*_spellings(labels), *flags, wide_of).agg(
-        *sums, F.try_sum(wide).alias("wide"), F.sum(magnitude).alias("magnitude")
+        *sums, F.sum(billions).alias("billions"), F.sum(rest).alias("rest")
     )
     return clean_labels(spelled, labels).dropna(subset=list(labels)).drop("date")
 
@@ -91,9 +91,9 @@ def summed(source: str, sex: str, where: str = "true") -> Column:
     The amount is not yet checked for its size.
     """
     name = amount_name(source, sex)
-    ordinary = (f"sum({name}_{part}) FILTER (WHERE {where})" for part in ("whole", "millionths"))
-    wide = (f"{total} FILTER (WHERE wide_of = '{name}' AND {where})" for total in ("try_sum(wide)", "sum(magnitude)"))
-    return from_parts(Parts(*map(F.expr, (*ordinary, *wide))))
+    ordinary = {part: f"sum({name}_{part}) FILTER (WHERE {where})" for part in ("units", "billionths")}
+    wide = {part: f"sum({part}) FILTER (WHERE wide_of = '{name}' AND {where})" for part in ("billions", "rest")}
+    return from_parts(Parts(**{part: F.expr(total) for part, total in (ordinary | wide).items()}))
 
 
 def counted(source: str, sex: str) -> Column:
