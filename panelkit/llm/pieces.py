@@ -33,6 +33,9 @@ from panelkit.llm.vocabularies import read_tokenizer_file
 
 _SPACE_MARK = "▁"
 
+# The more text is encoded at once, the more of its stretches are repeats. This much takes about 100 MB.
+_ENCODED_AT_ONCE = 2 * SLICE_BYTES
+
 # Stretches up to this many bytes are scored together in arrays, and longer ones one by one.
 _SHORT_STRETCH = 48
 
@@ -69,7 +72,7 @@ def encode_pieces(
         raise ValueError("n_best must be at least 1")
     codec = PieceCodec(read_processor(model_file))
     result = pa.struct(_FIELDS if with_library_ids else _FIELDS[:-1])
-    encode = text_function(lambda texts: codec.encode(texts, n_best, with_library_ids), result)
+    encode = text_function(lambda texts: codec.encode(texts, n_best, with_library_ids), result, _ENCODED_AT_ONCE)
     return with_fields(docs, encode(text_or_empty(text)))
 
 
