@@ -17,17 +17,26 @@ BOXES = frozenset(
 # Elements whose content is never shown as text of the page.
 _UNSHOWN = "script style title textarea noscript iframe noembed noframes".split()
 
+# Inline elements that a page may name as furniture, and further ones that it may only hide.
+_NAMED_INLINE = frozenset("span ins a".split())
+_STYLED_INLINE = frozenset("b i u em strong small font label sub sup time".split())
+
 # The elements, ARIA roles and words in class names by which a page marks something as not its article.
-_FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog button select svg template object".split())
+_FURNITURE_TAGS = frozenset(
+    "nav aside header footer form menu dialog button select svg template object video audio canvas".split()
+)
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
-_FURNITURE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement banner sponsor sponsored promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar widget related "
-    "ad ads advert advertisement banner sponsor sponsored promo cookie cookies consent notice popup modal "
-    "newsletter subscribe share social comment comments replies".split()
+    "cookie cookies consent gdpr notice popup modal newsletter subscribe share social "
+    "comment comments replies disqus".split()
 )
-# Class names with these first words describe a state or a topic, and names with these words a part of the article.
+# Class names with these first or last words describe a state or a topic, not what the element is.
 _MODIFIERS = frozenset("has no with without is tag category".split())
-_TITLE_BLOCK = re.compile("(?:article|entry|post|story)[-_]+header")
+_STATES = frozenset("open closed enabled disabled free".split())
+_TITLE_BLOCK = re.compile("(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Which open elements a start tag closes besides a paragraph.
 _IMPLIED_ENDS = {
@@ -62,6 +71,7 @@ class Node:
         self.children: list[Node] = []
         self.chars, self.link_chars, self.digest = len(text), link_chars, hash(text)
         self.has_headline, self.has_article, self.paragraphs = tag == "h1", tag in ("article", "main"), int(tag == "p")
+        self.has_main = tag == "main"
 
     def adopt(self, children: list["Node"]) -> None:
         """Settle the node's children, and add up their measures."""
@@ -72,6 +82,7 @@ class Node:
             self.link_chars += child.link_chars
             self.has_headline |= child.has_headline
             self.has_article |= child.has_article
+            self.has_main |= child.has_main
             self.paragraphs += child.paragraphs + (child.tag == TEXT and len(children) > 1)
 
     def boxes(self) -> list["Node"]:
@@ -107,27 +118,37 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "", ""
 
 
-def _element(tag: str, written: str) -> Node:
+def _element(tag: str, written: str, furniture_words: frozenset[str] = _FURNITURE_WORDS) -> Node:
     """An element labelled by its tag and its first class or id, without the digits that vary from page to page."""
     if not written or tag == "a" and written.count("=") == 1:
         return Node(tag, tag, tag in _FURNITURE_TAGS)
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(written.lower())}
-    classes = attributes.get("class", "")
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+    classes, role = attributes.get("class", ""), attributes.get("role", "").lower()
     # A heading's id is usually made from its wording, and its class may well call it a header.
-    names = classes.replace("header", "title") if tag in HEADINGS else f"{classes} {attributes.get('id', '')}"
-    worded = [words for name in _TITLE_BLOCK.sub("title", names).split() if (words := re.findall("[a-z]+", name))]
+    names = re.sub("(?i)header", "title", classes) if tag in HEADINGS else f"{classes} {attributes.get('id', '')}"
+    worded = [words for name in _TITLE_BLOCK.sub("title", names).split() if (words := _words_of(name))]
     is_furniture = (
         tag in _FURNITURE_TAGS
-        or attributes.get("role") in _FURNITURE_ROLES
+        or role in _FURNITURE_ROLES
         or "hidden" in attributes
-        or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-        or any(words[0] not in _MODIFIERS and not _FURNITURE_WORDS.isdisjoint(words) for words in worded)
+        or bool(_INVISIBLE_STYLE.search(attributes.get("style", "").lower()))
+        or any(_names_one_of(words, furniture_words) for words in worded)
     )
     node = Node(tag, ".".join([tag, *(worded[0] if worded else ())]), is_furniture)
-    node.has_article |= attributes.get("role") in ("main", "article")
+    node.has_article |= role in ("main", "article")
+    node.has_main |= role == "main"
     return node
 
 
+def _words_of(name: str) -> list[str]:
+    """The words of a class name or id, whether hyphens, underscores or capitals part them."""
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _names_one_of(words: list[str], kinds: frozenset[str]) -> bool:
+    return words[0] not in _MODIFIERS and words[-1] not in _STATES and not kinds.isdisjoint([*words, "".join(words)])
+
+
 class _TreeBuilder:
     """Keeps the open elements, each with the pieces of the block of text that it is reading."""
 
@@ -138,7 +159,9 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         decoded = unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
-        self._open[-1][1].append((decoded, bool(self._link_depth)))
+        pieces = self._open[-1][1]
+        if pieces or not decoded.isspace():
+            pieces.append((decoded, bool(self._link_depth)))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in PROSE or tag in BOXES:
@@ -171,13 +194,22 @@ class _TreeBuilder:
         return self._pop()
 
     def _open_inline(self, tag: str, attributes: str) -> None:
-        """Inline furniture is opened without a parent, so its text is lost and the block around it goes on."""
+        """Inline furniture is opened without a parent, so its text is lost and the block around it goes on.
+
+        In the middle of running text, a name such as ``comment`` or ``related`` only styles words of the sentence.
+        """
         if tag == "a" and "href" in attributes.lower():
             self._link_depth = len(self._open)
-        may_hide = tag in _FURNITURE_TAGS or tag in ("span", "ins", "a") and self._open[-1][0].tag != "pre"
-        if may_hide and not attributes.endswith("/") and len(self._open) < 2 * _MAX_DEPTH:
-            node = _element(tag, attributes)
-            if node.is_furniture or self._open[-1][0].tag == tag:
+        parent, pieces = self._open[-1]
+        if tag in _NAMED_INLINE and parent.tag != "pre":
+            furniture_words = _ADVERT_WORDS if parent.tag in PROSE and pieces else _FURNITURE_WORDS
+        elif tag in _FURNITURE_TAGS or tag in _STYLED_INLINE:
+            furniture_words = frozenset()
+        else:
+            return
+        if not attributes.endswith("/") and len(self._open) < 2 * _MAX_DEPTH:
+            node = _element(tag, attributes, furniture_words)
+            if node.is_furniture or parent.tag == tag:
                 self._open.append((node, []))
 
     def _pop(self) -> Node:
@@ -204,7 +236,7 @@ def _prune(node: Node, page_chars: int, in_article: bool) -> None:
             _prune(child, page_chars, in_article)
         is_most = 2 * child.chars > page_chars and child.tag != "header"
         wraps_article = child.has_headline and (child.has_article or is_most) or child.tag == "form" and is_most
-        if child.chars and (not child.is_furniture or wraps_article):
+        if child.chars and (not child.is_furniture or wraps_article or child.has_main):
             kept.append(child)
         elif in_article and "header" in child.label:
             kept.extend(each for each in child.children if each.tag in HEADINGS or each.has_headline)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import map_rows
-from panelkit.llm.dom import BOXES, TEXT, Node, parse_page
+from panelkit.llm.dom import BOXES, PROSE, TEXT, Node, parse_page
 from panelkit.llm.frames import text_or_empty
 from panelkit.llm.urls import url_host
 from panelkit.operators.hot_keys import spread
@@ -42,6 +42,9 @@ _BULK_SHARE, _HEADLINED_SHARE = 0.6, 0.2
 # A list or box with more than this share of its text in links is a menu.
 _LINK_SHARE = 0.7
 
+# What authors write links into. Unnamed and inside an article element, these are menus only if they recur.
+_AUTHORED = frozenset("ul ol table thead tbody tfoot tr td th".split())
+
 
 def extract_main_text(
     pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html", cohort_pages: int = 32
@@ -53,9 +56,9 @@ def extract_main_text(
     and blocks are joined in page order by an empty line. Every page takes part in the induction, together with
     about ``cohort_pages`` others that are picked by hash, so a host of any size is spread over many tasks.
 
-    Null HTML gives an empty text. Copies of a page count once, so a page that is alone with its copies, or has
-    no host, is extracted by its markup only. Pages are read whole, repeated rows stay, other columns are
-    ignored, and an empty table gives no rows.
+    Null HTML gives an empty text. Copies and versions of one story count once, so a page that is alone with
+    those, or has no host, is extracted by its markup only. Pages are read whole, repeated rows stay, other
+    columns are ignored, and an empty table gives no rows.
     """
     keyed = pages.select(
         F.when(url_host(url) != "", F.xxhash64(url_host(url))).otherwise(_NO_HOST).alias("host"),
@@ -147,17 +150,22 @@ class Wrapper:
     def __init__(self, pages: Sequence[Node]) -> None:
         self._matcher = TreeMatcher()
         self._slot: dict[Node, object] = {}
+        self._in_article: set[Node] = set()
         shapes = Counter(map(self._matcher.shape, pages))
         typical = max(pages, key=lambda page: shapes[self._matcher.shape(page)])
         for page in pages:
             self._assign_slots(page, typical, typical)
 
-        distinct = list({page.digest: page for page in pages}.values())
-        self._pages = len(distinct)
-        self._pages_with = Counter(key for page in distinct for key in {key for key, _ in self._placed(page)})
+        stories = _stories(pages)
+        self._pages = len(stories)
+        self._pages_with: Counter = Counter()
+        for versions in stories:
+            self._pages_with.update({key for page in versions for key, _ in self._placed(page)})
+        # The slots and labels under which some page has a text of its own.
+        self._written_in = {key[:2] for key, count in self._pages_with.items() if count == 1}
         # By how many characters the text of a slot is more often unique to its page than not.
         self._originality: Counter = Counter()
-        for key, node in (placed for page in distinct for placed in self._placed(page)):
+        for key, node in (placed for page, *_ in stories for placed in self._placed(page)):
             self._originality[key[0]] += node.chars if self._pages_with[key] == 1 else -node.chars
 
         self._varying: dict[Node, int] = {}
@@ -179,6 +187,8 @@ class Wrapper:
     def _assign_slots(self, node: Node, partner: Node | None, slot: object) -> None:
         """An element takes the slot of its partner on the typical page; without one, a slot by parent and label."""
         self._slot[node] = slot
+        if node.tag == "article" or node in self._in_article:
+            self._in_article.update([node, *node.boxes()])
         partners = partner.boxes() if partner else []
         paired = {i: partners[j] for i, j in self._matcher.match(node, partner)[1]} if partner else {}
         for place, box in enumerate(node.boxes()):
@@ -197,11 +207,13 @@ class Wrapper:
     def _is_template(self, parent: Node, child: Node) -> bool:
         if child.has_article:
             return False
+        key = self._key(parent, child)
+        pages = self._pages_with[key]
         is_list = child.tag in BOXES or child.tag in ("ul", "ol")
         if is_list and not child.has_headline and not child.paragraphs and child.link_chars > _LINK_SHARE * child.chars:
-            return True
-        pages = self._pages_with[self._key(parent, child)]
-        if child.tag in BOXES or child.label != child.tag:
+            return pages > 1 or child.label not in _AUTHORED or parent not in self._in_article
+        is_body_style = child.tag in PROSE and key[:2] in self._written_in and pages < _MIN_PARAGRAPH_PAGES
+        if child.tag in BOXES or child.label != child.tag and not is_body_style:
             return pages >= max(2, _CONSTANT_SHARE * self._pages)
         return pages == self._pages >= _MIN_PARAGRAPH_PAGES and self._originality[self._slot[parent]] > 0
 
@@ -254,6 +266,36 @@ class Wrapper:
             yield from ((block, node.tag == "h1") for block in _leaves(node))
 
 
+def _stories(pages: Sequence[Node]) -> list[list[Node]]:
+    """The pages in groups of versions of one story: those that open alike and share most of their paragraphs.
+
+    What versions have in common is their article, so it is no evidence of a template.
+    """
+    by_opening: dict[int, list[tuple[Counter, list[Node]]]] = {}
+    for page in pages:
+        paragraphs = list(_story_paragraphs(page)) or [page]
+        chars = Counter({paragraph.digest: paragraph.chars + 1 for paragraph in paragraphs})
+        alike = by_opening.setdefault(paragraphs[0].digest, [])
+        for first, versions in alike:
+            if 2 * (first & chars).total() > max(first.total(), chars.total()):
+                versions.append(page)
+                break
+        else:
+            alike.append((chars, [page]))
+    return [versions for alike in by_opening.values() for _, versions in alike]
+
+
+def _story_paragraphs(node: Node, has_begun: bool = False) -> Iterator[Node]:
+    """The paragraphs from the headline on, or else from the article element on; none if there is neither."""
+    for child in node.children:
+        if has_begun:
+            yield from [child] if child.tag == "p" else _story_paragraphs(child, True)
+        elif child.has_headline or child.has_article and not node.has_headline:
+            begins_deeper = any(each.has_headline or each.has_article for each in child.children)
+            yield from _story_paragraphs(child, not begins_deeper)
+            has_begun = True
+
+
 def _are_alike(box: Node, other: Node) -> bool:
     """Whether two siblings are parts of one text. Bare wrappers and articles are alike only if neither leads."""
     if box is other or box.label != other.label:

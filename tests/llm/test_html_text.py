@@ -50,6 +50,14 @@ def opaque_page(number):
         ("<form><div role=navigation>m</div><h1>title</h1><p>inside a form</form>", "title\n\ninside a form"),
         ("<section><h1>t</h1><p>most<p>of it</section><section><p>b</section>", "t\n\nmost\n\nof it\n\nb"),
         ("<h2 id=related-work class=section-header>t</h2><p>a<h2 class=ad>buy</h2>", "t\n\na"),
+        ("<article><p>a<table><tr><td><a href=/>b</a><td>c</table><ul><li><a href=/>d</ul>", "a\n\nb\n\nc\n\nd"),
+        ("<article><p>a<ul class=more><li><a href=/>b</ul></article>", "a"),
+        ("<p>see <span class=comment>// this</span> and <a class=related href=/>that</a>", "see // this and that"),
+        ("<p>a<p> <span class=notice>cookies</span>", "a"),
+        ("<p>a <b hidden>no <b>no</b> no</b><i style='DISPLAY:none'>no</i>b<video>too old</video>", "a b"),
+        ("<article><p>a<div class=sideBar>s</div><div class=cookieNotice>c</div><div ID=AD_1>d</div>", "a"),
+        ("<article class='post comments-open'><h2>t</h2><p>a</article>", "t\n\na"),
+        ("<div class='page sidebar-left'><main><h2>t</h2><p>a</main><aside>s</aside></div>", "t\n\na"),
         ("<nav>only a menu</nav>", ""),
         ("<p>kept<script>never closed", "kept"),
         ("<p>kept<a href='never closed", "kept"),
@@ -84,6 +92,28 @@ def test_copies_and_near_copies_are_no_template():
     assert extracted(pages[0], pages[0]) == ["\n\n".join(versions[0])] * 2
 
 
+def test_a_story_that_is_posted_again_keeps_its_body():
+    paragraphs = [sentence(line) for line in range(3)]
+    body, text = f"<div class=body><p>{'<p>'.join(paragraphs)}</div>", "\n\n".join(paragraphs)
+    retitled = [f"<article><h1>{title}</h1>{body}</article>" for title in "AB"]
+    assert extracted(*retitled) == [f"A\n\n{text}", f"B\n\n{text}"]
+    recounted = [f"<div class=k><h1>A</h1>{body}</div><div class=x>seen {times} times</div>" for times in range(40)]
+    assert extracted(*recounted) == [f"A\n\n{text}"] * 40
+
+
+@pytest.mark.parametrize("line", [0, 2])
+def test_the_styled_paragraphs_of_two_versions_stay(line):
+    versions = [[sentence(9 + edit if at == line else at) for at in range(4)] for edit in range(2)]
+    pages = ["<article><p class=text>" + "<p class=text>".join(version) for version in versions]
+    assert extracted(*pages) == ["\n\n".join(version) for version in versions]
+
+
+def test_short_stories_under_a_long_template_are_not_versions():
+    terms = f"<div class=z><p>{sentence(0, 200)}</div>"
+    pages = [f"<article><h1>News</h1><p>{sentence(number)}{terms}</article>" for number in (1, 2)]
+    assert extracted(*pages) == [f"News\n\n{sentence(number)}" for number in (1, 2)]
+
+
 def test_the_sample_pages_give_their_articles(spark, corpus_folder):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
