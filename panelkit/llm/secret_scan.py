@@ -29,6 +29,7 @@ _LOWER_HEX = "[0-9a-f]{16,}"
 
 # The shortest private key, an Ed25519 key in PKCS #8, has 48 bytes.
 _BASE64_RUN = "[A-Za-z0-9+/_-]{64,}={0,2}"
+_BASE64_LINES = r"(?:[A-Za-z0-9+/]{60,76}\r?\n[ \t]*)+[A-Za-z0-9+/]*={0,2}"
 _HEX_RUN = "[0-9A-Fa-f]{96,}"
 _ARMOUR = r"-----BEGIN [A-Z0-9 ]{1,40}-----((?:-?[^-])*)-----END [A-Z0-9 ]{1,40}-----"
 _TOKEN_START = r"e[wy][A-Za-z0-9_-]{10,}\."
@@ -85,7 +86,16 @@ def _scan(texts: pa.Array) -> list[list[Span]]:
     for pattern, finder in _FINDERS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             found[row].extend(finder(texts[row].as_py()))
-    return [sorted(spans, key=lambda span: span[1]) for spans in found]
+    return [list(_outermost(sorted(spans, key=lambda span: span[1]))) for spans in found]
+
+
+def _outermost(spans: list[Span]) -> Iterator[Span]:
+    """The ordered findings, without those inside another of their kind: a key and its armour are one finding."""
+    reached: dict[str, int] = {}
+    for kind, start, end in spans:
+        if end > reached.get(kind, 0):
+            reached[kind] = end
+            yield kind, start, end
 
 
 def _assignments(text: str) -> Iterator[Span]:
@@ -117,6 +127,17 @@ def _base64_keys(text: str, wrappings: int = _WRAPPINGS) -> Iterator[Span]:
             yield kind, *match.span()
 
 
+def _folded_keys(text: str) -> Iterator[Span]:
+    """Keys broken into lines without armour, as in YAML or mail. After a full last line, other text may follow."""
+    for match in re.finditer(f"(?<![A-Za-z0-9+/]){_BASE64_LINES}", text):
+        lines = match[0].split()
+        without_last = match[0].rstrip().removesuffix(lines[-1])
+        for candidate in (match[0].rstrip(), without_last.rstrip()):
+            if "\n" in candidate and (kind := _confirm(_decoded("".join(candidate.split())), _WRAPPINGS)):
+                yield kind, match.start(), match.start() + len(candidate)
+                break
+
+
 def _hex_keys(text: str, wrappings: int = _WRAPPINGS) -> Iterator[Span]:
     for match in re.finditer(_HEX_RUN, text):
         if len(match[0]) % 2 == 0 and (kind := _confirm(bytes.fromhex(match[0]), wrappings)):
@@ -154,6 +175,7 @@ _FINDERS = (
     (_LOWER_HEX, _hex_strings),
     (_ARMOUR, _armoured_keys),
     (_BASE64_RUN, _base64_keys),
+    (_BASE64_LINES, _folded_keys),
     (_HEX_RUN, _hex_keys),
     (_TOKEN_START, _tokens),
 )

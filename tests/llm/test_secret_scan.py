@@ -116,9 +116,20 @@ def test_keys_and_tokens_are_confirmed_in_every_wrapping(spark):
     assert confirmed(spark, [text for _, text in cases]) == [[case] for case in cases]
 
 
+def test_keys_folded_into_lines_are_found_once_with_or_without_armour(spark):
+    full_lines = der(0x30, der(2, b"\1"), der(4, filler(89)))
+    cases = [*KEYS.items(), ("ec_key", full_lines), ("rsa_key", armoured(KEYS["rsa_key"]).encode())]
+    folded = [(kind, "\r\n    ".join(textwrap.wrap(b64(key), 64))) for kind, key in cases]
+    folded += [(kind, armoured(key)) for kind, key in KEYS.items()]
+    rows = by_id(find_secrets(documents(spark, [f"key: |\n    {lines}\nport: 1" for _, lines in folded])))
+    found = [[(span.kind, row.text[span.start : span.end]) for span in row.secrets] for row in rows]
+    assert found == [[case] for case in folded]
+
+
 def test_look_alikes_are_not_reported(spark):
     texts = [
         b64(filler(300)),
+        textwrap.fill(b64(filler(30_000)), 76),
         armoured(filler(300)),
         armoured(KEYS["rsa_key"][:-1]),
         armoured(der(0x30, ED25519, der(3, filler(33))), "PUBLIC KEY"),
