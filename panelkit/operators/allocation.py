@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from fractions import Fraction
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,13 +74,11 @@ def split_totals(table: DataFrame, sources: Sequence[str], rule: SplitRule = Spl
 
     Males get their share of the total, rounded half to even, and females the rest.
     """
-    totals = [or_zero(amount(source, BOTH)) for source in sources]
-    share = F.col("share_part"), F.col("share_whole")
-    of_males = F.transform(F.array(totals), lambda total: share_half_even(total, *share))
+    of_males = _male_portions(tuple(sources))
     portions = {}
-    for place, (source, total) in enumerate(zip(sources, totals)):
+    for place, source in enumerate(sources):
         males = portions[_portion_name(source, MALE)] = F.col("of_males")[place]
-        rest = total - males
+        rest = or_zero(amount(source, BOTH)) - males
         portions[_portion_name(source, FEMALE)] = (rest - rest % 1 if rule.whole_rest else rest).cast(AMOUNT)
     return with_costly_columns(with_male_share(table, rule), of_males=of_males).withColumns(portions).drop("of_males")
 
@@ -89,6 +88,7 @@ def is_reported_by_sex(source: str) -> Column:
     return amount(source, MALE).isNotNull() | amount(source, FEMALE).isNotNull()
 
 
+@cache
 def allocated(source: str, sex: str, mode: SplitMode) -> Column:
     """One sex's count under ``mode``, after :func:`split_totals`; never null."""
     own = or_zero(amount(source, sex))
@@ -132,5 +132,11 @@ def apportion(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame
     return queue.select(*keys, member, "weight", (F.col("floor") + gets_one_more.cast("long")).alias("allocated"))
 
 
+@cache
+def _male_portions(sources: tuple[str, ...]) -> Column:
+    totals = F.array([or_zero(amount(source, BOTH)) for source in sources])
+    return F.transform(totals, lambda total: share_half_even(total, F.col("share_part"), F.col("share_whole")))
+
+
 def _portion_name(source: str, sex: str) -> str:
     return f"{amount_name(source, sex)}_portion"

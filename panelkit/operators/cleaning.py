@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +28,33 @@ def with_spellings(rows: DataFrame, spellings: Spellings) -> DataFrame:
 def spellings_of(rows: DataFrame) -> Spellings:
     """The word lists that the labels of these rows are to be read by."""
     carried = (field.metadata[_SPELLINGS] for field in rows.schema if _SPELLINGS in field.metadata)
-    return Spellings(*json.loads(next(carried, "[]")))
+    return Spellings(*map(tuple, json.loads(next(carried, "[]"))))
 
 
 def clean_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Replace ``labels`` of source rows by their clean readings. One that can't be read is null."""
+    spellings = spellings_of(rows)
+    return with_costly_columns(rows, **{label: _reading(label, spellings) for label in labels})
+
+
+@cache
+def _reading(label: str, spellings: Spellings) -> Column:
+    """Building an expression takes hundreds of calls to the JVM. It names only columns, so every plan can share it."""
     readings = {
-        "state": lambda state: clean_state(state, spellings_of(rows)),
+        "state": lambda state: clean_state(state, spellings),
         "district": lambda district: F.coalesce(district, F.lit("")),
         "year": lambda year: F.coalesce(year, year_of(F.col("date"))),
-        "sex": lambda sex: clean_sex(sex, spellings_of(rows)),
+        "sex": lambda sex: clean_sex(sex, spellings),
         "age": folded,
         "ethnicity": folded,
     }
-    return with_costly_columns(rows, **{label: readings[label](F.col(label)) for label in labels})
+    return readings[label](F.col(label))
+
+
+@cache
+def sex_if_known(spellings: Spellings) -> Column:
+    """A source row's sex if it has one of the known spellings, and otherwise null."""
+    return known_sex(F.col("sex"), spellings)
 
 
 def cell_rows(rows: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def slice_detail(rows: DataFrame, *dimensions: str) -> DataFrame:
 
 def of_sexes(rows: DataFrame, sexes: Sequence[str]) -> DataFrame:
     """The source rows whose sex reads as one of these known ones; they stay as spelled."""
-    return rows.where(known_sex(F.col("sex"), spellings_of(rows)).isin(*sexes))
+    return rows.where(sex_if_known(spellings_of(rows)).isin(*sexes))
 
 
 def is_overall() -> Column:

@@ -1,5 +1,7 @@
 """Build the published tables from source rows and partial sums."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +96,12 @@ def observed_panel(table: DataFrame) -> DataFrame:
 
 def _measures(sex: str, counted: tuple[str, ...]) -> dict[str, Column]:
     population = {"population": or_zero(amount(POPULATION, sex)).cast("double")}
-    return population | {MEASURE_NAMES[source]: to_count(amount(source, sex)) for source in counted}
+    return population | {MEASURE_NAMES[source]: _count(source, sex) for source in counted}
+
+
+@cache
+def _count(source: str, sex: str) -> Column:
+    return to_count(amount(source, sex))
 
 
 def _rates(population_unit: float) -> dict[str, Column]:

@@ -33,5 +33,5 @@ def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a column's expression into every later filter on it and pushes that filter down,
     even below the aggregation that was meant to spare the work. It doesn't look through a generator.
     """
-    others = [name for name in df.columns if name not in columns]
-    return df.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    names = ", ".join(f"`{name}`" for name in columns)
+    return df.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

@@ -17,14 +17,14 @@ states and years that aren't wanted. So junk outside a panel can't stop it.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import AMOUNT, Parts, checked, from_parts, or_zero, to_parts, unchecked_sum, wide_decimal
-from panelkit.functions.labels import known_sex
-from panelkit.operators.cleaning import apply_aliases, clean_labels, overall_rows, spellings_of
+from panelkit.operators.cleaning import apply_aliases, clean_labels, overall_rows, sex_if_known, spellings_of
 from panelkit.operators.reshape import unfold
 from panelkit.vocabulary import BOTH, FEMALE, KNOWN_SEXES, MALE, PANEL_KEY, POPULATION, STATE_YEAR, VITAL_EVENTS
 
@@ -47,7 +47,7 @@ def tally(
     ``extras``. A sum of only nulls is 0. Rows that lack a label are left out, unless ``keep_unreadable`` is set.
     """
     sums = rows.groupBy("source", *_spellings(labels), *flags).agg(
-        F.count("*").alias("row_count"), or_zero(unchecked_sum(*_value(rows))).alias("amount"), *extras
+        F.count("*").alias("row_count"), _sum_of_values("integer" in rows.columns).alias("amount"), *extras
     )
     cleaned = clean_labels(sums, labels).drop("date")
     kept = cleaned if keep_unreadable else cleaned.dropna(subset=list(labels))
@@ -56,7 +56,7 @@ def tally(
 
 def check_amounts(table: DataFrame) -> DataFrame:
     """The table, with every amount that is used from here on :func:`~panelkit.functions.exact.checked`."""
-    return table.withColumns({name: checked(F.col(name)) for name, kind in table.dtypes if kind == AMOUNT})
+    return table.withColumns({name: _checked_column(name) for name, kind in table.dtypes if kind == AMOUNT})
 
 
 def tally_by_sex(
@@ -66,25 +66,33 @@ def tally_by_sex(
 
     Callers add them up with :func:`summed` and :func:`counted`. Rows that lack a label or a sex are left out.
     """
+    sexed = rows.where("sex IS NOT NULL").withColumns(
+        {"sex": sex_if_known(spellings_of(rows)), "wide": _wide_value("integer" in rows.columns)}
+    )
+    terms, sums = _sums_by_sex(tuple(sources))
+    spelled = sexed.select("*", *terms).groupBy(*_spellings(labels), *flags, "wide_of").agg(*sums)
+    return clean_labels(spelled, labels).dropna(subset=list(labels)).drop("date")
+
+
+@cache
+def _sums_by_sex(sources: tuple[str, ...]) -> tuple[tuple[Column, ...], tuple[Column, ...]]:
+    """The columns that :func:`tally_by_sex` adds to each row, and its aggregates of them."""
     billions, units, billionths, rest = to_parts(F.col("value"), F.col("wide"))
     terms = {"units": or_zero(units), "billionths": or_zero(billionths), "rows": F.lit(1)}
     # Every sum looks at every row, so a row's source and sex are turned into one number first.
     slot = _index_in(sources, F.col("source")) * len(KNOWN_SEXES) + _index_in(KNOWN_SEXES, F.col("sex"))
-    sexed = rows.where("sex IS NOT NULL").withColumn("sex", known_sex(F.col("sex"), spellings_of(rows)))
-    parts = sexed.withColumn("wide", wide_decimal(*_value(rows))).withColumns(terms | {"slot": slot})
     sums = [
         F.expr(f"sum({term}) FILTER (WHERE slot = {number}) AS {amount_name(source, sex)}_{term}")
         for number, (source, sex) in enumerate(product(sources, KNOWN_SEXES))
         for term in terms
     ]
     # Wide values are rare, so they get rows of their own instead of two more columns for each source and sex.
-    wide_of = F.when(F.isnotnull("wide"), F.concat_ws("_", "source", F.lower("sex"))).alias("wide_of")
-    spelled = parts.groupBy(*_spellings(labels), *flags, wide_of).agg(
-        *sums, F.sum(billions).alias("billions"), F.sum(rest).alias("rest")
-    )
-    return clean_labels(spelled, labels).dropna(subset=list(labels)).drop("date")
+    wide_of = F.when(F.isnotnull("wide"), F.concat_ws("_", "source", F.lower("sex")))
+    added = tuple(term.alias(name) for name, term in (terms | {"slot": slot, "wide_of": wide_of}).items())
+    return added, (*sums, F.sum(billions).alias("billions"), F.sum(rest).alias("rest"))
 
 
+@cache
 def summed(source: str, sex: str, where: str = "true") -> Column:
     """Aggregate :func:`tally_by_sex` rows to one source's amount for a sex: null without rows, 0 without values.
 
@@ -151,6 +159,7 @@ def amount_name(source: str, sex: str) -> str:
     return f"{source}_{sex.lower()}"
 
 
+@cache
 def amount(source: str, sex: str) -> Column:
     """A source's amount for one sex in a state-year table; null if it has no rows."""
     return F.col(amount_name(source, sex))
@@ -182,8 +191,19 @@ def set_apart(rows: DataFrame, condition: Column, kind: str) -> DataFrame:
     )
 
 
-def _value(rows: DataFrame) -> tuple[Column, Column | None]:
-    return F.col("value"), F.col("integer") if "integer" in rows.columns else None
+@cache
+def _sum_of_values(has_integers: bool) -> Column:
+    return or_zero(unchecked_sum(F.col("value"), F.col("integer") if has_integers else None))
+
+
+@cache
+def _wide_value(has_integers: bool) -> Column:
+    return wide_decimal(F.col("value"), F.col("integer") if has_integers else None)
+
+
+@cache
+def _checked_column(name: str) -> Column:
+    return checked(F.col(name))
 
 
 def _spellings(labels: Sequence[str]) -> list[str]:
