@@ -1,6 +1,6 @@
 """Shingle sets, their b-bit MinHash signatures, and the exact comparison of the documents that meet in a task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, combinations, pairwise
 from math import comb
@@ -132,30 +132,31 @@ class Block:
         )
         self._is_shared = holders > 1
         self._marked = np.zeros(len(self._shingles), bool)
+        self._merges: list[tuple[int, int]] = []
 
     def link_residents(self) -> None:
         """Compare each resident with those before it."""
         for place, resident in enumerate(self._residents[1:], 1):
             codes = self._codes[self._firsts[place] : self._firsts[place + 1]]
-            self._link(resident._replace(component=self._components[place]), codes[self._is_shared[codes]], place)
+            self._link(resident._replace(component=int(self._components[place])), codes[self._is_shared[codes]], place)
 
-    def link_visitor(self, visitor: Sketch) -> int:
-        """Compare a document with all residents, and return the component that it ends in."""
+    def link_visitor(self, visitor: Sketch) -> None:
+        """Compare a document with all residents."""
         places = np.searchsorted(self._shingles, visitor.shingles).clip(max=len(self._shingles) - 1)
-        return self._link(visitor, places[self._shingles[places] == visitor.shingles], len(self._residents))
+        self._link(visitor, places[self._shingles[places] == visitor.shingles], len(self._residents))
 
-    def merges(self) -> Iterator[tuple[int, int]]:
-        """For each component that the residents came in and that was merged, the one that it is part of now."""
-        pairs = zip((each.component for each in self._residents), self._components.tolist())
-        return (pair for pair in set(pairs) if pair[0] != pair[1])
+    def take_merges(self) -> list[tuple[int, int]]:
+        """Each component that was merged since the last call, a visitor's too, with the one that it went into."""
+        merges, self._merges = self._merges, []
+        return merges
 
-    def _link(self, probe: Sketch, codes: np.ndarray, stop: int) -> int:
+    def _link(self, probe: Sketch, codes: np.ndarray, stop: int) -> None:
         """Merge ``probe``, whose shingles that others have are ``codes``, with its like among the first residents."""
         component, totals = probe.component, self._sizes[:stop] + len(probe.shingles)
         possible = self._similarity.reached(np.minimum(self._sizes[:stop], len(codes)), totals)
         possible &= self._components[:stop] != component
         if not possible.any():
-            return component
+            return
         distances = (self._signatures[:, :stop] != probe.signature[:, None]).sum(axis=0, dtype=np.uint16)
         candidates = np.flatnonzero(possible & (distances <= self._max_distance))
         candidates = candidates[np.argsort(distances[candidates], kind="stable")]
@@ -170,7 +171,7 @@ class Block:
             component = min(joined)
             for other in joined - {component}:
                 self._components[self._components == other] = component
+                self._merges.append((other, component))
             candidates = candidates[self._components[candidates] != component]
             at_once *= 4
         self._marked[codes] = False
-        return component

@@ -216,11 +216,11 @@ def _compare_blocks(
                 block = Block(list(sketches), similarity, max_distance)
                 if among_residents:
                     block.link_residents()
+                    yield from block.take_merges()
             elif block:
-                ends = ((visitor.component, block.link_visitor(visitor)) for visitor in sketches)
-                yield from (link for link in ends if link[0] != link[1])
-        if block:
-            yield from block.merges()
+                for visitor in sketches:
+                    block.link_visitor(visitor)
+                    yield from block.take_merges()
 
 
 def _sketched_rows(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:

@@ -2,7 +2,7 @@
 
 import random
 import string
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ import pytest
 from panelkit.llm import frames, queries
 from panelkit.llm.components import connected_components
 from panelkit.llm.minhash import Similarity, shingle_sets, signatures
-from panelkit.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from panelkit.llm.near_duplicates import _compare_blocks, drop_near_duplicates, group_near_duplicates
 from tests.llm.support import ODD_TEXTS, assert_matches_statement, by_id, documents, prose, with_clashing, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -61,6 +61,18 @@ def test_families_that_are_cut_into_blocks_lose_no_link(spark):
     assert list(map(tuple, by_id(groups))) == brute_force(texts, 80)
 
 
+@pytest.mark.parametrize("resident, first, second", list(permutations(range(3))))
+def test_a_resident_joins_two_unlike_visitors_in_any_order_of_ids(spark, resident, first, second):
+    words = prose(1, 124)
+    met = {resident: " ".join(words[6:110]), first: " ".join(words[:104]), second: " ".join(words[12:116])}
+    assert all(kept for *_, kept in brute_force([met[first], met[second]], 85))
+    rows = [dict(family=0, block=0, component=node, visits=node != resident, text=text) for node, text in met.items()]
+    links = list(_compare_blocks([pa.RecordBatch.from_pylist(rows)], Similarity(85), among_residents=False))
+    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    expected = [lead for _, _, lead, _ in brute_force([met[node] for node in range(3)], 85)]
+    assert [found.get(node, node) for node in range(3)] == expected == [0, 0, 0]
+
+
 @pytest.mark.parametrize("similarity", [Similarity(85), Similarity(80, chunk_errors=2), Similarity(90, chunk_errors=0)])
 def test_signatures_within_the_distance_always_share_a_probe(similarity):
     probes = [{place for start, stop in probe for place in range(start, stop)} for probe in similarity.probes()]
