@@ -6,11 +6,13 @@ a slot from page to page is the template; the slot that holds the bulk of the va
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Generator, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ _NO_HOST = 0
 # A cohort is closed early once it has this much HTML.
 _COHORT_CHARS = 4 << 20
 
-# Long lists of siblings are aligned this many at a time, which keeps the matching linear in their number.
-_SIBLINGS_AT_ONCE = 32
+# The sizes of this many matchings are remembered. Beyond that they are forgotten, and worked out again if needed.
+_REMEMBERED_SIZES = 1 << 18
 
 # A layout element is constant if this share of the pages has it with the same text. A plain paragraph must be
 # on all of them, and on at least this many: articles share paragraphs by chance, too.
@@ -101,19 +103,28 @@ def _cohorts(rows: Iterable[tuple], pages: int) -> Iterator[list[tuple]]:
     yield full + filling
 
 
+class _Outline(NamedTuple):
+    """What a shape stands for: a label, the shapes of the boxes in it, and how many elements that makes in all."""
+
+    label: str
+    boxes: tuple[int, ...]
+    size: int
+
+
 class TreeMatcher:
-    """Simple tree matching over layout elements. Subtrees of one shape are matched only once."""
+    """Simple tree matching over layout elements. Subtrees of one shape share their matchings."""
 
     def __init__(self) -> None:
         self._shapes: dict[tuple, int] = {}
+        self._outlines: list[_Outline] = []
         self._shape_of: dict[Node, int] = {}
+        self._sizes: dict[tuple[int, int], int] = {}
         self._matchings: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
 
     def shape(self, node: Node) -> int:
         """A number that two elements share if they have the same label and layout below it."""
         if node not in self._shape_of:
-            outline = (node.label, *map(self.shape, node.boxes()))
-            self._shape_of[node] = self._shapes.setdefault(outline, len(self._shapes))
+            self._shape_of[node] = self._numbered(node.label, tuple(map(self.shape, node.boxes())))
         return self._shape_of[node]
 
     def match(self, left: Node, right: Node) -> tuple[int, list[tuple[int, int]]]:
@@ -122,26 +133,87 @@ class TreeMatcher:
             return 0, []
         shapes = self.shape(left), self.shape(right)
         if shapes not in self._matchings:
-            lefts, rights = left.boxes(), right.boxes()
-            size, pairs = 1, []
-            for start in range(0, min(len(lefts), len(rights)), _SIBLINGS_AT_ONCE):
-                part = slice(start, start + _SIBLINGS_AT_ONCE)
-                gained, paired = self._align(lefts[part], rights[part])
-                size += gained
-                pairs += [(start + i, start + j) for i, j in paired]
-            self._matchings[shapes] = size, pairs
+            lefts, rights = (self._outlines[shape].boxes for shape in shapes)
+            pairs = self._align(lefts, rights)
+            self._matchings[shapes] = 1 + sum(_result(self._size(lefts[i], rights[j])) for i, j in pairs), pairs
         return self._matchings[shapes]
 
-    def _align(self, lefts: list[Node], rights: list[Node]) -> tuple[int, tuple]:
-        above = [(0, ())] * (len(rights) + 1)
-        for i, left in enumerate(lefts):
-            row = above[:1]
-            for j, right in enumerate(rights):
-                size, pairs = above[j]
-                paired = size + self.match(left, right)[0], (*pairs, (i, j))
-                row.append(max(row[j], above[j + 1], paired, key=itemgetter(0)))
-            above = row
-        return above[-1]
+    def _numbered(self, label: str, boxes: tuple[int, ...]) -> int:
+        shape = self._shapes.setdefault((label, boxes), len(self._shapes))
+        if shape == len(self._outlines):
+            self._outlines.append(_Outline(label, boxes, 1 + sum(self._outlines[box].size for box in boxes)))
+        return shape
+
+    def _align(self, lefts: Sequence[int], rights: Sequence[int]) -> list[tuple[int, int]]:
+        """The best ordered pairing of two whole lists of shapes, in linear memory by halving (Hirschberg, 1975)."""
+        pairs, pending = [], [(0, 0, lefts, rights)]
+        while pending:
+            i, j, lefts, rights = pending.pop()
+            head, lefts, rights, tail = _between_equal_ends(lefts, rights)
+            pairs += [(i + at, j + at) for at in range(len(head))]
+            i, j = i + len(head), j + len(head)
+            pairs += [(i + len(lefts) + at, j + len(rights) + at) for at in range(len(tail))]
+            if not lefts or not rights:
+                continue
+            half = (len(lefts) + 1) // 2
+            before = _result(self._prefix_sizes(lefts[:half], rights))
+            sizes = before + _result(self._prefix_sizes(lefts[half:][::-1], rights[::-1]))[::-1]
+            cut = int(sizes.argmax())
+            if sizes[cut] and len(lefts) == 1:
+                pairs.append((i, j + cut - 1))
+            elif sizes[cut]:
+                pending += [(i, j, lefts[:half], rights[:cut]), (i + half, j + cut, lefts[half:], rights[cut:])]
+        return sorted(pairs)
+
+    def _size(self, left: int, right: int) -> Generator:
+        """Steps to the size of the largest matching of two shapes with one label."""
+        if left == right:
+            return self._outlines[left].size
+        if (left, right) not in self._sizes:
+            head, lefts, rights, tail = _between_equal_ends(self._outlines[left].boxes, self._outlines[right].boxes)
+            between = int((yield self._prefix_sizes(lefts, rights))[-1]) if lefts and rights else 0
+            if len(self._sizes) >= _REMEMBERED_SIZES:
+                self._sizes.clear()
+            self._sizes[left, right] = 1 + between + sum(self._outlines[box].size for box in (*head, *tail))
+        return self._sizes[left, right]
+
+    def _prefix_sizes(self, lefts: Sequence[int], rights: Sequence[int]) -> Generator:
+        """Steps to the sizes of the largest matchings of all ``lefts`` with the first 0, 1, 2, ... of ``rights``."""
+        first_places: dict[str, dict[int, int]] = {}
+        for place, right in enumerate(rights):
+            first_places.setdefault(self._outlines[right].label, {}).setdefault(right, place)
+        firsts = np.array([first_places[self._outlines[right].label][right] for right in rights])
+        sizes = np.zeros(len(rights) + 1, np.int32)
+        for left, run in groupby(lefts):
+            if alike := first_places.get(self._outlines[left].label):
+                gains = np.zeros(len(rights), np.int32)
+                for right, place in alike.items():
+                    gains[place] = self._sizes.get((left, right)) or (yield self._size(left, right))
+                gains = gains[firsts]
+                for _ in run:
+                    np.maximum.accumulate(np.maximum(sizes[1:], sizes[:-1] + gains), out=sizes[1:])
+        return sizes
+
+
+def _between_equal_ends(lefts: Sequence[int], rights: Sequence[int]) -> tuple[Sequence[int], ...]:
+    """The common start, the middle of each list, and the common end. No shape has a better partner than its equal."""
+    most = min(len(lefts), len(rights))
+    head = next((at for at in range(most) if lefts[at] != rights[at]), most)
+    tail = next((at for at in range(most - head) if lefts[-1 - at] != rights[-1 - at]), most - head)
+    return lefts[:head], lefts[head : len(lefts) - tail], rights[head : len(rights) - tail], lefts[len(lefts) - tail :]
+
+
+def _result(steps: Generator) -> int | np.ndarray:
+    """What a generator returns when it is sent the result of each generator that it yields: recursion of any depth."""
+    stack, result = [steps], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            stack.pop()
+            result = finished.value
+    return result
 
 
 class Wrapper:

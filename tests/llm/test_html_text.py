@@ -1,6 +1,7 @@
 """Main text from made-up pages, with and without telling markup, and from the sample pages."""
 
 import html
+import random
 import re
 
 import pytest
@@ -76,6 +77,43 @@ def test_tree_matching_finds_the_largest_ordered_matching():
     assert TreeMatcher().match(left, right) == (6, [(1, 0), (2, 2)])
 
 
+def largest_matching(left, right):
+    if left.label != right.label:
+        return 0
+    above = [0] * (len(right.boxes()) + 1)
+    for one in left.boxes():
+        row = [0]
+        for j, other in enumerate(right.boxes()):
+            row.append(max(row[j], above[j + 1], above[j] + largest_matching(one, other)))
+        above = row
+    return 1 + above[-1]
+
+
+def test_long_lists_of_siblings_match_as_by_the_full_table():
+    generator = random.Random(1)
+
+    def boxes(most):
+        tags = generator.choices(["div", "section", "center"], k=generator.randint(0, most))
+        return "".join(f"<{tag}>x{boxes(min(most - 1, 3))}</{tag}>" for tag in tags)
+
+    for _ in range(30):
+        left, right = parse_page(boxes(90)), parse_page(boxes(90))
+        size, pairs = TreeMatcher().match(left, right)
+        assert size == largest_matching(left, right)
+        assert size == 1 + sum(largest_matching(left.boxes()[i], right.boxes()[j]) for i, j in pairs)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+
+
+def test_a_box_keeps_its_slot_after_a_run_of_any_length():
+    pages, texts = [], []
+    for number, length in enumerate([30, 30, 31, 31, 33, 34, 70, 200]):
+        lines = [f"line {number}.{line}" for line in range(length)]
+        run = "".join(f"<div class=row>{line}</div>" for line in lines)
+        pages.append(f"<article>{run}<div class=q><p>{sentence(number)}<div class=z>Tell your friends</div></div>")
+        texts.append("\n\n".join([*lines, sentence(number)]))
+    assert extracted(*pages) == texts
+
+
 def test_only_the_other_pages_of_its_host_reveal_an_opaque_template(spark):
     pages, texts = zip(*map(opaque_page, range(1, 401)))
     assert "Tell your friends" in extracted(pages[0])[0]
