@@ -1,7 +1,8 @@
 """Read HTML, however broken, into a tree of block elements whose leaves are blocks of text."""
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from html import unescape
 
 TEXT = "#text"
@@ -49,9 +50,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-# As in browsers, elements nested deeper than this become siblings. Their text stays.
-_MAX_DEPTH = 120
-
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
@@ -90,6 +88,15 @@ class Node:
         return [child for child in self.children if child.tag in BOXES]
 
 
+def descend(node: Node, below: Callable[[Node], Sequence[Node]]) -> Iterator[Node]:
+    """A node and all that ``below`` leads to from it, in page order. Pages can be too deep for recursion."""
+    pending = [node]
+    while pending:
+        node = pending.pop()
+        yield node
+        pending += reversed(below(node))
+
+
 def parse_page(html: str) -> Node:
     """The visible text of a page as a tree, without empty elements and without what is marked as furniture."""
     builder = _TreeBuilder()
@@ -101,7 +108,7 @@ def parse_page(html: str) -> Node:
         elif tag:
             builder.open(tag, attributes)
     root = builder.finish()
-    _prune(root, builder.chars, in_article=False)
+    _prune(root, builder.chars)
     return root
 
 
@@ -154,6 +161,7 @@ class _TreeBuilder:
 
     def __init__(self) -> None:
         self._open: list[tuple[Node, list[tuple[str, bool]]]] = [(Node("body", "body"), [])]
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._link_depth = 0
         self.chars = 0
 
@@ -168,10 +176,9 @@ class _TreeBuilder:
             while self._open[-1][0].tag == "p" or self._open[-1][0].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._pop()
             self._end_block()
-            if len(self._open) < _MAX_DEPTH:
-                node = _element(tag, attributes)
-                self._open[-1][0].children.append(node)
-                self._open.append((node, []))
+            node = _element(tag, attributes)
+            self._open[-1][0].children.append(node)
+            self._push(node)
         elif tag == "br":
             self.add_text(" ")
         elif tag == "hr":
@@ -182,7 +189,7 @@ class _TreeBuilder:
     def close(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        if any(node.tag == tag for node, _ in reversed(self._open[1:])):
+        if self._open_tags.get(tag):
             while self._pop().tag != tag:
                 pass
         elif tag in PROSE or tag in BOXES:
@@ -207,16 +214,22 @@ class _TreeBuilder:
             furniture_words = frozenset()
         else:
             return
-        if not attributes.endswith("/") and len(self._open) < 2 * _MAX_DEPTH:
+        if not attributes.endswith("/"):
             node = _element(tag, attributes, furniture_words)
             if node.is_furniture or parent.tag == tag:
-                self._open.append((node, []))
+                self._push(node)
+
+    def _push(self, node: Node) -> None:
+        self._open.append((node, []))
+        self._open_tags[node.tag] += 1
 
     def _pop(self) -> Node:
         self._end_block()
         if self._link_depth == len(self._open):
             self._link_depth = 0
-        return self._open.pop()[0]
+        node, _ = self._open.pop()
+        self._open_tags[node.tag] -= 1
+        return node
 
     def _end_block(self) -> None:
         parent, pieces = self._open[-1]
@@ -227,13 +240,19 @@ class _TreeBuilder:
         pieces.clear()
 
 
-def _prune(node: Node, page_chars: int, in_article: bool) -> None:
+def _prune(root: Node, page_chars: int) -> None:
+    """Settle the children of every element, from the leaves up."""
+    parents = [(root, root.has_article)]
+    for node, in_article in parents:
+        parents += [(child, in_article or child.has_article) for child in node.children if child.children]
+    for node, in_article in reversed(parents):
+        _prune_children(node, page_chars, in_article)
+
+
+def _prune_children(node: Node, page_chars: int, in_article: bool) -> None:
     """Drop empty elements and furniture, but for headings in an article's header and wrappers of the whole article."""
-    in_article |= node.has_article
     kept = []
     for child in node.children:
-        if child.children:
-            _prune(child, page_chars, in_article)
         is_most = 2 * child.chars > page_chars and child.tag != "header"
         wraps_article = child.has_headline and (child.has_article or is_most) or child.tag == "form" and is_most
         if child.chars and (not child.is_furniture or wraps_article or child.has_main):

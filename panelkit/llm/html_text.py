@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Generator, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import map_rows
-from panelkit.llm.dom import BOXES, PROSE, TEXT, Node, parse_page
+from panelkit.llm.dom import BOXES, PROSE, TEXT, Node, descend, parse_page
 from panelkit.llm.frames import text_or_empty
 from panelkit.llm.urls import url_host
 from panelkit.operators.hot_keys import spread
@@ -124,7 +124,8 @@ class TreeMatcher:
     def shape(self, node: Node) -> int:
         """A number that two elements share if they have the same label and layout below it."""
         if node not in self._shape_of:
-            self._shape_of[node] = self._numbered(node.label, tuple(map(self.shape, node.boxes())))
+            for box in reversed(list(descend(node, Node.boxes))):
+                self._shape_of[box] = self._numbered(box.label, tuple(map(self._shape_of.get, box.boxes())))
         return self._shape_of[node]
 
     def match(self, left: Node, right: Node) -> tuple[int, list[tuple[int, int]]]:
@@ -222,11 +223,12 @@ class Wrapper:
     def __init__(self, pages: Sequence[Node]) -> None:
         self._matcher = TreeMatcher()
         self._slot: dict[Node, object] = {}
+        self._unpaired_slots: dict[tuple, object] = {}
         self._in_article: set[Node] = set()
         shapes = Counter(map(self._matcher.shape, pages))
         typical = max(pages, key=lambda page: shapes[self._matcher.shape(page)])
         for page in pages:
-            self._assign_slots(page, typical, typical)
+            self._assign_slots(page, typical)
 
         stories = _stories(pages)
         self._pages = len(stories)
@@ -256,25 +258,28 @@ class Wrapper:
             inside[:0] = blocks[max((at for at in range(first) if in_headline[at]), default=first) : first]
         return "\n\n".join(block.text for block in inside)
 
-    def _assign_slots(self, node: Node, partner: Node | None, slot: object) -> None:
+    def _assign_slots(self, page: Node, typical: Node) -> None:
         """An element takes the slot of its partner on the typical page; without one, a slot by parent and label."""
-        self._slot[node] = slot
-        if node.tag == "article" or node in self._in_article:
-            self._in_article.update([node, *node.boxes()])
-        partners = partner.boxes() if partner else []
-        paired = {i: partners[j] for i, j in self._matcher.match(node, partner)[1]} if partner else {}
-        for place, box in enumerate(node.boxes()):
-            self._assign_slots(box, paired.get(place), paired.get(place) or (slot, box.label))
+        pending = [(page, typical, typical)]
+        while pending:
+            node, partner, slot = pending.pop()
+            self._slot[node] = slot
+            if node.tag == "article" or node in self._in_article:
+                self._in_article.update([node, *node.boxes()])
+            partners = partner.boxes() if partner else []
+            paired = {i: partners[j] for i, j in self._matcher.match(node, partner)[1]} if partner else {}
+            for place, box in enumerate(node.boxes()):
+                box_slot = paired.get(place) or self._unpaired_slots.setdefault((slot, box.label), object())
+                pending.append((box, paired.get(place), box_slot))
 
     def _key(self, parent: Node, child: Node) -> tuple:
         return self._slot[parent], child.label, child.digest
 
     def _placed(self, box: Node) -> Iterator[tuple[tuple, Node]]:
         """Every child of a layout element, with what identifies its text in that slot."""
-        for child in box.children:
-            yield self._key(box, child), child
-            if child.tag in BOXES:
-                yield from self._placed(child)
+        for parent in descend(box, Node.boxes):
+            for child in parent.children:
+                yield self._key(parent, child), child
 
     def _is_template(self, parent: Node, child: Node) -> bool:
         if child.has_article:
@@ -289,16 +294,20 @@ class Wrapper:
             return pages >= max(2, _CONSTANT_SHARE * self._pages)
         return pages == self._pages >= _MIN_PARAGRAPH_PAGES and self._originality[self._slot[parent]] > 0
 
-    def _measure_varying(self, node: Node) -> int:
+    def _measure_varying(self, page: Node) -> None:
         """Record the characters outside links of everything that isn't template."""
-        if node in self._slot:
-            chars = sum(self._measure_varying(child) for child in node.children if not self._is_template(node, child))
-            self._slot_chars[self._slot[node]] += chars
-            self._slot_uses[self._slot[node]] += 1
-        else:
-            chars = node.chars - node.link_chars
-        self._varying[node] = chars
-        return chars
+        boxes, contents = [page], []
+        for box in boxes:
+            contents.append([child for child in box.children if not self._is_template(box, child)])
+            for child in contents[-1]:
+                if child in self._slot:
+                    boxes.append(child)
+                else:
+                    self._varying[child] = child.chars - child.link_chars
+        for box, children in zip(reversed(boxes), reversed(contents)):
+            self._varying[box] = sum(self._varying[child] for child in children)
+            self._slot_chars[self._slot[box]] += self._varying[box]
+            self._slot_uses[self._slot[box]] += 1
 
     def _weight(self, node: Node) -> float:
         """A node's varying text, averaged with what its slot usually has: one short article is still the article."""
@@ -329,13 +338,9 @@ class Wrapper:
 
     def _blocks(self, node: Node) -> Iterator[tuple[Node, bool]]:
         """The blocks of text below a node that aren't template, and whether each is in a headline."""
-        if node not in self._varying:
-            return
-        if node in self._slot:
-            for child in node.children:
-                yield from self._blocks(child)
-        else:
-            yield from ((block, node.tag == "h1") for block in _leaves(node))
+        for each in descend(node, lambda box: box.children if box in self._slot and box in self._varying else ()):
+            if each in self._varying and each not in self._slot:
+                yield from ((block, each.tag == "h1") for block in _leaves(each))
 
 
 def _stories(pages: Sequence[Node]) -> list[list[Node]]:
@@ -357,15 +362,18 @@ def _stories(pages: Sequence[Node]) -> list[list[Node]]:
     return [versions for alike in by_opening.values() for _, versions in alike]
 
 
-def _story_paragraphs(node: Node, has_begun: bool = False) -> Iterator[Node]:
+def _story_paragraphs(node: Node) -> Iterator[Node]:
     """The paragraphs from the headline on, or else from the article element on; none if there is neither."""
-    for child in node.children:
-        if has_begun:
-            yield from [child] if child.tag == "p" else _story_paragraphs(child, True)
-        elif child.has_headline or child.has_article and not node.has_headline:
-            begins_deeper = any(each.has_headline or each.has_article for each in child.children)
-            yield from _story_paragraphs(child, not begins_deeper)
-            has_begun = True
+    pending: list[Node] = []
+    while leads := [each for each in node.children if each.has_headline or each.has_article and not node.has_headline]:
+        pending += reversed(node.children[node.children.index(leads[0]) + 1 :])
+        node = leads[0]
+        if not any(each.has_headline or each.has_article for each in node.children):
+            pending += reversed(node.children)
+    for part in reversed(pending):
+        for each in descend(part, lambda parent: () if parent.tag == "p" else parent.children):
+            if each.tag == "p":
+                yield each
 
 
 def _are_alike(box: Node, other: Node) -> bool:
@@ -378,7 +386,4 @@ def _are_alike(box: Node, other: Node) -> bool:
 
 
 def _leaves(node: Node) -> Iterator[Node]:
-    if node.text:
-        yield node
-    for child in node.children:
-        yield from _leaves(child)
+    return filter(attrgetter("text"), descend(node, attrgetter("children")))

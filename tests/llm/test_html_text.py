@@ -71,6 +71,26 @@ def test_a_page_on_its_own(page, text):
     assert extracted(page) == [text]
 
 
+@pytest.mark.parametrize("depth", [0, 118, 300, 5000])
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<nav><ul><li>menu</ul></nav><p>a</p><div id=comments><p>first!</div><footer>f</footer>", "a"),
+        ("<div class=ad><div>buy</div>now</div><p>a <span class=ad>buy</span>b", "a b"),
+        ("<div>a<div>b</div>c</div>d", "a\n\nb\n\nc\n\nd"),
+        ("<div>x</div><article><header><h1>t</h1><p>by me</header><p>a</article><div>y</div>", "t\n\na"),
+    ],
+    ids=["furniture", "end tags", "order", "article"],
+)
+def test_markup_means_the_same_at_any_depth(page, text, depth):
+    assert extracted("<div>" * depth + page) == [text]
+
+
+def test_a_template_is_found_at_any_depth():
+    pages, texts = zip(*map(opaque_page, range(1, 9)))
+    assert extracted(*("<div>" * 2000 + page for page in pages)) == list(texts)
+
+
 def test_tree_matching_finds_the_largest_ordered_matching():
     left = parse_page("<div>a</div><div><section>b</section><section>c</section></div><table><td>d</table>")
     right = parse_page("<div><section>x</section><section>y</section></div><section>z</section><table><td>w</table>")
