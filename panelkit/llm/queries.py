@@ -100,14 +100,11 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
     """Every document's shard and slot. Shards are balanced by bytes, so adding one moves rows: no ``grown_shard``."""
-    text = text_or_empty("text")
-    manifest = read_corpus_table(spark, folder, "documents").select(
-        "doc_id", text_size().alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")
-    )
-    return assign_shards(manifest, shards, size=F.col("size"), group=F.col("text_hash")).select(
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return assign_shards(docs, shards).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        text_size().alias("size"),
+        F.crc32(text_or_empty("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -33,6 +33,14 @@ def test_the_sample_corpus_is_balanced(spark, corpus_folder, sample_texts):
     assert sorted(sizes) == list(range(8)) and all(abs(size - sizes.total() / 8) <= slack for size in sizes.values())
 
 
+def test_the_texts_of_the_sample_corpus_travel_to_their_shards(spark, corpus_folder):
+    plan = queries.shard_assignments(spark, corpus_folder)._jdf.queryExecution().sparkPlan()
+    while plan.nodeName() != "Exchange":
+        plan = plan.children().head()
+    assert "text" in list(plan.schema().fieldNames())
+    assert {"size", "text_crc32"}.isdisjoint(plan.schema().fieldNames())
+
+
 def test_cuts_meet_a_tight_tolerance_in_one_exchange_whatever_the_partitioning(spark):
     docs = numbered(spark, 30_000, "concat(id, repeat('x', int(id % 20)))")
     sharded = assign_shards(docs, 5, tolerance=0.0002)
