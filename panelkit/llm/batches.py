@@ -80,7 +80,7 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema, max_rows: int = 4096) -
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += sum(len(value) for value in row if isinstance(value, str))
+        size += _characters(row)
         if len(held) == max_rows or size >= SLICE_BYTES:
             yield batch(held)
             held, size = [], 0
@@ -88,6 +88,17 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema, max_rows: int = 4096) -
         yield batch(held)
 
 
+def _characters(values: Sequence) -> int:
+    """The length of all texts among the values, and in the tuples that they list."""
+    size = 0
+    for value in values:
+        if isinstance(value, str):
+            size += len(value)
+        elif isinstance(value, list) and value and isinstance(value[0], tuple):
+            size += sum(map(_characters, value))
+    return size
+
+
 def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which each starts and the last one ends."""
     texts = texts.cast(pa.large_binary())
