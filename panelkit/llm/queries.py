@@ -12,6 +12,7 @@ from panelkit.llm.html_text import extract_main_text
 from panelkit.llm.minhash import Similarity
 from panelkit.llm.near_duplicates import group_near_duplicates
 from panelkit.llm.pieces import encode_pieces
+from panelkit.llm.quality_model import fit_quality_model, is_held_out
 from panelkit.llm.secret_scan import PATTERN_KINDS, find_secrets
 from panelkit.llm.sharding import assign_shards, text_size
 from panelkit.llm.token_counts import count_tokens
@@ -110,3 +111,10 @@ def shard_assignments(spark: SparkSession, folder: str, shards: int = 8) -> Data
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score from a classifier that has not seen the labels of the ``held_out`` fold."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    model = fit_quality_model(docs, labels.where(~is_held_out()))
+    return model.score(docs, threshold=0.3).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
