@@ -5,34 +5,12 @@ from datetime import datetime
 import pytest
 
 from panelkit import jobs
-from tests.made_up_tables import write_tables
+from tests.made_up_tables import ALL, events, people, pupils, revision, series, write_tables
 from tests.support import assert_same_rows
 
-ALL = "overall"
 MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
 
-def people(value, year=2000, sex="both", state="Alta", age=ALL, ethnicity=ALL, district=None):
-    return state, f"{year}-01-01", sex, age, ethnicity, value, district
-
-
-def events(value, year=2000, sex="both", state="Alta", ethnicity=ALL, district=None):
-    return state, f"{year}-01-01", sex, ethnicity, value, district
-
-
-def pupils(value, year=2000, sex="m", state="Alta"):
-    return year, sex, state, value
-
-
-def revision(number, issued_at, value, withdrawn=False, **cell):
-    return number, issued_at, "births", *events(value, **cell), withdrawn
-
-
-def series(row, values, first_year=2000, **labels):
-    """A row for each value in consecutive years; None leaves a gap."""
-    return [row(value, year, **labels) for year, value in enumerate(values, first_year) if value is not None]
-
-
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a job on the given tables. The only target state is Alta, unless others are given."""
