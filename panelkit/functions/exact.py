@@ -168,6 +168,17 @@ def share_half_even(total: Column, part: Column, whole: Column) -> Column:
     return _let(F.struct(in_doubles, total.alias("total"), part.alias("part"), whole.alias("whole")), rounded)
 
 
+def exceeds_percent(part: Column, whole: Column, percent: float) -> Column:
+    """Whether ``part`` is more than ``percent`` (at most 100) of ``whole``; both are amounts of at least 0.
+
+    Doubles decide where their error can't reach the limit, and exact division everywhere else.
+    """
+    estimate, limit = part.cast("double"), whole.cast("double") * (percent / 100)
+    division = multiply_divide(_in_least_units(whole), _decimal(percent).cast(AMOUNT), _decimal(100).cast(AMOUNT))
+    is_close = F.abs(estimate - limit) <= limit * 1e-14
+    return F.when(is_close, _in_least_units(part) > division.quotient).otherwise(estimate > limit)
+
+
 def ratio_order(numerator: Column, denominator: Column) -> Column:
     """A key that sorts ratios of amounts as exact fractions would; ``denominator`` > 0.
 
@@ -202,7 +213,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 @cache
-def _decimal(number: int | str) -> Column:
+def _decimal(number: float | str) -> Column:
     return F.expr(f"{number}BD")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.labels import clean_sex, clean_state, known_sex
 from panelkit.functions.parsing import year_of
 from panelkit.functions.text import folded, folds_to
+from panelkit.operators.hot_keys import look_up
 from panelkit.operators.reshape import with_costly_columns
 from panelkit.vocabulary import CELL_KEY, OVERALL, Spellings
 
@@ -91,8 +92,11 @@ def overall_rows(rows: DataFrame) -> DataFrame:
     return rows.where(is_overall())
 
 
-def apply_aliases(table: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Replace each clean ``state`` that has an alias, once; chains aren't followed."""
+def apply_aliases(table: DataFrame, aliases: DataFrame, *, spread: bool = False) -> DataFrame:
+    """Replace each clean ``state`` that has an alias, once; chains aren't followed.
+
+    ``spread`` is for rows that haven't been summed yet, of which one state may have too many for a task.
+    """
     renamings = aliases.select(F.col("alias_name").alias("state"), F.col("state").alias("new_name"))
-    renamed = table.join(renamings, "state", "left")
+    renamed = look_up(table, renamings, ["state"]) if spread else table.join(renamings, "state", "left")
     return renamed.withColumn("state", F.coalesce("new_name", "state")).drop("new_name")

@@ -21,12 +21,29 @@ MAX_SALTS = 4096
 # in the plain way, and holds less than one part in this many of the result.
 MAX_HOT_KEYS = 10_000
 
+# The largest lookup table that is broadcast, in bytes of its rows as JSON.
+MAX_LOOKUP_BYTES = 32 << 20
+
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal rows over all shuffle partitions before they multiply; going by their size, Spark would merge them."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
+def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a ``table`` of one row per key to rows of which a single key may hold most.
+
+    The table is stored and measured. If it is small it is broadcast. If not, the rows are dealt over salts,
+    and each row of the table is copied to just the salts that its key has.
+    """
+    table, measured = materialize_counting(table, size=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    if (measured["size"] or 0) <= MAX_LOOKUP_BYTES:
+        return df.join(F.broadcast(table), list(keys), how)
+    salted = materialize(df.withColumn("salt", F.spark_partition_id() % MAX_SALTS))
+    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def with_group_aggregates(
     df: DataFrame,
     keys: Sequence[str],

@@ -1,5 +1,6 @@
 """Build the published tables from source rows and partial sums."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from panelkit.functions.exact import or_zero, to_amount, to_count
 from panelkit.functions.rates import guarded_rate, rate
 from panelkit.operators.allocation import SplitMode, SplitRule, allocate_totals
 from panelkit.operators.cleaning import clean_labels, slice_totals
-from panelkit.operators.grid import per_sex
+from panelkit.operators.grid import GRID_KEY, per_sex
 from panelkit.operators.hot_keys import left_join_all
 from panelkit.operators.tally import amount, amount_name
 from panelkit.vocabulary import (
@@ -78,7 +79,12 @@ def gapless_panel(grid: DataFrame, rule: SplitRule = SplitRule(), population_uni
 
     ``population_unit`` is the number of persons that a population of 1 stands for in the rates.
     """
-    counts = per_sex(allocate_totals(grid, VITAL_EVENTS, rule), lambda sex: _measures(sex, VITAL_EVENTS))
+    return vital_panel(allocate_totals(grid, VITAL_EVENTS, rule), population_unit)
+
+
+def vital_panel(table: DataFrame, population_unit: float, keep: Sequence[str] = GRID_KEY) -> DataFrame:
+    """The rows of a :func:`gapless_panel`, from a table whose both-sexes totals have been allocated already."""
+    counts = per_sex(table, lambda sex: _measures(sex, VITAL_EVENTS), keep)
     increase = F.col("live_births") - F.col("deaths")
     return counts.withColumns(_rates(population_unit) | {"natural_increase": increase})
 

@@ -1,9 +1,9 @@
 -- Every both-sexes total of births and deaths, split under each build's rule in whole millionths.
--- uses: plain_sums, figures, aliased_figures
+-- uses: plain_sums, figures, true_figures
 WITH amounts AS (
     SELECT unnest(['plain', 'one_run', 'staged']) AS build, * FROM plain_sums
     UNION ALL SELECT 'figures', * FROM figures
-    UNION ALL SELECT 'corrected', * FROM aliased_figures
+    UNION ALL FROM true_figures
 ), weights AS (
     SELECT build, state, year,
         CASE WHEN build = 'staged' THEN 0 END AS absent,

@@ -143,7 +143,7 @@ def headlines_of(table: DataFrame, sources: Sequence[str]) -> DataFrame:
     return table.select(*STATE_YEAR, *(headline(source).alias(source) for source in sources))
 
 
-def by_state_year(amounts: DataFrame, sources: Sequence[str]) -> DataFrame:
+def by_state_year(amounts: DataFrame, sources: Sequence[str], labels: Sequence[str] = STATE_YEAR) -> DataFrame:
     """The state-year table of rows that have a ``source``, an ``amount`` and a clean state, year and sex."""
     sums = [
         F.expr(f"sum(amount) FILTER (WHERE source = '{source}' AND sex = '{sex}')")
@@ -151,7 +151,7 @@ def by_state_year(amounts: DataFrame, sources: Sequence[str]) -> DataFrame:
         .alias(amount_name(source, sex))
         for source, sex in product(sources, KNOWN_SEXES)
     ]
-    return amounts.groupBy(*STATE_YEAR).agg(*sums)
+    return amounts.groupBy(*labels).agg(*sums)
 
 
 def amount_name(source: str, sex: str) -> str:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.errors import OutputError
+
 
 def _resolve(spark: SparkSession, path: str):
     # Each dot of a name that is spelled as attributes would be a call to the JVM.
@@ -68,3 +70,21 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder that this run has written its final name, which must be free."""
+    file_system, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OutputError(f"{path} can't be renamed to {new_path}")
