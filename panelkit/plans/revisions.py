@@ -1,11 +1,16 @@
 """Apply the feed of corrections to stored counts and rates, and keep their history."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import or_zero
 from panelkit.functions.rates import vital_measures
-from panelkit.operators.reshape import unfold
+from panelkit.operators.cleaning import overall_rows
+from panelkit.operators.point_in_time import HISTORY_COLUMNS, cell_periods, sums_as_of
+from panelkit.operators.reshape import unfold, union_all
 from panelkit.operators.revisions import (
     REVISED_KEY,
     newer_than_stored,
@@ -15,14 +20,16 @@ from panelkit.operators.revisions import (
     usable_revisions,
     versions,
 )
-from panelkit.operators.tally import by_state_year, headlines, headlines_of
-from panelkit.sources.inputs import Inputs, as_inputs, read_declared
+from panelkit.operators.tally import by_state_year, headline, headlines, headlines_of, tally
+from panelkit.sources.inputs import Inputs, as_inputs, conform, read_declared, read_table
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.versioned import KeyedTable
-from panelkit.vocabulary import CUBES, STATE_YEAR, VITAL_EVENTS
+from panelkit.vocabulary import CUBES, PANEL_KEY, POPULATION, STATE_YEAR, VITAL_EVENTS
 from panelkit.workspace import materialize
 
+YEAR_ENDS = tuple(datetime(year, 12, 31) for year in (2022, 2023, 2024))
+
 
 def revision_upsert(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
     """Merge corrections into the stored birth and death counts: update, insert and delete cells.
@@ -66,6 +73,26 @@ def revision_history(spark: SparkSession, inputs: Inputs | str, output: str | No
     return JobOutput(spark, "revision_history", output).table(history, "revision_history")
 
 
+def vital_rates_as_of(
+    spark: SparkSession, inputs: Inputs | str, *, history: str | None = None, times: Sequence[datetime] = YEAR_ENDS
+) -> DataFrame:
+    """Reproduce the table of vital rates as it stood at each of ``times``, to check or repeat a past report.
+
+    A revision counts from the very moment of its issue. ``history`` is the table that :func:`revision_history` stored;
+    without it, one is first made from the feed, in the shared folder. The cubes are read once for all times, and
+    neither the history nor any published table is changed.
+    """
+    stored = revision_history(spark, inputs) if history is None else read_table(spark, history)
+    events = cell_periods(
+        overall_cells(read_sources(spark, inputs, VITAL_EVENTS)), conform(stored, HISTORY_COLUMNS, "history")
+    )
+    population = tally(overall_rows(read_sources(spark, inputs, [POPULATION])))
+    keys = ["as_of", *STATE_YEAR]
+    table = by_state_year(sums_as_of(union_all([events, population]), ["source", *PANEL_KEY], times), CUBES, keys)
+    populated = table.where(headline(POPULATION).isNotNull())
+    return populated.select(*keys, *vital_measures(*map(headline, CUBES))).drop("natural_increase")
+
+
 def revision_impact(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Show how far the corrections would move each year's births and deaths, before any table is changed.
 
