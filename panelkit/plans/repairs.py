@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import checked, or_zero
+from panelkit.operators.age_profiles import age_groups, divide_groups
 from panelkit.operators.cleaning import slice_detail
 from panelkit.operators.grid import complete_grid, per_sex
 from panelkit.operators.raking import SWEEPS, rake
@@ -83,3 +84,12 @@ def population_interpolation(
     )
     filled = interpolate(series, ["state", "sex"], "population")
     return filled.where("is_wanted").select(*PANEL_KEY, "population", "method")
+
+
+def five_year_age_panel(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Give each state's population by sex and five-year age band, in the years between censuses too.
+
+    Those years have only three broad age groups. Each is divided by the age profile of the state's nearest census,
+    else by that of all states, else evenly; ``method`` says which. Nothing is rounded, so bands add up to their group.
+    """
+    return divide_groups(age_groups(read_sources(spark, inputs, [POPULATION])))
