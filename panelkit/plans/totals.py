@@ -16,7 +16,7 @@ from panelkit.operators.quality import first_rows
 from panelkit.operators.tally import headlines
 from panelkit.session import in_parallel
 from panelkit.sources import files
-from panelkit.sources.inputs import Inputs, has_input, read_aliases
+from panelkit.sources.inputs import Inputs, conform, has_input, is_path, read_aliases, read_table
 from panelkit.sources.outputs import JobOutput, write_table
 from panelkit.sources.stages import is_export, read_stage, run_stage
 from panelkit.sources.statistics import read_sources
@@ -81,10 +81,32 @@ def vital_rates(
     else:
         extract = partial(_extract_population, spark, inputs, out, years, strict)
         population = _stage_totals(spark, inputs, stage, extract, years, strict)
-    events = _dated_totals(spark, inputs, VITAL_EVENTS, years, strict, out.path("undated_events"))
-    rates = materialize(join_vital_totals(population, events))
-    _export(out, rates, sample_size=10)
-    return rates
+    return _publish_rates(inputs, population, out, years, strict)
+
+
+def rates_from_stored_totals(
+    spark: SparkSession,
+    inputs: Inputs | str,
+    output: str | None = None,
+    *,
+    totals: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Derive the :func:`vital_rates` of totals that an earlier run stored. The population cube is never opened.
+
+    ``totals`` is the output folder of :func:`population_totals` (by default this job's own), its stage or its CSV
+    export, or a catalog table with the same columns. They alone decide which states and years appear, and stay as
+    they are. Of the ``inputs`` only births and deaths are read.
+    """
+    out = JobOutput(spark, "rates_from_stored_totals", output)
+    totals = totals or out.folder
+    if not is_path(totals):
+        population = conform(read_table(spark, totals), STAGE_COLUMNS, "totals")
+    elif not is_export(spark, totals) and files.exists(spark, f"{totals}/{STAGE_NAME}"):
+        population = read_stage(spark, f"{totals}/{STAGE_NAME}", STAGE_COLUMNS)
+    else:
+        population = read_stage(spark, totals, STAGE_COLUMNS)
+    return _publish_rates(inputs, materialize(population), out, None, strict)
 
 
 def corrected_vital_rates(
@@ -122,6 +144,15 @@ def merge_fanout(spark: SparkSession, inputs: Inputs | str, *, years: Sequence[i
     return counts.where((population > 0) & ~is_one_to_one).withColumn("merged_rows", merged_rows)
 
 
+def _publish_rates(
+    inputs: Inputs | str, population: DataFrame, out: JobOutput, years: Sequence[int] | None, strict: bool
+) -> DataFrame:
+    events = _dated_totals(out.spark, inputs, VITAL_EVENTS, years, strict, out.path("undated_events"))
+    rates = materialize(join_vital_totals(population, events))
+    _export(out, rates, sample_size=10)
+    return rates
+
+
 def _stage_totals(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -145,13 +176,13 @@ def _dated_totals(
     spark: SparkSession,
     inputs: Inputs | str,
     sources: Sequence[str],
-    years: Sequence[int],
+    years: Sequence[int] | None,
     strict: bool,
     quarantine: str,
 ) -> DataFrame:
-    """The grand totals of ``years``. The cubes are scanned once for these and for the undated ones."""
+    """The grand totals of ``years``, or of all. The cubes are scanned once for these and for the undated ones."""
     totals = grand_totals(read_sources(spark, inputs, sources, PUBLISHED))
-    totals = materialize(totals.where(in_years(years) | F.col("year").isNull()))
+    totals = materialize(totals if years is None else totals.where(in_years(years) | F.col("year").isNull()))
     undated = write_table(totals.where("year IS NULL").drop("year"), quarantine)
     if strict and (unreadable := undated.where("date IS NOT NULL").first()):
         raise InputError(f"unreadable {unreadable.source} date {unreadable.date!r}; see {quarantine} for all")
