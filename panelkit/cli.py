@@ -5,14 +5,16 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from enum import Enum
+from functools import partial
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from panelkit import jobs
 from panelkit.errors import PanelkitError
 from panelkit.session import build_session
-from panelkit.sources.inputs import TABLE_NAMES, Inputs
+from panelkit.sources.inputs import NAMED_ROLES, TABLE_NAMES, Inputs
 from panelkit.sources.outputs import JobOutput
 from panelkit.vocabulary import SOURCES, Spellings
 
@@ -20,12 +22,13 @@ from panelkit.vocabulary import SOURCES, Spellings
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = vars(_parser().parse_args(arguments))
-    job, show = getattr(jobs, options.pop("job")), options.pop("show")
+    job, show, file_columns = getattr(jobs, options.pop("job")), options.pop("show"), options.pop("file_columns")
     inputs = Inputs(
         options.pop("data"),
         **{name: options.pop(name) for name in [*TABLE_NAMES, "date_formats"]},
         **{name: dict(options.pop(name)) for name in ("year_columns", "count_columns")},
         spellings=Spellings(*map(options.pop, Spellings._fields)),
+        file_columns={role: [name for of, name in file_columns if of == role] for role, _ in file_columns},
     )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelkit").setLevel(logging.INFO)
@@ -57,12 +60,12 @@ def year_list(text: str) -> list[int]:
     return years
 
 
-def named_column(text: str) -> tuple[str, str]:
-    """The source and the column of ``births=abs``."""
-    source, _, name = text.partition("=")
-    if source not in SOURCES or not name:
-        raise argparse.ArgumentTypeError(f"{text} isn't SOURCE=NAME with one of {', '.join(SOURCES)}")
-    return source, name
+def named_column(text: str, owners: Sequence[str] = SOURCES) -> tuple[str, str]:
+    """The source and the column of ``births=abs``, or the role and the column of ``sex=jantina``."""
+    owner, _, name = text.partition("=")
+    if owner not in owners or not name:
+        raise argparse.ArgumentTypeError(f"{text} isn't one of {', '.join(owners)}, followed by =NAME")
+    return owner, name
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -87,6 +90,8 @@ def _add_reading_options(command: argparse.ArgumentParser) -> None:
     reading.add_argument("--date-formats", nargs="+", default=(), metavar="PATTERN", help="besides yyyy-MM-dd")
     for flag in ("--year-columns", "--count-columns"):
         reading.add_argument(flag, nargs="+", default=(), type=named_column, metavar="SOURCE=NAME")
+    of_role = partial(named_column, owners=NAMED_ROLES)
+    reading.add_argument("--file-columns", nargs="+", default=(), type=of_role, metavar="ROLE=NAME")
     for name, words in Spellings()._asdict().items():
         flag = "--" + name.replace("_", "-")
         reading.add_argument(flag, nargs="*", default=words, metavar="TEXT", help=f"default: {list(words)}")
@@ -106,7 +111,9 @@ def _how_to_parse(annotation: type) -> dict:
     if isinstance(annotation, UnionType):
         (annotation,) = set(get_args(annotation)) - {NoneType}
     if get_origin(annotation) is Sequence:
-        return {"type": get_args(annotation)[0], "nargs": "+"}
+        return _how_to_parse(get_args(annotation)[0]) | {"nargs": "+"}
+    if annotation is datetime:
+        return {"type": datetime.fromisoformat}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     if issubclass(annotation, Enum):

@@ -11,6 +11,9 @@ from panelkit.vocabulary import MISSING_TOKENS
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A record must fit into a task. A file with a much longer one, as two stray quotes make, is refused by name.
+MAX_RECORD_BYTES = 64 << 20
+
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _BARE_FIELD = r'(?:[^",\r\n]++|\r(?!\n))*+'
 _FIELD = rf"(?>{_QUOTED_FIELD}|{_BARE_FIELD})"

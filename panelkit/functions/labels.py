@@ -54,6 +54,7 @@ def _sex_spelled(word: Column, spellings: Spellings) -> Column:
         F.when(word.isin(_lowered(spellings.male_spellings)), MALE)
         .when(word.isin(_lowered(spellings.female_spellings)), FEMALE)
         .when(contains_any(word, _lowered(spellings.both_markers)), BOTH)
+        .when(word.isin(_lowered(spellings.both_spellings)), BOTH)
     )
 
 

@@ -8,18 +8,10 @@ from panelkit.functions.exact import array_total, or_zero
 from panelkit.functions.file_roles import count_place, field, fields_at, is_count_name, name_at, year_place, year_rule
 from panelkit.functions.parsing import is_readable, to_integer, to_number, to_year, year_in_formats, year_of
 from panelkit.layouts import BY_DATE, LOOSE, ONE_RUN_BUILD, STAGED_BUILD
-from panelkit.operators.delivered_files import (
-    ACCEPTED,
-    assess_files,
-    file_columns,
-    parse_files,
-    sound_files,
-    unpack_files,
-    verdict,
-)
+from panelkit.operators.delivered_files import ACCEPTED, file_columns, parse_files, sound_files
 from panelkit.operators.reshape import with_costly_columns
 from panelkit.operators.tally import tally
-from panelkit.sources.deliveries import read_deliveries
+from panelkit.sources.deliveries import delivered_rows, delivery_verdicts, read_deliveries
 from panelkit.sources.inputs import Inputs, as_inputs
 from panelkit.sources.outputs import JobOutput
 from panelkit.vocabulary import CUBES, STATE_YEAR, VITAL_EVENTS
@@ -129,7 +121,7 @@ def count_rule_conflicts(spark: SparkSession, inputs: Inputs | str) -> DataFrame
 
 def delivery_validation(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
     """Check every file before a build and say why it can't be used; quarantine those that aren't accepted."""
-    verdicts = materialize(assess_files(read_deliveries(spark, inputs)).select(F.inline(F.array(verdict()))))
+    verdicts = materialize(delivery_verdicts(read_deliveries(spark, inputs, any_size=True), as_inputs(inputs)))
     JobOutput(spark, "delivery_validation", output).table(verdicts.where(F.col("status") != ACCEPTED), "rejected_files")
     records = F.when(F.col("status") != "unknown_dataset", F.col("records"))
     return verdicts.select("file_id", "status", records.alias("records"))
@@ -141,8 +133,7 @@ def delivery_overlaps(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     ``surplus`` is what the files other than the latest contribute. ``is_conflict`` tells files with
     different sums from a file that was merely sent again.
     """
-    inputs = as_inputs(inputs)
-    rows = unpack_files(assess_files(read_deliveries(spark, inputs)), inputs.date_formats, inputs.spellings)
+    rows = delivered_rows(read_deliveries(spark, inputs, any_size=True), as_inputs(inputs))
     file_sums = (
         tally(rows, STATE_YEAR, flags=["file_id", "received_at"])
         .groupBy(F.col("source").alias("dataset"), *STATE_YEAR, "file_id", "received_at")

@@ -27,6 +27,9 @@ TABLE_NAMES = {
     "deliveries": "csv_deliveries",
 }
 
+# The roles for which columns of delivered files can be named. A year column holds numbers, and a date column days.
+NAMED_ROLES = ("state", "district", "sex", "age", "ethnicity", "year", "date", "count")
+
 _CSV_SUFFIXES = (".csv", ".CSV", ".csv.gz", ".csv.bz2")
 
 
@@ -42,6 +45,9 @@ class Inputs:
     also accepted; ``yyyy-MM-dd`` is always understood. ``year_columns`` and ``count_columns`` name a source table's
     columns outright, as in ``{"births": "abs"}``, in place of the rules that look for them. ``spellings`` holds
     the state prefixes and the words for the sexes.
+
+    Delivered cube files differ, so in them a named column counts only where a file has it. ``file_columns`` lists
+    more such names for any of :data:`NAMED_ROLES`, as in ``{"sex": ["jantina", "gender"]}``; the earliest wins.
     """
 
     folder: str | None = None
@@ -57,6 +63,16 @@ class Inputs:
     year_columns: Mapping[str, str] = field(default_factory=dict)
     count_columns: Mapping[str, str] = field(default_factory=dict)
     spellings: Spellings = Spellings()
+    file_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.file_columns) - set(NAMED_ROLES)):
+            raise InputError(f"columns can be named for {', '.join(NAMED_ROLES)}, but not for {unknown}")
+
+    def column_names(self, role: str, dataset: str) -> list[str]:
+        """The names that give a column of a delivered file this role outright, in order of priority."""
+        of_sources = {"date": self.year_columns, "year": self.year_columns, "count": self.count_columns}.get(role, {})
+        return [*filter(None, [of_sources.get(dataset)]), *self.file_columns.get(role, ())]
 
 
 def as_inputs(inputs: Inputs | str) -> Inputs:

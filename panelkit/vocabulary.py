@@ -53,12 +53,13 @@ BOTH_MARKERS = ("both", "total")
 
 
 class Spellings(NamedTuple):
-    """The word lists by which state and sex labels are read. Case doesn't matter."""
+    """The word lists by which labels are read, in any case. A spelling is a whole label, a marker any part of one."""
 
     state_prefixes: Sequence[str] = STATE_PREFIXES
     male_spellings: Sequence[str] = MALE_SPELLINGS
     female_spellings: Sequence[str] = FEMALE_SPELLINGS
     both_markers: Sequence[str] = BOTH_MARKERS
+    both_spellings: Sequence[str] = ()
 
 
 # Field contents that spreadsheets and statistics packages write for "no value".
