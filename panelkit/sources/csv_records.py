@@ -3,6 +3,9 @@
 A line with an odd number of quotes opens or closes such a field. One scan counts these lines in every split,
 which tells for each split whether it starts and whether it ends inside a record. Only the lines of the records
 that cross from one split into the next are shuffled; all other lines are joined where they lie.
+
+The same scan checks that these lines can open and close a field in turn. So two stray quotes stop the job before
+anything gathers the lines between them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.errors import InputError
-from panelkit.functions.csv_text import LATIN_1, UTF_8
+from panelkit.functions.csv_text import LATIN_1, MAX_RECORD_BYTES, UTF_8, is_well_quoted
 from panelkit.workspace import materialize_counting
 
 # The most splits whose survey is broadcast, at about 100 bytes each. A million splits of 128 MB are 128 TB.
@@ -23,6 +26,12 @@ MAX_BROADCAST_SPLITS = 1_000_000
 
 _CHECKSUM_RANGE = 2**32
 
+_COMPLAINTS = {
+    "is_unclosed": "a quote is never closed",
+    "is_misplaced": "a quote is out of place",
+    "is_endless": "a quoted field is too long for a task",
+}
+
 # Unless this is set, Spark cuts files by the number of executors that it has at the moment.
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -52,8 +61,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def survey_files(spark: SparkSession, path: str) -> Survey:
-    """Find each file's encoding and header line, and where its splits cut records. Stops at an unclosed quote.
+    """Find each file's encoding and header line, and where its splits cut records.
 
+    Stops at a quote that is never closed, and at a record across splits that is badly quoted or far too long.
     Later scans must cut the files in the same places, so the session's least number of splits is fixed from now on.
     """
     if spark.conf.get(_MIN_SPLITS, None) is None:
@@ -62,6 +72,8 @@ def survey_files(spark: SparkSession, path: str) -> Survey:
     is_filled = ~F.col("line").isin("", "\r")
     # The least of these holds the first line's checksum. A number, unlike the line itself, aggregates without a sort.
     numbered_checksum = line_id % 2**31 * _CHECKSUM_RANGE + F.crc32("line")
+    can_open = toggles & is_well_quoted(F.concat("line", F.lit('"')))
+    can_close = toggles & is_well_quoted(F.concat(F.lit('"'), "line", F.lit("\n")))
     counted = (
         read_lines(spark, path)
         .groupBy("file", "offset", "length")
@@ -72,6 +84,8 @@ def survey_files(spark: SparkSession, path: str) -> Survey:
             F.count_if(toggles).alias("toggles"),
             F.min(F.when(toggles, line_id)).alias("first_toggle"),
             F.max(F.when(toggles, line_id)).alias("last_toggle"),
+            F.min(F.when(can_close, line_id)).alias("first_closing"),
+            F.max(F.when(can_open, line_id)).alias("last_opening"),
             F.min(F.when(is_filled, line_id)).alias("first_filled"),
             (F.min(F.when(is_filled, numbered_checksum)) % _CHECKSUM_RANGE).alias("checksum"),
         )
@@ -80,10 +94,14 @@ def survey_files(spark: SparkSession, path: str) -> Survey:
     earlier = whole_file.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(toggles).over(earlier), F.lit(0))
     starts_inside, ends_inside = before % 2 == 1, (before + toggles) % 2 == 1
+    closes_badly, opens_badly = F.expr("NOT first_closing <=> first_toggle"), F.expr("NOT last_opening <=> last_toggle")
+    last_toggled = F.max(F.when(toggles > 0, F.col("offset") + F.col("length"))).over(earlier)
     splits = counted.withColumns(
         {
             "encoding": F.when(F.bool_and("is_utf8").over(whole_file), UTF_8).otherwise(LATIN_1),
             "is_unclosed": F.sum(toggles).over(whole_file) % 2 == 1,
+            "is_misplaced": (starts_inside & closes_badly) | (ends_inside & opens_badly),
+            "is_endless": starts_inside & (F.col("offset") - last_toggled > MAX_RECORD_BYTES),
             "header_id": F.when(F.count("first_filled").over(earlier) == 0, F.col("first_filled")),
             "head_end": F.when(starts_inside, F.coalesce("first_toggle", F.lit(2**63 - 1))),
             "tail_start": F.when(ends_inside, F.col("last_toggle")),
@@ -97,10 +115,11 @@ def survey_files(spark: SparkSession, path: str) -> Survey:
         n_splits=F.count("*"),
         toggles=F.sum(toggles),
         crossings=F.count("head_end"),
-        unclosed=F.min(F.when(F.col("is_unclosed"), F.col("file"))),
+        **{fault: F.min(F.when(F.col(fault), F.col("file"))) for fault in _COMPLAINTS},
     )
-    if found["unclosed"]:
-        raise InputError(f"a quote is never closed in {found['unclosed']}")
+    for fault, complaint in _COMPLAINTS.items():
+        if found[fault]:
+            raise InputError(f"{complaint} in {found[fault]}")
     return Survey(path, splits, found["n_splits"], bool(found["toggles"]), bool(found["crossings"]))
 
 
@@ -135,10 +154,13 @@ def read_records(spark: SparkSession, survey: Survey) -> DataFrame:
 
 def _join_in_place(lines: DataFrame) -> DataFrame:
     """Join lines into records, where each partition has the lines of whole records in their order."""
+    limit, complaint = MAX_RECORD_BYTES, _COMPLAINTS["is_endless"]
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []
         for batch in batches:
+            if unfinished and unfinished[0]["line"].nbytes > limit:
+                raise ValueError(f"{complaint} in {unfinished[0]['file'][0]}")
             batch = pa.concat_batches([*unfinished, batch]) if unfinished else batch
             is_inside = np.logical_xor.accumulate(batch["toggles"].to_numpy(zero_copy_only=False))
             bounds = np.concatenate([[0], np.flatnonzero(~is_inside) + 1]).astype(np.int32)

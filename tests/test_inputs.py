@@ -79,6 +79,16 @@ def test_a_broken_file_stops_the_job_and_is_named(table, records, complaint):
         table(f"a,b\n{records}").select("a").count()
 
 
+@pytest.mark.parametrize(
+    "opening, closing, complaint",
+    [('1,2"', '5,6"', "out of place"), ('1,"2', '5,"6', "out of place"), ('1,"2', '5,6"', "too long")],
+)
+def test_stray_quotes_many_splits_apart_stop_the_first_scan(spark, table, monkeypatch, opening, closing, complaint):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 50_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7k"}), pytest.raises(InputError, match=complaint):
+        table(f"a,b\n{opening}\n" + "3,4\n" * 20_000 + f"{closing}\n")
+
+
 def test_splits_that_change_between_two_scans_stop_the_job(spark, table):
     found = table("a,b\n" + "1,2\n" * 5000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7k"}), pytest.raises(Exception, match="splits changed"):
