@@ -51,10 +51,21 @@ def maintain(
     table = KeyedTable(out.spark, out.path(out.job), keys)
     if start_with is not None and not table.exists():
         table.upsert(start_with)
+    run_batches(out, aggregate, lambda changed: table.upsert(finish(changed)), every)
+    if not table.exists():
+        table.upsert(finish(out.spark.createDataFrame([], aggregate.schema)))
+    return table.read()
+
+
+def run_batches(out: JobOutput, stream: DataFrame, handle: Callable[[DataFrame], None], every: int | None) -> None:
+    """Pass the new or changed rows of each batch to ``handle``: until none are left, or ``every`` so many seconds.
+
+    After a stop the unfinished batch is passed again, so handling a batch twice must do no harm.
+    """
     trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
     query = (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: table.upsert(finish(changed)))
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda rows, _: handle(rows))
         .option("checkpointLocation", out.path(f"{out.job}_checkpoint"))
         .trigger(**trigger)
         .start()
@@ -63,6 +74,3 @@ def maintain(
         query.awaitTermination()
     finally:
         query.stop()
-    if not table.exists():
-        table.upsert(finish(out.spark.createDataFrame([], aggregate.schema)))
-    return table.read()
