@@ -4,6 +4,7 @@ from panelkit.models.clusters import state_profile_clusters
 from panelkit.models.column_roles import column_role_model
 from panelkit.models.imputation import death_count_imputation
 from panelkit.models.male_share import male_share_model
+from panelkit.models.mortality import age_adjusted_mortality
 from panelkit.models.projection import cohort_population_projection
 from panelkit.plans.exports import cube_csv_round_trip, ordered_population_export
 from panelkit.plans.file_checks import (
@@ -24,7 +25,13 @@ from panelkit.plans.indicators import (
     panel_rollup,
     sex_gap_indicators,
 )
-from panelkit.plans.ingest import cube_file_ingest, delivered_student_panel, student_file_ingest
+from panelkit.plans.ingest import (
+    configured_panel,
+    cube_file_ingest,
+    delivered_student_panel,
+    large_delivery_ingest,
+    student_file_ingest,
+)
 from panelkit.plans.labels import (
     alias_chain_resolution,
     alias_suggestions,
@@ -48,8 +55,14 @@ from panelkit.plans.panels import (
     panel_diagnostics,
     student_panel,
 )
-from panelkit.plans.repairs import cube_rebuild, population_interpolation, raked_population
-from panelkit.plans.revisions import revised_rates_refresh, revision_history, revision_impact, revision_upsert
+from panelkit.plans.repairs import cube_rebuild, five_year_age_panel, population_interpolation, raked_population
+from panelkit.plans.revisions import (
+    revised_rates_refresh,
+    revision_history,
+    revision_impact,
+    revision_upsert,
+    vital_rates_as_of,
+)
 from panelkit.plans.source_checks import (
     approx_distinct_keys,
     cube_row_validation,
@@ -66,7 +79,13 @@ from panelkit.plans.splits import (
     split_backtest,
 )
 from panelkit.plans.staged import clean_population, merge_vital_events, staged_panel, staged_source_sums
-from panelkit.plans.totals import corrected_vital_rates, merge_fanout, population_totals, vital_rates
+from panelkit.plans.totals import (
+    corrected_vital_rates,
+    merge_fanout,
+    population_totals,
+    rates_from_stored_totals,
+    vital_rates,
+)
 from panelkit.plans.trends import (
     approx_rate_quantiles,
     growth_components,
@@ -75,16 +94,20 @@ from panelkit.plans.trends import (
     rolling_vital_rates,
     top_states_by_rate,
 )
+from panelkit.plans.vetted_panels import audited_panel_release, deduplicated_panel
 from panelkit.streaming.cubes import stream_birth_allocation, stream_clean_population, stream_natural_increase
+from panelkit.streaming.delivered_rates import stream_delivered_rates
 from panelkit.streaming.feeds import stream_delivery_register, stream_latest_revisions, stream_revision_activity
 
 __all__ = [
+    "age_adjusted_mortality",
     "age_structure",
     "alias_chain_resolution",
     "alias_suggestions",
     "allocation_modes",
     "approx_distinct_keys",
     "approx_rate_quantiles",
+    "audited_panel_release",
     "both_totals_split",
     "clean_population",
     "cohort_enrolment",
@@ -92,6 +115,7 @@ __all__ = [
     "column_role_model",
     "complete_panel",
     "complete_panel_unsplit",
+    "configured_panel",
     "corrected_panel",
     "corrected_vital_rates",
     "count_column_detection",
@@ -101,6 +125,7 @@ __all__ = [
     "cube_rebuild",
     "cube_row_validation",
     "death_count_imputation",
+    "deduplicated_panel",
     "delivered_student_panel",
     "delivery_overlaps",
     "delivery_validation",
@@ -111,8 +136,10 @@ __all__ = [
     "file_column_types",
     "file_records",
     "file_transcoding",
+    "five_year_age_panel",
     "grid_coverage",
     "growth_components",
+    "large_delivery_ingest",
     "male_share_model",
     "merge_fanout",
     "merge_vital_events",
@@ -129,6 +156,7 @@ __all__ = [
     "raked_population",
     "rate_outliers",
     "rate_trend_forecast",
+    "rates_from_stored_totals",
     "repeated_cells",
     "revised_rates_refresh",
     "revision_history",
@@ -147,6 +175,7 @@ __all__ = [
     "state_profile_clusters",
     "stream_birth_allocation",
     "stream_clean_population",
+    "stream_delivered_rates",
     "stream_delivery_register",
     "stream_latest_revisions",
     "stream_natural_increase",
@@ -156,6 +185,7 @@ __all__ = [
     "subtotal_mismatches",
     "top_states_by_rate",
     "vital_rates",
+    "vital_rates_as_of",
     "year_column_detection",
     "year_gaps",
 ]

@@ -5,13 +5,24 @@ import re
 from codecs import BOM_UTF8
 from collections import defaultdict
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from panelkit import jobs
 from panelkit.layouts import ONE_RUN_BUILD
-from panelkit.vocabulary import CUBES, SOURCES, VITAL_EVENTS
-from tests.plain_reader import File, number, read_files
+from panelkit.vocabulary import CUBES, KNOWN_SEXES, SOURCES, VITAL_EVENTS
+from tests.plain_reader import (
+    File,
+    capitalise,
+    clean_sex,
+    clean_state,
+    date_year,
+    fold,
+    number,
+    read_files,
+    year_number,
+)
 from tests.support import assert_same_rows, run_sql, settings
 
 
@@ -179,3 +190,52 @@ def test_ansi_mode_makes_no_difference(spark, awkward_folder, job):
     expected = job(spark, awkward_folder).collect()
     with settings(spark, {"spark.sql.ansi.enabled": "false"}):
         assert_same_rows(job(spark, awkward_folder), expected)
+
+
+def test_the_newest_file_with_a_headline_gives_each_figure(spark, data_folder, files):
+    winners = defaultdict(dict)
+    for file in sorted(accepted(files, CUBES), key=lambda file: (file.received_at, file.file_id)):
+        sums = defaultdict(lambda: defaultdict(Decimal))
+        for state, year, sex, *labels, amount in file.cube_records():
+            if None not in (state, year, amount) and sex in KNOWN_SEXES and labels == ["overall"] * 2:
+                sums[state, year][sex] += Decimal(str(amount))
+        for key, by_sex in sums.items():
+            winners[key][file.dataset] = float(by_sex.get("Both", sum(by_sex.values()))), file.file_id
+
+    expected = []
+    for key, found in winners.items():
+        (persons, *counts), origins = zip(*(found.get(cube, (None, None)) for cube in CUBES))
+        rates = (count / persons if count is not None and (persons or 0) > 0 else None for count in counts)
+        expected.append((*key, persons, *counts, *rates, *origins))
+    assert_same_rows(jobs.stream_delivered_rates(spark, data_folder), expected)
+
+
+def test_the_configured_panel_reads_files_under_the_default_settings(spark, data_folder, files):
+    def first_of(file, *names):
+        return next((file.column(name) for name in names if name in file.header), None)
+
+    sums = defaultdict(Decimal)
+    for file in sound(files, CUBES):
+        states, sexes = first_of(file, "State", "state"), first_of(file, "jantina", "sex")
+        counts = first_of(file, "residents", "Population", "bilangan", "live births", "n", "décès")
+        if counts is None and file.count_column()[1] is not None:
+            counts = file.columns[file.count_column()[1]]
+        if numbers := first_of(file, "tahun", "period"):
+            years = map(year_number, numbers)
+        elif days := first_of(file, "date"):
+            years = (date_year("-".join(reversed((day or "").strip().split("/")))) for day in days)
+        else:
+            years = file.years()
+        details = zip(map(fold, file.column("age", "overall")), map(fold, file.column("ethnicity", "overall")))
+        for state, year, sex, count, labels in zip(states or (), years, sexes or (), counts or (), details):
+            is_known = fold(sex) in ("both", "both sexes", "total") or clean_sex(sex) in ("Male", "Female")
+            if state and is_known and number(count) is not None and set(labels) == {"overall"}:
+                name = capitalise(clean_state(state).lower().replace("w.p.", ""))
+                sums[name, year, clean_sex(sex), file.dataset] += Decimal(str(number(count)))
+
+    targets = [row.state for row in spark.read.parquet(f"{data_folder}/target_states.parquet").collect()]
+    expected = [
+        (*key, *(float(sums[*key, cube]) if (*key, cube) in sums else None for cube in CUBES))
+        for key in product(targets, [2000, 2005, *range(2008, 2022)], KNOWN_SEXES)
+    ]
+    assert_same_rows(jobs.configured_panel(spark, data_folder), expected)

@@ -3,10 +3,9 @@
 import bz2
 import gzip
 import logging
-import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,39 +14,12 @@ from pyspark.sql import functions as F
 from panelkit import InputError, Inputs, jobs
 from panelkit.sources.inputs import TABLE_NAMES
 from panelkit.sources.versioned import KeyedTable, VersionedFolder
+from tests.interruptions import data_files, failing, shuffled_thirds, stop_while_writing
 from tests.made_up_tables import awkward_tables, write_table, write_tables
 from tests.plain_reader import read_files
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
-def failing(df):
-    """The same rows, from tasks that fail."""
-    return df.where(F.assert_true(F.rand() < 0, "stopped").isNull())
-
-
-@contextmanager
-def stop_while_writing(kind: str):
-    """Make the write of every table version of this kind fail, and expect the job to stop."""
-    commit = VersionedFolder.commit
-
-    def faulty_commit(table, df, this_kind, **options):
-        commit(table, failing(df) if this_kind == kind else df, this_kind, **options)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(VersionedFolder, "commit", faulty_commit)
-        yield
-
-
-def data_files(folder) -> set:
-    return set(folder.rglob("part-*"))
-
-
-def shuffled_thirds(name: str) -> list[list[tuple]]:
-    rows = awkward_tables()[name]
-    random.Random(4).shuffle(rows)
-    return [rows[start::3] for start in range(3)]
-
-
 @pytest.mark.parametrize(
     "name, stage", [("staged_panel", "clean_population_stage"), ("vital_rates", "population_stage")]
 )
@@ -238,6 +210,7 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_pat
         (jobs.stream_latest_revisions, ["revisions"]),
         (jobs.stream_revision_activity, ["revisions"]),
         (jobs.stream_delivery_register, ["deliveries"]),
+        (jobs.stream_delivered_rates, ["deliveries"]),
     ],
 )
 def test_a_stream_resumes_without_losing_or_recounting_rows(spark, awkward_folder, tmp_path, job, streams):
@@ -281,3 +254,21 @@ def test_a_running_stream_takes_in_new_files(spark, awkward_folder, tmp_path):
         finally:
             query.stop()
     assert_matches_sql(running.result(), awkward_folder, "stream_revision_activity")
+
+
+def test_a_late_file_fills_only_what_newer_files_lack(spark, tmp_path):
+    def arrives(file_id: int, day: int, *records: str):
+        content = "\n".join(["state,year,sex,abs", *records]).encode()
+        delivery = (file_id, "births", "b.csv", datetime(2024, 1, day), content)
+        write_table(tmp_path / "in" / f"{file_id}.parquet", "deliveries", [delivery])
+
+    inputs, output = Inputs(deliveries=str(tmp_path / "in")), tmp_path / "out"
+    arrives(5, 2, "Alta,2000,m,3", "Alta,2000,m,3", "Alta,2001,both,NA")
+    jobs.stream_delivered_rates(spark, inputs, str(output))
+    arrives(9, 1, "Alta,2000,both,50", "Alta,2001,both,60")
+    arrives(7, 3, 'Alta,2000,both,"70')
+    rates = jobs.stream_delivered_rates(spark, inputs, str(output))
+    assert_same_rows(rates.select("year", "live_births", "births_file"), [(2000, 6.0, 5), (2001, 60.0, 9)])
+    assert spark.read.parquet(str(max((output / "stream_delivered_rates").iterdir()))).count() == 1
+    rejected = KeyedTable(spark, str(output / "rejected_deliveries"), ["file_id"]).read()
+    assert rejected.select("file_id", "status", "defect").collect() == [(7, "broken", "bad_quote")]

@@ -7,6 +7,7 @@ import pytest
 
 from panelkit import InputError, Inputs, Spellings, jobs
 from panelkit.cli import main
+from panelkit.settings import parse_settings
 from tests.made_up_tables import write_tables
 from tests.support import read_csv_export
 
@@ -82,3 +83,40 @@ def test_word_lists_and_date_formats_in_streams(spark, in_french):
     assert jobs.stream_latest_revisions(spark, in_french).first()[:5] == ("births", "Alta", "", 2001, "Male")
     with pytest.raises(InputError, match="declared columns"):
         jobs.stream_natural_increase(spark, replace(in_french, count_columns={"births": "n"}))
+
+
+def test_a_settings_file_and_the_command_line_name_the_columns_of_deliveries(spark, tmp_path):
+    contents = {
+        "in/population.csv": "Région,state,an,year,sexe,n,total\nRégion Alta,Bora,1990,2001,HOMME,9,2.5\n",
+        "in/births.csv": "state,jour,sex,abs,nés\nAlta,31.12.1990,tous,9,40\nAlta,1990-06-30,tous sauf un,9,7\n",
+        "in/deaths 1.csv": "state,quand,sex,abs\nAlta,1990,homme,1\nAlta,1990-01-01,homme,2\n",
+        "in/deaths 2.csv": "province,year,sex,abs\nAlta,1990,homme,5\n",
+        "mine.toml": """
+            years = [1990]
+            date_formats = ["dd.MM.yyyy"]
+            file_columns = {state = ["Région"], year = ["an"], date = ["jour"], count = ["total", "n"]}
+            spellings = {state_prefixes = ["région "], both_spellings = ["tous"], male_spellings = ["garçon"]}
+        """,
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in contents.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    arguments = (
+        f"configured_panel --deliveries {tmp_path}/in --settings {tmp_path}/mine.toml --states Alta --show 0 "
+        f"--file-columns sex=sexe --count-columns births=nés --year-columns deaths=quand --male-spellings homme "
+        f"--output {tmp_path}/out"
+    )
+    assert main(arguments.split()) == 0
+    assert [list(row.values()) for row in read_csv_export(tmp_path / "out" / "configured_panel")] == [
+        ["Alta", "1990", "Male", "2.5", "", "3.0"],
+        ["Alta", "1990", "Female", "", "", ""],
+        ["Alta", "1990", "Both", "", "40.0", ""],
+    ]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_files").select("file_name", "status")
+    assert rejected.collect() == [("deaths 2.csv", "no_state")]
+
+
+@pytest.mark.parametrize("text", ["years = 2000", "yeras = [2000]", "[file_columns]\nsize = ['n']", "[spellings"])
+def test_a_mistake_in_the_settings_stops_the_job(text):
+    with pytest.raises(InputError):
+        parse_settings(text).applied_to(Inputs())
