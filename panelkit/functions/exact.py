@@ -64,10 +64,15 @@ def or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
+def is_wide(value: Column) -> Column:
+    """Whether a double isn't ordinary: it is a billion or more, or has more than six places."""
+    return (F.abs(value) >= _BILLION) | (F.rint(value * _MILLION) / _MILLION != value)
+
+
 def wide_decimal(value: Column, integer: Column | None = None) -> Column:
     """The decimal that a double which isn't ordinary prints as, or the long ``integer`` that it comes close to."""
     printed = _printed(value) if integer is None else F.coalesce(integer.cast(AMOUNT), _printed(value))
-    return F.when((F.abs(value) >= _BILLION) | (F.rint(value * _MILLION) / _MILLION != value), printed)
+    return F.when(is_wide(value), printed)
 
 
 def to_parts(value: Column, wide: Column) -> Parts:
@@ -157,7 +162,7 @@ def share_half_even(total: Column, part: Column, whole: Column) -> Column:
         estimate = terms.estimate
         is_clear = 0.5 - F.abs(estimate - F.rint(estimate)) > F.abs(estimate) * 1e-14
         division = multiply_divide(_in_least_units(F.abs(terms.total)), F.abs(terms.part), terms.whole)
-        exact = _let(division, nearest) * F.signum(estimate).cast("int")
+        exact = let(division, nearest) * F.signum(estimate).cast("int")
         return (
             F.when(is_clear, F.rint(estimate).cast("long").cast(AMOUNT))
             .when(F.abs(estimate) >= float(LARGEST), _stop(f"a share is beyond {LARGEST:.1e}"))
@@ -165,7 +170,7 @@ def share_half_even(total: Column, part: Column, whole: Column) -> Column:
         )
 
     in_doubles = (total.cast("double") * part.cast("double") / whole.cast("double")).alias("estimate")
-    return _let(F.struct(in_doubles, total.alias("total"), part.alias("part"), whole.alias("whole")), rounded)
+    return let(F.struct(in_doubles, total.alias("total"), part.alias("part"), whole.alias("whole")), rounded)
 
 
 def exceeds_percent(part: Column, whole: Column, percent: float) -> Column:
@@ -192,6 +197,11 @@ def ratio_order(numerator: Column, denominator: Column) -> Column:
     return F.array(*places)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _printed(value: Column) -> Column:
     """A double as an unchecked amount. One too small for the last place counts as one of it, and so is never zero."""
     return (
@@ -207,11 +217,6 @@ def _in_least_units(amount: Column) -> Column:
     return F.floor(amount) * units + (amount % _decimal(1) * units).cast(_WHOLE)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 @cache
 def _decimal(number: float | str) -> Column:
     return F.expr(f"{number}BD")

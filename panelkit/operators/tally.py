@@ -37,17 +37,16 @@ def tally(
     labels: Sequence[str] = PANEL_KEY,
     *,
     flags: Sequence[str] = (),
-    extras: Sequence[Column] = (),
     keep_unreadable: bool = False,
     for_grid: bool = False,
 ) -> DataFrame:
     """Partial sums in long form: ``source``, the clean ``labels``, ``flags``, ``row_count`` and ``amount``.
 
-    Several spellings can share a clean key, so callers add the partial sums up, along with any aggregates in
-    ``extras``. A sum of only nulls is 0. Rows that lack a label are left out, unless ``keep_unreadable`` is set.
+    Several spellings can share a clean key, so callers add the partial sums up. A sum of only nulls is 0.
+    Rows that lack a label are left out, unless ``keep_unreadable`` is set.
     """
     sums = rows.groupBy("source", *_spellings(labels), *flags).agg(
-        F.count("*").alias("row_count"), _sum_of_values("integer" in rows.columns).alias("amount"), *extras
+        F.count("*").alias("row_count"), _sum_of_values("integer" in rows.columns).alias("amount")
     )
     cleaned = clean_labels(sums, labels).drop("date")
     kept = cleaned if keep_unreadable else cleaned.dropna(subset=list(labels))

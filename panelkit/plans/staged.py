@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import AMOUNT, exact_sum, or_zero
+from panelkit.functions.exact import AMOUNT, or_zero
 from panelkit.layouts import STAGED_BUILD
 from panelkit.operators.allocation import SplitRule
-from panelkit.operators.cleaning import is_overall
+from panelkit.operators.cleaning import clean_labels, is_overall
+from panelkit.operators.full_sums import partial_sums, total
 from panelkit.operators.grid import complete_grid
 from panelkit.operators.panels import fill_population, gapless_panel, population_panel
-from panelkit.operators.tally import by_state_year, plain_sums, tally
+from panelkit.operators.tally import by_state_year, plain_sums
 from panelkit.plans.panels import publish_grid
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput, replace_partitions
@@ -94,18 +95,22 @@ def staged_source_sums(
     Each state, year and sex has its ``row_count``, its plain sum (``total``) and its ``figure``. With
     ``only_years``, these years are replaced and the others kept. Files become visible only when the
     write commits, so running again after a stop leaves no partial or doubled rows.
+
+    Values may have any size and any number of places: each sum is the double nearest to the exact one.
     """
-    figure = exact_sum(F.col("overall_value"), F.col("integer")).alias("figure")
-    rows = read_sources(spark, inputs, SOURCES, years=only_years)
-    sums = (
-        tally(rows.withColumn("overall_value", F.when(is_overall(), F.col("value"))), extras=[figure])
+    rows = read_sources(spark, inputs, SOURCES, years=only_years).withColumn("is_overall", is_overall())
+    spelled = partial_sums(rows, ["source", *PANEL_KEY, "date", "is_overall"])
+    terms = (
+        clean_labels(spelled, PANEL_KEY)
+        .dropna(subset=list(PANEL_KEY))
         .groupBy("source", *PANEL_KEY)
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.sum("amount").cast("double").alias("total"),
-            F.sum("figure").cast("double").alias("figure"),
+            F.collect_list("term").alias("total"),
+            F.collect_list(F.when(F.col("is_overall"), F.col("term"))).alias("figure"),
         )
     )
+    sums = terms.withColumns({"total": or_zero(total(F.col("total"))), "figure": total(F.col("figure"))})
     path = JobOutput(spark, "staged_source_sums", output).path("source_sums")
     return replace_partitions(sums, path, ["source", "year"], {} if only_years is None else {"year": only_years})
 

@@ -1,12 +1,15 @@
 """Very small, very long and very large values in whole jobs, with ANSI mode on and off. The figures are made up."""
 
+import random
+from collections import Counter
 from datetime import datetime
+from fractions import Fraction
 
 import pytest
 
 from panelkit import Inputs, jobs
 from panelkit.functions.exact import TOO_LARGE
-from tests.made_up_tables import write_tables
+from tests.made_up_tables import events, pupils, write_tables
 from tests.support import settings
 
 DAY, RECEIVED = "2000-01-01", datetime(2024, 1, 1)
@@ -76,3 +79,21 @@ def test_only_a_published_value_that_doesnt_fit_stops_a_job(spark, folder):
         jobs.complete_panel_unsplit(spark, folder, states=["Huge"])
     with pytest.raises(Exception, match=TOO_LARGE):
         jobs.clean_population(spark, folder, states=["Junk"])
+
+
+def test_source_sums_are_exact_for_doubles_of_any_size(spark, tmp_path):
+    draw = random.Random(1)
+    groups = [[1e-30], [1e-30, -2e-30], [3e19, 5.0, -3e19], [1e308, 1e308, 1e-300, -1e308, -1e308], [None], [0.1, -0.1]]
+    for _ in range(200):
+        exponent = draw.choice([-20, -8, 0, 9, draw.randint(-280, 250)])
+        values = [float(f"{draw.randint(-999_999, 999_999)}e{exponent + draw.randint(0, 20)}") for _ in range(4)]
+        groups.append([*values, -max(values, key=abs), draw.choice([0.0, 2.5])])
+    births = [events(value, year) for year, values in enumerate(groups, 1000) for value in values]
+    folder = write_tables(tmp_path, births=births, students=[pupils(2**62 + 1, 1), pupils(-(2**62), 1)])
+    printed = spark.read.parquet(f"{folder}/birth_cube.parquet").selectExpr("year(date)", "string(abs)").collect()
+    expected = Counter({1: 1})
+    for year, text in printed:
+        expected[year] += Fraction(text or 0)
+    found = {row.year: row for row in jobs.staged_source_sums(spark, folder).collect()}
+    assert {year: row.total for year, row in found.items()} == {year: float(exact) for year, exact in expected.items()}
+    assert [found[year].figure for year in range(1000, 1006)] == [1e-30, -1e-30, 5.0, 1e-300, None, 0.0]
