@@ -1,4 +1,4 @@
-"""Repairs of the population: consistent subtotals, detail that fits its margins, and filled gaps."""
+"""Repairs of the cubes: consistent subtotals, detail that fits its margins, filled gaps and rejoined series."""
 
 from collections.abc import Sequence
 
@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.exact import checked, or_zero
 from panelkit.operators.age_profiles import age_groups, divide_groups
-from panelkit.operators.cleaning import slice_detail
+from panelkit.operators.cleaning import slice_detail, slice_totals
 from panelkit.operators.grid import complete_grid, per_sex
+from panelkit.operators.linkage import mutual_successors
 from panelkit.operators.raking import SWEEPS, rake
+from panelkit.operators.recovery import cube_entries, solve_gaps
 from panelkit.operators.reshape import unfold
 from panelkit.operators.series import interpolate
-from panelkit.operators.tally import amount, counted, figures, plain_sums, summed, tally_by_sex
+from panelkit.operators.tally import amount, counted, figures, headline, plain_sums, summed, tally_by_sex
 from panelkit.sources.inputs import Inputs, read_targets
+from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
 from panelkit.vocabulary import (
     BOTH,
+    CUBES,
     DETAIL_LABELS,
     KNOWN_SEXES,
     OVERALL,
@@ -26,6 +30,7 @@ from panelkit.vocabulary import (
     SEXES,
     STATE_YEAR,
 )
+from panelkit.workspace import materialize
 
 
 def cube_rebuild(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
@@ -93,3 +98,43 @@ def five_year_age_panel(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     else by that of all states, else evenly; ``method`` says which. Nothing is rounded, so bands add up to their group.
     """
     return divide_groups(age_groups(read_sources(spark, inputs, [POPULATION])))
+
+
+def missing_cell_recovery(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
+    """Work out absent, blank, negative and conflicting cells from the cubes' own subtotals, where they allow it.
+
+    Returns every such gap with its solution, the round that found it and the dimension whose total gave it, or with
+    nulls. ``repaired_cubes`` has every entry of every return, with its ``status``: reported, recovered or unknown.
+    """
+    entries = materialize(cube_entries(read_sources(spark, inputs, CUBES)))
+    gaps, as_double = solve_gaps(entries), F.col("amount").cast("double")
+    reported = entries.where("amount IS NOT NULL").withColumn("status", F.lit("reported"))
+    status = F.when(F.isnull("amount"), "unknown").otherwise("recovered")
+    repaired = reported.union(gaps.select(*entries.columns, status)).withColumn("amount", as_double)
+    out = JobOutput(spark, "missing_cell_recovery", output)
+    out.report(**dict(out.table(repaired, "repaired_cubes").groupBy("status").count().collect()))
+    return gaps.withColumn("amount", as_double)
+
+
+def renamed_state_linkage(
+    spark: SparkSession,
+    inputs: Inputs | str,
+    output: str | None = None,
+    *,
+    max_distance_percent: float = 5.0,
+    max_break_years: int = 2,
+) -> DataFrame:
+    """Find the states whose series breaks off because they were renamed, from their populations and not their names.
+
+    A state's last population by ethnic group is compared with the first of the states that appear just after. Two that
+    are close, and each other's closest, are proposed in ``proposed_aliases``, which can serve as the aliases input.
+    """
+    keys = [*STATE_YEAR, "ethnicity"]
+    rows = slice_totals(read_sources(spark, inputs, [POPULATION]).where("value IS NOT NULL"), age=OVERALL)
+    sums = plain_sums(slice_detail(rows, "ethnicity"), [POPULATION], labels=keys).where(headline(POPULATION) > 0)
+    profile = F.map_from_entries(F.collect_list(F.struct("ethnicity", headline(POPULATION))))
+    profiles = sums.groupBy(*STATE_YEAR).agg(profile.alias("profile"))
+    links = materialize(mutual_successors(profiles, max_distance_percent, max_break_years))
+    aliases = links.select(F.col("former_state").alias("alias_name"), "state")
+    JobOutput(spark, "renamed_state_linkage", output).table(aliases, "proposed_aliases")
+    return links
