@@ -2,6 +2,7 @@
 
 from panelkit.models.clusters import state_profile_clusters
 from panelkit.models.column_roles import column_role_model
+from panelkit.models.enrolment import enrolment_forecast
 from panelkit.models.imputation import death_count_imputation
 from panelkit.models.male_share import male_share_model
 from panelkit.models.mortality import age_adjusted_mortality
@@ -55,7 +56,15 @@ from panelkit.plans.panels import (
     panel_diagnostics,
     student_panel,
 )
-from panelkit.plans.repairs import cube_rebuild, five_year_age_panel, population_interpolation, raked_population
+from panelkit.plans.publishing import dashboard_star_schema, small_count_suppression
+from panelkit.plans.repairs import (
+    cube_rebuild,
+    five_year_age_panel,
+    missing_cell_recovery,
+    population_interpolation,
+    raked_population,
+    renamed_state_linkage,
+)
 from panelkit.plans.revisions import (
     revised_rates_refresh,
     revision_history,
@@ -124,6 +133,7 @@ __all__ = [
     "cube_file_ingest",
     "cube_rebuild",
     "cube_row_validation",
+    "dashboard_star_schema",
     "death_count_imputation",
     "deduplicated_panel",
     "delivered_student_panel",
@@ -132,6 +142,7 @@ __all__ = [
     "district_student_allocation",
     "district_vital_rates",
     "dropped_rows_report",
+    "enrolment_forecast",
     "ethnicity_panel",
     "file_column_types",
     "file_records",
@@ -143,6 +154,7 @@ __all__ = [
     "male_share_model",
     "merge_fanout",
     "merge_vital_events",
+    "missing_cell_recovery",
     "missing_population_keys",
     "national_student_check",
     "ordered_population_export",
@@ -157,6 +169,7 @@ __all__ = [
     "rate_outliers",
     "rate_trend_forecast",
     "rates_from_stored_totals",
+    "renamed_state_linkage",
     "repeated_cells",
     "revised_rates_refresh",
     "revision_history",
@@ -166,6 +179,7 @@ __all__ = [
     "sex_gap_indicators",
     "sex_label_map",
     "sex_weights",
+    "small_count_suppression",
     "source_profile",
     "split_backtest",
     "staged_panel",
