@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from html import unescape
+from typing import NamedTuple
 
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,10 +29,10 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement banner sponsor sponsored promo".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+_VARYING_WORDS = _ADVERT_WORDS | frozenset("comment comments replies disqus".split())
+_FURNITURE_WORDS = _VARYING_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar widget related "
-    "cookie cookies consent gdpr notice popup modal newsletter subscribe share social "
-    "comment comments replies disqus".split()
+    "cookie cookies consent gdpr notice popup modal newsletter subscribe share social".split()
 )
 # Class names with these first or last words describe a state or a topic, not what the element is.
 _MODIFIERS = frozenset("has no with without is tag category".split())
@@ -58,30 +59,52 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in _UNSHOWN}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
+
+
+class Suspicion(NamedTuple):
+    """How an element's names suggest furniture: as adverts or comments, which vary as articles do, or only in part."""
+
+    varies_anyway: bool
+    has_other_words: bool
 
 
 class Node:
-    """A block element or a block of text, with measures of everything below it."""
+    """A block element or a block of text, with measures of everything below it that isn't under suspicion."""
+
+    role = ""
+    suspicion: Suspicion | None = None
+    trusted: Sequence["Node"] = ()
+
+    # What the induction of a wrapper finds out about a node.
+    shape: int | None = None
+    slot: object = None
+    varying: int | None = None
+    in_article = False
 
     def __init__(self, tag: str, label: str, is_furniture: bool = False, text: str = "", link_chars: int = 0) -> None:
         self.tag, self.label, self.is_furniture, self.text = tag, label, is_furniture, text
         self.children: list[Node] = []
         self.chars, self.link_chars, self.digest = len(text), link_chars, hash(text)
-        self.has_headline, self.has_article, self.paragraphs = tag == "h1", tag in ("article", "main"), int(tag == "p")
-        self.has_main = tag == "main"
+        self.has_headline = self.has_heading = self.has_article = self.has_main = False
+        self.paragraphs = 0
 
     def adopt(self, children: list["Node"]) -> None:
-        """Settle the node's children, and add up their measures."""
+        """Settle an element's children, and add up the measures of the ``trusted`` ones."""
         self.children = children
-        self.digest = hash(tuple(child.digest for child in children))
-        for child in children:
+        self.trusted = trusted = [child for child in children if child.chars and not child.suspicion]
+        self.chars, self.link_chars, self.digest = 0, 0, hash(tuple(child.digest for child in trusted))
+        self.has_headline, self.has_heading = self.tag == "h1", self.tag in HEADINGS
+        self.has_main, self.paragraphs = "main" in (self.tag, self.role), int(self.tag == "p")
+        self.has_article = self.has_main or "article" in (self.tag, self.role)
+        for child in trusted:
             self.chars += child.chars
             self.link_chars += child.link_chars
             self.has_headline |= child.has_headline
+            self.has_heading |= child.has_heading
             self.has_article |= child.has_article
             self.has_main |= child.has_main
-            self.paragraphs += child.paragraphs + (child.tag == TEXT and len(children) > 1)
+            self.paragraphs += child.paragraphs + (child.tag == TEXT and len(trusted) > 1)
 
     def boxes(self) -> list["Node"]:
         """The children that are part of the layout."""
@@ -98,7 +121,10 @@ def descend(node: Node, below: Callable[[Node], Sequence[Node]]) -> Iterator[Nod
 
 
 def parse_page(html: str) -> Node:
-    """The visible text of a page as a tree, without empty elements and without what is marked as furniture."""
+    """The visible text of a page as a tree, without empty elements and without what its tag or role makes furniture.
+
+    An element that only has a name like furniture stays in the tree, under :class:`Suspicion`, if it might be more.
+    """
     builder = _TreeBuilder()
     for text, is_end, tag, attributes in _tokens(html):
         if text:
@@ -139,11 +165,12 @@ def _element(tag: str, written: str, furniture_words: frozenset[str] = _FURNITUR
         or role in _FURNITURE_ROLES
         or "hidden" in attributes
         or bool(_INVISIBLE_STYLE.search(attributes.get("style", "").lower()))
-        or any(_names_one_of(words, furniture_words) for words in worded)
     )
     node = Node(tag, ".".join([tag, *(worded[0] if worded else ())]), is_furniture)
-    node.has_article |= role in ("main", "article")
-    node.has_main |= role == "main"
+    node.role = role
+    if telling := [words for words in worded if _names_one_of(words, furniture_words)]:
+        is_plain = any(furniture_words.issuperset(words) or "".join(words) in furniture_words for words in telling)
+        node.suspicion = Suspicion(any(_names_one_of(words, _VARYING_WORDS) for words in telling), not is_plain)
     return node
 
 
@@ -166,7 +193,8 @@ class _TreeBuilder:
         self.chars = 0
 
     def add_text(self, text: str) -> None:
-        decoded = unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+        # Python refuses numbers of thousands of digits, and eight are already beyond every character.
+        decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
         pieces = self._open[-1][1]
         if pieces or not decoded.isspace():
             pieces.append((decoded, bool(self._link_depth)))
@@ -216,7 +244,7 @@ class _TreeBuilder:
             return
         if not attributes.endswith("/"):
             node = _element(tag, attributes, furniture_words)
-            if node.is_furniture or parent.tag == tag:
+            if node.is_furniture or node.suspicion or parent.tag == tag:
                 self._push(node)
 
     def _push(self, node: Node) -> None:
@@ -242,21 +270,26 @@ class _TreeBuilder:
 
 def _prune(root: Node, page_chars: int) -> None:
     """Settle the children of every element, from the leaves up."""
-    parents = [(root, root.has_article)]
-    for node, in_article in parents:
-        parents += [(child, in_article or child.has_article) for child in node.children if child.children]
-    for node, in_article in reversed(parents):
-        _prune_children(node, page_chars, in_article)
-
-
-def _prune_children(node: Node, page_chars: int, in_article: bool) -> None:
-    """Drop empty elements and furniture, but for headings in an article's header and wrappers of the whole article."""
-    kept = []
-    for child in node.children:
-        is_most = 2 * child.chars > page_chars and child.tag != "header"
-        wraps_article = child.has_headline and (child.has_article or is_most) or child.tag == "form" and is_most
-        if child.chars and (not child.is_furniture or wraps_article or child.has_main):
-            kept.append(child)
-        elif in_article and "header" in child.label:
-            kept.extend(each for each in child.children if each.tag in HEADINGS or each.has_headline)
-    node.adopt(kept)
+    parents = [(root, False, True)]
+    for node, in_article, in_layout in parents:
+        for child in node.children:
+            if child.children:
+                opens_article = not {"article", "main"}.isdisjoint((child.tag, child.role))
+                parents.append((child, in_article or opens_article, in_layout and child.tag in BOXES))
+    for node, in_article, in_layout in reversed(parents):
+        node.adopt([kept for child in node.children for kept in _remains(child, page_chars, in_article, in_layout)])
+
+
+def _remains(node: Node, page_chars: int, in_article: bool, in_layout: bool) -> list[Node]:
+    """What stays of a node: all of one that wraps the whole article, and of an article's header the headings."""
+    if not (node.is_furniture or node.suspicion):
+        return [node] if node.chars or node.children else []
+    is_most = 2 * node.chars > page_chars and node.tag != "header"
+    if node.has_main or node.has_headline and (node.has_article or is_most) or node.tag == "form" and is_most:
+        node.suspicion = None
+        return [node]
+    if in_article and "header" in node.label:
+        return [each for each in node.trusted if each.tag in HEADINGS or each.has_headline]
+    if node.is_furniture or not in_layout or not node.children:
+        return []
+    return [node] if node.has_heading or node.has_article or not node.suspicion.varies_anyway else []

@@ -3,8 +3,10 @@
 Pages are shuffled once, by host, and pass through a task in small cohorts. A cohort's layout trees are aligned
 by simple tree matching (Yang, 1991), which gives corresponding elements one slot. What has the same text in
 a slot from page to page is the template; the slot that holds the bulk of the varying text is the article.
+Elements that are merely named like furniture take part, and are judged afterwards (:mod:`panelkit.llm.suspects`).
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Generator, Iterable, Iterator, Sequence
 from functools import partial
@@ -17,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import map_rows
-from panelkit.llm.dom import BOXES, PROSE, TEXT, Node, descend, parse_page
+from panelkit.llm.dom import BOXES, HEADINGS, PROSE, TEXT, Node, descend, parse_page
 from panelkit.llm.frames import text_or_empty
+from panelkit.llm.suspects import clear_suspects
 from panelkit.llm.urls import url_host
 from panelkit.operators.hot_keys import spread
 
@@ -28,8 +31,9 @@ _MAX_SPLIT_HOSTS = 1_000_000
 # What stands for the hash of its host on a page that has none.
 _NO_HOST = 0
 
-# A cohort is closed early once it has this much HTML.
-_COHORT_CHARS = 4 << 20
+# A tree of more than about this many bytes isn't held but parsed again for each pass, which changes no result.
+HELD_TREE_BYTES = 2 << 20
+_NODE_BYTES = 400
 
 # The sizes of this many matchings are remembered. Beyond that they are forgotten, and worked out again if needed.
 _REMEMBERED_SIZES = 1 << 18
@@ -59,8 +63,9 @@ def extract_main_text(
     about ``cohort_pages`` others that are picked by hash, so a host of any size is spread over many tasks.
 
     Null HTML gives an empty text. Copies and versions of one story count once, so a page that is alone with
-    those, or has no host, is extracted by its markup only. Pages are read whole, repeated rows stay, other
-    columns are ignored, and an empty table gives no rows.
+    those, or has no host, is extracted by its markup only. Of equally likely articles that are unlike in their
+    markup, the first is taken. Pages are read whole, repeated rows stay, other columns are ignored, and an empty
+    table gives no rows.
     """
     keyed = pages.select(
         F.when(url_host(url) != "", F.xxhash64(url_host(url))).otherwise(_NO_HOST).alias("host"),
@@ -82,24 +87,43 @@ def extract_main_text(
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+class _Trees(Sequence[Node]):
+    """The trees of a cohort's pages. A large one is kept only as its compressed HTML."""
+
+    def __init__(self, kept: Sequence[Node | bytes]) -> None:
+        self._kept = kept
+
+    def __len__(self) -> int:
+        return len(self._kept)
+
+    def __getitem__(self, place: int) -> Node:
+        page = self._kept[place]
+        return page if isinstance(page, Node) else parse_page(zlib.decompress(page).decode())
+
+    @staticmethod
+    def keep(html: str) -> Node | bytes:
+        tree = parse_page(html)
+        size = sum(_NODE_BYTES + len(node.text) for node in descend(tree, attrgetter("children")))
+        return tree if size <= HELD_TREE_BYTES else zlib.compress(html.encode(), level=1)
+
+
 def _extract(rows: Iterable[tuple], cohort_pages: int) -> Iterator[tuple]:
     for (host, _), of_host in groupby(rows, itemgetter(0, 1)):
-        for cohort in _cohorts(of_host, cohort_pages) if host != _NO_HOST else ([row] for row in of_host):
-            trees = [parse_page(html) for *_, html in cohort]
-            wrapper = Wrapper(trees)
-            yield from ((page_id, url, wrapper.main_text(tree)) for (_, _, page_id, url, _), tree in zip(cohort, trees))
+        parsed = ((page_id, url, _Trees.keep(html)) for _, _, page_id, url, html in of_host)
+        for cohort in _cohorts(parsed, 1 if host == _NO_HOST else cohort_pages):
+            page_ids, urls, kept = zip(*cohort)
+            yield from zip(page_ids, urls, map(Wrapper(_Trees(kept)).main_text, _Trees(kept)))
 
 
 def _cohorts(rows: Iterable[tuple], pages: int) -> Iterator[list[tuple]]:
     """Consecutive rows, ``pages`` at a time. Those left over join the last cohort, so as not to be too few."""
-    full, filling, chars = [], [], 0
+    full, filling = [], []
     for row in rows:
         filling.append(row)
-        chars += len(row[-1])
-        if len(filling) == pages or chars >= _COHORT_CHARS:
+        if len(filling) == pages:
             if full:
                 yield full
-            full, filling, chars = filling, [], 0
+            full, filling = filling, []
     yield full + filling
 
 
@@ -112,21 +136,23 @@ class _Outline(NamedTuple):
 
 
 class TreeMatcher:
-    """Simple tree matching over layout elements. Subtrees of one shape share their matchings."""
+    """Simple tree matching over layout elements. Subtrees of one shape share their matchings.
+
+    Shapes are noted on the nodes, so a tree can be given to only one matcher.
+    """
 
     def __init__(self) -> None:
         self._shapes: dict[tuple, int] = {}
         self._outlines: list[_Outline] = []
-        self._shape_of: dict[Node, int] = {}
         self._sizes: dict[tuple[int, int], int] = {}
         self._matchings: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
 
     def shape(self, node: Node) -> int:
         """A number that two elements share if they have the same label and layout below it."""
-        if node not in self._shape_of:
+        if node.shape is None:
             for box in reversed(list(descend(node, Node.boxes))):
-                self._shape_of[box] = self._numbered(box.label, tuple(map(self._shape_of.get, box.boxes())))
-        return self._shape_of[node]
+                box.shape = self._numbered(box.label, tuple(inner.shape for inner in box.boxes()))
+        return node.shape
 
     def match(self, left: Node, right: Node) -> tuple[int, list[tuple[int, int]]]:
         """The size of the largest matching that keeps order and parents, and the boxes that it pairs at the top."""
@@ -218,106 +244,125 @@ def _result(steps: Generator) -> int | np.ndarray:
 
 
 class Wrapper:
-    """What the pages of one cohort have in common, and where they differ."""
+    """What the pages of one cohort have in common, and where they differ. It holds counts, and only one tree."""
 
     def __init__(self, pages: Sequence[Node]) -> None:
         self._matcher = TreeMatcher()
-        self._slot: dict[Node, object] = {}
         self._unpaired_slots: dict[tuple, object] = {}
-        self._in_article: set[Node] = set()
-        shapes = Counter(map(self._matcher.shape, pages))
-        typical = max(pages, key=lambda page: shapes[self._matcher.shape(page)])
-        for page in pages:
-            self._assign_slots(page, typical)
+        shapes, wordings = zip(*((self._matcher.shape(page), _wording(page)) for page in pages))
+        self._typical = pages[shapes.index(max(shapes, key=shapes.count))]
 
-        stories = _stories(pages)
+        stories = _stories(wordings)
         self._pages = len(stories)
         self._pages_with: Counter = Counter()
+        chars_of: Counter = Counter()
         for versions in stories:
-            self._pages_with.update({key for page in versions for key, _ in self._placed(page)})
+            keys = set()
+            for version in versions:
+                for key, node in self._placed(pages[version]):
+                    keys.add(key)
+                    chars_of[key] += node.chars if version == versions[0] else 0
+            self._pages_with.update(keys)
         # The slots and labels under which some page has a text of its own.
         self._written_in = {key[:2] for key, count in self._pages_with.items() if count == 1}
         # By how many characters the text of a slot is more often unique to its page than not.
         self._originality: Counter = Counter()
-        for key, node in (placed for page, *_ in stories for placed in self._placed(page)):
-            self._originality[key[0]] += node.chars if self._pages_with[key] == 1 else -node.chars
+        for key, chars in chars_of.items():
+            self._originality[key[0]] += chars if self._pages_with[key] == 1 else -chars
 
-        self._varying: dict[Node, int] = {}
         self._slot_chars: Counter = Counter()
         self._slot_uses: Counter = Counter()
         for page in pages:
-            self._measure_varying(page)
+            for box in self._measure_varying(page):
+                self._slot_chars[box.slot] += box.varying
+                self._slot_uses[box.slot] += 1
 
     def main_text(self, page: Node) -> str:
         """The varying blocks of the article, from its headline on even if that stands before the article's element."""
+        if page.varying is None:
+            self._measure_varying(page)
         region = self._article(page)
-        inside = [block for node in region for block, _ in self._blocks(node)]
+        inside = [block for node in region for block, _ in _blocks(node)]
         if inside and not any(node.has_headline for node in region):
-            blocks, in_headline = zip(*self._blocks(page))
+            blocks, in_headline = zip(*_blocks(page))
             first = blocks.index(inside[0])
             inside[:0] = blocks[max((at for at in range(first) if in_headline[at]), default=first) : first]
         return "\n\n".join(block.text for block in inside)
 
-    def _assign_slots(self, page: Node, typical: Node) -> None:
+    def _assign_slots(self, page: Node) -> None:
         """An element takes the slot of its partner on the typical page; without one, a slot by parent and label."""
-        pending = [(page, typical, typical)]
+        pending = [] if page.slot else [(page, self._typical, self._typical)]
         while pending:
-            node, partner, slot = pending.pop()
-            self._slot[node] = slot
-            if node.tag == "article" or node in self._in_article:
-                self._in_article.update([node, *node.boxes()])
+            node, partner, node.slot = pending.pop()
             partners = partner.boxes() if partner else []
             paired = {i: partners[j] for i, j in self._matcher.match(node, partner)[1]} if partner else {}
             for place, box in enumerate(node.boxes()):
-                box_slot = paired.get(place) or self._unpaired_slots.setdefault((slot, box.label), object())
+                box.in_article = node.in_article or box.tag == "article"
+                box_slot = paired.get(place) or self._unpaired_slots.setdefault((node.slot, box.label), object())
                 pending.append((box, paired.get(place), box_slot))
 
-    def _key(self, parent: Node, child: Node) -> tuple:
-        return self._slot[parent], child.label, child.digest
-
-    def _placed(self, box: Node) -> Iterator[tuple[tuple, Node]]:
+    def _placed(self, page: Node) -> Iterator[tuple[tuple, Node]]:
         """Every child of a layout element, with what identifies its text in that slot."""
-        for parent in descend(box, Node.boxes):
+        self._assign_slots(page)
+        for parent in descend(page, Node.boxes):
             for child in parent.children:
-                yield self._key(parent, child), child
+                yield _key(parent, child), child
+
+    def _varies(self, parent: Node, child: Node) -> bool:
+        return self._pages_with[_key(parent, child)] < max(2, _CONSTANT_SHARE * self._pages)
 
     def _is_template(self, parent: Node, child: Node) -> bool:
         if child.has_article:
             return False
-        key = self._key(parent, child)
+        key = _key(parent, child)
         pages = self._pages_with[key]
         is_list = child.tag in BOXES or child.tag in ("ul", "ol")
         if is_list and not child.has_headline and not child.paragraphs and child.link_chars > _LINK_SHARE * child.chars:
-            return pages > 1 or child.label not in _AUTHORED or parent not in self._in_article
+            return pages > 1 or child.label not in _AUTHORED or not parent.in_article
         is_body_style = child.tag in PROSE and key[:2] in self._written_in and pages < _MIN_PARAGRAPH_PAGES
         if child.tag in BOXES or child.label != child.tag and not is_body_style:
-            return pages >= max(2, _CONSTANT_SHARE * self._pages)
-        return pages == self._pages >= _MIN_PARAGRAPH_PAGES and self._originality[self._slot[parent]] > 0
-
-    def _measure_varying(self, page: Node) -> None:
-        """Record the characters outside links of everything that isn't template."""
-        boxes, contents = [page], []
-        for box in boxes:
-            contents.append([child for child in box.children if not self._is_template(box, child)])
+            return not self._varies(parent, child)
+        return pages == self._pages >= _MIN_PARAGRAPH_PAGES and self._originality[parent.slot] > 0
+
+    def _contents(self, box: Node, in_text: bool) -> list[Node]:
+        """The children that aren't template. In running text, a subheading stays if anything under it does."""
+        kept, is_open = [], False
+        for child in reversed(box.trusted):
+            is_subheading = child.tag in HEADINGS and not child.has_headline
+            if in_text and is_subheading and is_open or not self._is_template(box, child):
+                kept.append(child)
+                is_open = child.tag not in HEADINGS
+        return kept
+
+    def _measure_varying(self, page: Node) -> list[Node]:
+        """Note the characters outside links on everything that isn't template, and return the layout elements of that.
+
+        What an author wrote as one piece, a table or a headed section in running text, stays or goes as a whole.
+        """
+        self._assign_slots(page)
+        clear_suspects(page, self._varies, has_peers=self._pages > 1)
+        boxes, contents = [(page, False, False)], []
+        for box, in_text, is_piece in boxes:
+            in_text = in_text or box.in_article or any(p.tag == "p" and self._varies(box, p) for p in box.trusted)
+            contents.append(box.trusted if is_piece else self._contents(box, in_text))
             for child in contents[-1]:
-                if child in self._slot:
-                    boxes.append(child)
+                if child.slot:
+                    boxes.append((child, in_text, is_piece or in_text and _is_one_piece(child)))
                 else:
-                    self._varying[child] = child.chars - child.link_chars
-        for box, children in zip(reversed(boxes), reversed(contents)):
-            self._varying[box] = sum(self._varying[child] for child in children)
-            self._slot_chars[self._slot[box]] += self._varying[box]
-            self._slot_uses[self._slot[box]] += 1
+                    child.varying = child.chars - child.link_chars
+        for (box, *_), children in zip(reversed(boxes), reversed(contents)):
+            box.varying = sum(child.varying for child in children)
+        return [box for box, *_ in boxes]
 
     def _weight(self, node: Node) -> float:
         """A node's varying text, averaged with what its slot usually has: one short article is still the article."""
-        own, slot = self._varying.get(node, 0), self._slot.get(node)
+        own, slot = node.varying or 0, node.slot
         return (own + self._slot_chars[slot] / self._slot_uses[slot]) / 2 if own and slot else own
 
     def _article(self, node: Node) -> list[Node]:
         """Go down while one child stands out as the article. It may consist of several siblings that are alike."""
         while node.tag != "article" and (box := self._outstanding_box(node)):
-            parts = [other for other in node.boxes() if other in self._varying and _are_alike(box, other)]
+            parts = [other for other in node.boxes() if other.varying is not None and _are_alike(box, other)]
             if len(parts) > 1:
                 return node.children[node.children.index(parts[0]) : node.children.index(parts[-1]) + 1]
             node = box
@@ -336,42 +381,56 @@ class Wrapper:
         )
         return next(iter(in_order_of_trust), None)
 
-    def _blocks(self, node: Node) -> Iterator[tuple[Node, bool]]:
-        """The blocks of text below a node that aren't template, and whether each is in a headline."""
-        for each in descend(node, lambda box: box.children if box in self._slot and box in self._varying else ()):
-            if each in self._varying and each not in self._slot:
-                yield from ((block, each.tag == "h1") for block in _leaves(each))
+
+def _key(parent: Node, child: Node) -> tuple:
+    return parent.slot, child.label, child.digest
+
+
+def _is_one_piece(box: Node) -> bool:
+    is_headed_section = box.tag == "section" and box.children[0].tag in HEADINGS
+    return (box.tag == "table" or is_headed_section) and not box.has_headline and not box.has_article
+
+
+def _blocks(node: Node) -> Iterator[tuple[Node, bool]]:
+    """The blocks of text below a node that aren't template, and whether each is in a headline."""
+    for each in descend(node, lambda box: box.children if box.slot and box.varying is not None else ()):
+        if each.varying is not None and not each.slot:
+            yield from ((block, each.tag == "h1") for block in _leaves(each))
+
+
+def _wording(page: Node) -> Counter:
+    """The sizes of the paragraphs of a page's story, by digest and in order. Without any, the page counts as one."""
+    paragraphs = Counter({paragraph.digest: paragraph.chars + 1 for paragraph in _story_paragraphs(page)})
+    return paragraphs or Counter([tuple(block.digest for block in _leaves(page))])
 
 
-def _stories(pages: Sequence[Node]) -> list[list[Node]]:
-    """The pages in groups of versions of one story: those that open alike and share most of their paragraphs.
+def _stories(wordings: Sequence[Counter]) -> list[list[int]]:
+    """The places of pages in groups of versions of one story: those that open alike and share most of their paragraphs.
 
     What versions have in common is their article, so it is no evidence of a template.
     """
-    by_opening: dict[int, list[tuple[Counter, list[Node]]]] = {}
-    for page in pages:
-        paragraphs = list(_story_paragraphs(page)) or [page]
-        chars = Counter({paragraph.digest: paragraph.chars + 1 for paragraph in paragraphs})
-        alike = by_opening.setdefault(paragraphs[0].digest, [])
+    by_opening: dict[object, list[tuple[Counter, list[int]]]] = {}
+    for place, chars in enumerate(wordings):
+        alike = by_opening.setdefault(next(iter(chars)), [])
         for first, versions in alike:
             if 2 * (first & chars).total() > max(first.total(), chars.total()):
-                versions.append(page)
+                versions.append(place)
                 break
         else:
-            alike.append((chars, [page]))
+            alike.append((chars, [place]))
     return [versions for alike in by_opening.values() for _, versions in alike]
 
 
 def _story_paragraphs(node: Node) -> Iterator[Node]:
     """The paragraphs from the headline on, or else from the article element on; none if there is neither."""
-    pending: list[Node] = []
-    while leads := [each for each in node.children if each.has_headline or each.has_article and not node.has_headline]:
-        pending += reversed(node.children[node.children.index(leads[0]) + 1 :])
-        node = leads[0]
-        if not any(each.has_headline or each.has_article for each in node.children):
-            pending += reversed(node.children)
+    pending, children = [], node.trusted
+    while leads := [each for each in children if each.has_headline or each.has_article and not node.has_headline]:
+        pending += reversed(children[children.index(leads[0]) + 1 :])
+        node, children = leads[0], leads[0].trusted
+        if not any(each.has_headline or each.has_article for each in children):
+            pending += reversed(children)
     for part in reversed(pending):
-        for each in descend(part, lambda parent: () if parent.tag == "p" else parent.children):
+        for each in descend(part, lambda parent: () if parent.tag == "p" else parent.trusted):
             if each.tag == "p":
                 yield each
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from panelkit.llm import queries
+from panelkit.llm import html_text, queries
 from panelkit.llm.dom import parse_page
 from panelkit.llm.html_text import TreeMatcher, Wrapper, extract_main_text
 from tests.llm.support import by_id, prose, with_clashing
@@ -59,6 +59,17 @@ def opaque_page(number):
         ("<article><p>a<div class=sideBar>s</div><div class=cookieNotice>c</div><div ID=AD_1>d</div>", "a"),
         ("<article class='post comments-open'><h2>t</h2><p>a</article>", "t\n\na"),
         ("<div class='page sidebar-left'><main><h2>t</h2><p>a</main><aside>s</aside></div>", "t\n\na"),
+        ("<article class='post topic-social-media'><h2>t</h2><p>a</article>", "t\n\na"),
+        ("<article class='post topic-banner-ads'><h2>t</h2><p>a</article><div id=comments><p>first!</div>", "t\n\na"),
+        ("<div class=content-sidebar-wrap><div><h2>t</h2><p>a</div><div class=sidebar><p>side</div></div>", "t\n\na"),
+        ("<div class='widget Blog'><h3>t</h3><p>post</div><div class=widget><h3>About</h3><p>me</div>", "t\n\npost"),
+        ("<article><p>a<section id=related-work><p>b</section><section id=social-impact><p>c", "a\n\nb\n\nc"),
+        ("<article><p>a<section id=user-comments><h2>Comments</h2><p>a much longer remark</section>", "a"),
+        ("<article><p>a<section class=related-posts><h2>More</h2><p><a href=/>other</a> story here</section>", "a"),
+        ("<div><h2>t</h2><p>a</div><div class=related><article><h3>other</h3><p>a longer teaser</article>", "t\n\na"),
+        ("<article class=one><p>a</article><article class=two><p>b</article>", "a"),
+        ("<div class=cookie-notice><p>only a notice</div>", ""),
+        ("&#" + "0" * 5000 + "65;", "A"),
         ("<nav>only a menu</nav>", ""),
         ("<p>kept<script>never closed", "kept"),
         ("<p>kept<a href='never closed", "kept"),
@@ -142,6 +153,44 @@ def test_only_the_other_pages_of_its_host_reveal_an_opaque_template(spark):
     assert [(row.text, row.n_chars) for row in result] == [(text, len(text)) for text in texts]
 
 
+def test_large_pages_give_the_same_texts(spark, monkeypatch):
+    pages, texts = zip(*map(opaque_page, range(1, 9)))
+    rows = [(place, "http://h/", f"<script>{'x' * 4_500_000}</script>{page}") for place, page in enumerate(pages)]
+    assert tuple(row.text for row in by_id(extract_main_text(spark.createDataFrame(rows, SCHEMA)))) == texts
+    monkeypatch.setattr(html_text, "HELD_TREE_BYTES", 0)
+    rows = [(place, "http://h/", page) for place, page in enumerate(pages)]
+    assert tuple(row.text for row in by_id(extract_main_text(spark.createDataFrame(rows, SCHEMA)))) == texts
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content><h2>About us</h2><p>{terms}</div><div class=sidebar><p>{first}<p>{second}</div>",
+        "<div class=story><h1>The Site</h1>{terms}</div><div class=menu><div id=footer><h2>{first}</h2><p>{second}",
+        "<table><tr><td>The Site<tr><td><p>{terms}<td><h2>{first}</h2><p>{second}<tr><td>Imprint</table>",
+        "<div><div><p>{terms}</div><div><div>{first}</div><div>{second}</div><div>Print this page</div></div></div>",
+    ],
+    ids=["misleading names", "misleading headline", "table", "no names"],
+)
+def test_the_other_pages_decide_as_in_a_plain_induction(layout):
+    pages = [layout.format(terms=sentence(0, 60), first=sentence(n), second=sentence(n + 50)) for n in range(1, 9)]
+    blocks = [list(filter(None, re.split("<[^>]*>", page))) for page in pages]
+    varying = [[block for block in page if not all(block in other for other in blocks)] for page in blocks]
+    assert sentence(0, 60) in extracted(pages[0])[0]
+    assert extracted(*pages) == ["\n\n".join(page) for page in varying]
+
+
+def test_tables_and_headed_sections_of_articles_stay_whole():
+    pages, texts = [], []
+    for n in range(10):
+        cells = ["Item", "In stock", sentence(n + 20, 2), "no" if n == 3 else "yes"]
+        table = "<table><tr><th>{}<th>{}<tr><td>{}<td>{}</table>".format(*cells)
+        section = f"<section><h2>Method</h2><p>As ever.<p>{sentence(n + 60)}</section>"
+        pages.append(f"<article><p>{sentence(n)}{table}<h2>Summary</h2><p>{sentence(n + 40)}{section}<h2>Share</h2>")
+        texts.append([sentence(n), *cells, "Summary", sentence(n + 40), "Method", "As ever.", sentence(n + 60)])
+    assert extracted(*pages) == list(map("\n\n".join, texts))
+
+
 def test_copies_and_near_copies_are_no_template():
     paragraphs = [sentence(line) for line in range(10)]
     versions = [[*paragraphs[:line], "changed", *paragraphs[line + 1 :]] for line in (1, 2, 3, 4, 5, 5, 5)]
