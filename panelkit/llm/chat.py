@@ -13,18 +13,21 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import map_rows
-from panelkit.llm.frames import id_list, text_or_empty
+from panelkit.llm.conversations import plain_turns, split_by_length
 
 # Strings that common tokenizers and chat templates treat as control tokens.
 CONTROL_STRINGS = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|endoftext|>")
 
-# A task formats the turns of at most this many consecutive numbers of one conversation.
+# A conversation of more turns than this is cut into sections of as many, each for one task.
 SECTION_TURNS = 4096
 
+TRAINED_ROLES = ("assistant",)
+PART_CHARS = 1 << 20
+
 # An escaped character is its code point in hexadecimal, as in \u{3c}.
 _ESCAPE = re.compile(r"\\u\{(10[0-9a-f]{4}|[0-9a-f]{1,5})\}")
 
@@ -112,44 +115,21 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = CHATML,
     *,
-    trained_roles: Sequence[str] = ("assistant",),
-    part_chars: int = 1 << 20,
+    trained_roles: Sequence[str] = TRAINED_ROLES,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
     Returns ``conv_id``, ``section``, ``part``, ``formatted`` and ``loss_spans``: where the texts of ``trained_roles``
-    lie in ``formatted``, in code points with the end exclusive. An ordinary conversation is one row. An endless one
-    is spread over tasks in sections of :data:`SECTION_TURNS` turn numbers, and a section of more than ``part_chars``
+    lie in ``formatted``, in code points with the end exclusive. An ordinary conversation is one row. One of more
+    than :data:`SECTION_TURNS` turns is spread over tasks in sections, and a section of more than ``part_chars``
     goes on in further parts of whole turns. Turns are escaped and proven before the shuffle, and only joined after.
 
-    A null role or text is empty. Turns are ordered by ``turn``, then by role and text, and those without a number
-    are a last section, also without one. Repeated rows are repeated turns. Rows without ``conv_id`` are one
-    conversation. No rows give no rows.
+    A null role or text is empty. Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are
+    repeated turns. Rows without ``conv_id`` are one conversation. No rows give no rows.
     """
-
-    def render(roles: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array(map(template.render, roles.to_pylist(), texts.to_pylist()), pa.string())
-
-    def parts(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for (conv_id, section), of_section in groupby(rows, itemgetter(0, 1)):
-            for part, fragments in enumerate(_bundles(map(itemgetter(2), of_section), part_chars)):
-                formatted = "".join(fragments)
-                parsed = template.parse(formatted)
-                if parsed is None or len(parsed) != len(fragments):
-                    raise ValueError(f"the turns of conversation {conv_id} don't parse back once they are joined")
-                spans = [(turn.start, turn.end) for turn in parsed if turn.role in trained_roles]
-                yield conv_id, section, part, formatted, spans
-
-    fragment = F.arrow_udf(render, "string")(text_or_empty("role"), text_or_empty("text"))
-    content = F.left("fragment", F.length("fragment") - len(template.closing))
-    keys = ["conv_id", "section"]
-    ordered = (
-        turns.select("conv_id", _section().alias("section"), "turn", fragment.alias("fragment"))
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, "turn", content)
-        .drop("turn")
-    )
-    return map_rows(ordered, parts, keys, "part int, formatted string, loss_spans array<struct<start: int, end: int>>")
+    whole, cut = _format_by_length(turns, template, trained_roles, part_chars)
+    return whole if cut is None else whole.union(cut)
 
 
 def audit_chats(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
@@ -165,17 +145,42 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFr
 
 def format_and_audit(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """:func:`audit_chats` of :func:`format_chats`. Only conversations of several sections are shuffled twice."""
-    sectioned = turns.where(~_section().eqNullSafe(0)).select(F.col("conv_id").alias("sectioned")).distinct()
-    sectioned, n_sectioned = id_list(sectioned)
-    turns, is_sectioned = turns.select("conv_id", "turn", "role", "text"), F.expr("conv_id <=> sectioned")
-    whole = _read_back(format_chats(turns.join(sectioned, is_sectioned, "left_anti"), template), template)
-    if not n_sectioned:
-        return whole
-    return whole.union(audit_chats(format_chats(turns.join(sectioned, is_sectioned, "left_semi"), template), template))
+    whole, cut = _format_by_length(turns, template, TRAINED_ROLES, PART_CHARS)
+    audit = _read_back(whole, template)
+    return audit if cut is None else audit.union(audit_chats(cut, template))
+
+
+def _format_by_length(
+    turns: DataFrame, template: ChatTemplate, trained_roles: Sequence[str], part_chars: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The formatted conversations of one section, and those of several if there are any."""
+
+    def render(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        """Without their closing, turns sort as their roles and texts do."""
+        rendered = map(template.render, roles.to_pylist(), texts.to_pylist())
+        return pa.array((turn.removesuffix(template.closing) for turn in rendered), pa.string())
+
+    def parts(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for (conv_id, section), of_section in groupby(rows, itemgetter(0, 1)):
+            for part, fragments in enumerate(_bundles((row[2] + template.closing for row in of_section), part_chars)):
+                formatted = "".join(fragments)
+                parsed = template.parse(formatted)
+                if parsed is None or len(parsed) != len(fragments):
+                    raise ValueError(f"the turns of conversation {conv_id} don't parse back once they are joined")
+                spans = [(turn.start, turn.end) for turn in parsed if turn.role in trained_roles]
+                yield conv_id, section, part, formatted, spans
+
+    keys, order = ["conv_id", "section"], ["is_unnumbered", "turn", "content"]
 
+    def joined(rows: DataFrame, section: str) -> DataFrame:
+        ordered = rows.withColumn("section", F.expr(section)).repartition(*keys).sortWithinPartitions(*keys, *order)
+        added = "part int, formatted string, loss_spans array<struct<start: int, end: int>>"
+        return map_rows(ordered.select(*keys, "content"), parts, keys, added)
 
-def _section() -> Column:
-    return F.floor(F.col("turn") / SECTION_TURNS)
+    content = F.arrow_udf(render, "string")("role", "text").alias("content")
+    rendered = plain_turns(turns).select("conv_id", F.isnull("turn").alias("is_unnumbered"), "turn", content)
+    short, long = split_by_length(rendered, order, SECTION_TURNS)
+    return joined(short, "0L"), None if long is None else joined(long, f"(place - 1) div {SECTION_TURNS}")
 
 
 def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:

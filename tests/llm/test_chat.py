@@ -64,6 +64,12 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert format_and_audit(turns.limit(0)).collect() == []
 
 
+def test_a_short_conversation_is_one_row_whatever_its_turn_numbers(spark):
+    rows = [(1, 4095, "user", "Why?"), (1, 4096, "assistant", "Because."), (1, None, "user", "Oh.")]
+    (row,) = format_chats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [turn[:2] for turn in CHATML.parse(row.formatted)] == [source[2:] for source in rows]
+
+
 def test_a_long_conversation_goes_on_in_parts(spark):
     turns = [(("user", "assistant")[place % 2], f"turn {place}") for place in range(12_000)] + [("user", "y" * 300_000)]
     table = spark.createDataFrame([(7, place, *turn) for place, turn in enumerate(turns)], SCHEMA)
