@@ -5,7 +5,7 @@ is only a candidate: it is decoded, and reported if :mod:`panelkit.llm.key_forma
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,16 +31,15 @@ _LOWER_HEX = "[0-9a-f]{16,}"
 _BASE64_RUN = "[A-Za-z0-9+/_-]{64,}={0,2}"
 _BASE64_LINES = r"(?:[A-Za-z0-9+/]{60,76}\r?\n[ \t]*)+[A-Za-z0-9+/]*={0,2}"
 _HEX_RUN = "[0-9A-Fa-f]{96,}"
-_ARMOUR = r"-----BEGIN [A-Z0-9 ]{1,40}-----((?:-?[^-])*)-----END [A-Z0-9 ]{1,40}-----"
+_ARMOUR = r"-----BEGIN [A-Z0-9 ]{1,40}-----((?:-{0,4}[^-])*-?)-----END [A-Z0-9 ]{1,40}-----"
 _TOKEN_START = r"e[wy][A-Za-z0-9_-]{10,}\."
 
-# Inside armour: header lines, and line breaks as they are or as a string literal writes them.
-_ARMOUR_PADDING = re.compile(r"""(?m)^[ \t]*[A-Za-z-]+: .*$|\\+[nr]|[\s"',\\]""")
+# Inside armour: line breaks as they are, as a string literal writes them or as markup does, and header lines.
+_LINE_BREAK = re.compile(r"[\r\n]|\\+[nr]|<[^<>]*>|&#?\w+;")
+_ARMOUR_HEADER = re.compile("[A-Za-z]: ")
+_DIGITS_OF_LINE = re.compile("(?<![+/])[+/]*+[A-Za-z0-9][A-Za-z0-9+/]*")
 _DOTTED = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]{10,}+(?=((?:\.[A-Za-z0-9_-]*+){2,4}))")
 
-# Configuration files often hold a key file encoded once more as a whole. This many such layers are opened.
-_WRAPPINGS = 2
-
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Append ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each finding, in code points.
@@ -58,15 +57,18 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_fields(docs, record(secrets=scan(F.col(text).cast("string"))))
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", placeholder: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, text: str = "text", placeholder: str = "[REDACTED]", spared_kinds: Collection[str] = ("hex",)
+) -> DataFrame:
     """Replace what :func:`find_secrets` finds by ``placeholder``, overlapping findings by a single one.
 
+    Findings of ``spared_kinds`` stay: bare hexadecimal digits are mostly long numbers and commit hashes.
     All rows and all other columns stay as they are, and so do null texts and texts without a secret.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        blanked = (_blank(each, spans, placeholder) for each, spans in zip(texts.to_pylist(), _scan(texts)))
-        return pa.array(blanked, pa.string())
+        secrets = ([span for span in spans if span[0] not in spared_kinds] for spans in _scan(texts))
+        return pa.array((_blank(*found, placeholder) for found in zip(texts.to_pylist(), secrets)), pa.string())
 
     return docs.withColumn(text, text_function(redact, pa.string())(F.col(text).cast("string")))
 
@@ -114,16 +116,25 @@ def _hex_strings(text: str) -> Iterator[Span]:
 
 def _armoured_keys(text: str) -> Iterator[Span]:
     for match in re.finditer(_ARMOUR, text):
-        data = _decoded(_ARMOUR_PADDING.sub("", match[1]))
+        data = _decoded("".join(_armoured_digits(match[1])))
         # The older way to encrypt a key hides its whole structure, but names a cipher and fills whole blocks.
         is_encrypted = "DEK-Info: " in match[1] and len(data) >= 48 and len(data) % 8 == 0
         if kind := "encrypted_key" if is_encrypted else private_key_kind(data):
             yield kind, *match.span()
 
 
-def _base64_keys(text: str, wrappings: int = _WRAPPINGS) -> Iterator[Span]:
+def _armoured_digits(body: str) -> Iterator[str]:
+    """The runs of base64 inside armour. Whatever stands before the closing line, as in a comment, starts every line."""
+    *lines, margin = _LINE_BREAK.split(body)
+    has_margin = any(line.startswith(margin) for line in lines)
+    for line in (each.removeprefix(margin) for each in lines) if has_margin else [*lines, margin]:
+        if not _ARMOUR_HEADER.search(line):
+            yield from _DIGITS_OF_LINE.findall(line)
+
+
+def _base64_keys(text: str) -> Iterator[Span]:
     for match in re.finditer(_BASE64_RUN, text):
-        if kind := _confirm(_decoded(match[0]), wrappings):
+        if kind := _confirm(_decoded(match[0])):
             yield kind, *match.span()
 
 
@@ -133,14 +144,14 @@ def _folded_keys(text: str) -> Iterator[Span]:
         lines = match[0].split()
         without_last = match[0].rstrip().removesuffix(lines[-1])
         for candidate in (match[0].rstrip(), without_last.rstrip()):
-            if "\n" in candidate and (kind := _confirm(_decoded("".join(candidate.split())), _WRAPPINGS)):
+            if "\n" in candidate and (kind := _confirm(_decoded("".join(candidate.split())))):
                 yield kind, match.start(), match.start() + len(candidate)
                 break
 
 
-def _hex_keys(text: str, wrappings: int = _WRAPPINGS) -> Iterator[Span]:
+def _hex_keys(text: str) -> Iterator[Span]:
     for match in re.finditer(_HEX_RUN, text):
-        if len(match[0]) % 2 == 0 and (kind := _confirm(bytes.fromhex(match[0]), wrappings)):
+        if len(match[0]) % 2 == 0 and (kind := _confirm(bytes.fromhex(match[0]))):
             yield kind, *match.span()
 
 
@@ -159,13 +170,15 @@ def _decoded(digits: str) -> bytes:
         return b""
 
 
-def _confirm(data: bytes, wrappings: int) -> str | None:
-    """The kind of the key that ``data`` is, or of the first key or token in the text that it is."""
+def _confirm(data: bytes) -> str | None:
+    """The kind of the key that ``data`` is, or of the first key or token in the text that it is.
+
+    Key files are often encoded again as a whole. Every such layer is opened; each is shorter, so that ends.
+    """
     kind = private_key_kind(data)
-    if kind or not wrappings or not data.isascii():
+    if kind or not data.isascii():
         return kind
-    inner = data.decode()
-    nested = _armoured_keys(inner), _tokens(inner), _base64_keys(inner, wrappings - 1), _hex_keys(inner, wrappings - 1)
+    nested = (finder(data.decode()) for finder in (_armoured_keys, _tokens, _base64_keys, _folded_keys, _hex_keys))
     return next((span[0] for spans in nested for span in spans), None)
 
 

@@ -126,6 +126,25 @@ def test_keys_folded_into_lines_are_found_once_with_or_without_armour(spark):
     assert found == [[case] for case in folded]
 
 
+def test_armoured_keys_are_confirmed_in_comments_quotes_code_and_markup(spark):
+    joints = ["\n# ", "\n> ", "\n// ", "\n-- ", "\n+", "\n-", '\\n" +\n  "', "<br>", "<br />\n", "&#10;", " ", "\nREM "]
+    cases = [(kind, armoured(key).replace("\n", joint)) for kind, key in KEYS.items() for joint in joints]
+    assert confirmed(spark, [text for _, text in cases]) == [[case] for case in cases]
+
+
+def test_a_key_is_found_under_any_number_of_layers(spark):
+    layers = [armoured(KEYS["ec_key"])]
+    for wrap in (b64, b64, bytes.hex, b64, b64, lambda data: textwrap.fill(b64(data), 76), b64):
+        layers.append(wrap(layers[-1].encode()))
+    assert confirmed(spark, layers) == [[("ec_key", text)] for text in layers]
+
+
+def test_long_numbers_and_commit_hashes_are_redacted_only_on_request(spark):
+    text = f"3.14159265358979323846 in {filler(20).hex()}"
+    assert redact_secrets(documents(spark, [text])).first().text == text
+    assert redact_secrets(documents(spark, [text]), spared_kinds=()).first().text == "3.[REDACTED] in [REDACTED]"
+
+
 def test_look_alikes_are_not_reported(spark):
     texts = [
         b64(filler(300)),
