@@ -2,7 +2,8 @@
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +47,12 @@ class _WordReader:
         self._kinds = np.array([unicodedata.category(chr(point))[0] in "LMN" for point in points], np.uint8)
         for script in _UNSPACED_SCRIPTS:
             self._kinds[script] *= 2
+        self._folded_lengths = np.array([len(chr(point).casefold()) for point in points], np.uint8)
+
+    def unfolded(self, text: str, places: np.ndarray) -> np.ndarray:
+        """The places in a text that these places of its folded form come from; ``ß`` folds to two characters."""
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        return np.searchsorted(offsets_of(self._folded_lengths.take(points, mode="clip")), places)
 
     def read(self, texts: Sequence[str]) -> _Words:
         folded = [text.casefold() for text in texts]
@@ -146,11 +153,12 @@ class BenchmarkIndex:
                 closest[row, item] = min(tuple(passage), closest.get((row, item), tuple(passage)))
 
         matches: list[list[Match]] = [[] for _ in texts]
-        for (row, item), (edits, first, beyond) in closest.items():
-            span = np.array([words.starts[first], words.ends[beyond - 1]]) - words.first_char[row]
+        for row, found in groupby(sorted(key + passage for key, passage in closest.items()), itemgetter(0)):
+            _, items, edits, firsts, beyonds = np.array(list(found)).T
+            spans = np.stack([words.starts[firsts], words.ends[beyonds - 1]]) - words.first_char[row]
             if words.first_char[row + 1] - words.first_char[row] - 1 != len(texts[row]):
-                span = np.searchsorted(offsets_of(np.array([len(each.casefold()) for each in texts[row]])), span)
-            matches[row].append(Match(self._item_ids[item], *span.tolist(), edits))
+                spans = self._reader.unfolded(texts[row], spans)
+            matches[row] = list(map(Match, (self._item_ids[item] for item in items), *spans.tolist(), edits.tolist()))
         return matches
 
     def _margin(self, length: int | np.ndarray) -> int | np.ndarray:
