@@ -8,9 +8,9 @@ In the job a proven pre-token counts as one at once, and only the others are mer
 import json
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import filterfalse
+from itertools import filterfalse, groupby
 
 import pyarrow as pa
 import regex
@@ -26,6 +26,15 @@ from panelkit.llm.vocabularies import read_tokenizer_file
 # The split pattern built into the byte-level pre-tokenizer.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The split pattern of tokenizers that drop white space. Like the one above, it starts afresh where white space does.
+_WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+
+# Texts are cut at such places into stretches of about this many characters, and into short ones around a character
+# that only the library can split.
+_STRETCH, _SHORT_STRETCH = (
+    re.compile(rf"(?s).{{1,{chars}}}.*?(?:(?<=[^\s\u180e])(?=[ \t\r\n])|\Z)") for chars in (1 << 16, 64)
+)
+
 # Characters that Python and the tokenizer library class, compose and lower-case alike, whichever Unicode version
 # each has: ASCII but for its four separators, Latin, Cyrillic, punctuation, the euro, kana, Han and pictographs.
 SETTLED_CHARACTERS = (
@@ -83,16 +92,27 @@ class TokenCounter:
         self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._normalizers = [_python_normalizer(step) for step in _steps(definition["normalizer"], "normalizers")]
         self._splitter = _python_splitter(_steps(definition["pre_tokenizer"], "pretokenizers"))
+        is_known = self._splitter is not None and self._splitter.pattern in (_BYTE_LEVEL_SPLIT, _WORD_SPLIT)
+        self._can_cut = is_known and all(self._normalizers)
 
     def count(self, text: str) -> int:
         """The number of tokens in ``text``."""
-        stretches = self._added.split(text)
-        total = len(stretches) - 1
-        for pre_tokens in map(self._pre_tokens, filter(None, stretches)):
+        between_added = self._added.split(text)
+        total = len(between_added) - 1
+        stretches = (stretch for part in filter(None, between_added) for stretch in self._stretches(part))
+        for pre_tokens in map(self._pre_tokens, stretches):
             rest = list(filterfalse(self._whole.__contains__, pre_tokens))
             total += len(pre_tokens) - len(rest) + self._count_merged(rest)
         return total
 
+    def _stretches(self, text: str) -> Iterator[str]:
+        """Parts of a text that have its pre-tokens between them. One rare character slows only the words around it."""
+        for stretch in (found[0] for found in _STRETCH.finditer(text)) if self._can_cut else [text]:
+            if self._can_cut and not _is_settled(stretch):
+                yield from ("".join(alike) for _, alike in groupby(_SHORT_STRETCH.findall(stretch), _is_settled))
+            else:
+                yield stretch
+
     def _count_merged(self, pre_tokens: list[str]) -> int:
         """Merge the pre-tokens that this task hasn't met lately, and add up the tokens of all."""
         if self._merged_chars > _REMEMBERED_CHARS:
@@ -105,10 +125,10 @@ class TokenCounter:
 
     def _pre_tokens(self, text: str) -> list[str]:
         """The library tracks the origin of every character, so Python splits far faster where it is sure to agree."""
-        if self._splitter and all(self._normalizers) and not _UNSETTLED.search(text):
+        if self._splitter and all(self._normalizers) and _is_settled(text):
             for normalize in self._normalizers:
                 text = normalize(text)
-            return self._splitter(text)
+            return self._splitter.findall(text)
         if self._tokenizer.normalizer is not None:
             text = self._tokenizer.normalizer.normalize_str(text)
         return [_spelled_text(spelled) for spelled, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
@@ -122,6 +142,10 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(each for each in strings if len(model.tokenize(_byte_spelling(each))) == 1)
 
 
+def _is_settled(text: str) -> bool:
+    return not _UNSETTLED.search(text)
+
+
 def _byte_spelling(text: str) -> str:
     return text.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
 
@@ -141,15 +165,15 @@ def _python_normalizer(step: dict) -> Callable[[str], str] | None:
     return {"NFC": partial(unicodedata.normalize, "NFC"), "Lowercase": str.lower}.get(step["type"])
 
 
-def _python_splitter(steps: list[dict]) -> Callable[[str], list[str]] | None:
-    """The function that gives the pre-tokens, if they are the matches of one pattern."""
+def _python_splitter(steps: list[dict]) -> "regex.Pattern | None":
+    """The pattern whose matches are the pre-tokens, if there is one."""
     *before, byte_level = steps
     if byte_level["add_prefix_space"]:
         return None
     match before, byte_level.get("use_regex", True):
         case [], True:
-            return regex.compile(_BYTE_LEVEL_SPLIT).findall
+            return regex.compile(_BYTE_LEVEL_SPLIT)
         case [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}], False:
             splitter = regex.compile(pattern)
-            return None if splitter.groups else splitter.findall
+            return None if splitter.groups else splitter
     return None

@@ -1,7 +1,9 @@
 """Token counts equal the tokenizer library's."""
 
 import json
+import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -51,6 +53,23 @@ def test_every_character_that_python_splits_counts_as_in_the_library(counter_and
     assert list(map(counter.count, texts)) == list(map(len, tokenizer.encode_batch(texts, add_special_tokens=False)))
 
 
+def test_long_texts_of_mixed_scripts_count_as_in_the_library(counter_and_library):
+    counter, tokenizer = counter_and_library
+    pieces = [*FRAGMENTS[3:], *prose(1, 40), "α", "ΟΔΟΣ", "e\u0301", "\u0301", "\u180e", "\x1f", "\xa0", "\t", "\r\n"]
+    text = "".join(random.Random(1).choices(pieces, k=60_000))
+    assert counter.count(text) == library_count(tokenizer, text)
+
+
+def test_one_rare_character_in_a_long_text_takes_little_memory(counter_and_library):
+    counter, tokenizer = counter_and_library
+    text = "α" + " some words" * 300_000
+    tracemalloc.start()
+    count = counter.count(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == library_count(tokenizer, "α") + 600_000 and peak < len(text)
+
+
 def test_a_vocabulary_string_that_its_merges_never_reach_is_not_proven():
     vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
