@@ -6,8 +6,9 @@
 3. The documents of a key form a bucket. Overlapping buckets are pooled into a family, so that a text is shipped
    about once and not once per key. A family too large for a task is cut into blocks.
 4. Tasks check the signature distance, confirm links on the full shingle sets, and return only a spanning forest.
-5. Within a family of several blocks, documents then visit the other blocks. Those already in the family's
-   majority component stay home, which keeps the work for a large group of near copies linear.
+5. Within a family of several blocks, documents then visit the other blocks. Those of its largest component
+   stay home, and so do those of other large ones that :mod:`panelkit.llm.rival_groups` proves to be apart.
+   That keeps the work for large groups of near copies linear.
 
 Pairs never become rows, and nothing is capped.
 """
@@ -19,13 +20,14 @@ from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import SLICE_BYTES, batches_of, byte_lengths, spans_of_size, text_function
 from panelkit.llm.components import connected_components
 from panelkit.llm.frames import id_list, literal_array, stored, text_or_empty, unused_name, with_fields
 from panelkit.llm.minhash import Block, Similarity, Sketch, shingle_sets, signatures
+from panelkit.llm.rival_groups import MAX_RIVALS, unsettled_members
 from panelkit.operators.hot_keys import spread
 from panelkit.workspace import materialize, materialize_counting
 
@@ -35,8 +37,11 @@ BLOCK_SHINGLES = 1_000_000
 # A document weighs this many shingles more than it has, which bounds the documents of a block as well.
 _DOCUMENT_WEIGHT = 250
 
-# About this many documents of a family visit all its blocks first, to tie their components together.
-_SCOUTS = 32
+# So many documents of a family, or this share of a block, visit all its blocks first, to tie their components together.
+_SCOUTS, _SCOUT_SHARE = 32, 0.125
+
+# The members of a smaller component simply travel.
+_LARGE_COMPONENT = 16
 
 # A task takes at most about this many times as many visitors as its block has residents.
 _SHIFT = 4
@@ -165,24 +170,41 @@ def _components(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         return ordered.mapInArrow(lambda batches: batches_of(compare(batches), _LINKS), "node long, component long")
 
     alone = seats.withColumn("component", F.col("node"))
-    scouts = alone.where(F.pmod(F.xxhash64("node", "family"), "members") < _SCOUTS)
+    n_scouts = F.greatest(F.lit(_SCOUTS), _SCOUT_SHARE * F.col("members") / F.col("blocks"))
+    scouts = alone.where(F.pmod(F.xxhash64("node", "family"), "members") < n_scouts)
     components = connected_components(links(alone, _visits(scouts, F.col("blocks")), among_residents=True))
     if not found["in_split_families"]:
         return components
 
     split = seats.where("blocks > 1").join(components, "node", "left")
-    residents, visitors = _second_meetings(materialize(split.withColumn("component", F.coalesce("component", "node"))))
+    split = _with_stays(materialize(split.withColumn("component", F.coalesce("component", "node"))), texts, similarity)
+    residents, visitors = _second_meetings(materialize(split))
     return connected_components(components.union(links(residents, visitors, among_residents=False)))
 
 
+def _with_stays(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add who ``stays`` home. No two who do can join different components."""
+    rank = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("count"), "component"))
+    sizes = seats.groupBy("family", "component").count().where(F.col("count") >= _LARGE_COMPONENT)
+    large = sizes.withColumn("rank", rank).where(F.col("rank") <= MAX_RIVALS)
+    rivals = F.count("*").over(Window.partitionBy("family")).alias("rivals")
+    large, _ = id_list(large.select("family", "component", (F.col("rank") - 1).alias("bit"), rivals))
+    seats = seats.join(large, ["family", "component"], "left")
+    if large.where("rivals > 1").isEmpty():
+        return seats.withColumn("stays", F.isnotnull("bit"))
+    unsettled = unsettled_members(seats.where("rivals > 1").join(texts, "node"), similarity)
+    seats = seats.join(unsettled.withColumn("is_unsettled", F.lit(True)), ["family", "node"], "left")
+    return seats.withColumn("stays", F.expr("bit <=> 0 OR bit IS NOT NULL AND is_unsettled IS NULL"))
+
+
 def _second_meetings(seats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Residents and visitors such that any two members of a family meet unless both are in its majority component.
+    """Residents and visitors such that any two members of a family meet unless each of them ``stays``.
 
     A block with many visitors is repeated under several numbers, and each copy receives one shift of them.
     """
-    counts = seats.groupBy("family", "members", F.col("component").alias("majority")).count()
-    majorities, _ = id_list(counts.where("2 * count > members").drop("members"))
-    travelling = 1 - F.coalesce("count", F.lit(0)) / F.col("members")
+    counts = seats.groupBy("family", "members").agg(F.count_if("stays").alias("majority"))
+    majorities, _ = id_list(counts.where("2 * majority > members").drop("members"))
+    travelling = 1 - F.coalesce("majority", F.lit(0)) / F.col("members")
     seats = seats.join(majorities, "family", "left").withColumn("shifts", F.ceil(travelling * F.col("blocks") / _SHIFT))
     seats = seats.where("shifts > 0")
 
@@ -193,7 +215,7 @@ def _second_meetings(seats: DataFrame) -> tuple[DataFrame, DataFrame]:
     reach = F.when(F.col("majority").isNull(), F.col("block")).otherwise(F.col("blocks"))
     return (
         in_shift(seats, F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))),
-        in_shift(_visits(seats.where("NOT component <=> majority"), reach), F.pmod(F.hash("node"), "shifts")),
+        in_shift(_visits(seats.where("majority IS NULL OR NOT stays"), reach), F.pmod(F.hash("node"), "shifts")),
     )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelkit.llm import frames, queries
+from panelkit.llm import frames, near_duplicates, queries
 from panelkit.llm.components import connected_components
 from panelkit.llm.minhash import Similarity, shingle_sets, signatures
 from panelkit.llm.near_duplicates import _compare_blocks, drop_near_duplicates, group_near_duplicates
@@ -61,6 +61,40 @@ def test_families_that_are_cut_into_blocks_lose_no_link(spark):
     assert list(map(tuple, by_id(groups))) == brute_force(texts, 80)
 
 
+def rival_versions(n_groups: int) -> list[list[str]]:
+    """Versions of one text, any two of which are 83% alike."""
+    words = prose(1, 224)
+    changed = [(10 + 40 * group, 30 + 40 * group) for group in range(n_groups)]
+    return [[f"v{at}" if at in places else word for at, word in enumerate(words)] for places in changed]
+
+
+@pytest.mark.parametrize("n_groups, n_docs", [(2, 600), (5, 1200)])
+def test_rival_groups_ship_no_text_for_a_second_meeting(spark, monkeypatch, n_groups, n_docs):
+    second_meetings, shipped = near_duplicates._second_meetings, []
+
+    def counting(seats):
+        residents, visitors = second_meetings(seats)
+        shipped.append(residents.count() + visitors.count())
+        return residents, visitors
+
+    monkeypatch.setattr(near_duplicates, "_second_meetings", counting)
+    versions = rival_versions(n_groups)
+    texts = [" ".join([*versions[place % n_groups], f"copy{place}"]) for place in range(n_docs)]
+    groups = group_near_duplicates(documents(spark, texts), Similarity(85), block_shingles=25_000)
+    assert [row.component_id for row in by_id(groups)] == [place % n_groups for place in range(n_docs)]
+    assert shipped == [0]
+
+
+def test_a_single_link_between_rival_groups_is_found(spark):
+    versions, tail = rival_versions(3), prose(2, 30)
+    texts = [[*versions[place % 3], f"copy{place}"] for place in range(450)] + [versions[1] + tail, versions[2] + tail]
+    texts = list(map(" ".join, texts))
+    expected = brute_force(texts, 85)
+    assert {row[2] for row in expected} == {0, 1}
+    groups = group_near_duplicates(documents(spark, texts), Similarity(85), block_shingles=15_000)
+    assert list(map(tuple, by_id(groups))) == expected
+
+
 @pytest.mark.parametrize("resident, first, second", list(permutations(range(3))))
 def test_a_resident_joins_two_unlike_visitors_in_any_order_of_ids(spark, resident, first, second):
     words = prose(1, 124)
