@@ -102,6 +102,13 @@ def build_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     return measured.drop(words, lines, phrases).withColumn("failure_bits", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
+def store_ledger(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Write the ledger, with the ids and without the texts, to a new Parquet table, and read it back."""
+    ledger = build_ledger(docs.select(doc_id, text), text).drop(text)
+    ledger.write.parquet(path)
+    return docs.sparkSession.read.schema(ledger.schema).parquet(path)
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
     """Add to a ledger the ``policy`` version, whether each document is ``kept``, and its ``failed_rules``."""
     failed = (F.when(F.col("failure_bits").bitwiseAND(BITS[name]) != 0, F.lit(name)) for name in policy.rules)

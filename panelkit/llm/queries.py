@@ -17,6 +17,7 @@ from panelkit.llm.secret_scan import PATTERN_KINDS, find_secrets
 from panelkit.llm.sharding import assign_shards, text_size
 from panelkit.llm.token_counts import count_tokens
 from panelkit.llm.urls import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
+from panelkit.workspace import fresh_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -93,10 +94,15 @@ def piece_encodings(spark: SparkSession, folder: str, model_file: str = PIECE_MO
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements and failure bits, with the verdicts of the base and the prose policy."""
-    ledger = quality.build_ledger(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    ledger = _stored_ledger(spark, folder)
     judged = quality.apply_policy(ledger, quality.PROSE).withColumn("base_failed", quality.BASE.rejects())
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*leading, *judged.drop("text", *leading).columns)
+    return judged.select(*leading, *judged.drop(*leading).columns)
+
+
+def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents each policy would keep with any one rule switched, worked out from the stored ledger."""
+    return quality.ablate(_stored_ledger(spark, folder))
 
 
 def shard_assignments(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
@@ -118,3 +124,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     model = fit_quality_model(docs, labels.where(~is_held_out()))
     return model.score(docs, threshold=0.3).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def _stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.store_ledger(read_corpus_table(spark, folder, "documents"), fresh_folder(spark, "quality-ledger"))

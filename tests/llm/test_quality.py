@@ -88,6 +88,15 @@ def test_ablations_tell_what_switching_one_rule_would_keep(spark):
     assert found["v1", "shouting"] == (False, 2, 3, 2)
 
 
+def test_a_stored_ledger_has_no_text_and_serves_later_policies(spark, corpus_folder, tmp_path):
+    docs = queries.read_corpus_table(spark, corpus_folder, "documents")
+    ledger = quality.store_ledger(docs, str(tmp_path / "ledger"))
+    assert "text" not in spark.read.parquet(str(tmp_path / "ledger")).columns
+    lenient = quality.Policy("v3", tuple(set(quality.PROSE.rules) - {"symbol_heavy"}))
+    ablation = queries.quality_ablations(spark, corpus_folder).where("policy = 'v2' AND rule = 'symbol_heavy'").first()
+    assert ablation.n_kept < ablation.n_kept_if_switched == quality.apply_policy(ledger, lenient).where("kept").count()
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     docs = with_clashing(documents(spark, [CLEAN, None]), "words", "lines", "fields", "N_Words", "kept", "row", "a.b")
     kept = quality.drop_low_quality(docs.union(docs))
