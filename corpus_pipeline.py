@@ -2,7 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. A null or empty text has too few words and leaves at the first stage, a
-repeated row at the second, and no documents give no rows.
+repeated row at the second, and no documents give no rows. Of equal documents the smallest id stays, and texts of any
+length are read whole. Other columns pass through, but for those named like one that the last stage adds, such as
+``score`` or ``n_tokens``: they are replaced.
+
+Train on ``library_ids``, the tokenizer's own encoding, wherever a model is to be used with that tokenizer.
+``token_ids`` and its alternatives are the best paths of the piece lattice, which mostly differ from it for BPE models.
 """
 
 import argparse

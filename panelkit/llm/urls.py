@@ -52,8 +52,8 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path. A rule without a host fits nothing, one
     without a path fits every path, and one that is listed with any verdict but ``allow`` blocks. Repeated rows
-    stay, either table may be empty, and columns with the names of the new ones are replaced. A host with
-    many pages is spread over several ranges by ``page_id``.
+    stay, either table may be empty, and columns with the names of the new ones are replaced. A URL of any
+    length is read whole. A host with many pages is spread over several ranges by ``page_id``.
     """
     host = F.regexp_replace(url_host(url), r"(?s)^.*@|\.*(:\d*)?\z", "") if bare_hosts else url_host(url)
     requests = pages.select(F.struct("*").alias("page"), host.alias("host"), url_path(url).alias("path")).withColumn(

@@ -3,7 +3,7 @@
 import corpus_pipeline
 from panelkit.llm.pieces import decode_pieces
 from panelkit.llm.queries import PIECE_MODEL
-from tests.llm.support import by_id, prose
+from tests.llm.support import by_id, documents, prose, with_clashing
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -40,3 +40,11 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []
+
+
+def test_only_columns_that_the_encoding_adds_are_replaced(spark, tmp_path):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = with_clashing(documents(spark, [text_of(1)]), "kept", "matches", "secrets", "n_words", "score", "n_tokens")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.kept, row.matches, row.secrets, row.n_words} == {"mine"} and row.n_tokens == len(row.token_ids)

@@ -2,11 +2,12 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 from pyspark.sql import functions as F
 
 from panelkit.llm import queries
-from panelkit.llm.sharding import assign_shards, write_shards
+from panelkit.llm.sharding import _sort_key, assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashing
 
 
@@ -52,6 +53,19 @@ def test_cuts_meet_a_tight_tolerance_in_one_exchange_whatever_the_partitioning(s
     assert by_id(assign_shards(docs.repartition(3), 5, tolerance=0.0002)) == rows
 
 
+def test_without_tolerance_the_cuts_are_those_of_a_full_sort_and_prefix_sum(spark):
+    docs = numbered(spark, 20_000, "concat(id, repeat('x', int(id % 97)))")
+    in_order = docs.orderBy(_sort_key(F.col("text"), F.col("doc_id"))).collect()
+    below = [0, *accumulate(len(row.text) + 1 for row in in_order)]
+    cuts = [min(range(len(below)), key=lambda at: abs(below[at] - shard * below[-1] / 7)) for shard in range(8)]
+    expected = [
+        (row.doc_id, shard, slot)
+        for shard, (start, stop) in enumerate(pairwise(cuts))
+        for slot, row in enumerate(in_order[start:stop])
+    ]
+    assert by_id(assign_shards(docs, 7, tolerance=0).drop("text")) == sorted(expected)
+
+
 def test_only_a_group_too_large_for_the_balance_is_split(spark):
     rows = assign_shards(numbered(spark, 9000, "if(id % 3 = 0, 'copy', string(1000 + id div 6))"), 8).collect()
     sizes = shard_sizes(rows)
