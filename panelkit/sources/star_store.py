@@ -6,14 +6,16 @@ no key is ever given twice or changed. A store has one writer at a time.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.errors import InputError
-from panelkit.operators.grid import in_years
+from panelkit.operators.grid import in_years, year_list
 from panelkit.operators.hot_keys import look_up, number_within
 from panelkit.operators.reshape import union_all
+from panelkit.session import in_parallel
 from panelkit.sources.versioned import VersionedFolder
 
 # The labels that each dimension holds in place of the facts.
@@ -32,12 +34,12 @@ class StarStore:
 
     def load(self, facts: DataFrame, years: Sequence[int]) -> None:
         """Replace the facts of ``years``, even by none, with those of a stored table that has labels and no keys."""
-        loaded_years = self.spark.createDataFrame([(year,) for year in set(years)], "year int")
-        keyed = facts = facts.join(F.broadcast(loaded_years), "year", "left_semi")
+        facts = facts.where(in_years(years))
+        in_parallel(self.spark, [partial(self._extend, name, facts) for name in DIMENSIONS])
         for name, labels in DIMENSIONS.items():
-            self._extend(name, facts.select(*labels).distinct())
-            keyed = look_up(keyed, self.dimension(name), labels).drop(*labels)
-        parts = [keyed.withColumn("part", F.lit("facts")), loaded_years.coalesce(1).withColumn("part", F.lit("years"))]
+            facts = look_up(facts, self.dimension(name), labels).drop(*labels)
+        loaded_years = self.spark.range(1, numPartitions=1).select(F.explode(year_list(years)).alias("year"))
+        parts = [facts.withColumn("part", F.lit("facts")), loaded_years.withColumn("part", F.lit("years"))]
         self._loads.commit(union_all(parts).sortWithinPartitions("part", "year"), "load", partition_by=["part"])
 
     def dimension(self, name: str) -> DataFrame:
@@ -66,8 +68,9 @@ class StarStore:
             facts = look_up(facts, self.dimension(name), [f"{name}_key"])
         return facts
 
-    def _extend(self, name: str, members: DataFrame) -> None:
-        """Give the members that a dimension lacks the next keys, in the order of their labels."""
+    def _extend(self, name: str, facts: DataFrame) -> None:
+        """Give the members that a dimension lacks for these facts the next keys, in the order of their labels."""
+        members = facts.select(*DIMENSIONS[name]).distinct()
         table, key, last_key = self._dimensions[name], f"{name}_key", 0
         if table.exists():
             members = members.join(self.dimension(name), members.columns, "left_anti")
