@@ -344,3 +344,37 @@ def test_the_backtest_takes_only_returns_with_both_sexes_and_weights(run):
         deaths=[events(1, sex="m")],
     )
     assert_same_rows(result, [("births", 2000, 1, 205.0, 4.0, 55.0)])
+
+
+def test_a_total_is_ignored_added_or_used_only_where_no_sex_is_reported(run):
+    result = run(
+        jobs.allocation_modes,
+        population=[people(1, sex="m"), people(3, sex="f")],
+        births=[events(10), events(4.5, sex="m")],
+        deaths=[events(205, 2001)],
+    )
+    assert_same_rows(
+        result.drop("state"),
+        [
+            ("births", 2000, "Male", 4.5, 6.5, 4.5),
+            ("births", 2000, "Female", 0.0, 8.0, 0.0),
+            ("deaths", 2001, "Male", 0.0, 105.0, 105.0),
+            ("deaths", 2001, "Female", 0.0, 100.0, 100.0),
+        ],
+    )
+
+
+def test_the_nearest_spelling_is_suggested_and_the_commoner_of_two(run):
+    result = run(
+        jobs.alias_suggestions,
+        population=[people(1, state=name) for name in ("Alta", "Bara", "Bura", "Bura", "Élane", "Dijelodas")],
+        targets=[(name, 1) for name in ("Alta", "Alto", "Bora", "Elan", "Dije")],
+    )
+    assert_same_rows(result, [("Alto", None, None), ("Bora", "Bura", 1), ("Elan", "Élane", 2), ("Dije", None, None)])
+
+
+def test_chains_of_aliases_end_in_a_name_or_a_loop(run):
+    aliases = [("A", "B"), ("B", "C"), ("C", "C"), ("D", "a"), ("Into", "X"), ("X", "Y"), ("Y", "X")]
+    ended = [("A", "C", 2, False), ("B", "C", 1, False), ("C", "C", 0, False), ("D", "a", 1, False)]
+    looping = [(name, None, None, True) for name in ("Into", "X", "Y")]
+    assert_same_rows(run(jobs.alias_chain_resolution, aliases=aliases), ended + looping)
