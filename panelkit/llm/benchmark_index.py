@@ -1,4 +1,4 @@
-"""A bounded block of benchmark items in CGK hash tables, and the search of a batch of documents for them."""
+"""Search a batch of documents for a bounded block of items in CGK hash tables, or screen it for any number."""
 
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -10,12 +10,16 @@ import numpy as np
 
 from panelkit.llm.batches import offsets_of, ranges, spans_of_size
 from panelkit.llm.cgk import WORKING_CELLS, Tolerance, WalkHashes, closest_passages
-from panelkit.llm.hashing import hash_words, mix, word_bounds
+from panelkit.llm.hashing import hash_words, word_bounds
+from panelkit.llm.window_filter import RUN_WORDS, Sieve, WindowFilter, word_pairs
 
 # Items from one of these lengths up to the next share their windows. Longer items are indexed in equal parts,
 # of which at least one has no more than its share of the edits.
 _WINDOW_WORDS = (1, 2, 3, 4, 6, 8, 11, 14, 20, 27, 34, 47, 65)
 
+# The most runs of words that a screen is sized for; it then takes 64 MB. More only let more documents through.
+_SCREEN_RUNS = 16_000_000
+
 # Kana and Han characters, each of which counts as a word.
 _UNSPACED_SCRIPTS = (slice(0x3040, 0x3100), slice(0x3400, 0xA000), slice(0x20000, 0x323B0))
 
@@ -65,30 +69,39 @@ class _WordReader:
         return _Words(hashes, starts, ends, np.searchsorted(starts, first_char), first_char)
 
 
-class _Sieve:
-    """A bit table of hashes that lets all its members through, and about one other hash in forty."""
-
-    def __init__(self, members: np.ndarray) -> None:
-        self._shift = 64 - (32 * len(members) + 32).bit_length()
-        self._bits = np.zeros(1 << 61 - self._shift, np.uint8)
-        np.bitwise_or.at(self._bits, members >> self._shift + 3, 1 << (members & 7).astype(np.uint8))
+class _Parts(NamedTuple):
+    """The parts in which items are indexed: of which item, from which of its words and of all words, and how long."""
 
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        return self._bits.take((hashes >> self._shift + 3).view(np.int64)) >> (hashes.astype(np.uint8) & 7) & 1
+    items: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
+    @classmethod
+    def of(cls, words: _Words) -> "_Parts":
+        item_lengths = np.diff(words.first_word)
+        counts = -(-item_lengths // (_WINDOW_WORDS[-1] - 1))
+        items = np.repeat(np.arange(len(counts)), counts)
+        number, length, count = ranges(0, counts), item_lengths[items], counts[items]
+        offsets = number * length // count
+        return cls(items, offsets, words.first_word[items] + offsets, (number + 1) * length // count - offsets)
 
-def _word_pairs(words: np.ndarray) -> np.ndarray:
-    return mix(words[:-1] + 3 * words[1:])
+    def by_length(self) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        """The shortest and longest length that share their windows, and the parts that have such a length, if any."""
+        for shortest, beyond in pairwise(_WINDOW_WORDS):
+            members = np.flatnonzero((self.lengths >= shortest) & (self.lengths < beyond))
+            if len(members):
+                yield (shortest, beyond - 1), members
 
 
 class _WindowTables:
-    """The hash tables of the item parts that have from ``shortest`` to ``longest`` words."""
+    """The hash tables of the ``members`` among the item parts, whose lengths lie within ``sizes``."""
 
     def __init__(
-        self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, shortest: int, longest: int, limit: Tolerance
+        self, words: np.ndarray, all_parts: _Parts, members: np.ndarray, sizes: tuple[int, int], limit: Tolerance
     ) -> None:
-        self._walks = WalkHashes.calibrated(shortest, longest, limit)
-        members = np.flatnonzero((lengths >= shortest) & (lengths <= longest))
+        self._walks = WalkHashes.calibrated(*sizes, limit)
+        starts, lengths = all_parts.starts, all_parts.lengths
         entries = []
         for portion in self._walks.portions(len(members)):
             parts = members[portion]
@@ -97,16 +110,14 @@ class _WindowTables:
             entries.append((keys[within], parts[np.nonzero(within)[1]].astype(np.int32)))
         keys, parts = map(np.concatenate, zip(*entries))
         order = np.argsort(keys)
-        self._keys, self._parts, self._known_keys = keys[order], parts[order], _Sieve(keys)
-
-        sizes = np.arange(shortest, longest + 1)
-        self._known_pairs = _Sieve(_word_pairs(words)[ranges(starts[members], lengths[members] - 1)])
-        self._pairs_needed = (sizes - 1 - 2 * limit.edits(sizes)).min()
-        self._pairs_in_window = longest + limit.edits(longest) - 1
+        self._keys, self._parts, self._known_keys = keys[order], parts[order], Sieve(len(keys))
+        self._known_keys.add(keys)
+        self._filter = WindowFilter(*sizes, limit, Sieve(len(RUN_WORDS) * int(lengths[members].sum())))
+        self._filter.add(words, starts[members], lengths[members])
 
     def collisions(self, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Starts of windows, and the parts that they share a hash with, a bounded number at a time."""
-        windows = self._possible_windows(pairs)
+        windows = self._filter.windows(words, pairs)
         for portion in self._walks.portions(len(windows)):
             keys, _ = self._walks.keys(words, windows[portion])
             tables, columns = np.nonzero(self._known_keys.passes(keys))
@@ -117,11 +128,31 @@ class _WindowTables:
                 parts = self._parts[ranges(firsts[low:high], counts[low:high])]
                 yield np.repeat(starts[low:high], counts[low:high]), parts
 
-    def _possible_windows(self, pairs: np.ndarray) -> np.ndarray:
-        """An edit spoils at most two pairs of neighbouring words, so a window with too few known pairs can't match."""
-        known = offsets_of(self._known_pairs.passes(pairs))
-        ahead = np.pad(known, (0, self._pairs_in_window), mode="edge")[self._pairs_in_window :]
-        return np.flatnonzero(ahead - known >= self._pairs_needed)
+
+class BenchmarkScreen:
+    """Tells, in bounded memory, which texts can't hold any item of a benchmark of about ``n_words`` words."""
+
+    def __init__(self, n_words: int, tolerance: Tolerance) -> None:
+        self._tolerance, self._reader = tolerance, _WordReader()
+        self._sieve = Sieve(min(len(RUN_WORDS) * n_words, _SCREEN_RUNS))
+        self._filters: dict[tuple[int, int], WindowFilter] = {}
+
+    def add(self, texts: Sequence[str]) -> None:
+        """Take in a further block of items."""
+        words = self._reader.read(texts)
+        parts = _Parts.of(words)
+        for sizes, members in parts.by_length():
+            window_filter = self._filters.setdefault(sizes, WindowFilter(*sizes, self._tolerance, self._sieve))
+            window_filter.add(words.hashes, parts.starts[members], parts.lengths[members])
+
+    def suspects(self, texts: Sequence[str]) -> np.ndarray:
+        """For each text, whether it may hold an item. One that does is never passed over."""
+        words, is_suspect = self._reader.read(texts), np.zeros(len(texts), bool)
+        pairs = word_pairs(words.hashes)
+        for window_filter in self._filters.values():
+            windows = window_filter.windows(words.hashes, pairs)
+            is_suspect[np.searchsorted(words.first_word, windows, side="right") - 1] = True
+        return is_suspect
 
 
 class BenchmarkIndex:
@@ -131,17 +162,10 @@ class BenchmarkIndex:
         self._item_ids, self._tolerance, self._reader = list(item_ids), tolerance, _WordReader()
         items = self._reader.read(texts)
         self._words, self._firsts, self._lengths = items.hashes, items.first_word, np.diff(items.first_word)
-
-        counts = -(-self._lengths // (_WINDOW_WORDS[-1] - 1))
-        self._part_items = np.repeat(np.arange(len(texts)), counts)
-        number, length, count = ranges(0, counts), self._lengths[self._part_items], counts[self._part_items]
-        self._part_offsets = number * length // count
-        starts = self._firsts[self._part_items] + self._part_offsets
-        lengths = (number + 1) * length // count - self._part_offsets
+        parts = _Parts.of(items)
+        self._part_items, self._part_offsets = parts.items, parts.offsets
         self._tables = [
-            _WindowTables(self._words, starts, lengths, shortest, beyond - 1, tolerance)
-            for shortest, beyond in pairwise(_WINDOW_WORDS)
-            if ((lengths >= shortest) & (lengths < beyond)).any()
+            _WindowTables(self._words, parts, members, sizes, tolerance) for sizes, members in parts.by_length()
         ]
 
     def search(self, texts: Sequence[str]) -> list[list[Match]]:
@@ -167,7 +191,7 @@ class BenchmarkIndex:
 
     def _candidates(self, words: _Words) -> Iterator[np.ndarray]:
         """Distinct rows of text, item and the word near which the item may start, rounded down to its margin."""
-        pairs, held = _word_pairs(words.hashes), []
+        pairs, held = word_pairs(words.hashes), []
         for tables in self._tables:
             for starts, parts in tables.collisions(words.hashes, pairs):
                 starts, parts = np.divmod(np.unique(starts * len(self._part_items) + parts), len(self._part_items))

@@ -3,10 +3,11 @@
 Every item-sized window of a document is embedded by CGK random walks, and sampled places of the embeddings are
 looked up in hash tables of the items. As many walks are used as reach the target recall, and each collision is
 verified by the exact edit distance. The benchmark is the query set: it goes to the tasks in blocks of bounded
-size, and with a single block the documents aren't shuffled at all.
+size, and with a single block the documents aren't shuffled at all. With several, one pass first screens the corpus
+against the whole benchmark, and the blocks search only the documents that it can't rule out.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from panelkit.llm.batches import spans_of_size, text_function
-from panelkit.llm.benchmark_index import BenchmarkIndex
+from panelkit.llm.benchmark_index import BenchmarkIndex, BenchmarkScreen
 from panelkit.llm.cgk import Tolerance
 from panelkit.llm.frames import record, stored, text_or_empty, unused_name, with_fields
 from panelkit.operators.reshape import union_all
@@ -26,6 +27,9 @@ BLOCK_CHARS = 8_000_000
 # Blocks are put together from this many times as many hash buckets of items.
 _BUCKETS_PER_BLOCK = 64
 
+# A low estimate, by which the screen is sized.
+_CHARS_PER_WORD = 4
+
 
 def find_contamination(
     docs: DataFrame,
@@ -40,27 +44,29 @@ def find_contamination(
 
     For each item that a document holds, ``matches`` has its ``item_id`` and the ``start``, exclusive ``end`` and
     word ``edits`` of the closest passage, by ``item_id``. Case, punctuation and spacing are ignored. A benchmark
-    of more than ``block_chars`` characters takes one pass over the documents per block.
+    of more than ``block_chars`` characters takes two passes over the documents, however large it is.
 
     Null texts and texts without words match nothing, on either side. Documents and items are read whole. Repeated
     documents stay, and repeated items count once. No documents give no rows, and an empty benchmark no matches.
     Columns with the names of the new ones are replaced.
     """
     items = benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
-    first, *others = _blocks(items, block_chars)
+    blocks = _blocks(items, block_chars)
     body = text_or_empty(text)
-    matches = _searcher(first, tolerance)(body)
     key, earlier = unused_name(docs, "row_key"), unused_name(docs, "earlier_matches")
-    if others:
+    if len(blocks) == 1:
+        matches = _searcher(blocks[0], tolerance)(body)
+    else:
         row_key = F.sha2(F.concat_ws(" ", F.col(doc_id).cast("string"), F.sha2(body, 256)), 256)
-        keyed = docs.select(row_key.alias(key), body.alias("text"))
+        is_suspect = _screener(blocks, len(blocks) * block_chars // _CHARS_PER_WORD, tolerance)(body)
+        suspects = stored(docs.where(is_suspect).select(row_key.alias(key), body.alias("text")), "suspects")
         found = union_all(
-            stored(keyed.select(key, F.explode(_searcher(block, tolerance)("text")).alias("match")), "matches")
-            for block in others
+            stored(suspects.select(key, F.explode(_searcher(block, tolerance)("text")).alias("match")), "matches")
+            for block in blocks
         )
-        found = found.groupBy(key).agg(F.collect_set("match").alias(earlier))
+        found = stored(found.groupBy(key).agg(F.collect_set("match").alias(earlier)), "matches")
         docs = docs.withColumn(key, row_key).join(found, key, "left")
-        matches = F.concat(matches, F.coalesce(earlier, F.array()))
+        matches = F.coalesce(earlier, F.array())
     searched = with_fields(docs, record(matches=F.sort_array(matches))).drop(key, earlier)
     return searched.withColumn("contaminated", F.size("matches") > 0)
 
@@ -91,6 +97,14 @@ def _blocks(items: DataFrame, block_chars: int) -> list[DataFrame]:
     return [items.where(bucket.between(buckets[start], buckets[stop - 1])) for start, stop in spans]
 
 
+def _screener(blocks: Sequence[DataFrame], n_words: int, tolerance: Tolerance) -> Callable[[Column], Column]:
+    """A column function that tells whether a text may hold an item of any block. The blocks are read one by one."""
+    screen = BenchmarkScreen(n_words, tolerance)
+    for block in blocks:
+        screen.add([row.text for row in block.select("text").collect()])
+    return text_function(lambda texts: pa.array(screen.suspects(texts.to_pylist())), pa.bool_())
+
+
 def _searcher(block: DataFrame, tolerance: Tolerance) -> Callable[[Column | str], Column]:
     """A column function that searches texts for the items of one block."""
     rows = block.collect()
