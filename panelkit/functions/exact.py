@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 # One digit short of Spark's 38, so that adding two amounts loses no place.
 AMOUNT = "decimal(37,17)"
+PLACES = 17
 LARGEST = 25 * 10**18
 TOO_LARGE = "AMOUNT_TOO_LARGE"
 
-_PLACES = 17
 _WHOLE = "decimal(38,0)"
 _MILLION = 1_000_000
 _BILLION = 1_000_000_000
@@ -83,7 +83,7 @@ def to_parts(value: Column, wide: Column) -> Parts:
         F.when(wide >= _decimal(LARGEST), float("inf")).otherwise(divide(wide, _decimal(_BILLION))[0]),
         F.when(is_ordinary, value.cast("long")).otherwise((wide % _decimal(_BILLION)).cast("long")),
         F.when(is_ordinary, billionths).otherwise((wide % _decimal(1) * _decimal(_BILLION)).cast("long")),
-        (wide % _decimal("1E-9") * _decimal(10**_PLACES)).cast("long"),
+        (wide % _decimal("1E-9") * _decimal(10**PLACES)).cast("long"),
     )
 
 
@@ -91,7 +91,7 @@ def from_parts(sums: Parts) -> Column:
     """The amount that sums of :func:`to_parts` stand for, not yet :func:`checked`."""
     ordinary = sums.units + sums.billionths * _decimal("1E-9")
     billions = (sums.billions.cast("decimal(11,0)") * _decimal(_BILLION)).cast(AMOUNT)
-    outer = billions + (sums.rest * _decimal(f"1E-{_PLACES}")).cast(AMOUNT)
+    outer = billions + (sums.rest * _decimal(f"1E-{PLACES}")).cast(AMOUNT)
     return (
         F.when(sums.billions.isNull(), ordinary.cast(AMOUNT))
         .when(F.abs(sums.billions) >= LARGEST / _BILLION, _decimal(LARGEST).cast(AMOUNT))
@@ -154,9 +154,9 @@ def share_half_even(total: Column, part: Column, whole: Column) -> Column:
     """
 
     def nearest(division: Column) -> Column:
-        twice, two = division.quotient * 2 + F.signum(division.remainder).cast("int"), _decimal(2 * 10**_PLACES)
+        twice, two = division.quotient * 2 + F.signum(division.remainder).cast("int"), _decimal(2 * 10**PLACES)
         below = ((twice - twice % two) / two).cast(_WHOLE)
-        return below + (twice % two + below % 2 > _decimal(10**_PLACES)).cast("int")
+        return below + (twice % two + below % 2 > _decimal(10**PLACES)).cast("int")
 
     def rounded(terms: Column) -> Column:
         estimate = terms.estimate
@@ -197,6 +197,14 @@ def ratio_order(numerator: Column, denominator: Column) -> Column:
     return F.array(*places)
 
 
+def magnified(number: Column, largest: Column) -> Column:
+    """A double as an amount, after moving its point as far as gives ``largest`` 18 whole digits. Ratios are kept."""
+    own, of_largest = (F.format_string("%.17e", value) for value in (number, largest))
+    power = F.substring_index(own, "e", -1).try_cast("int") - F.substring_index(of_largest, "e", -1).try_cast("int")
+    moved = F.concat(F.substring_index(own, "e", 1), F.lit("e"), (power + PLACES).cast("string"))
+    return F.when(number == 0, 0).otherwise(moved.try_cast(AMOUNT))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body names it."""
     return F.transform(F.array(value), body)[0]
@@ -206,14 +214,14 @@ def _printed(value: Column) -> Column:
     """A double as an unchecked amount. One too small for the last place counts as one of it, and so is never zero."""
     return (
         F.when(F.abs(value) >= float(LARGEST), _decimal(LARGEST))
-        .when(F.abs(value) < 10.0**-_PLACES, F.signum(value).cast("decimal(1,0)") * _decimal(f"1E-{_PLACES}"))
+        .when(F.abs(value) < 10.0**-PLACES, F.signum(value).cast("decimal(1,0)") * _decimal(f"1E-{PLACES}"))
         .otherwise(value.cast(AMOUNT))
     )
 
 
 def _in_least_units(amount: Column) -> Column:
     """An amount of at least 0 as a whole number of its last place."""
-    units = _decimal(10**_PLACES)
+    units = _decimal(10**PLACES)
     return F.floor(amount) * units + (amount % _decimal(1) * units).cast(_WHOLE)
 
 

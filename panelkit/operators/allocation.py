@@ -9,9 +9,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import AMOUNT, multiply_divide, or_zero, share_half_even
+from panelkit.functions.exact import AMOUNT, magnified, multiply_divide, or_zero, share_half_even
 from panelkit.operators.hot_keys import number_within, with_group_aggregates
 from panelkit.operators.reshape import with_costly_columns
+from panelkit.operators.stored_sums import in_full_name, published
 from panelkit.operators.tally import amount, amount_name
 from panelkit.vocabulary import BOTH, FALLBACK_SEX_RATIO, FEMALE, MALE, POPULATION, SEXES
 from panelkit.workspace import materialize
@@ -46,8 +47,8 @@ class SplitRule:
 
 def with_male_share(table: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
     """Add the male share to a state-year table: the fraction ``share_part / share_whole``, and ``is_fallback``."""
-    males = amount(POPULATION, MALE)
-    persons = males + amount(POPULATION, FEMALE)
+    males, females = _weights(table)
+    persons = males + females
     ratio = Fraction(str(rule.fallback_ratio))
     absent = ratio / (ratio + 100)
     empty = absent if rule.empty_share is None else Fraction(str(rule.empty_share))
@@ -132,6 +133,17 @@ def apportion(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame
     return queue.select(*keys, member, "weight", (F.col("floor") + gets_one_more.cast("long")).alias("allocated"))
 
 
+def _weights(table: DataFrame) -> list[Column]:
+    """Amounts in the ratio of males to females. Minute populations, whose amounts have lost digits, are magnified."""
+    amounts = [amount(POPULATION, sex) for sex in SEXES]
+    if in_full_name(POPULATION, MALE) not in table.columns:
+        return amounts
+    numbers = [published(table, POPULATION, sex) for sex in SEXES]
+    largest = F.greatest(*map(F.abs, numbers))
+    is_minute = F.coalesce(*(in_full_name(POPULATION, sex) for sex in SEXES)).isNotNull() & (largest < 0.1)
+    return [F.when(is_minute, magnified(number, largest)).otherwise(own) for number, own in zip(numbers, amounts)]
+
+
 @cache
 def _male_portions(sources: tuple[str, ...]) -> Column:
     totals = F.array([or_zero(amount(source, BOTH)) for source in sources])

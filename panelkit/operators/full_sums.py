@@ -1,23 +1,24 @@
-"""Sums of doubles of any size and precision, for tables that publish them as they are.
+"""Sums of doubles of any size and precision.
 
 An amount (:mod:`panelkit.functions.exact`) has a fixed number of places, because panels go on to divide and compare
 it. Here a value is instead the digits that it prints as and their decimal exponent. Digits are added up per exponent,
 and all ordinary values share one, so only the rare wide values make further partial sums. These few are put together
-by long addition at the end, and the exact result is rounded once, to the nearest double.
+by long addition at the end, and the exact result is rounded once: to the nearest double, or to an amount.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import TOO_LARGE, is_wide, let
+from panelkit.functions.exact import AMOUNT, LARGEST, PLACES, TOO_LARGE, is_wide, let
 from panelkit.operators.reshape import with_costly_columns
 
+ORDINARY_PLACES = 6
+
 # Long addition works on *limbs* of nine digits. A partial sum of 29 digits at any exponent reaches over five.
 _LIMB_DIGITS, _LIMBS_PER_TERM = 9, 5
 _LIMB = 10**_LIMB_DIGITS
-_ORDINARY_PLACES = 6
 
 
 def partial_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,21 +27,27 @@ def partial_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rows without a value give a null term. Terms can be regrouped under other keys before :func:`total` adds them.
     """
     value = F.col("value")
-    text = F.when(is_wide(value), F.coalesce(F.col("integer").cast("string"), value.cast("string")))
+    printed = (F.col(name).cast("string") for name in ("integer", "value") if name in rows.columns)
+    text = F.when(is_wide(value), F.coalesce(*printed))
     places = F.length(F.regexp_extract("text", r"\.(\d+)", 1))
     power = F.coalesce(F.split_part("text", F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
     digits = F.replace(F.substring_index("text", "E", 1), F.lit(".")).cast("long")
     split = with_costly_columns(rows, text=text).select(
         *keys,
-        F.coalesce(digits, F.rint(value * 10**_ORDINARY_PLACES).cast("long")).alias("digits"),
-        F.coalesce(power - places, F.lit(-_ORDINARY_PLACES)).alias("exponent"),
+        F.coalesce(digits, F.rint(value * 10**ORDINARY_PLACES).cast("long")).alias("digits"),
+        F.coalesce(power - places, F.lit(-ORDINARY_PLACES)).alias("exponent"),
     )
     # Two sums of longs are far faster than one of decimals, and hold a billion rows of the most digits.
-    summed = F.expr(f"CAST(sum(digits div {_LIMB}) * {_LIMB}BD + sum(digits % {_LIMB}) AS decimal(29,0))")
-    term = F.when(summed.isNotNull(), F.struct(summed.alias("digits"), "exponent"))
+    summed = F.expr(f"sum(digits div {_LIMB}) * {_LIMB}BD + sum(digits % {_LIMB})")
+    term = F.when(summed.isNotNull(), as_term(summed, F.col("exponent")))
     return split.groupBy(*keys, "exponent").agg(F.count("*").alias("row_count"), term.alias("term")).drop("exponent")
 
 
+def as_term(digits: Column, exponent: Column) -> Column:
+    """The term that stands for the whole number ``digits`` times ten to the ``exponent``."""
+    return F.struct(digits.cast("decimal(29,0)").alias("digits"), exponent.alias("exponent"))
+
+
 def total(terms: Column) -> Column:
     """The double nearest to the exact sum of an array of terms; null if it is empty. Stops if no double is near."""
 
@@ -49,10 +56,38 @@ def total(terms: Column) -> Column:
         return F.when(F.abs(number) == float("inf"), stop).otherwise(number)
 
     only = _as_double(terms[0]["digits"].cast("string"), terms[0]["exponent"])
-    return let(F.when(F.size(terms) == 1, only).when(F.size(terms) > 1, _long_addition(terms)), finite)
+    return let(F.when(F.size(terms) == 1, only).when(F.size(terms) > 1, _long_addition(terms, _as_double)), finite)
 
 
-def _long_addition(terms: Column) -> Column:
+def total_amount(terms: Column) -> Column:
+    """The exact sum of one or more terms as an unchecked ``amount``, and ``in_full`` as a double if places were cut.
+
+    An amount that was cut never ends in 0 or 5. So it is not taken for zero, for a whole number or for a tie.
+    """
+
+    def cut(digits: Column, exponent: Column) -> Column:
+        surplus, nearest = F.greatest(-PLACES - exponent, F.lit(0)), _as_double(digits, exponent)
+        unsigned = F.concat(F.repeat(F.lit("0"), surplus + 1), F.replace(digits, F.lit("-")))
+        n_kept, is_cut = F.length(unsigned) - surplus, F.right(unsigned, surplus).rlike("[1-9]")
+        last = F.substring(unsigned, n_kept, 1)
+        text = F.concat(
+            F.regexp_extract(digits, "^-?", 0),
+            F.left(unsigned, n_kept - 1),
+            F.when(is_cut, F.translate(last, "05", "16")).otherwise(last),
+            F.lit("E"),
+            F.when(digits.rlike("[1-9]"), exponent + surplus).otherwise(0).cast("string"),
+        )
+        fits = F.abs(nearest) < float(LARGEST)
+        return F.struct(
+            F.when(fits, text).otherwise(str(LARGEST)).cast(AMOUNT).alias("amount"),
+            F.when(fits & is_cut, nearest).alias("in_full"),
+        )
+
+    return _long_addition(terms, cut)
+
+
+def _long_addition(terms: Column, finish: Callable[[Column, Column], Column]) -> Column:
+    """``finish`` of the signed digits of the exact sum, as text, and their exponent."""
     lowest = F.array_min(terms["exponent"])
 
     def limb_no(exponent: Column) -> Column:
@@ -71,7 +106,8 @@ def _long_addition(terms: Column) -> Column:
     def read(limbs: Column) -> Column:
         """Of the limbs and their negation, the one that carries to a number of at least 0 gives the digits."""
         negated = F.transform(limbs, lambda limb: -limb)
-        return _as_double(F.coalesce(_carried(limbs), F.concat(F.lit("-"), _carried(negated))), lowest)
+        digits = F.coalesce(_carried(limbs), F.concat(F.lit("-"), _carried(negated)))
+        return let(digits, lambda text: finish(text, lowest))
 
     return F.aggregate(terms, F.array().cast("array<long>"), add, read)
 

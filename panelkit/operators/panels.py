@@ -12,7 +12,8 @@ from panelkit.operators.allocation import SplitMode, SplitRule, allocate_totals
 from panelkit.operators.cleaning import clean_labels, slice_totals
 from panelkit.operators.grid import GRID_KEY, per_sex
 from panelkit.operators.hot_keys import left_join_all
-from panelkit.operators.tally import amount, amount_name
+from panelkit.operators.stored_sums import in_full_name, published
+from panelkit.operators.tally import amount, amount_name, by_state_year
 from panelkit.vocabulary import (
     BIRTHS,
     DEATHS,
@@ -70,8 +71,29 @@ def fill_population(grid: DataFrame) -> DataFrame:
 
 
 def population_panel(grid: DataFrame) -> DataFrame:
-    """The exact ``population`` of each sex in each row of a completed state-year table."""
-    return per_sex(grid, lambda sex: {"population": amount(POPULATION, sex)})
+    """The ``population`` of each sex in each row of a completed state-year table, and any that it has ``in_full``."""
+
+    def columns(sex: str) -> dict[str, Column]:
+        name = in_full_name(POPULATION, sex)
+        return {"population": amount(POPULATION, sex)} | ({"in_full": F.col(name)} if name in grid.columns else {})
+
+    return per_sex(grid, columns)
+
+
+def as_published(panel: DataFrame) -> DataFrame:
+    """A :func:`population_panel` whose ``population`` is the double nearest to each sum."""
+    forms = (F.col(name).cast("double") for name in ("in_full", "population") if name in panel.columns)
+    return panel.withColumn("population", F.coalesce(*forms)).drop("in_full")
+
+
+def population_table(panel: DataFrame) -> DataFrame:
+    """The state-year table that a :func:`population_panel` was made from, with 0 for a missing population."""
+    rows = panel.withColumns({"source": F.lit(POPULATION), "amount": or_zero(F.col("population"))})
+    table = by_state_year(rows, [POPULATION])
+    if "in_full" not in panel.columns:
+        return table
+    of_sex = (F.expr(f"max(in_full) FILTER (WHERE sex = '{sex}') AS {in_full_name(POPULATION, sex)}") for sex in SEXES)
+    return table.join(panel.groupBy(*STATE_YEAR).agg(*of_sex), list(STATE_YEAR), "left")
 
 
 def gapless_panel(grid: DataFrame, rule: SplitRule = SplitRule(), population_unit: float = 1) -> DataFrame:
@@ -84,7 +106,7 @@ def gapless_panel(grid: DataFrame, rule: SplitRule = SplitRule(), population_uni
 
 def vital_panel(table: DataFrame, population_unit: float, keep: Sequence[str] = GRID_KEY) -> DataFrame:
     """The rows of a :func:`gapless_panel`, from a table whose both-sexes totals have been allocated already."""
-    counts = per_sex(table, lambda sex: _measures(sex, VITAL_EVENTS), keep)
+    counts = per_sex(table, lambda sex: _measures(table, sex, VITAL_EVENTS), keep)
     increase = F.col("live_births") - F.col("deaths")
     return counts.withColumns(_rates(population_unit) | {"natural_increase": increase})
 
@@ -94,14 +116,14 @@ def observed_panel(table: DataFrame) -> DataFrame:
 
     def columns(sex: str) -> dict[str, Column]:
         is_observed = amount(POPULATION, sex).isNotNull()
-        return _measures(sex, (BIRTHS, DEATHS, STUDENTS)) | {"is_observed": is_observed}
+        return _measures(table, sex, (BIRTHS, DEATHS, STUDENTS)) | {"is_observed": is_observed}
 
     observed = per_sex(table, columns, keep=STATE_YEAR).where("is_observed")
     return observed.drop("is_observed").withColumns(_rates(1))
 
 
-def _measures(sex: str, counted: tuple[str, ...]) -> dict[str, Column]:
-    population = {"population": or_zero(amount(POPULATION, sex)).cast("double")}
+def _measures(table: DataFrame, sex: str, counted: tuple[str, ...]) -> dict[str, Column]:
+    population = {"population": or_zero(published(table, POPULATION, sex))}
     return population | {MEASURE_NAMES[source]: _count(source, sex) for source in counted}
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import exact_sum, or_zero
+from panelkit.functions.exact import exact_sum, is_wide, or_zero
 from panelkit.operators.grid import grid_order
 from panelkit.operators.reshape import union_all
 from panelkit.vocabulary import MINIMUM_PANEL_ROWS, SEXES, STATE_YEAR
@@ -13,8 +13,11 @@ from panelkit.vocabulary import MINIMUM_PANEL_ROWS, SEXES, STATE_YEAR
 
 def state_year_totals(panel: DataFrame) -> DataFrame:
     """A panel's population, births, deaths and number of rows for each state and year."""
+    population = F.col("population")
+    # An amount would lose the digits of minute populations, and two doubles give one sum in either order.
+    is_minute = F.bool_or(is_wide(population)) & (F.max(F.abs(population)) < 0.1)
     return panel.groupBy(*STATE_YEAR).agg(
-        exact_sum(F.col("population")).cast("double").alias("pop_total"),
+        F.when(is_minute, F.sum(population)).otherwise(exact_sum(population).cast("double")).alias("pop_total"),
         F.sum("live_births").alias("births_total"),
         F.sum("deaths").alias("deaths_total"),
         F.count("sex").alias("rows"),

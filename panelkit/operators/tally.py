@@ -79,7 +79,7 @@ def _sums_by_sex(sources: tuple[str, ...]) -> tuple[tuple[Column, ...], tuple[Co
     billions, units, billionths, rest = to_parts(F.col("value"), F.col("wide"))
     terms = {"units": or_zero(units), "billionths": or_zero(billionths), "rows": F.lit(1)}
     # Every sum looks at every row, so a row's source and sex are turned into one number first.
-    slot = _index_in(sources, F.col("source")) * len(KNOWN_SEXES) + _index_in(KNOWN_SEXES, F.col("sex"))
+    slot = index_in(sources, F.col("source")) * len(KNOWN_SEXES) + index_in(KNOWN_SEXES, F.col("sex"))
     sums = [
         F.expr(f"sum({term}) FILTER (WHERE slot = {number}) AS {amount_name(source, sex)}_{term}")
         for number, (source, sex) in enumerate(product(sources, KNOWN_SEXES))
@@ -190,6 +190,11 @@ def set_apart(rows: DataFrame, condition: Column, kind: str) -> DataFrame:
     )
 
 
+def index_in(names: Sequence[str], name: Column) -> Column:
+    """The place of ``name`` among ``names``, from 0; null if it isn't one of them."""
+    return F.coalesce(*(F.when(name == candidate, index) for index, candidate in enumerate(names)))
+
+
 @cache
 def _sum_of_values(has_integers: bool) -> Column:
     return or_zero(unchecked_sum(F.col("value"), F.col("integer") if has_integers else None))
@@ -207,7 +212,3 @@ def _checked_column(name: str) -> Column:
 
 def _spellings(labels: Sequence[str]) -> list[str]:
     return [*labels, "date"] if "year" in labels else list(labels)
-
-
-def _index_in(names: Sequence[str], name: Column) -> Column:
-    return F.coalesce(*(F.when(name == candidate, index) for index, candidate in enumerate(names)))

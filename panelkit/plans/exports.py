@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from panelkit.functions.parsing import finite
 from panelkit.operators.grid import complete_grid, year_list
 from panelkit.operators.hot_keys import number_within
-from panelkit.operators.panels import population_panel
-from panelkit.operators.tally import plain_sums
+from panelkit.operators.panels import as_published, population_panel
+from panelkit.operators.stored_sums import stored_sums
 from panelkit.sources.csv_tables import read_export
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput
@@ -45,14 +45,11 @@ def ordered_population_export(
     """
     ranked = number_within(read_targets(spark, inputs, states), [], ["list_order", "state"], "place")
     targets = ranked.select("state", (F.col("place") - 1).alias("list_order"))
-    sums = plain_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION], for_grid=True)
+    sums = stored_sums(read_sources(spark, inputs, [POPULATION], years=years), [POPULATION], sexes=SEXES)
     years_before = F.col("list_order") * len(set(years)) + F.array_position(year_list(years), F.col("year")) - 1
     line_no = years_before * len(SEXES) + F.array_position(F.lit(list(SEXES)), F.col("sex"))
-    lines = materialize(
-        population_panel(complete_grid(targets, years, sums)).select(
-            line_no.alias("line_no"), *PANEL_KEY, F.col("population").cast("double")
-        )
-    )
+    panel = as_published(population_panel(complete_grid(targets, years, sums)))
+    lines = materialize(panel.select(line_no.alias("line_no"), *PANEL_KEY, "population"))
     out = JobOutput(spark, "ordered_population_export", output)
     out.report(rows=out.csv(lines.orderBy("line_no"), out.job, bom=True))
     return lines

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.layouts import ONE_RUN_BUILD, STUDENT_BUILD
 from panelkit.operators.allocation import SplitMode, SplitRule
+from panelkit.operators.cleaning import overall_rows
 from panelkit.operators.grid import GRID_KEY, complete_grid, grid_order, in_grid_order, within_grid
 from panelkit.operators.panels import gapless_panel, observed_panel, one_run_rule
 from panelkit.operators.quality import completeness, first_rows, lacking, state_year_totals
-from panelkit.operators.tally import figures, plain_sums
+from panelkit.operators.stored_sums import stored_sums
 from panelkit.session import in_parallel
 from panelkit.sources.inputs import Inputs, read_aliases, read_targets
 from panelkit.sources.outputs import JobOutput
@@ -22,6 +23,7 @@ from panelkit.vocabulary import (
     PANEL_KEY,
     PANEL_YEARS,
     POPULATION_UNIT,
+    SEXES,
     SOURCES,
     STATE_YEAR,
 )
@@ -43,7 +45,7 @@ def student_panel(
     All measures are plain sums. Gaps aren't filled and both-sexes rows aren't split.
     """
     targets = read_targets(spark, inputs, states)
-    sums = plain_sums(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years), SOURCES, for_grid=True)
+    sums = stored_sums(read_sources(spark, inputs, SOURCES, STUDENT_BUILD, years), SOURCES, sexes=SEXES)
     out = JobOutput(spark, "student_panel", output)
     return publish_observed_panel(out, within_grid(sums, targets, years), targets, years)
 
@@ -146,7 +148,7 @@ def corrected_panel(
     """
     rows = read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years)
     aliases = read_aliases(spark, inputs) if use_aliases else None
-    sums = (plain_sums if count_subtotals else figures)(rows, CUBES, aliases, for_grid=True)
+    sums = stored_sums(rows if count_subtotals else overall_rows(rows), CUBES, aliases)
     grid = complete_grid(read_targets(spark, inputs, states), years, sums)
     panel = gapless_panel(grid, SplitRule(split_mode), population_unit)
     return publish_grid(JobOutput(spark, "corrected_panel", output), materialize(panel))
@@ -161,5 +163,5 @@ def publish_grid(out: JobOutput, panel: DataFrame) -> DataFrame:
 def _one_run_panel(
     spark: SparkSession, inputs: Inputs | str, targets: DataFrame, years: Sequence[int], rule: SplitRule
 ) -> DataFrame:
-    sums = plain_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES, for_grid=True)
+    sums = stored_sums(read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years), CUBES)
     return gapless_panel(complete_grid(targets, years, sums), rule)

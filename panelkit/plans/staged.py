@@ -11,8 +11,8 @@ from panelkit.operators.allocation import SplitRule
 from panelkit.operators.cleaning import clean_labels, is_overall
 from panelkit.operators.full_sums import partial_sums, total
 from panelkit.operators.grid import complete_grid
-from panelkit.operators.panels import fill_population, gapless_panel, population_panel
-from panelkit.operators.tally import by_state_year, plain_sums
+from panelkit.operators.panels import as_published, fill_population, gapless_panel, population_panel, population_table
+from panelkit.operators.stored_sums import stored_sums
 from panelkit.plans.panels import publish_grid
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput, replace_partitions
@@ -41,7 +41,7 @@ def clean_population(
     """
     out = JobOutput(spark, "clean_population", output)
     clean = _stage_population(spark, inputs, stage or out.path(STAGE_NAME), states, years, fill_zero)
-    return publish_grid(out, clean.withColumn("population", F.col("population").cast("double")))
+    return publish_grid(out, as_published(clean))
 
 
 def merge_vital_events(
@@ -61,10 +61,9 @@ def merge_vital_events(
     from each table's first numeric column, whatever its name.
     """
     out = JobOutput(spark, "staged_panel", output)
-    clean = read_stage(spark, stage or out.path(STAGE_NAME), STAGE_COLUMNS)
-    clean = clean.withColumns({"source": F.lit(POPULATION), "amount": or_zero(F.col("population"))})
-    events = plain_sums(read_sources(spark, inputs, VITAL_EVENTS, STAGED_BUILD, years), VITAL_EVENTS, for_grid=True)
-    grid = complete_grid(read_targets(spark, inputs, states), years, by_state_year(clean, [POPULATION]), events)
+    clean = read_stage(spark, stage or out.path(STAGE_NAME), STAGE_COLUMNS, optional={"in_full": "double"})
+    events = stored_sums(read_sources(spark, inputs, VITAL_EVENTS, STAGED_BUILD, years), VITAL_EVENTS)
+    grid = complete_grid(read_targets(spark, inputs, states), years, population_table(clean), events)
     return publish_grid(out, materialize(gapless_panel(grid, SplitRule(fallback_ratio=fallback_ratio))))
 
 
@@ -124,7 +123,7 @@ def _stage_population(
     fill_zero: bool,
 ) -> DataFrame:
     def build() -> DataFrame:
-        sums = plain_sums(read_sources(spark, inputs, [POPULATION], STAGED_BUILD, years), [POPULATION], for_grid=True)
+        sums = stored_sums(read_sources(spark, inputs, [POPULATION], STAGED_BUILD, years), [POPULATION])
         grid = complete_grid(read_targets(spark, inputs, states), years, sums)
         return population_panel(fill_population(grid) if fill_zero else grid)
 

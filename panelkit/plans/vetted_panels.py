@@ -15,7 +15,8 @@ from panelkit.operators.grid import complete_grid, in_grid_order, in_years
 from panelkit.operators.hot_keys import look_up
 from panelkit.operators.panels import gapless_panel
 from panelkit.operators.reshape import unfold
-from panelkit.operators.tally import by_state_year, figures
+from panelkit.operators.stored_sums import stored_sums
+from panelkit.operators.tally import by_state_year
 from panelkit.session import in_parallel
 from panelkit.sources.inputs import Inputs, read_aliases, read_targets
 from panelkit.sources.outputs import JobOutput
@@ -63,7 +64,7 @@ def audited_panel_release(
     out = JobOutput(spark, "audited_panel_release", output)
     allowance = Allowance(allowance_percent, least_allowance)
     rows = read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years)
-    sums = figures(rows, CUBES, read_aliases(spark, inputs), for_grid=True)
+    sums = stored_sums(overall_rows(rows), CUBES, read_aliases(spark, inputs))
     grid = complete_grid(read_targets(spark, inputs, states), years, sums)
     passes = F.size("faults") == 0
     panel, counts = materialize_counting(

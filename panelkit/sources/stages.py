@@ -40,17 +40,21 @@ def run_stage(
     return spark.read.parquet(stage.versions[-1])
 
 
-def read_stage(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_stage(
+    spark: SparkSession, path: str, columns: Mapping[str, str], optional: Mapping[str, str] | None = None
+) -> DataFrame:
     """The ``columns`` (names and types) of a stage's last version, or of an export or a single file in its place.
 
-    Stops if it is missing or unfinished, or lacks a column.
+    Stops if it is missing or unfinished, or lacks a column. The ``optional`` ones are read if it has them.
     """
     stage = VersionedFolder(spark, path)
     if stage.exists():
         path = stage.versions[-1]
     elif not is_export(spark, path):
         raise InputError(f"there is no finished stage at {path}")
-    return conform(read_table(spark, path), columns, "stage")
+    table = read_table(spark, path)
+    present = {name: kind for name, kind in (optional or {}).items() if name in table.columns}
+    return conform(table, {**columns, **present}, "stage")
 
 
 def is_export(spark: SparkSession, path: str) -> bool:

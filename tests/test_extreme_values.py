@@ -9,7 +9,7 @@ import pytest
 
 from panelkit import Inputs, jobs
 from panelkit.functions.exact import TOO_LARGE
-from tests.made_up_tables import events, pupils, write_tables
+from tests.made_up_tables import events, people, pupils, write_tables
 from tests.support import settings
 
 DAY, RECEIVED = "2000-01-01", datetime(2024, 1, 1)
@@ -97,3 +97,43 @@ def test_source_sums_are_exact_for_doubles_of_any_size(spark, tmp_path):
     found = {row.year: row for row in jobs.staged_source_sums(spark, folder).collect()}
     assert {year: row.total for year, row in found.items()} == {year: float(exact) for year, exact in expected.items()}
     assert [found[year].figure for year in range(1000, 1006)] == [1e-30, -1e-30, 5.0, 1e-300, None, 0.0]
+
+
+def test_panels_are_exact_for_values_of_any_size(spark, tmp_path):
+    draw = random.Random(2)
+    groups = [[1e-30], [1e-30, -2e-30], [3e19, 5.0, -3e19], [3.0, -1e-40], [1e300, -1e300], [1e-30, 1e-30, -2e-30]]
+    groups += [[-3.0, 1e-300], [0.012345678901234567] * 7, [None, 1e-18], [None], [2.5, 0.1]]
+    for _ in range(100):
+        cancelled = float(f"{draw.randint(1, 999_999)}e{draw.randint(-280, 280)}")
+        values = [float(f"{draw.randint(-999_999, 999_999)}e{draw.randint(-45, 10)}") for _ in range(3)]
+        groups.append([cancelled, *values, -cancelled, draw.choice([0.0, 7.0])])
+    years = range(1000, 1000 + len(groups))
+    cells = [(value, year, "m") for year, values in zip(years, groups) for value in values]
+    population, births = ([row(*cell) for cell in cells] for row in (people, events))
+    folder = write_tables(tmp_path, population=population, births=births, targets=[("Alta", 1)])
+    printed = spark.read.parquet(f"{folder}/birth_cube.parquet").selectExpr("year(date)", "string(abs)").collect()
+    sums = Counter()
+    for year, text in printed:
+        sums[year] += Fraction(text or 0)
+    panel = jobs.student_panel(spark, folder, years=years).collect()
+    found = {row.year: (row.population, row.live_births) for row in panel}
+    assert found == {year: (float(exact), int(exact)) for year, exact in sums.items()}
+    assert [found[year] for year in years[:4]] == [(1e-30, 0), (-1e-30, 0), (5.0, 5), (3.0, 2)]
+
+
+@pytest.mark.parametrize("job", [jobs.complete_panel, jobs.staged_panel, jobs.corrected_panel])
+def test_minute_populations_are_published_and_split_a_total_in_their_ratio(spark, tmp_path, job):
+    folder = write_tables(
+        tmp_path,
+        population=[people(1e-30, sex="m"), people(3e-30, sex="f"), people(0.0, 2001, "m"), people(1e-99, 2001, "f")],
+        births=[events(3e19), events(100.0), events(-3e19), events(10.0, 2001)],
+        targets=[("Alta", 1)],
+    )
+    panel = job(spark, folder, years=[2000, 2001]).orderBy("year", "sex").select("population", "live_births")
+    assert panel.collect() == [(3e-30, 75), (1e-30, 25), (1e-99, 10), (0.0, 0)]
+
+
+def test_the_first_stage_and_the_diagnostics_keep_minute_populations(spark, tmp_path):
+    folder = write_tables(tmp_path, population=[people(1e-30, sex="m")], targets=[("Alta", 1)])
+    assert males(jobs.clean_population(spark, folder, years=ONLY_2000), "population") == 1e-30
+    assert jobs.panel_diagnostics(spark, folder, years=ONLY_2000).first().pop_total == 1e-30
