@@ -20,6 +20,8 @@ RUNTIME_DEFAULTS = {
     # A cube row takes two or three bytes in Parquet, so Spark's smallest split of 4 MB is
     # over a million rows. A lower floor lets a mid-sized cube use every core.
     "spark.sql.files.openCostInBytes": "256k",
+    # Sums are few bytes but much work, cleaning and exact division, so small shuffles aren't merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a longer method; without whole-stage code such a stage runs many times faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join partition even where that costs another shuffle.

@@ -9,6 +9,7 @@ from panelkit.layouts import PUBLISHED
 from panelkit.operators.delivered_files import assess_files, unpack_files
 from panelkit.operators.panels import grand_totals
 from panelkit.sources.statistics import read_sources
+from tests.made_up_tables import events, write_tables
 from tests.support import physical_plan, settings
 
 
@@ -42,9 +43,9 @@ def test_each_input_is_scanned_once_and_stays_in_the_jvm(spark, awkward_folder,
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["cube_row_validation", "revision_impact"])
-def test_a_job_with_several_results_reads_each_row_once(spark, awkward_folder, name):
-    births = spark.read.parquet(f"{awkward_folder}/birth_cube.parquet")
+def passes_over_births(spark, job, folder):
+    """How many times a job reads each row of the birth cube."""
+    births = spark.read.parquet(f"{folder}/birth_cube.parquet")
     read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -52,8 +53,19 @@ def test_a_job_with_several_results_reads_each_row_once(spark, awkward_folder, n
             read.add(batch.num_rows)
             yield batch
 
-    getattr(jobs, name)(spark, Inputs(awkward_folder, births=births.mapInArrow(counting, births.schema))).collect()
-    assert read.value == births.count()
+    job(spark, Inputs(folder, births=births.mapInArrow(counting, births.schema))).collect()
+    return read.value / births.count()
+
+
+@pytest.mark.parametrize("name", ["cube_row_validation", "revision_impact"])
+def test_a_job_with_several_results_reads_each_row_once(spark, awkward_folder, name):
+    assert passes_over_births(spark, getattr(jobs, name), awkward_folder) == 1
+
+
+@pytest.mark.parametrize("value, passes", [(123_456.5, 1), (1e-30, 2)])
+def test_only_a_wide_value_costs_a_panel_a_second_pass(spark, tmp_path, value, passes):
+    folder = write_tables(tmp_path, births=[events(value, sex="m"), events(2.0, sex="f")], targets=[("Alta", 1)])
+    assert passes_over_births(spark, jobs.complete_panel_unsplit, folder) == passes
 
 
 def test_ranked_districts_are_not_joined_to_their_own_sums(spark, awkward_folder, as_if_large):
