@@ -22,9 +22,16 @@ def guarded_rate(count: Column, base: Column, per: float = 1.0) -> Column:
 
 
 def vital_measures(
-    population: Column, births: Column, deaths: Column, population_unit: float = POPULATION_UNIT
+    population: Column,
+    births: Column,
+    deaths: Column,
+    population_unit: float = POPULATION_UNIT,
+    increase: Column | None = None,
 ) -> list[Column]:
-    """The columns of a rates table: the three amounts, both rates per 1000 persons and natural increase."""
+    """The columns of a rates table: the three amounts, both rates per 1000 persons and natural increase.
+
+    Doubles can't be subtracted exactly, so figures that aren't amounts bring their own ``increase``.
+    """
     per = 1000 / population_unit
     return [
         population.cast("double").alias("population"),
@@ -32,5 +39,5 @@ def vital_measures(
         deaths.cast("double").alias("deaths"),
         guarded_rate(births, population, per).alias("birth_rate"),
         guarded_rate(deaths, population, per).alias("death_rate"),
-        (births - deaths).cast("double").alias("natural_increase"),
+        (births - deaths if increase is None else increase).cast("double").alias("natural_increase"),
     ]

@@ -29,13 +29,11 @@ def partial_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     value = F.col("value")
     printed = (F.col(name).cast("string") for name in ("integer", "value") if name in rows.columns)
     text = F.when(is_wide(value), F.coalesce(*printed))
-    places = F.length(F.regexp_extract("text", r"\.(\d+)", 1))
-    power = F.coalesce(F.split_part("text", F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
-    digits = F.replace(F.substring_index("text", "E", 1), F.lit(".")).cast("long")
+    digits, exponent = _digits_and_exponent(F.col("text"))
     split = with_costly_columns(rows, text=text).select(
         *keys,
         F.coalesce(digits, F.rint(value * 10**ORDINARY_PLACES).cast("long")).alias("digits"),
-        F.coalesce(power - places, F.lit(-ORDINARY_PLACES)).alias("exponent"),
+        F.coalesce(exponent, F.lit(-ORDINARY_PLACES)).alias("exponent"),
     )
     # Two sums of longs are far faster than one of decimals, and hold a billion rows of the most digits.
     summed = F.expr(f"sum(digits div {_LIMB}) * {_LIMB}BD + sum(digits % {_LIMB})")
@@ -48,6 +46,18 @@ def as_term(digits: Column, exponent: Column) -> Column:
     return F.struct(digits.cast("decimal(29,0)").alias("digits"), exponent.alias("exponent"))
 
 
+def negated(terms: Column) -> Column:
+    """An array of terms, each with the opposite sign."""
+    return F.transform(terms, lambda term: as_term(-term["digits"], term["exponent"]))
+
+
+def difference(first: Column, second: Column) -> Column:
+    """The double nearest to the difference of the decimals that two finite doubles print as; null if either is."""
+    texts = F.array(first, -second).cast("array<string>")
+    terms = F.transform(texts, lambda text: as_term(*_digits_and_exponent(text)))
+    return F.when(first.isNotNull() & second.isNotNull(), let(terms, total))
+
+
 def total(terms: Column) -> Column:
     """The double nearest to the exact sum of an array of terms; null if it is empty. Stops if no double is near."""
 
@@ -86,6 +96,13 @@ def total_amount(terms: Column) -> Column:
     return _long_addition(terms, cut)
 
 
+def _digits_and_exponent(text: Column) -> tuple[Column, Column]:
+    """A printed number as a whole number and the power of ten that it is multiplied by."""
+    places = F.length(F.regexp_extract(text, r"\.(\d+)", 1))
+    power = F.coalesce(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
+    return F.replace(F.substring_index(text, "E", 1), F.lit(".")).cast("long"), power - places
+
+
 def _long_addition(terms: Column, finish: Callable[[Column, Column], Column]) -> Column:
     """``finish`` of the signed digits of the exact sum, as text, and their exponent."""
     lowest = F.array_min(terms["exponent"])
@@ -105,8 +122,8 @@ def _long_addition(terms: Column, finish: Callable[[Column, Column], Column]) ->
 
     def read(limbs: Column) -> Column:
         """Of the limbs and their negation, the one that carries to a number of at least 0 gives the digits."""
-        negated = F.transform(limbs, lambda limb: -limb)
-        digits = F.coalesce(_carried(limbs), F.concat(F.lit("-"), _carried(negated)))
+        opposite = F.transform(limbs, lambda limb: -limb)
+        digits = F.coalesce(_carried(limbs), F.concat(F.lit("-"), _carried(opposite)))
         return let(digits, lambda text: finish(text, lowest))
 
     return F.aggregate(terms, F.array().cast("array<long>"), add, read)

@@ -10,6 +10,7 @@ from panelkit.functions.exact import or_zero, to_amount, to_count
 from panelkit.functions.rates import guarded_rate, rate
 from panelkit.operators.allocation import SplitMode, SplitRule, allocate_totals
 from panelkit.operators.cleaning import clean_labels, slice_totals
+from panelkit.operators.full_sums import difference
 from panelkit.operators.grid import GRID_KEY, per_sex
 from panelkit.operators.hot_keys import left_join_all
 from panelkit.operators.stored_sums import in_full_name, published
@@ -37,17 +38,19 @@ def grand_totals(rows: DataFrame) -> DataFrame:
     return clean_labels(totals.select("source", "state", "district", "date", "year", "value"), ["year"])
 
 
-def join_vital_totals(population: DataFrame, events: DataFrame) -> DataFrame:
+def join_vital_totals(population: DataFrame, events: DataFrame, *, has_wide: bool = True) -> DataFrame:
     """Attach the birth and death :func:`grand_totals` to population totals, and derive rates.
 
     Nothing is summed first, so a repeated key gives every combination. The rates are per 1000 units
-    of population as it is stored.
+    of population as it is stored. A caller that has found only ordinary values among the events can switch
+    ``has_wide`` off, for a shorter plan with the same result.
     """
     sides = [
         events.where(F.col("source") == source).select(*STATE_YEAR, F.col("value").alias(MEASURE_NAMES[source]))
         for source in VITAL_EVENTS
     ]
     persons, births, deaths = F.col("population"), F.col("live_births"), F.col("deaths")
+    increase = difference(births, deaths) if has_wide else (to_amount(births) - to_amount(deaths)).cast("double")
     return left_join_all(population, sides, STATE_YEAR).select(
         *STATE_YEAR,
         persons,
@@ -55,7 +58,7 @@ def join_vital_totals(population: DataFrame, events: DataFrame) -> DataFrame:
         deaths,
         rate(births, persons, 1000).alias("birth_rate"),
         rate(deaths, persons, 1000).alias("death_rate"),
-        (to_amount(births) - to_amount(deaths)).cast("double").alias("natural_increase"),
+        increase.alias("natural_increase"),
     )
 
 

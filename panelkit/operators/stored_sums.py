@@ -1,4 +1,4 @@
-"""The state-year table that the panels are built from, summed exactly whatever the size of the values.
+"""The state-year tables that panels and rates are built from, summed exactly whatever the size of the values.
 
 Nearly all values are *ordinary*: below a billion and of at most six places. The first pass adds only those, as two
 longs, and notes where it met a *wide* one. Its result is stored. Only if there are wide values does a second pass pick
@@ -6,19 +6,20 @@ them out and add them up by decimal exponent (:mod:`panelkit.operators.full_sums
 arithmetic before the last aggregation, and no value is rounded before it is added.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import AMOUNT, is_wide
-from panelkit.operators.cleaning import apply_aliases, clean_labels, sex_if_known, spellings_of
-from panelkit.operators.full_sums import ORDINARY_PLACES, as_term, partial_sums, total_amount
+from panelkit.operators.cleaning import apply_aliases, clean_labels, overall_rows, sex_if_known, spellings_of
+from panelkit.operators.full_sums import ORDINARY_PLACES, as_term, negated, partial_sums, total, total_amount
 from panelkit.operators.reshape import with_costly_columns
-from panelkit.operators.tally import amount, amount_name, index_in
-from panelkit.vocabulary import KNOWN_SEXES, STATE_YEAR
+from panelkit.operators.tally import amount, amount_name, headline, index_in
+from panelkit.vocabulary import BIRTHS, BOTH, CUBES, DEATHS, KNOWN_SEXES, SEXES, STATE_YEAR
 from panelkit.workspace import materialize_counting
 
 _SPELLED = (*STATE_YEAR, "date")
@@ -28,6 +29,17 @@ _PARTS = {
 }
 
 
+class _Sums(NamedTuple):
+    """A state-year ``table`` of the sums of the ordinary values, under the ``names`` of their slots.
+
+    If it ``has_wide`` values, its ``entries`` list their terms by slot: at most one for each exponent of a double.
+    """
+
+    table: DataFrame
+    names: tuple[str, ...]
+    has_wide: bool
+
+
 def stored_sums(
     rows: DataFrame, sources: Sequence[str], aliases: DataFrame | None = None, sexes: Sequence[str] = KNOWN_SEXES
 ) -> DataFrame:
@@ -35,21 +47,26 @@ def stored_sums(
 
     A sum with more places than an amount has keeps its sign and its whole part, and is :func:`published` in full.
     """
-    names = tuple(amount_name(*pair) for pair in product(sources, sexes))
-    sexed = rows.where("sex IS NOT NULL").withColumns({"sex": sex_if_known(spellings_of(rows)), "is_wide": _is_wide()})
-    slotted = sexed.select(*_slotted(tuple(sources), tuple(sexes)))
+    return _as_amounts(_add_source_rows(rows, sources, sexes, aliases))
 
-    def cleaned(spelled: DataFrame) -> DataFrame:
-        readable = clean_labels(spelled, STATE_YEAR).dropna(subset=list(STATE_YEAR))
-        return readable if aliases is None else apply_aliases(readable, aliases)
 
-    by_spelling, by_state_year = _ordinary_sums(names)
-    sums = cleaned(slotted.groupBy(*_SPELLED).agg(*by_spelling)).groupBy(*STATE_YEAR).agg(*by_state_year)
-    table, seen = materialize_counting(sums, wide=F.count_if("has_wide"))
-    if not seen["wide"]:
-        return table.selectExpr(*STATE_YEAR, *(f"{_ordinary_amount(name)} AS {name}" for name in names))
-    wide = partial_sums(slotted.where("is_wide AND slot IS NOT NULL"), [*_SPELLED, "slot"])
-    return _with_wide_terms(table, cleaned(wide), names)
+def stored_cell_sums(cells: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Like :func:`stored_sums`, for rows whose labels are clean already and stay as they are."""
+    return _as_amounts(_add_up(cells, sources, KNOWN_SEXES, STATE_YEAR, lambda sums: sums))
+
+
+def stored_headlines(rows: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """For each state and year, the doubles nearest to each cube's headline and to their ``natural_increase``."""
+    table, names, has_wide = _add_source_rows(overall_rows(rows), CUBES, KNOWN_SEXES, aliases)
+    if has_wide:
+        listed = with_costly_columns(table, **{cube: _headline_terms(cube, names) for cube in CUBES})
+        wanted = F.array(*CUBES, F.concat(BIRTHS, negated(F.col(DEATHS))))
+        table = with_costly_columns(listed, totals=F.transform(wanted, total))
+        figures = [F.col("totals")[place] for place in range(len(CUBES) + 1)]
+    else:
+        figures = [*map(headline, CUBES), headline(BIRTHS) - headline(DEATHS)]
+    doubles = table.select(*STATE_YEAR, *(figure.cast("double") for figure in figures))
+    return doubles.toDF(*STATE_YEAR, *CUBES, "natural_increase")
 
 
 def in_full_name(source: str, sex: str) -> str:
@@ -63,6 +80,40 @@ def published(table: DataFrame, source: str, sex: str) -> Column:
     return F.coalesce(name, of_amount) if name in table.columns else of_amount
 
 
+def _add_source_rows(rows: DataFrame, sources: Sequence[str], sexes: Sequence[str], aliases: DataFrame | None) -> _Sums:
+    def cleaned(spelled: DataFrame) -> DataFrame:
+        readable = clean_labels(spelled, STATE_YEAR).dropna(subset=list(STATE_YEAR))
+        return readable if aliases is None else apply_aliases(readable, aliases)
+
+    sexed = rows.where("sex IS NOT NULL").withColumn("sex", sex_if_known(spellings_of(rows)))
+    return _add_up(sexed, sources, sexes, _SPELLED, cleaned)
+
+
+def _add_up(
+    rows: DataFrame,
+    sources: Sequence[str],
+    sexes: Sequence[str],
+    labels: Sequence[str],
+    cleaned: Callable[[DataFrame], DataFrame],
+) -> _Sums:
+    """Sum rows under their ``labels``, and then under the states and years that those are ``cleaned`` to."""
+    names = tuple(amount_name(*pair) for pair in product(sources, sexes))
+    slotted = rows.withColumn("is_wide", _is_wide()).select(*_slotted(tuple(sources), tuple(sexes)))
+    by_spelling, by_state_year = _ordinary_sums(names)
+    sums = cleaned(slotted.groupBy(*labels).agg(*by_spelling)).groupBy(*STATE_YEAR).agg(*by_state_year)
+    table, seen = materialize_counting(sums, wide=F.count_if("has_wide"))
+    table = table.selectExpr(*STATE_YEAR, *(f"{_ordinary_amount(name)} AS {name}" for name in names))
+    if not seen["wide"]:
+        return _Sums(table, names, has_wide=False)
+
+    wide = cleaned(partial_sums(slotted.where("is_wide AND slot IS NOT NULL"), [*labels, "slot"]))
+    by_exponent = wide.groupBy(*STATE_YEAR, "slot", "term.exponent").agg(F.sum("term.digits").alias("digits"))
+    entry = F.struct("slot", as_term(F.col("digits"), F.col("exponent")).alias("term"))
+    entries = by_exponent.groupBy(*STATE_YEAR).agg(F.collect_list(entry).alias("entries"))
+    joined = table.join(entries, list(STATE_YEAR), "left").withColumn("entries", F.coalesce("entries", F.array()))
+    return _Sums(joined, names, has_wide=True)
+
+
 @cache
 def _is_wide() -> Column:
     return is_wide(F.col("value"))
@@ -90,22 +141,32 @@ def _ordinary_amount(name: str) -> str:
     return f"CAST({name}_units + {name}_millionths * 1E-{ORDINARY_PLACES}BD AS {AMOUNT})"
 
 
-def _with_wide_terms(table: DataFrame, wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the wide terms to the ordinary sums. A sum gets at most one for each exponent that a double can have."""
-    by_exponent = wide.groupBy(*STATE_YEAR, "slot", "term.exponent").agg(F.sum("term.digits").alias("digits"))
-    entry = F.struct("slot", as_term(F.col("digits"), F.col("exponent")).alias("term"))
-    entries = by_exponent.groupBy(*STATE_YEAR).agg(F.collect_list(entry).alias("entries"))
+def _wide_terms(slot: Column | int) -> Column:
+    return F.filter("entries", lambda entry: entry["slot"] == slot)["term"]
+
+
+def _terms(ordinary: Column, slot: Column | int) -> Column:
+    """All terms of a slot whose ordinary values add up to ``ordinary``; null if it has no rows."""
+    last = as_term(ordinary * 10**ORDINARY_PLACES, F.lit(-ORDINARY_PLACES))
+    return F.when(ordinary.isNotNull(), F.array_append(_wide_terms(slot), last))
+
+
+def _headline_terms(source: str, names: Sequence[str]) -> Column:
+    both, *by_sex = (_terms(amount(source, sex), names.index(amount_name(source, sex))) for sex in (BOTH, *SEXES))
+    return F.coalesce(both, F.concat(*by_sex), *by_sex)
+
+
+def _as_amounts(sums: _Sums) -> DataFrame:
+    """Add the wide terms to the ordinary sums."""
+    if not sums.has_wide:
+        return sums.table
 
     def added(ordinary: Column, slot: Column) -> Column:
-        terms = F.filter("entries", lambda entry: entry["slot"] == slot)["term"]
-        last = as_term(ordinary * 10**ORDINARY_PLACES, F.lit(-ORDINARY_PLACES))
-        return F.when(F.size(terms) > 0, total_amount(F.array_append(terms, last)))
+        return F.when(F.size(_wide_terms(slot)) > 0, total_amount(_terms(ordinary, slot)))
 
-    amounts = [F.expr(_ordinary_amount(name)) for name in names]
-    joined = table.join(entries, list(STATE_YEAR), "left")
     totals = F.col("totals")
-    return with_costly_columns(joined, totals=F.transform(F.array(*amounts), added)).select(
+    return with_costly_columns(sums.table, totals=F.transform(F.array(*sums.names), added)).select(
         *STATE_YEAR,
-        *(F.coalesce(totals[slot]["amount"], amounts[slot]).alias(name) for slot, name in enumerate(names)),
-        *(totals[slot]["in_full"].alias(f"{name}_in_full") for slot, name in enumerate(names)),
+        *(F.coalesce(totals[slot]["amount"], name).alias(name) for slot, name in enumerate(sums.names)),
+        *(totals[slot]["in_full"].alias(f"{name}_in_full") for slot, name in enumerate(sums.names)),
     )

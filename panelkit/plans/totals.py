@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.errors import InputError
+from panelkit.functions.exact import is_wide
 from panelkit.functions.rates import vital_measures
 from panelkit.layouts import PUBLISHED
 from panelkit.operators.grid import in_years
 from panelkit.operators.panels import grand_totals, join_vital_totals
 from panelkit.operators.quality import first_rows
-from panelkit.operators.tally import headlines
+from panelkit.operators.stored_sums import stored_headlines
 from panelkit.session import in_parallel
 from panelkit.sources import files
 from panelkit.sources.inputs import Inputs, conform, has_input, is_path, read_aliases, read_table
@@ -29,7 +30,7 @@ from panelkit.vocabulary import (
     STATE_YEAR,
     VITAL_EVENTS,
 )
-from panelkit.workspace import materialize
+from panelkit.workspace import materialize, materialize_counting
 
 STAGE_NAME = "population_stage"
 STAGE_COLUMNS = {"state": "string", "year": "int", "population": "double"}
@@ -123,8 +124,9 @@ def corrected_vital_rates(
     ``population_unit`` is the number of persons that a population of 1 stands for.
     """
     aliases = read_aliases(spark, inputs) if use_aliases else None
-    table = headlines(read_sources(spark, inputs, CUBES), CUBES, aliases).where("population IS NOT NULL")
-    rates = materialize(table.select(*STATE_YEAR, *vital_measures(*map(F.col, CUBES), population_unit)))
+    table = stored_headlines(read_sources(spark, inputs, CUBES), aliases).where("population IS NOT NULL")
+    measures = vital_measures(*map(F.col, CUBES), population_unit, F.col("natural_increase"))
+    rates = materialize(table.select(*STATE_YEAR, *measures))
     out = JobOutput(spark, "corrected_vital_rates", output)
     out.report(rows=out.csv(rates, out.job))
     return rates
@@ -147,8 +149,8 @@ def merge_fanout(spark: SparkSession, inputs: Inputs | str, *, years: Sequence[i
 def _publish_rates(
     inputs: Inputs | str, population: DataFrame, out: JobOutput, years: Sequence[int] | None, strict: bool
 ) -> DataFrame:
-    events = _dated_totals(out.spark, inputs, VITAL_EVENTS, years, strict, out.path("undated_events"))
-    rates = materialize(join_vital_totals(population, events))
+    events, has_wide = _dated_totals(out.spark, inputs, VITAL_EVENTS, years, strict, out.path("undated_events"))
+    rates = materialize(join_vital_totals(population, events, has_wide=has_wide))
     _export(out, rates, sample_size=10)
     return rates
 
@@ -168,7 +170,7 @@ def _stage_totals(
 def _extract_population(
     spark: SparkSession, inputs: Inputs | str, out: JobOutput, years: Sequence[int], strict: bool
 ) -> DataFrame:
-    totals = _dated_totals(spark, inputs, [POPULATION], years, strict, out.path("undated_population"))
+    totals, _ = _dated_totals(spark, inputs, [POPULATION], years, strict, out.path("undated_population"))
     return totals.select(*STATE_YEAR, F.col("value").alias("population"))
 
 
@@ -179,14 +181,18 @@ def _dated_totals(
     years: Sequence[int] | None,
     strict: bool,
     quarantine: str,
-) -> DataFrame:
-    """The grand totals of ``years``, or of all. The cubes are scanned once for these and for the undated ones."""
+) -> tuple[DataFrame, bool]:
+    """The grand totals of ``years``, or of all, and whether any value is wide.
+
+    The cubes are scanned once for these and for the undated ones.
+    """
     totals = grand_totals(read_sources(spark, inputs, sources, PUBLISHED))
-    totals = materialize(totals if years is None else totals.where(in_years(years) | F.col("year").isNull()))
+    wanted = totals if years is None else totals.where(in_years(years) | F.col("year").isNull())
+    totals, seen = materialize_counting(wanted, wide=F.count_if(is_wide(F.col("value"))))
     undated = write_table(totals.where("year IS NULL").drop("year"), quarantine)
     if strict and (unreadable := undated.where("date IS NOT NULL").first()):
         raise InputError(f"unreadable {unreadable.source} date {unreadable.date!r}; see {quarantine} for all")
-    return totals.where("year IS NOT NULL")
+    return totals.where("year IS NOT NULL"), bool(seen["wide"])
 
 
 def _export(out: JobOutput, table: DataFrame, sample_size: int) -> None:
