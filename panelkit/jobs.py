@@ -103,7 +103,7 @@ from panelkit.plans.trends import (
     rolling_vital_rates,
     top_states_by_rate,
 )
-from panelkit.plans.vetted_panels import audited_panel_release, deduplicated_panel
+from panelkit.plans.vetted_panels import audited_panel_release, deduplicated_panel, release_changes
 from panelkit.streaming.cubes import stream_birth_allocation, stream_clean_population, stream_natural_increase
 from panelkit.streaming.delivered_rates import stream_delivered_rates
 from panelkit.streaming.feeds import stream_delivery_register, stream_latest_revisions, stream_revision_activity
@@ -169,6 +169,7 @@ __all__ = [
     "rate_outliers",
     "rate_trend_forecast",
     "rates_from_stored_totals",
+    "release_changes",
     "renamed_state_linkage",
     "repeated_cells",
     "revised_rates_refresh",

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import AMOUNT, to_amount
 from panelkit.vocabulary import CELL_KEY
 
 SOURCE_CELL = ("source", *CELL_KEY)
 
 
 def settle_copies(cells: DataFrame) -> DataFrame:
-    """One row for each cell of clean source rows that have values, with the ``amount`` that its copies vote for.
+    """One row for each cell of clean source rows that have values, with the ``value`` that its copies vote for.
 
     The most frequent value wins, and of equally frequent ones the greatest, so neither the order of the rows nor
     sending all of them again changes it. Beside it stand the cell's ``copies``, the ``votes`` for the winner, and
@@ -24,5 +23,4 @@ def settle_copies(cells: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    kept = F.coalesce(F.col("kept.integer").cast(AMOUNT), to_amount(F.col("kept.value")))
-    return settled.withColumns({"votes": F.col("kept.votes"), "amount": kept}).drop("kept")
+    return settled.select("*", "kept.*").drop("kept")

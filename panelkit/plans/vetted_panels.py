@@ -9,18 +9,18 @@ from panelkit.errors import OutputError
 from panelkit.layouts import ONE_RUN_BUILD
 from panelkit.operators.allocation import SplitMode, SplitRule, is_reported_by_sex
 from panelkit.operators.audit import FAULTS, Allowance, audited_panel
+from panelkit.operators.changes import CHANGED, CHANGES, LEFT, changed_rows
 from panelkit.operators.cleaning import apply_aliases, cell_rows, of_sexes, overall_rows
 from panelkit.operators.copies import settle_copies
 from panelkit.operators.grid import complete_grid, in_grid_order, in_years
 from panelkit.operators.hot_keys import look_up
 from panelkit.operators.panels import gapless_panel
 from panelkit.operators.reshape import unfold
-from panelkit.operators.stored_sums import stored_sums
-from panelkit.operators.tally import by_state_year
+from panelkit.operators.stored_sums import stored_cell_sums, stored_sums
 from panelkit.session import in_parallel
-from panelkit.sources.inputs import Inputs, read_aliases, read_targets
+from panelkit.sources.inputs import Inputs, conform, read_aliases, read_targets
 from panelkit.sources.outputs import JobOutput
-from panelkit.sources.releases import publish_release
+from panelkit.sources.releases import Release, current_release, find_release, numbered_release, publish_release
 from panelkit.sources.statistics import read_sources
 from panelkit.sources.versioned import VersionedFolder
 from panelkit.vocabulary import (
@@ -36,7 +36,10 @@ from panelkit.vocabulary import (
 )
 from panelkit.workspace import materialize, materialize_counting
 
+RELEASES = "panel_releases"
+
 _SPLIT = SplitRule(SplitMode.FILL)
+_MEASURES = ("population", "live_births", "deaths")
 
 
 def audited_panel_release(
@@ -51,6 +54,7 @@ def audited_panel_release(
     allowance_percent: float = 1.0,
     least_allowance: float = 1.0,
     min_released_share: float = 0.0,
+    max_revised_share: float | None = None,
 ) -> DataFrame:
     """Audit the corrected panel against the cubes' own totals, and release only the state-years that pass.
 
@@ -60,15 +64,16 @@ def audited_panel_release(
     The rows held back go, with their faults, to a new version in ``quarantine``. The others become the current CSV
     release in ``release``, unless they are fewer than ``min_released_share`` of the panel. Until that last step the
     earlier release stays current; see :mod:`panelkit.sources.releases`. Returns every row with its verdict.
+
+    With ``max_revised_share`` the :func:`release_changes` are written first, and the job stops if more than that
+    share of the current release's rows would change or leave.
     """
     out = JobOutput(spark, "audited_panel_release", output)
     allowance = Allowance(allowance_percent, least_allowance)
-    rows = read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years)
-    sums = stored_sums(overall_rows(rows), CUBES, read_aliases(spark, inputs))
-    grid = complete_grid(read_targets(spark, inputs, states), years, sums)
+    release = release or out.path(RELEASES)
     passes = F.size("faults") == 0
     panel, counts = materialize_counting(
-        audited_panel(grid, _SPLIT, allowance, POPULATION_UNIT),
+        _audited(spark, inputs, states, years, allowance),
         released_rows=F.count_if(passes),
         held_rows=F.count_if(~passes),
         **{fault: F.count_if(F.array_contains("faults", fault)) for fault in FAULTS},
@@ -79,9 +84,40 @@ def audited_panel_release(
     facts = {**counts, "allowance": vars(allowance), "quarantine": held_back.versions[-1]}
     if counts["released_rows"] < min_released_share * (counts["released_rows"] + counts["held_rows"]):
         raise OutputError(f"too few rows passed the audit to replace the current release: {facts}")
+    if max_revised_share is not None and (current := find_release(spark, release)):
+        _, facts["changes"] = _write_changes(out, current, panel)
+        if facts["changes"][CHANGED] + facts["changes"][LEFT] > max_revised_share * current.manifest["rows"]:
+            raise OutputError(f"too many rows of release {current.number} would change or leave: {facts}")
     passed = in_grid_order(panel.where(passes).drop("faults"))
-    out.report(release=publish_release(passed, release or out.path("panel_releases"), **facts).folder, **facts)
-    return panel.select(*PANEL_KEY, "population", "live_births", "deaths", "faults", passes.alias("is_released"))
+    out.report(release=publish_release(passed, release, **facts).folder, **facts)
+    return panel.select(*PANEL_KEY, *_MEASURES, "faults", passes.alias("is_released"))
+
+
+def release_changes(
+    spark: SparkSession,
+    inputs: Inputs | str,
+    output: str | None = None,
+    *,
+    release: str | None = None,
+    since: int | None = None,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = PANEL_YEARS,
+    allowance_percent: float = 1.0,
+    least_allowance: float = 1.0,
+) -> DataFrame:
+    """List the rows that would enter, leave or change if these inputs were released now. Nothing is published.
+
+    The panel is audited as by :func:`audited_panel_release`, and compared with the current release in ``release``
+    or with the one numbered ``since``, whose files must still match their manifest. A row that leaves has the
+    ``faults`` that hold it back, or null if its state or year is no longer wanted.
+    """
+    out = JobOutput(spark, "release_changes", output)
+    release = release or out.path(RELEASES)
+    earlier = current_release(spark, release) if since is None else numbered_release(spark, release, since)
+    panel = _audited(spark, inputs, states, years, Allowance(allowance_percent, least_allowance))
+    changes, counts = _write_changes(out, earlier, panel)
+    out.report(compared_with=earlier.folder, **counts)
+    return changes
 
 
 def deduplicated_panel(
@@ -106,7 +142,7 @@ def deduplicated_panel(
     if use_aliases:
         cells = apply_aliases(cells, read_aliases(spark, inputs), spread=True)
     settled = materialize(settle_copies(look_up(cells, targets.select("state"), ["state"], "left_semi")))
-    grid = materialize(complete_grid(targets, years, by_state_year(settled, CUBES)))
+    grid = materialize(complete_grid(targets, years, stored_cell_sums(settled, CUBES)))
     panel = materialize(gapless_panel(grid, _SPLIT, POPULATION_UNIT))
     exported, conflicts, surplus = in_parallel(
         spark,
@@ -120,6 +156,24 @@ def deduplicated_panel(
     return panel.drop("list_order")
 
 
+def _audited(
+    spark: SparkSession, inputs: Inputs | str, states: Sequence[str] | None, years: Sequence[int], allowance: Allowance
+) -> DataFrame:
+    rows = read_sources(spark, inputs, CUBES, ONE_RUN_BUILD, years)
+    sums = stored_sums(overall_rows(rows), CUBES, read_aliases(spark, inputs))
+    grid = complete_grid(read_targets(spark, inputs, states), years, sums)
+    return audited_panel(grid, _SPLIT, allowance, POPULATION_UNIT)
+
+
+def _write_changes(out: JobOutput, earlier: Release, panel: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Store how an audited panel differs from a release, and count the rows of each kind of change."""
+    columns = dict(panel.select(*PANEL_KEY, *_MEASURES).dtypes)
+    # CSV writes an empty name like a null, and no state is null.
+    released = conform(earlier.read_verified(out.spark), columns, "released").fillna({"state": ""})
+    changes = out.table(changed_rows(released, panel, PANEL_KEY, _MEASURES, "faults"), "release_changes")
+    return changes, dict.fromkeys(CHANGES, 0) | dict(changes.groupBy("change").count().collect())
+
+
 def _conflicts(settled: DataFrame, grid: DataFrame) -> DataFrame:
     """The cells of several values, but for both-sexes totals that counts by sex keep out of the panel."""
 
@@ -129,4 +183,4 @@ def _conflicts(settled: DataFrame, grid: DataFrame) -> DataFrame:
     split = unfold(grid, STATE_YEAR, "source", VITAL_EVENTS, use_of_total).where("is_split")
     conflicts = look_up(settled.where(F.col("values") > 1), split, ["source", *STATE_YEAR])
     feeding = conflicts.where((F.col("sex") != BOTH) | F.col("is_split"))
-    return feeding.select(*settled.drop("amount").columns, F.col("amount").cast("double").alias("kept_value"))
+    return feeding.select(*settled.drop("value", "integer").columns, F.col("value").alias("kept_value"))

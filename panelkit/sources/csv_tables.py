@@ -45,15 +45,16 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return records.where(is_data).select(*columns).toDF(*header)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType, *, verbatim: bool = False) -> DataFrame:
     """Read back a folder that :func:`panelkit.sources.outputs.write_csv` wrote from rows of ``schema``.
 
     Its files are sound and of bounded size, so Spark's own reader can take each in one piece.
+    Missing-value tokens such as ``NA`` read as null, unless ``verbatim`` is set: then only empty fields do.
     """
     texts = ", ".join(f"field_{place} string" for place in range(len(schema)))
     table = spark.read.csv(path, texts, header=True, multiLine=True, escape='"')
-    fields = (null_if_missing(table[place]).cast(field.dataType) for place, field in enumerate(schema))
-    return table.select(*fields).toDF(*schema.names)
+    fields = map(F.col, table.columns) if verbatim else (null_if_missing(table[name]) for name in table.columns)
+    return table.select(*(text.cast(field.dataType) for text, field in zip(fields, schema))).toDF(*schema.names)
 
 
 def _common_header(spark: SparkSession, survey: Survey) -> list[str]:

@@ -19,6 +19,7 @@ from panelkit.session import in_parallel
 from panelkit.sources import files
 from panelkit.sources.csv_tables import read_export
 from panelkit.sources.outputs import write_csv
+from panelkit.workspace import materialize
 
 MANIFEST = "_manifest.json"
 
@@ -32,17 +33,53 @@ class Release(NamedTuple):
     folder: str
     manifest: dict
 
+    @property
+    def number(self) -> int:
+        """The release's place among those of its folder, from 1."""
+        return int(self.folder[-_DIGITS:])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The released rows, with the types that they were written from."""
-        return read_export(spark, self.folder, StructType.fromJson(self.manifest["schema"]))
+        return read_export(spark, self.folder, StructType.fromJson(self.manifest["schema"]), verbatim=True)
+
+    def read_verified(self, spark: SparkSession) -> DataFrame:
+        """Like :meth:`read`, but stops if a file has been lost, added or edited since it was published."""
+        rows = self.read(spark)
+        found = _contents(rows).first().asDict()
+        if found != (promised := {name: self.manifest[name] for name in found}):
+            raise InputError(f"{self.folder} has been altered: it holds {found}, and was published with {promised}")
+        return rows
+
+
+def find_release(spark: SparkSession, path: str, number: int | None = None) -> Release | None:
+    """The release at ``path`` that has this ``number``, or the latest; None if there is no such release."""
+    name = _NUMBER if number is None else f"{number:0{_DIGITS}d}"
+    manifests = files.matches(spark, f"{path}/{name}/{MANIFEST}")
+    if not manifests:
+        return None
+    return Release(manifests[-1].rpartition("/")[0], json.loads(files.read_note(spark, manifests[-1])))
 
 
 def current_release(spark: SparkSession, path: str) -> Release:
     """The latest release at ``path``. Stops if none has been published."""
-    manifests = files.matches(spark, f"{path}/{_NUMBER}/{MANIFEST}")
-    if not manifests:
+    if (release := find_release(spark, path)) is None:
         raise InputError(f"nothing has been released at {path}")
-    return Release(manifests[-1].rpartition("/")[0], json.loads(files.read_note(spark, manifests[-1])))
+    return release
+
+
+def numbered_release(spark: SparkSession, path: str, number: int) -> Release:
+    """One of the releases at ``path``. Stops if it was never published, or never finished."""
+    if (release := find_release(spark, path, number)) is None:
+        raise InputError(f"there is no release {number} at {path}")
+    return release
+
+
+def restore_release(spark: SparkSession, path: str, number: int) -> Release:
+    """Take back later releases by publishing an earlier one again, row for row, under a new number."""
+    earlier = numbered_release(spark, path, number)
+    place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
+    rows = materialize(earlier.read_verified(spark).select(F.struct("*").alias("row"), place.alias("place")))
+    return publish_release(rows.orderBy("place").select("row.*"), path, restored_from=number)
 
 
 def publish_release(rows: DataFrame, path: str, **facts) -> Release:
@@ -60,7 +97,7 @@ def publish_release(rows: DataFrame, path: str, **facts) -> Release:
 
     begun = files.matches(spark, f"{path}/{_NUMBER}")
     folder = f"{path}/{1 + int(begun[-1][-_DIGITS:]) if begun else 1:0{_DIGITS}d}"
-    manifest = {**meant.asDict(), "schema": rows.schema.jsonValue(), **facts}
+    manifest = {**meant.asDict(), "schema": rows.schema.toNullable().jsonValue(), **facts}
     files.write_note(spark, f"{draft}.json", json.dumps(manifest, ensure_ascii=False) + "\n")
     files.move(spark, draft, folder)
     files.move(spark, f"{draft}.json", f"{folder}/{MANIFEST}")

@@ -137,3 +137,50 @@ def test_the_first_stage_and_the_diagnostics_keep_minute_populations(spark, tmp_
     folder = write_tables(tmp_path, population=[people(1e-30, sex="m")], targets=[("Alta", 1)])
     assert males(jobs.clean_population(spark, folder, years=ONLY_2000), "population") == 1e-30
     assert jobs.panel_diagnostics(spark, folder, years=ONLY_2000).first().pop_total == 1e-30
+
+
+def test_settled_cells_of_any_size_add_up_exactly(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        population=[*(people(value, sex="m") for value in (1e-30, 1e-30, 2e-30)), people(3e-30, sex="f")],
+        births=[events(value, district=str(value)) for value in (3e19, 100.0, -3e19)] * 2,
+        targets=[("Alta", 1)],
+    )
+    panel = jobs.deduplicated_panel(spark, folder, str(tmp_path / "out"), years=ONLY_2000)
+    assert panel.orderBy("sex").select("population", "live_births").collect() == [(3e-30, 75), (1e-30, 25)]
+    assert spark.read.parquet(str(tmp_path / "out" / "conflicting_cells")).first().kept_value == 1e-30
+
+
+def test_corrected_rates_are_exact_for_values_of_any_size(spark, tmp_path):
+    draw, years = random.Random(3), range(1000, 1200)
+    choices = [1e-30, 3e-30, -2e-30, 0.1, 0.2, 5.0, 3e19, -3e19, 1e100, -1e100, 0.012345678901234567]
+    keys = [(year, sex) for year in years for sex in ("m", "f", "both")]
+    cubes = [{key: draw.choices(choices, k=draw.choice([0, 0, 1, 3])) for key in keys} for _ in range(3)]
+    population, births, deaths = (
+        [row(value, *key) for key, values in cube.items() for value in values]
+        for row, cube in zip((people, events, events), cubes)
+    )
+
+    def headline(cube: dict, year: int) -> Fraction | None:
+        values = cube[year, "both"] or cube[year, "m"] + cube[year, "f"]
+        return sum(map(Fraction, map(repr, values))) if values else None
+
+    expected = {}
+    for year in years:
+        persons, born, dead = figures = [headline(cube, year) for cube in cubes]
+        figures.append(None if None in (born, dead) else born - dead)
+        if persons is not None:
+            expected[year] = tuple(None if figure is None else float(figure) for figure in figures)
+    folder = write_tables(tmp_path, population=population, births=births, deaths=deaths)
+    rates = jobs.corrected_vital_rates(spark, folder)
+    found = rates.select("year", "population", "live_births", "deaths", "natural_increase").collect()
+    assert {row.year: row[1:] for row in found} == expected
+
+
+def test_natural_increase_of_single_totals_is_exact(spark, tmp_path):
+    cases = [(3e-30, 1e-30, 2e-30), (0.3, 0.1, 0.2), (3e100, 1e100, 2e100), (3e19, 3e19, 0.0), (1e-30, 0.0, 1e-30)]
+    cases += [(1e-30, None, None), (None, 1.0, None)]
+    births, deaths = ([events(case[place], year) for year, case in enumerate(cases, 2000)] for place in (0, 1))
+    population = [people(1.0, year) for year, _ in enumerate(cases, 2000)]
+    rates = jobs.vital_rates(spark, write_tables(tmp_path, population=population, births=births, deaths=deaths))
+    assert rates.orderBy("year").select("live_births", "deaths", "natural_increase").collect() == cases
