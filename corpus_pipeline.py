@@ -23,11 +23,12 @@ from panelkit.llm.pieces import encode_pieces
 from panelkit.llm.quality import drop_low_quality
 from panelkit.llm.queries import PIECE_MODEL, read_corpus_table
 from panelkit.llm.secret_scan import redact_secrets
+from panelkit.workspace import fresh_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule."""
-    return drop_low_quality(docs)
+    """Drop the documents that fail a quality rule. The ledger of all stays in the shared folder, for other policies."""
+    return drop_low_quality(docs, ledger_path=fresh_folder(spark, "quality-ledger"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

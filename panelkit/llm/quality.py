@@ -121,9 +121,23 @@ def apply_policy(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
     )
 
 
-def drop_low_quality(docs: DataFrame, policy: Policy = PROSE, text: str = "text") -> DataFrame:
-    """The rows that ``policy`` keeps, with all their columns unchanged."""
-    ledger = build_ledger(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
+def drop_low_quality(
+    docs: DataFrame, policy: Policy = PROSE, text: str = "text", *, ledger_path: str | None = None
+) -> DataFrame:
+    """The rows that ``policy`` keeps, with all their columns unchanged.
+
+    With ``ledger_path`` the ledger is first stored there as a new Parquet table, each entry beside its whole ``row``.
+    :func:`ablate` then reads only its bits, and :func:`kept_rows` applies another policy without a join.
+    """
+    ledger = build_ledger(docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))).drop("text")
+    if ledger_path is not None:
+        ledger.write.parquet(ledger_path)
+        ledger = docs.sparkSession.read.schema(ledger.schema).parquet(ledger_path)
+    return kept_rows(ledger, policy)
+
+
+def kept_rows(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
+    """The rows that ``policy`` keeps of a ledger that :func:`drop_low_quality` has stored."""
     return ledger.where(~policy.rejects()).select("row.*")
 
 

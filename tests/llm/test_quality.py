@@ -109,3 +109,13 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
 def test_an_unknown_rule_is_refused():
     with pytest.raises(ValueError, match="unknown quality rules"):
         quality.Policy("v9", ("too_many_words",))
+
+
+def test_a_filter_stores_a_ledger_that_serves_other_policies(spark, tmp_path):
+    docs = with_clashing(documents(spark, [CLEAN, None, *JUNK.values()]), "row", "failure_bits", "n_words")
+    docs, path = docs.union(docs), str(tmp_path / "ledger")
+    assert by_id(quality.drop_low_quality(docs, ledger_path=path)) == by_id(docs)[:2]
+    ledger = spark.read.parquet(path)
+    lenient = by_id(quality.kept_rows(ledger, quality.BASE))
+    assert len(lenient) > 2 and lenient == by_id(quality.drop_low_quality(docs, quality.BASE))
+    assert {row.policy: row.n_kept for row in quality.ablate(ledger).collect()} == {"v1": len(lenient), "v2": 2}
