@@ -69,6 +69,22 @@ def repair_conversations(
     return repaired.union(materialize(_repair_long(long, editor, section_turns)).withColumn("is_cut", F.lit(True)))
 
 
+def repaired_turns(repairs: DataFrame) -> DataFrame:
+    """The repaired conversations as rows of ``conv_id``, ``turn``, ``role`` and ``text``, with turns gapless from 0.
+
+    A turn that ``is_inserted`` has no text yet; fill it or leave its conversation out before training. The sections
+    of a long conversation are numbered from their lengths alone, so its texts never meet in one task.
+    """
+    repairs = materialize(repairs.select(F.struct("conv_id").alias("conversation"), "section", "is_cut", "turns"))
+    cut, length = repairs.where("is_cut"), F.col("length")
+    start = F.sum(length).over(Window.partitionBy("conversation").orderBy("section")) - length
+    starts = cut.select(*_SECTION, F.size("turns").alias("length")).select(*_SECTION, start.alias("start"))
+    sections = repairs.where("NOT is_cut").withColumn("start", F.lit(0)).unionByName(cut.join(starts, list(_SECTION)))
+    return sections.select("conversation.conv_id", "start", F.posexplode("turns").alias("place", "said")).select(
+        "conv_id", F.expr("start + place AS turn"), "said.*", F.expr("said.text = '' AS is_inserted")
+    )
+
+
 def summarize_repairs(repairs: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """One row per conversation: its :data:`COUNTS`, its ``audit``, and the ``repaired_sha256`` of its turns.
 

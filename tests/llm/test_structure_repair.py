@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from panelkit.llm.edit_scripts import BLANK, INITIALS, SOUND, START, TRUNCATED, EditCosts, Editor
-from panelkit.llm.structure_repair import repair_conversations, summarize_repairs
+from panelkit.llm.structure_repair import repair_conversations, repaired_turns, summarize_repairs
 from tests.llm.plain_conversations import TURNS, cheapest_script, digest, in_order, plain_repair
 from tests.llm.support import ODD_TEXTS, with_clashing
 from tests.support import settings
@@ -78,6 +78,18 @@ def test_sections_change_nothing(spark, seed, section_turns):
     assert summaries(repairs) == expected(rows)
 
 
+@pytest.mark.parametrize("section_turns", [1024, 4])
+def test_repaired_turns_are_numbered_without_gaps_across_sections(spark, section_turns):
+    rows = faulty_rows(4)
+    repairs = repair_conversations(spark.createDataFrame(rows, TURNS), section_turns=section_turns)
+    found = repaired_turns(repairs).orderBy("turn").collect()
+    for conv_id, (*_, audit, sha256) in expected(rows).items():
+        turns = [row for row in found if row.conv_id == conv_id]
+        assert [row.turn for row in turns] == list(range(len(turns)))
+        assert digest("\n".join(f"{row.role}:{row.text}" for row in turns)) == sha256
+        assert [row.is_inserted for row in turns] == [edit == "I" for edit in audit if edit != "D"]
+
+
 def test_one_row_repeated_without_end_is_spread_over_sections(spark):
     rows = [(1, 0, "user", "Again?")] * 200
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -95,5 +107,5 @@ def test_odd_and_long_texts_and_clashing_columns(spark):
 
 def test_a_listed_conversation_without_rows_has_an_empty_repair(spark):
     repairs = repair_conversations(spark.createDataFrame([], TURNS))
-    assert summaries(repairs) == {}
+    assert summaries(repairs) == {} and repaired_turns(repairs).isEmpty()
     assert summaries(repairs, spark.createDataFrame([(4,), (4,)], "conv_id long")) == {4: (*[0] * 6, "", digest(""))}
