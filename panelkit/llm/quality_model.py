@@ -23,6 +23,9 @@ MAX_TRAINING_ROWS = 50_000
 
 FOLDS = 5
 
+# The least chance that the log loss gives a label, so that a score of exactly 0 or 1 costs much, but not infinitely so.
+_LEAST_CHANCE = 1e-15
+
 
 def is_held_out() -> Column:
     """Whether a row's ``doc_id`` is in the one fold whose labels are kept for testing. A null id is not."""
@@ -73,10 +76,11 @@ def fit_quality_model(
     """Fit a model to the ``text`` of the documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     Of more than ``max_rows`` labelled ids, those with the smallest hashes are taken, so the model depends on neither
-    the order nor the partitioning of the rows. Rows with a null id or label teach nothing. Repeated rows count once,
-    and an id with both labels counts as half good. Other columns are ignored. Without labels every score is 0.5.
+    the order nor the partitioning of the rows. Rows with a null id or any other label teach nothing. Repeated rows
+    count once, and an id with both labels counts as half good. Other columns are ignored. Without labels every score
+    is 0.5.
     """
-    targets = labels.select("doc_id", F.col(label).cast("double").alias("target")).dropna()
+    targets = _targets(labels, label)
     targets = targets.groupBy("doc_id").agg(((F.min("target") + F.max("target")) / 2).alias("target"))
     targets, counted = materialize_counting(targets, rows=F.count("*"))
     # Thinning the ids to a little over the bound first keeps the final choice from gathering as many from every task.
@@ -98,16 +102,22 @@ def fit_quality_model(
 
 def evaluate_scores(scored: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """One row with the number of scored documents that have a label, and accuracy, precision, recall and log loss."""
-    truth = labels.select("doc_id", F.col(label).cast("int").alias("truth")).dropna().distinct()
-    is_good, is_passed = F.col("truth") == 1, F.col("predicted") == 1
+    is_good, is_passed = F.col("target") == 1, F.col("predicted") == 1
+    chance = F.when(is_good, F.col("score")).otherwise(1 - F.col("score"))
     return (
         scored.select("doc_id", "score", "predicted")
-        .join(truth, "doc_id")
+        .join(_targets(labels, label).distinct(), "doc_id")
         .agg(
             F.count("*").alias("n_docs"),
             F.avg((is_good == is_passed).cast("int")).alias("accuracy"),
-            F.avg(F.when(is_passed, F.col("truth"))).alias("precision"),
+            F.avg(F.when(is_passed, F.col("target"))).alias("precision"),
             F.avg(F.when(is_good, F.col("predicted"))).alias("recall"),
-            F.avg(-F.log(F.when(is_good, F.col("score")).otherwise(1 - F.col("score")))).alias("log_loss"),
+            F.avg(-F.log(F.greatest(chance, F.lit(_LEAST_CHANCE)))).alias("log_loss"),
         )
     )
+
+
+def _targets(labels: DataFrame, label: str) -> DataFrame:
+    """The ``doc_id`` and, as ``target``, the label of the rows that have an id and a label of 0 or 1."""
+    targets = labels.select("doc_id", F.col(label).try_cast("double").alias("target"))
+    return targets.where("doc_id IS NOT NULL AND target IN (0, 1)")

@@ -139,3 +139,16 @@ def test_without_labels_every_score_is_one_half(spark):
     model = fit_quality_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert model.score(documents(spark, ["anything"])).first().score == 0.5
     assert model.score(documents(spark, [])).count() == 0
+
+
+def test_labels_other_than_zero_and_one_teach_nothing(spark):
+    docs, labels = made_up_corpus(spark)
+    others = spark.createDataFrame([(0, "-1"), (1, "7"), (2, "unsure")], "doc_id long, quality string")
+    as_text = labels.withColumn("quality", F.col("quality").cast("string")).union(others)
+    assert fit_quality_model(docs, as_text).to_json() == fit_quality_model(docs, labels).to_json()
+
+
+def test_a_certain_but_wrong_score_counts_in_the_log_loss(spark):
+    scored = spark.createDataFrame([(1, 1.0, 1), (2, 1.0, 1), (3, 0.0, 0)], "doc_id long, score double, predicted int")
+    measured = evaluate_scores(scored, spark.createDataFrame([(1, 1), (2, 0), (3, -1)], LABELS)).first()
+    assert measured == pytest.approx((2, 0.5, 0.5, 1.0, -np.log(1e-15) / 2))
