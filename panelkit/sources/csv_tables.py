@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit.errors import InputError
 from panelkit.functions.csv_text import is_well_quoted, null_if_missing, split_fields
@@ -51,8 +51,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType, *, verbatim:
     Its files are sound and of bounded size, so Spark's own reader can take each in one piece.
     Missing-value tokens such as ``NA`` read as null, unless ``verbatim`` is set: then only empty fields do.
     """
-    texts = ", ".join(f"field_{place} string" for place in range(len(schema)))
-    table = spark.read.csv(path, texts, header=True, multiLine=True, escape='"')
+    places = [f"field_{place}" for place in range(len(schema))]
+    # Spark warns of every file whose header differs from these names, but refuses names that differ only in case.
+    names = schema.names if len(set(map(str.lower, schema.names))) == len(schema) else places
+    texts = StructType([StructField(name, StringType()) for name in names])
+    table = spark.read.csv(path, texts, header=True, multiLine=True, escape='"').toDF(*places)
     fields = map(F.col, table.columns) if verbatim else (null_if_missing(table[name]) for name in table.columns)
     return table.select(*(text.cast(field.dataType) for text, field in zip(fields, schema))).toDF(*schema.names)
 
