@@ -54,14 +54,14 @@ KEYS = {
 TOKEN = dotted({"alg": "HS256"}, b'{"sub": "nobody"}', filler(32))
 
 
-def by_pattern(text):
+def by_pattern(text, whole=False):
     rules = [
         (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
         ("AKIA[A-Z0-9]+", 0, 18),
         ("[0-9a-f]+", 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, least) in zip(PATTERN_KINDS, rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -89,7 +89,7 @@ def test_patterns_on_odd_and_random_texts(spark):
 
 def test_the_sample_corpus(spark, corpus_folder, sample_texts):
     def summary(key, text):
-        spans = by_pattern(text)
+        spans = by_pattern(text, whole=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = ([span[0] for span in spans].count(kind) for kind in PATTERN_KINDS)
         return key, *counts, sha256(listed.encode()).hexdigest(), listed
@@ -98,6 +98,15 @@ def test_the_sample_corpus(spark, corpus_folder, sample_texts):
     assert list(map(tuple, rows)) == [summary(*each) for each in sorted(sample_texts.items())]
 
 
+def test_an_assignment_is_listed_from_its_name_but_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, ['🙂 Token = "0123456789abcdef", secret=short'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:27,hex:11:27"
+    found = queries.secret_findings(spark, str(tmp_path)).drop("doc_id").collect()
+    assert found == [(1, 0, 1, sha256(listed.encode()).hexdigest(), listed)]
+    assert redact_secrets(docs).first().text == '🙂 Token = "[REDACTED]", secret=short'
+
+
 def test_keys_and_tokens_are_confirmed_in_every_wrapping(spark):
     def in_a_string_literal(key):
         return json.dumps(armoured(key))[1:-1]
