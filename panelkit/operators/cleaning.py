@@ -12,6 +12,7 @@ from panelkit.functions.parsing import year_of
 from panelkit.functions.text import folded, folds_to
 from panelkit.operators.hot_keys import look_up
 from panelkit.operators.reshape import with_costly_columns
+from panelkit.sources.dense_tables import scan_tasks
 from panelkit.vocabulary import CELL_KEY, OVERALL, Spellings
 
 # The column metadata in which rows carry their word lists through aggregations to where they are cleaned.
@@ -63,6 +64,17 @@ def cell_rows(rows: DataFrame) -> DataFrame:
     return clean_labels(rows, CELL_KEY).dropna(subset=list(CELL_KEY)).drop("date")
 
 
+def cell_rows_by_return(rows: DataFrame) -> DataFrame:
+    """The :func:`cell_rows`, dealt over small tasks by source, state, district and year, ready to be grouped by cell.
+
+    Nearly every row is a cell of its own, so grouping before the shuffle would only fill memory. Rows that travel
+    together share most labels, and so compress well.
+    """
+    n_tasks = scan_tasks(rows)
+    # This merges nothing. It parts the generated code of filters and cleaning, which as one is too long to be compiled.
+    return cell_rows(rows.coalesce(n_tasks)).repartition(n_tasks, "source", "state", "district", "year")
+
+
 def slice_totals(rows: DataFrame, **total_labels: str) -> DataFrame:
     """The rows in which each given dimension carries its total label, in any case and padding."""
     for dimension, label in total_labels.items():

@@ -3,18 +3,28 @@
 A *return* is what one district or state sent for one source and year. Its *entries* are all combinations of its labels,
 and along each dimension the total should equal the sum of the other entries. An equation with a single gap gives that
 gap's value, which may leave a single gap in another equation.
+
+No equation reaches beyond its return. So the rows are shuffled once, by return, and all rounds run where they land.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from panelkit.functions.exact import PLACES, is_wide, to_amount
+from panelkit.operators.cleaning import cell_rows_by_return, of_sexes
+from panelkit.vocabulary import BOTH, CELL_KEY, KNOWN_SEXES, OVERALL, SEXES
 
-from panelkit.functions.exact import AMOUNT, or_zero, to_amount
-from panelkit.operators.cleaning import cell_rows, of_sexes
-from panelkit.operators.reshape import union_all
-from panelkit.vocabulary import BOTH, CELL_KEY, DETAIL_LABELS, KNOWN_SEXES, OVERALL
-from panelkit.workspace import materialize, materialize_counting
+# The code travels with the tasks, so the executors don't need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRY = ("source", *CELL_KEY)
 RETURN = ("source", "state", "district", "year")
@@ -22,74 +32,137 @@ RETURN = ("source", "state", "district", "year")
 # Each dimension's total label. Where two dimensions solve a gap at once, the one listed first counts.
 TOTALS = {"sex": BOTH, "ethnicity": OVERALL, "age": OVERALL}
 
+_MILLION = 1_000_000
+_LEAST_UNITS = 10**PLACES
+
+
+class _Equations(NamedTuple):
+    """For each entry, along one dimension: the place of its ``total``, and whether it ``has_others`` beside it."""
+
+    total: np.ndarray
+    has_others: np.ndarray
+
 
 def cube_entries(rows: DataFrame) -> DataFrame:
-    """Every entry of the returns of source rows. It has an ``amount`` if its rows agree on one that isn't negative."""
+    """The entries that have source rows, return by return, with a ``value`` if those agree on one of at least 0."""
     usable = F.when(F.col("value") >= 0, F.col("value"))
     agreed = F.when(F.min(usable) == F.max(usable), F.min(usable)).alias("value")
-    cells = materialize(cell_rows(of_sexes(rows, KNOWN_SEXES)).groupBy(*ENTRY).agg(agreed))
-    entries = cells.groupBy(*RETURN).agg(
-        F.lit(list(KNOWN_SEXES)).alias("sex"),
-        *(F.array_union(F.collect_set(label), F.array(F.lit(OVERALL))).alias(label) for label in DETAIL_LABELS),
-    )
-    for dimension in TOTALS:
-        entries = entries.withColumn(dimension, F.explode(dimension))
-    return entries.join(cells, list(ENTRY), "left").select(*ENTRY, to_amount(F.col("value")).alias("amount"))
+    cells = cell_rows_by_return(of_sexes(rows, KNOWN_SEXES)).groupBy(*ENTRY).agg(agreed)
+    # One number sorts far faster than four labels. Returns that share it are told apart later.
+    return cells.withColumn("return_hash", F.xxhash64(*RETURN)).sortWithinPartitions("return_hash")
 
 
 def solve_gaps(entries: DataFrame) -> DataFrame:
-    """Each gap of stored entries with its ``amount``, ``round_no`` and the dimension it was ``solved_by``, or nulls.
+    """Every entry of the returns of :func:`cube_entries`, the absent ones too, with its ``amount`` or null.
 
-    Negative solutions are discarded. Known entries are only added up once; the rounds work on the gaps alone, and
-    a return leaves them as soon as it has no gap left or a round has solved none of its gaps.
+    A solved gap also has its ``round_no`` and the dimension it was ``solved_by``. Negative solutions are discarded.
+    A task holds one batch of whole returns at a time.
     """
-    incomplete = entries.join(entries.where("amount IS NULL").select(*RETURN).distinct(), list(RETURN), "left_semi")
-    known = {
-        f"known_{dimension}": F.when(F.count("*").over(_equation(dimension)) > 1, _balance(dimension))
-        for dimension in TOTALS
+    value = F.col("value")
+    solution = StructType.fromDDL("amount double, round_no int, solved_by string")
+    schema = StructType([*entries.select(*ENTRY).schema, *solution]).toNullable()
+    valued = entries.withColumn("wide", F.when(is_wide(value), to_amount(value)))
+    return valued.mapInArrow(lambda batches: map(_repaired, _whole_returns(batches)), schema)
+
+
+def _whole_returns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        hashes = batch["return_hash"].to_numpy()
+        if last_start := int(np.searchsorted(hashes, hashes[-1])):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _repaired(cells: pa.RecordBatch) -> pa.RecordBatch:
+    labels, places, equations = _lay_out(cells)
+    amounts = np.full(len(labels["sex"]), np.nan)
+    amounts[places] = np.abs(cells["value"].to_numpy(zero_copy_only=False))
+    wide_places = places[cells["wide"].is_valid().to_numpy(zero_copy_only=False)]
+    ratios = (amount.as_integer_ratio() for amount in cells["wide"].drop_null().to_pylist())
+    wide = np.array([above * _LEAST_UNITS // below for above, below in ratios], object)
+    rounds, dimensions = _solve(amounts, wide_places, wide, equations)
+    solution = {
+        "amount": pa.array(amounts, mask=np.isnan(amounts)),
+        "round_no": pa.array(rounds, mask=rounds == 0),
+        "solved_by": pa.array(list(TOTALS), cells["sex"].type).take(pa.array(dimensions, mask=rounds == 0)),
     }
-    gaps = incomplete.repartition(*RETURN).withColumns(known).where("amount IS NULL")
-    gaps = gaps.withColumns({"round_no": F.lit(None).cast("int"), "solved_by": F.lit(None).cast("string")})
-
-    finished, whole_return = [], Window.partitionBy(*RETURN)
+    return pa.record_batch({name: labels[name] for name in ENTRY} | solution)
+
+
+def _lay_out(cells: pa.RecordBatch) -> tuple[dict[str, pa.Array], np.ndarray, list[_Equations]]:
+    """The labels of all entries of these returns, the place of each cell among them, and their equations."""
+    owner = np.zeros(len(cells), np.int64)
+    for name in RETURN:
+        codes = cells[name].dictionary_encode().indices.to_numpy()
+        _, first_cells, owner = np.unique(owner * len(cells) + codes, return_index=True, return_inverse=True)
+    returns, axes = np.arange(len(first_cells)), {}
+    for name, total in TOTALS.items():
+        # The total comes first, and so has the first place in every return.
+        always = pa.array([total, *(SEXES if name == "sex" else ())], cells[name].type)
+        encoded = pa.concat_arrays([always, cells[name]]).dictionary_encode()
+        codes, n_codes = encoded.indices.to_numpy(), len(encoded.dictionary)
+        wanted = np.append(owner * n_codes + codes[len(always) :], returns[:, None] * n_codes + codes[: len(always)])
+        pairs, pair_no = np.unique(wanted, return_inverse=True)
+        axes[name] = encoded.dictionary.take(pairs % n_codes), np.bincount(pairs // n_codes), pair_no[: len(cells)]
+
+    strides = np.prod([sizes for _, sizes, _ in axes.values()], axis=0)
+    starts, of_entry = np.cumsum(strides) - strides, np.repeat(returns, strides)
+    entries = np.arange(len(of_entry))
+    labels, places, equations = {name: cells[name].take(first_cells[of_entry]) for name in RETURN}, starts[owner], []
+    for name, (members, sizes, member_no) in axes.items():
+        strides, first_members = strides // sizes, np.cumsum(sizes) - sizes
+        places += (member_no - first_members[owner]) * strides[owner]
+        step = (entries - starts[of_entry]) // strides[of_entry] % sizes[of_entry]
+        labels[name] = members.take(first_members[of_entry] + step)
+        equations.append(_Equations(entries - step * strides[of_entry], sizes[of_entry] > 1))
+    return labels, places, equations
+
+
+def _solve(
+    amounts: np.ndarray, wide_places: np.ndarray, wide: np.ndarray, equations: list[_Equations]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fill in what can be solved of ``amounts``; return each entry's round, 0 without one, and dimension.
+
+    ``wide`` has, in least units, the amounts that aren't whole millionths below a billion.
+    """
+    gaps = np.flatnonzero(np.isnan(amounts))
+    amounts[wide_places] = 0
+    parts = np.divmod(np.rint(np.nan_to_num(amounts) * _MILLION).astype(np.int64), _MILLION)
+    balances = [_ordinary_balances(parts, total, gaps) for total, _ in equations]
+    rounds, dimensions = np.zeros((2, len(amounts)), np.int32)
+
+    def settle(places: np.ndarray, exact: np.ndarray) -> None:
+        amounts[places] = exact / _LEAST_UNITS
+        for (total, _), balance in zip(equations, balances):
+            np.add.at(balance, total[places], np.where(total[places] == places, exact, -exact))
+
+    settle(wide_places, wide)
     for round_no in count(1):
-        goes_on = F.max("round_no").over(whole_return).eqNullSafe(round_no) & _gaps_left(whole_return).cast("boolean")
-        gaps = _solve_once(gaps, round_no).withColumn("goes_on", goes_on)
-        gaps, left = materialize_counting(gaps, rows=F.count_if("goes_on"))
-        finished.append(gaps.where("NOT goes_on").select(*ENTRY, "amount", "round_no", "solved_by"))
-        if not left["rows"]:
-            return union_all(finished)
-        gaps = gaps.where("goes_on").repartition(*RETURN)
-
-
-def _solve_once(gaps: DataFrame, round_no: int) -> DataFrame:
-    def solution(dimension: str) -> Column:
-        balance = (F.col(f"known_{dimension}") + _balance(dimension)).cast(AMOUNT)
-        return F.when(F.isnull("amount") & (_gaps_left(_equation(dimension)) == 1), _signed(dimension, balance, -1))
-
-    solutions = {dimension: F.col(f"by_{dimension}") for dimension in TOTALS}
-    dimension = F.coalesce(*(F.when(amount >= 0, name) for name, amount in solutions.items()))
-    solved = {
-        "amount": F.coalesce("amount", *(F.when(amount >= 0, amount) for amount in solutions.values())),
-        "round_no": F.coalesce("round_no", F.when(dimension.isNotNull(), round_no)),
-        "solved_by": F.coalesce("solved_by", dimension),
-    }
-    return gaps.withColumns({f"by_{name}": solution(name) for name in TOTALS}).withColumns(solved).select(gaps.columns)
-
-
-def _equation(dimension: str) -> WindowSpec:
-    return Window.partitionBy(*RETURN, *(other for other in TOTALS if other != dimension))
-
-
-def _gaps_left(window: WindowSpec) -> Column:
-    return F.count_if(F.isnull("amount")).over(window)
-
-
-def _balance(dimension: str) -> Column:
-    """An equation's total less its other entries, as far as they have amounts."""
-    return or_zero(F.sum(_signed(dimension, F.col("amount"), 1)).over(_equation(dimension))).cast(AMOUNT)
-
-
-def _signed(dimension: str, amount: Column, sign_of_total: int) -> Column:
-    is_positive = (F.col(dimension) == TOTALS[dimension]) == (sign_of_total > 0)
-    return F.when(is_positive, amount).otherwise(0 - amount).cast(AMOUNT)
+        solved = []
+        for dimension, ((total, has_others), balance) in enumerate(zip(equations, balances)):
+            alone = gaps[(np.bincount(total[gaps])[total[gaps]] == 1) & has_others[gaps] & (rounds[gaps] == 0)]
+            exact = np.where(total[alone] == alone, -balance[total[alone]], balance[total[alone]])
+            places = alone[exact >= 0]
+            rounds[places], dimensions[places] = round_no, dimension
+            solved.append((places, exact[exact >= 0]))
+        if not rounds[gaps].any():
+            return rounds, dimensions
+        for places, exact in solved:
+            settle(places, exact)
+        gaps = gaps[rounds[gaps] == 0]
+
+
+def _ordinary_balances(parts: tuple[np.ndarray, np.ndarray], total: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """At the total of each equation with a gap: that total less the other entries, in least units and of any size."""
+    signs = np.where(total == np.arange(len(total)), 1, -1)
+    sums = np.zeros((2, len(total)), np.int64)
+    for of_part, part in zip(sums, parts):
+        np.add.at(of_part, total, signs * part)
+    units, millionths = sums[:, total[gaps]].astype(object)
+    balances = np.zeros(len(total), object)
+    balances[total[gaps]] = (units * _MILLION + millionths) * (_LEAST_UNITS // _MILLION)
+    return balances

@@ -11,10 +11,11 @@ from panelkit.operators.cleaning import slice_detail, slice_totals
 from panelkit.operators.grid import complete_grid, per_sex
 from panelkit.operators.linkage import mutual_successors
 from panelkit.operators.raking import SWEEPS, rake
-from panelkit.operators.recovery import cube_entries, solve_gaps
+from panelkit.operators.recovery import ENTRY, cube_entries, solve_gaps
 from panelkit.operators.reshape import unfold
 from panelkit.operators.series import interpolate
 from panelkit.operators.tally import amount, counted, figures, headline, plain_sums, summed, tally_by_sex
+from panelkit.sources.dense_tables import store_dense
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
@@ -104,16 +105,16 @@ def missing_cell_recovery(spark: SparkSession, inputs: Inputs | str, output: str
     """Work out absent, blank, negative and conflicting cells from the cubes' own subtotals, where they allow it.
 
     Returns every such gap with its solution, the round that found it and the dimension whose total gave it, or with
-    nulls. ``repaired_cubes`` has every entry of every return, with its ``status``: reported, recovered or unknown.
+    nulls. ``repaired_cubes`` has every entry of every return likewise, with its ``status``: reported, recovered or
+    unknown.
     """
-    entries = materialize(cube_entries(read_sources(spark, inputs, CUBES)))
-    gaps, as_double = solve_gaps(entries), F.col("amount").cast("double")
-    reported = entries.where("amount IS NOT NULL").withColumn("status", F.lit("reported"))
-    status = F.when(F.isnull("amount"), "unknown").otherwise("recovered")
-    repaired = reported.union(gaps.select(*entries.columns, status)).withColumn("amount", as_double)
+    entries = solve_gaps(cube_entries(read_sources(spark, inputs, CUBES)))
+    solution = ["round_no", "solved_by"]
+    status = F.when(F.isnull("amount"), "unknown").when(F.isnull("round_no"), "reported").otherwise("recovered")
     out = JobOutput(spark, "missing_cell_recovery", output)
-    out.report(**dict(out.table(repaired, "repaired_cubes").groupBy("status").count().collect()))
-    return gaps.withColumn("amount", as_double)
+    repaired = out.table(entries.select(*ENTRY, "amount", status.alias("status"), *solution), "repaired_cubes")
+    out.report(**dict(repaired.groupBy("status").count().collect()))
+    return store_dense(repaired.where("status != 'reported'").drop("status"), "gaps")
 
 
 def renamed_state_linkage(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.errors import InputError
 from panelkit.sources import files
 from panelkit.sources.csv_tables import read_csv
+from panelkit.sources.dense_tables import read_dense
 from panelkit.sources.schemas import SCHEMAS, ddl
-from panelkit.vocabulary import NO_FAULTS, Spellings
+from panelkit.vocabulary import CUBES, NO_FAULTS, Spellings
 
 Location = str | DataFrame
 
@@ -107,18 +108,20 @@ def has_input(spark: SparkSession, inputs: Inputs | str, name: str) -> bool:
     return any(_is_present(spark, candidate) for candidate in _candidates(as_inputs(inputs), name))
 
 
-def read_table(spark: SparkSession, location: Location) -> DataFrame:
-    """Open the table at ``location``."""
+def read_table(spark: SparkSession, location: Location, *, dense: bool = False) -> DataFrame:
+    """Open the table at ``location``. A Parquet table that is ``dense``, as a cube is, is read in small splits."""
     if isinstance(location, DataFrame):
         return location
     if not is_path(location):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    return read_csv(spark, location) if is_csv(spark, location) else spark.read.parquet(location)
+    if is_csv(spark, location):
+        return read_csv(spark, location)
+    return read_dense(spark, location) if dense else spark.read.parquet(location)
 
 
 def read_input(spark: SparkSession, inputs: Inputs | str, name: str) -> DataFrame:
     """Open the input ``name`` as it is stored."""
-    return read_table(spark, locate(spark, inputs, name))
+    return read_table(spark, locate(spark, inputs, name), dense=name in CUBES)
 
 
 def read_declared(spark: SparkSession, inputs: Inputs | str, name: str) -> DataFrame:
