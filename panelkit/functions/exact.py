@@ -99,6 +99,13 @@ def from_parts(sums: Parts) -> Column:
     )
 
 
+def nearest_double(sums: Parts) -> Column:
+    """The checked amount of :func:`from_parts` as a double. Whole millionths that a double holds need no decimal."""
+    is_small = sums.billions.isNull() & (F.abs(sums.units) < _BILLION) & (F.abs(sums.billionths) < 10**15)
+    millionths = sums.units * _MILLION + sums.billionths / 1000
+    return F.when(is_small, millionths / _MILLION).otherwise(checked(from_parts(sums)).cast("double"))
+
+
 def unchecked_sum(value: Column, integer: Column | None = None) -> Column:
     """Like :func:`exact_sum`, for sums of which only some are going to be used, and :func:`checked` then."""
     return from_parts(Parts(*map(F.sum, to_parts(value, wide_decimal(value, integer)))))

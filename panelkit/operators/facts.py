@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import AMOUNT, exact_sum, or_zero
+from panelkit.functions.exact import AMOUNT, Parts, checked, from_parts, nearest_double, or_zero, to_parts, wide_decimal
 from panelkit.functions.text import folds_to
-from panelkit.operators.cleaning import cell_rows, is_overall, of_sexes
+from panelkit.operators.cleaning import cell_rows_by_return, is_overall, of_sexes
+from panelkit.operators.reshape import with_costly_columns
+from panelkit.sources.dense_tables import store_dense
 from panelkit.vocabulary import BOTH, CELL_KEY, KNOWN_SEXES, OVERALL, POPULATION, STATE_YEAR
-from panelkit.workspace import materialize
 
 # The sex, age and ethnicity of those whom a headline counts and its detail doesn't.
 UNALLOCATED = "Unallocated"
@@ -17,19 +18,25 @@ def additive_facts(rows: DataFrame) -> DataFrame:
     """The ``amount`` of each finest cell of source rows, and of what brings a state's year to its headline.
 
     That balancing fact is negative where the detail is more than the headline, and absent where the two agree or
-    there is no headline. Subtotals themselves are no facts.
+    there is no headline. Subtotals themselves are no facts. The sums are stored, so the result is cheap to read again.
     """
     has_age = (F.col("source") != POPULATION) | ~folds_to(F.col("age"), OVERALL)
     is_detail = F.isnotnull("value") & has_age & ~folds_to(F.col("ethnicity"), OVERALL)
     is_figure, is_both = F.col("ethnicity") == OVERALL, F.col("sex") == BOTH
-    cells = cell_rows(of_sexes(rows.where(is_detail | is_overall()), KNOWN_SEXES)).where(is_figure | ~is_both)
-    sums = cells.groupBy("source", *CELL_KEY).agg(exact_sum(F.col("value"), F.col("integer")).alias("amount"))
-    sums = materialize(sums)
+    cells = cell_rows_by_return(of_sexes(rows.where(is_detail | is_overall()), KNOWN_SEXES)).where(is_figure | ~is_both)
+    cells = with_costly_columns(cells, wide=wide_decimal(F.col("value"), F.col("integer")))
+    parts = (F.sum(part).alias(name) for name, part in to_parts(F.col("value"), F.col("wide"))._asdict().items())
+    sums = store_dense(cells.groupBy("source", *CELL_KEY).agg(*parts), "cell_sums")
 
+    # Cells of a billion or more stay apart, so that each is checked for its own size.
+    own = F.when(F.col("billions") != 0, F.to_json(F.struct(*CELL_KEY)))
+    kinds = sums.groupBy("source", *STATE_YEAR, is_both.alias("is_both"), is_figure.alias("is_figure"), own)
+    totals = kinds.agg(checked(from_parts(Parts(*map(F.sum, Parts._fields)))).alias("amount"))
     both, figures, detail = (
-        F.sum(F.when(kind, F.col("amount"))).cast(AMOUNT) for kind in (is_both, is_figure, ~is_figure)
+        F.expr(f"sum(amount) FILTER (WHERE {kind})").cast(AMOUNT) for kind in ("is_both", "is_figure", "NOT is_figure")
     )
-    balances = sums.groupBy("source", *STATE_YEAR).agg((F.coalesce(both, figures) - or_zero(detail)).alias("amount"))
+    balances = totals.groupBy("source", *STATE_YEAR).agg((F.coalesce(both, figures) - or_zero(detail)).alias("amount"))
     labels = dict.fromkeys(["sex", "age", "ethnicity"], F.lit(UNALLOCATED)) | {"district": F.lit("")}
-    facts = sums.where(~is_figure).unionByName(balances.where("amount != 0").withColumns(labels))
-    return facts.withColumn("amount", F.col("amount").cast("double"))
+    balances = balances.where("amount != 0").withColumns(labels | {"amount": F.col("amount").cast("double")})
+    amount = nearest_double(Parts(*map(F.col, Parts._fields))).alias("amount")
+    return sums.where(~is_figure).select("source", *CELL_KEY, amount).unionByName(store_dense(balances, "balances"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.reshape import union_all
+from panelkit.sources.dense_tables import store_dense
 from panelkit.workspace import materialize, materialize_counting
 
 # The most pieces that one group is cut into.
@@ -30,16 +31,21 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
-def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, even: bool = False
+) -> DataFrame:
     """Join a ``table`` of one row per key to rows of which a single key may hold most.
 
     The table is stored and measured. If it is small it is broadcast. If not, the rows are dealt over salts,
-    and each row of the table is copied to just the salts that its key has.
+    and each row of the table is copied to just the salts that its key has. Rows that are spread ``even`` over
+    their keys need no salts.
     """
     table, measured = materialize_counting(table, size=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
     if (measured["size"] or 0) <= MAX_LOOKUP_BYTES:
         return df.join(F.broadcast(table), list(keys), how)
-    salted = materialize(df.withColumn("salt", F.spark_partition_id() % MAX_SALTS))
+    if even:
+        return df.join(table.hint("shuffle_hash"), list(keys), how)
+    salted = store_dense(df.withColumn("salt", F.spark_partition_id() % MAX_SALTS), "salted")
     copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 

@@ -16,7 +16,7 @@ from panelkit.sources.outputs import JobOutput
 from panelkit.sources.star_store import DIMENSIONS, StarStore
 from panelkit.sources.statistics import read_sources
 from panelkit.vocabulary import CELL_KEY, CUBES, VITAL_EVENTS
-from panelkit.workspace import materialize, materialize_counting
+from panelkit.workspace import materialize_counting
 
 ALL_YEARS = range(1, 10_000)
 
@@ -41,7 +41,7 @@ def dashboard_star_schema(
     """
     out = JobOutput(spark, "dashboard_star_schema", output)
     star = StarStore(spark, store or out.path("star_store"))
-    facts = materialize(additive_facts(read_sources(spark, inputs, CUBES, years=years)))
+    facts = additive_facts(read_sources(spark, inputs, CUBES, years=years))
     for _, instalment in groupby(sorted(years or ALL_YEARS), partial(bisect_left, sorted(instalment_ends))):
         star.load(facts, list(instalment))
     tables = {name: star.dimension(name) for name in DIMENSIONS} | {"fact": star.facts()}

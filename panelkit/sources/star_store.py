@@ -21,6 +21,9 @@ from panelkit.sources.versioned import VersionedFolder
 # The labels that each dimension holds in place of the facts.
 DIMENSIONS = {"area": ("state", "district"), "segment": ("sex", "age", "ethnicity")}
 
+# An area has at most one fact for each source, year and segment, whereas one segment may hold most facts.
+_EVEN = "area"
+
 _FACTS = "source string, year int, area_key long, segment_key long, amount double"
 
 
@@ -37,7 +40,7 @@ class StarStore:
         facts = facts.where(in_years(years))
         in_parallel(self.spark, [partial(self._extend, name, facts) for name in DIMENSIONS])
         for name, labels in DIMENSIONS.items():
-            facts = look_up(facts, self.dimension(name), labels).drop(*labels)
+            facts = look_up(facts, self.dimension(name), labels, even=name == _EVEN).drop(*labels)
         loaded_years = self.spark.range(1, numPartitions=1).select(F.explode(year_list(years)).alias("year"))
         parts = [facts.withColumn("part", F.lit("facts")), loaded_years.withColumn("part", F.lit("years"))]
         self._loads.commit(union_all(parts).sortWithinPartitions("part", "year"), "load", partition_by=["part"])
@@ -65,7 +68,7 @@ class StarStore:
         """The facts with the labels that their keys stand for."""
         facts = self.facts()
         for name in DIMENSIONS:
-            facts = look_up(facts, self.dimension(name), [f"{name}_key"])
+            facts = look_up(facts, self.dimension(name), [f"{name}_key"], even=name == _EVEN)
         return facts
 
     def _extend(self, name: str, facts: DataFrame) -> None:

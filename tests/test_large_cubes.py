@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelkit import jobs
+from panelkit.operators import hot_keys
 from panelkit.sources import dense_tables
 from panelkit.sources.inputs import read_input
 from panelkit.workspace import shared_folder
 from tests.made_up_tables import events, people, write_tables
-from tests.support import assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, settings
 
 STATES, YEARS = [f"State {number}" for number in range(60)], range(2000, 2010)
 AGES = {"0-14": 1, "15-64": 1, "65+": 1, "overall": 3}
@@ -65,3 +66,11 @@ def test_recovery_is_exact_for_values_of_any_width(spark, tmp_path):
     births = [events(n, year, sex=sex) for year, pair in sent.items() for sex, n in zip(("both", "m"), pair)]
     gaps = jobs.missing_cell_recovery(spark, write_tables(tmp_path, births=births))
     assert dict(gaps.select("year", "amount").collect()) == {2000: 0.2, 2001: 0.20000001, 2002: 1.5e19, 2003: None}
+
+
+def test_facts_are_kept_compactly_even_if_no_dimension_can_be_broadcast(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_LOOKUP_BYTES", 0)
+    before = working_files(spark)
+    facts = jobs.dashboard_star_schema(spark, folder, str(tmp_path))
+    assert sum(file.stat().st_size for file in working_files(spark) - before) < 30 * N_ROWS
+    assert_matches_sql(facts.drop("area_key", "segment_key"), folder, "additive_facts")
