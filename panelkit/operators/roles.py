@@ -29,6 +29,9 @@ _DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 # A double holds every integer of up to this many digits.
 _DOUBLE_DIGITS = 15
 
+# How many rows are looked at first, for a field that settles a question whatever all other rows hold.
+_FIRST_ROWS = 1000
+
 
 class Header:
     """A table's columns by place. Spark matches names regardless of case; the rules here must not."""
@@ -39,6 +42,7 @@ class Header:
         self.places = range(len(self.names))
         self.table = table.toDF(*(f"column_{place}" for place in self.places))
         self._answers: dict[tuple, bool | None] = {}
+        self._has_glanced = False
 
     def column(self, place: int) -> Column:
         """The column at ``place``."""
@@ -52,8 +56,29 @@ class Header:
         """The places of the columns whose lower-cased name matches ``pattern``."""
         return [place for place in self.places if re.search(pattern, self.names[place].lower())]
 
+    def first_rows(self) -> DataFrame:
+        """A few rows from the start of the table, read by a single task."""
+        return self.table.coalesce(1).limit(_FIRST_ROWS)
+
+    def glance(self) -> None:
+        """Answer what a single field of the first rows proves: that a column has four digits, or isn't numeric."""
+        if not self._has_glanced:
+            proofs = {_has_four_digits: True, _is_numeric: False}
+            questions = list(product(self.places, proofs))
+            seen = self.first_rows().agg(*(holds(self.text(place)) for place, holds in questions)).first()
+            self._answers.update((asked, found) for asked, found in zip(questions, seen) if found is proofs[asked[1]])
+            self._has_glanced = True
+
+    def year_candidates(self) -> Sequence[int]:
+        """The places that may be the first with a field of four digits: none after one that is known to have one."""
+        self.glance()
+        known = (place for place in self.places if self._answers.get((place, _has_four_digits)))
+        return self.places[: next(known, len(self.places)) + 1]
+
     def look_at(self, *questions: tuple[int, Callable[[Column], Column]]) -> None:
         """Find out in one scan, for each place and aggregate that is new, whether it holds of that column's text."""
+        if questions:
+            self.glance()
         if new := [question for question in questions if question not in self._answers]:
             answers = self.table.agg(*(holds(self.text(place)) for place, holds in new)).first()
             self._answers.update(zip(new, answers))
@@ -102,7 +127,7 @@ def find_year_column(header: Header, rules: Sequence[str]) -> YearColumn | None:
         BY_DATE: lambda: header.named("date"),
         BY_YEAR: lambda: header.named("year"),
         BY_NAME: lambda: min(header.matching("year"), default=None),
-        BY_CONTENT: lambda: min(header.where_content(header.places, _has_four_digits), default=None),
+        BY_CONTENT: lambda: min(header.where_content(header.year_candidates(), _has_four_digits), default=None),
     }
     for rule in rules:
         if (place := finders[rule]()) is not None:
@@ -212,7 +237,7 @@ def _cube_year(header: Header, layout: Layout) -> YearColumn | None:
         return YearColumn(AS_TOLD, header.named(layout.year_name)) if layout.year_name in header.names else None
     by_name = [rule for rule in layout.year_rules if rule != BY_CONTENT]
     if not find_year_column(header, by_name) and header.named(*layout.count_names) is None:
-        header.look_at(*product(header.places, (_has_four_digits, _is_numeric)))
+        header.look_at(*product(header.year_candidates(), [_has_four_digits]), *product(header.places, [_is_numeric]))
     return find_year_column(header, layout.year_rules)
 
 
@@ -255,7 +280,7 @@ def _require(found: dict[str, object], header: Header, source: str) -> None:
 
 
 def _has_four_digits(text: Column) -> Column:
-    return F.bool_or(text.rlike(FOUR_DIGITS))
+    return F.bool_or((F.octet_length(text) == 4) & text.rlike(FOUR_DIGITS))
 
 
 def _is_numeric(text: Column) -> Column:
