@@ -21,6 +21,7 @@ from panelkit.operators.revisions import (
     versions,
 )
 from panelkit.operators.tally import by_state_year, headline, headlines, headlines_of, tally
+from panelkit.sources.dense_tables import scan_tasks
 from panelkit.sources.inputs import Inputs, as_inputs, conform, read_declared, read_table
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
@@ -83,12 +84,14 @@ def vital_rates_as_of(
     neither the history nor any published table is changed.
     """
     stored = revision_history(spark, inputs) if history is None else read_table(spark, history)
-    events = cell_periods(
-        overall_cells(read_sources(spark, inputs, VITAL_EVENTS)), conform(stored, HISTORY_COLUMNS, "history")
-    )
-    population = tally(overall_rows(read_sources(spark, inputs, [POPULATION])))
+    event_rows, population_rows = (read_sources(spark, inputs, sources) for sources in (VITAL_EVENTS, [POPULATION]))
+    events = cell_periods(overall_cells(event_rows), conform(stored, HISTORY_COLUMNS, "history"))
+    periods = union_all([events, tally(overall_rows(population_rows))])
+    # Sums of decimals take many times their shuffled bytes in memory, so Spark mustn't merge these tasks by size.
+    n_tasks = scan_tasks(union_all([event_rows, population_rows]))
+    sums = sums_as_of(periods.repartition(n_tasks, *STATE_YEAR, "district"), ["source", *PANEL_KEY], times)
     keys = ["as_of", *STATE_YEAR]
-    table = by_state_year(sums_as_of(union_all([events, population]), ["source", *PANEL_KEY], times), CUBES, keys)
+    table = by_state_year(sums.repartition(n_tasks, *STATE_YEAR), CUBES, keys)
     populated = table.where(headline(POPULATION).isNotNull())
     return populated.select(*keys, *vital_measures(*map(headline, CUBES))).drop("natural_increase")
 

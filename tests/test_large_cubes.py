@@ -74,3 +74,9 @@ def test_facts_are_kept_compactly_even_if_no_dimension_can_be_broadcast(spark, f
     facts = jobs.dashboard_star_schema(spark, folder, str(tmp_path))
     assert sum(file.stat().st_size for file in working_files(spark) - before) < 30 * N_ROWS
     assert_matches_sql(facts.drop("area_key", "segment_key"), folder, "additive_facts")
+
+
+def test_past_rates_are_summed_in_as_many_tasks_as_the_cubes_call_for(spark, folder, n_splits):
+    rates = jobs.vital_rates_as_of(spark, folder)
+    assert rates.rdd.getNumPartitions() >= n_splits
+    assert_matches_sql(rates, folder, "vital_rates_as_of")
