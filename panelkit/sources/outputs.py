@@ -85,17 +85,18 @@ def _partition_folder(values: Mapping[str, object]) -> str:
     return "".join(f"/{name}={value}" for name, value in values.items())
 
 
-def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = UTF_8) -> int:
+def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = UTF_8, gzipped: bool = False) -> int:
     """Overwrite a folder of CSV files, each with a header and with nulls empty; return the row count.
 
     Files in name order hold the rows in the order of ``df``. With ``bom`` every file starts with a
-    byte order mark, without which spreadsheets misread accents.
+    byte order mark, without which spreadsheets misread accents. ``gzipped`` files end in ``.csv.gz``.
     """
     if bom:
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
     written = Observation()
     df = df.observe(written, F.count("*").alias("rows"))
-    overwriter(df, path).option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(
+    packing = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"} if gzipped else {}
+    overwriter(df, path).options(maxRecordsPerFile=ROWS_PER_CSV_FILE, **packing).csv(
         path,
         header=True,
         encoding=encoding,
