@@ -166,13 +166,17 @@ def infer_types(table: DataFrame) -> DataFrame:
     """Give the text columns of a CSV table their types, going by every row in one scan.
 
     A column is long if it holds only integers, double if it holds only numbers and nulls, and else text.
+    The scan leaves out the columns that a field of the first rows has proved to be text.
     """
     header = Header(table)
     texts = [header.text(place) for place in header.places]
     # The first parser that each field needs; a column takes the last that any of its fields does.
     parsers = [to_integer, to_number, lambda text: text]
-    needs = (F.when(~is_readable(text), 2).when(to_integer(text).isNull(), 1).otherwise(0) for text in texts)
-    choices = header.table.agg(*(F.coalesce(F.max(need), F.lit(2)) for need in needs)).first()
+    choices = list(header.first_rows().agg(*(_last_parser(text, 0) for text in texts)).first())
+    if undecided := [place for place in header.places if choices[place] < len(parsers) - 1]:
+        found = header.table.agg(*(_last_parser(texts[place], choices[place]) for place in undecided)).first()
+        for place, choice in zip(undecided, found):
+            choices[place] = choice
     typed = (parsers[choice](text) for choice, text in zip(choices, texts))
     return header.table.select(*typed).toDF(*header.names)
 
@@ -279,6 +283,12 @@ def _require(found: dict[str, object], header: Header, source: str) -> None:
         raise InputError(f"the {source} table has no {' and no '.join(missing)} column among {header.names}")
 
 
+def _last_parser(text: Column, at_least: int) -> Column:
+    """Aggregate a column to what its fields need: 0 for integers, 1 for other numbers, and 2 for text or no rows."""
+    if_number = F.lit(1) if at_least else to_integer(text).isNull().cast("int")
+    return F.coalesce(F.max(F.when(is_readable(text), if_number).otherwise(2)), F.lit(2))
+
+
 def _has_four_digits(text: Column) -> Column:
     return F.bool_or((F.octet_length(text) == 4) & text.rlike(FOUR_DIGITS))
 

@@ -123,8 +123,11 @@ def survey_files(spark: SparkSession, path: str) -> Survey:
     return Survey(path, splits, found["n_splits"], bool(found["toggles"]), bool(found["crossings"]))
 
 
-def read_records(spark: SparkSession, survey: Survey) -> DataFrame:
-    """Each decoded ``record`` that isn't empty, with its ``file`` and whether it ``is_header`` there."""
+def read_records(spark: SparkSession, survey: Survey, n_fields: int = 0) -> DataFrame:
+    """Each decoded ``record`` that isn't empty, with its ``file`` and whether it ``is_header`` there.
+
+    A path is longer than most records. It may be null beside a data record without quotes and of at most ``n_fields``.
+    """
     split = F.xxhash64("file", "offset", "length").alias("split")
     facts = survey.splits.select(
         split, "encoding", "first_id", "last_id", "header_id", "head_end", "tail_start", "head_record", "tail_record"
@@ -145,7 +148,9 @@ def read_records(spark: SparkSession, survey: Survey) -> DataFrame:
 
     records = lines.select("line", "file", "is_header")
     if survey.has_line_breaks:
-        records = _join_in_place(lines.where(crossing.isNull()))
+        is_long = F.octet_length(F.substring_index(line, ",", n_fields)) < F.octet_length(line)
+        file = F.when(F.col("is_header") | line.contains('"') | is_long, F.col("file"))
+        records = _join_in_place(lines.where(crossing.isNull()).withColumn("file", file))
     if survey.has_crossing_records:
         records = records.union(_join_across_splits(lines.where(crossing.isNotNull()), crossing))
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -30,7 +30,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     header = _common_header(spark, survey)
     record, fields, is_header = F.col("record"), F.col("fields"), F.col("is_header")
     records = with_costly_columns(
-        read_records(spark, survey), fields=F.when(is_well_quoted(record), split_fields(record))
+        read_records(spark, survey, len(header)), fields=F.when(is_well_quoted(record), split_fields(record))
     )
     complaint = (
         F.when(fields.isNull(), "a quote is out of place in ")

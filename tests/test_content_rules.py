@@ -1,9 +1,11 @@
 """Rules that go by a column's content read no more than decides them, and no less. The rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelkit.layouts import BY_CONTENT
-from panelkit.operators.roles import Header, find_year_column
+from panelkit.operators.roles import Header, find_year_column, infer_types
+from panelkit.sources.csv_tables import read_csv
 
 N_ROWS = 5000
 
@@ -24,3 +26,16 @@ def test_a_year_in_the_first_rows_of_the_first_column_spares_the_scan(spark):
 def test_the_last_row_can_give_the_year_to_an_earlier_column(spark):
     rows = table(spark, state=F.lit("Alta"), code=column("x", "1999"), when=F.lit("2001"))
     assert find_year_column(Header(rows), [BY_CONTENT]).place == 1
+
+
+def test_a_text_column_is_not_parsed_to_its_end_and_the_last_row_decides_the_others(spark):
+    lasts = {"whole": "7", "fraction": "7.5", "gap": None, "word": "x"}
+    numbers = {name: column("1", last) for name, last in lasts.items()}
+    rows = table(spark, state=column("Alta", F.raise_error("read to the end")), **numbers, late=column("1.5", "x"))
+    assert [kind for _, kind in infer_types(rows).dtypes] == "string bigint double double string string".split()
+
+
+def test_a_long_record_among_quoted_line_breaks_still_names_its_file(spark, tmp_path):
+    (tmp_path / "long.csv").write_text('a,b\n"x\ny",1\n1,2,\n')
+    with pytest.raises(Exception, match="longer than the header of .*long.csv"):
+        read_csv(spark, str(tmp_path / "long.csv")).collect()
