@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.exact import to_whole
 from panelkit.layouts import PUBLISHED
-from panelkit.operators.cleaning import cell_rows
+from panelkit.operators.cleaning import cell_rows, cell_rows_by_return
 from panelkit.operators.profile import profile_columns
 from panelkit.operators.reshape import union_all
 from panelkit.operators.tally import tally
@@ -45,7 +45,7 @@ def cube_row_validation(spark: SparkSession, inputs: Inputs | str, output: str |
 def repeated_cells(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the cells that were sent more than once and so inflate sums, and tell repeats from conflicts."""
     return (
-        cell_rows(read_sources(spark, inputs, CUBES))
+        cell_rows_by_return(read_sources(spark, inputs, CUBES))
         .groupBy("source", *CELL_KEY)
         .agg(F.count("*").alias("row_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
         .where("row_count > 1")

@@ -13,7 +13,7 @@ from panelkit.sources import dense_tables
 from panelkit.sources.inputs import read_input
 from panelkit.workspace import shared_folder
 from tests.made_up_tables import events, people, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings
 
 STATES, YEARS = [f"State {number}" for number in range(60)], range(2000, 2010)
 AGES = {"0-14": 1, "15-64": 1, "65+": 1, "overall": 3}
@@ -80,3 +80,9 @@ def test_past_rates_are_summed_in_as_many_tasks_as_the_cubes_call_for(spark, fol
     rates = jobs.vital_rates_as_of(spark, folder)
     assert rates.rdd.getNumPartitions() >= n_splits
     assert_matches_sql(rates, folder, "vital_rates_as_of")
+
+
+def test_cells_are_grouped_only_after_the_shuffle_and_in_small_tasks(spark, folder, n_splits):
+    repeats = jobs.repeated_cells(spark, folder)
+    assert "Aggregate" not in physical_plan(repeats).partition("Exchange")[2]
+    assert repeats.rdd.getNumPartitions() >= n_splits and repeats.count() == 0
