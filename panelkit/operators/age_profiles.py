@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.cleaning import of_sexes, slice_detail, slice_totals
 from panelkit.operators.tally import tally
+from panelkit.sources.dense_tables import scan_tasks, store_dense
 from panelkit.vocabulary import OVERALL, PANEL_KEY, SEXES
-from panelkit.workspace import materialize
 
 
 def _bands(first_age: int, stop_age: int) -> list[str]:
@@ -50,7 +50,7 @@ def divide_groups(groups: DataFrame) -> DataFrame:
     ``observed``: the group has a profile. Otherwise its total is divided by the ``nearest`` profile of the same state
     and sex, the earlier of two; else by the ``pooled`` profiles of that sex; else into ``even`` parts.
     """
-    groups = materialize(groups)
+    groups = store_dense(groups, "age_groups")
     pools = _as_profile([F.sum(F.get("profile", place)) for place in range(_MOST_BANDS)]).cast("array<double>")
     pooled = groups.where("profile IS NOT NULL").groupBy("sex", "group").agg(pools.alias("pooled"))
 
@@ -61,7 +61,8 @@ def divide_groups(groups: DataFrame) -> DataFrame:
     nearest = F.when(is_after_nearer, after).otherwise(F.coalesce(before, after))["observed"]
     # There are only two sexes and three groups to pool.
     candidates = (
-        groups.withColumn("observed", F.col("profile").cast("array<double>"))
+        groups.repartition(scan_tasks(groups), "state", "sex", "group")
+        .withColumn("observed", F.col("profile").cast("array<double>"))
         .withColumns({"nearest": nearest, "even": F.array_repeat(F.lit(1.0), F.size(_bands_of_group()))})
         .join(F.broadcast(pooled), ["sex", "group"], "left")
     )

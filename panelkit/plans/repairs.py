@@ -15,7 +15,8 @@ from panelkit.operators.recovery import ENTRY, cube_entries, solve_gaps
 from panelkit.operators.reshape import unfold
 from panelkit.operators.series import interpolate
 from panelkit.operators.tally import amount, counted, figures, headline, plain_sums, summed, tally_by_sex
-from panelkit.sources.dense_tables import store_dense
+from panelkit.session import small_tasks
+from panelkit.sources.dense_tables import scan_tasks, store_dense
 from panelkit.sources.inputs import Inputs, read_targets
 from panelkit.sources.outputs import JobOutput
 from panelkit.sources.statistics import read_sources
@@ -98,7 +99,9 @@ def five_year_age_panel(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     Those years have only three broad age groups. Each is divided by the age profile of the state's nearest census,
     else by that of all states, else evenly; ``method`` says which. Nothing is rounded, so bands add up to their group.
     """
-    return divide_groups(age_groups(read_sources(spark, inputs, [POPULATION])))
+    rows = read_sources(spark, inputs, [POPULATION])
+    with small_tasks(spark, scan_tasks(rows)):
+        return divide_groups(age_groups(rows))
 
 
 def missing_cell_recovery(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from panelkit import jobs
+from panelkit import Inputs, jobs
 from panelkit.operators import hot_keys
 from panelkit.sources import dense_tables
 from panelkit.sources.inputs import read_input
@@ -86,3 +86,10 @@ def test_cells_are_grouped_only_after_the_shuffle_and_in_small_tasks(spark, fold
     repeats = jobs.repeated_cells(spark, folder)
     assert "Aggregate" not in physical_plan(repeats).partition("Exchange")[2]
     assert repeats.rdd.getNumPartitions() >= n_splits and repeats.count() == 0
+
+
+def test_age_groups_are_divided_in_as_many_tasks_as_they_call_for(spark, folder, monkeypatch):
+    monkeypatch.setattr(dense_tables, "SPLIT_BYTES", 2048 // spark.sparkContext.defaultParallelism)
+    panel = jobs.five_year_age_panel(spark, Inputs(population=spark.read.parquet(f"{folder}/population_cube.parquet")))
+    assert panel.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert_matches_sql(panel, folder, "five_year_age_panel")
