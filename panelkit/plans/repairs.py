@@ -39,11 +39,11 @@ def cube_rebuild(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Rebuild every subtotal of the population cube from its detail rows, with districts added up.
 
     Spark's own ``cube`` would shuffle each row eight times over. Here a state-year's pooled detail is shuffled
-    once, and its subtotals are formed where it lands.
+    once, and its subtotals are formed where it lands. The number of those tasks grows with the cube, not their size.
     """
     labels = [*STATE_YEAR, *DETAIL_LABELS]
     rows = slice_detail(read_sources(spark, inputs, [POPULATION]), *DETAIL_LABELS)
-    cells = tally_by_sex(rows, [POPULATION], labels).repartition(*STATE_YEAR)
+    cells = tally_by_sex(rows, [POPULATION], labels).repartition(scan_tasks(rows), *STATE_YEAR)
     for label in DETAIL_LABELS:
         cells = cells.withColumn(label, F.explode(F.array(label, F.lit(OVERALL))))
     cube = cells.groupBy(*labels).agg(

@@ -93,3 +93,9 @@ def test_age_groups_are_divided_in_as_many_tasks_as_they_call_for(spark, folder,
     panel = jobs.five_year_age_panel(spark, Inputs(population=spark.read.parquet(f"{folder}/population_cube.parquet")))
     assert panel.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
     assert_matches_sql(panel, folder, "five_year_age_panel")
+
+
+def test_subtotals_are_rebuilt_in_as_many_tasks_as_the_cube_calls_for(spark, folder, n_splits):
+    rebuilt = jobs.cube_rebuild(spark, folder)
+    assert rebuilt.rdd.getNumPartitions() >= n_splits
+    assert_matches_sql(rebuilt, folder, "cube_rebuild")
