@@ -97,10 +97,15 @@ def summed(source: str, sex: str, where: str = "true") -> Column:
 
     The amount is not yet checked for its size.
     """
+    return from_parts(summed_parts(source, sex, where))
+
+
+def summed_parts(source: str, sex: str, where: str = "true") -> Parts:
+    """The aggregates that :func:`summed` puts together."""
     name = amount_name(source, sex)
     ordinary = {part: f"sum({name}_{part}) FILTER (WHERE {where})" for part in ("units", "billionths")}
     wide = {part: f"sum({part}) FILTER (WHERE wide_of = '{name}' AND {where})" for part in ("billions", "rest")}
-    return from_parts(Parts(**{part: F.expr(total) for part, total in (ordinary | wide).items()}))
+    return Parts(**{part: F.expr(total) for part, total in (ordinary | wide).items()})
 
 
 def counted(source: str, sex: str) -> Column:

@@ -1,17 +1,32 @@
 """Rules that the rows and the subtotals of a raw cube should keep."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.exact import checked
+from panelkit.functions.exact import Parts, checked, from_parts
 from panelkit.functions.labels import clean_sex
 from panelkit.functions.parsing import year_of
 from panelkit.functions.text import is_blank
 from panelkit.layouts import Layout
 from panelkit.operators.reshape import unfold, with_costly_columns
 from panelkit.operators.roles import Header, cube_columns
-from panelkit.operators.tally import counted, summed, tally_by_sex
-from panelkit.vocabulary import BOTH, DETAIL_LABELS, KNOWN_SEXES, NO_FAULTS, OVERALL, POPULATION, STATE_YEAR, Spellings
+from panelkit.operators.tally import counted, summed_parts, tally_by_sex
+from panelkit.sources.dense_tables import scan_tasks
+from panelkit.vocabulary import (
+    BOTH,
+    DETAIL_LABELS,
+    FEMALE,
+    KNOWN_SEXES,
+    MALE,
+    NO_FAULTS,
+    OVERALL,
+    POPULATION,
+    STATE_YEAR,
+    Spellings,
+)
 
 # The source name under which all cubes share one set of columns.
 _ANY = "any"
@@ -61,11 +76,14 @@ def faulty_rows(judged: DataFrame, source: str, layout: Layout) -> DataFrame:
     )
 
 
-def subtotal_groups(rows: DataFrame) -> DataFrame:
+def subtotal_groups(rows: DataFrame, allowance: Column | None = None) -> DataFrame:
     """Each subtotal's ``total`` beside the ``members_sum`` that it should equal, and their ``row_count``.
 
     There is a row for each ``dimension`` and each group of rows that agree in the other dimensions. Either
     sum is null if the group has no such rows.
+
+    With an ``allowance``, in whole billionths for each row, groups that can't differ by more may be left out.
+    Most are, and that spares them all decimal arithmetic.
     """
     males, females, both = map(F.col, KNOWN_SEXES)
     across_sexes = F.struct(
@@ -73,7 +91,8 @@ def subtotal_groups(rows: DataFrame) -> DataFrame:
         F.coalesce(males.members + females.members, males.members, females.members).alias("members"),
         (males.rows + females.rows + both.rows).alias("rows"),
     )
-    groups = _groups_by_sex(rows).withColumn(BOTH, F.when(F.col("dimension") == "sex", across_sexes).otherwise(both))
+    groups = _groups_by_sex(rows, allowance)
+    groups = groups.withColumn(BOTH, F.when(F.col("dimension") == "sex", across_sexes).otherwise(both))
 
     def columns(sex: str) -> dict[str, Column]:
         group = F.col(sex)
@@ -83,29 +102,63 @@ def subtotal_groups(rows: DataFrame) -> DataFrame:
     return unfold(groups, ["source", "dimension", *STATE_YEAR], "sex", KNOWN_SEXES, columns)
 
 
-def _groups_by_sex(rows: DataFrame) -> DataFrame:
+def _groups_by_sex(rows: DataFrame, allowance: Column | None) -> DataFrame:
     """The groups of each dimension, with a struct of ``total``, ``members`` and ``rows`` for each sex.
 
     The sexes travel side by side, which leaves a third as many rows to regroup. Once its districts are pooled,
     a state-year is a small cube, so it is shuffled once and regrouped three ways where it lands.
     """
     valued = rows.where("value IS NOT NULL").withColumnRenamed("source", "cube").withColumn("source", F.lit(_ANY))
-    cells = tally_by_sex(valued, [_ANY], [*STATE_YEAR, *DETAIL_LABELS], flags=["cube"]).repartition(*STATE_YEAR)
+    cells = tally_by_sex(valued, [_ANY], [*STATE_YEAR, *DETAIL_LABELS], flags=["cube"])
+    n_tasks = scan_tasks(rows)
+    cells = cells.repartition(n_tasks, *STATE_YEAR)
     dimension = F.col("dimension")
     checked_label = F.coalesce(*(F.when(dimension == name, F.col(name)) for name in DETAIL_LABELS))
     group_labels = (F.when(dimension == name, OVERALL).otherwise(F.col(name)).alias(name) for name in DETAIL_LABELS)
 
-    def sums(sex: str) -> Column:
-        return F.struct(
-            checked(summed(_ANY, sex, where="is_total")).alias("total"),
-            checked(summed(_ANY, sex, where="NOT is_total")).alias("members"),
-            counted(_ANY, sex).alias("rows"),
-        )
-
-    return (
+    sums = {
+        f"{side}_{sex}_{part}": total
+        for side, where in (("total", "is_total"), ("members", "NOT is_total"))
+        for sex in KNOWN_SEXES
+        for part, total in summed_parts(_ANY, sex, where)._asdict().items()
+    } | {f"rows_{sex}": counted(_ANY, sex) for sex in KNOWN_SEXES}
+    groups = (
         cells.withColumn("dimension", F.explode(F.lit(["sex", *DETAIL_LABELS])))
         .where((F.col("cube") == POPULATION) | (dimension != "age"))
         .withColumn("is_total", checked_label.eqNullSafe(OVERALL))
         .groupBy(F.col("cube").alias("source"), "dimension", *STATE_YEAR, *group_labels)
-        .agg(*(sums(sex).alias(sex) for sex in KNOWN_SEXES))
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
+    if allowance is not None:
+        # Merging no partitions keeps the long code of the decimals out of the method that every group runs through.
+        groups = groups.where(_may_differ(allowance)).coalesce(n_tasks)
+
+    def amounts(sex: str) -> Column:
+        sides = (checked(from_parts(_parts(side, sex))).alias(side) for side in ("total", "members"))
+        return F.struct(*sides, F.col(f"rows_{sex}").alias("rows")).alias(sex)
+
+    return groups.select("source", "dimension", *STATE_YEAR, *DETAIL_LABELS, *map(amounts, KNOWN_SEXES))
+
+
+def _parts(side: str, sex: str) -> Parts:
+    return Parts(*(F.col(f"{side}_{sex}_{part}") for part in Parts._fields))
+
+
+def _may_differ(allowance: Column) -> Column:
+    """False only of a group whose sums are sure to agree, as whole numbers show without any decimal."""
+
+    def ordinary(side: str, sex: str) -> Column:
+        """The sum in billionths, if a long holds it with room to spare."""
+        sums = _parts(side, sex)
+        is_small = sums.billions.isNull() & (F.abs(sums.units) < 10**9) & (F.abs(sums.billionths) < 10**18)
+        return F.when(sums.units.isNull(), 0).when(is_small, sums.units * 10**9 + sums.billionths)
+
+    def beyond(difference: Column, rows: Column) -> Column:
+        return F.coalesce(F.abs(difference) > rows * allowance, F.lit(True))
+
+    males, females, both = (ordinary("members", sex) for sex in KNOWN_SEXES)
+    rows = {sex: F.col(f"rows_{sex}") for sex in KNOWN_SEXES}
+    by_sex = (beyond(ordinary("total", sex) - ordinary("members", sex), rows[sex]) for sex in KNOWN_SEXES)
+    has_both_sides = (rows[BOTH] > 0) & (rows[MALE] + rows[FEMALE] > 0)
+    across_sexes = has_both_sides & beyond(both - males - females, sum(rows.values()))
+    return F.when(F.col("dimension") == "sex", across_sexes).otherwise(reduce(or_, by_sex))

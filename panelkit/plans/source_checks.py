@@ -60,8 +60,9 @@ def subtotal_mismatches(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """
     total, members_sum = F.col("total"), F.col("members_sum")
     allowance = F.when(F.col("source") == POPULATION, F.col("row_count") * F.lit(ROUNDING_ALLOWANCE)).otherwise(0)
+    billionths = F.when(F.col("source") == POPULATION, int(ROUNDING_ALLOWANCE * 10**9)).otherwise(0)
     return (
-        subtotal_groups(read_sources(spark, inputs, CUBES))
+        subtotal_groups(read_sources(spark, inputs, CUBES), billionths)
         .where(F.abs(total - members_sum) > allowance)
         .withColumns({"total": total.cast("double"), "members_sum": members_sum.cast("double")})
         .drop("row_count")

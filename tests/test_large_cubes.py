@@ -6,11 +6,14 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit import Inputs, jobs
 from panelkit.operators import hot_keys
+from panelkit.operators.validation import subtotal_groups
 from panelkit.sources import dense_tables
 from panelkit.sources.inputs import read_input
+from panelkit.sources.statistics import read_sources
 from panelkit.workspace import shared_folder
 from tests.made_up_tables import events, people, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings
@@ -99,3 +102,11 @@ def test_subtotals_are_rebuilt_in_as_many_tasks_as_the_cube_calls_for(spark, fol
     rebuilt = jobs.cube_rebuild(spark, folder)
     assert rebuilt.rdd.getNumPartitions() >= n_splits
     assert_matches_sql(rebuilt, folder, "cube_rebuild")
+
+
+def test_subtotals_that_agree_are_dropped_early_and_the_least_excess_is_not(spark, folder, tmp_path):
+    assert subtotal_groups(read_sources(spark, folder, ["population"]), F.lit(0)).count() == 0
+    totals = {2000: 1.1, 2001: 1.100001, 2002: 1.1000000000001, 2003: 1.0999999999999, 2004: 5e12}
+    population = [people(n, year, sex=sex) for year in totals for sex, n in (("both", totals[year]), ("m", 1.0))]
+    found = jobs.subtotal_mismatches(spark, write_tables(tmp_path, population=population))
+    assert sorted(row.year for row in found.collect()) == [2001, 2002, 2004]
