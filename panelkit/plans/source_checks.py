@@ -13,7 +13,7 @@ from panelkit.operators.profile import profile_columns
 from panelkit.operators.reshape import union_all
 from panelkit.operators.tally import tally
 from panelkit.operators.validation import faulty_rows, subtotal_groups, with_faults
-from panelkit.session import in_parallel
+from panelkit.session import in_parallel, temporary_settings
 from panelkit.sources.inputs import TABLE_NAMES, Inputs, as_inputs, read_input
 from panelkit.sources.outputs import JobOutput, write_table
 from panelkit.sources.statistics import layout_for, read_sources, read_typed
@@ -25,6 +25,9 @@ ROUNDING_ALLOWANCE = Decimal("0.05")
 # Sketches of 2^15 registers have a standard error of 0.6 percent.
 SKETCH_PRECISION = 15
 
+# More than the combinations of faults that the rows of a cube can have.
+_MOST_FAULT_LISTS = 256
+
 
 def cube_row_validation(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
     """Validate every cube row; quarantine and return the faulty ones, each with all its faults.
@@ -39,7 +42,10 @@ def cube_row_validation(spark: SparkSession, inputs: Inputs | str, output: str |
         judged = with_faults(read_input(spark, inputs, cube), cube, layout, as_inputs(inputs).spellings)
         return faulty_rows(write_table(judged, out.path(f"checked/{TABLE_NAMES[cube]}"), ["faults"]), cube, layout)
 
-    return out.table(union_all(in_parallel(spark, [partial(check, cube) for cube in CUBES])), "faulty_rows")
+    # With a file open for each list of faults, a task passes its rows straight on instead of sorting them all first.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": _MOST_FAULT_LISTS}):
+        faulty = in_parallel(spark, [partial(check, cube) for cube in CUBES])
+    return out.table(union_all(faulty), "faulty_rows")
 
 
 def repeated_cells(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelkit import Inputs, jobs
 from panelkit.operators import hot_keys
 from panelkit.operators.validation import subtotal_groups
+from panelkit.plans import source_checks
 from panelkit.sources import dense_tables
 from panelkit.sources.inputs import read_input
 from panelkit.sources.statistics import read_sources
@@ -110,3 +111,17 @@ def test_subtotals_that_agree_are_dropped_early_and_the_least_excess_is_not(spar
     population = [people(n, year, sex=sex) for year in totals for sex, n in (("both", totals[year]), ("m", 1.0))]
     found = jobs.subtotal_mismatches(spark, write_tables(tmp_path, population=population))
     assert sorted(row.year for row in found.collect()) == [2001, 2002, 2004]
+
+
+def test_judged_rows_go_straight_to_the_files_of_their_faults(spark, awkward_folder, tmp_path, monkeypatch):
+    write_table, open_files = source_checks.write_table, []
+
+    def watched(*arguments):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write_table(*arguments)
+
+    monkeypatch.setattr(source_checks, "write_table", watched)
+    before = spark.conf.getAll
+    jobs.cube_row_validation(spark, awkward_folder, str(tmp_path))
+    assert min(open_files) > len({part.name for part in tmp_path.glob("checked/*/faults=*")}) > 1
+    assert spark.conf.getAll == before
